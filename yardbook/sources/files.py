@@ -1,0 +1,13 @@
+"""Looking at folders on any file system that Spark can read."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern; none if the folder is absent."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
