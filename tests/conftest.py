@@ -8,6 +8,7 @@ from yardbook.runtime import MAX_GROUP_ROWS_SETTING
 from yardbook.session import build_session
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import read_layouts
+from yardbook.sources.tables import read_table
 
 # The folders under TEST_DATA_DIR that whole jobs are compared on. "odd" has nulls and repeats.
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(",")
@@ -82,3 +83,9 @@ def set_conf(spark):
 def split_groups(set_conf):
     """Makes even a group of three rows count as too large for one task."""
     set_conf({MAX_GROUP_ROWS_SETTING: "2"})
+
+
+@pytest.fixture
+def frame(spark, make_tables):
+    """Builds one input table as a DataFrame."""
+    return lambda table, *rows: read_table(spark, make_tables(**{table: list(rows)}), table)

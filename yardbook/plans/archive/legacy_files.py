@@ -106,3 +106,6 @@ def legacy_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     column_no = F.col("place").cast("int").alias("column_no")
     numbered = in_order(labels, ["site"], ["first_seen"]).rows
     return numbered.select("site", "label", column_no, "file_count", "value_count", "column_type")
+
+
+JOBS = [legacy_csv_import, legacy_schema_union]

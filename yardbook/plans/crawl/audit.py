@@ -53,3 +53,6 @@ def url_context_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(asked.isNotNull() & ~asked.eqNullSafe(filed))
         .distinct()
     )
+
+
+JOBS = [page_change_history, url_context_audit]

@@ -95,3 +95,6 @@ def output_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # At most a regular week and a playoff week share a name.
     return named.withColumn("clashes", F.count("*").over(Window.partitionBy("league_id", "file_name")) > 1)
+
+
+JOBS = [page_manifest, crawl_coverage, page_offsets, output_file_names]

@@ -106,3 +106,6 @@ def learned_site_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     doubles = ["intercept", *(f"w_{site}" for site in PROJECTION_SITES), "blend_rmse", "mean_rmse"]
     schema = "pos string, train_count bigint, test_count bigint"
     return spark.createDataFrame(blends, ", ".join([schema, *(f"{name} double" for name in doubles)]))
+
+
+JOBS = [pregame_forecasts, site_accuracy, approx_outcome_ranges, learned_site_blend]

@@ -86,7 +86,10 @@ def _weigh_sites(gaps: pd.DataFrame) -> pd.DataFrame:
         share /= share.sum(axis=1, keepdims=True)
         to_others = np.einsum("sij,sj->si", squared, share)
         to_mean = to_others - (to_others * share).sum(axis=1, keepdims=True) / 2
-        mse = to_mean.sum(axis=0).clip(0) / counts
+        mse = to_mean.sum(axis=0, where=weeks > 0) / counts
         weight = 1 / (mse + 1) / (1 / (mse + 1)).sum()
     season = gaps["season"].iloc[0]
     return pd.DataFrame(dict(season=season, site=sites, forecast_count=counts, mse=mse, weight=weight))
+
+
+JOBS = [site_agreement, site_reliability_weights]

@@ -62,3 +62,6 @@ def player_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     players = consensus_points(read_usable(spark, data_dir)).drop("site_count")
     tiered = assign_tiers(players, POSITION_WEEK, "fpt", TIER_COUNT)
     return tiered.select(*POSITION_WEEK, "name_key", "club", "fpt", "tier", "tier_mean")
+
+
+JOBS = [consensus_projections, weekly_position_ranks, player_tiers]

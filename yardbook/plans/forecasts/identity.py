@@ -74,3 +74,6 @@ def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clustered = join_summary(labelled, clusters, [*club, "component"])
     return clustered.select(*club, "name_key", "canonical_key", "row_count", "cluster_size")
+
+
+JOBS = [player_id_matching, fuzzy_player_matching, player_name_clusters]

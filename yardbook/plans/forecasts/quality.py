@@ -72,3 +72,6 @@ def approx_player_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .fillna("ALL", ["site"])
     )
+
+
+JOBS = [team_lookup, forecast_quality_report, approx_player_coverage]

@@ -68,3 +68,6 @@ def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
         valid_to.alias("valid_to"),
         F.when(replaced, "changed").when(valid_to.isNotNull(), "withdrawn").alias("ended_by"),
     )
+
+
+JOBS = [forecast_revision_history]

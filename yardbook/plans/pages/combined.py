@@ -82,3 +82,6 @@ def projected_vs_actual_yards(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.avg(side).alias(f"{side}_yd") for side in sides),
         )
     )
+
+
+JOBS = [unified_projections, projected_vs_actual_yards]

@@ -204,3 +204,15 @@ def union_tables_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("others", lambda at: F.get(labels, at)).alias("other_labels"),
         F.transform("others", lambda at: F.get("row", at)).alias("other_values"),
     )
+
+
+JOBS = [
+    select_elements,
+    extract_tables,
+    flatten_headers,
+    typed_table,
+    table_schema_discovery,
+    first_row_header,
+    cell_links,
+    union_tables_by_label,
+]

@@ -126,3 +126,13 @@ def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("difference", F.col("player_sum") - F.col("team_total"))
         .where(F.col("difference") != 0)
     )
+
+
+JOBS = [
+    game_link_discovery,
+    player_sections,
+    team_defense,
+    player_positions,
+    team_game_totals,
+    box_score_reconciliation,
+]

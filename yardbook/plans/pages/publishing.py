@@ -211,3 +211,14 @@ def weekly_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish all players and team defences of each week's games as one wide table."""
     job = box_job(read_layouts(spark, data_dir), read_clubs(spark, data_dir))
     return job.weekly_rows(_publish_site(spark, data_dir, out_dir, job)).drop("playoffs")
+
+
+JOBS = [
+    single_table_projections,
+    position_projections,
+    paged_projections,
+    grid_projections,
+    weekly_box_scores,
+    all_sites_weekly_run,
+    strict_week_publish,
+]

@@ -200,3 +200,6 @@ def drifted_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def drifted_layout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rows of pages rejected for header drift, as one row per cell."""
     return recover_cells(*_check(spark, data_dir))
+
+
+JOBS = [drifted_layout_repair, drifted_label_mapping]

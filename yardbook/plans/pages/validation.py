@@ -102,3 +102,6 @@ def grid_masked_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.slice("names", 1, visible).alias("leading_names"),
         F.array_contains(F.slice(masks, 1, visible), True).alias("misaligned"),
     )
+
+
+JOBS = [page_quarantine, header_checks, header_drift_history, grid_masked_row_counts]

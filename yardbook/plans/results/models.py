@@ -100,3 +100,6 @@ def position_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     filled = F.coalesce("pos", "predicted_pos").alias("filled_pos")
     return predicted.select(*PLAYER_GAME, "pos", "predicted_pos", filled)
+
+
+JOBS = [similar_player_seasons, next_game_points_model, position_imputation]

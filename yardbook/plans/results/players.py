@@ -64,3 +64,6 @@ def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last.week_no").alias("last_week"),
         F.col("row_count").alias("games"),
     )
+
+
+JOBS = [player_season_totals, rolling_player_form, player_team_stints]

@@ -97,3 +97,6 @@ def natural_outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.where(F.col("rush_att") > 0).select(*player, "rush_yd", "rush_td"),
         rows.where(F.col("rec_tgt") > 0).select(*player, "rec_yd"),
     )
+
+
+JOBS = [box_csv_export, box_stat_corrections, natural_outer_merge]

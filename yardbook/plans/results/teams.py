@@ -81,3 +81,6 @@ def _rate(seasons: pa.Array) -> pa.Array:
     }
     offsets = np.searchsorted(club_season, np.arange(len(seasons) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rated.values(), list(rated)))
+
+
+JOBS = [points_allowed_by_position, team_strength_ratings]

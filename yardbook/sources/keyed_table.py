@@ -81,6 +81,11 @@ class KeyedTable:
         if number % FOLD == 0:
             self._fold(number)
 
+    def unused_folders(self) -> list[str]:
+        """Folded and unfinished commits, which a retention job may clear while the table is idle."""
+        live = {commit.folder for commit in self._commits()}
+        return [path for path in matching_paths(self.spark, self.path, "commit=*") if path not in live]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(DataType.fromDDL(self.schema))
 
