@@ -15,12 +15,15 @@ def unnest(rows: DataFrame, array: str, number: str, item: str) -> DataFrame:
     return items.where(F.col(number).isNotNull()).withColumn(number, F.col(number) + 1)
 
 
-def typed_cells(tables: DataFrame, *keep: str) -> DataFrame:
-    """One row per place of tables given as ``labels`` and ``rows``, typed per table and column."""
-    typed = tables.select(*keep, "labels", "rows").withColumn(
-        "types", evaluate_once(column_types(F.col("labels"), F.col("rows")))
-    )
-    cells = unnest(unnest(typed, "rows", "row_no", "row"), "row", "col_no", "cell_text")
+def typed_rows(tables: DataFrame, *keep: str) -> DataFrame:
+    """From tables as ``labels`` and ``rows`` to ``row_no`` and ``cells``, with the table's ``types``."""
+    types = evaluate_once(column_types(F.col("labels"), F.col("rows")))
+    return unnest(tables.select(*keep, "labels", "rows", types.alias("types")), "rows", "row_no", "cells")
+
+
+def typed_cells(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per cell of :func:`typed_rows`, with its label, its column's type and its number."""
+    cells = unnest(rows, "cells", "col_no", "cell_text")
     column_type = F.element_at("types", F.col("col_no"))
     return cells.select(
         *keep,

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.runtime import spread_by
+
 _BLOCK = 10_000
 
 
@@ -15,6 +17,6 @@ def count_off(rows: DataFrame, count: Column, name: str) -> DataFrame:
     blocks = rows.where(count > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(0), count.cast("long") - 1, F.lit(_BLOCK)))
     )
-    spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
+    spread = spread_by(blocks, *blocks.columns)
     numbers = F.sequence(first, F.least(first + _BLOCK, count) - 1)
     return spread.withColumn(name, F.explode(numbers)).drop("_first")

@@ -2,7 +2,8 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -42,11 +43,13 @@ def find_elements(html: Column, selectors: Column | list[str], with_rows: bool =
     arrow_type = to_arrow_type(data_type)
 
     def extract(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        chunks = [pa.array([], arrow_type)]
+        tags, compiled, chunks = TagCache(), cache(_Selector), [pa.array([], arrow_type)]
         for at in range(0, len(texts), _PAGES_PER_CHUNK):
-            tags, chunk = TagCache(), slice(at, at + _PAGES_PER_CHUNK)
-            pages = zip(texts[chunk].to_pylist(), wanted[chunk].to_pylist())
-            found = [_find(Page(text or "", tags), css or [], with_rows) for text, css in pages]
+            pages = zip(*(column.slice(at, _PAGES_PER_CHUNK).to_pylist() for column in (texts, wanted)))
+            found = [
+                _find(Page(text, tags), map(compiled, css), with_rows) if text and css else []
+                for text, css in pages
+            ]
             chunks.append(pa.array(found, arrow_type))
         return pa.concat_arrays(chunks)
 
@@ -54,11 +57,45 @@ def find_elements(html: Column, selectors: Column | list[str], with_rows: bool =
     return F.arrow_udf(extract, data_type).asNondeterministic()(html, F.lit(selectors))
 
 
-def _find(page: Page, selectors: list[str], with_rows: bool) -> list[tuple]:
+class _Selector:
+    def __init__(self, text: str):
+        self.text = text
+        steps = _STEP.findall(text)
+        self._names = [_CONDITION.sub("", step).lower() for step in steps]
+        self._conditions = [_CONDITION.findall(step) for step in steps]
+        self._fits = cache(self._test)
+        if not steps or not all(re.fullmatch(r"[\w-]*", name) for name in self._names):
+            raise ValueError(f"Unsupported selector: {text!r}")
+
+    def select(self, page: Page) -> Iterator[Element]:
+        names, candidates, ancestors = set(self._names), page.elements[1:], []
+        for element in candidates if "" in names else [e for e in candidates if e.tag.name in names]:
+            while ancestors and ancestors[-1].stop <= element.number:
+                ancestors.pop()
+            if self._fits(element.tag, len(ancestors)):
+                if len(ancestors) + 1 == len(self._names):
+                    yield element
+                else:
+                    ancestors.append(element)
+
+    def _test(self, tag: Tag, step: int) -> bool:
+        conditions = (_meets(tag, *condition) for condition in self._conditions[step])
+        return self._names[step] in ("", tag.name) and all(conditions)
+
+
+def _meets(tag: Tag, sign: str, word: str, name: str, equals: str, value: str) -> bool:
+    if sign == ".":
+        return word in tag.attrs.get("class", "").split()
+    if sign == "#":
+        return tag.attrs.get("id") == word
+    return tag.attrs.get(name.lower()) == value if equals else name.lower() in tag.attrs
+
+
+def _find(page: Page, selectors: Iterable[_Selector], with_rows: bool) -> list[tuple]:
     found: dict[int, list[str]] = {}
     for selector in selectors:
-        for element in _select(page, selector):
-            found.setdefault(element.number, []).append(selector)
+        for element in selector.select(page):
+            found.setdefault(element.number, []).append(selector.text)
     elements = [page.elements[number] for number in sorted(found)]
     hits = [(element, text) for element in elements for text in element.run or [page.text(element)]]
     numbers = [element.number for element, _ in hits]
@@ -73,48 +110,32 @@ def _find(page: Page, selectors: list[str], with_rows: bool) -> list[tuple]:
     return described
 
 
-def _select(page: Page, selector: str) -> Iterator[Element]:
-    steps = [(_CONDITION.sub("", s).lower(), _CONDITION.findall(s)) for s in _STEP.findall(selector)]
-    names = {name for name, _ in steps}
-    ancestors: list[Element] = []
-    for element in [each for each in page.elements if each.tag.name in names or "" in names]:
-        while ancestors and ancestors[-1].stop <= element.number:
-            ancestors.pop()
-        name, conditions = steps[len(ancestors)]
-        if name in ("", element.tag.name) and all(_meets(element.tag, *c) for c in conditions):
-            if len(ancestors) + 1 == len(steps):
-                yield element
-            else:
-                ancestors.append(element)
-
-
-def _meets(tag: Tag, sign: str, word: str, name: str, equals: str, value: str) -> bool:
-    if sign == ".":
-        return word in tag.attrs.get("class", "").split()
-    if sign == "#":
-        return tag.attrs.get("id") == word
-    return tag.attrs.get(name.lower()) == value if equals else name.lower() in tag.attrs
-
-
 def _rows(page: Page, group: Element) -> Iterator[tuple]:
     spans: dict[int, tuple[str, int]] = {}
     for row in page.children(group, "tr"):
-        runs, shown = [], []
+        runs, shown, filled, all_th, spanning = [], [], [], True, bool(spans)
         for cell in page.children(row, "th", "td"):
-            tag, texts = cell.tag, cell.run or [page.text(cell)]
-            inner = [(e.tag.name, e.tag.attrs, page.text(e)) for e in page.descendants(cell)]
+            tag, inner = cell.tag, []
+            texts = visible = cell.run or [page.text(cell)]
+            for child in () if cell.run else page.descendants(cell):
+                inner.append((child.tag.name, child.tag.attrs, page.text(child)))
+                if visible is texts and (child.tag.hidden or child.tag.name == "br"):
+                    visible = [page.shown_text(cell)]
             runs.append((tag.name, tag.attrs, tag.colspan, texts, inner))
             if not tag.hidden:
-                shown.append((tag, [page.shown_text(cell)] if inner else texts))
-        filled = None if group.tag.hidden or row.tag.hidden else _fill(shown, spans)
-        all_th = {tag.name for tag, _ in shown} == {"th"}
-        yield group.tag.name, row.tag.attrs, filled, all_th, runs
+                shown.append((tag, visible))
+                filled += visible
+                all_th &= tag.name == "th"
+                spanning |= tag.colspan * tag.rowspan > 1
+        if group.tag.hidden or row.tag.hidden:
+            filled = None
+        elif spanning:
+            filled = _fill(shown, spans)
+        yield group.tag.name, row.tag.attrs, filled, all_th and bool(shown), runs
 
 
 def _fill(shown: list[tuple[Tag, list[str]]], spans: dict[int, tuple[str, int]]) -> list:
     """Place a row's cells around the ``spans`` from above, and update those for the next row."""
-    if not spans and all(tag.rowspan == tag.colspan == 1 for tag, _ in shown):
-        return [text for _, texts in shown for text in texts]
     places, column = {}, 0
     for taken in list(spans):
         places[taken], rows_left = spans.pop(taken)

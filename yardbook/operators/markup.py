@@ -10,7 +10,7 @@ _REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\Z)"""
 # Most of a page is text-only cells that repeat one start tag. Taking such a run as a single
 # token is what makes this several times faster than the standard library's tokenizer.
 _TOKEN = re.compile(
-    rf"""(?=<)( (<t[dh](?=[\s>]){_REST_OF_TAG}) [^<]*+</t[dh]> (?-i:\2[^<]*+</[tT][dhDH]>)*+
+    rf"""(?=<)( (?-i: (<(t[dh])(?=[\s>]){_REST_OF_TAG}) [^<]*+</\3> (?:\2[^<]*+</\3>)*+ )
               | <script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>|\Z)
               | <style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>|\Z)
               | </?[a-z]{_REST_OF_TAG} | <!--.*?(?:-->|\Z) | <[!?][^>]*+>? )""",
@@ -45,16 +45,28 @@ class Tag:
 
     def __init__(self, source: str):
         slash, name, rest = found.groups() if (found := _TAG.match(source)) else ("", "", "")
-        self.name, self.closing, self.attrs = name.lower(), bool(slash), {}
-        for key, *value in _ATTRIBUTE.findall(rest):
-            decoded = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
-            self.attrs.setdefault(key.lower(), decoded)
-        self.colspan, self.rowspan = self._span("colspan"), self._span("rowspan")
-        self.hidden = "display:none" in "".join(self.attrs.get("style", "").lower().split())
+        attrs: dict[str, str] = {}
+        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):
+            value = double_quoted or single_quoted or bare
+            if "&" in value:
+                value = _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), value)
+            attrs.setdefault(key.lower(), value)
+        self.name, self.closing, self.attrs = name.lower(), bool(slash), attrs
+        self.colspan = _span(attrs["colspan"]) if "colspan" in attrs else 1
+        self.rowspan = _span(attrs["rowspan"]) if "rowspan" in attrs else 1
+        self.hidden = "style" in attrs and "display:none" in "".join(attrs["style"].lower().split())
 
-    def _span(self, name: str) -> int:
-        found = name in self.attrs and _SPAN.fullmatch(self.attrs[name])
-        return int(found[1]) if found else 1
+
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A numeric entity with thousands of digits, which Python refuses to convert.
+        return text
+
+
+def _span(value: str) -> int:
+    return int(found[1]) if (found := _SPAN.fullmatch(value)) else 1
 
 
 class TagCache(dict):
@@ -71,61 +83,59 @@ class Element:
     A run of like cells is one element, with the text of each cell in ``run``.
     """
 
-    def __init__(self, tag: Tag, number: int, start: int):
-        self.tag, self.number, self.stop, self.start, self.end = tag, number, number, start, start
-        self.run: list[str] | None = None
+    __slots__ = ("tag", "number", "stop", "start", "end", "run")
+
+    def __init__(self, tag: Tag, number: int, start: int, run: list[str] | None = None):
+        self.tag, self.number, self.stop = tag, number, number + 1
+        self.start, self.end, self.run = start, start + 1, run
 
 
 class Page:
-    """A page's elements in document order."""
+    """A page's elements in document order. The first stands for the whole page."""
 
     def __init__(self, html: str, tags: TagCache):
         self.texts = texts = _TOKEN.split(html)
-        tokens = zip(range(1, len(texts), 3), texts[1::3], texts[2::3])
-        texts[1::3] = texts[2::3] = [""] * (len(texts) // 3)
-        texts[::3] = [unescape(text) if "&" in text else text for text in texts[::3]]
-        self.elements, self._open, self._tags = [], [], tags
+        tokens = zip(range(1, len(texts), 4), texts[1::4], texts[2::4])
+        texts[1::4] = texts[2::4] = texts[3::4] = [""] * (len(texts) // 4)
+        if "&" in html:
+            texts[::4] = [_decode(text) if "&" in text else text for text in texts[::4]]
+        self.elements = elements = [Element(tags[""], 0, 0)]
+        self._open = still_open = elements.copy()
         for at, source, run_start in tokens:
             tag = tags[run_start or source]
-            if tag.closing:
-                self._end_named(tag.name, at)
-            elif run_start:
-                self._add_run(tag, [cell[:-5] for cell in source.split(run_start)[1:]], at)
-            elif tag.name in _PART_DEPTH:
-                self._start_table_part(tag, at)
-            elif tag.name:
-                if tag.name in _ENDS:
-                    self._end_implied(_ENDS[tag.name], at)
-                element = self._start(tag, at)
-                if tag.name in _VOID:
-                    self._end_from(element.number, at)
+            name, innermost = tag.name, still_open[-1]
+            if tag.closing and name == innermost.tag.name:
+                innermost.end, innermost.stop = at, len(elements)
+                still_open.pop()
+            elif tag.closing:
+                self._end_named(name, at)
+            elif name:
+                run = run_start and source[len(run_start) : -5].split(source[-5:] + run_start)
+                if run:
+                    run = [_decode(cell) for cell in run] if "&" in source else run
+                    texts[at] = "".join(run)
+                if name in _PART_DEPTH:
+                    in_place = _HOLDER_DEPTH.get(innermost.tag.name) == _PART_DEPTH[name] - 1
+                    if not (in_place or self._make_room(_PART_DEPTH[name], at, tags)):
+                        continue
+                elif name in _ENDS:
+                    self._end_implied(_ENDS[name], at)
+                elements.append(Element(tag, len(elements), at, run))
+                if not run and name not in _VOID:
+                    still_open.append(elements[-1])
         self._end_from(0, len(texts))
 
-    def _start(self, tag: Tag, at: int) -> Element:
-        element = Element(tag, len(self.elements), at)
-        self.elements.append(element)
-        self._open.append(element)
-        return element
-
-    def _start_table_part(self, tag: Tag, at: int) -> Element | None:
-        depth = _PART_DEPTH[tag.name]
+    def _make_room(self, depth: int, at: int, tags: TagCache) -> bool:
+        """Supply the tags left out before a table part. Outside any table there is no room."""
         for holder in reversed(self._open):
             holder_depth = _HOLDER_DEPTH.get(holder.tag.name, depth)
             if holder_depth < depth:
                 self._end_from(holder.number + 1, at)
                 for left_out in ("<tbody>", "<tr>")[holder_depth : depth - 1]:
-                    self._start(self._tags[left_out], at)
-                return self._start(tag, at)
-        return None
-
-    def _add_run(self, tag: Tag, cells: list[str], at: int) -> None:
-        self.texts[at] = "".join(cells)
-        if "&" in self.texts[at]:
-            cells = [unescape(cell) for cell in cells]
-            self.texts[at] = "".join(cells)
-        if element := self._start_table_part(tag, at):
-            element.run = cells
-            self._end_from(element.number, at + 1)
+                    self.elements.append(Element(tags[left_out], len(self.elements), at))
+                    self._open.append(self.elements[-1])
+                return True
+        return False
 
     def _end_from(self, number: int, at: int) -> None:
         while self._open and self._open[-1].number >= number:

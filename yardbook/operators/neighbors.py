@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_summary
-from yardbook.runtime import materialize
+from yardbook.runtime import materialize, spread_by
 
 MAX_LEAF_POINTS = 1_000
 _PROBES_PER_TASK = 20_000
@@ -125,10 +125,8 @@ def _search(probes: DataFrame, points: DataFrame, dims: list[str], family: str,
         return _search_leaf(asked, leaf, dims, family, k)
 
     def by_leaf(rows: DataFrame) -> GroupedData:
-        # Fresh column identities, since both sides stem from one table. The partition count is
-        # fixed because the work is heavy for its bytes and must not be coalesced.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.toDF(*rows.columns).repartition(cores, "box", "share").groupBy("box", "share")
+        # Fresh column identities, since both sides stem from one table.
+        return spread_by(rows.toDF(*rows.columns), "box", "share").groupBy("box", "share")
 
     return by_leaf(asking).cogroup(by_leaf(offered)).applyInArrow(search_leaf, schema).drop("share")
 

@@ -12,7 +12,7 @@ from yardbook.functions import readings
 from yardbook.functions.arrays import evaluate_once, index_of, skip
 from yardbook.functions.headers import flatten_levels, number_repeats
 from yardbook.functions.text import clean_text, to_type, type_name, type_width
-from yardbook.operators.cells import typed_cells, unnest
+from yardbook.operators.cells import typed_cells, typed_rows, unnest
 from yardbook.operators.html import find_elements
 from yardbook.runtime import new_folder, use_all_cores
 from yardbook.sites import box
@@ -116,7 +116,8 @@ def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every table as a visitor sees it, with a type inferred for each column."""
-    return typed_cells(_read_filled(spark, data_dir), "page_id", "table_no")
+    table = ["page_id", "table_no"]
+    return typed_cells(typed_rows(_read_filled(spark, data_dir), *table), *table)
 
 
 def table_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

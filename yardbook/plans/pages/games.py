@@ -106,7 +106,7 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the team totals that differ from the sum over the team's players on the same page."""
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
-    reader = box.game_reader(box.sections(layouts, [box.OFFENSE]), box.team_stats(layouts, clubs))
+    reader = box.game_reader(box.sections(layouts, (box.OFFENSE,)), box.team_stats(layouts, clubs))
     checked = sheets.read_current_pages(spark, data_dir, reader).where(sheets.is_sound())
     rows = sheets.rows_of(sheets.sheets_of(checked))
     both = wide_table(layouts, BOX, [], [box.OFFENSE, box.TEAM_STATS])

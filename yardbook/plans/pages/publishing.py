@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +49,22 @@ class SiteJob:
     table: WideTable | None = None
     order: Sequence[str] = ("page_id", "row_no")
 
-    def write(self, checked: DataFrame, out_dir: str) -> None:
-        """Replace the CSV of this site's weeks among the ``checked`` pages."""
-        rows, path = self.weekly_rows(checked), f"{out_dir}/{self.site.name}"
+    def write(self, checked: DataFrame, out_dir: str) -> DataFrame:
+        """Replace the CSV of this site's weeks among the ``checked`` pages; returns their rows."""
+        rows, path = materialize(self.weekly_rows(checked)), f"{out_dir}/{self.site.name}"
         weeks = checked.where(self.site.owns_row()).select(*SITE_WEEK).distinct()
         if self.table is None:
             weekly_csv.write_weeks_with_own_columns(rows, weeks, path)
         else:
             weekly_csv.write_weeks(rows, weeks, path, self.table.labels, self.order)
+        return rows
+
+
+class Publication(NamedTuple):
+    """A finished run's checked pages and, by site, the rows it wrote. Neither parses again."""
+
+    checked: DataFrame
+    rows: dict[str, DataFrame]
 
 
 def single_job() -> SiteJob:
@@ -113,11 +122,10 @@ def week_verdicts(checked: DataFrame) -> DataFrame:
 
 def publish(
     fetches: DataFrame, jobs: Sequence[SiteJob], out_dir: str, on_fault: OnFault = OnFault.SKIP_PAGE
-) -> DataFrame:
-    """Write ``out_dir/<site>`` and ``out_dir/quarantine``, and return the checked pages.
+) -> Publication:
+    """Write ``out_dir/<site>`` and ``out_dir/quarantine``.
 
-    The weeks that have a current page among ``fetches`` are replaced and no others. Pass the
-    result to a job's ``weekly_rows`` to go on working with the rows without parsing again.
+    The weeks that have a current page among ``fetches`` are replaced, and no others.
     """
     checked = materialize(sheets.check_current_pages(fetches, *readers_of(jobs)))
     passed = checked
@@ -129,8 +137,8 @@ def publish(
             quarantine(checked, out_dir)
             raise FaultyPageError(f"Page {page.page_id} ({page.url}): {page.detail}")
     writes = [partial(job.write, passed, out_dir) for job in jobs]
-    run_together(fetches.sparkSession, partial(quarantine, checked, out_dir), *writes)
-    return checked
+    *rows, _ = run_together(fetches.sparkSession, *writes, partial(quarantine, checked, out_dir))
+    return Publication(checked, {job.site.name: written for job, written in zip(jobs, rows)})
 
 
 def run_requests(
@@ -140,9 +148,9 @@ def run_requests(
     requested = materialize(requests.select(*SITE_WEEK).distinct())
     has_job = F.col("site").isin([job.site.name for job in jobs])
     candidates = fetches.where(has_job & in_weeks_of(requested))
-    checked = publish(join_summary(candidates, requested, SITE_WEEK, "semi"), jobs, out_dir)
-    made = [job.weekly_rows(checked).withColumn("site", F.lit(job.site.name)) for job in jobs]
-    counts = reduce(DataFrame.union, (rows.groupBy(*SITE_WEEK).count() for rows in made))
+    checked, rows = publish(join_summary(candidates, requested, SITE_WEEK, "semi"), jobs, out_dir)
+    made = [own.withColumn("site", F.lit(site)).select(*SITE_WEEK) for site, own in rows.items()]
+    counts = reduce(DataFrame.union, made).groupBy(*SITE_WEEK).count()
     status = (
         F.when(~has_job, "unknown_site")
         .when(F.col("page_count").isNull(), "no_pages")
@@ -170,39 +178,39 @@ def strict_week_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish only the weeks in which every page is sound, and tell what held back the others."""
     fetches = read_table(spark, data_dir, "stored_pages")
     out_dir = out_dir or new_folder(spark, "weekly")
-    return week_verdicts(publish(fetches, all_jobs(spark, data_dir), out_dir, OnFault.HOLD_WEEK))
+    published = publish(fetches, all_jobs(spark, data_dir), out_dir, OnFault.HOLD_WEEK)
+    return week_verdicts(published.checked)
 
 
 def _publish_site(spark: SparkSession, data_dir: str, out_dir: str | None, job: SiteJob) -> DataFrame:
     fetches = read_table(spark, data_dir, "stored_pages")
-    return publish(fetches, [job], out_dir or new_folder(spark, "weekly"))
+    return publish(fetches, [job], out_dir or new_folder(spark, "weekly")).rows[job.site.name]
 
 
 def single_table_projections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the table of site single as it stands, and return its cells with inferred types."""
-    checked = _publish_site(spark, data_dir, out_dir, single_job())
-    tables = sheets.sheets_of(checked.where(sheets.is_sound()))
-    return typed_cells(tables.withColumn("rows", F.col("rows.cells")), *LEAGUE_WEEK, "page_id")
+    rows = _publish_site(spark, data_dir, out_dir, single_job())
+    return typed_cells(rows, *LEAGUE_WEEK, "page_id")
 
 
 def position_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the five position pages of each week of site bypos as one wide table."""
     job = bypos_job(read_layouts(spark, data_dir))
-    return job.weekly_rows(_publish_site(spark, data_dir, out_dir, job)).drop("playoffs", "url")
+    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")
 
 
 def paged_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the three paginated lists of each week of site paged as one wide table."""
     job = paged_job(read_layouts(spark, data_dir))
-    return job.weekly_rows(_publish_site(spark, data_dir, out_dir, job)).drop("playoffs", "url")
+    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")
 
 
 def grid_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the grids of each week of site grid as one wide table, without paywalled rows."""
     job = grid_job(read_layouts(spark, data_dir))
-    rows = job.weekly_rows(_publish_site(spark, data_dir, out_dir, job))
+    rows = _publish_site(spark, data_dir, out_dir, job)
     week = saved_week().alias("saved_week")
     return rows.select("league_id", "season", week, "page_id", "row_no", *job.table.types)
 
@@ -210,7 +218,7 @@ def grid_projections(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def weekly_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all players and team defences of each week's games as one wide table."""
     job = box_job(read_layouts(spark, data_dir), read_clubs(spark, data_dir))
-    return job.weekly_rows(_publish_site(spark, data_dir, out_dir, job)).drop("playoffs")
+    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs")
 
 
 JOBS = [

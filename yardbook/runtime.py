@@ -63,6 +63,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimate < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle to one partition per core, for work that is too heavy for its bytes to coalesce."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,6 +1,7 @@
 """Site ``box``: a weekly index page that links one page of results per game."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,55 +31,44 @@ SUMMARY = f"{SUMMARIES} div.game_summary"
 GAME_LINK = f"{SUMMARY} td.gamelink a[href]"
 
 
+def is_game_page() -> Column:
+    """Tells this site's game pages from its index pages."""
+    return F.col("game_id").isNotNull()
+
+
+@cache
 def index_reader() -> sheets.PageReader:
     """The sheet has a row per summary with a game link, whose one cell is the game's URL.
 
     Only the first block of summaries is this week's; ``total`` counts its games, linked or not.
     """
+    elements = sheets.found_elements()
 
-    def read(elements: Column) -> Column:
-        def read_row(summary: Column, index: Column) -> Column:
-            href = E.attribute(E.first_match(E.inside(elements, summary), GAME_LINK), "href")
-            return sheets.sheet_row(index, F.array(F.concat(F.lit(BOX.root), href)))
-
-        block = E.first_match(elements, SUMMARIES)
-        summaries = E.matching(E.inside(elements, block), SUMMARY)
-        rows = F.filter(F.transform(summaries, read_row), lambda row: row["cells"][0].isNotNull())
-        faults = [sheets.fault("table", block.isNull(), f"no '{SUMMARIES}'")]
-        total = F.array_size(summaries)
-        return F.array(sheets.sheet(F.lit(None), F.lit(["game_url"]), rows, faults, total))
+    def read_row(summary: Column, index: Column) -> Column:
+        href = E.attribute(E.first_match(E.inside(elements, summary), GAME_LINK), "href")
+        return sheets.sheet_row(index, F.array(F.concat(F.lit(BOX.root), href)))
 
-    selectors = [SUMMARIES, SUMMARY, GAME_LINK]
-    return sheets.PageReader(BOX, selectors, read, only=~is_game_page())
-
-
-def is_game_page() -> Column:
-    """Tells this site's game pages from its index pages."""
-    return F.col("game_id").isNotNull()
+    block = E.first_match(elements, SUMMARIES)
+    summaries = E.matching(E.inside(elements, block), SUMMARY)
+    rows = F.filter(F.transform(summaries, read_row), lambda row: row["cells"][0].isNotNull())
+    content = sheets.table_content(F.lit(["game_url"]), rows)
+    no_block = sheets.fault("table", block.isNull(), f"no '{SUMMARIES}'")
+    sheet = sheets.sheet(F.lit(None), content, lambda *_: [no_block], F.array_size(summaries))
+    return sheets.PageReader(BOX, [SUMMARIES, SUMMARY, GAME_LINK], F.array(sheet), ~is_game_page())
 
 
 class GameTables(NamedTuple):
-    """Tables of a game page that are read alike: ``read`` makes a sheet from a table and its id."""
+    """Some tables of a game page that are read alike, and the array of their sheets."""
 
     ids: Sequence[str]
-    read: Callable[[Column, Column], Column]
+    sheets: Column
 
 
 def game_reader(*groups: GameTables) -> sheets.PageReader:
-    """Read and judge only the given tables. A game in which nobody returned has no such sheet."""
-
-    def read(elements: Column) -> Column:
-        def table(table_id: Column) -> Column:
-            return E.first_match(elements, F.concat(F.lit("table#"), table_id))
-
-        def read_group(group: GameTables) -> Column:
-            ids = F.filter(F.lit(list(group.ids)), lambda i: (i != RETURNS) | table(i).isNotNull())
-            return F.transform(ids, lambda i: bind(table(i), lambda found: group.read(found, i)))
-
-        return F.concat(*map(read_group, groups))
-
+    """Read and judge only the given tables."""
     selectors = [f"table#{table_id}" for group in groups for table_id in group.ids]
-    return sheets.PageReader(BOX, selectors, read, only=is_game_page())
+    read = F.concat(*(group.sheets for group in groups))
+    return sheets.PageReader(BOX, selectors, read, is_game_page())
 
 
 def whole_game_reader(layouts: Layouts, clubs: Clubs) -> sheets.PageReader:
@@ -86,52 +76,67 @@ def whole_game_reader(layouts: Layouts, clubs: Clubs) -> sheets.PageReader:
     return game_reader(sections(layouts), snap_counts(), team_stats(layouts, clubs))
 
 
-def _absent(table: Column, table_id: Column) -> Column:
-    return sheets.fault("table", table.isNull(), "no table", table_id)
+def _game_tables(
+    ids: Sequence[str],
+    content: Callable[[Column], Column],
+    rules: Callable[[Column, Column, Column], list[Column]],
+) -> GameTables:
+    """Every table is required, except that a game in which nobody returned has no such sheet."""
 
+    def table(table_id: Column) -> Column:
+        return E.first_match(sheets.found_elements(), F.concat(F.lit("table#"), table_id))
 
-def _player_sheet(
-    table: Column, table_id: Column, header_fault: Callable[[Column], Column]
-) -> Column:
+    def read(table_id: Column) -> Column:
+        absent = sheets.fault("table", table(table_id).isNull(), "no table", table_id)
+        return sheets.sheet(
+            table_id,
+            bind(table(table_id), content),
+            lambda labels, rows: [absent, *rules(table_id, labels, rows)],
+        )
+
+    due = F.filter(F.lit(list(ids)), lambda each: (each != RETURNS) | table(each).isNotNull())
+    return GameTables(ids, F.transform(due, read))
+
+
+def _player_content(table: Column) -> Column:
     def read_row(row: Column, index: Column) -> Column:
-        return sheets.sheet_row(index, expand_colspan(row), player_id=E.player_id(E.first_cell(row)))
+        player_id = E.player_id(E.first_cell(row))
+        return sheets.sheet_row(index, expand_colspan(row), player_id=player_id)
 
-    def build(content: Column) -> Column:
-        labels, rows = content["labels"], content["rows"]
-        lacking = sheets.row_fault(table_id, rows, labels, lambda r: r["player_id"].isNull(), "an id")
-        faults = [_absent(table, table_id), header_fault(labels), lacking]
-        return sheets.sheet(table_id, labels, rows, faults)
+    players = F.filter(body_rows(table), E.is_player_row)
+    return sheets.table_content(raw_labels(table), F.transform(players, read_row))
 
-    rows = F.transform(F.filter(body_rows(table), E.is_player_row), read_row)
-    return bind(F.struct(raw_labels(table).alias("labels"), rows.alias("rows")), build)
 
+def _player_fault(table_id: Column, labels: Column, rows: Column) -> Column:
+    return sheets.row_fault(table_id, rows, labels, lambda row: row["player_id"].isNull(), "an id")
 
-def sections(layouts: Layouts, ids: Sequence[str] = tuple(SECTIONS)) -> GameTables:
+
+@cache
+def sections(layouts: Layouts, ids: tuple[str, ...] = tuple(SECTIONS)) -> GameTables:
     """The player statistics, whose labels must equal their layout's exactly."""
 
-    def read(table: Column, table_id: Column) -> Column:
+    def rules(table_id: Column, labels: Column, rows: Column) -> list[Column]:
         expected = layouts.page_labels(BOX.name, table_id)
-        return _player_sheet(
-            table, table_id, lambda labels: sheets.header_fault(table_id, labels, expected, equals)
-        )
+        drifted = sheets.header_fault(table_id, labels, expected, equals)
+        return [drifted, _player_fault(table_id, labels, rows)]
 
-    return GameTables(ids, read)
+    return _game_tables(ids, _player_content, rules)
 
 
+@cache
 def snap_counts() -> GameTables:
     """The two tables that give positions. Their other columns may be anything."""
 
-    def read(table: Column, table_id: Column) -> Column:
-        def header_fault(labels: Column) -> Column:
-            has_both = F.array_contains(labels, "_Player") & F.array_contains(labels, "_Pos")
-            detail = (table_id, "needs the labels _Player and _Pos but got", F.to_json(labels))
-            return sheets.fault("header", ~has_both.eqNullSafe(True), *detail)
-
-        return _player_sheet(table, table_id, header_fault)
+    def rules(table_id: Column, labels: Column, rows: Column) -> list[Column]:
+        has_both = F.array_contains(labels, "_Player") & F.array_contains(labels, "_Pos")
+        detail = (table_id, "needs the labels _Player and _Pos but got", F.to_json(labels))
+        drifted = sheets.fault("header", ~has_both.eqNullSafe(True), *detail)
+        return [drifted, _player_fault(table_id, labels, rows)]
 
-    return GameTables(list(SNAP_SIDES), read)
+    return _game_tables(list(SNAP_SIDES), _player_content, rules)
 
 
+@cache
 def team_stats(layouts: Layouts, clubs: Clubs) -> GameTables:
     """The statistic-by-team table, turned on its side.
 
@@ -143,34 +148,35 @@ def team_stats(layouts: Layouts, clubs: Clubs) -> GameTables:
         "array<struct<page_label string, piece_no int>>",
     )
 
-    def by_team(grid: Column) -> Column:
-        def team_rows(row_labels: Column) -> Column:
-            def read_team(team: Column, side: Column) -> Column:
-                def value(column: Column) -> Column:
-                    row = F.get(grid["rows"], index_of(row_labels, column["page_label"]))
-                    whole, piece_no = F.get(row, side + 1), column["piece_no"]
-                    piece = F.get(split_packed(whole), piece_no - 1)
-                    return F.when(piece_no.isNull(), whole).otherwise(piece)
-
-                return sheets.sheet_row(side, F.transform(wanted, value), team=team)
-
-            return F.transform(skip(grid["labels"], 1), read_team)
-
-        return bind(F.transform(grid["rows"], lambda row: F.get(row, 0)), team_rows)
-
-    def read(table: Column, table_id: Column) -> Column:
-        def build(rows: Column) -> Column:
-            teams = F.to_json(rows["team"])
-            unknown = F.exists(rows["team"], lambda team: clubs.of(team).isNull())
-            lacking = F.exists(F.flatten(rows["cells"]), lambda cell: cell.isNull())
-            faults = [
-                _absent(table, table_id),
-                sheets.fault("header", F.size(rows) != 2, table_id, "needs two teams, not", teams),
-                sheets.fault("row", unknown, table_id, "has an unknown team code in", teams),
-                sheets.fault("row", lacking, table_id, "lacks a row, value or piece of its layout"),
-            ]
-            return sheets.sheet(table_id, wanted["page_label"], rows, faults)
-
-        return bind(bind(filled_reading(table), by_team), build)
-
-    return GameTables([TEAM_STATS], read)
+    def content(table: Column) -> Column:
+        rows = bind(filled_reading(table), lambda grid: _transpose(grid, wanted))
+        return sheets.table_content(wanted["page_label"], rows)
+
+    def rules(table_id: Column, labels: Column, rows: Column) -> list[Column]:
+        teams = F.to_json(rows["team"])
+        unknown = F.exists(rows["team"], lambda team: clubs.of(team).isNull())
+        lacking = F.exists(F.flatten(rows["cells"]), lambda cell: cell.isNull())
+        return [
+            sheets.fault("header", F.size(rows) != 2, table_id, "needs two teams, not", teams),
+            sheets.fault("row", unknown, table_id, "has an unknown team code in", teams),
+            sheets.fault("row", lacking, table_id, "lacks a row, value or piece of its layout"),
+        ]
+
+    return _game_tables([TEAM_STATS], content, rules)
+
+
+def _transpose(grid: Column, wanted: Column) -> Column:
+    def team_rows(row_labels: Column) -> Column:
+        def value(column: Column, side: Column) -> Column:
+            row = F.get(grid["rows"], index_of(row_labels, column["page_label"]))
+            whole, piece_no = F.get(row, side + 1), column["piece_no"]
+            piece = F.get(split_packed(whole), piece_no - 1)
+            return F.when(piece_no.isNull(), whole).otherwise(piece)
+
+        def read_team(team: Column, side: Column) -> Column:
+            cells = F.transform(wanted, lambda column: value(column, side))
+            return sheets.sheet_row(side, cells, team=team)
+
+        return F.transform(skip(grid["labels"], 1), read_team)
+
+    return bind(F.transform(grid["rows"], lambda row: F.get(row, 0)), team_rows)

@@ -1,11 +1,15 @@
 """From the checked pages of site ``box`` to one row per player or team defence and game."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import constant, index_of
 from yardbook.functions.text import blank_to_null
 from yardbook.keys import CRAWL_WEEK
+from yardbook.operators.cells import unnest
 from yardbook.sites import box, sheets
 from yardbook.sites.catalog import BOX
 from yardbook.sites.wide import WideTable, wide_table
@@ -14,6 +18,7 @@ from yardbook.sources.layouts import Layouts
 
 GAME_PAGE = [*CRAWL_WEEK, "game_id", "page_id"]
 PLAYER = ["player_name", "player_id", "team"]
+_ALL_SECTIONS = "all_sections"
 
 
 def game_links(checked: DataFrame) -> DataFrame:
@@ -35,11 +40,16 @@ def linked_games(checked: DataFrame) -> DataFrame:
     return games.join(links, [*CRAWL_WEEK, "url"], "semi")
 
 
+def _who() -> dict[str, Column]:
+    """A section row's name, id and team, each null if blank."""
+    written = [F.get("cells", 0), F.col("player_id"), F.get("cells", 1)]
+    return {name: blank_to_null(text) for name, text in zip(PLAYER, written)}
+
+
 def section_rows(game_sheets: DataFrame) -> DataFrame:
-    """The player rows of the sound sections, with a name, id and team that are null if blank."""
+    """The player rows of the sound sections."""
     sound = game_sheets.where(F.col("layout_code").isin(box.SECTIONS) & sheets.is_sound())
-    who = {"player_name": F.get("cells", 0), "player_id": F.col("player_id"), "team": F.get("cells", 1)}
-    return sheets.rows_of(sound).withColumns({name: blank_to_null(who[name]) for name in PLAYER})
+    return sheets.rows_of(sound).withColumns(_who())
 
 
 def section_table(rows: DataFrame, layouts: Layouts, section: str) -> DataFrame:
@@ -49,21 +59,41 @@ def section_table(rows: DataFrame, layouts: Layouts, section: str) -> DataFrame:
     return columns.fill(own, *GAME_PAGE, "row_no", *PLAYER)
 
 
+def _snap_listings() -> Column:
+    """The ``player_id``, ``pos`` and ``side`` of a page's snap-count rows, visitors last."""
+    sides = constant(box.SNAP_SIDES, "map<string, string>")
+
+    def listings(sheet: Column) -> Column:
+        def listing(row: Column) -> Column:
+            pos = blank_to_null(F.get(row["cells"], index_of(sheet["labels"], "_Pos")))
+            side = sides[sheet["layout_code"]].alias("side")
+            return F.struct(row["player_id"].alias("player_id"), pos.alias("pos"), side)
+
+        return F.transform(sheet["rows"], listing)
+
+    snaps = F.filter("sheets", lambda sheet: F.map_contains_key(sides, sheet["layout_code"]))
+    return F.flatten(F.transform(snaps, listings))
+
+
 def positions(checked: DataFrame) -> DataFrame:
-    """One position per player id on each sound page. The last listing wins, visitors coming last."""
-    snaps = sheets.sheets_of(checked.where(sheets.is_sound()))
-    rows = sheets.rows_of(snaps.where(F.col("layout_code").isin(list(box.SNAP_SIDES))))
-    listing = F.struct(
-        blank_to_null(F.get("cells", index_of(F.col("labels"), "_Pos"))).alias("pos"),
-        constant(box.SNAP_SIDES, "map<string, string>")[F.col("layout_code")].alias("side"),
+    """One position per player id on each sound page; the last listing wins."""
+    listings = unnest(
+        checked.where(sheets.is_sound()).withColumn("all", _snap_listings()), "all", "number", "one"
     )
-    order = F.struct(index_of(F.lit(list(box.SNAP_SIDES)), F.col("layout_code")), "row_no")
-    listed = rows.groupBy(*GAME_PAGE, "player_id").agg(
-        F.max_by(listing, order).alias("last"), F.count("*").cast("int").alias("listings")
+    listed = listings.groupBy(*GAME_PAGE, "one.player_id").agg(
+        F.max_by("one", "number").alias("last"), F.count("*").cast("int").alias("listings")
     )
-    return listed.select(*GAME_PAGE, "player_id", "last.*", "listings")
+    return listed.select(*GAME_PAGE, "last.*", "listings")
 
 
+def _face_opponents(teams: Column) -> Column:
+    """Give each team's row the other's values. Both are in one array, so there is no shuffle."""
+    return F.zip_with(
+        teams, F.reverse(teams), lambda own, other: own.withField("cells", other["cells"])
+    )
+
+
+@cache
 def defense_table(layouts: Layouts) -> WideTable:
     """The statistics of a team defence."""
     return wide_table(layouts, BOX, [], [box.TEAM_STATS])
@@ -72,50 +102,59 @@ def defense_table(layouts: Layouts) -> WideTable:
 def defenses(checked: DataFrame, layouts: Layouts, clubs: Clubs) -> DataFrame:
     """Two rows per sound page: what each team allowed, which is what its opponent gained."""
     totals = sheets.sheets_of(checked.where(sheets.is_sound()))
-    # Both teams are in one array, so the swap needs no shuffle.
-    swapped = F.zip_with(
-        "rows", F.reverse("rows"), lambda own, other: own.withField("cells", other["cells"])
-    )
-    rows = sheets.rows_of(
-        totals.where(F.col("layout_code") == box.TEAM_STATS).withColumn("rows", swapped)
-    )
+    totals = totals.where(F.col("layout_code") == box.TEAM_STATS)
+    rows = sheets.rows_of(totals.withColumn("rows", _face_opponents(F.col("rows"))))
     named = rows.withColumns({"club": clubs.of(F.col("team")), "pos": F.lit("DST")})
     return defense_table(layouts).fill(named, *GAME_PAGE, "club", "team", "pos")
 
 
+@cache
 def table(layouts: Layouts) -> WideTable:
-    """The columns of the weekly output."""
+    """The columns of the weekly output. A player's cells are the four sections' end to end."""
     codes = [box.OFFENSE, box.DEFENSE, box.TEAM_STATS, box.KICKING, box.RETURNS]
-    return wide_table(layouts, BOX, [*PLAYER, "pos"], codes)
+    whole = wide_table(layouts, BOX, [*PLAYER, "pos"], codes)
+    joined = [None if name in PLAYER else name for s in box.SECTIONS for name in whole.places[s]]
+    return replace(whole, places=whole.places | {_ALL_SECTIONS: joined})
 
 
 def weekly_rows(checked: DataFrame, layouts: Layouts, clubs: Clubs) -> DataFrame:
     """The players and both team defences of every sound game that its week's index links.
 
-    ``checked`` is read several times, so materialize it first.
-    """
-    games = linked_games(checked)
-    known = positions(games).select("page_id", "player_id", "pos")
-    players = _merge_sections(section_rows(sheets.sheets_of(games)), layouts)
-    teams = defenses(games, layouts, clubs).withColumnRenamed("club", "player_name")
-    rows = players.join(known, ["page_id", "player_id"], "left")
-    return rows.unionByName(teams, allowMissingColumns=True).select(*GAME_PAGE, *table(layouts).types)
-
-
-def _merge_sections(rows: DataFrame, layouts: Layouts) -> DataFrame:
-    """The full outer join of the four sections on the player, done as one grouping.
-
-    A group is the listings of one player on one page. Unnesting each section in turn pairs
-    repeated listings just as the joins would.
+    This is the full outer join of the sections on the player, done as one grouping: a group is
+    one player's listings on one page, and unnesting each section in turn pairs repeated listings
+    just as the joins would. ``checked`` is read twice, so materialize it first.
     """
-    section = F.col("layout_code")
-    players = rows.groupBy(*GAME_PAGE, *PLAYER).agg(
-        *(F.collect_list(F.when(section == s, F.col("cells"))).alias(s) for s in box.SECTIONS)
+    columns, parts = table(layouts), [*box.SECTIONS, box.TEAM_STATS]
+    listings = [F.when(F.col("layout_code") == part, F.col("cells")) for part in parts]
+    merged = (
+        _named_rows(linked_games(checked), parts, clubs)
+        .groupBy(*GAME_PAGE, *PLAYER, "pos")
+        .agg(*(F.collect_list(cells).alias(part) for part, cells in zip(parts, listings)))
     )
-    for name in box.SECTIONS:
-        players = players.withColumn(name, F.explode_outer(name))
-    for name in box.SECTIONS:
-        keep = [column for column in players.columns if column != name]
-        listing = players.withColumns({"cells": F.col(name), "layout_code": F.lit(name)})
-        players = wide_table(layouts, BOX, [], [name]).statistics_only().fill(listing, *keep)
-    return players
+    for part in parts:
+        merged = merged.withColumn(part, F.explode_outer(part))
+    padded = [
+        F.coalesce(section, constant([None] * len(columns.places[section]), "array<string>"))
+        for section in box.SECTIONS
+    ]
+    lined_up = {
+        "layout_code": F.nvl2(box.TEAM_STATS, F.lit(box.TEAM_STATS), F.lit(_ALL_SECTIONS)),
+        "cells": F.coalesce(box.TEAM_STATS, F.concat(*padded)),
+    }
+    return columns.fill(merged.withColumns(lined_up), *GAME_PAGE)
+
+
+def _named_rows(games: DataFrame, parts: list[str], clubs: Clubs) -> DataFrame:
+    """The rows of these tables, each with the name, id, team and position that it belongs to."""
+    is_team = F.col("layout_code") == box.TEAM_STATS
+    # Reversed, so that the first listing found is the last one made.
+    snaps = games.withColumn("snaps", F.reverse(_snap_listings()))
+    snaps = snaps.withColumns({"snap_ids": F.col("snaps.player_id"), "snaps": F.col("snaps.pos")})
+    tables = sheets.sheets_of(snaps).where(F.col("layout_code").isin(parts))
+    faced = F.when(is_team, _face_opponents(F.col("rows"))).otherwise(F.col("rows"))
+
+    player = _who()
+    player["pos"] = F.get("snaps", index_of(F.col("snap_ids"), player["player_id"]))
+    team = {"player_name": clubs.of(F.col("team")), "team": F.col("team"), "pos": F.lit("DST")}
+    owner = {name: F.when(is_team, team.get(name)).otherwise(player[name]) for name in player}
+    return sheets.rows_of(tables.withColumn("rows", faced)).withColumns(owner)

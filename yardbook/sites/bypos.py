@@ -1,5 +1,7 @@
 """Site ``bypos``: five pages a week, one for each group of positions."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,30 +18,32 @@ TABLE = "table.table.data"
 IMPLIED_POSITIONS = {"qb": "QB", "pk": "K", "td": "DST"}
 
 
+@cache
 def reader(layouts: Layouts) -> sheets.PageReader:
     """One table, whose first column is a row number and whose last is empty; both are dropped."""
-    code = F.col("pos_code")
+    tables, code = sheets.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(BYPOS.name, code)
     implied = constant(IMPLIED_POSITIONS, "map<string, string>")[code]
 
     def read_row(cells: Column, index: Column) -> Column:
         return sheets.sheet_row(index, drop_ends(cells), pos=implied)
 
-    def read(tables: Column) -> Column:
-        def build(table: Column) -> Column:
-            labels = drop_ends(table["labels"])
-            faults = [
-                sheets.layout_fault(expected),
-                sheets.table_count_fault(tables, TABLE),
-                sheets.header_fault(code, labels, expected, equals_in_upper_case),
-            ]
-            return sheets.sheet(code, labels, F.transform(table["rows"], read_row), faults)
+    def content(table: Column) -> Column:
+        rows = F.transform(table["rows"], read_row)
+        return sheets.table_content(drop_ends(table["labels"]), rows)
 
-        return F.array(bind(filled_reading(F.get(tables, 0)), build))
+    def rules(labels: Column, rows: Column) -> list[Column]:
+        return [
+            sheets.layout_fault(expected),
+            sheets.table_count_fault(tables, TABLE),
+            sheets.header_fault(code, labels, expected, equals_in_upper_case),
+        ]
 
-    return sheets.PageReader(BYPOS, [TABLE], read)
+    sheet = sheets.sheet(code, bind(filled_reading(F.get(tables, 0)), content), rules)
+    return sheets.PageReader(BYPOS, [TABLE], F.array(sheet))
 
 
+@cache
 def table(layouts: Layouts) -> WideTable:
     """The columns of the weekly output."""
     return wide_table(layouts, BYPOS, ["player_name", "team", "opp", "pos"])

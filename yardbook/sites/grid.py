@@ -1,5 +1,7 @@
 """Site ``grid``: a page per position and team, with header, names and numbers in three tables."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,34 +59,31 @@ def _unmasked_rows(elements: Column) -> Column:
     return bind(names(elements), paired)
 
 
+@cache
 def reader(layouts: Layouts) -> sheets.PageReader:
     """All three tables must be there, and every unmasked row must have a name."""
-    code = F.col("pos_code")
+    elements, code = sheets.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(GRID.name, code)
     tables = {"header": HEADER, "statistics": STATISTICS, "names": NAMES}
+    header = filled_reading(first_match(elements, HEADER))
+    content = sheets.table_content(header["labels"], _unmasked_rows(elements))
 
-    def read(elements: Column) -> Column:
-        def build(content: Column) -> Column:
-            labels, rows = content["labels"], content["rows"]
-            absent = [
+    def rules(labels: Column, rows: Column) -> list[Column]:
+        return [
+            sheets.layout_fault(expected),
+            *(
                 sheets.fault("table", first_match(elements, selector).isNull(), f"no {name} table")
                 for name, selector in tables.items()
-            ]
-            faults = [
-                sheets.layout_fault(expected),
-                *absent,
-                sheets.header_fault(code, labels, expected, contains_in_any_case),
-                sheets.row_fault(code, rows, labels, lambda r: r["player_name"].isNull(), "a name"),
-            ]
-            return sheets.sheet(code, labels, rows, faults)
-
-        labels = filled_reading(first_match(elements, HEADER))["labels"]
-        content = F.struct(labels.alias("labels"), _unmasked_rows(elements).alias("rows"))
-        return F.array(bind(content, build))
+            ),
+            sheets.header_fault(code, labels, expected, contains_in_any_case),
+            sheets.row_fault(code, rows, labels, lambda row: row["player_name"].isNull(), "a name"),
+        ]
 
-    return sheets.PageReader(GRID, list(tables.values()), read)
+    sheet = sheets.sheet(code, content, rules)
+    return sheets.PageReader(GRID, list(tables.values()), F.array(sheet))
 
 
+@cache
 def table(layouts: Layouts) -> WideTable:
     """The columns of the weekly output."""
     return wide_table(layouts, GRID, ["player_name"])

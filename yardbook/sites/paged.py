@@ -1,5 +1,7 @@
 """Site ``paged``: three lists a week, each cut into pages of 25 players."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,28 +61,24 @@ def _lacks_player(row: Column) -> Column:
     return row["player_name"].isNull() | row["pos"].isNull()
 
 
+@cache
 def reader(layouts: Layouts) -> sheets.PageReader:
     """One table, whose first cell packs the player's name, position and team."""
-    code = F.col("pos_code")
+    elements, code = sheets.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(PAGED.name, code)
+    found = first_match(elements, TABLE)
+    content = sheets.table_content(raw_labels(found), F.transform(body_rows(found), _read_row))
 
-    def read(elements: Column) -> Column:
-        def build(content: Column) -> Column:
-            labels, rows = content["labels"], content["rows"]
-            faults = [
-                sheets.layout_fault(expected),
-                sheets.table_count_fault(matching(elements, TABLE), TABLE),
-                sheets.header_fault(code, labels, expected, contains_in_any_case),
-                sheets.row_fault(code, rows, labels, _lacks_player, "a name or a position"),
-            ]
-            total = list_total(first_match(elements, TITLE)["text"])
-            return sheets.sheet(code, labels, rows, faults, total)
-
-        found = first_match(elements, TABLE)
-        rows = F.transform(body_rows(found), _read_row)
-        return F.array(bind(F.struct(raw_labels(found).alias("labels"), rows.alias("rows")), build))
+    def rules(labels: Column, rows: Column) -> list[Column]:
+        return [
+            sheets.layout_fault(expected),
+            sheets.table_count_fault(matching(elements, TABLE), TABLE),
+            sheets.header_fault(code, labels, expected, contains_in_any_case),
+            sheets.row_fault(code, rows, labels, _lacks_player, "a name or a position"),
+        ]
 
-    return sheets.PageReader(PAGED, [TABLE, TITLE], read)
+    sheet = sheets.sheet(code, content, rules, list_total(first_match(elements, TITLE)["text"]))
+    return sheets.PageReader(PAGED, [TABLE, TITLE], F.array(sheet))
 
 
 def list_totals(pages: DataFrame) -> DataFrame:
@@ -88,6 +86,7 @@ def list_totals(pages: DataFrame) -> DataFrame:
     return pages.where(page_offset() == 1).groupBy(*LIST).agg(F.max("total").alias("total"))
 
 
+@cache
 def table(layouts: Layouts) -> WideTable:
     """The columns of the weekly output."""
     return wide_table(layouts, PAGED, ["player_name", "pos", "team", "opp"])

@@ -6,13 +6,13 @@ it breaks a rule. Reading never raises, so one bad page cannot stop a run over m
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import constant, evaluate_once
+from yardbook.functions.arrays import bind, constant, evaluate_once
 from yardbook.functions.headers import LabelTest, labels_pass
 from yardbook.keys import CRAWL_WEEK, FETCH_ORDER, PAGE
 from yardbook.operators.html import find_elements
@@ -33,23 +33,29 @@ SHEET_SCHEMA = f"""layout_code string, labels array<string>, rows array<struct<{
     total int, problem struct<fault string, detail string>"""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PageReader:
-    """How to read a site's pages: ``sheets`` turns what ``selectors`` find into an array.
+    """How to read a site's pages: ``sheets`` is an array made from what ``selectors`` find.
 
-    ``only`` narrows the reader down where a site has several kinds of page.
+    ``only`` narrows the reader down where a site has several kinds of page. The expressions are
+    large and take a while to build, so the functions that make readers are cached.
     """
 
     site: Site
     selectors: list[str]
-    sheets: Callable[[Column], Column]
+    sheets: Column
     only: Column | None = None
 
-    @property
+    @cached_property
     def applies(self) -> Column:
         return self.site.owns_row() if self.only is None else self.site.owns_row() & self.only
 
 
+def found_elements() -> Column:
+    """The elements that a reader's selectors found on the page."""
+    return F.col("elements")
+
+
 def fault(name: str, applies: Column, *detail: Column | str) -> Column:
     """A struct of ``fault`` and ``detail`` where a rule is broken, else null."""
     words = [F.lit(part) if isinstance(part, str) else part.cast("string") for part in detail]
@@ -88,24 +94,41 @@ def row_fault(
 
 def sheet_row(index: Column, cells: Column, **details: Column) -> Column:
     """A sheet's row, from its zero-based index, one text per label and any ``ROW_DETAILS``."""
-    known = [details.get(name, F.lit(None)).cast("string").alias(name) for name in ROW_DETAILS]
+    known = [
+        details[name].alias(name) if name in details else F.expr(f"CAST(NULL AS STRING) AS {name}")
+        for name in ROW_DETAILS
+    ]
     return F.struct((index + 1).alias("row_no"), cells.alias("cells"), *known)
 
 
+def table_content(labels: Column, rows: Column) -> Column:
+    """A table's labels together with its rows, each a :func:`sheet_row`."""
+    return F.struct(labels.alias("labels"), rows.alias("rows"))
+
+
 def sheet(
-    code: Column, labels: Column, rows: Column, faults: list[Column], total: Column | None = None
+    code: Column,
+    content: Column,
+    rules: Callable[[Column, Column], list[Column]],
+    total: Column | None = None,
 ) -> Column:
-    """A sheet. ``total`` is how many entries the page says its list has.
+    """Judge some :func:`table_content`; ``rules`` lists the faults to try on its labels and rows.
 
-    A faulty sheet keeps whatever rows could be read; they are for repair and never published.
+    ``total`` is how many entries the page says its list has. A faulty sheet keeps whatever rows
+    could be read; they are for repair and never published.
     """
-    return F.struct(
-        code.cast("string").alias("layout_code"),
-        labels.cast("array<string>").alias("labels"),
-        rows.alias("rows"),
-        (F.lit(None) if total is None else total).cast("int").alias("total"),
-        F.coalesce(*faults).alias("problem"),
-    )
+
+    def judged(read: Column) -> Column:
+        labels, rows = read["labels"], read["rows"]
+        return F.struct(
+            code.cast("string").alias("layout_code"),
+            labels.alias("labels"),
+            rows.alias("rows"),
+            F.lit(total).cast("int").alias("total"),
+            F.coalesce(*rules(labels, rows)).alias("problem"),
+        )
+
+    return bind(content, judged)
 
 
 def current_pages(fetches: DataFrame, with_html: bool = True) -> DataFrame:
@@ -120,26 +143,32 @@ def check_pages(pages: DataFrame, *readers: PageReader) -> DataFrame:
     Each page is parsed once, by the reader that applies to it; without one it has a layout fault.
     ``html`` is kept for faulty pages only.
     """
-    selectors = F.coalesce(*(F.when(r.applies, F.lit(r.selectors)) for r in readers))
-    unknown = fault("layout", F.lit(True), "no rules for site", F.col("site"))
-    sheets = F.coalesce(
-        *(F.when(reader.applies, reader.sheets(F.col("elements"))) for reader in readers),
-        F.array(sheet(F.lit(None), F.lit(None), F.lit(None), [unknown])),
+    selectors = F.coalesce(
+        *(F.when(r.applies, constant(r.selectors, "array<string>")) for r in readers)
     )
+    sheets = F.coalesce(*(F.when(r.applies, r.sheets) for r in readers), _unreadable())
     read = (
         use_all_cores(pages)
         .withColumn("elements", find_elements(F.col("html"), selectors))
         .withColumn("sheets", evaluate_once(sheets))
     )
-    judged = read.select("*", F.inline(F.array(_worst_problem(F.col("sheets.problem")))))
+    judged = read.select("*", F.inline(F.array(_worst_problem())))
     kept_html = F.when(F.col("fault").isNotNull(), F.col("html"))
     return judged.withColumn("html", kept_html).drop("elements")
 
 
-def _worst_problem(problems: Column) -> Column:
+@cache
+def _unreadable() -> Column:
+    nothing = F.lit(None)
+    no_rules = fault("layout", F.lit(True), "no rules for site", F.col("site"))
+    return F.array(sheet(nothing, table_content(nothing, nothing), lambda *_: [no_rules]))
+
+
+@cache
+def _worst_problem() -> Column:
     precedence = constant({name: rank for rank, name in enumerate(FAULTS)}, "map<string, int>")
     ranked = F.transform(
-        F.array_compact(problems),
+        F.array_compact("sheets.problem"),
         lambda problem, index: F.struct(
             precedence[problem["fault"]].alias("rank"), index.alias("index"), problem.alias("it")
         ),

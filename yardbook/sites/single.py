@@ -1,32 +1,35 @@
 """Site ``single``: one page a week, with one table whose columns may be anything."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import bind
 from yardbook.functions.readings import filled_reading
+from yardbook.keys import CRAWL_WEEK
+from yardbook.operators.cells import typed_rows
 from yardbook.sites import sheets
 from yardbook.sites.catalog import SINGLE
 
 TABLE = "table"
 
 
+@cache
 def reader() -> sheets.PageReader:
     """The only rule is that the page has exactly one table, nested ones counted."""
+    tables = sheets.found_elements()
 
-    def read(tables: Column) -> Column:
-        def build(table: Column) -> Column:
-            rows = F.transform(table["rows"], lambda cells, index: sheets.sheet_row(index, cells))
-            faults = [sheets.table_count_fault(tables, TABLE)]
-            return sheets.sheet(F.lit(None), table["labels"], rows, faults)
-
-        return F.array(bind(filled_reading(F.get(tables, 0)), build))
+    def content(table: Column) -> Column:
+        rows = F.transform(table["rows"], lambda cells, index: sheets.sheet_row(index, cells))
+        return sheets.table_content(table["labels"], rows)
 
-    return sheets.PageReader(SINGLE, [TABLE], read)
+    read = bind(filled_reading(F.get(tables, 0)), content)
+    sheet = sheets.sheet(F.lit(None), read, lambda *_: [sheets.table_count_fault(tables, TABLE)])
+    return sheets.PageReader(SINGLE, [TABLE], F.array(sheet))
 
 
 def weekly_rows(checked: DataFrame) -> DataFrame:
-    """The data rows of the sound pages, each with its table's ``labels`` and its ``cells``."""
-    sound = checked.where(SINGLE.owns_row() & sheets.is_sound())
-    rows = sheets.rows_of(sheets.sheets_of(sound))
-    return rows.select(*sheets.ROW_ORIGIN, "labels", "cells")
+    """The data rows of the sound pages as ``cells``, with their table's ``labels`` and ``types``."""
+    tables = sheets.sheets_of(checked.where(SINGLE.owns_row() & sheets.is_sound()))
+    return typed_rows(tables.withColumn("rows", F.col("rows.cells")), *CRAWL_WEEK, "page_id")

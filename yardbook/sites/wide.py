@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,17 +65,21 @@ class WideTable:
         A detail that the row knows from its markup wins over cell text. Columns outside a row's
         layout are null. All layouts share one projection, so there is no union and no join.
         """
+        arrays, picks = self._projection
+        return rows.withColumns(arrays).selectExpr(*keep, *picks)
+
+    @cached_property
+    def _projection(self) -> tuple[dict[str, Column], list[str]]:
+        """One array per type, so that the generated code does not grow a parser per column."""
         by_type: dict[str, list[str]] = {}
+        picks = []
         for name, data_type in self.types.items():
-            by_type.setdefault(data_type, []).append(name)
-        arrays = {f"_{kind}": self._values(names, kind) for kind, names in by_type.items()}
-
-        def pick(name: str, kind: str) -> str:
-            value = f"_{kind}[{by_type[kind].index(name)}]"
-            return f"coalesce({name}, {value})" if name in ROW_DETAILS else value
-
-        picks = [f"{pick(name, kind)} AS `{name}`" for name, kind in self.types.items()]
-        return rows.withColumns(arrays).selectExpr(*keep, *picks)
+            alike = by_type.setdefault(data_type, [])
+            value = f"_{data_type}[{len(alike)}]"
+            value = f"coalesce({name}, {value})" if name in ROW_DETAILS else value
+            picks.append(f"{value} AS `{name}`")
+            alike.append(name)
+        return {f"_{kind}": self._values(names, kind) for kind, names in by_type.items()}, picks
 
     def _values(self, names: list[str], data_type: str) -> Column:
         indexes = {

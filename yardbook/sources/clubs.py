@@ -35,6 +35,9 @@ class Clubs:
 
     by_code: dict[str, str] = field(default_factory=_professional_codes)
 
+    def __hash__(self) -> int:
+        return hash(frozenset(self.by_code.items()))
+
     def of(self, team: Column) -> Column:
         """The club for exactly this code, or null."""
         return constant(self.by_code, "map<string, string>")[team]

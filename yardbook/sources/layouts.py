@@ -1,6 +1,6 @@
 """The expected columns of each page table, and the names they get in the outputs."""
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, Row, SparkSession
@@ -23,18 +23,20 @@ class LayoutColumn(NamedTuple):
     out_column: str
 
 
+@dataclass(frozen=True)
 class Layouts:
     """The layouts table. It decides output schemas, so it has to be at hand while planning."""
 
-    def __init__(self, rows: Iterable[Row]):
-        self._sites: dict[str, dict[str, list[LayoutColumn]]] = {}
-        for row in sorted(rows, key=lambda row: (row.layout_code, row.col_no)):
-            column = LayoutColumn(row.page_label, row.piece_no, row.out_label, row.out_column)
-            self._sites.setdefault(row.site, {}).setdefault(row.layout_code, []).append(column)
+    rows: frozenset[Row]
 
     def of(self, site: str) -> dict[str, list[LayoutColumn]]:
         """A site's layouts by position code or table id."""
-        return self._sites.get(site, {})
+        layouts: dict[str, list[LayoutColumn]] = {}
+        own = [row for row in self.rows if row.site == site]
+        for row in sorted(own, key=lambda row: (row.layout_code, row.col_no)):
+            column = LayoutColumn(row.page_label, row.piece_no, row.out_label, row.out_column)
+            layouts.setdefault(row.layout_code, []).append(column)
+        return layouts
 
     def page_labels(self, site: str, code: Column | str) -> Column:
         """The labels expected for ``code``, or null if the site has no such layout."""
@@ -50,4 +52,4 @@ class Layouts:
 def read_layouts(spark: SparkSession, data_dir: str) -> Layouts:
     """Load the layouts table, which does not grow with the data."""
     rows = read_table(spark, data_dir, "layouts")
-    return Layouts(collect_small(rows, MAX_LAYOUT_ROWS, "layout columns"))
+    return Layouts(frozenset(collect_small(rows, MAX_LAYOUT_ROWS, "layout columns")))

@@ -14,7 +14,7 @@ from yardbook.functions.csv_text import join_fields
 from yardbook.functions.seasons import saved_week
 from yardbook.functions.text import DASH
 from yardbook.operators.joins import join_summary
-from yardbook.runtime import collect_small
+from yardbook.runtime import collect_small, spread_by
 from yardbook.sources.files import matching_paths
 
 FOLDERS = ["season", "playoffs", "saved_week"]
@@ -52,18 +52,19 @@ def write_weeks(
     """
     spark = rows.sparkSession
     header = [LEAGUE, *labels.values()]
-    records = rows.select(
-        *_folder_columns(),
-        F.col("league_id").alias(LEAGUE),
-        *(F.col(name).cast("string").alias(label) for name, label in labels.items()),
-        *(F.col(name).alias(f"_by_{name}") for name in order),
-        F.lit(0).alias("_by_file_order"),
+    headings = {"league_id": LEAGUE} | labels
+    sort_keys = [f"_by_{name}" for name in order]
+    records = rows.withColumn("saved_week", saved_week()).selectExpr(
+        *FOLDERS,
+        *(f"`{name}` AS `{heading.replace('`', '``')}`" for name, heading in headings.items()),
+        *(f"{name} AS {key}" for name, key in zip(order, sort_keys)),
     )
-    sort_keys = [name for name in records.columns if name.startswith("_by_")]
     if existing := _existing_folders(weeks, path):
         stored = _read_csv(spark, path, header, list(existing.values()))
         kept = _not_covered(stored.withColumn(LEAGUE, F.col(LEAGUE).cast("bigint")), weeks)
-        records = records.drop("_by_file_order").unionByName(kept, allowMissingColumns=True)
+        as_text = {label: records[f"`{label}`"].cast("string") for label in labels.values()}
+        records = records.withColumns(as_text).unionByName(kept, allowMissingColumns=True)
+        sort_keys.append("_by_file_order")
     emptied = _emptied_folders(records, existing)
     by = [*FOLDERS, LEAGUE, *(F.asc_nulls_last(name) for name in sort_keys)]
     in_order = records.repartitionByRange(*by).sortWithinPartitions(*by)
@@ -172,5 +173,6 @@ def _pack_files(records: DataFrame) -> DataFrame:
     shares = records.groupBy(*alike).agg(F.ceil(F.count("*") / _RECORDS_PER_FILE).alias("files"))
     file_no = F.pmod(F.xxhash64(LEAGUE, "table_id"), F.col("files"))
     lines = F.sort_array(F.collect_list(F.struct(LEAGUE, "table_id", "row_no", "record")))["record"]
-    files = join_summary(records, shares, alike).groupBy(*alike, file_no)
+    numbered = join_summary(records, shares, alike).withColumn("file_no", file_no)
+    files = spread_by(numbered, *alike, "file_no").groupBy(*alike, "file_no")
     return files.agg(F.concat_ws("\n", "header", lines).alias("value")).select(*FOLDERS, "value")
