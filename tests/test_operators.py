@@ -42,21 +42,23 @@ def test_count_off_spreads_a_large_count_and_skips_empty_ones(spark):
     assert_rows(summary, [(n, n, n, n - 1, n > 10_000) for n in (1, 10_000, 95_001)])
 
 
-def test_a_hot_key_is_split_when_joined_to_its_summary(spark, set_conf):
+def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, set_conf):
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(55_000)))
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    regrouped = joined.groupBy("key", "id").sum("count")
+    assert len(regrouped.collect()) == 60_000
+    assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("limit", [1, 7, 1000])
+@pytest.mark.parametrize("limit", [1, 70, 1000])
 def test_ordered_windows_equal_plain_ones_at_any_block_size(spark, set_conf, limit):
     set_conf({MAX_GROUP_ROWS_SETTING: str(limit)})
     value = F.nullif(F.pmod(F.hash("id"), F.lit(9)), F.lit(0))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize, max_group_rows
 
 
@@ -42,7 +43,7 @@ def _favourite_neighbours(edges: DataFrame, keys: list[str], seed: int) -> DataF
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, keys: list[str]) -> DataFrame:
     lookup = labels.select(*keys, F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(lookup, [*keys, column], "left")
+    joined = join_summary(rows, lookup, [*keys, column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

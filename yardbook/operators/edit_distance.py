@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import constant
 from yardbook.operators.expand import count_off
+from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize
 
 MAX_BUCKET_TEXTS = 500
@@ -45,8 +46,8 @@ def similar_pairs(
         if crowded.isEmpty():
             candidates.append(probes.join(index, bucket))
             break
-        candidates.append(probes.join(index.join(crowded, bucket, "anti"), bucket))
-        probes, index = (materialize(side.join(crowded, bucket)) for side in (probes, index))
+        candidates.append(probes.join(join_summary(index, crowded, bucket, "anti"), bucket))
+        probes, index = (materialize(join_summary(s, crowded, bucket)) for s in (probes, index))
     else:
         shared_out = index.withColumn("share", F.pmod(F.xxhash64("right"), F.col("shares")))
         to_each_share = count_off(probes, F.col("shares"), "share")

@@ -11,13 +11,15 @@ from yardbook.operators.expand import count_off
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a per-key aggregate in a way that lets Spark split the hot keys.
+    """Join rows to a table with few rows per key, in a way that lets Spark split the hot keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate on the join keys does not, so it is rebalanced first. Spark still broadcasts it
-    when its measured size is small.
+    Adaptive execution splits a skewed join, or broadcasts a side that it measures to be small,
+    only if both sides come straight from a shuffle and no later step counts on the join's
+    partitioning. An aggregate on the same keys before or after the join would prevent both. A
+    redundant extra key gives the join a partitioning of its own, which nothing else can share.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    left, right = (side.withColumn("_own_key", F.hash(*keys)) for side in (rows, summary))
+    return left.join(right, [*keys, "_own_key"], how).drop("_own_key")
 
 
 def merge_on_shared_columns(*tables: DataFrame) -> DataFrame:

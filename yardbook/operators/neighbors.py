@@ -16,6 +16,8 @@ from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize, spread_by
 
 MAX_LEAF_POINTS = 1_000
+# A box is named by the sides taken on the way down to it.
+_ROOT = ""
 _PROBES_PER_TASK = 20_000
 _PROBES_PER_STEP = 128
 # Spark and NumPy may round a squared distance differently; a box on the edge is searched.
@@ -42,16 +44,16 @@ def nearest_neighbors(
     homes = points.select(*dims, "box", "reach").distinct()
     askers = join_summary(items.select(*dims, family).distinct(), homes, dims)
     search = partial(_search, points=points, dims=dims, family=family, k=k)
-    at_home = materialize(search(askers))
+    at_home = materialize(search(askers).withColumns({"home": F.col("box"), "box": F.lit(_ROOT)}))
 
-    probes = at_home.drop("found").withColumnRenamed("box", "home").withColumn("box", F.lit(""))
+    probes = at_home.drop("found")
     for boxes in levels:
         within = _gap_to_box(dims) <= F.col("reach") * _SLACK
-        children = probes.withColumnRenamed("box", "parent").join(boxes, "parent")
+        children = join_summary(probes.withColumnRenamed("box", "parent"), boxes, ["parent"])
         probes = children.where(within).select(*probes.columns)
     away = search(materialize(probes.where(F.col("box") != F.col("home")).drop("home")))
 
-    found = at_home.unionByName(away).select(*dims, family, F.inline("found"))
+    found = at_home.drop("home").unionByName(away).select(*dims, family, F.inline("found"))
     nearest = _first(found, [*dims, family], ["squared", "other"], k)
     return join_summary(items, nearest, [*dims, family]).select(
         "id.*", F.col("place").alias("neighbor_no"), "other", F.sqrt("squared").alias("distance")
@@ -93,7 +95,7 @@ def _cut_space(
         upper = (value > low) & (value >= F.least(F.col(f"mean_{dim}"), high))
         return F.when(crowded & (F.col(f"spread_{dim}") * 2 >= widest) & upper, "1").otherwise("0")
 
-    start = {"parent": F.lit(""), "box": F.lit(""), "reach": F.lit(float("inf"))}
+    start = {"parent": F.lit(_ROOT), "box": F.lit(_ROOT), "reach": F.lit(float("inf"))}
     points, levels = materialize(points.withColumns(start)), []
     while True:
         boxes = points.groupBy("parent", "box").agg(
@@ -107,7 +109,7 @@ def _cut_space(
             "box": F.concat("box", *map(side, dims)),
             "reach": F.when(F.col("families") > k, diagonal).otherwise(F.col("reach")),
         }
-        in_boxes = points.drop("parent").join(levels[-1].drop("parent"), "box")
+        in_boxes = join_summary(points.drop("parent"), levels[-1].drop("parent"), ["box"])
         points = materialize(in_boxes.withColumns(descended).select(*points.columns))
 
 

@@ -67,10 +67,11 @@ def in_order(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Ord
     if large_rows is None:
         return OrderedGroups(rows.withColumn("place", place), keys, None)
     large = materialize(large)
-    in_small = rows.join(large, keys, "anti").withColumn("place", place)
-    ranges = max(large_rows // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    in_large = _number_by_ranges(rows.join(large, keys, "semi"), keys, order, ranges)
-    return OrderedGroups(in_small.unionByName(in_large), keys, limit)
+    in_small, in_large = (join_summary(rows, large, keys, how) for how in ("anti", "semi"))
+    ranges = max(large_rows // (10 * limit), rows.sparkSession.sparkContext.defaultParallelism)
+    numbered = _number_by_ranges(in_large, keys, order, ranges)
+    block_rows = max(limit // 10, 1)
+    return OrderedGroups(in_small.withColumn("place", place).unionByName(numbered), keys, block_rows)
 
 
 def _number_by_ranges(rows: DataFrame, keys: list[str], order: list, ranges: int) -> DataFrame:
@@ -85,7 +86,8 @@ def _number_by_ranges(rows: DataFrame, keys: list[str], order: list, ranges: int
         F.count("*").alias("_rows"), F.min("place").alias("_first")
     )
     shift = _sum_before("_rows", keys, "_range") - F.col("_first") + 1
-    shifted = ordered.join(pieces.select(*keys, "_range", shift.alias("_shift")), [*keys, "_range"])
+    shifts = pieces.select(*keys, "_range", shift.alias("_shift"))
+    shifted = join_summary(ordered, shifts, [*keys, "_range"])
     return shifted.withColumn("place", F.col("place") + F.col("_shift")).drop("_range", "_shift")
 
 

@@ -47,16 +47,16 @@ def fuzzy_player_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     players = materialize(players)
     projected = read_usable(spark, data_dir).select(*name).distinct()
     unmatched = materialize(projected.join(players, name, "anti"))
-    closest = F.min(F.struct("edits", "matched_key", "player_id")).alias("best")
+    closest = F.min(F.struct("edits", F.col("right").alias("matched_key"))).alias("closest")
     best = (
         similar_pairs(unmatched, players, SQUAD, "name_key", MATCH_EDITS)
-        .withColumnsRenamed({"left": "name_key", "right": "matched_key"})
-        .join(players.withColumnRenamed("name_key", "matched_key"), [*SQUAD, "matched_key"])
-        .groupBy(*name)
+        .groupBy(*SQUAD, F.col("left").alias("name_key"))
         .agg(closest)
+        .select(*name, "closest.*")
     )
-    matched = unmatched.join(best, name, "left")
-    return matched.select(*name, "best.matched_key", "best.player_id", "best.edits")
+    ids = players.withColumnRenamed("name_key", "matched_key")
+    matched = unmatched.join(join_summary(best, ids, [*SQUAD, "matched_key"]), name, "left")
+    return matched.select(*name, "matched_key", "player_id", "edits")
 
 
 def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given before the group is split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "100000"))
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:

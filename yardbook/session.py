@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split hot join keys even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages reach hundreds of kilobytes and Arrow batches do not spill.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Markup compresses about tenfold, so a small split is still real work.

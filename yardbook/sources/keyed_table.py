@@ -42,19 +42,22 @@ class KeyedTable:
     key: list[str]
     partition_by: Sequence[str] = ()
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` is a filter on key columns that reaches the files."""
-        return self._current(self._commits(), where).where(~F.col("_marker")).drop("_marker")
+    def read(self) -> DataFrame:
+        """The current rows. Later commits do not show through in the DataFrame returned."""
+        return _without_markers(self._settled(self._commits()))
 
     def lookup(self, wanted: DataFrame, on: list[str] | None = None) -> DataFrame:
         """The current rows that share the key, or the key columns ``on``, with a wanted row.
 
         Only files that can hold the wanted rows' ``season`` and ``week_no`` are read.
         """
-        if not self._commits():
-            return self.read()
-        on = on or self.key
-        return join_summary(self.read(in_weeks_of(wanted)), wanted.select(*on).distinct(), on, "semi")
+        commits, on = self._commits(), on or self.key
+        log = self._log(commits)
+        if commits:
+            log = log.where(in_weeks_of(wanted))
+            keys = wanted.select(*on).distinct()
+            log = self._only(log, join_summary(self._newest_commits(log), keys, on, "semi"))
+        return _without_markers(log)
 
     def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of the batch's keys by ``reduce`` of the stored and the new ones.
@@ -94,7 +97,7 @@ class KeyedTable:
         while number % (span * FOLD) == 0:
             span *= FOLD
         recent = [commit for commit in self._commits() if commit.last > number - span]
-        self._write(self._current(recent), number - span + 1, number)
+        self._write(self._settled(recent).drop("commit"), number - span + 1, number)
 
     def _write(self, change: DataFrame, first: int, last: int) -> None:
         folder = f"{self.path}/commit={last:012d}_{first:012d}_{uuid.uuid4().hex}"
@@ -122,9 +125,17 @@ class KeyedTable:
         folders = [commit.folder for commit in commits]
         return reader.option("basePath", self.path).parquet(*folders).select(*declared.columns)
 
-    def _current(self, commits: list[_Commit], where: Column | None = None) -> DataFrame:
-        log = self._log(commits) if where is None else self._log(commits).where(where)
-        if len(commits) > 1:
-            newest = log.groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            log = join_summary(log, newest, [*self.key, "commit"], "semi").select(*log.columns)
-        return log.drop("commit")
+    def _settled(self, commits: list[_Commit]) -> DataFrame:
+        log = self._log(commits)
+        return self._only(log, self._newest_commits(log)) if len(commits) > 1 else log
+
+    def _newest_commits(self, log: DataFrame) -> DataFrame:
+        return log.groupBy(*self.key).agg(F.max("commit").alias("commit"))
+
+    def _only(self, log: DataFrame, versions: DataFrame) -> DataFrame:
+        return join_summary(log, versions, [*self.key, "commit"], "semi").select(*log.columns)
+
+
+def _without_markers(log: DataFrame) -> DataFrame:
+    """A marker is a row of nulls that lets a commit mention a key for which it has no rows."""
+    return log.where(~F.col("_marker")).drop("_marker", "commit")
