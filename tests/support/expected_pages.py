@@ -106,6 +106,14 @@ def page_offsets(crawl):
             yield (*week[1:], code, offset, total, min(25, total - offset + 1), page_id)
 
 
+def paged_list_audit(crawl):
+    lists = grouped(crawl.weekly_rows("paged"), lambda row: (week_of(row), row["pos_code"]))
+    for (week, code), total in crawl.totals().items():
+        rows = [(row["player_name"], row["pos"], row.get("team")) for row in lists[week, code]]
+        players = len(set(rows))
+        yield (*week[1:], code, total, len(rows), players, len(rows) - players, max(total - players, 0))
+
+
 def game_link_discovery(crawl):
     games = {(week_of(page), page["url"]): page["page_id"] for page in crawl.games}
     for page in crawl.indexes:

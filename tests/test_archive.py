@@ -10,8 +10,12 @@ import pytest
 from tests.support import dom
 from tests.support.compare import assert_rows
 from tests.support.inputs import at, read_rows
-from tests.support.page_by_page import grouped
-from yardbook.plans.archive.legacy_files import legacy_csv_import, legacy_schema_union
+from tests.support.page_by_page import TEXT, grouped
+from yardbook.plans.archive.legacy_files import (
+    archived_forecast_rows,
+    legacy_csv_import,
+    legacy_schema_union,
+)
 
 PREFIXES = {"single": "projections", "box": "historical"}
 # Made up and deliberately damaged: quoting of every kind, stray line ends and cut-off files.
@@ -73,6 +77,19 @@ def test_import_and_schemas_of_the_archive(spark, data_dir):
     assert_rows(legacy_schema_union(spark, data_dir), schemas(current_files(data_dir)))
 
 
+def test_archived_projections_become_forecast_rows(spark, data_dir):
+    layouts = [row for row in read_rows(data_dir, "layouts") if row["site"] != "box"]
+    columns = {(row["site"], row["out_label"]): row["out_column"] for row in layouts}
+    columns |= {("paged", "Team"): "team", ("paged", "Pos"): "pos"}
+    expected = {}
+    for cell in imported(current_files(data_dir)):
+        if name := columns.get((cell["site"], cell["label"])):
+            row_id = -(cell["file_id"] * 1_000_000 + cell["record_no"])
+            row = expected.setdefault(row_id, cell | {"row_id": row_id, "scraped_at": cell["written_at"]})
+            row[name] = cell["cell_text" if name in TEXT else "cell_number"]
+    assert_rows(archived_forecast_rows(spark, data_dir), expected.values())
+
+
 def test_import_and_schemas_of_damaged_files(spark, odd_files, tmp_path):
     assert_rows(legacy_csv_import(spark, odd_files, str(tmp_path)), imported(current_files(odd_files)))
     assert_rows(legacy_schema_union(spark, odd_files), schemas(current_files(odd_files)))

@@ -20,11 +20,13 @@ JOBS = [
     manifest.page_manifest,
     manifest.crawl_coverage,
     manifest.output_file_names,
+    audit.page_scan,
     audit.url_context_audit,
     records.box_stat_corrections,
     records.natural_outer_merge,
     teams.points_allowed_by_position,
     quality.team_lookup,
+    quality.scrape_schedule_check,
     quality.forecast_quality_report,
     consensus.consensus_projections,
     consensus.weekly_position_ranks,

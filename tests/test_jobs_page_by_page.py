@@ -8,38 +8,7 @@ from tests.support.page_by_page import crawl_of
 from yardbook.plans.crawl import manifest
 from yardbook.plans.pages import combined, extraction, games, publishing, validation
 
-SITE_JOBS = [
-    publishing.single_table_projections,
-    publishing.position_projections,
-    publishing.paged_projections,
-    publishing.grid_projections,
-    publishing.weekly_box_scores,
-    publishing.all_sites_weekly_run,
-    publishing.strict_week_publish,
-    validation.page_quarantine,
-    validation.header_checks,
-    validation.header_drift_history,
-    validation.grid_masked_row_counts,
-    manifest.page_offsets,
-    games.game_link_discovery,
-    games.player_sections,
-    games.team_defense,
-    games.player_positions,
-    games.team_game_totals,
-    games.box_score_reconciliation,
-    combined.unified_projections,
-    combined.projected_vs_actual_yards,
-]
-TABLE_JOBS = [
-    extraction.select_elements,
-    extraction.extract_tables,
-    extraction.flatten_headers,
-    extraction.typed_table,
-    extraction.table_schema_discovery,
-    extraction.first_row_header,
-    extraction.cell_links,
-    extraction.union_tables_by_label,
-]
+SITE_JOBS = [*publishing.JOBS, *validation.JOBS, *games.JOBS, *combined.JOBS, manifest.page_offsets]
 
 
 @pytest.mark.parametrize("job", SITE_JOBS)
@@ -49,7 +18,7 @@ def test_job_over_stored_pages(spark, data_dir, job):
     assert_rows(job(spark, data_dir).drop("detail"), expected)
 
 
-@pytest.mark.parametrize("job", TABLE_JOBS)
+@pytest.mark.parametrize("job", extraction.JOBS)
 def test_job_over_other_pages(spark, data_dir, job):
     expected = list(getattr(expected_tables, job.__name__)(data_dir))
     assert expected

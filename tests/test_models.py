@@ -9,10 +9,11 @@ import pytest
 
 from tests.support.brute_force import assert_good_tiers, assert_true_neighbors
 from tests.support.compare import assert_rows, rows_of, sql_rows
-from tests.support.inputs import box_row, read_rows
+from tests.support.inputs import box_row, forecast, read_rows
 from tests.support.page_by_page import grouped
 from yardbook.keys import PLAYER_GAME, PLAYER_WEEK
 from yardbook.plans.forecasts import accuracy, agreement, consensus, quality
+from yardbook.plans.forecasts.usable import PROJECTED
 from yardbook.plans.results import models, teams
 from yardbook.plans.results.final_rows import STATISTICS
 
@@ -88,6 +89,20 @@ def test_blend_equals_ridge_regression_on_the_rows(spark, data_dir):
     assert_rows(accuracy.learned_site_blend(spark, data_dir), expected)
 
 
+def test_scoring_rules_are_recovered_from_projections(spark, make_tables):
+    dice, rates = np.random.default_rng(4), {"grid": [0.04, 4, -2, 0.1, 6, 1, 0.1, 6]}
+    rates["paged"] = [0.05, 6, -1, 0.1, 6, 0.5, 0.1, 6]
+    lines = (dice.random((40, 8)) * dice.integers(0, 9, (40, 8))).tolist()
+    rows = [
+        forecast(site, f"p{n}", np.dot(line, own), **{s: v or None for s, v in zip(PROJECTED, line)})
+        for site, own in rates.items()
+        for n, line in enumerate(lines)
+    ]
+    rules = agreement.site_scoring_rules(spark, make_tables(forecast_rows=rows + rows[:5]))
+    assert_rows(rules.drop("rmse"), [(site, 2021, 40, 0, *own) for site, own in rates.items()])
+    assert all(row["rmse"] < 1e-5 for row in rows_of(rules))
+
+
 def test_outcome_quantiles_are_within_a_percent_of_rank(spark, data_dir):
     groups = sql_rows(
         data_dir,

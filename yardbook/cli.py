@@ -10,7 +10,15 @@ from yardbook.plans.archive import legacy_files
 from yardbook.plans.crawl import audit, manifest
 from yardbook.plans.crawl.store import ingest_files
 from yardbook.plans.forecasts import accuracy, agreement, consensus, identity, quality, revisions
-from yardbook.plans.pages import combined, extraction, games, publishing, repair, validation
+from yardbook.plans.pages import (
+    combined,
+    extraction,
+    games,
+    publishing,
+    repair,
+    row_tables,
+    validation,
+)
 from yardbook.plans.pages.incremental import Backfill
 from yardbook.plans.results import models, players, records, teams
 from yardbook.session import build_session
@@ -24,8 +32,26 @@ from yardbook.streaming.job import read_stream
 from yardbook.streaming.pages import PageIngest, TeamDefense
 
 _JOB_MODULES = [
-    *(publishing, validation, repair, games, combined, extraction, manifest, audit, legacy_files),
-    *(records, players, teams, models, quality, revisions, consensus, agreement, accuracy, identity),
+    publishing,
+    validation,
+    repair,
+    games,
+    combined,
+    row_tables,
+    extraction,
+    manifest,
+    audit,
+    legacy_files,
+    records,
+    players,
+    teams,
+    models,
+    quality,
+    revisions,
+    consensus,
+    agreement,
+    accuracy,
+    identity,
 ]
 JOBS = {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
 # Each stream job, with the lookups it is built from and the tables it follows.

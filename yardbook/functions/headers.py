@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import bind, skip
+from yardbook.functions.arrays import bind, index_of, skip
 
 LabelTest = Callable[[Column, Column], Column]
 
@@ -39,6 +39,11 @@ def number_repeats(labels: Column, dotted: bool = False) -> Column:
     return bind(labels, renumber)
 
 
+def value_under(labels: Column, cells: Column, label: Column | str) -> Column:
+    """The cell under the first such label; null if there is none or the row is too short."""
+    return F.get(cells, index_of(labels, label))
+
+
 def equals(label: Column, expected: Column) -> Column:
     """The strictest label test."""
     return label == expected

@@ -5,17 +5,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import evaluate_once, skip
+from yardbook.functions.arrays import constant, evaluate_once, index_of, skip
 from yardbook.functions.csv_text import split_fields, split_records
-from yardbook.functions.text import DASH, to_double, type_name, type_width
+from yardbook.functions.text import DASH, to_double, to_type, type_name, type_width
 from yardbook.functions.urls import template_pattern
 from yardbook.keys import LEAGUE_WEEK
 from yardbook.operators.cells import unnest
 from yardbook.operators.latest import latest
 from yardbook.operators.ordered import in_order
+from yardbook.plans.forecasts.usable import PROJECTED
 from yardbook.runtime import materialize, new_folder, run_together, use_all_cores
-from yardbook.sites.catalog import SITES, Site
-from yardbook.sources.tables import read_table, write_table
+from yardbook.sites.catalog import BYPOS, GRID, PAGED, SITES, Site
+from yardbook.sites.wide import column_type
+from yardbook.sources.layouts import read_layouts
+from yardbook.sources.tables import as_table, read_table, row_id, write_table
 
 FILE = ["file_id", "site", *LEAGUE_WEEK]
 
@@ -38,7 +41,17 @@ def current_files(files: DataFrame) -> DataFrame:
     newest = latest(readable, ["league_id", "file_name"], ["written_at", "file_id"])
     split = use_all_cores(newest).withColumn("all", evaluate_once(split_records(F.col("csv_text"))))
     headed = split.withColumn("header", evaluate_once(split_fields(F.get("all", 0))))
-    return headed.select(*FILE, "file_name", "header", skip(F.col("all"), 1).alias("records"))
+    records = skip(F.col("all"), 1).alias("records")
+    return headed.select(*FILE, "file_name", "written_at", "header", records)
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    records = unnest(files, "records", "record_no", "record")
+    return records.withColumn("fields", evaluate_once(split_fields(F.col("record"))))
+
+
+def _is_well_formed() -> Column:
+    return F.size("fields") == F.size("header")
 
 
 def _is_value(field: Column) -> Column:
@@ -49,9 +62,7 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Import the archive as one long table, and quarantine stray files and malformed records."""
     out_dir = out_dir or new_folder(spark, "archive")
     files = read_table(spark, data_dir, "export_files")
-    records = unnest(materialize(current_files(files)), "records", "record_no", "record")
-    records = records.withColumn("fields", evaluate_once(split_fields(F.col("record"))))
-    well_formed = F.size("fields") == F.size("header")
+    records, well_formed = _split_records(materialize(current_files(files))), _is_well_formed()
 
     fields = unnest(records.where(well_formed), "fields", "col_no", "cell_text")
     cells = fields.where(_is_value(F.col("cell_text"))).select(
@@ -108,4 +119,32 @@ def legacy_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("site", "label", column_no, "file_count", "value_count", "column_type")
 
 
-JOBS = [legacy_csv_import, legacy_schema_union]
+def archived_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the archived files of the fixed-layout projection sites into rows for forecast_rows.
+
+    Columns are found by label, wherever they stood that year. Row ids are negative, which keeps
+    them apart from those of pages.
+    """
+    layouts = read_layouts(spark, data_dir)
+    files = read_table(spark, data_dir, "export_files")
+    wanted = ["player_name", "team", "opp", "pos", *PROJECTED, "fpt"]
+    labels = {
+        site.name: list(map(layouts.out_labels(site.name).get, wanted))
+        for site in (BYPOS, PAGED, GRID)
+    }
+    own_labels = constant(labels, "map<string, array<string>>")[F.col("site")]
+    places = F.transform(own_labels, lambda label: index_of(F.col("header"), label))
+    projections = current_files(files).where(F.col("site").isin(list(labels)))
+    records = _split_records(projections.withColumn("places", places)).where(_is_well_formed())
+
+    def value(at: int, name: str) -> Column:
+        field = F.get("fields", F.col("places")[at])
+        return to_type(F.when(_is_value(field), field), column_type(GRID, name))
+
+    columns = {name: value(at, name) for at, name in enumerate(wanted)}
+    columns["row_id"] = -row_id(F.col("file_id"), F.col("record_no"))
+    columns["scraped_at"] = F.col("written_at")
+    return as_table(records.withColumns(columns), "forecast_rows")
+
+
+JOBS = [legacy_csv_import, legacy_schema_union, archived_forecast_rows]

@@ -5,11 +5,32 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.seasons import season_type
 from yardbook.functions.urls import url_parameter
-from yardbook.keys import FETCH_ORDER
+from yardbook.keys import FETCH_ORDER, PAGE, SITE_WEEK
 from yardbook.operators.ordered import runs
 from yardbook.sources.tables import read_table
 
 
+def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take stock of each site's week: its pages and fetches, and the bytes that are out of date."""
+    size = F.octet_length("html").alias("size")
+    fetches = read_table(spark, data_dir, "stored_pages").select(*PAGE, *FETCH_ORDER, size).distinct()
+    successful = F.when(F.col("size").isNotNull(), F.struct(*FETCH_ORDER, "size"))
+    pages = fetches.groupBy(*PAGE).agg(
+        F.count("*").alias("fetches"),
+        F.count_if(F.col("size").isNull()).alias("failed"),
+        F.sum("size").alias("stored"),
+        F.max(successful)["size"].alias("current"),
+    )
+    return pages.groupBy(*SITE_WEEK).agg(
+        F.count("*").alias("page_count"),
+        F.count("current").alias("current_pages"),
+        F.sum("fetches").alias("fetch_count"),
+        F.sum("failed").alias("failed_fetches"),
+        F.zeroifnull(F.sum("current")).alias("current_bytes"),
+        F.zeroifnull(F.sum(F.col("stored") - F.col("current"))).alias("superseded_bytes"),
+    )
+
+
 def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each URL's version history, across weeks, to see when a site really changed a page."""
     fetches = read_table(spark, data_dir, "stored_pages").where(F.col("html").isNotNull())
@@ -55,4 +76,4 @@ def url_context_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = [page_change_history, url_context_audit]
+JOBS = [page_scan, page_change_history, url_context_audit]

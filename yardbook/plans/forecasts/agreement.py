@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.keys import PLAYER_WEEK
-from yardbook.plans.forecasts.usable import latest_forecasts, read_usable
+from yardbook.operators.regression import moments_by_group
+from yardbook.plans.forecasts.usable import PROJECTED, latest_forecasts, read_usable
 from yardbook.runtime import materialize
 
 MIN_SITES = 3
@@ -92,4 +93,20 @@ def _weigh_sites(gaps: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(dict(season=season, site=sites, forecast_count=counts, mse=mse, weight=weight))
 
 
-JOBS = [site_agreement, site_reliability_weights]
+def site_scoring_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the points that each site gives per unit of each statistic, by season.
+
+    Averaging the sites' points is only fair if they score alike, and none of them says how it
+    does. Missing statistics count as zero, and ``rmse`` is what the inferred rates leave over.
+    """
+    forecasts = latest_forecasts(read_usable(spark, data_dir), *PROJECTED).fillna(0, PROJECTED)
+    rules = []
+    for key, moments in moments_by_group(forecasts, ["site", "season"], PROJECTED, "fpt").items():
+        model = moments.fit(penalty=0.0)
+        rules.append((*key, moments.count, model.intercept, *model.weights, moments.rmse(model)))
+    rates = ["intercept", *(f"per_{stat}" for stat in PROJECTED), "rmse"]
+    columns = ["site string, season int, forecast_count bigint", *(f"{n} double" for n in rates)]
+    return spark.createDataFrame(rules, ", ".join(columns))
+
+
+JOBS = [site_agreement, site_reliability_weights, site_scoring_rules]

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from yardbook.functions.scoring import at_skill_position
 from yardbook.keys import LEAGUE_WEEK, PLAYER_WEEK
 from yardbook.operators.tiers import assign_tiers
-from yardbook.plans.forecasts.usable import PROJECTION_SITES, latest_forecasts, read_usable
+from yardbook.plans.forecasts.usable import (
+    PROJECTED,
+    PROJECTION_SITES,
+    latest_forecasts,
+    read_usable,
+)
 
-PROJECTED = ["pass_yd", "pass_td", "pass_int", "rush_yd", "rush_td", "rec", "rec_yd", "rec_td"]
 POSITION_WEEK = [*LEAGUE_WEEK, "pos"]
 TOP_RANKS = 10
 TIER_COUNT = 5

@@ -1,18 +1,25 @@
 """What is wrong with the scraped forecasts, and how much they cover."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.keys import PLAYER_WEEK
+from yardbook.keys import LEAGUE_WEEK, PLAYER_WEEK
+from yardbook.operators.joins import join_summary
 from yardbook.plans.forecasts.usable import FORECAST, identify, read_usable
+from yardbook.plans.results.final_rows import matchups, read_box_rows
 from yardbook.runtime import new_folder
-from yardbook.sources.clubs import read_clubs
+from yardbook.sources.clubs import Clubs, read_clubs
 from yardbook.sources.tables import read_table, write_table
 
 # Sketches of 2**15 buckets have a standard error of about 0.6%.
 SKETCH_BITS = 15
 
 
+def _opponent(clubs: Clubs) -> Column:
+    """The club in ``opp``, where a leading ``@`` marks an away game."""
+    return clubs.of(F.regexp_replace("opp", r"\A@", ""))
+
+
 def team_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve each forecast's team and opponent to clubs, and quarantine rows of unknown teams."""
     clubs = read_clubs(spark, data_dir)
@@ -29,7 +36,7 @@ def team_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             "team",
             club.alias("club"),
             "opp",
-            clubs.of(F.regexp_replace("opp", r"\A@", "")).alias("opp_club"),
+            _opponent(clubs).alias("opp_club"),
             F.when(team.isNull(), "missing").when(unknown, "unknown").otherwise("ok").alias("status"),
         )
     )
@@ -74,4 +81,28 @@ def approx_player_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = [team_lookup, forecast_quality_report, approx_player_coverage]
+def scrape_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag scrapes whose match-ups are mostly not those played in the week they are filed under.
+
+    Some sites serve the current week whatever is asked for, and nothing on the page shows it.
+    Only clubs whose game is in the box scores are checked.
+    """
+    clubs = read_clubs(spark, data_dir)
+    scrape = ["site", *LEAGUE_WEEK, "scraped_at"]
+    sides = [clubs.of(F.col("team")).alias("club"), _opponent(clubs).alias("opponent")]
+    claimed = read_table(spark, data_dir, "forecast_rows").select(*scrape, *sides).dropna().distinct()
+    # However many games a club has in a week, its opponents are among the few clubs there are.
+    played = matchups(read_box_rows(spark, data_dir, clubs)).groupBy(*LEAGUE_WEEK, "club")
+    played = played.agg(F.collect_set("opponent").alias("met"))
+    return (
+        join_summary(claimed, played, [*LEAGUE_WEEK, "club"])
+        .groupBy(*scrape)
+        .agg(
+            F.count("*").alias("matchups"),
+            F.count_if(F.array_contains("met", F.col("opponent"))).alias("confirmed"),
+        )
+        .withColumn("suspect", F.col("confirmed") * 2 < F.col("matchups"))
+    )
+
+
+JOBS = [team_lookup, forecast_quality_report, approx_player_coverage, scrape_schedule_check]

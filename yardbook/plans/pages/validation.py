@@ -104,4 +104,29 @@ def grid_masked_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = [page_quarantine, header_checks, header_drift_history, grid_masked_row_counts]
+def paged_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each paginated list's total with the players that its published pages hold.
+
+    A list that is re-sorted while it is being crawled repeats some players and skips as many,
+    although every page is sound.
+    """
+    reader = paged.reader(read_layouts(spark, data_dir))
+    checked = materialize(sheets.read_current_pages(spark, data_dir, reader))
+    player = F.struct("player_name", "pos", "team")
+    held = sheets.rows_of(paged.listed_pages(checked)).groupBy(*paged.LIST)
+    held = held.agg(F.count("*").alias("row_count"), F.count_distinct(player).alias("players"))
+    lists = paged.list_totals(sheets.sheets_of(checked)).dropna()
+    gaps = {
+        "repeated_rows": F.col("row_count") - F.col("players"),
+        "missing_players": F.greatest(F.col("total") - F.col("players"), F.lit(0)),
+    }
+    return lists.join(held, paged.LIST, "left").fillna(0).withColumns(gaps)
+
+
+JOBS = [
+    page_quarantine,
+    header_checks,
+    header_drift_history,
+    grid_masked_row_counts,
+    paged_list_audit,
+]

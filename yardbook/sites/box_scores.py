@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import constant, index_of
+from yardbook.functions.headers import value_under
 from yardbook.functions.text import blank_to_null
 from yardbook.keys import CRAWL_WEEK
 from yardbook.operators.cells import unnest
@@ -65,7 +66,7 @@ def _snap_listings() -> Column:
 
     def listings(sheet: Column) -> Column:
         def listing(row: Column) -> Column:
-            pos = blank_to_null(F.get(row["cells"], index_of(sheet["labels"], "_Pos")))
+            pos = blank_to_null(value_under(sheet["labels"], row["cells"], "_Pos"))
             side = sides[sheet["layout_code"]].alias("side")
             return F.struct(row["player_id"].alias("player_id"), pos.alias("pos"), side)
 

@@ -5,7 +5,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import bind
 from yardbook.functions.elements import child_text, first_cell, first_match, matching
 from yardbook.functions.headers import contains_in_any_case
 from yardbook.functions.readings import body_rows, expand_colspan, raw_labels
@@ -92,16 +91,20 @@ def table(layouts: Layouts) -> WideTable:
     return wide_table(layouts, PAGED, ["player_name", "pos", "team", "opp"])
 
 
-def weekly_rows(checked: DataFrame, layouts: Layouts) -> DataFrame:
-    """One wide row per body row of the sound pages that their list's total calls for.
+def listed_pages(checked: DataFrame) -> DataFrame:
+    """The sheets of the sound pages that their list's ``total`` calls for.
 
-    This site prints a dash for zero. ``checked`` is read twice, so materialize it first.
+    ``checked`` is read twice, so materialize it first.
     """
     pages = sheets.sheets_of(checked.where(PAGED.owns_row()))
     sound = pages.where(sheets.is_sound()).drop("total")
-    listed = join_summary(sound, list_totals(pages), LIST).where(
-        (page_offset() % PAGE_SIZE == 1) & (page_offset() <= F.col("total"))
-    )
+    is_listed = (page_offset() % PAGE_SIZE == 1) & (page_offset() <= F.col("total"))
+    return join_summary(sound, list_totals(pages), LIST).where(is_listed)
+
+
+def weekly_rows(checked: DataFrame, layouts: Layouts) -> DataFrame:
+    """One wide row per body row of the :func:`listed_pages`. This site prints a dash for zero."""
+    listed = listed_pages(checked)
     zeros = {name: dash_to_zero(F.col(name)) for name in sheets.ROW_DETAILS}
     rows = sheets.rows_of(listed).withColumns(zeros | {"cells": F.transform("cells", dash_to_zero)})
     return table(layouts).fill(rows, *sheets.ROW_ORIGIN)

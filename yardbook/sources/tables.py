@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+ROWS_PER_SOURCE = 1_000_000
 _MAX_FILTERED_WEEKS = 1_000
 
 SCHEMAS = {
@@ -42,6 +44,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with exactly the columns and types of an input table; one they lack is null."""
+    return rows.to(DataType.fromDDL(SCHEMAS[name]))
+
+
+def row_id(source_id: Column, row_no: Column) -> Column:
+    """An id for a row of a page or file that is the same in every run, so reloads are copies."""
+    too_long = F.raise_error(f"A page or file has {ROWS_PER_SOURCE:,} rows or more.")
+    return F.when(row_no < ROWS_PER_SOURCE, source_id * ROWS_PER_SOURCE + row_no).otherwise(too_long)
+
+
 def in_weeks_of(rows: DataFrame) -> Column:
     """A filter that keeps at least the seasons and weeks of ``rows``, and lets scans skip others."""
     weeks = rows.select("season", "week_no").distinct().limit(_MAX_FILTERED_WEEKS + 1).collect()
