@@ -49,7 +49,8 @@ def least_squared_error(values: list[float], tier_count: int) -> float:
     best = np.array([0] + [np.inf] * len(x))
     for _ in range(tier_count):
         for end in range(len(x), 0, -1):
-            spread = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+            counts = np.arange(end, 0, -1)
+            spread = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / counts
             best[end] = min(best[end], (best[:end] + spread).min())
     return max(best[-1], 0.0)
 
@@ -61,6 +62,8 @@ def assert_good_tiers(group: list[dict], value: str, tolerance: float) -> None:
     assert all(tiers) and sum(map(len, tiers)) == len(values)
     assert all(min(higher) > max(lower) for higher, lower in zip(tiers, tiers[1:]))
     means = [fmean(tier) for tier in tiers]
-    assert [row["tier_mean"] for row in group] == pytest.approx([means[r["tier"] - 1] for r in group])
+    assert [row["tier_mean"] for row in group] == pytest.approx(
+        [means[r["tier"] - 1] for r in group]
+    )
     error = sum((row[value] - row["tier_mean"]) ** 2 for row in group)
     assert error <= least_squared_error(values, 5) * (1 + tolerance) + 1e-9

@@ -15,10 +15,8 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [
-        f"{value + 1e-9:.5f}" if isinstance(value, int | float) else str(value) + "." * (value is None)
-        for value in row
-    ]
+    """Rounds numbers, a little off the grid, so that rounding noise does not change the order."""
+    return [f"{v + 1e-9:.5f}" if isinstance(v, int | float) else f"{v}{v is None}" for v in row]
 
 
 def _same(a, b) -> bool:
@@ -33,7 +31,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[dict | tuple]) -> None:
     wanted = [tuple(map(row.get, columns)) if isinstance(row, dict) else row for row in expected]
     actual = [tuple(row.values()) for row in rows_of(frame)]
     for got, want in zip(sorted(actual, key=_sort_key), sorted(wanted, key=_sort_key)):
-        differing = {c: (a, b) for c, a, b in zip(columns, got, want, strict=True) if not _same(a, b)}
+        differing = {
+            c: (a, b) for c, a, b in zip(columns, got, want, strict=True) if not _same(a, b)
+        }
         assert not differing, f"(got, expected) differ in {differing} at {got}"
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 

@@ -170,7 +170,11 @@ def raw_labels(table, dotted=False):
 
 def filled(table):
     """The labels and data rows that a visitor sees."""
-    rows = [r for r in table.own("tr") if not r.hidden() and (r.parent is table or not r.parent.hidden())]
+    rows = [
+        r
+        for r in table.own("tr")
+        if not r.hidden() and (r.parent is table or not r.parent.hidden())
+    ]
     rows.sort(key=lambda row: {"thead": 0, "tfoot": 2}.get(row.parent.tag, 1))
     shown = [[cell for cell in cells(row) if not cell.hidden()] for row in rows]
     places = {}
@@ -185,7 +189,9 @@ def filled(table):
     grid = [[places.get((y, x), "") for x in range(width)] for y in range(len(rows))]
     depth = sum(row.parent.tag == "thead" for row in rows)
     if not depth:
-        headings = [{c.tag for c in s} == {"th"} and r.parent.tag != "tfoot" for r, s in zip(rows, shown)]
+        headings = [
+            {c.tag for c in s} == {"th"} and r.parent.tag != "tfoot" for r, s in zip(rows, shown)
+        ]
         depth = [*headings, False].index(False)
 
     def label(x):

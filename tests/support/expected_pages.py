@@ -70,7 +70,9 @@ def header_checks(crawl):
         for name, like in {"exact_ok": "box", "upper_ok": "bypos", "contains_ok": "grid"}.items():
             header[name] = crawl.passes(site, code, labels, like)
         if labels is not None:
-            pairs = zip_longest(labels, [column["page_label"] for column in crawl.layouts[site, code]])
+            pairs = zip_longest(
+                labels, [column["page_label"] for column in crawl.layouts[site, code]]
+            )
             agree = [None not in pair and rules.LABEL_TESTS["grid"](*pair) for pair in pairs]
             difference = None if all(agree) else agree.index(False) + 1
             header.update(label_count=len(labels), first_difference=difference)
@@ -79,7 +81,8 @@ def header_checks(crawl):
 
 def header_drift_history(crawl):
     headers = [header for header in _headers(crawl.fetches) if header["labels"] is not None]
-    for key, same in grouped(headers, lambda h: (h["site"], h["layout_code"], "|".join(h["labels"]))).items():
+    variants = grouped(headers, lambda h: (h["site"], h["layout_code"], "|".join(h["labels"])))
+    for key, same in variants.items():
         times, leagues = [h["fetched_at"] for h in same], {h["league_id"] for h in same}
         accepted = all(header["fault"] != "header" for header in same)
         yield (*key, len(same), len(leagues), min(times), max(times), accepted)
@@ -111,7 +114,9 @@ def paged_list_audit(crawl):
     for (week, code), total in crawl.totals().items():
         rows = [(row["player_name"], row["pos"], row.get("team")) for row in lists[week, code]]
         players = len(set(rows))
-        yield (*week[1:], code, total, len(rows), players, len(rows) - players, max(total - players, 0))
+        yield (
+            *week[1:], code, total, len(rows), players, len(rows) - players, max(total - players, 0)
+        )
 
 
 def game_link_discovery(crawl):
@@ -180,10 +185,10 @@ def unified_projections(crawl):
         fum_lost="off_fum_lost",
     )
     for row in (row for site in ("bypos", "paged", "grid") for row in crawl.weekly_rows(site)):
-        who = {"player_name": dom.clean(row["player_name"] or ""), "club": crawl.clubs.get(row.get("team"))}
-        if row["player_name"] is None:
-            who["player_name"] = None
-        for stat in (column["out_column"] for column in crawl.layouts[row["site"], row["pos_code"]]):
+        name = row["player_name"] and dom.clean(row["player_name"])
+        who = {"player_name": name, "club": crawl.clubs.get(row.get("team"))}
+        for column in crawl.layouts[row["site"], row["pos_code"]]:
+            stat = column["out_column"]
             if stat not in [*TEXT, "page_week"] and row[stat] is not None:
                 yield row | who | {"stat": renamed.get(stat, stat), "stat_value": row[stat]}
 
@@ -195,11 +200,16 @@ def projected_vs_actual_yards(crawl):
             lambda r: (*week_of(r)[1:4], name_key(r["player_name"]), crawl.clubs.get(r["team"])),
         )
         known = {
-            key: [[r[n] for n in ("pass_yd", "rush_yd", "rec_yd") if r.get(n) is not None] for r in same]
+            key: [
+                [r[n] for n in ("pass_yd", "rush_yd", "rec_yd") if r.get(n) is not None]
+                for r in same
+            ]
             for key, same in rows.items()
             if None not in key
         }
-        return {key: [sum(parts) for parts in same if parts] for key, same in known.items() if any(same)}
+        return {
+            key: [sum(parts) for parts in same if parts] for key, same in known.items() if any(same)
+        }
 
     sides = [yards("bypos"), yards("box")]
     for key in set().union(*sides):

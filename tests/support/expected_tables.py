@@ -78,11 +78,14 @@ def cell_links(data_dir):
             link, name, em = (cell.first(selector) for selector in ("a", "a.playerName", "em"))
             if link or player_id is not None:
                 links = len(cell.select("a")), link and link.text(), link and link.attrs.get("href")
-                yield *key, row_no, cell_no, player_id, *links, name and name.text(), em and em.text()
+                marked = name and name.text(), em and em.text()
+                yield *key, row_no, cell_no, player_id, *links, *marked
 
 
 def union_tables_by_label(data_dir):
-    layout = [row for row in read_rows(data_dir, "layouts") if row["layout_code"] == "player_offense"]
+    layout = [
+        row for row in read_rows(data_dir, "layouts") if row["layout_code"] == "player_offense"
+    ]
     renamed = {column["page_label"]: column["out_column"] for column in layout}
     for (page_id, table_no), table in _tables(data_dir):
         labels = dom.raw_labels(table) or []

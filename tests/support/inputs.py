@@ -67,4 +67,7 @@ def box_row(player_id: str | None, minutes: float = 1000, **values) -> dict:
 
 
 def other_pages(*html: str | None) -> list[dict]:
-    return [{"page_id": n, "url": f"https://other.example/{n}", "html": h} for n, h in enumerate(html, 1)]
+    return [
+        {"page_id": n, "url": f"https://other.example/{n}", "html": h}
+        for n, h in enumerate(html, 1)
+    ]

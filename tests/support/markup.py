@@ -3,6 +3,7 @@
 from tests.support.inputs import fetch
 
 KICKER_LABELS = ["NAME", "TEAM", "OPP", "FGM", "FGA", "XPM", "XPA", "FPT"]
+SNAP_LABELS = dict.fromkeys(["home_snap_counts", "vis_snap_counts"], ["_Player", "_Tm", "_Pos"])
 TEAM_TOTALS = {
     "First Downs": ("20", "14"),
     "Rush-Yds-TDs": ("30-81-1", "12--3-0"),
@@ -16,7 +17,8 @@ TEAM_TOTALS = {
 
 
 def row(values, tag="td", attrs="", row_attrs="") -> str:
-    return f"<tr{row_attrs}>" + "".join(f"<{tag}{attrs}>{value}</{tag}>" for value in values) + "</tr>"
+    cells = "".join(f"<{tag}{attrs}>{value}</{tag}>" for value in values)
+    return f"<tr{row_attrs}>{cells}</tr>"
 
 
 def table(labels, rows: list[str], attrs="") -> str:
@@ -41,7 +43,9 @@ def kicker_page(*names: str, labels=KICKER_LABELS, **context) -> dict:
 def list_page(layouts, offset: int, total, *players: tuple[str, str], **context) -> dict:
     """A kicker page of site paged; a player is a name and the text of its ``em``."""
     cells = [f"<a class=playerName>{name}</a> <em>{em}</em>" for name, em in players]
-    html = table(page_labels(layouts, "paged", "7"), [row([c, "-", "-", 1, 2, 3, 4, "", -5]) for c in cells])
+    html = table(
+        page_labels(layouts, "paged", "7"), [row([c, "-", "-", 1, 2, 3, 4, "", -5]) for c in cells]
+    )
     title = f"<span class=paginationTitle>{offset} - {offset + 24} of {total}</span>"
     url = f"https://paged.example/projections?offset={offset}&position=7"
     return fetch("paged", title + html, pos_code="7", url=url, **context)
@@ -69,20 +73,28 @@ def grid_page(layouts, *names: str, masked=(), **context) -> dict:
 
 def index_page(*games: str | None, **context) -> dict:
     links = [f"<a href='/boxscores/{game}.htm'>Final</a>" if game else "Later" for game in games]
-    summaries = [f"<div class=game_summary><table><td class=gamelink>{a}</table></div>" for a in links]
+    summaries = [
+        f"<div class=game_summary><table><td class=gamelink>{a}</table></div>" for a in links
+    ]
     return fetch("box", f"<div class=game_summaries>{''.join(summaries)}</div>", **context)
 
 
-def game_page(layouts, game="g", teams=("KLN", "TH"), totals=TEAM_TOTALS, tables=None, **context) -> dict:
+def game_page(
+    layouts, game="g", teams=("KLN", "TH"), totals=TEAM_TOTALS, tables=None, **context
+) -> dict:
     """``tables`` maps a table id to (player id, value) pairs; the value fills the player's row."""
-    html = table(["", *teams], [row([label, *values]) for label, values in totals.items()], " id=team_stats")
-    required = ["player_offense", "player_defense", "kicking", "home_snap_counts", "vis_snap_counts"]
+    html = table(
+        ["", *teams], [row([label, *values]) for label, values in totals.items()], " id=team_stats"
+    )
+    required = ["player_offense", "player_defense", "kicking", *SNAP_LABELS]
     for table_id, players in (dict.fromkeys(required, []) | (tables or {})).items():
-        labels = ["_Player", "_Tm", "_Pos"] if "snap" in table_id else page_labels(layouts, "box", table_id)
+        labels = SNAP_LABELS.get(table_id) or page_labels(layouts, "box", table_id)
         rows = [
             f"<tr><th data-append-csv={player}><a>{player.title()}</a><td>{teams[0]}"
             + f"<td>{value}" * (len(labels) - 2)
             for player, value in players
         ]
         html += table(labels, rows, f" id={table_id}")
-    return fetch("box", html, game_id=game, url=f"https://box.example/boxscores/{game}.htm", **context)
+    return fetch(
+        "box", html, game_id=game, url=f"https://box.example/boxscores/{game}.htm", **context
+    )

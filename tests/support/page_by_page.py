@@ -91,7 +91,9 @@ class Crawl:
         self.fetches = list({f["page_id"]: f for f in read_rows(data_dir, "stored_pages")}.values())
         for page in self.fetches:
             page.update(root=dom.parse(page["html"]), saved_week=saved_week(page))
-            page["tables"] = self._read(page["site"], page["pos_code"], page["game_id"], page["root"])
+            page["tables"] = self._read(
+                page["site"], page["pos_code"], page["game_id"], page["root"]
+            )
             faults = [table.fault for table in page["tables"].values() if table.fault]
             page["fault"] = min(faults, key=FAULTS.index, default=None)
         self.pages = current(self.fetches)
@@ -125,9 +127,10 @@ class Crawl:
         return {code: self._judge(site, code, labels[1:-1], [(r[1:-1], implied) for r in rows])}
 
     def _judge(self, site, code, labels, rows):
-        header_ok = (
-            {"_Player", "_Pos"} <= set(labels or []) if code in SNAPS else self.passes(site, code, labels)
-        )
+        if code in SNAPS:
+            header_ok = {"_Player", "_Pos"} <= set(labels or [])
+        else:
+            header_ok = self.passes(site, code, labels)
         if not header_ok:
             return Table("header", labels, rows)
         bad = any(len(cells) != len(labels) or None in more.values() for cells, more in rows)
@@ -163,7 +166,9 @@ class Crawl:
         block = root.first("div.game_summaries")
         if not block:
             return Table("table")
-        links = [summary.first("td.gamelink a[href]") for summary in block.select("div.game_summary")]
+        links = [
+            summary.first("td.gamelink a[href]") for summary in block.select("div.game_summary")
+        ]
         return Table(None, None, [a and "https://box.example" + a.attrs["href"] for a in links])
 
     def _game(self, root):
@@ -246,13 +251,17 @@ class Crawl:
                 for cells, more in table.rows:
                     listings = found.get(more["player_id"], {}).get("listings", 0) + 1
                     pos = not_blank(cells[table.labels.index("_Pos")])
-                    found[more["player_id"]] = more | {"pos": pos, "side": side, "listings": listings}
+                    listing = {"pos": pos, "side": side, "listings": listings}
+                    found[more["player_id"]] = more | listing
         return found
 
     def players(self, page, code):
         if code not in page["tables"] or page["tables"][code].fault:
             return []
-        return [row | {name: not_blank(row[name]) for name in TEXT[:3]} for row in self.typed(page, code)]
+        return [
+            row | {name: not_blank(row[name]) for name in TEXT[:3]}
+            for row in self.typed(page, code)
+        ]
 
     def _box_score(self, page):
         sections = [
@@ -267,17 +276,18 @@ class Crawl:
 
     def weekly_rows(self, site):
         if site == "box":
-            return [r for page in self.linked_games() if not page["fault"] for r in self._box_score(page)]
+            return [
+                r
+                for page in self.linked_games()
+                if not page["fault"]
+                for r in self._box_score(page)
+            ]
         pages = [page for page in self.of(site) if not page["fault"]]
         if site == "single":
             return [page for page in pages for _ in page["tables"][page["pos_code"]].rows]
         if site == "paged":
-            totals = self.totals()
-            pages = [
-                page
-                for page in pages
-                if offset(page) in range(1, totals.get((week_of(page), page["pos_code"]), 0) + 1, 25)
-            ]
+            due = {key: range(1, total + 1, 25) for key, total in self.totals().items()}
+            pages = [p for p in pages if offset(p) in due.get((week_of(p), p["pos_code"]), [])]
         return [row for page in pages for row in self.typed(page, page["pos_code"])]
 
 

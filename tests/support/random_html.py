@@ -2,7 +2,9 @@
 
 from random import Random
 
-TEXTS = ["", " ", "a", "Player", "Tm", " A&nbsp;b\n", "1", "-2.5", "1,234", "N/A", "-", "1d", "&lt;é"]
+TEXTS = [
+    "", " ", "a", "Player", "Tm", " A&nbsp;b\n", "1", "-2.5", "1,234", "N/A", "-", "1d", "&lt;é"
+]
 INNER = [
     "<a href='/p?x=1&amp;y'>{}</a>",
     "<a class='x playerName' name=n>{}</a> <em>QB</em>",
@@ -24,7 +26,9 @@ def _cell(dice: Random, tag: str, depth: int) -> str:
         content = dice.choice(INNER).format(content) + dice.choice(TEXTS)
     if depth < 2 and dice.random() < 0.03:
         content += _table(dice, depth + 1)
-    options = [" colspan=2", ' rowspan=" 2"', " rowspan=3 colspan=2", " colspan=0", " data-append-csv=p1"]
+    options = [
+        " colspan=2", ' rowspan=" 2"', " rowspan=3 colspan=2", " colspan=0", " data-append-csv=p1"
+    ]
     return _element(dice, tag, content, dice.choice(options) if dice.random() < 0.25 else "")
 
 
@@ -44,4 +48,6 @@ def _table(dice: Random, depth: int) -> str:
 
 
 def random_page(dice: Random) -> str:
-    return "".join(f"<div class=content>{_table(dice, 0)}</div>" for _ in range(dice.randrange(1, 3)))
+    return "".join(
+        f"<div class=content>{_table(dice, 0)}</div>" for _ in range(dice.randrange(1, 3))
+    )

@@ -20,7 +20,9 @@ from yardbook.plans.archive.legacy_files import (
 PREFIXES = {"single": "projections", "box": "historical"}
 # Made up and deliberately damaged: quoting of every kind, stray line ends and cut-off files.
 ODD_FILES = {
-    "projections_2013_1_single.csv": '\N{BYTE ORDER MARK}"A,1",B,B\r\n\r\n"x ""y""\r\nz", 1 ,-\r\n5\'10",,"1,234"\n',
+    "projections_2013_1_single.csv": (
+        '\N{BYTE ORDER MARK}"A,1",B,B\r\n\r\n"x ""y""\r\nz", 1 ,-\r\n5\'10",,"1,234"\n'
+    ),
     "projections_2013_2_single.csv": 'C,B\n1,2,3\n\n1\n"",1.5\n"a"b,"cut, off',
     "projections_2013_10_single.csv": "D\n",
     "projections/projections_2013_03_bypos.csv": 'Name\n"' + 'long ""text"",\n' * 5000 + '"\n \n',
@@ -35,7 +37,9 @@ def current_files(data_dir):
     files = [file for file in read_rows(data_dir, "export_files") if file["csv_text"] is not None]
     for versions in grouped(files, itemgetter("league_id", "file_name")).values():
         file = max(versions, key=itemgetter("written_at", "file_id"))
-        name = re.fullmatch(r"(.+)_(\d{4})_(\d\d?)_(single|box|bypos|paged|grid)\.csv", file["file_name"])
+        name = re.fullmatch(
+            r"(.+)_(\d{4})_(\d\d?)_(single|box|bypos|paged|grid)\.csv", file["file_name"]
+        )
         if name and name[1] == PREFIXES.get(name[4], "projections/projections"):
             text = io.StringIO(file["csv_text"].removeprefix("\N{BYTE ORDER MARK}"), newline="")
             header, *records = [record for record in csv.reader(text) if record] or [[]]
@@ -80,21 +84,27 @@ def test_import_and_schemas_of_the_archive(spark, data_dir):
 def test_archived_projections_become_forecast_rows(spark, data_dir):
     layouts = [row for row in read_rows(data_dir, "layouts") if row["site"] != "box"]
     columns = {(row["site"], row["out_label"]): row["out_column"] for row in layouts}
-    columns |= {("paged", "Team"): "team", ("paged", "Pos"): "pos"}
+    columns |= {("paged", "Team"): "team", ("paged", "Pos"): "pos", ("grid", "Name"): "player_name"}
     expected = {}
     for cell in imported(current_files(data_dir)):
         if name := columns.get((cell["site"], cell["label"])):
             row_id = -(cell["file_id"] * 1_000_000 + cell["record_no"])
-            row = expected.setdefault(row_id, cell | {"row_id": row_id, "scraped_at": cell["written_at"]})
+            row = expected.setdefault(
+                row_id, cell | {"row_id": row_id, "scraped_at": cell["written_at"]}
+            )
             row[name] = cell["cell_text" if name in TEXT else "cell_number"]
     assert_rows(archived_forecast_rows(spark, data_dir), expected.values())
 
 
 def test_import_and_schemas_of_damaged_files(spark, odd_files, tmp_path):
-    assert_rows(legacy_csv_import(spark, odd_files, str(tmp_path)), imported(current_files(odd_files)))
+    assert_rows(
+        legacy_csv_import(spark, odd_files, str(tmp_path)), imported(current_files(odd_files))
+    )
     assert_rows(legacy_schema_union(spark, odd_files), schemas(current_files(odd_files)))
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine").select("file_id", "fault", "record_no", "text"),
+        spark.read.parquet(f"{tmp_path}/quarantine").select(
+            "file_id", "fault", "record_no", "text"
+        ),
         [
             (1, "field_count", 1, "1,2,3"),
             (1, "field_count", 2, "1"),

@@ -16,21 +16,42 @@ CASES = {
         {" +1,234.50\xa0": 1234.5, "-3": -3.0, "007": 7.0}
         | dict.fromkeys(["-", "", "1d", "1e3", "NaN", ".5", "5.", "1 2", "12%", ",1", "٣", None]),
     ),
-    "to_integer": (text.to_integer, {"-1,200": -1200, "3.0": None, "9" * 18: int("9" * 18), "9" * 19: None}),
+    "to_integer": (
+        text.to_integer, {"-1,200": -1200, "3.0": None, "9" * 18: int("9" * 18), "9" * 19: None}
+    ),
     "split_packed": (
         text.split_packed,
-        {"12--3-0": ["12", "-3", "0"], "-4": ["-4"], "31:20": ["31:20"], "a-b": ["a-b"], "1-": ["1", ""]},
+        {
+            "12--3-0": ["12", "-3", "0"],
+            "-4": ["-4"],
+            "31:20": ["31:20"],
+            "a-b": ["a-b"],
+            "1-": ["1", ""],
+        },
     ),
     "dash_to_zero": (text.dash_to_zero, {"-": "0", "-3": "-3", " -": " -", None: None}),
-    "blank_to_dash": (text.blank_to_dash, {"": "-", "\xa0": "-", None: "-", "0": "0", " a ": " a "}),
+    "blank_to_dash": (
+        text.blank_to_dash, {"": "-", "\xa0": "-", None: "-", "0": "0", " a ": " a "}
+    ),
     "name_key": (text.name_key, {"D'Ána  Söl, JR.": "dánasöljr", "88ers": "88ers", " - ": None}),
     "list_total": (
         list_total,
-        {" 1 - 25 of 312 ": 312, "1 of 1,026": 1026, "1 of many of 3": None, "312": None, None: None},
+        {
+            " 1 - 25 of 312 ": 312,
+            "1 of 1,026": 1026,
+            "1 of many of 3": None,
+            "312": None,
+            None: None,
+        },
     ),
     "split_pos_team": (
         lambda value: F.array(*split_pos_team(value)),
-        {"QB - KN": ["QB", "KN"], "RB": ["RB", "FA"], "a - b - c": [None, None], None: [None, None]},
+        {
+            "QB - KN": ["QB", "KN"],
+            "RB": ["RB", "FA"],
+            "a - b - c": [None, None],
+            None: [None, None],
+        },
     ),
     "url_parameter": (
         lambda url: url_parameter(url, "week"),
@@ -49,7 +70,9 @@ CASES = {
         lambda value: F.array(
             *(
                 headers.labels_pass(F.split(value, ","), F.lit(["TEAM"]), test)
-                for test in (headers.equals, headers.equals_in_upper_case, headers.contains_in_any_case)
+                for test in (
+                    headers.equals, headers.equals_in_upper_case, headers.contains_in_any_case
+                )
             )
         ),
         {"TEAM": [True] * 3, "Team": [False, True, True], "x_Team": [False, False, True]}

@@ -50,7 +50,9 @@ def test_attributes_are_decoded_and_the_first_of_a_name_counts():
     assert tag.attrs == {"href": "?a=1&b=2&copy=3", "name": "n", "hidden": "", "title": '"x"'}
 
 
-@pytest.mark.parametrize("span, expected", [(" 7 ", 7), ("02", 2), ("0", 1), ("-2", 1), ("2.0", 1), ("", 1)])
+@pytest.mark.parametrize(
+    "span, expected", [(" 7 ", 7), ("02", 2), ("0", 1), ("-2", 1), ("2.0", 1), ("", 1)]
+)
 def test_a_span_that_is_no_positive_integer_counts_as_one(span, expected):
     assert TagCache()[f'<td colspan="{span}">'].colspan == expected
 
@@ -64,7 +66,11 @@ def test_nesting_agrees_with_the_standard_parser(dice):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from(["<", ">", "/", "td", "tr", "table", "<td>", "</td>", "=", '"', " ", "!--"])))
+@given(
+    st.lists(
+        st.sampled_from(["<", ">", "/", "td", "tr", "table", "<td>", "</td>", "=", '"', " ", "!--"])
+    )
+)
 def test_no_text_makes_the_parser_fail(pieces):
     page = Page("<table>" + "".join(pieces), TagCache())
     assert all(element.number < element.stop for element in page.elements)

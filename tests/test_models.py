@@ -34,10 +34,14 @@ def rmse(errors) -> float:
 def test_ratings_equal_game_by_game_passes(spark, data_dir):
     defenses = sql_rows(data_dir, "FROM final_defenses")
     games = grouped(defenses, by("league_id", "season", "week_no", "game_id")).values()
-    games = [game for game in games if len(game) == 2 and all(s["def_yd"] is not None for s in game)]
+    games = [
+        game for game in games if len(game) == 2 and all(s["def_yd"] is not None for s in game)
+    ]
     expected = []
     for key, played in grouped(games, lambda game: by("league_id", "season")(game[0])).items():
-        seen = [(d["club"], o["club"], d["def_yd"]) for game in played for d, o in (game, game[::-1])]
+        seen = [
+            (d["club"], o["club"], d["def_yd"]) for game in played for d, o in (game, game[::-1])
+        ]
         m, counts = mean(y for *_, y in seen), Counter(club for club, *_ in seen)
         defense = dict.fromkeys(counts, 0.0)
         for _ in range(20):
@@ -55,8 +59,9 @@ def test_ratings_equal_game_by_game_passes(spark, data_dir):
 
 def test_site_weights_equal_row_by_row_passes(spark, data_dir):
     weeks = grouped(sql_rows(data_dir, "FROM latest_forecasts"), by(*PLAYER_WEEK)).values()
+    seasons = grouped((week for week in weeks if len(week) >= 3), lambda week: week[0]["season"])
     expected = []
-    for season, covered in grouped((w for w in weeks if len(w) >= 3), lambda w: w[0]["season"]).items():
+    for season, covered in seasons.items():
         weights = {row["site"]: 1.0 for week in covered for row in week}
         for _ in range(10):
             errors = {site: [] for site in weights}
@@ -83,7 +88,9 @@ def test_blend_equals_ridge_regression_on_the_rows(spark, data_dir):
     for (pos,), rows in grouped((e for e in examples if None not in e.values()), by("pos")).items():
         x = np.array([[1, *by(*SITES)(row)] for row in rows])
         y, test = (np.array([row[name] for row in rows]) for name in ("points", "is_test"))
-        fit = np.linalg.solve(x[~test].T @ x[~test] + np.diag([0, 1, 1, 1, 1]), x[~test].T @ y[~test])
+        fit = np.linalg.solve(
+            x[~test].T @ x[~test] + np.diag([0, 1, 1, 1, 1]), x[~test].T @ y[~test]
+        )
         errors = rmse(x[test] @ fit - y[test]), rmse(x[test, 1:].mean(axis=1) - y[test])
         expected.append((pos, int((~test).sum()), int(test.sum()), *fit, *errors))
     assert_rows(accuracy.learned_site_blend(spark, data_dir), expected)
@@ -94,7 +101,9 @@ def test_scoring_rules_are_recovered_from_projections(spark, make_tables):
     rates["paged"] = [0.05, 6, -1, 0.1, 6, 0.5, 0.1, 6]
     lines = (dice.random((40, 8)) * dice.integers(0, 9, (40, 8))).tolist()
     rows = [
-        forecast(site, f"p{n}", np.dot(line, own), **{s: v or None for s, v in zip(PROJECTED, line)})
+        forecast(
+            site, f"p{n}", np.dot(line, own), **{s: v or None for s, v in zip(PROJECTED, line)}
+        )
         for site, own in rates.items()
         for n, line in enumerate(lines)
     ]
@@ -167,7 +176,9 @@ def test_points_model_beats_the_mean_on_the_latest_season(spark, data_dir):
         FROM final_players f JOIN final_players e USING (league_id, player_id)
         WHERE f.season = {LATEST} AND (e.season, e.week_no) < (f.season, f.week_no) GROUP BY ALL"""
     assert_rows(predictions.drop("predicted_points"), sql_rows(data_dir, with_history))
-    earlier = sql_rows(data_dir, f"SELECT avg(points) AS m FROM final_players WHERE season < {LATEST}")
+    earlier = sql_rows(
+        data_dir, f"SELECT avg(points) AS m FROM final_players WHERE season < {LATEST}"
+    )
     rows = rows_of(predictions)
     error = rmse(row["predicted_points"] - row["points"] for row in rows)
     assert error <= 0.92 * rmse(earlier[0]["m"] - row["points"] for row in rows)
@@ -178,7 +189,9 @@ def test_a_prediction_ignores_its_own_and_later_weeks(spark, small_dir, make_tab
     last_week = max(map(by("season", "week_no"), rows))
     changed = [r | {"rec_yd": 999} if by("season", "week_no")(r) == last_week else r for r in rows]
     before = rows_of(models.next_game_points_model(spark, small_dir))
-    assert_rows(models.next_game_points_model(spark, make_tables(box_rows=changed)).drop("points"), before)
+    assert_rows(
+        models.next_game_points_model(spark, make_tables(box_rows=changed)).drop("points"), before
+    )
 
 
 def test_positions_are_learned_from_statistics(spark, data_dir):

@@ -21,8 +21,12 @@ from yardbook.runtime import MAX_GROUP_ROWS_SETTING, collect_small
 
 
 def test_merge_matches_null_keys_and_multiplies_repeats(spark):
-    left = spark.createDataFrame([("a", None, 1)] * 2 + [("b", "QB", 2)], "id string, pos string, x int")
-    right = spark.createDataFrame([("a", None, 7)] * 3 + [("b", "qb", 8)], "id string, pos string, y int")
+    left = spark.createDataFrame(
+        [("a", None, 1)] * 2 + [("b", "QB", 2)], "id string, pos string, x int"
+    )
+    right = spark.createDataFrame(
+        [("a", None, 7)] * 3 + [("b", "qb", 8)], "id string, pos string, y int"
+    )
     merged = merge_on_shared_columns(left, right)
     assert merged.columns == ["id", "pos", "x", "y"]
     assert_rows(merged, [("a", None, 1, 7)] * 6 + [("b", "QB", 2, None), ("b", "qb", None, 8)])
@@ -62,14 +66,17 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, set_conf)
 def test_ordered_windows_equal_plain_ones_at_any_block_size(spark, set_conf, limit):
     set_conf({MAX_GROUP_ROWS_SETTING: str(limit)})
     value = F.nullif(F.pmod(F.hash("id"), F.lit(9)), F.lit(0))
-    rows = spark.range(200).withColumns({"key": F.greatest(F.col("id") % 40, F.lit(25)), "value": value})
+    rows = spark.range(200).withColumns(
+        {"key": F.greatest(F.col("id") % 40, F.lit(25)), "value": value}
+    )
     order = [F.desc_nulls_first("value"), "id"]
 
     def nearby(window):
         around = F.sum("id").over(window.rowsBetween(-3, 2))
         return {"around": around, "next": F.lead("id").over(window)}
 
-    found = in_order(rows, ["key"], order).with_nearby(3, nearby).with_running_total("sum", F.col("id"))
+    ordered = in_order(rows, ["key"], order)
+    found = ordered.with_nearby(3, nearby).with_running_total("sum", F.col("id"))
     plain = Window.partitionBy("key").orderBy(*order)
     totals = {"place": F.row_number().over(plain), "sum": F.sum("id").over(plain)}
     assert (found.block_rows is None) == (limit == 1000)
@@ -82,7 +89,9 @@ def test_edit_distance_join_finds_every_close_pair(spark, max_edits, max_bucket_
 
     def words():
         short = {"".join(dice.choices("abé😀", k=dice.randrange(9))) for _ in range(70)}
-        long = {"x" * 40 + "".join(dice.choices("ab", k=dice.randrange(6))) + "y" * 9 for _ in range(20)}
+        long = {
+            "x" * 40 + "".join(dice.choices("ab", k=dice.randrange(6))) + "y" * 9 for _ in range(20)
+        }
         return [(dice.randrange(2), word) for word in sorted(short | long)]
 
     left, right = words(), words()
@@ -106,14 +115,19 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, set_conf,
         "scattered": {tuple(dice.sample(range(150), 2)) for _ in range(70)},
     }
     edges = [(name, a, b) for name, pairs in graphs.items() for a, b in pairs]
-    labels = connected_components(spark.createDataFrame(edges, "g string, left int, right int"), ["g"])
+    labels = connected_components(
+        spark.createDataFrame(edges, "g string, left int, right int"), ["g"]
+    )
     found = grouped(rows_of(labels), lambda row: (row["g"], row["component"]))
     expected = [
         (name, sorted(nodes))
         for name, pairs in graphs.items()
-        for nodes in brute_force.components(set().union(*pairs), lambda a, b: {(a, b), (b, a)} & pairs)
+        for nodes in brute_force.components(
+            set().union(*pairs), lambda a, b: {(a, b), (b, a)} & pairs
+        )
     ]
-    assert sorted((g, sorted(r["node"] for r in rows)) for (g, _), rows in found.items()) == sorted(expected)
+    members = [(name, sorted(row["node"] for row in rows)) for (name, _), rows in found.items()]
+    assert sorted(members) == sorted(expected)
 
 
 def _assert_neighbors(spark, items, max_leaf_points):
@@ -148,9 +162,13 @@ def test_tiers_of_large_groups_are_nearly_optimal_despite_outliers(spark):
         "few": [1.0, 1.0, -2.0],
         "equal": [4.0] * 9,
     }
-    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], ["g", "v"])
+    rows = spark.createDataFrame(
+        [(g, v) for g, values in groups.items() for v in values], ["g", "v"]
+    )
     tiered = grouped(rows_of(assign_tiers(rows, ["g"], "v", 5)), lambda row: row["g"])
-    assert {name: len(group) for name, group in tiered.items()} == {g: len(v) for g, v in groups.items()}
+    assert {name: len(group) for name, group in tiered.items()} == {
+        g: len(v) for g, v in groups.items()
+    }
     for group in tiered.values():
         brute_force.assert_good_tiers(group, "v", tolerance=0.01)
 

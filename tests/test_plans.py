@@ -38,7 +38,9 @@ def test_each_page_is_parsed_once_and_in_batches(spark, small_dir, job):
     assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
-def test_the_site_filter_reaches_the_scan_and_copies_are_dropped_before_the_shuffle(spark, small_dir):
+def test_the_site_filter_reaches_the_scan_and_copies_are_dropped_before_the_shuffle(
+    spark, small_dir
+):
     plan = plan_of(games.player_positions(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*EqualTo\(site,box\)", plan)
     assert re.search(r"Exchange hashpartitioning\(site.*\n.*partial_max_by", plan)
@@ -49,7 +51,9 @@ def test_the_url_audit_reads_no_html(spark, small_dir):
 
 
 def test_the_top_ranks_are_cut_before_the_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(consensus.weekly_position_ranks(spark, small_dir)))
+    assert re.search(
+        "WindowGroupLimit .* Partial", plan_of(consensus.weekly_position_ranks(spark, small_dir))
+    )
 
 
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark):

@@ -16,7 +16,9 @@ from yardbook.plans.pages.quarantine import quarantine_table
 from yardbook.plans.results.records import box_csv_export
 
 # Made-up names that a CSV writer or reader could easily damage.
-AWKWARD_NAMES = [' Al "Ace", Jr. ', "two\nlines", "cr\r\nlf\r", "#hash", "back\\slash\\", "", "-", "é"]
+AWKWARD_NAMES = [
+    ' Al "Ace", Jr. ', "two\nlines", "cr\r\nlf\r", "#hash", "back\\slash\\", "", "-", "é"
+]
 
 
 def records(folder: Path) -> list[dict]:
@@ -108,7 +110,9 @@ def test_each_table_of_the_single_site_keeps_its_own_columns(frame, tmp_path):
 
 
 def test_box_scores_are_sorted_by_position_and_name_with_gaps_last(frame, layouts, clubs, tmp_path):
-    tables = {"kicking": [("al", 1), ("cy", 1), ("bo", 1)], "home_snap_counts": [("cy", "K"), ("bo", "K")]}
+    tables = {
+        "kicking": [("al", 1), ("cy", 1), ("bo", 1)], "home_snap_counts": [("cy", "K"), ("bo", "K")]
+    }
     fetches = frame("stored_pages", index_page("g"), game_page(layouts, tables=tables))
     publish(fetches, [publishing.box_job(layouts, clubs)], str(tmp_path))
     found = [(record["Pos"], record["Name"], record["ID"]) for record in records(tmp_path / "box")]
@@ -118,7 +122,11 @@ def test_box_scores_are_sorted_by_position_and_name_with_gaps_last(frame, layout
 
 def test_a_held_back_week_keeps_its_earlier_output(frame, layouts, tmp_path):
     jobs = [publishing.bypos_job(layouts)]
-    publish(frame("stored_pages", kicker_page("Al"), kicker_page("Bo", league_id=2)), jobs, str(tmp_path))
+    publish(
+        frame("stored_pages", kicker_page("Al"), kicker_page("Bo", league_id=2)),
+        jobs,
+        str(tmp_path),
+    )
     pages = [kicker_page("Cy"), error_page("bypos", url="other"), kicker_page("Di", league_id=2)]
     publish(frame("stored_pages", *pages), jobs, str(tmp_path), OnFault.HOLD_WEEK)
     assert names(tmp_path / "bypos") == [(1, 1, "Al"), (1, 2, "Di")]
@@ -126,12 +134,16 @@ def test_a_held_back_week_keeps_its_earlier_output(frame, layouts, tmp_path):
 
 def test_a_run_that_tolerates_no_faults_writes_no_csv(frame, layouts, tmp_path):
     fetches = frame("stored_pages", kicker_page("Al"), error_page("bypos", league_id=2))
-    with pytest.raises(publishing.FaultyPageError, match="expected one 'table.table.data' but found 0"):
+    with pytest.raises(
+        publishing.FaultyPageError, match="expected one 'table.table.data' but found 0"
+    ):
         publish(fetches, [publishing.bypos_job(layouts)], str(tmp_path), OnFault.FAIL)
     assert [path.name for path in tmp_path.iterdir()] == ["quarantine"]
 
 
 def test_an_export_gives_awkward_text_back_unchanged(spark, make_tables):
-    rows = [box_row(f"p{n}", player_name=name, rush_yd=n - 1) for n, name in enumerate(AWKWARD_NAMES)]
+    rows = [
+        box_row(f"p{n}", player_name=name, rush_yd=n - 1) for n, name in enumerate(AWKWARD_NAMES)
+    ]
     rows += [box_row("x", player_name="\xa0", pos=None), box_row("y", player_name=None, pos=" ")]
     assert_matches_sql(box_csv_export, spark, make_tables(box_rows=rows + rows[:1]))

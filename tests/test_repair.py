@@ -1,6 +1,7 @@
 """Drift repair, judged on sound pages whose columns the test has deliberately disturbed."""
 
 import random
+from operator import itemgetter
 
 from tests.support import markup
 from tests.support.compare import assert_rows, rows_of
@@ -8,48 +9,55 @@ from tests.support.page_by_page import crawl_of
 from yardbook.plans.pages import repair
 
 
-def disturbed(page: dict, columns: list[str], dice: random.Random) -> tuple[dict, list]:
-    """Swap two columns, rename one beyond recognition and add one. Also gives what each now holds."""
-    table = page["tables"][page["pos_code"]]
-    parts = [[name, label, *values] for name, label, *values in zip(columns, table.labels, *(r for r, _ in table.rows))]
-    a, b = dice.sample(range(1, len(parts)), 2)
-    parts[a], parts[b] = parts[b], parts[a]
-    dice.choice(parts[1:])[1] = f"Guess {page['page_id']}"
-    parts.insert(dice.randrange(1, len(parts) + 1), [None, "Owned", *["12%"] * len(table.rows)])
-    truth, labels, *rows = zip(*parts)
+def redrawn(page: dict, labels, rows) -> dict:
     body = [markup.row(["", *(value or "" for value in row), ""]) for row in rows]
-    return page | {"html": markup.table(["#", *labels, ""], body, ' class="table data"')}, list(truth)
+    return page | {"html": markup.table(["#", *labels, ""], body, ' class="table data"')}
+
+
+def disturbed(page: dict, dice: random.Random) -> dict:
+    """Swap two columns, rename one beyond recognition and add one."""
+    table = page["tables"][page["pos_code"]]
+    columns = [list(column) for column in zip(table.labels, *(cells for cells, _ in table.rows))]
+    a, b = dice.sample(range(1, len(columns)), 2)
+    columns[a], columns[b] = columns[b], columns[a]
+    dice.choice(columns[1:])[0] = f"Guess {page['page_id']}"
+    columns.insert(dice.randrange(1, len(columns) + 1), ["Owned", *["12%"] * len(table.rows)])
+    labels, *rows = zip(*columns)
+    return redrawn(page, labels, rows)
 
 
 def test_disturbed_columns_are_put_back(spark, data_root, make_tables, layouts):
     crawl, dice = crawl_of(str(data_root / "sf0.01")), random.Random(5)
-    sound = sorted((page for page in crawl.of("bypos") if not page["fault"]), key=lambda page: page["page_id"])
+    sound = sorted((p for p in crawl.of("bypos") if not p["fault"]), key=itemgetter("page_id"))
     dice.shuffle(sound)
     held_out, pages, truth = sound[:30], sound[30:], set()
     for page in held_out:
-        columns = [column.out_column for column in layouts.of("bypos")[page["pos_code"]]]
-        pages.append(disturbed(page, columns, dice)[0])
+        pages.append(disturbed(page, dice))
+        layout = layouts.of("bypos")[page["pos_code"]]
         for row_no, (cells, _) in enumerate(page["tables"][page["pos_code"]].rows, 1):
-            truth |= {(page["page_id"], row_no, name, text) for name, text in list(zip(columns, cells))[1:]}
+            for column, text in zip(layout[1:], cells[1:]):
+                truth.add((page["page_id"], row_no, column.out_column, text))
 
     cells = rows_of(repair.drifted_layout_repair(spark, make_tables(stored_pages=pages)))
-    found = {(cell["page_id"], cell["row_no"], cell["out_column"], cell["cell_text"]) for cell in cells}
-    renamed = {
-        (cell["page_id"], cell["row_no"], cell["out_column"], cell["cell_text"])
-        for cell in cells
-        if cell["change"] == "renamed"
-    }
+    claim = itemgetter("page_id", "row_no", "out_column", "cell_text")
+    found = set(map(claim, cells))
+    renamed = {claim(cell) for cell in cells if cell["change"] == "renamed"}
     assert len(found & truth) >= 0.97 * len(found)
     assert len(found & truth) >= 0.95 * len(truth)
     assert len({page_id for page_id, *_ in renamed & truth}) >= 0.8 * len(held_out)
 
 
 def test_each_label_is_told_as_kept_moved_renamed_or_added(spark, make_tables):
-    labels = ["#", "NAME", "OPP", "TEAM", "FGM", "FGA", "XPM", "XPA", "Score", "Note", ""]
-    body = [markup.row([1, "Cy", "@TH", "KN", 1, 2, 3, "-", 7.1, "back from injury", ""])]
-    drifted = markup.kicker_page(league_id=2) | {"html": markup.table(labels, body, ' class="table data"')}
-    mapping = repair.drifted_label_mapping(spark, make_tables(stored_pages=[markup.kicker_page("Al"), drifted]))
+    labels = ["NAME", "OPP", "TEAM", "FGM", "FGA", "XPM", "XPA", "Score", "Note"]
+    values = ["Cy", "@TH", "KN", 1, 2, 3, "-", 7.1, "back from injury"]
+    pages = [markup.kicker_page("Al"), redrawn(markup.kicker_page(league_id=2), labels, [values])]
+    mapping = repair.drifted_label_mapping(spark, make_tables(stored_pages=pages))
     assert_rows(
         mapping.where("change != 'none'").select("page_label", "out_column", "change"),
-        [("OPP", "opp", "moved"), ("TEAM", "team", "moved"), ("Score", "fpt", "renamed"), ("Note", None, "added")],
+        [
+            ("OPP", "opp", "moved"),
+            ("TEAM", "team", "moved"),
+            ("Score", "fpt", "renamed"),
+            ("Note", None, "added"),
+        ],
     )

@@ -11,7 +11,9 @@ from yardbook.plans.pages.row_tables import SINGLE_LABELS, scraped_box_rows, scr
 def assert_scrapes(frame, crawl, rows):
     pages = grouped(crawl.pages, week_of)
     times = {week: max(page["fetched_at"] for page in own) for week, own in pages.items()}
-    dated = [row | {"scraped_at": times[week_of(row)], "week_no": row["saved_week"]} for row in rows]
+    dated = [
+        row | {"scraped_at": times[week_of(row)], "week_no": row["saved_week"]} for row in rows
+    ]
     assert_rows(frame.drop("row_id"), dated)
     assert frame.select("row_id").distinct().count() == len(rows)
 

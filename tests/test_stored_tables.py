@@ -38,10 +38,12 @@ def test_a_commit_replaces_its_keys_and_can_empty_them(spark, table):
 def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, table):
     table.replace(values(spark, 0, 2, 1))
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(values(spark, 0, 2, F.when(F.col("id") == 1, F.raise_error("lost")).otherwise(2)))
-    values(spark, 0, 2, 3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{table.path}/commit={2:012d}_{2:012d}_unfinished"
-    )
+        table.replace(
+            values(spark, 0, 2, F.when(F.col("id") == 1, F.raise_error("lost")).otherwise(2))
+        )
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    unfinished = f"{table.path}/commit={2:012d}_{2:012d}_unfinished"
+    values(spark, 0, 2, 3).write.options(**unmarked).parquet(unfinished)
     assert_rows(table.read(), [(0, 1), (1, 1)])
     table.replace(values(spark, 1, 2, 4))
     assert_rows(table.read(), [(0, 1), (1, 4)])
@@ -59,7 +61,9 @@ def test_folding_keeps_the_rows_and_bounds_what_is_read(spark, table, monkeypatc
 
 
 def test_an_older_or_failed_fetch_never_replaces_a_page(spark, frame, tmp_path):
-    newest, older, failed = (fetch("single", h, fetched_at=at(t)) for h, t in [("b", 2), ("a", 1), (None, 3)])
+    newest, older, failed = (
+        fetch("single", h, fetched_at=at(t)) for h, t in [("b", 2), ("a", 1), (None, 3)]
+    )
     store = PageStore(spark, str(tmp_path))
     for batch in ([newest, newest], [older, failed, fetch("box", None)], [older]):
         store.merge(frame("stored_pages", *batch))
@@ -78,10 +82,14 @@ def test_a_correction_wins_whole_however_late_the_original_comes(spark, frame, t
 
 def test_a_new_snapshot_drops_absent_players_and_spares_other_leagues(spark, frame, tmp_path):
     snapshots = WeeklySnapshots(spark, str(tmp_path))
-    first = [forecast("grid", "Al", 1), forecast("grid", "Bo", 2), forecast("grid", "Cy", 3, league_id=2)]
+    first = [
+        forecast("grid", "Al", 1), forecast("grid", "Bo", 2), forecast("grid", "Cy", 3, league_id=2)
+    ]
     snapshots.store(frame("forecast_rows", *first), run_no=1)
     for _ in range(2):
-        snapshots.store(frame("forecast_rows", *[forecast("grid", "Al", 4, minutes=5)] * 2), run_no=2)
+        snapshots.store(
+            frame("forecast_rows", *[forecast("grid", "Al", 4, minutes=5)] * 2), run_no=2
+        )
     found = snapshots.rows.read().select("site", "player_name", "fpt", "run_no")
     assert_rows(found, [("grid", "Al", 4.0, 2), ("grid", "Cy", 3.0, 1)])
 
@@ -89,7 +97,11 @@ def test_a_new_snapshot_drops_absent_players_and_spares_other_leagues(spark, fra
 def test_a_resumed_backfill_leaves_finished_weeks_alone(spark, frame, layouts, tmp_path):
     requests = frame("scrape_runs", *(request("grid", league_id=league) for league in (1, 2, 3)))
     backfill = Backfill(spark, grid_job(layouts), str(tmp_path))
-    backfill.run(requests, frame("stored_pages", grid_page(layouts, "Al"), grid_page(layouts, league_id=2)), 1)
+    backfill.run(
+        requests,
+        frame("stored_pages", grid_page(layouts, "Al"), grid_page(layouts, league_id=2)),
+        1,
+    )
     later = [grid_page(layouts, "Bo", league_id=league) for league in (1, 2, 3, 4)]
     backfill.run(requests, frame("stored_pages", *later), 2)
     found = backfill.rows.read().select("league_id", "player_name", "run_no")
@@ -98,7 +110,9 @@ def test_a_resumed_backfill_leaves_finished_weeks_alone(spark, frame, layouts, t
 
 def test_a_refresh_takes_in_only_what_became_current(spark, frame, layouts, tmp_path):
     refresher = PageRefresher(spark, bypos_job(layouts), str(tmp_path))
-    refresher.refresh(frame("stored_pages", *(kicker_page("Al", league_id=n) for n in (1, 2, 3, 4))))
+    refresher.refresh(
+        frame("stored_pages", *(kicker_page("Al", league_id=n) for n in (1, 2, 3, 4)))
+    )
     late = [
         kicker_page("Newer", league_id=1, fetched_at=at(1)),
         kicker_page("Older", league_id=2, fetched_at=at(-1)),

@@ -46,9 +46,10 @@ def interrupt(deliver, monkeypatch):
                 raise OSError("stopped")
             replace(table, *change)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(KeyedTable, "replace", dying)
-            deliver(job, **rows)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                deliver(job, **rows)
 
     return add
 
@@ -59,15 +60,24 @@ def test_ingest_appends_each_fetch_once(spark, layouts, out_dir, deliver, interr
     interrupt(job, stored_pages=[sound, sound, faulty, fetch("grid", None), index_page()])
     statuses = deliver(job, stored_pages=[sound, faulty])
     assert_rows(statuses.select("status", "row_count"), [("sound", 2), ("table", 0), ("failed", 0)])
-    assert_rows(job.rows.read().selectExpr("page_id", "cells[0]"), [(sound["page_id"], n) for n in ("Al", "Bo")])
+    assert_rows(
+        job.rows.read().selectExpr("page_id", "cells[0]"),
+        [(sound["page_id"], n) for n in ("Al", "Bo")],
+    )
     assert_rows(job.quarantine.read().select("page_id", "html"), [faulty])
 
 
-def test_defenses_wait_for_their_link_and_follow_corrections(spark, layouts, clubs, out_dir, deliver, interrupt):
+def test_defenses_wait_for_their_link_and_follow_corrections(
+    spark, layouts, clubs, out_dir, deliver, interrupt
+):
     job = TeamDefense(spark, out_dir, layouts, clubs)
-    assert_rows(deliver(job, stored_pages=[game_page(layouts, teams=("KN", "BRG"), fetched_at=at(5))]), [])
+    assert_rows(
+        deliver(job, stored_pages=[game_page(layouts, teams=("KN", "BRG"), fetched_at=at(5))]), []
+    )
     interrupt(job, stored_pages=[index_page("g", "g"), game_page(layouts)])
-    assert_rows(deliver(job, stored_pages=[]).select("team", "def_rush_yd"), [("KN", -3), ("BRG", 81)])
+    assert_rows(
+        deliver(job, stored_pages=[]).select("team", "def_rush_yd"), [("KN", -3), ("BRG", 81)]
+    )
     assert_rows(deliver(job, stored_pages=[index_page(fetched_at=at(9))]), [])
 
 
@@ -84,7 +94,9 @@ def test_a_week_is_complete_until_more_teams_are_requested(spark, out_dir, deliv
     job = WeekCompleteness(spark, out_dir)
     week = {"season": 2021, "season_type": 1, "week_no": 1, "team_no": 0}
     urls = [GRID.root + GRID.path.format(pos_code=code, **week) for code in GRID.pos_codes]
-    pages = [fetch("grid", "", url=url, fetched_at=at(minute)) for minute, url in enumerate(urls * 2)]
+    pages = [
+        fetch("grid", "", url=url, fetched_at=at(minute)) for minute, url in enumerate(urls * 2)
+    ]
 
     def status(requests, fetches):
         return deliver(job, scrape_runs=requests, stored_pages=fetches).drop(*job.result.key)
@@ -97,19 +109,33 @@ def test_a_week_is_complete_until_more_teams_are_requested(spark, out_dir, deliv
 
 def test_only_a_newer_forecast_moves_the_consensus(spark, clubs, out_dir, deliver, interrupt):
     job = Consensus(spark, out_dir, clubs)
-    deliver(job, forecast_rows=[forecast("grid", "Al Able", 30, 5), forecast("paged", "AL ABLE", 10, 5)])
+    deliver(
+        job, forecast_rows=[forecast("grid", "Al Able", 30, 5), forecast("paged", "AL ABLE", 10, 5)]
+    )
     interrupt(job, forecast_rows=[forecast("grid", "al-able", 20, 6, team="KN")])
-    found = deliver(job, forecast_rows=[forecast("paged", "Al Able", 99, 1), forecast("grid", "Al Able", None, 9)])
-    assert_rows(found.drop("forecasts"), [(1, 2021, 1, "alable", "Kilns", 2, 15.0, 10.0, 20.0, at(6))])
-
-
-def test_a_late_scrape_takes_back_the_alert_it_falls_into(spark, clubs, out_dir, deliver, interrupt):
+    found = deliver(
+        job,
+        forecast_rows=[forecast("paged", "Al Able", 99, 1), forecast("grid", "Al Able", None, 9)],
+    )
+    assert_rows(
+        found.drop("forecasts"), [(1, 2021, 1, "alable", "Kilns", 2, 15.0, 10.0, 20.0, at(6))]
+    )
+
+
+def test_a_late_scrape_takes_back_the_alert_it_falls_into(
+    spark, clubs, out_dir, deliver, interrupt
+):
     job = ForecastMoves(spark, out_dir, clubs)
 
     def alerts(*rows):
-        return deliver(job, forecast_rows=list(rows)).select("previous_at", "scraped_at", "fpt_change")
-
-    assert_rows(alerts(forecast("grid", "Al", 1.1, 0), forecast("grid", "Al", 4.1, 9)), [(at(0), at(9), 3.0)])
+        return deliver(job, forecast_rows=list(rows)).select(
+            "previous_at", "scraped_at", "fpt_change"
+        )
+
+    assert_rows(
+        alerts(forecast("grid", "Al", 1.1, 0), forecast("grid", "Al", 4.1, 9)),
+        [(at(0), at(9), 3.0)],
+    )
     interrupt(job, forecast_rows=[forecast("grid", "Al", 2.5, 4)])
     assert_rows(alerts(), [])
     assert_rows(alerts(forecast("grid", "Al", 8.1, 4)), [(at(0), at(4), 7.0), (at(4), at(9), -4.0)])

@@ -82,8 +82,8 @@ def _chosen(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFr
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     jobs = [job for job in publishing.all_jobs(spark, args.data) if job.site.name in args.site]
     on_fault = publishing.OnFault[args.on_fault.upper()]
-    checked = publishing.publish(_chosen(spark, args, "stored_pages"), jobs, args.out, on_fault)
-    return publishing.week_verdicts(checked)
+    published = publishing.publish(_chosen(spark, args, "stored_pages"), jobs, args.out, on_fault)
+    return publishing.week_verdicts(published.checked)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,8 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "store the requested weeks that are not finished")
     backfill.add_argument("site", choices=[name for name in names if name != SINGLE.name])
     backfill.add_argument("--run-no", type=int, default=1, help="recorded with the rows")
+    filters = {"--league": "league_id", "--season": "season", "--week": "week_no"}
     for narrowed in (publish, backfill):
-        for flag, column in {"--league": "league_id", "--season": "season", "--week": "week_no"}.items():
+        for flag, column in filters.items():
             narrowed.add_argument(flag, dest=column, type=int, nargs="+", help="only these")
 
     command("ingest", _ingest, "load a folder of saved HTML files into a table")

@@ -47,3 +47,18 @@ def drop_ends(items: Column) -> Column:
 def index_of(items: Column, item: Column | str) -> Column:
     """The zero-based index of ``item``, or -1, which ``F.get`` turns into null."""
     return F.array_position(items, item).cast("int") - 1
+
+
+def median(numbers: Column) -> Column:
+    """The middle number, or the mean of the middle two."""
+    ordered, count = F.sort_array(numbers), F.size(numbers)
+    low, high = (F.get(ordered, F.shiftright(index, 1)) for index in (count - 1, count))
+    return low / 2 + high / 2
+
+
+def most_frequent(items: Column) -> Column:
+    """The item of a short array that occurs most often, the smallest on a tie; null if empty."""
+    ranked = F.transform(
+        items, lambda item: F.struct(F.size(F.array_remove(items, item)), item.alias("item"))
+    )
+    return F.array_min(ranked)["item"]

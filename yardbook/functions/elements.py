@@ -47,7 +47,7 @@ def child_text(cell: Column, tag: str, css_class: str | None = None) -> Column:
 
 
 def cells(row: Column) -> Column:
-    """A row's cells one by one, each with ``tag``, ``attrs``, ``colspan``, ``children``, ``text``."""
+    """A row's cells one by one, each with its run's markup and its own ``text``."""
 
     def unpack(run: Column) -> Column:
         shared = [run[field].alias(field) for field in ("tag", "attrs", "colspan", "children")]

@@ -80,11 +80,10 @@ def _pad_and_label(grid: Column) -> Column:
 
     levels = F.transform(F.slice(grid["rows"], 1, level_count), level)
     labels = F.when(level_count > 0, number_repeats(flatten_levels(levels), dotted=True))
+    labels = labels.otherwise(columns.cast("array<string>"))
     data_rows = skip(grid["rows"], level_count)
-    return F.struct(
-        labels.otherwise(columns.cast("array<string>")).alias("labels"),
-        F.transform(data_rows, lambda row: F.transform(cleaned(row), missing_to_null)).alias("rows"),
-    )
+    values = F.transform(data_rows, lambda row: F.transform(cleaned(row), missing_to_null))
+    return F.struct(labels.alias("labels"), values.alias("rows"))
 
 
 def column_types(labels: Column, rows: Column) -> Column:

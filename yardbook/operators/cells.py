@@ -16,9 +16,10 @@ def unnest(rows: DataFrame, array: str, number: str, item: str) -> DataFrame:
 
 
 def typed_rows(tables: DataFrame, *keep: str) -> DataFrame:
-    """From tables as ``labels`` and ``rows`` to ``row_no`` and ``cells``, with the table's ``types``."""
+    """Unnest tables of ``labels`` and ``rows`` to ``row_no`` and ``cells``, adding ``types``."""
     types = evaluate_once(column_types(F.col("labels"), F.col("rows")))
-    return unnest(tables.select(*keep, "labels", "rows", types.alias("types")), "rows", "row_no", "cells")
+    typed = tables.select(*keep, "labels", "rows", types.alias("types"))
+    return unnest(typed, "rows", "row_no", "cells")
 
 
 def typed_cells(rows: DataFrame, *keep: str) -> DataFrame:

@@ -20,10 +20,11 @@ def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
     component analysis", ICDE 2020). Graphs that fit are then finished in one task each.
     """
     limit = max_group_rows(edges.sparkSession)
+    ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
     merges = []
     for seed in count():
-        ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
-        edges = materialize(edges.where(F.col("left") != F.col("right")).select(*keys, *ends).distinct())
+        between_nodes = edges.where(F.col("left") != F.col("right"))
+        edges = materialize(between_nodes.select(*keys, *ends).distinct())
         if edges.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
             break
         merges.append(materialize(_favourite_neighbours(edges, keys, seed)))
@@ -36,7 +37,9 @@ def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _favourite_neighbours(edges: DataFrame, keys: list[str], seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in ("left", "right")]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in ("left", "right")
+    ]
     ends = edges.withColumn("node", F.explode(F.array("left", "right")))
     return ends.groupBy(*keys, "node").agg(F.min(F.least(*ranked))["to"].alias("component"))
 

@@ -33,10 +33,9 @@ def similar_pairs(
     a true pair are just as close. A bucket that stays crowded is shared out among tasks.
     """
     bucket = [*keys, "bucket"]
-    probes, index = (
-        rows.select(*keys, F.col(text).alias(side), F.col(text).alias("rest"), F.lit(0).alias("bucket"))
-        for side, rows in (("left", left), ("right", right))
-    )
+    uncut = [F.col(text).alias("rest"), F.lit(0).alias("bucket")]
+    probes = left.select(*keys, F.col(text).alias("left"), *uncut)
+    index = right.select(*keys, F.col(text).alias("right"), *uncut)
     candidates = []
     for _ in range(1 + _REFINEMENTS):
         probes = _segments(probes, max_edits, _displacements(max_edits))
@@ -53,8 +52,8 @@ def similar_pairs(
         to_each_share = count_off(probes, F.col("shares"), "share")
         candidates.append(to_each_share.join(shared_out, [*bucket, "share"]))
     edits = F.levenshtein("left", "right", max_edits).alias("edits")
-    compared = reduce(DataFrame.union, (c.select(*keys, "left", "right", edits) for c in candidates))
-    return compared.where(F.col("edits") >= 0).distinct()
+    pairs = reduce(DataFrame.union, (met.select(*keys, "left", "right") for met in candidates))
+    return pairs.select("*", edits).where(F.col("edits") >= 0).distinct()
 
 
 def _displacements(max_edits: int) -> list[tuple[int, int, int]]:
@@ -82,8 +81,9 @@ def _segments(texts: DataFrame, max_edits: int, cuts: list[tuple[int, int, int]]
         return F.floor(number * indexed_length / (max_edits + 1)).cast("int") + F.col("shift")
 
     start, end = F.col("start"), F.col("end")
+    segment = F.substr(rest, start + 1, end - start)
     moved = {
-        "bucket": F.xxhash64("bucket", indexed_length, part, F.substr(rest, start + 1, end - start)),
+        "bucket": F.xxhash64("bucket", indexed_length, part, segment),
         "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
     }
     return (

@@ -45,7 +45,9 @@ def find_elements(html: Column, selectors: Column | list[str], with_rows: bool =
     def extract(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         tags, compiled, chunks = TagCache(), cache(_Selector), [pa.array([], arrow_type)]
         for at in range(0, len(texts), _PAGES_PER_CHUNK):
-            pages = zip(*(column.slice(at, _PAGES_PER_CHUNK).to_pylist() for column in (texts, wanted)))
+            pages = zip(
+                *(column.slice(at, _PAGES_PER_CHUNK).to_pylist() for column in (texts, wanted))
+            )
             found = [
                 _find(Page(text, tags), map(compiled, css), with_rows) if text and css else []
                 for text, css in pages
@@ -68,8 +70,12 @@ class _Selector:
             raise ValueError(f"Unsupported selector: {text!r}")
 
     def select(self, page: Page) -> Iterator[Element]:
-        names, candidates, ancestors = set(self._names), page.elements[1:], []
-        for element in candidates if "" in names else [e for e in candidates if e.tag.name in names]:
+        names, candidates = set(self._names), page.elements[1:]
+        if "" not in names:
+            candidates = [element for element in candidates if element.tag.name in names]
+        # The enclosing elements that have matched the leading steps, outermost first.
+        ancestors: list[Element] = []
+        for element in candidates:
             while ancestors and ancestors[-1].stop <= element.number:
                 ancestors.pop()
             if self._fits(element.tag, len(ancestors)):

@@ -113,7 +113,9 @@ def _cut_space(
         points = materialize(in_boxes.withColumns(descended).select(*points.columns))
 
 
-def _search(probes: DataFrame, points: DataFrame, dims: list[str], family: str, k: int) -> DataFrame:
+def _search(
+    probes: DataFrame, points: DataFrame, dims: list[str], family: str, k: int
+) -> DataFrame:
     """Add what each probe ``found`` in its ``box``, and tighten its ``reach`` accordingly."""
     shares = probes.groupBy("box").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("shares"))
     share = F.pmod(F.xxhash64(*dims, family), F.col("shares")).alias("share")

@@ -70,8 +70,8 @@ def in_order(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Ord
     in_small, in_large = (join_summary(rows, large, keys, how) for how in ("anti", "semi"))
     ranges = max(large_rows // (10 * limit), rows.sparkSession.sparkContext.defaultParallelism)
     numbered = _number_by_ranges(in_large, keys, order, ranges)
-    block_rows = max(limit // 10, 1)
-    return OrderedGroups(in_small.withColumn("place", place).unionByName(numbered), keys, block_rows)
+    rows = in_small.withColumn("place", place).unionByName(numbered)
+    return OrderedGroups(rows, keys, block_rows=max(limit // 10, 1))
 
 
 def _number_by_ranges(rows: DataFrame, keys: list[str], order: list, ranges: int) -> DataFrame:
@@ -120,6 +120,11 @@ def runs(
     )
 
 
+def same_value(name: str) -> Callable[[Column], Column]:
+    """For :func:`runs`: a run lasts while this column does not change."""
+    return lambda previous: previous[name] == F.col(name)
+
+
 def rank_by_score(rows: DataFrame, keys: list[str], score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a higher ``score``, which is never null."""
     rows = materialize(rows)

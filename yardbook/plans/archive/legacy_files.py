@@ -26,7 +26,9 @@ FILE = ["file_id", "site", *LEAGUE_WEEK]
 def _name_context(site: Site) -> Column:
     pattern = template_pattern(site.file_name, season="[0-9]{4}", week="[0-9]{1,2}")
     season, week = (F.regexp_extract("file_name", pattern, n).try_cast("int") for n in (1, 2))
-    context = F.struct(F.lit(site.name).alias("site"), season.alias("season"), week.alias("week_no"))
+    context = F.struct(
+        F.lit(site.name).alias("site"), season.alias("season"), week.alias("week_no")
+    )
     return F.when(F.col("file_name").rlike(pattern), context)
 
 
@@ -78,7 +80,9 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
         *origin, F.lit("field_count").alias("fault"), F.col("record").alias("text"), "record_no"
     )
     strays = with_context(files).where(F.col("site").isNull())
-    strays = strays.select(*origin, F.lit("file_name").alias("fault"), F.col("csv_text").alias("text"))
+    strays = strays.select(
+        *origin, F.lit("file_name").alias("fault"), F.col("csv_text").alias("text")
+    )
     rejected = malformed.unionByName(strays, allowMissingColumns=True)
     imported, _ = run_together(
         spark,
@@ -90,7 +94,9 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def legacy_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out one typed schema per site, with its labels in the order they first appeared."""
-    rows = F.filter(F.transform("records", split_fields), lambda row: F.size(row) == F.size("header"))
+    rows = F.filter(
+        F.transform("records", split_fields), lambda row: F.size(row) == F.size("header")
+    )
 
     def profile(label: Column, at: Column) -> Column:
         values = F.filter(F.transform("rows", lambda row: row[at]), _is_value)
@@ -104,11 +110,12 @@ def legacy_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     profiled = files.withColumn("rows", evaluate_once(rows)).select(
         *FILE, F.transform("header", profile).alias("columns")
     )
+    archive_order = F.struct("season", "week_no", "league_id", "file_id", "col_no")
     labels = (
         unnest(profiled, "columns", "col_no", "column")
         .groupBy("site", "column.label")
         .agg(
-            F.min(F.struct("season", "week_no", "league_id", "file_id", "col_no")).alias("first_seen"),
+            F.min(archive_order).alias("first_seen"),
             F.count_if("column.is_first").alias("file_count"),
             F.sum(F.size("column.widths")).alias("value_count"),
             type_name(F.zeroifnull(F.max(F.array_max("column.widths")))).alias("column_type"),

@@ -1,4 +1,4 @@
-"""What the fetches themselves reveal: when content changed, and what was filed in the wrong place."""
+"""What the fetches themselves reveal: what is stored, when it changed, and what was misfiled."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from yardbook.functions.seasons import season_type
 from yardbook.functions.urls import url_parameter
 from yardbook.keys import FETCH_ORDER, PAGE, SITE_WEEK
-from yardbook.operators.ordered import runs
+from yardbook.operators.ordered import runs, same_value
 from yardbook.sources.tables import read_table
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of each site's week: its pages and fetches, and the bytes that are out of date."""
     size = F.octet_length("html").alias("size")
-    fetches = read_table(spark, data_dir, "stored_pages").select(*PAGE, *FETCH_ORDER, size).distinct()
+    stored = read_table(spark, data_dir, "stored_pages")
+    fetches = stored.select(*PAGE, *FETCH_ORDER, size).distinct()
     successful = F.when(F.col("size").isNotNull(), F.struct(*FETCH_ORDER, "size"))
     pages = fetches.groupBy(*PAGE).agg(
         F.count("*").alias("fetches"),
@@ -35,13 +36,10 @@ def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each URL's version history, across weeks, to see when a site really changed a page."""
     fetches = read_table(spark, data_dir, "stored_pages").where(F.col("html").isNotNull())
     digest = F.unhex(F.sha2("html", 256)).alias("digest")
-    digests = fetches.select("league_id", "url", *FETCH_ORDER, digest).distinct()
-    versions = runs(
-        digests, ["league_id", "url"], FETCH_ORDER, lambda before: before["digest"] == F.col("digest")
-    )
-    return versions.select(
-        "league_id",
-        "url",
+    address = ["league_id", "url"]
+    digests = fetches.select(*address, *FETCH_ORDER, digest).distinct()
+    return runs(digests, address, FETCH_ORDER, same_value("digest")).select(
+        *address,
         F.col("run_no").cast("int").alias("version_no"),
         F.col("first.page_id").alias("first_page_id"),
         F.col("first.fetched_at").alias("valid_from"),

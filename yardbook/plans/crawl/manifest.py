@@ -42,7 +42,7 @@ def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each requested week's stored, failed and missing pages, and list those to fetch again."""
+    """Count each requested week's stored, failed and missing pages, and list those to refetch."""
     fetched = read_table(spark, data_dir, "stored_pages").groupBy(*PAGE).agg(
         F.when(F.count("html") > 0, "present").otherwise("failed").alias("state"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -53,7 +53,10 @@ def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_table(pages.where(state != "present"), out_dir or new_folder(spark, "refetch"))
     return pages.groupBy(*SITE_WEEK).agg(
         F.count("*").alias("expected_pages"),
-        *(F.count_if(state == name).alias(f"{name}_pages") for name in ("present", "failed", "missing")),
+        *(
+            F.count_if(state == name).alias(f"{name}_pages")
+            for name in ("present", "failed", "missing")
+        ),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )
 
@@ -66,9 +69,8 @@ def page_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_pages(fetches.withColumn("html", html)).where(F.col("pos_code").isNotNull())
     titles = find_elements(F.col("html"), [paged.TITLE], with_rows=False)
     total = paged.list_total(F.get("titles", 0)["text"]).alias("total")
-    pages = materialize(
-        use_all_cores(current).withColumn("titles", titles).select(*paged.LIST, "url", "page_id", total)
-    )
+    titled = use_all_cores(current).withColumn("titles", titles)
+    pages = materialize(titled.select(*paged.LIST, "url", "page_id", total))
     stored = pages.groupBy(*paged.LIST, paged.page_offset().alias("page_offset")).agg(
         F.max("page_id").alias("page_id")
     )
@@ -94,7 +96,8 @@ def output_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     # At most a regular week and a playoff week share a name.
-    return named.withColumn("clashes", F.count("*").over(Window.partitionBy("league_id", "file_name")) > 1)
+    sharing = F.count("*").over(Window.partitionBy("league_id", "file_name"))
+    return named.withColumn("clashes", sharing > 1)
 
 
 JOBS = [page_manifest, crawl_coverage, page_offsets, output_file_names]

@@ -46,9 +46,12 @@ class PageStore:
         """Take in one batch. Readers see all of it or none."""
         ids = materialize(fetches.select(*self._fetch_ids.key).distinct())
         self._fetch_ids.replace(ids)
-        counts = self._fetch_ids.lookup(ids, PAGE).groupBy(*PAGE).agg(F.count("*").alias("fetch_count"))
+        per_page = self._fetch_ids.lookup(ids, PAGE).groupBy(*PAGE)
+        counts = per_page.agg(F.count("*").alias("fetch_count"))
         # Without a time a failed fetch sorts below every successful one.
         succeeded = F.col("html").isNotNull()
-        offered = fetches.withColumns({name: F.when(succeeded, F.col(name)) for name in FETCH_ORDER})
+        offered = fetches.withColumns(
+            {name: F.when(succeeded, F.col(name)) for name in FETCH_ORDER}
+        )
         known = self.pages.lookup(ids).drop("fetch_count").unionByName(offered)
         self.pages.replace(latest(known, PAGE, FETCH_ORDER).join(counts, PAGE))

@@ -1,4 +1,4 @@
-"""Forecasts against results. Only what a site said before any result of the week was known counts."""
+"""Forecasts against results. Sites are judged on what they said before any result was known."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,19 +7,20 @@ from yardbook.functions.scoring import SKILL_POSITIONS, at_skill_position
 from yardbook.keys import LEAGUE_WEEK, PLAYER_WEEK
 from yardbook.operators.joins import join_summary
 from yardbook.operators.regression import LinearModel, moments_by_group
-from yardbook.plans.forecasts.usable import FORECAST, PROJECTION_SITES, latest_forecasts, read_usable
-from yardbook.plans.results.final_rows import final_player_rows, latest_season, read_box_rows
-from yardbook.sources.clubs import read_clubs
+from yardbook.plans.forecasts.usable import (
+    FORECAST,
+    PROJECTION_SITES,
+    latest_forecasts,
+    points_of,
+    read_with_results,
+)
+from yardbook.plans.results.final_rows import final_player_rows, latest_season
 
 BAND_WIDTH = 5
 # The quantiles' ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
 
-def _read_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_usable(spark, data_dir), read_box_rows(spark, data_dir, read_clubs(spark, data_dir))
-
-
 def outcomes(box_rows: DataFrame) -> DataFrame:
     """``player_id``, ``pos`` and ``points`` of the player weeks that exactly one final row fits."""
     line = ["player_id", "pos", "points"]
@@ -33,7 +34,7 @@ def outcomes(box_rows: DataFrame) -> DataFrame:
 
 
 def pregame(usable_rows: DataFrame, box_rows: DataFrame) -> DataFrame:
-    """Each site's last forecast before ``results_at``, when its league week's first box score came."""
+    """Each site's last forecast before ``results_at``, its league week's first box score."""
     known = box_rows.groupBy(*LEAGUE_WEEK).agg(F.min("scraped_at").alias("results_at"))
     rows = join_summary(usable_rows, known, LEAGUE_WEEK)
     return latest_forecasts(rows.where(F.col("scraped_at") < F.col("results_at")), "results_at")
@@ -41,14 +42,16 @@ def pregame(usable_rows: DataFrame, box_rows: DataFrame) -> DataFrame:
 
 def pregame_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each pregame forecast with the points scored, if the player is beyond doubt."""
-    usable_rows, box_rows = _read_both(spark, data_dir)
+    usable_rows, box_rows = read_with_results(spark, data_dir)
     paired = pregame(usable_rows, box_rows).join(outcomes(box_rows), PLAYER_WEEK, "left")
-    return paired.select(*FORECAST, "row_id", "scraped_at", "results_at", "fpt", "player_id", "points")
+    return paired.select(
+        *FORECAST, "row_id", "scraped_at", "results_at", "fpt", "player_id", "points"
+    )
 
 
 def site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each site's pregame forecasts by season and position, and over ``ALL`` positions."""
-    usable_rows, box_rows = _read_both(spark, data_dir)
+    """Score each site's pregame forecasts by season and position, and over ALL positions."""
+    usable_rows, box_rows = read_with_results(spark, data_dir)
     groups = F.array(F.when(at_skill_position(), F.col("pos")).otherwise("OTHER"), F.lit("ALL"))
     error = F.col("fpt") - F.col("points")
     return (
@@ -68,7 +71,7 @@ def site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outcome_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the floor, median and ceiling of actual points for each level of latest forecast."""
-    usable_rows, box_rows = _read_both(spark, data_dir)
+    usable_rows, box_rows = read_with_results(spark, data_dir)
     band = (F.floor(F.col("fpt") / BAND_WIDTH) * BAND_WIDTH).alias("fpt_band")
     quantiles = F.percentile_approx("points", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
@@ -84,12 +87,11 @@ def approx_outcome_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_site_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn per position how to blend the four sites, and test that on the latest season."""
-    usable_rows, box_rows = _read_both(spark, data_dir)
-    by_site = [F.max(F.when(F.col("site") == s, F.col("fpt"))).alias(s) for s in PROJECTION_SITES]
+    usable_rows, box_rows = read_with_results(spark, data_dir)
     examples = (
         pregame(usable_rows, box_rows)
         .groupBy(*PLAYER_WEEK)
-        .agg(*by_site)
+        .agg(*(points_of(site).alias(site) for site in PROJECTION_SITES))
         .dropna(subset=PROJECTION_SITES)
         .join(outcomes(box_rows).where(at_skill_position()), PLAYER_WEEK)
         .withColumn("is_test", F.col("season") == F.lit(latest_season(box_rows)))
@@ -105,7 +107,9 @@ def learned_site_blend(spark: SparkSession, data_dir: str) -> DataFrame:
             blends.append((pos, *counts, blend.intercept, *blend.weights, *errors))
     doubles = ["intercept", *(f"w_{site}" for site in PROJECTION_SITES), "blend_rmse", "mean_rmse"]
     schema = "pos string, train_count bigint, test_count bigint"
-    return spark.createDataFrame(blends, ", ".join([schema, *(f"{name} double" for name in doubles)]))
+    return spark.createDataFrame(
+        blends, ", ".join([schema, *(f"{name} double" for name in doubles)])
+    )
 
 
 JOBS = [pregame_forecasts, site_accuracy, approx_outcome_ranges, learned_site_blend]

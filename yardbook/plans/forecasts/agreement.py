@@ -33,7 +33,7 @@ def _site_pairs(usable_rows: DataFrame) -> DataFrame:
 
 
 def site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely each pair of sites agrees on points, and how far their coverage overlaps."""
+    """Measure how closely each pair of sites agrees on points, and on whom they cover."""
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     pairs = _site_pairs(read_usable(spark, data_dir)).groupBy("season", "site_a", "site_b").agg(
@@ -51,7 +51,14 @@ def site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         only = F.col("covered") - F.col("common_count")
         compared = compared.withColumn(f"only_{side}", only).drop("covered")
     return compared.select(
-        "season", "site_a", "site_b", "common_count", "only_a", "only_b", "mean_abs_gap", "correlation"
+        "season",
+        "site_a",
+        "site_b",
+        "common_count",
+        "only_a",
+        "only_b",
+        "mean_abs_gap",
+        "correlation",
     )
 
 
@@ -90,7 +97,9 @@ def _weigh_sites(gaps: pd.DataFrame) -> pd.DataFrame:
         mse = to_mean.sum(axis=0, where=weeks > 0) / counts
         weight = 1 / (mse + 1) / (1 / (mse + 1)).sum()
     season = gaps["season"].iloc[0]
-    return pd.DataFrame(dict(season=season, site=sites, forecast_count=counts, mse=mse, weight=weight))
+    return pd.DataFrame(
+        dict(season=season, site=sites, forecast_count=counts, mse=mse, weight=weight)
+    )
 
 
 def site_scoring_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""One view of each player week from all sites. A site weighs the same however often it was scraped."""
+"""One view of each player week. Every site weighs the same, however often it was scraped."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yardbook.functions.arrays import median, most_frequent
 from yardbook.functions.scoring import at_skill_position
 from yardbook.keys import LEAGUE_WEEK, PLAYER_WEEK
 from yardbook.operators.tiers import assign_tiers
@@ -10,6 +11,7 @@ from yardbook.plans.forecasts.usable import (
     PROJECTED,
     PROJECTION_SITES,
     latest_forecasts,
+    points_of,
     read_usable,
 )
 
@@ -19,7 +21,8 @@ TIER_COUNT = 5
 
 
 def _majority_position() -> Column:
-    return F.mode("pos", deterministic=True).alias("pos")
+    # With one value per site, a short list is much cheaper than a counting aggregate.
+    return most_frequent(F.collect_list("pos")).alias("pos")
 
 
 def consensus_projections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +33,10 @@ def consensus_projections(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").cast("int").alias("site_count"),
         *(F.avg(stat).alias(stat) for stat in PROJECTED),
         F.avg("fpt").alias("fpt_mean"),
-        F.median("fpt").alias("fpt_median"),
+        median(F.collect_list("fpt")).alias("fpt_median"),
         F.min("fpt").alias("fpt_min"),
         F.max("fpt").alias("fpt_max"),
-        *(F.max(F.when(F.col("site") == s, F.col("fpt"))).alias(f"fpt_{s}") for s in PROJECTION_SITES),
+        *(points_of(site).alias(f"fpt_{site}") for site in PROJECTION_SITES),
     )
 
 
@@ -62,7 +65,7 @@ def weekly_position_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster each league week's players at a position into five tiers of similar consensus points."""
+    """Cluster each league week's players at a position into five tiers by consensus points."""
     players = consensus_points(read_usable(spark, data_dir)).drop("site_count")
     tiered = assign_tiers(players, POSITION_WEEK, "fpt", TIER_COUNT)
     return tiered.select(*POSITION_WEEK, "name_key", "club", "fpt", "tier", "tier_mean")

@@ -6,46 +6,50 @@ from pyspark.sql import functions as F
 from yardbook.operators.components import connected_components
 from yardbook.operators.edit_distance import similar_pairs
 from yardbook.operators.joins import join_summary
-from yardbook.plans.forecasts.usable import read_usable
-from yardbook.plans.results.final_rows import final_player_rows, read_box_rows
+from yardbook.plans.forecasts.usable import read_usable, read_with_results
+from yardbook.plans.results.final_rows import final_player_rows
 from yardbook.runtime import materialize
-from yardbook.sources.clubs import read_clubs
 
 SQUAD = ["league_id", "season", "club"]
 MATCH_EDITS = 3
 CLUSTER_EDITS = 2
 
 
-def _read_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    box_rows = read_box_rows(spark, data_dir, read_clubs(spark, data_dir))
+def _named_players(box_rows: DataFrame) -> DataFrame:
     return final_player_rows(box_rows, "name_key", "club").dropna(subset=["name_key", "club"])
 
 
 def player_id_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give projected names the player ids of the box scores, marking namesakes and misses."""
+    usable_rows, box_rows = read_with_results(spark, data_dir)
     name = ["league_id", "season", "name_key", "club"]
-    names = read_usable(spark, data_dir).groupBy("site", *name)
-    names = names.agg(F.count_distinct("week_no").cast("int").alias("forecast_weeks"))
-    players = _read_players(spark, data_dir).select(*name, "player_id").distinct().groupBy(*name)
-    players = players.agg(F.count("*").alias("ids"), F.min("player_id").alias("player_id"))
+    weeks = F.count_distinct("week_no").cast("int").alias("forecast_weeks")
+    projected = usable_rows.groupBy("site", *name).agg(weeks)
+    players = (
+        _named_players(box_rows)
+        .groupBy(*name)
+        .agg(F.count_distinct("player_id").alias("ids"), F.min("player_id").alias("player_id"))
+    )
     ids = F.zeroifnull("ids").cast("int")
-    return names.join(players, name, "left").select(
-        *names.columns,
+    status = F.when(ids == 0, "unmatched").when(ids == 1, "matched").otherwise("ambiguous")
+    return projected.join(players, name, "left").select(
+        *projected.columns,
         ids.alias("candidate_count"),
-        F.when(ids == 0, "unmatched").when(ids == 1, "matched").otherwise("ambiguous").alias("status"),
+        status.alias("status"),
         F.when(ids == 1, F.col("player_id")).alias("player_id"),
     )
 
 
 def fuzzy_player_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the likely player for projected names that typos, accents or suffixes keep from matching.
+    """Find the likely player for names that typos, accents or suffixes keep from matching.
 
     That is the team-mate whose name is the fewest edits away, up to three.
     """
+    usable_rows, box_rows = read_with_results(spark, data_dir)
     name = [*SQUAD, "name_key"]
-    players = _read_players(spark, data_dir).groupBy(*name).agg(F.min("player_id").alias("player_id"))
-    players = materialize(players)
-    projected = read_usable(spark, data_dir).select(*name).distinct()
+    namesakes = _named_players(box_rows).groupBy(*name)
+    players = materialize(namesakes.agg(F.min("player_id").alias("player_id")))
+    projected = usable_rows.select(*name).distinct()
     unmatched = materialize(projected.join(players, name, "anti"))
     closest = F.min(F.struct("edits", F.col("right").alias("matched_key"))).alias("closest")
     best = (
@@ -66,7 +70,8 @@ def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = materialize(rows.agg(F.count_distinct("row_id").alias("row_count")))
     links = similar_pairs(spellings, spellings, club, "name_key", CLUSTER_EDITS)
     components = connected_components(links.where(F.col("left") < F.col("right")), club)
-    labelled = spellings.join(components.withColumnRenamed("node", "name_key"), [*club, "name_key"], "left")
+    labels = components.withColumnRenamed("node", "name_key")
+    labelled = spellings.join(labels, [*club, "name_key"], "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "name_key")))
     clusters = labelled.groupBy(*club, "component").agg(
         F.min(F.struct(-F.col("row_count"), "name_key"))["name_key"].alias("canonical_key"),

@@ -22,24 +22,16 @@ def _opponent(clubs: Clubs) -> Column:
 
 def team_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve each forecast's team and opponent to clubs, and quarantine rows of unknown teams."""
+    out_dir = out_dir or new_folder(spark, "teams")
     clubs = read_clubs(spark, data_dir)
     rows = read_table(spark, data_dir, "forecast_rows")
     team, club = F.col("team"), clubs.of(F.col("team"))
     unknown = team.isNotNull() & club.isNull()
-    write_table(rows.where(unknown).distinct(), f"{out_dir or new_folder(spark, 'teams')}/quarantine")
-    return (
-        rows.select("row_id", "site", "team", "opp")
-        .distinct()
-        .select(
-            "row_id",
-            "site",
-            "team",
-            club.alias("club"),
-            "opp",
-            _opponent(clubs).alias("opp_club"),
-            F.when(team.isNull(), "missing").when(unknown, "unknown").otherwise("ok").alias("status"),
-        )
-    )
+    write_table(rows.where(unknown).distinct(), f"{out_dir}/quarantine")
+    status = F.when(team.isNull(), "missing").when(unknown, "unknown").otherwise("ok")
+    codes = rows.select("row_id", "site", "team", "opp").distinct()
+    resolved = codes.withColumns({"club": club, "opp_club": _opponent(clubs), "status": status})
+    return resolved.select("row_id", "site", "team", "club", "opp", "opp_club", "status")
 
 
 def forecast_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +52,15 @@ def forecast_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return alike.groupBy("site", "season").agg(
         F.sum("copies").alias("input_rows"),
         F.sum(F.col("copies") - F.col("rows")).alias("repeated_rows"),
-        *(F.sum(F.when(test, F.col("rows")).otherwise(0)).alias(name) for name, test in counted.items()),
+        *(
+            F.sum(F.when(test, F.col("rows")).otherwise(0)).alias(name)
+            for name, test in counted.items()
+        ),
     )
 
 
 def approx_player_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the players and player weeks that each site covers per season, and ``ALL`` together."""
+    """Estimate the players and player weeks covered per season, by each site and by ALL."""
     counted = {"players": ["league_id", "name_key", "club"], "player_weeks": PLAYER_WEEK}
     sketches = read_usable(spark, data_dir).groupBy("site", "season").agg(
         F.count("*").alias("row_count"),
@@ -90,7 +85,8 @@ def scrape_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     clubs = read_clubs(spark, data_dir)
     scrape = ["site", *LEAGUE_WEEK, "scraped_at"]
     sides = [clubs.of(F.col("team")).alias("club"), _opponent(clubs).alias("opponent")]
-    claimed = read_table(spark, data_dir, "forecast_rows").select(*scrape, *sides).dropna().distinct()
+    rows = read_table(spark, data_dir, "forecast_rows")
+    claimed = rows.select(*scrape, *sides).dropna().distinct()
     # However many games a club has in a week, its opponents are among the few clubs there are.
     played = matchups(read_box_rows(spark, data_dir, clubs)).groupBy(*LEAGUE_WEEK, "club")
     played = played.agg(F.collect_set("opponent").alias("met"))

@@ -31,7 +31,10 @@ def moves(observed: DataFrame) -> DataFrame:
     """The observations that differ from the one scraped before them by three points or more."""
 
     def previous(series: WindowSpec) -> dict[str, Column]:
-        return {"previous_at": F.lag("scraped_at").over(series), "old_fpt": F.lag("fpt").over(series)}
+        return {
+            "previous_at": F.lag("scraped_at").over(series),
+            "old_fpt": F.lag("fpt").over(series),
+        }
 
     pairs = in_order(observed, FORECAST, ["scraped_at"]).with_nearby(1, previous).rows
     change = F.round(F.col("fpt") - F.col("old_fpt"), 2)

@@ -1,11 +1,12 @@
 """The forecast rows that can be compared across sites, and the latest of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import name_key
 from yardbook.keys import PLAYER_WEEK, SCRAPE_ORDER
 from yardbook.operators.latest import latest
+from yardbook.plans.results.final_rows import read_box_rows
 from yardbook.sources.clubs import Clubs, read_clubs
 from yardbook.sources.tables import read_table
 
@@ -16,7 +17,9 @@ FORECAST = ["site", *PLAYER_WEEK]
 
 def identify(forecast_rows: DataFrame, clubs: Clubs) -> DataFrame:
     """Add ``name_key`` and ``club``, which even out how the sites spell names and teams."""
-    who = F.struct(name_key(F.col("player_name")).alias("name_key"), clubs.of(F.col("team")).alias("club"))
+    who = F.struct(
+        name_key(F.col("player_name")).alias("name_key"), clubs.of(F.col("team")).alias("club")
+    )
     # A generator, so that the filters that follow do not compute both again.
     return forecast_rows.select("*", F.inline(F.array(who)))
 
@@ -28,12 +31,25 @@ def usable(identified: DataFrame) -> DataFrame:
 
 def read_usable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the forecast_rows table."""
-    return usable(identify(read_table(spark, data_dir, "forecast_rows"), read_clubs(spark, data_dir)))
+    rows = read_table(spark, data_dir, "forecast_rows")
+    return usable(identify(rows, read_clubs(spark, data_dir)))
+
+
+def read_with_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The usable forecast rows and the box-score rows, with names and clubs made comparable."""
+    rows, clubs = read_table(spark, data_dir, "forecast_rows"), read_clubs(spark, data_dir)
+    return usable(identify(rows, clubs)), read_box_rows(spark, data_dir, clubs)
+
+
+def points_of(site: str) -> Column:
+    """An aggregate over a player week's latest forecasts: this site's ``fpt``, or null."""
+    return F.max(F.when(F.col("site") == site, F.col("fpt")))
 
 
 def latest_forecasts(usable_rows: DataFrame, *columns: str) -> DataFrame:
     """Each site's newest row per player week, with ``fpt`` and these further ``columns``."""
-    return latest(usable_rows.select(*FORECAST, *SCRAPE_ORDER, "fpt", *columns), FORECAST, SCRAPE_ORDER)
+    rows = usable_rows.select(*FORECAST, *SCRAPE_ORDER, "fpt", *columns)
+    return latest(rows, FORECAST, SCRAPE_ORDER)
 
 
 def observations(usable_rows: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from yardbook.functions.seasons import saved_week
 from yardbook.functions.text import clean_text, name_key
 from yardbook.keys import LEAGUE_WEEK, PLAYER_WEEK
-from yardbook.plans.pages.publishing import SiteJob, box_job, bypos_job, fixed_layout_jobs, readers_of
+from yardbook.plans.pages.publishing import (
+    SiteJob,
+    box_job,
+    bypos_job,
+    fixed_layout_jobs,
+    readers_of,
+)
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import materialize, new_folder, run_together
 from yardbook.sites import sheets
@@ -46,7 +52,9 @@ def _long_form(checked: DataFrame, job: SiteJob, clubs: Clubs) -> DataFrame:
     return stats.where(F.col("stat_value").isNotNull()).withColumn("stat", F.get(names, "stat"))
 
 
-def unified_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def unified_projections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stack the three fixed-layout sites in one long table with common statistic and club names."""
     out_dir = out_dir or new_folder(spark, "unified")
     jobs, clubs = fixed_layout_jobs(read_layouts(spark, data_dir)), read_clubs(spark, data_dir)

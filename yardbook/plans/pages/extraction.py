@@ -82,7 +82,9 @@ def extract_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     content = F.col("table").dropFields("element_no", "nested_count", "selectors", "text")
     stored = write_table(_read_tables(spark, data_dir).withColumn("table", content), out_dir)
     table = F.col("table")
-    rows = _unnest_rows(stored, readings.body_rows(table), readings.raw_labels(table).alias("labels"))
+    rows = _unnest_rows(
+        stored, readings.body_rows(table), readings.raw_labels(table).alias("labels")
+    )
     spanned = F.transform(
         E.cells(F.col("row")),
         lambda cell: F.array_repeat(cell.dropFields("attrs", "children"), cell["colspan"]),

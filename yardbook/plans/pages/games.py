@@ -92,12 +92,16 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("rows", lambda row, at: F.array_position(row_labels, row[0]) == at + 1)
 
     labelled = bind(F.transform("rows", lambda row: row[0]), first_of_each)
-    sides = F.arrays_zip(skip(F.col("labels"), 1).alias("team"), skip(F.col("row"), 1).alias("value"))
+    sides = F.arrays_zip(
+        skip(F.col("labels"), 1).alias("team"), skip(F.col("row"), 1).alias("value")
+    )
     values = (
         tables.where(F.size("labels") == 3)
         .withColumn("row", F.explode(labelled))
         .select(*GAME, "page_id", F.col("row")[0].alias("stat_label"), F.inline(sides))
-        .select(*GAME, "page_id", "team", "stat_label", split_packed(F.col("value")).alias("pieces"))
+        .select(
+            *GAME, "page_id", "team", "stat_label", split_packed(F.col("value")).alias("pieces")
+        )
     )
     pieces = unnest(values, "pieces", "piece_no", "piece_text")
     return pieces.withColumn("piece_value", to_integer(F.col("piece_text")))

@@ -47,7 +47,9 @@ class Backfill:
         quarantine(checked, self._out_dir)
         added = {"saved_week": saved_week(), "run_no": F.lit(run_no)}
         weeks = checked.select(*CRAWL_WEEK).distinct()
-        self.rows.replace(self._job.weekly_rows(checked).withColumns(added), weeks.withColumns(added))
+        self.rows.replace(
+            self._job.weekly_rows(checked).withColumns(added), weeks.withColumns(added)
+        )
 
 
 class PageRefresher:
@@ -62,8 +64,12 @@ class PageRefresher:
             raise ValueError("Only fixed-layout sites whose pages stand alone can be refreshed.")
         self._job, self._out_dir = job, out_dir
         key, schema = [*CRAWL_WEEK, "url"], f"{CRAWL_WEEK_SCHEMA}, url string, page_id bigint"
-        self.rows = KeyedTable(spark, f"{out_dir}/rows", f"{schema}, row_no int, {job.table.schema}", key)
-        self._loaded = KeyedTable(spark, f"{out_dir}/loaded", f"{schema}, fetched_at timestamp", key)
+        self.rows = KeyedTable(
+            spark, f"{out_dir}/rows", f"{schema}, row_no int, {job.table.schema}", key
+        )
+        self._loaded = KeyedTable(
+            spark, f"{out_dir}/loaded", f"{schema}, fetched_at timestamp", key
+        )
 
     def refresh(self, new_fetches: DataFrame) -> DataFrame:
         """Take in a batch of fetches and return the league weeks that it changed."""

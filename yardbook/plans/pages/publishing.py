@@ -159,12 +159,16 @@ def run_requests(
     return (
         requested.join(week_verdicts(checked), SITE_WEEK, "left")
         .join(counts, SITE_WEEK, "left")
-        .select(*SITE_WEEK, status.alias("status"), F.col("count").alias("row_count"), "faulty_pages")
+        .select(
+            *SITE_WEEK, status.alias("status"), F.col("count").alias("row_count"), "faulty_pages"
+        )
         .fillna(0, ["row_count", "faulty_pages"])
     )
 
 
-def all_sites_weekly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def all_sites_weekly_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish every week in scrape_runs for all five sites, and report each request."""
     return run_requests(
         read_table(spark, data_dir, "scrape_runs"),
@@ -174,7 +178,9 @@ def all_sites_weekly_run(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def strict_week_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def strict_week_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish only the weeks in which every page is sound, and tell what held back the others."""
     fetches = read_table(spark, data_dir, "stored_pages")
     out_dir = out_dir or new_folder(spark, "weekly")
@@ -182,7 +188,9 @@ def strict_week_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     return week_verdicts(published.checked)
 
 
-def _publish_site(spark: SparkSession, data_dir: str, out_dir: str | None, job: SiteJob) -> DataFrame:
+def _publish_site(
+    spark: SparkSession, data_dir: str, out_dir: str | None, job: SiteJob
+) -> DataFrame:
     fetches = read_table(spark, data_dir, "stored_pages")
     return publish(fetches, [job], out_dir or new_folder(spark, "weekly")).rows[job.site.name]
 
@@ -195,7 +203,9 @@ def single_table_projections(
     return typed_cells(rows, *LEAGUE_WEEK, "page_id")
 
 
-def position_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def position_projections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the five position pages of each week of site bypos as one wide table."""
     job = bypos_job(read_layouts(spark, data_dir))
     return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")

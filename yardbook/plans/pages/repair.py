@@ -32,8 +32,9 @@ _STRAY_SHARE = 0.05
 def _value_kind(text: Column) -> Column:
     """Empty; a code or words; or a whole or fractional number with its power of two."""
     size = F.floor(F.log2(F.least(F.abs(to_double(text)), F.lit(1e6)) * 4 + 1)).cast("string")
+    form = F.when(text.contains("."), " fractional").otherwise(" whole")
     return (
-        F.when(to_double(text).isNotNull(), F.concat(size, F.when(text.contains("."), "f").otherwise("")))
+        F.when(to_double(text).isNotNull(), F.concat(size, form))
         .when(blank_to_dash(text) == DASH, "empty")
         .when(F.length(text) <= 4, "code")
         .otherwise("words")
@@ -61,7 +62,8 @@ def _drifted_cells(checked: DataFrame) -> DataFrame:
 def _kind_shares(cells: DataFrame, column: list[str]) -> DataFrame:
     """Per column, the ``share`` of each ``kind`` of value. There are some fifty kinds at most."""
     counts = cells.groupBy(*column, _value_kind(F.col("cell_text")).alias("kind")).count()
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(*column)))
+    total = F.sum("count").over(Window.partitionBy(*column))
+    return counts.withColumn("share", F.col("count") / total)
 
 
 def _value_evidence(sound: DataFrame) -> DataFrame:
@@ -103,7 +105,9 @@ def map_drifted_labels(checked: DataFrame, layouts: Layouts) -> DataFrame:
     columns = join_summary(columns, _value_evidence(sound), LAYOUT, "left")
 
     def layout_of(site: Site) -> Column:
-        listed = {code: [c._asdict() for c in found] for code, found in layouts.of(site.name).items()}
+        listed = {
+            code: [c._asdict() for c in found] for code, found in layouts.of(site.name).items()
+        }
         data_type = "map<string, array<struct<page_label string, out_column string>>>"
         return constant(listed, data_type)[F.col("layout_code")]
 
@@ -161,7 +165,9 @@ def _take_best(options: Column) -> Column:
         return F.when(used | filled, taken).otherwise(F.concat(taken, F.array(option)))
 
     ranked = F.sort_array(F.filter(options, lambda option: option["score"] > _ENOUGH), asc=False)
-    none = F.array().cast("array<struct<score double, col_no int, out_column string, change string>>")
+    none = F.array().cast(
+        "array<struct<score double, col_no int, out_column string, change string>>"
+    )
     return F.aggregate(ranked, none, consider)
 
 
@@ -189,11 +195,12 @@ def recover_cells(checked: DataFrame, layouts: Layouts) -> DataFrame:
 
 def _check(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
     layouts = read_layouts(spark, data_dir)
-    return materialize(sheets.read_current_pages(spark, data_dir, *layout_readers(layouts))), layouts
+    checked = sheets.read_current_pages(spark, data_dir, *layout_readers(layouts))
+    return materialize(checked), layouts
 
 
 def drifted_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each label of a rejected header whether it was renamed, moved or added, and to what."""
+    """Tell what each label of a rejected header stands for, and how it changed."""
     return map_drifted_labels(*_check(spark, data_dir))
 
 

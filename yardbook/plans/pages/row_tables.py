@@ -41,7 +41,7 @@ SINGLE_LABELS = {
 
 
 def _as_scrapes(rows: DataFrame, checked: DataFrame, table: str) -> DataFrame:
-    """A site's week is one scrape, dated by its last page so that it never seems known too early."""
+    """A site's week is one scrape, dated by its last page so that nothing seems known early."""
     times = checked.groupBy(*SITE_WEEK).agg(F.max("fetched_at").alias("scraped_at"))
     own = {"row_id": row_id(F.col("page_id"), F.col("row_no")), "week_no": saved_week()}
     return as_table(join_summary(rows, times, SITE_WEEK).withColumns(own), table)
@@ -50,7 +50,9 @@ def _as_scrapes(rows: DataFrame, checked: DataFrame, table: str) -> DataFrame:
 def _single_rows(checked: DataFrame) -> DataFrame:
     lowest_level = F.transform("labels", lambda label: F.substring_index(label, "_", -1))
     values = {
-        name: to_type(value_under(F.col("labels"), F.col("cells"), label), column_type(SINGLE, name))
+        name: to_type(
+            value_under(F.col("labels"), F.col("cells"), label), column_type(SINGLE, name)
+        )
         for name, label in SINGLE_LABELS.items()
     }
     rows = single.weekly_rows(checked).withColumn("labels", lowest_level).withColumns(values)
@@ -74,7 +76,9 @@ def scraped_box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = materialize(sheets.read_current_pages(spark, data_dir, *job.readers))
     rows = job.weekly_rows(checked).dropna("all", subset=["pass_att", "rush_att", "rec", "def_yd"])
     within_page = Window.partitionBy("page_id").orderBy(*job.table.types)
-    numbered = rows.withColumns({"row_no": F.row_number().over(within_page), "site": F.lit(BOX.name)})
+    numbered = rows.withColumns(
+        {"row_no": F.row_number().over(within_page), "site": F.lit(BOX.name)}
+    )
     return _as_scrapes(numbered, checked, "box_rows")
 
 

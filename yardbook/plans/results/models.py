@@ -62,7 +62,9 @@ def next_game_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"career_{n}": F.sum(n).over(earlier) / (history_games + 1) for n in [*USAGE, "points"]},
     }
     history = weeks.withColumns(features | {"history_games": history_games.cast("int")})
-    history = history.where(F.col("history_games") > 0).select(*player_week, "history_games", *features)
+    history = history.where(F.col("history_games") > 0).select(
+        *player_week, "history_games", *features
+    )
     examples = join_summary(games, history, player_week)
 
     is_latest = F.col("season") == F.lit(latest_season(box_rows))

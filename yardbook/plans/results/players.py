@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.text import blank_to_null
 from yardbook.keys import GAME, PLAYER_GAME
 from yardbook.operators.joins import join_summary
-from yardbook.operators.ordered import in_order, rank_by_score, runs
+from yardbook.operators.ordered import in_order, rank_by_score, runs, same_value
 from yardbook.plans.results.final_rows import STATISTICS, final_player_rows, read_box_rows
 from yardbook.sources.clubs import read_clubs
 
@@ -17,7 +17,8 @@ RECENT_GAMES = 4
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each player's games into season totals, ranked by points within the league."""
-    games = final_player_rows(read_box_rows(spark, data_dir), "player_name", *STATISTICS, "hundredths")
+    box_rows = read_box_rows(spark, data_dir)
+    games = final_player_rows(box_rows, "player_name", *STATISTICS, "hundredths")
     is_named = blank_to_null(F.col("player_name")).isNotNull()
     last_named = F.max(F.when(is_named, F.struct("week_no", "row_id", "player_name")))
     totals = games.groupBy("league_id", "season", "player_id").agg(
@@ -31,7 +32,7 @@ def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each player's game their points and share of team targets in the four games before it."""
+    """Give each player's game their points and share of team targets in the four before it."""
     box_rows = read_box_rows(spark, data_dir, read_clubs(spark, data_dir)).fillna(0, ["rec_tgt"])
     games = final_player_rows(box_rows, "club", "rec_tgt", "points")
     by_team = games.groupBy(*GAME, "club").agg(F.sum("rec_tgt").alias("team_targets"))
@@ -47,14 +48,16 @@ def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     formed = in_order(shared, CAREER, GAME_ORDER).with_nearby(RECENT_GAMES, form).rows
-    return formed.select(*PLAYER_GAME, "points", "recent_games", "recent_points", "recent_target_share")
+    return formed.select(
+        *PLAYER_GAME, "points", "recent_games", "recent_points", "recent_target_share"
+    )
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each player's spells with a club, so that trades show and renamed codes do not."""
     box_rows = read_box_rows(spark, data_dir, read_clubs(spark, data_dir))
     games = final_player_rows(box_rows, "club").select(*PLAYER_GAME, "club").dropna(subset=["club"])
-    return runs(games, CAREER, GAME_ORDER, lambda before: before["club"] == F.col("club")).select(
+    return runs(games, CAREER, GAME_ORDER, same_value("club")).select(
         *CAREER,
         F.col("run_no").cast("int").alias("stint_no"),
         "first.club",

@@ -56,7 +56,11 @@ def box_stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PLAYER_GAME)
         .agg(F.min(line).alias("first"), F.max(line).alias("final"))
         .where(F.col("first.row_id") != F.col("final.row_id"))
-        .select(*PLAYER_GAME, F.inline(F.array(*changes)), F.col("final.scraped_at").alias("corrected_at"))
+        .select(
+            *PLAYER_GAME,
+            F.inline(F.array(*changes)),
+            F.col("final.scraped_at").alias("corrected_at"),
+        )
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 

@@ -43,12 +43,13 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     has, that is at most a row per pairing, so the passes run within a task and need no shuffle.
     """
     games = matchups(read_box_rows(spark, data_dir, read_clubs(spark, data_dir)))
+    pairing = F.struct("club", "opponent", "games", "yards")
     seasons = (
         games.dropna(subset=["def_yd", "opponent_def_yd"])
         .groupBy("league_id", "season", "club", "opponent")
         .agg(F.count("*").alias("games"), F.sum(F.col("def_yd").cast("double")).alias("yards"))
         .groupBy("league_id", "season")
-        .agg(F.sort_array(F.collect_list(F.struct("club", "opponent", "games", "yards"))).alias("met"))
+        .agg(F.sort_array(F.collect_list(pairing)).alias("met"))
     )
     ratings = "array<struct<club string, games bigint, offense_yd double, defense_yd double>>"
     return seasons.select("league_id", "season", F.inline_outer(F.arrow_udf(_rate, ratings)("met")))
@@ -80,7 +81,9 @@ def _rate(seasons: pa.Array) -> pa.Array:
         "defense_yd": mean[club_season] + defense,
     }
     offsets = np.searchsorted(club_season, np.arange(len(seasons) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rated.values(), list(rated)))
+    return pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays(rated.values(), list(rated))
+    )
 
 
 JOBS = [points_allowed_by_position, team_strength_ratings]

@@ -79,7 +79,9 @@ def header_fault(code: Column, labels: Column, expected: Column, test: LabelTest
     """The labels differ from the layout's."""
     found = F.coalesce(F.to_json(labels), F.lit("header levels of unequal width"))
     differs = ~labels_pass(labels, expected, test)
-    return fault("header", differs, "layout", code, "expects", F.to_json(expected), "but got", found)
+    return fault(
+        "header", differs, "layout", code, "expects", F.to_json(expected), "but got", found
+    )
 
 
 def row_fault(

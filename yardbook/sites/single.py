@@ -30,6 +30,6 @@ def reader() -> sheets.PageReader:
 
 
 def weekly_rows(checked: DataFrame) -> DataFrame:
-    """The data rows of the sound pages as ``cells``, with their table's ``labels`` and ``types``."""
+    """The sound pages' data rows as ``cells``, with their table's ``labels`` and ``types``."""
     tables = sheets.sheets_of(checked.where(SINGLE.owns_row() & sheets.is_sound()))
     return typed_rows(tables.withColumn("rows", F.col("rows.cells")), *CRAWL_WEEK, "page_id")

@@ -52,7 +52,9 @@ class WideTable:
     def melt(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per sheet row and statistic of its own layout: ``stat`` and ``stat_value``."""
         wanted = {
-            code: [{"at": at, "stat": name} for at, name in enumerate(names) if name in self.statistics]
+            code: [
+                {"at": at, "stat": name} for at, name in enumerate(names) if name in self.statistics
+            ]
             for code, names in self.places.items()
         }
         stats = constant(wanted, "map<string, array<struct<at int, stat string>>>")

@@ -10,7 +10,9 @@ _PATH = r"/(-?\d+)/(-?\d+)/(-?\d+)_(-?\d+)\.html\z"
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file, byte for byte. The context is null where a path does not give it."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter="*.html"
+    )
     season, week_no, league_id, page_id = (F.regexp_extract("path", _PATH, n) for n in range(1, 5))
     return reader.load(folder).select(
         to_integer(page_id).alias("page_id"),

@@ -49,15 +49,15 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, on: list[str] | None = None) -> DataFrame:
         """The current rows that share the key, or the key columns ``on``, with a wanted row.
 
-        Only files that can hold the wanted rows' ``season`` and ``week_no`` are read.
+        The scan is narrowed to the wanted rows' ``season`` and ``week_no``.
         """
         commits, on = self._commits(), on or self.key
         log = self._log(commits)
         if commits:
             log = log.where(in_weeks_of(wanted))
-            keys = wanted.select(*on).distinct()
-            log = self._only(log, join_summary(self._newest_commits(log), keys, on, "semi"))
-        return _without_markers(log)
+            touched = join_summary(log, wanted.select(*on).distinct(), on, "semi")
+            log = self._only(log, self._newest_commits(touched)) if len(commits) > 1 else touched
+        return self._conform(_without_markers(log))
 
     def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of the batch's keys by ``reduce`` of the stored and the new ones.
@@ -85,9 +85,9 @@ class KeyedTable:
             self._fold(number)
 
     def unused_folders(self) -> list[str]:
-        """Folded and unfinished commits, which a retention job may clear while the table is idle."""
+        """Folded and unfinished commits. A retention job may clear them while nothing runs."""
         live = {commit.folder for commit in self._commits()}
-        return [path for path in matching_paths(self.spark, self.path, "commit=*") if path not in live]
+        return sorted(set(matching_paths(self.spark, self.path, "commit=*")) - live)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(DataType.fromDDL(self.schema))
@@ -101,8 +101,12 @@ class KeyedTable:
 
     def _write(self, change: DataFrame, first: int, last: int) -> None:
         folder = f"{self.path}/commit={last:012d}_{first:012d}_{uuid.uuid4().hex}"
-        arranged = change.hint("rebalance", *self.partition_by) if self.partition_by else change
-        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if self.partition_by:
+            change = change.hint("rebalance", *self.partition_by)
+        elif "week_no" in self.key:
+            # So that Parquet's statistics let a lookup skip the other weeks, also after a fold.
+            change = change.sortWithinPartitions("season", "week_no")
+        writer = change.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(folder)
 
     def _commits(self) -> list[_Commit]:

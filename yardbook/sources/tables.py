@@ -51,12 +51,12 @@ def as_table(rows: DataFrame, name: str) -> DataFrame:
 
 def row_id(source_id: Column, row_no: Column) -> Column:
     """An id for a row of a page or file that is the same in every run, so reloads are copies."""
-    too_long = F.raise_error(f"A page or file has {ROWS_PER_SOURCE:,} rows or more.")
-    return F.when(row_no < ROWS_PER_SOURCE, source_id * ROWS_PER_SOURCE + row_no).otherwise(too_long)
+    refuse = F.raise_error(f"A page or file has {ROWS_PER_SOURCE:,} rows or more.")
+    return source_id * ROWS_PER_SOURCE + F.when(row_no < ROWS_PER_SOURCE, row_no).otherwise(refuse)
 
 
 def in_weeks_of(rows: DataFrame) -> Column:
-    """A filter that keeps at least the seasons and weeks of ``rows``, and lets scans skip others."""
+    """A filter that keeps at least the seasons and weeks of ``rows``; scans can skip the rest."""
     weeks = rows.select("season", "week_no").distinct().limit(_MAX_FILTERED_WEEKS + 1).collect()
     if len(weeks) > _MAX_FILTERED_WEEKS:
         return F.lit(True)

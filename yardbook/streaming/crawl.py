@@ -48,7 +48,7 @@ class FetchHealth(StreamJob):
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would hit one task."""
+    """On a stream ``dropDuplicates`` has no map-side step, so many copies would hit one task."""
     for batch in batches:
         yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
@@ -71,7 +71,9 @@ class WeekCompleteness(StreamJob):
         )
 
     def prepare(self, requests: DataFrame, fetches: DataFrame) -> DataFrame:
-        asked = requests.where(GRID.owns_row() & was_played()).select("site", *CRAWL_WEEK, "team_count")
+        asked = requests.where(GRID.owns_row() & was_played()).select(
+            "site", *CRAWL_WEEK, "team_count"
+        )
         came = fetches.where(GRID.owns_row() & F.col("html").isNotNull())
         came = came.select(*CRAWL_WEEK, "url", F.col("fetched_at").alias("received_at"))
         return asked.unionByName(came, allowMissingColumns=True)

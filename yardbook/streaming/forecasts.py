@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from yardbook.keys import PLAYER_WEEK, PLAYER_WEEK_SCHEMA, SCRAPE_ORDER
 from yardbook.plans.forecasts.revisions import moves
-from yardbook.plans.forecasts.usable import FORECAST, identify, latest_forecasts, observations, usable
+from yardbook.plans.forecasts.usable import (
+    FORECAST,
+    identify,
+    latest_forecasts,
+    observations,
+    usable,
+)
 from yardbook.runtime import materialize, run_together
 from yardbook.sources.clubs import Clubs
 from yardbook.streaming.job import StreamJob
@@ -33,8 +39,10 @@ class Consensus(_ForecastJob):
         self.result = self._table(
             "consensus",
             PLAYER_WEEK_SCHEMA,
-            """site_count int, fpt_mean double, fpt_min double, fpt_max double, updated_at timestamp,
-            forecasts array<struct<site string, scraped_at timestamp, row_id bigint, fpt double>>""",
+            """
+            site_count int, fpt_mean double, fpt_min double, fpt_max double, updated_at timestamp,
+            forecasts array<struct<site string, scraped_at timestamp, row_id bigint, fpt double>>
+            """,
         )
 
     def apply(self, batch: DataFrame) -> None:
@@ -63,7 +71,9 @@ class ForecastMoves(_ForecastJob):
     def __init__(self, spark: SparkSession, out_dir: str, clubs: Clubs):
         super().__init__(spark, out_dir, clubs)
         forecast = f"site string, {PLAYER_WEEK_SCHEMA}"
-        self._seen = self._table("seen", forecast, "scraped_at timestamp, row_id bigint, fpt double")
+        self._seen = self._table(
+            "seen", forecast, "scraped_at timestamp, row_id bigint, fpt double"
+        )
         self.result = self._table(
             "alerts",
             forecast,

@@ -14,7 +14,9 @@ from yardbook.sources.keyed_table import KeyedTable
 from yardbook.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Follow a folder in which Parquet files of one of the input tables keep arriving."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -38,7 +40,7 @@ class StreamJob(ABC):
         """Bring the tables up to date with one batch of what :meth:`prepare` gives."""
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval`` until stopped or, without one, until all present files are done."""
+        """Run every ``interval`` until stopped or, without one, until the job has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)

@@ -32,7 +32,9 @@ class PageIngest(StreamJob):
             "rows", fetch, f"layout_code string, labels array<string>, {sheets.ROW_SCHEMA}"
         )
         self.quarantine = quarantine_table(spark, out_dir, self.rows.key)
-        self.result = self._table("fetches", fetch, "fetched_at timestamp, status string, row_count int")
+        self.result = self._table(
+            "fetches", fetch, "fetched_at timestamp, status string, row_count int"
+        )
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
         return fetches.where(F.col("site").isin([reader.site.name for reader in self._readers]))
@@ -74,7 +76,9 @@ class TeamDefense(StreamJob):
         )
         allowed = box_scores.defense_table(layouts).schema
         self.result = self._table(
-            "defenses", CRAWL_WEEK_SCHEMA, f"game_id string, page_id bigint, team string, club string, {allowed}"
+            "defenses",
+            CRAWL_WEEK_SCHEMA,
+            f"game_id string, page_id bigint, team string, club string, {allowed}",
         )
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
@@ -82,7 +86,9 @@ class TeamDefense(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         checked = sheets.check_current_pages(batch, *self._readers)
-        touched = self._pages.upsert(checked, partial(latest, keys=self._pages.key, order=FETCH_ORDER))
+        touched = self._pages.upsert(
+            checked, partial(latest, keys=self._pages.key, order=FETCH_ORDER)
+        )
         games = box_scores.linked_games(materialize(self._pages.lookup(touched, CRAWL_WEEK)))
         weeks = touched.select(*CRAWL_WEEK).distinct()
         self.result.replace(box_scores.defenses(games, self._layouts, self._clubs), weeks)
