@@ -199,7 +199,8 @@ def test_positions_are_learned_from_statistics(spark, data_dir):
     wanted = sql_rows(data_dir, f"FROM final_players WHERE pos IS NULL OR season = {LATEST}")
     assert_rows(imputed.select(*PLAYER_GAME, "pos"), wanted)
     rows = {by(*PLAYER_GAME)(row): row for row in rows_of(imputed)}
-    assert all(row["filled_pos"] == (row["pos"] or row["predicted_pos"]) for row in rows.values())
+    for row in rows.values():
+        assert row["filled_pos"] == row["predicted_pos" if row["pos"] is None else "pos"]
     for alike in grouped(wanted, lambda row: tuple(row[stat] or 0 for stat in STATISTICS)).values():
         assert len({rows[by(*PLAYER_GAME)(row)]["predicted_pos"] for row in alike}) == 1
     labelled = [row for row in rows.values() if row["pos"] in ("QB", "RB", "WR", "TE")]

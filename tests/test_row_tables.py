@@ -22,7 +22,7 @@ def test_projection_pages_become_forecast_rows(spark, data_dir):
     crawl = crawl_of(data_dir)
     rows = [row for site in ("bypos", "paged", "grid") for row in crawl.weekly_rows(site)]
     for page in crawl.of("single"):
-        _, labels, body = page["tables"][None]
+        _, labels, body = page["tables"][page["pos_code"]]
         for cells in body:
             texts = {label.split("_")[-1]: text for label, text in zip(labels, cells)}
             row = {name: texts.get(label) for name, label in SINGLE_LABELS.items()}
