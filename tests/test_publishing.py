@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.inputs import box_row, fetch
@@ -14,6 +15,7 @@ from yardbook.plans.pages import publishing
 from yardbook.plans.pages.publishing import OnFault, publish
 from yardbook.plans.pages.quarantine import quarantine_table
 from yardbook.plans.results.records import box_csv_export
+from yardbook.sources.weekly_csv import WeeklyCsv
 
 # Made-up names that a CSV writer or reader could easily damage.
 AWKWARD_NAMES = [
@@ -22,12 +24,13 @@ AWKWARD_NAMES = [
 
 
 def records(folder: Path) -> list[dict]:
-    """All CSV records below a folder, in file order, each with the values in its path."""
+    """The CSV records of all current weeks, in file order, each with the values in its path."""
     found = []
-    for path in sorted(folder.rglob("part-*")):
-        place = dict(part.split("=") for part in path.relative_to(folder).parts[:-1])
-        with path.open(newline="", encoding="utf-8") as file:
-            found += [place | record for record in csv.DictReader(file)]
+    for week, current in sorted(WeeklyCsv(SparkSession.active(), str(folder)).folders().items()):
+        place = dict(part.split("=") for part in week.split("/"))
+        for path in sorted(Path(current.removeprefix("file:")).glob("part-*")):
+            with path.open(newline="", encoding="utf-8") as file:
+                found += [place | record for record in csv.DictReader(file)]
     return found
 
 
@@ -77,6 +80,24 @@ def test_a_rerun_replaces_only_the_league_weeks_it_covers(spark, frame, layouts,
     assert_rows(second, [(1, 3)])
     expected = [(1, 1, "Flo"), (1, 2, "Zed"), (1, 2, "Cy"), (1, 3, "Gus"), (2, 1, "Di")]
     assert names(tmp_path / site) == expected
+    run(page("Hal", week_no=3))
+    assert names(tmp_path / site) == [*expected, (3, 1, "Hal")]
+    unused = WeeklyCsv(spark, str(tmp_path / site)).unused_folders()
+    assert [folder[-1] for folder in unused] == ["1", "3", "3"]
+
+
+def test_a_rerun_that_stops_halfway_leaves_the_week_as_it_was(
+    frame, layouts, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise OSError("stopped")
+
+    jobs = [publishing.bypos_job(layouts)]
+    publish(frame("stored_pages", kicker_page("Al")), jobs, str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "csv", stop)
+    with pytest.raises(OSError, match="stopped"):
+        publish(frame("stored_pages", kicker_page("Bo")), jobs, str(tmp_path))
+    assert names(tmp_path / "bypos") == [(1, 1, "Al")]
 
 
 def test_records_of_other_leagues_survive_a_rerun_unchanged(frame, layouts, tmp_path):

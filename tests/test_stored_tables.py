@@ -42,7 +42,7 @@ def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, tabl
             values(spark, 0, 2, F.when(F.col("id") == 1, F.raise_error("lost")).otherwise(2))
         )
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    unfinished = f"{table.path}/commit={2:012d}_{2:012d}_unfinished"
+    unfinished = f"{table.path}/commit={2:09d}_{2:09d}_unfinished"
     values(spark, 0, 2, 3).write.options(**unmarked).parquet(unfinished)
     assert_rows(table.read(), [(0, 1), (1, 1)])
     table.replace(values(spark, 1, 2, 4))

@@ -26,6 +26,7 @@ from yardbook.sites.catalog import SINGLE, SITES
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import read_layouts
 from yardbook.sources.tables import read_table
+from yardbook.sources.weekly_csv import WeeklyCsv
 from yardbook.streaming.crawl import FetchHealth, WeekCompleteness
 from yardbook.streaming.forecasts import Consensus, ForecastMoves
 from yardbook.streaming.job import read_stream
@@ -86,6 +87,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publishing.week_verdicts(published.checked)
 
 
+def _weeks(spark: SparkSession, args: argparse.Namespace) -> None:
+    for site in SITES:
+        files = WeeklyCsv(spark, f"{args.out}/{site.name}")
+        for folder in files.unused_folders() if args.unused else files.folders().values():
+            print(folder)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     (job,) = (job for job in publishing.all_jobs(spark, args.data) if job.site.name == args.site)
     backfill = Backfill(spark, job, args.out)
@@ -128,6 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     policies = [policy.name.lower() for policy in publishing.OnFault]
     publish.add_argument("--on-fault", choices=policies, default=policies[0])
 
+    weeks = commands.add_parser("weeks", help="print the current folder of each published week")
+    weeks.set_defaults(action=_weeks)
+    weeks.add_argument("--out", required=True, help="the folder that was published to")
+    weeks.add_argument("--unused", action="store_true", help="print the replaced folders instead")
+
     backfill = command("backfill", _backfill, "store the requested weeks that are not finished")
     backfill.add_argument("site", choices=[name for name in names if name != SINGLE.name])
     backfill.add_argument("--run-no", type=int, default=1, help="recorded with the rows")
@@ -152,6 +165,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
     result = args.action(build_session(), args)
+    if result is None:
+        return
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -36,8 +36,8 @@ def find_elements(html: Column, selectors: Column | list[str], with_rows: bool =
 
     A selector is a chain of descendants, each a tag with any of ``#id``, ``.class``, ``[name]``
     and ``[name=value]``. An element lists the selectors that found it, and how many of the
-    following elements lie within it. ``with_rows``, a table also lists its own rows: as written in
-    ``runs``, and as shown in ``filled``, which is null for a hidden row. Null html has no elements.
+    following elements lie within it. If ``with_rows``, a table also lists its own rows: as written
+    in ``runs``, and as shown in ``filled``, which is null for a hidden row. Null html has nothing.
     """
     data_type = DataType.fromDDL(ELEMENTS_TYPE)
     arrow_type = to_arrow_type(data_type)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize, spread_by
 
-MAX_LEAF_POINTS = 1_000
+MAX_LEAF_POINTS = 4_000
 # A box is named by the sides taken on the way down to it.
 _ROOT = ""
 _PROBES_PER_TASK = 20_000
-_PROBES_PER_STEP = 128
+_PROBES_PER_STEP = 32
 # Spark and NumPy may round a squared distance differently; a box on the edge is searched.
 _SLACK = 1 + 1e-9
 

@@ -51,17 +51,18 @@ def moments_by_group(
     examples: DataFrame, keys: list[str], features: list[str], target: str
 ) -> dict[tuple, Moments]:
     """The moments of each of a few groups of complete examples."""
-    columns = [*features, target]
-    pairs = combinations_with_replacement(columns, 2)
+    columns = [f"double(`{name}`)" for name in [*features, target]]
+    # Plain sums stay in generated code, which as many covariance aggregates would not.
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(columns, 2)]
     summary = examples.groupBy(*keys).agg(
         F.count("*").alias("examples"),
-        F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("upper"),
+        F.array(*(F.expr(f"sum({column})") for column in columns)).alias("sums"),
+        F.array(*(F.expr(f"sum({product})") for product in products)).alias("products"),
     )
     moments = {}
     for row in collect_small(summary.where(F.col("examples") > 0), _MAX_GROUPS, "models"):
-        upper = np.zeros((len(columns), len(columns)))
-        upper[np.triu_indices(len(columns))] = row.upper
-        covariances = upper + np.triu(upper, 1).T
-        moments[row[: len(keys)]] = Moments(row.examples, np.array(row.means), covariances)
+        means, upper = np.array(row.sums) / row.examples, np.zeros((len(columns), len(columns)))
+        upper[np.triu_indices(len(columns))] = np.array(row.products) / row.examples
+        covariances = upper + np.triu(upper, 1).T - np.outer(means, means)
+        moments[row[: len(keys)]] = Moments(row.examples, means, covariances)
     return moments

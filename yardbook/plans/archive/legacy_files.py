@@ -61,7 +61,11 @@ def _is_value(field: Column) -> Column:
 
 
 def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the archive as one long table, and quarantine stray files and malformed records."""
+    """Import the archive as one long table, and quarantine stray files and malformed records.
+
+    One row per field that has a value, from the newest version of each weekly file. A record is
+    malformed if it is not as wide as its header.
+    """
     out_dir = out_dir or new_folder(spark, "archive")
     files = read_table(spark, data_dir, "export_files")
     records, well_formed = _split_records(materialize(current_files(files))), _is_well_formed()
@@ -93,7 +97,10 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def legacy_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out one typed schema per site, with its labels in the order they first appeared."""
+    """Work out one typed schema per site, with its labels in the order they first appeared.
+
+    A column is ``long`` or ``double`` only if every value it ever had is such a number.
+    """
     rows = F.filter(
         F.transform("records", split_fields), lambda row: F.size(row) == F.size("header")
     )

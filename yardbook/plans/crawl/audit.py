@@ -33,7 +33,11 @@ def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each URL's version history, across weeks, to see when a site really changed a page."""
+    """Build each URL's version history, across weeks, to see when a site really changed a page.
+
+    One row per league, URL and run of consecutive fetches with equal content. Only a digest of each
+    page is shuffled.
+    """
     fetches = read_table(spark, data_dir, "stored_pages").where(F.col("html").isNotNull())
     digest = F.unhex(F.sha2("html", 256)).alias("digest")
     address = ["league_id", "url"]
@@ -49,7 +53,10 @@ def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_context_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find fetches filed under another season, week or position than their URL asked for."""
+    """Find fetches filed under another season, week or position than their URL asked for.
+
+    One row per fetch and URL parameter that differs. Such a page passes every check of its content.
+    """
     context = {
         "season": F.col("season"),
         "week": F.col("week_no"),

@@ -37,12 +37,19 @@ def expected_pages(requests: DataFrame) -> DataFrame:
 
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the requested weeks into the pages that have to be fetched."""
+    """Expand the requested weeks into the pages that have to be fetched.
+
+    Later pages of a list and a week's games are only known once the first pages are stored; see
+    ``page_offsets`` and ``game_link_discovery``.
+    """
     return expected_pages(read_table(spark, data_dir, "scrape_runs"))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count each requested week's stored, failed and missing pages, and list those to refetch."""
+    """Count each requested week's stored, failed and missing pages, and list those to refetch.
+
+    The list is written to ``out_dir``. Content is not checked, so a stored error page is present.
+    """
     fetched = read_table(spark, data_dir, "stored_pages").groupBy(*PAGE).agg(
         F.when(F.count("html") > 0, "present").otherwise("failed").alias("state"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -62,7 +69,10 @@ def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def page_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that each paginated list needs for its total, marking those not stored."""
+    """List the pages that each paginated list needs for its total, marking those not stored.
+
+    One row per list and offset 1, 26, 51 and so on. ``page_id`` is null for a page still to fetch.
+    """
     fetches = read_table(spark, data_dir, "stored_pages").where(PAGED.owns_row())
     # Only first pages are parsed, so the others cross the shuffle without their content.
     html = F.when(paged.page_offset() == 1, F.col("html")).when(F.col("html").isNotNull(), "")
@@ -86,7 +96,10 @@ def page_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each requested week its file name, and flag requests that would overwrite each other."""
+    """Give each requested week its file name, and flag requests that would overwrite each other.
+
+    That happens to a regular week 18 before 2021, which has the number of the first playoff week.
+    """
     requests = read_table(spark, data_dir, "scrape_runs").where(is_known_site())
     named = requests.select(*SITE_WEEK).distinct().withColumns(
         {

@@ -41,7 +41,11 @@ def pregame(usable_rows: DataFrame, box_rows: DataFrame) -> DataFrame:
 
 
 def pregame_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each pregame forecast with the points scored, if the player is beyond doubt."""
+    """Pair each pregame forecast with the points scored, if the player is beyond doubt.
+
+    ``player_id`` and ``points`` are null where no box-score row fits the name and club, or several
+    do.
+    """
     usable_rows, box_rows = read_with_results(spark, data_dir)
     paired = pregame(usable_rows, box_rows).join(outcomes(box_rows), PLAYER_WEEK, "left")
     return paired.select(
@@ -50,7 +54,10 @@ def pregame_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each site's pregame forecasts by season and position, and over ALL positions."""
+    """Score each site's pregame forecasts by season and position, and over ALL positions.
+
+    The position is the one in the box score; all but the four skill positions are ``OTHER``.
+    """
     usable_rows, box_rows = read_with_results(spark, data_dir)
     groups = F.array(F.when(at_skill_position(), F.col("pos")).otherwise("OTHER"), F.lit("ALL"))
     error = F.col("fpt") - F.col("points")
@@ -70,7 +77,11 @@ def site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outcome_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the floor, median and ceiling of actual points for each level of latest forecast."""
+    """Estimate the floor, median and ceiling of actual points for each level of latest forecast.
+
+    One row per site, position and band of five projected points, with the 10th, 50th and 90th
+    percentile.
+    """
     usable_rows, box_rows = read_with_results(spark, data_dir)
     band = (F.floor(F.col("fpt") / BAND_WIDTH) * BAND_WIDTH).alias("fpt_band")
     quantiles = F.percentile_approx("points", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
@@ -86,7 +97,11 @@ def approx_outcome_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_site_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn per position how to blend the four sites, and test that on the latest season."""
+    """Learn per position how to blend the four sites, and test that on the latest season.
+
+    A ridge regression on the player weeks that all four covered before the game. ``mean_rmse`` is
+    the error of their plain mean, which the blend has to beat.
+    """
     usable_rows, box_rows = read_with_results(spark, data_dir)
     examples = (
         pregame(usable_rows, box_rows)

@@ -33,7 +33,11 @@ def _site_pairs(usable_rows: DataFrame) -> DataFrame:
 
 
 def site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely each pair of sites agrees on points, and on whom they cover."""
+    """Measure how closely each pair of sites agrees on points, and on whom they cover.
+
+    One row per season and pair of sites. ``only_a`` and ``only_b`` count the player weeks that just
+    one of the two covers.
+    """
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     pairs = _site_pairs(read_usable(spark, data_dir)).groupBy("season", "site_a", "site_b").agg(

@@ -26,7 +26,10 @@ def _majority_position() -> Column:
 
 
 def consensus_projections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the sites' latest forecasts per player week, with each site's points side by side."""
+    """Combine the sites' latest forecasts per player week, with each site's points side by side.
+
+    Statistics are means over the sites that give them, and the position is the majority's.
+    """
     forecasts = latest_forecasts(read_usable(spark, data_dir), "pos", *PROJECTED)
     return forecasts.groupBy(*PLAYER_WEEK).agg(
         _majority_position(),
@@ -65,7 +68,11 @@ def weekly_position_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster each league week's players at a position into five tiers by consensus points."""
+    """Cluster each league week's players at a position into five tiers by consensus points.
+
+    Tier 1 is the best. The cuts fall where the gaps are, so within a tier the choice matters
+    little.
+    """
     players = consensus_points(read_usable(spark, data_dir)).drop("site_count")
     tiered = assign_tiers(players, POSITION_WEEK, "fpt", TIER_COUNT)
     return tiered.select(*POSITION_WEEK, "name_key", "club", "fpt", "tier", "tier_mean")

@@ -20,7 +20,10 @@ def _named_players(box_rows: DataFrame) -> DataFrame:
 
 
 def player_id_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give projected names the player ids of the box scores, marking namesakes and misses."""
+    """Give projected names the player ids of the box scores, marking namesakes and misses.
+
+    One row per site, season, name and club, which is ``matched``, ``ambiguous`` or ``unmatched``.
+    """
     usable_rows, box_rows = read_with_results(spark, data_dir)
     name = ["league_id", "season", "name_key", "club"]
     weeks = F.count_distinct("week_no").cast("int").alias("forecast_weeks")
@@ -64,7 +67,11 @@ def fuzzy_player_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group a club's spellings that chains of small edits connect, under the most used of them."""
+    """Group a club's spellings that chains of small edits connect, under the most used of them.
+
+    Spellings at most two edits apart are linked. No box score is needed, so this works before a
+    season's first game.
+    """
     club = ["league_id", "club"]
     rows = read_usable(spark, data_dir).groupBy(*club, "name_key")
     spellings = materialize(rows.agg(F.count_distinct("row_id").alias("row_count")))

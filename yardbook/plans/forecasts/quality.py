@@ -21,7 +21,10 @@ def _opponent(clubs: Clubs) -> Column:
 
 
 def team_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolve each forecast's team and opponent to clubs, and quarantine rows of unknown teams."""
+    """Resolve each forecast's team and opponent to clubs, and quarantine rows of unknown teams.
+
+    One row per distinct forecast row; ``status`` is ``ok``, ``unknown`` or ``missing``.
+    """
     out_dir = out_dir or new_folder(spark, "teams")
     clubs = read_clubs(spark, data_dir)
     rows = read_table(spark, data_dir, "forecast_rows")
@@ -35,7 +38,10 @@ def team_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def forecast_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated, incomplete and conflicting forecast rows per site and season."""
+    """Count repeated, incomplete and conflicting forecast rows per site and season.
+
+    Rows clash if one scrape has several usable ones for the same name and club, as namesakes do.
+    """
     rows = identify(read_table(spark, data_dir, "forecast_rows"), read_clubs(spark, data_dir))
     alike = rows.groupBy(*FORECAST, "scraped_at", F.col("fpt").isNull().alias("no_fpt")).agg(
         F.count("*").alias("copies"), F.count_distinct("row_id").alias("rows")
@@ -60,7 +66,10 @@ def forecast_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_player_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the players and player weeks covered per season, by each site and by ALL."""
+    """Estimate the players and player weeks covered per season, by each site and by ALL.
+
+    Sketches are merged across sites, so the rows are read once and never shuffled.
+    """
     counted = {"players": ["league_id", "name_key", "club"], "player_weeks": PLAYER_WEEK}
     sketches = read_usable(spark, data_dir).groupBy("site", "season").agg(
         F.count("*").alias("row_count"),

@@ -49,7 +49,11 @@ def moves(observed: DataFrame) -> DataFrame:
 
 
 def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn repeated scrapes into the periods in which each forecast stood, withdrawals included."""
+    """Turn repeated scrapes into the periods in which each forecast stood, withdrawals included.
+
+    A version ends at the site's next scrape of the week that has another value (``changed``) or
+    none (``withdrawn``). One that still stands has no end.
+    """
     rows = read_table(spark, data_dir, "forecast_rows")
     scrape = [*SNAPSHOT, "scraped_at"]
     scrapes = in_order(rows.select(*scrape).distinct(), SNAPSHOT, ["scraped_at"]).with_nearby(

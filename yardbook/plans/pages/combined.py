@@ -55,7 +55,11 @@ def _long_form(checked: DataFrame, job: SiteJob, clubs: Clubs) -> DataFrame:
 def unified_projections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stack the three fixed-layout sites in one long table with common statistic and club names."""
+    """Stack the three fixed-layout sites in one long table with common statistic and club names.
+
+    One row per projected player and statistic that has a value. It is written as Parquet under
+    ``out_dir``, beside a quarantine of the faulty pages.
+    """
     out_dir = out_dir or new_folder(spark, "unified")
     jobs, clubs = fixed_layout_jobs(read_layouts(spark, data_dir)), read_clubs(spark, data_dir)
     checked = materialize(sheets.read_current_pages(spark, data_dir, *readers_of(jobs)))
@@ -66,7 +70,11 @@ def unified_projections(
 
 
 def projected_vs_actual_yards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the yards that site bypos projected beside those in the same week's box scores."""
+    """Set the yards that site bypos projected beside those in the same week's box scores.
+
+    One row per player week found on either side, with the mean of its rows' passing, rushing and
+    receiving yards added up.
+    """
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
     sides = {"projected": bypos_job(layouts), "actual": box_job(layouts, clubs)}
     readers = readers_of(list(sides.values()))

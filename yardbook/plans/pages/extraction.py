@@ -69,7 +69,10 @@ def _unnest_rows(tables: DataFrame, rows: Column, *keep: Column | str) -> DataFr
 
 
 def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find elements by tag, id, class, attribute and ancestry."""
+    """Find elements by tag, id, class, attribute and ancestry.
+
+    This runs :func:`elements_of` with a few selectors that show how a site marks up its tables.
+    """
     return elements_of(read_table(spark, data_dir, "other_pages"), DEFAULT_SELECTORS)
 
 
@@ -102,7 +105,10 @@ def extract_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each table's header levels into labels, and flag levels of unequal width."""
+    """Flatten each table's header levels into labels, and flag levels of unequal width.
+
+    Repeated labels are numbered in both styles that layouts use: ``a, a2`` and ``a, a.1``.
+    """
     levels = evaluate_once(readings.header_levels(F.col("table")))
     tables = _read_tables(spark, data_dir).withColumn("levels", levels)
     joined = F.col("joined")
@@ -117,13 +123,20 @@ def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every table as a visitor sees it, with a type inferred for each column."""
+    """Read every table as a visitor sees it, with a type inferred for each column.
+
+    One row per place in a data row, with spans filled, hidden content dropped and short rows
+    padded.
+    """
     table = ["page_id", "table_no"]
     return typed_cells(typed_rows(_read_filled(spark, data_dir), *table), *table)
 
 
 def table_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group tables by header and infer one typed schema per group, as a draft for a layout."""
+    """Group tables by header and infer one typed schema per group, as a draft for a layout.
+
+    One row per header and column, with how many tables share it and how many values are missing.
+    """
 
     def profile(label: Column, index: Column) -> Column:
         widths = F.transform("rows", lambda row: type_width(F.get(row, index)))
@@ -160,7 +173,10 @@ def first_row_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull out the ids, links and marked-up details of body cells, which plain text loses."""
+    """Pull out the ids, links and marked-up details of body cells, which plain text loses.
+
+    One row per cell that has a player id or a link.
+    """
     rows = _unnest_rows(_read_tables(spark, data_dir), readings.body_rows(F.col("table")))
     cells = unnest(rows.withColumn("row", E.cells(F.col("row"))), "row", "cell_no", "cell")
     cell = F.col("cell")
@@ -181,7 +197,11 @@ def cell_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_tables_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack player tables of any shape by label, and keep what the offence layout does not know."""
+    """Stack player tables of any shape by label, and keep what the offence layout does not know.
+
+    Known labels become typed columns wherever they stand. The rest stay as ``other_labels`` and
+    ``other_values``, so that nothing a site adds goes unnoticed.
+    """
     layout = read_layouts(spark, data_dir).of(BOX.name)[box.OFFENSE]
     page_labels = {column.out_column: column.page_label for column in layout}
     labels = F.col("labels")

@@ -39,7 +39,10 @@ TEAM_TOTALS = {
 
 
 def game_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each week's games on its index page, and tell which of their pages are stored."""
+    """Find each week's games on its index page, and tell which of their pages are stored.
+
+    One row per game summary that has a link. ``game_page_id`` is null for a game still to fetch.
+    """
     fetches = read_table(spark, data_dir, "stored_pages").where(BOX.owns_row())
     links = box_scores.game_links(sheets.check_current_pages(fetches, box.index_reader()))
     stored = sheets.current_pages(fetches, with_html=False).where(box.is_game_page())
@@ -50,7 +53,11 @@ def game_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a wide table for each of the four player sections, and return them all in long form."""
+    """Write a wide table for each of the four player sections, and return them all in long form.
+
+    One row per player row and statistic. Each section is judged alone, so a drifted kicking table
+    does not cost the game its offence.
+    """
     out_dir = out_dir or new_folder(spark, "sections")
     layouts = read_layouts(spark, data_dir)
     reader = box.game_reader(box.sections(layouts))
@@ -67,7 +74,10 @@ def player_sections(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def team_defense(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive what each team's defence allowed in each game from its opponent's totals."""
+    """Derive what each team's defence allowed in each game from its opponent's totals.
+
+    Two rows per game page whose team table is sound; the other game pages are quarantined.
+    """
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
     reader = box.game_reader(box.team_stats(layouts, clubs))
     checked = materialize(sheets.read_current_pages(spark, data_dir, reader))
@@ -76,13 +86,20 @@ def team_defense(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def player_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each game's home and visitor snap counts to one position per player id."""
+    """Reduce each game's home and visitor snap counts to one position per player id.
+
+    The statistics tables give no positions, and a player's may change from game to game.
+    """
     checked = sheets.read_current_pages(spark, data_dir, box.game_reader(box.snap_counts()))
     return box_scores.positions(checked).drop("playoffs")
 
 
 def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each team's own totals piece by piece, including statistics that no layout names."""
+    """List each team's own totals piece by piece, including statistics that no layout names.
+
+    One row per team, statistic and part of a hyphen-joined value. Only the table's shape is
+    checked, so this also shows what a rejected page holds.
+    """
     fetches = read_table(spark, data_dir, "stored_pages").where(BOX.owns_row())
     games = use_all_cores(sheets.current_pages(fetches).where(box.is_game_page()))
     tables = games.withColumn("found", find_elements(F.col("html"), [f"table#{box.TEAM_STATS}"]))
@@ -108,7 +125,10 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the team totals that differ from the sum over the team's players on the same page."""
+    """List the team totals that differ from the sum over the team's players on the same page.
+
+    A difference means that a player row was lost, repeated or misread, which no header check sees.
+    """
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
     reader = box.game_reader(box.sections(layouts, (box.OFFENSE,)), box.team_stats(layouts, clubs))
     checked = sheets.read_current_pages(spark, data_dir, reader).where(sheets.is_sound())

@@ -21,10 +21,10 @@ from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import materialize, new_folder, run_together
 from yardbook.sites import box, box_scores, bypos, catalog, grid, paged, sheets, single
 from yardbook.sites.wide import WideTable
-from yardbook.sources import weekly_csv
 from yardbook.sources.clubs import Clubs, read_clubs
 from yardbook.sources.layouts import Layouts, read_layouts
 from yardbook.sources.tables import in_weeks_of, read_table
+from yardbook.sources.weekly_csv import WeeklyCsv
 
 
 class OnFault(Enum):
@@ -51,12 +51,13 @@ class SiteJob:
 
     def write(self, checked: DataFrame, out_dir: str) -> DataFrame:
         """Replace the CSV of this site's weeks among the ``checked`` pages; returns their rows."""
-        rows, path = materialize(self.weekly_rows(checked)), f"{out_dir}/{self.site.name}"
+        files = WeeklyCsv(checked.sparkSession, f"{out_dir}/{self.site.name}")
+        rows = materialize(self.weekly_rows(checked))
         weeks = checked.where(self.site.owns_row()).select(*SITE_WEEK).distinct()
         if self.table is None:
-            weekly_csv.write_weeks_with_own_columns(rows, weeks, path)
+            files.write_with_own_columns(rows, weeks)
         else:
-            weekly_csv.write_weeks(rows, weeks, path, self.table.labels, self.order)
+            files.write(rows, weeks, self.table.labels, self.order)
         return rows
 
 
@@ -169,7 +170,11 @@ def run_requests(
 def all_sites_weekly_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish every week in scrape_runs for all five sites, and report each request."""
+    """Publish every week in scrape_runs for all five sites, and report each request.
+
+    A request is ``done``, has ``no_pages`` or names an ``unknown_site``. A done one tells the rows
+    written and how many of the week's pages were faulty. Pages nobody requested are left out.
+    """
     return run_requests(
         read_table(spark, data_dir, "scrape_runs"),
         read_table(spark, data_dir, "stored_pages"),
@@ -181,7 +186,11 @@ def all_sites_weekly_run(
 def strict_week_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish only the weeks in which every page is sound, and tell what held back the others."""
+    """Publish only the weeks in which every page is sound, and tell what held back the others.
+
+    One row per site and week that has a page. A held-back week keeps its earlier output, so
+    consumers never see a week with a hole in it.
+    """
     fetches = read_table(spark, data_dir, "stored_pages")
     out_dir = out_dir or new_folder(spark, "weekly")
     published = publish(fetches, all_jobs(spark, data_dir), out_dir, OnFault.HOLD_WEEK)
@@ -198,7 +207,10 @@ def _publish_site(
 def single_table_projections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the table of site single as it stands, and return its cells with inferred types."""
+    """Publish the table of site single as it stands, and return its cells with inferred types.
+
+    The site has no layout, so any labels are accepted, and types are decided page by page.
+    """
     rows = _publish_site(spark, data_dir, out_dir, single_job())
     return typed_cells(rows, *LEAGUE_WEEK, "page_id")
 
@@ -206,19 +218,30 @@ def single_table_projections(
 def position_projections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the five position pages of each week of site bypos as one wide table."""
+    """Publish the five position pages of each week of site bypos as one wide table.
+
+    One row per player listed. Statistics that a row's position page does not have are null.
+    """
     job = bypos_job(read_layouts(spark, data_dir))
     return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")
 
 
 def paged_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the three paginated lists of each week of site paged as one wide table."""
+    """Publish the three paginated lists of each week of site paged as one wide table.
+
+    One row per player listed on a page that the list's total calls for. A dash on the page is a
+    zero; statistics that a row's list does not have are null.
+    """
     job = paged_job(read_layouts(spark, data_dir))
     return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")
 
 
 def grid_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the grids of each week of site grid as one wide table, without paywalled rows."""
+    """Publish the grids of each week of site grid as one wide table, without paywalled rows.
+
+    One row per visible player. ``saved_week`` counts playoffs on from the regular season, while
+    ``page_week`` is the week exactly as the page shows it.
+    """
     job = grid_job(read_layouts(spark, data_dir))
     rows = _publish_site(spark, data_dir, out_dir, job)
     week = saved_week().alias("saved_week")
@@ -226,7 +249,11 @@ def grid_projections(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def weekly_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish all players and team defences of each week's games as one wide table."""
+    """Publish all players and team defences of each week's games as one wide table.
+
+    One row per player and game with all four sections side by side, and the position from the snap
+    counts. A game counts if its week's index links it and all of its tables are sound.
+    """
     job = box_job(read_layouts(spark, data_dir), read_clubs(spark, data_dir))
     return _publish_site(spark, data_dir, out_dir, job).drop("playoffs")
 

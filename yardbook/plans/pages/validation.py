@@ -27,7 +27,11 @@ def _has_header() -> Column:
 
 
 def page_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every current page, quarantine the faulty ones and list them with the reason."""
+    """Check every current page, quarantine the faulty ones and list them with the reason.
+
+    ``fault`` is the first of layout, table, header and row that applies, and ``detail`` says what
+    was expected and what was found.
+    """
     readers = readers_of(all_jobs(spark, data_dir))
     checked = materialize(sheets.read_current_pages(spark, data_dir, *readers).drop("sheets"))
     quarantine(checked, out_dir or new_folder(spark, "checks"))
@@ -36,7 +40,11 @@ def page_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def header_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare headers with their layouts at all three levels of strictness."""
+    """Compare headers with their layouts at all three levels of strictness.
+
+    One row per current page and table that has a layout. A header that passes only the looser tests
+    is an early sign of a redesign. ``first_difference`` is where even containment fails.
+    """
     layouts = read_layouts(spark, data_dir)
     checked = sheets.read_current_pages(spark, data_dir, *layout_readers(layouts))
     layout = per_site(lambda site: layouts.page_labels(site.name, F.col("layout_code")))
@@ -56,7 +64,10 @@ def header_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every header that each site has served, with when and how often, to spot redesigns."""
+    """List every header that each site has served, with when and how often, to spot redesigns.
+
+    All fetches count, not only current ones. A header is ``accepted`` if it passes its site's test.
+    """
     fetches = read_table(spark, data_dir, "stored_pages")
     fetches = fetches.where(F.col("html").isNotNull() & ~SINGLE.owns_row())
     readers = layout_readers(read_layouts(spark, data_dir))

@@ -27,7 +27,10 @@ MOST_COMMON_POSITION = "WR"
 
 
 def similar_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five most similar seasons of other players, in any league, by per-game averages."""
+    """Find the five most similar seasons of other players, in any league, by per-game averages.
+
+    Seasons of a single game are left out. The distance is Euclidean and the search is exact.
+    """
     games = final_player_rows(read_box_rows(spark, data_dir), *USAGE, "rec", "hundredths").fillna(0)
     profiles = games.groupBy(*PLAYER_SEASON).agg(
         F.count("*").alias("games"),

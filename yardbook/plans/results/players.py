@@ -16,7 +16,10 @@ RECENT_GAMES = 4
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up each player's games into season totals, ranked by points within the league."""
+    """Add up each player's games into season totals, ranked by points within the league.
+
+    A traded player's games all count. The name is the last one that was not blank.
+    """
     box_rows = read_box_rows(spark, data_dir)
     games = final_player_rows(box_rows, "player_name", *STATISTICS, "hundredths")
     is_named = blank_to_null(F.col("player_name")).isNotNull()
@@ -32,7 +35,10 @@ def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each player's game their points and share of team targets in the four before it."""
+    """Give each player's game their points and share of team targets in the four before it.
+
+    The game itself never counts, so the columns can be used to predict it.
+    """
     box_rows = read_box_rows(spark, data_dir, read_clubs(spark, data_dir)).fillna(0, ["rec_tgt"])
     games = final_player_rows(box_rows, "club", "rec_tgt", "points")
     by_team = games.groupBy(*GAME, "club").agg(F.sum("rec_tgt").alias("team_targets"))
@@ -54,7 +60,10 @@ def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each player's spells with a club, so that trades show and renamed codes do not."""
+    """Derive each player's spells with a club, so that trades show and renamed codes do not.
+
+    Missed weeks and new seasons do not end a spell; a return to a former club starts another.
+    """
     box_rows = read_box_rows(spark, data_dir, read_clubs(spark, data_dir))
     games = final_player_rows(box_rows, "club").select(*PLAYER_GAME, "club").dropna(subset=["club"])
     return runs(games, CAREER, GAME_ORDER, same_value("club")).select(

@@ -9,9 +9,9 @@ from yardbook.operators.joins import join_summary, merge_on_shared_columns
 from yardbook.operators.ordered import in_order
 from yardbook.plans.results.final_rows import STATISTICS
 from yardbook.runtime import new_folder
-from yardbook.sources import weekly_csv
 from yardbook.sources.keyed_table import KeyedTable
 from yardbook.sources.tables import read_table
+from yardbook.sources.weekly_csv import LEAGUE, WeeklyCsv
 
 EXPORTED = ["game_id", "player_name", "player_id", "team", "pos", *STATISTICS, "def_yd", "def_to"]
 
@@ -40,7 +40,10 @@ def _settle(rows: DataFrame) -> DataFrame:
 
 
 def box_stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the player statistics that changed between the first and the latest scrape of a game."""
+    """List the player statistics that changed between the first and the latest scrape of a game.
+
+    One row per game, player and statistic. A value that appeared or vanished counts as changed.
+    """
     line = F.struct(*SCRAPE_ORDER, *STATISTICS)
     changes = [
         F.struct(
@@ -70,7 +73,7 @@ def box_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Blank and missing values become dashes, after sorting, so rows without a position come last.
     """
-    out_dir = out_dir or new_folder(spark, "export")
+    files = WeeklyCsv(spark, out_dir or new_folder(spark, "export"))
     rows = read_table(spark, data_dir, "box_rows")
     newest = rows.groupBy(*LEAGUE_WEEK).agg(F.max("scraped_at").alias("scraped_at"))
     scrapes = join_summary(rows, newest, [*LEAGUE_WEEK, "scraped_at"], "semi").distinct()
@@ -80,11 +83,9 @@ def box_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     labels = {"place": "line_no"} | {name: name for name in EXPORTED}
     regular = {"playoffs": F.lit(False)}
-    weekly_csv.write_weeks(
-        lines.withColumns(regular), newest.withColumns(regular), out_dir, labels, ["place"]
-    )
-    return weekly_csv.read_weeks(spark, out_dir, list(labels.values())).select(
-        F.col(weekly_csv.LEAGUE).cast("bigint").alias("league_id"),
+    files.write(lines.withColumns(regular), newest.withColumns(regular), labels, ["place"])
+    return files.read(labels.values()).select(
+        F.col(LEAGUE).alias("league_id"),
         "season",
         F.col("saved_week").alias("week_no"),
         F.col("line_no").cast("int"),
@@ -93,7 +94,10 @@ def box_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def natural_outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the tables of passers, rushers and receivers on whatever columns they share."""
+    """Merge the tables of passers, rushers and receivers on whatever columns they share.
+
+    A player without a position stays one row, which an ordinary join would split.
+    """
     rows = read_table(spark, data_dir, "box_rows")
     player = [*GAME, "scraped_at", "player_name", "player_id", "team", "pos"]
     return merge_on_shared_columns(

@@ -14,7 +14,10 @@ RATING_PASSES = 20
 
 
 def points_allowed_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many points each club's defence gave up to each position, for judging match-ups."""
+    """Show how many points each club's defence gave up to each position, for judging match-ups.
+
+    One row per league, season, club and skill position, over the games with both defences known.
+    """
     box_rows = read_box_rows(spark, data_dir, read_clubs(spark, data_dir))
     scored = (
         final_player_rows(box_rows, "club", "pos", "hundredths")

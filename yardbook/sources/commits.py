@@ -1,0 +1,72 @@
+"""Changing an output without ever overwriting or deleting a file.
+
+Each change is an ordinary Spark write into a new, numbered ``commit=`` folder, and counts once
+Spark has put its ``_SUCCESS`` file there. A job that stops halfway therefore leaves the output as
+it was, on any file system. One writer at a time is assumed.
+"""
+
+import re
+import uuid
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+class Commit(NamedTuple):
+    """A folder that holds the changes numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+
+@dataclass(frozen=True)
+class CommitLog:
+    """The commits under ``path``."""
+
+    spark: SparkSession
+    path: str
+
+    def live(self) -> list[Commit]:
+        """The finished commits that no later one has taken in, newest first."""
+        finished = []
+        for marker in self.matching("commit=*/_SUCCESS"):
+            name = re.fullmatch(r"(.*/commit=(\d+)_(\d+)_\w+)/_SUCCESS", marker)
+            finished.append(Commit(int(name[2]), int(name[3]), name[1]))
+        live: list[Commit] = []
+        for commit in sorted(finished, key=lambda commit: (-commit.last, commit.first)):
+            if not live or commit.last < live[-1].first:
+                live.append(commit)
+        return live
+
+    def next(self) -> Commit:
+        """Where the next change goes."""
+        number = max((commit.last for commit in self.live()), default=0) + 1
+        return self.spanning(number, number)
+
+    def spanning(self, first: int, last: int) -> Commit:
+        """A new folder for the combined result of several changes, which then replaces them."""
+        return Commit(first, last, f"{self.path}/commit={first:09d}_{last:09d}_{uuid.uuid4().hex}")
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below ``path`` that match a glob pattern, sorted."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        file_system, glob = self._locate(f"{literal}/{pattern}")
+        return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+    def add_folder(self, commit: Commit, name: str) -> None:
+        """Put an empty folder into a commit that is yet to be written."""
+        file_system, folder = self._locate(f"{commit.folder}/{name}")
+        file_system.mkdirs(folder)
+
+    def _locate(self, path: str) -> tuple:
+        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return located.getFileSystem(settings), located
+
+
+def committing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that finishes the commit it writes to, even if the session turns markers off."""
+    writer = rows.write.mode("append").partitionBy(*partition_by)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -1,16 +1,11 @@
-"""A Parquet folder whose rows can be replaced by key, safely and at the cost of the change.
+"""A Parquet table whose rows can be replaced by key, at the cost of the change alone.
 
-Each change is an ordinary Parquet write into a new ``commit=`` folder, and counts once Spark has
-put its ``_SUCCESS`` file there. For each key, readers take the rows of the newest commit that
-mentions it. Nothing is ever overwritten or deleted, so a job that stops halfway leaves the table
-as it was. One writer at a time is assumed.
+A commit holds only the rows of the keys it changes. For each key, readers take the rows of the
+newest commit that mentions it.
 """
 
-import re
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize
-from yardbook.sources.files import matching_paths
+from yardbook.sources.commits import Commit, CommitLog, committing
 from yardbook.sources.tables import in_weeks_of
 
 # Every 16 commits are folded into one, every 16 of those again, and so on. That keeps the number
@@ -26,12 +21,6 @@ from yardbook.sources.tables import in_weeks_of
 FOLD = 16
 
 
-class _Commit(NamedTuple):
-    last: int
-    first: int
-    folder: str
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """``key`` columns are never null. One key may have any number of rows, or none."""
@@ -44,14 +33,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not show through in the DataFrame returned."""
-        return _without_markers(self._settled(self._commits()))
+        return _without_markers(self._settled(self._commits.live()))
 
     def lookup(self, wanted: DataFrame, on: list[str] | None = None) -> DataFrame:
         """The current rows that share the key, or the key columns ``on``, with a wanted row.
 
         The scan is narrowed to the wanted rows' ``season`` and ``week_no``.
         """
-        commits, on = self._commits(), on or self.key
+        commits, on = self._commits.live(), on or self.key
         log = self._log(commits)
         if commits:
             log = log.where(in_weeks_of(wanted))
@@ -71,7 +60,7 @@ class KeyedTable:
 
     def keys(self) -> DataFrame:
         """Every key that has been committed, including those that have no rows."""
-        return self._log(self._commits()).select(*self.key).distinct()
+        return self._log(self._commits.live()).select(*self.key).distinct()
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of their keys, and empty any other of ``keys``."""
@@ -79,15 +68,19 @@ class KeyedTable:
         if keys is not None:
             markers = keys.select(*self.key, F.lit(True).alias("_marker"))
             change = change.unionByName(markers, allowMissingColumns=True)
-        number = max((commit.last for commit in self._commits()), default=0) + 1
-        self._write(change, number, number)
-        if number % FOLD == 0:
-            self._fold(number)
+        commit = self._commits.next()
+        self._write(change, commit)
+        if commit.last % FOLD == 0:
+            self._fold(commit.last)
 
     def unused_folders(self) -> list[str]:
         """Folded and unfinished commits. A retention job may clear them while nothing runs."""
-        live = {commit.folder for commit in self._commits()}
-        return sorted(set(matching_paths(self.spark, self.path, "commit=*")) - live)
+        live = {commit.folder for commit in self._commits.live()}
+        return sorted(set(self._commits.matching("commit=*")) - live)
+
+    @property
+    def _commits(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(DataType.fromDDL(self.schema))
@@ -96,32 +89,19 @@ class KeyedTable:
         span = FOLD
         while number % (span * FOLD) == 0:
             span *= FOLD
-        recent = [commit for commit in self._commits() if commit.last > number - span]
-        self._write(self._settled(recent).drop("commit"), number - span + 1, number)
+        recent = [commit for commit in self._commits.live() if commit.last > number - span]
+        folded = self._commits.spanning(number - span + 1, number)
+        self._write(self._settled(recent).drop("commit"), folded)
 
-    def _write(self, change: DataFrame, first: int, last: int) -> None:
-        folder = f"{self.path}/commit={last:012d}_{first:012d}_{uuid.uuid4().hex}"
+    def _write(self, change: DataFrame, commit: Commit) -> None:
         if self.partition_by:
             change = change.hint("rebalance", *self.partition_by)
         elif "week_no" in self.key:
             # So that Parquet's statistics let a lookup skip the other weeks, also after a fold.
             change = change.sortWithinPartitions("season", "week_no")
-        writer = change.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(folder)
-
-    def _commits(self) -> list[_Commit]:
-        """The finished commits that no fold has taken in, newest first."""
-        finished = []
-        for marker in matching_paths(self.spark, self.path, "commit=*/_SUCCESS"):
-            name = re.fullmatch(r"(.*/commit=(\d+)_(\d+)_\w+)/_SUCCESS", marker)
-            finished.append(_Commit(int(name[2]), int(name[3]), name[1]))
-        live: list[_Commit] = []
-        for commit in sorted(finished, key=lambda commit: (-commit.last, commit.first)):
-            if not live or commit.last < live[-1].first:
-                live.append(commit)
-        return live
-
-    def _log(self, commits: list[_Commit]) -> DataFrame:
+        committing(change, *self.partition_by).parquet(commit.folder)
+
+    def _log(self, commits: list[Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _marker boolean, commit string")
         declared = reader.parquet()
         if not commits:
@@ -129,7 +109,7 @@ class KeyedTable:
         folders = [commit.folder for commit in commits]
         return reader.option("basePath", self.path).parquet(*folders).select(*declared.columns)
 
-    def _settled(self, commits: list[_Commit]) -> DataFrame:
+    def _settled(self, commits: list[Commit]) -> DataFrame:
         log = self._log(commits)
         return self._only(log, self._newest_commits(log)) if len(commits) > 1 else log
 

@@ -1,170 +1,157 @@
-"""Weekly CSV output, in folders ``season=2021/playoffs=false/saved_week=3``.
+"""Weekly CSV output, in folders ``commit=.../season=2021/playoffs=false/saved_week=3``.
 
 A folder holds all leagues, told apart by a leading ``League`` column; a folder per league would
 mean millions of tiny files. A write names the league weeks it covers and replaces exactly those,
-also where it has no rows for them. Only their folders are rewritten, with the records of the
-other leagues carried over.
+also where it has no rows for them. It commits a complete new folder for each week it touches, with
+the other leagues' records carried over, so a week is always just its newest folder.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from yardbook.functions.csv_text import join_fields
 from yardbook.functions.seasons import saved_week
 from yardbook.functions.text import DASH
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import collect_small, spread_by
-from yardbook.sources.files import matching_paths
+from yardbook.sources.commits import CommitLog, committing
 
-FOLDERS = ["season", "playoffs", "saved_week"]
 LEAGUE = "League"
-WRITE_OPTIONS = {
-    "header": True,
+FOLDERS = {"season": "int", "playoffs": "boolean", "saved_week": "int"}
+
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_WRITE_OPTIONS = _DIALECT | {
     "nullValue": DASH,
-    "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# No field is ever written bare and empty, so none has to be read as null.
-READ_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "nullValue": "\0",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-}
-
-_FOLDER_TYPES = "season int, playoffs boolean, saved_week int"
+# Everything is read back as the text it is: empty text stays empty, and a dash a dash.
+_READ_OPTIONS = _DIALECT | {"nullValue": "\0", "multiLine": True, "enforceSchema": False}
 _MAX_FOLDERS = 10_000
 _RECORDS_PER_FILE = 100_000
 
 
-def write_weeks(
-    rows: DataFrame, weeks: DataFrame, path: str, labels: dict[str, str], order: list[str]
-) -> None:
-    """Replace the league ``weeks`` under ``path`` with ``rows``, which all have the same columns.
-
-    ``labels`` gives the columns to write and their headings. Read in name order, a folder's
-    files are sorted by league and then by the ``order`` columns, nulls last.
-    """
-    spark = rows.sparkSession
-    header = [LEAGUE, *labels.values()]
-    headings = {"league_id": LEAGUE} | labels
-    sort_keys = [f"_by_{name}" for name in order]
-    records = rows.withColumn("saved_week", saved_week()).selectExpr(
-        *FOLDERS,
-        *(f"`{name}` AS `{heading.replace('`', '``')}`" for name, heading in headings.items()),
-        *(f"{name} AS {key}" for name, key in zip(order, sort_keys)),
-    )
-    if existing := _existing_folders(weeks, path):
-        stored = _read_csv(spark, path, header, list(existing.values()))
-        kept = _not_covered(stored.withColumn(LEAGUE, F.col(LEAGUE).cast("bigint")), weeks)
-        as_text = {label: records[f"`{label}`"].cast("string") for label in labels.values()}
-        records = records.withColumns(as_text).unionByName(kept, allowMissingColumns=True)
-        sort_keys.append("_by_file_order")
-    emptied = _emptied_folders(records, existing)
-    by = [*FOLDERS, LEAGUE, *(F.asc_nulls_last(name) for name in sort_keys)]
-    in_order = records.repartitionByRange(*by).sortWithinPartitions(*by)
-    _replacing(in_order.drop(*sort_keys)).options(**WRITE_OPTIONS).csv(path)
-    _leave_only_header(spark, emptied, path, header)
-
-
-def write_weeks_with_own_columns(rows: DataFrame, weeks: DataFrame, path: str) -> None:
-    """Like :func:`write_weeks` for tables that each bring their own columns.
-
-    ``rows`` has ``page_id``, ``row_no`` and the arrays ``labels`` and ``cells``, free of line
-    breaks. Leagues that were served the same columns share files.
-    """
-    spark = rows.sparkSession
-    league = F.col("league_id")
-    records = rows.select(
-        *_folder_columns(),
-        league.alias(LEAGUE),
-        F.col("page_id").alias("table_id"),
-        "row_no",
-        join_fields(F.array_prepend("labels", LEAGUE)).alias("header"),
-        join_fields(F.array_prepend("cells", league.cast("string"))).alias("record"),
-    )
-    if existing := _existing_folders(weeks, path):
-        records = records.unionByName(
-            _not_covered(_read_records(spark, path, list(existing.values())), weeks)
+class WeeklyCsv:
+    """The weekly files of one site under ``path``. Rows and weeks are given by crawl week."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._commits = spark, CommitLog(spark, path)
+
+    def folders(self) -> dict[str, str]:
+        """The current folder of each week, by names like ``season=2021/.../saved_week=3``."""
+        finished = {commit.folder for commit in self._commits.live()}
+        current = {}
+        for folder in self._all_folders():
+            commit, *week = folder.rsplit("/", len(FOLDERS))
+            if commit in finished:
+                current["/".join(week)] = folder
+        return current
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and unfinished weeks. A retention job may clear them while nothing runs."""
+        return sorted(set(self._all_folders()) - set(self.folders().values()))
+
+    def read(self, labels: Iterable[str]) -> DataFrame:
+        """What :meth:`write` has published under these headings, as text."""
+        return self._read_records(self.folders().values(), labels).drop("_file_order")
+
+    def write(
+        self, rows: DataFrame, weeks: DataFrame, labels: dict[str, str], order: Sequence[str]
+    ) -> None:
+        """Replace the league ``weeks`` with ``rows``, which all have the same columns.
+
+        ``labels`` gives the columns to write and their headings. Read in name order, a folder's
+        files are sorted by league and then by the ``order`` columns, nulls last.
+        """
+        sort_keys = [f"_by_{name}" for name in order]
+        records = _placed(rows).selectExpr(
+            *FOLDERS,
+            LEAGUE,
+            *(f"string({_quoted(name)}) AS {_quoted(label)}" for name, label in labels.items()),
+            *(f"{name} AS {key}" for name, key in zip(order, sort_keys)),
         )
-    emptied = _emptied_folders(records, existing)
-    _replacing(_pack_files(records)).option("maxRecordsPerFile", 1).text(path)
-    _leave_only_header(spark, emptied, path, [LEAGUE])
-
-
-def read_weeks(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
-    """What :func:`write_weeks` wrote, as text, with the folder columns."""
-    return _read_csv(spark, path, [LEAGUE, *labels], [path]).drop("_by_file_order")
-
-
-def _folder_columns() -> list[Column]:
-    return [F.col("season"), F.col("playoffs"), saved_week().alias("saved_week")]
-
-
-def _replacing(records: DataFrame) -> DataFrameWriter:
-    writer = records.write.partitionBy(*FOLDERS)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
-def _distinct_folders(rows: DataFrame) -> set[tuple]:
-    folders = collect_small(rows.select(*FOLDERS).distinct(), _MAX_FOLDERS, "weekly folders")
-    return {tuple(folder) for folder in folders}
-
-
-def _existing_folders(weeks: DataFrame, path: str) -> dict[tuple, str]:
-    """Of the folders that ``weeks`` fall into, those that an earlier run has written."""
-    present = matching_paths(weeks.sparkSession, path, "/".join(f"{name}=*" for name in FOLDERS))
-    if not present:
-        return {}
-    by_name = {"/".join(folder.split("/")[-len(FOLDERS) :]): folder for folder in present}
-    names = {
-        values: "/".join(f"{name}={value}".lower() for name, value in zip(FOLDERS, values))
-        for values in _distinct_folders(weeks.select(*_folder_columns()))
-    }
-    return {values: by_name[name] for values, name in names.items() if name in by_name}
-
-
-def _emptied_folders(records: DataFrame, existing: dict[tuple, str]) -> list[tuple]:
-    return sorted(existing.keys() - _distinct_folders(records)) if existing else []
-
-
-def _leave_only_header(spark: SparkSession, folders: list[tuple], path: str, header: list) -> None:
-    """Spark replaces only the folders it has records for, so an emptied one gets a bare header."""
-    if folders:
-        emptied = spark.createDataFrame(folders, _FOLDER_TYPES)
-        _replacing(emptied.withColumn("value", join_fields(F.lit(header)))).text(path)
+        if earlier := self._earlier_folders(weeks):
+            kept = _not_covered(self._read_records(earlier.values(), labels.values()), weeks)
+            records = records.unionByName(kept, allowMissingColumns=True)
+            sort_keys.append("_file_order")
+        by = [*FOLDERS, LEAGUE, *map(F.asc_nulls_last, sort_keys)]
+        in_order = records.repartitionByRange(*by).sortWithinPartitions(*by).drop(*sort_keys)
+        committing(in_order, *FOLDERS).options(**_WRITE_OPTIONS).csv(self._replacing(earlier))
+
+    def write_with_own_columns(self, rows: DataFrame, weeks: DataFrame) -> None:
+        """Like :meth:`write` for tables that each bring their own columns.
+
+        ``rows`` has ``page_id``, ``row_no`` and the arrays ``labels`` and ``cells``, free of line
+        breaks. Leagues that were served the same columns share files.
+        """
+        records = _placed(rows).select(
+            *FOLDERS,
+            LEAGUE,
+            F.col("page_id").alias("table_id"),
+            "row_no",
+            join_fields(F.array_prepend("labels", LEAGUE)).alias("header"),
+            join_fields(F.array_prepend("cells", F.col(LEAGUE).cast("string"))).alias("record"),
+        )
+        if earlier := self._earlier_folders(weeks):
+            records = records.unionByName(_not_covered(self._read_lines(earlier.values()), weeks))
+        writer = committing(_pack_files(records), *FOLDERS).option("maxRecordsPerFile", 1)
+        writer.text(self._replacing(earlier))
+
+    def _all_folders(self) -> list[str]:
+        return self._commits.matching("/".join(f"{name}=*" for name in ["commit", *FOLDERS]))
+
+    def _earlier_folders(self, weeks: DataFrame) -> dict[str, str]:
+        """Those current folders that some of ``weeks`` fall into."""
+        if not (current := self.folders()):
+            return {}
+        touched = collect_small(_placed(weeks).select(*FOLDERS).distinct(), _MAX_FOLDERS, "weeks")
+        names = {"/".join(f"{name}={week[name]}".lower() for name in FOLDERS) for week in touched}
+        return {name: folder for name, folder in current.items() if name in names}
+
+    def _replacing(self, weeks: Iterable[str]) -> str:
+        """A new commit that has a folder for each of these weeks, even if no record is left."""
+        commit = self._commits.next()
+        for week in weeks:
+            self._commits.add_folder(commit, week)
+        return commit.folder
+
+    def _read_records(self, folders: Iterable[str], labels: Iterable[str]) -> DataFrame:
+        types = {LEAGUE: "bigint"} | dict.fromkeys([*labels, "commit"], "string") | FOLDERS
+        schema = ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
+        reader = self._spark.read.options(basePath=self._commits.path, **_READ_OPTIONS)
+        records = reader.csv(list(folders), schema).drop("commit")
+        file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+        return records.withColumn("_file_order", file_order)
+
+    def _read_lines(self, folders: Iterable[str]) -> DataFrame:
+        # Partition discovery would fail on a week without files, so the path is read by hand.
+        place = [
+            F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).cast(kind).alias(name)
+            for name, kind in FOLDERS.items()
+        ]
+        files = self._spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
+        lines = files.select(
+            *place,
+            F.xxhash64("_metadata.file_name").alias("table_id"),
+            F.substring_index("value", "\n", 1).alias("header"),
+            "value",
+        ).select("*", F.posexplode(F.split("value", "\n")).alias("row_no", "record"))
+        records = lines.drop("value").where((F.col("row_no") > 0) & (F.col("record") != ""))
+        return records.withColumn(LEAGUE, F.substring_index("record", ",", 1).try_cast("bigint"))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"saved_week": saved_week(), LEAGUE: F.col("league_id")})
 
 
 def _not_covered(stored: DataFrame, weeks: DataFrame) -> DataFrame:
-    covered = weeks.select(*_folder_columns(), F.col("league_id").alias(LEAGUE))
-    return join_summary(stored, covered, [*FOLDERS, LEAGUE], "anti")
-
-
-def _read_csv(spark: SparkSession, path: str, header: list[str], folders: list[str]) -> DataFrame:
-    schema = StructType()
-    for label in header:
-        schema.add(label, "string")
-    reader = spark.read.schema(f"{schema.toDDL()}, {_FOLDER_TYPES}").options(**READ_OPTIONS)
-    file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-    return reader.option("basePath", path).csv(folders).withColumn("_by_file_order", file_order)
-
-
-def _read_records(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    reader = spark.read.schema(f"value string, {_FOLDER_TYPES}").option("basePath", path)
-    lines = reader.text(folders, wholetext=True).select(
-        *FOLDERS,
-        F.xxhash64("_metadata.file_name").alias("table_id"),
-        F.substring_index("value", "\n", 1).alias("header"),
-        "value",
-    )
-    records = lines.select("*", F.posexplode(F.split("value", "\n")).alias("row_no", "record"))
-    data = records.drop("value").where((F.col("row_no") > 0) & (F.col("record") != ""))
-    return data.withColumn(LEAGUE, F.substring_index("record", ",", 1).cast("bigint"))
+    return join_summary(stored, _placed(weeks), [*FOLDERS, LEAGUE], "anti")
 
 
 def _pack_files(records: DataFrame) -> DataFrame:
