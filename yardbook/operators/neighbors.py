@@ -37,7 +37,7 @@ def nearest_neighbors(
     Returns the ``ids``, ``neighbor_no`` from 1, the neighbour's ids as the struct ``other``, and
     the Euclidean ``distance`` over ``dims``. Nothing may be null.
     """
-    items = materialize(items.select(F.struct(*ids).alias("id"), family, *dims))
+    items = materialize(items).select(F.struct(*ids).alias("id"), family, *dims)
     # Of many items on one spot, these are enough to offer any family k others.
     points = _first(_first(items, [*dims, family], ["id"], k), dims, ["id"], 2 * k).drop("place")
     points, levels = _cut_space(points, dims, family, k, max(max_leaf_points, 2 * k))

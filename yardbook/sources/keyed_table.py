@@ -102,12 +102,11 @@ class KeyedTable:
         committing(change, *self.partition_by).parquet(commit.folder)
 
     def _log(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _marker boolean, commit string")
-        declared = reader.parquet()
+        schema = DataType.fromDDL(f"{self.schema}, _marker boolean, commit string")
         if not commits:
-            return declared
-        folders = [commit.folder for commit in commits]
-        return reader.option("basePath", self.path).parquet(*folders).select(*declared.columns)
+            return self.spark.range(0).select().to(schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(commit.folder for commit in commits)).to(schema)
 
     def _settled(self, commits: list[Commit]) -> DataFrame:
         log = self._log(commits)
