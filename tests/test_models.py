@@ -96,20 +96,17 @@ def test_blend_equals_ridge_regression_on_the_rows(spark, data_dir):
     assert_rows(accuracy.learned_site_blend(spark, data_dir), expected)
 
 
-def test_scoring_rules_are_recovered_from_projections(spark, make_tables):
-    dice, rates = np.random.default_rng(4), {"grid": [0.04, 4, -2, 0.1, 6, 1, 0.1, 6]}
-    rates["paged"] = [0.05, 6, -1, 0.1, 6, 0.5, 0.1, 6]
-    lines = (dice.random((40, 8)) * dice.integers(0, 9, (40, 8))).tolist()
-    rows = [
-        forecast(
-            site, f"p{n}", np.dot(line, own), **{s: v or None for s, v in zip(PROJECTED, line)}
-        )
-        for site, own in rates.items()
-        for n, line in enumerate(lines)
-    ]
+def test_each_sites_scoring_system_is_recognised_through_noise(spark, make_tables):
+    systems, dice, rows = {"grid": (1.0, 4.0), "paged": (0.5, 6.0)}, np.random.default_rng(4), []
+    for site, (per_rec, per_pass_td) in systems.items():
+        for player in range(40):
+            line = dice.random(8) * dice.integers(0, 9, 8)
+            points = line @ [0.04, per_pass_td, -2, 0.1, 6, per_rec, 0.1, 6]
+            stats = {stat: value or None for stat, value in zip(PROJECTED, line)}
+            rows.append(forecast(site, f"p{player}", points + dice.choice([-0.2, 0.2]), **stats))
     rules = agreement.site_scoring_rules(spark, make_tables(forecast_rows=rows + rows[:5]))
-    assert_rows(rules.drop("rmse"), [(site, 2021, 40, 0, *own) for site, own in rates.items()])
-    assert all(row["rmse"] < 1e-5 for row in rows_of(rules))
+    expected = [(site, 2021, 40, *rates, 0.2) for site, rates in systems.items()]
+    assert_rows(rules.drop("runner_up_rmse"), expected)
 
 
 def test_outcome_quantiles_are_within_a_percent_of_rank(spark, data_dir):

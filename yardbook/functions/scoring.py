@@ -17,9 +17,10 @@ HUNDREDTHS = {
 }
 
 
-def hundredths() -> Column:
-    """A box-score row's points times 100; missing statistics count as zero."""
-    return F.expr(" + ".join(f"{rate} * coalesce({stat}, 0)" for stat, rate in HUNDREDTHS.items()))
+def hundredths(**other_rates: int) -> Column:
+    """A row's points times 100, at the rates above unless given others. Nulls count as zero."""
+    rates = HUNDREDTHS | other_rates
+    return F.expr(" + ".join(f"{rate} * coalesce({stat}, 0)" for stat, rate in rates.items()))
 
 
 def at_skill_position() -> Column:

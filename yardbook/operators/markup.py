@@ -6,15 +6,17 @@ Labels, checks, types and everything else are Spark expressions over what is fou
 import re
 from html import unescape
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\Z)"""
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+(?:>|\Z)"""
 # Most of a page is text-only cells that repeat one start tag. Taking such a run as a single
 # token is what makes this several times faster than the standard library's tokenizer.
 _TOKEN = re.compile(
-    rf"""(?=<)( (?-i: (<(t[dh])(?=[\s>]){_REST_OF_TAG}) [^<]*+</\3> (?:\2[^<]*+</\3>)*+ )
-              | <script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>|\Z)
-              | <style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>|\Z)
-              | </?[a-z]{_REST_OF_TAG} | <!--.*?(?:-->|\Z) | <[!?][^>]*+>? )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+    rf"""(<(?: ((t[dh])(?=[\s>]){_REST_OF_TAG}) [^<]*+</\3> (?:<\2[^<]*+</\3>)*+
+             | (?i: script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>|\Z) )
+             | (?i: style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>|\Z) )
+             | /?[a-zA-Z]{_REST_OF_TAG}
+             | !--.*?(?:-->|\Z)
+             | [!?][^>]*+>? ))""",
+    re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)(.*)>", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -65,6 +67,12 @@ def _decode(text: str) -> str:
         return text
 
 
+def _split_run(source: str, start_tag: str) -> list[str]:
+    last = source.rindex("<")
+    cells = source[len(start_tag) : last].split(source[last:] + start_tag)
+    return [_decode(cell) for cell in cells] if "&" in source else cells
+
+
 def _span(value: str) -> int:
     return int(found[1]) if (found := _SPAN.fullmatch(value)) else 1
 
@@ -94,6 +102,7 @@ class Page:
     """A page's elements in document order. The first stands for the whole page."""
 
     def __init__(self, html: str, tags: TagCache):
+        # Text alternates with a token's three groups, whose slots are then blanked for joining.
         self.texts = texts = _TOKEN.split(html)
         tokens = zip(range(1, len(texts), 4), texts[1::4], texts[2::4])
         texts[1::4] = texts[2::4] = texts[3::4] = [""] * (len(texts) // 4)
@@ -101,7 +110,8 @@ class Page:
             texts[::4] = [_decode(text) if "&" in text else text for text in texts[::4]]
         self.elements = elements = [Element(tags[""], 0, 0)]
         self._open = still_open = elements.copy()
-        for at, source, run_start in tokens:
+        for at, source, repeated in tokens:
+            run_start = repeated and f"<{repeated}"
             tag = tags[run_start or source]
             name, innermost = tag.name, still_open[-1]
             if tag.closing and name == innermost.tag.name:
@@ -110,9 +120,7 @@ class Page:
             elif tag.closing:
                 self._end_named(name, at)
             elif name:
-                run = run_start and source[len(run_start) : -5].split(source[-5:] + run_start)
-                if run:
-                    run = [_decode(cell) for cell in run] if "&" in source else run
+                if run := run_start and _split_run(source, run_start):
                     texts[at] = "".join(run)
                 if name in _PART_DEPTH:
                     in_place = _HOLDER_DEPTH.get(innermost.tag.name) == _PART_DEPTH[name] - 1

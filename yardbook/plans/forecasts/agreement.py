@@ -1,17 +1,22 @@
 """How the sites relate to each other, before any result is known."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions.scoring import hundredths
 from yardbook.keys import PLAYER_WEEK
-from yardbook.operators.regression import moments_by_group
 from yardbook.plans.forecasts.usable import PROJECTED, latest_forecasts, read_usable
 from yardbook.runtime import materialize
 
 MIN_SITES = 3
 WEIGHT_PASSES = 10
+# The rates, in hundredths of a point, on which the common scoring systems differ.
+CATCH_RATES = [0, 50, 100]
+PASS_TD_RATES = [400, 600]
 
 
 def _site_pairs(usable_rows: DataFrame) -> DataFrame:
@@ -107,19 +112,27 @@ def _weigh_sites(gaps: pd.DataFrame) -> pd.DataFrame:
 
 
 def site_scoring_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the points that each site gives per unit of each statistic, by season.
+    """Tell which of the common scoring systems explains each site's points best, by season.
 
     Averaging the sites' points is only fair if they score alike, and none of them says how it
-    does. Missing statistics count as zero, and ``rmse`` is what the inferred rates leave over.
+    does. The verdict is as firm as ``rmse`` is below ``runner_up_rmse``.
     """
-    forecasts = latest_forecasts(read_usable(spark, data_dir), *PROJECTED).fillna(0, PROJECTED)
-    rules = []
-    for key, moments in moments_by_group(forecasts, ["site", "season"], PROJECTED, "fpt").items():
-        model = moments.fit(penalty=0.0)
-        rules.append((*key, moments.count, model.intercept, *model.weights, moments.rmse(model)))
-    rates = ["intercept", *(f"per_{stat}" for stat in PROJECTED), "rmse"]
-    columns = ["site string, season int, forecast_count bigint", *(f"{n} double" for n in rates)]
-    return spark.createDataFrame(rules, ", ".join(columns))
+
+    def fit(per_rec: int, per_pass_td: int) -> Column:
+        error = F.col("fpt") - hundredths(rec=per_rec, pass_td=per_pass_td) / 100
+        return F.struct(
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.lit(per_rec / 100).alias("per_rec"),
+            F.lit(per_pass_td / 100).alias("per_pass_td"),
+        )
+
+    fits = F.sort_array(F.array(*(fit(*rates) for rates in product(CATCH_RATES, PASS_TD_RATES))))
+    forecasts = latest_forecasts(read_usable(spark, data_dir), *PROJECTED)
+    return forecasts.groupBy("site", "season").agg(
+        F.count("*").alias("forecast_count"),
+        *(fits[0][name].alias(name) for name in ("per_rec", "per_pass_td", "rmse")),
+        fits[1]["rmse"].alias("runner_up_rmse"),
+    )
 
 
 JOBS = [site_agreement, site_reliability_weights, site_scoring_rules]

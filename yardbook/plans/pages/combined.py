@@ -16,7 +16,7 @@ from yardbook.plans.pages.publishing import (
     readers_of,
 )
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import materialize, new_folder, run_together
+from yardbook.runtime import new_folder, run_together
 from yardbook.sites import sheets
 from yardbook.sources.clubs import Clubs, read_clubs
 from yardbook.sources.layouts import read_layouts
@@ -62,7 +62,7 @@ def unified_projections(
     """
     out_dir = out_dir or new_folder(spark, "unified")
     jobs, clubs = fixed_layout_jobs(read_layouts(spark, data_dir)), read_clubs(spark, data_dir)
-    checked = materialize(sheets.read_current_pages(spark, data_dir, *readers_of(jobs)))
+    checked = sheets.keep_current_pages(spark, data_dir, *readers_of(jobs))
     stacked = reduce(DataFrame.union, (_long_form(checked, job, clubs) for job in jobs))
     write = partial(write_table, stacked, f"{out_dir}/projections")
     stored, _ = run_together(spark, write, partial(quarantine, checked, out_dir))
@@ -78,7 +78,7 @@ def projected_vs_actual_yards(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
     sides = {"projected": bypos_job(layouts), "actual": box_job(layouts, clubs)}
     readers = readers_of(list(sides.values()))
-    checked = materialize(sheets.read_current_pages(spark, data_dir, *readers))
+    checked = sheets.keep_current_pages(spark, data_dir, *readers)
 
     def yards(side: str) -> DataFrame:
         rows = sides[side].weekly_rows(checked).dropna("all", subset=YARDS)

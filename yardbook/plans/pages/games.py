@@ -17,7 +17,7 @@ from yardbook.operators.cells import unnest
 from yardbook.operators.html import find_elements
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import materialize, new_folder, run_together, use_all_cores
+from yardbook.runtime import new_folder, run_together, use_all_cores
 from yardbook.sites import box, box_scores, sheets
 from yardbook.sites.catalog import BOX
 from yardbook.sites.wide import wide_table
@@ -61,7 +61,7 @@ def player_sections(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_folder(spark, "sections")
     layouts = read_layouts(spark, data_dir)
     reader = box.game_reader(box.sections(layouts))
-    sections = sheets.sheets_of(materialize(sheets.read_current_pages(spark, data_dir, reader)))
+    sections = sheets.sheets_of(sheets.keep_current_pages(spark, data_dir, reader))
     rows = box_scores.section_rows(sections)
     writes = [
         partial(write_table, box_scores.section_table(rows, layouts, name), f"{out_dir}/{name}")
@@ -80,7 +80,7 @@ def team_defense(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
     reader = box.game_reader(box.team_stats(layouts, clubs))
-    checked = materialize(sheets.read_current_pages(spark, data_dir, reader))
+    checked = sheets.keep_current_pages(spark, data_dir, reader)
     quarantine(checked, out_dir or new_folder(spark, "defense"))
     return box_scores.defenses(checked, layouts, clubs).drop("playoffs")
 

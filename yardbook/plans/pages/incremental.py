@@ -43,7 +43,9 @@ class Backfill:
             self._store(join_summary(in_season, pending, CRAWL_WEEK, "semi"), run_no)
 
     def _store(self, fetches: DataFrame, run_no: int) -> None:
-        checked = materialize(sheets.check_current_pages(fetches, *self._job.readers))
+        checked = sheets.check_and_keep(fetches, *self._job.readers)
+        if checked.isEmpty():
+            return
         quarantine(checked, self._out_dir)
         added = {"saved_week": saved_week(), "run_no": F.lit(run_no)}
         weeks = checked.select(*CRAWL_WEEK).distinct()

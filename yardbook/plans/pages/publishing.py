@@ -69,25 +69,30 @@ class Publication(NamedTuple):
 
 
 def single_job() -> SiteJob:
+    """Site single, which needs no layout."""
     return SiteJob(catalog.SINGLE, [single.reader()], single.weekly_rows)
 
 
 def bypos_job(layouts: Layouts) -> SiteJob:
+    """Site bypos, written in page order."""
     rows = partial(bypos.weekly_rows, layouts=layouts)
     return SiteJob(catalog.BYPOS, [bypos.reader(layouts)], rows, bypos.table(layouts))
 
 
 def paged_job(layouts: Layouts) -> SiteJob:
+    """Site paged, written in page order."""
     rows = partial(paged.weekly_rows, layouts=layouts)
     return SiteJob(catalog.PAGED, [paged.reader(layouts)], rows, paged.table(layouts))
 
 
 def grid_job(layouts: Layouts) -> SiteJob:
+    """Site grid, written in page order."""
     rows = partial(grid.weekly_rows, layouts=layouts)
     return SiteJob(catalog.GRID, [grid.reader(layouts)], rows, grid.table(layouts))
 
 
 def box_job(layouts: Layouts, clubs: Clubs) -> SiteJob:
+    """Site box, written by position and name."""
     readers = [box.index_reader(), box.whole_game_reader(layouts, clubs)]
     rows = partial(box_scores.weekly_rows, layouts=layouts, clubs=clubs)
     order = ("pos", "player_name", "game_id", "player_id")
@@ -106,6 +111,7 @@ def all_jobs(spark: SparkSession, data_dir: str) -> list[SiteJob]:
 
 
 def readers_of(jobs: Sequence[SiteJob]) -> list[sheets.PageReader]:
+    """The readers of all these jobs, so that one pass over the pages serves them all."""
     return [reader for job in jobs for reader in job.readers]
 
 
@@ -128,7 +134,7 @@ def publish(
 
     The weeks that have a current page among ``fetches`` are replaced, and no others.
     """
-    checked = materialize(sheets.check_current_pages(fetches, *readers_of(jobs)))
+    checked = sheets.check_and_keep(fetches, *readers_of(jobs))
     passed = checked
     if on_fault is OnFault.HOLD_WEEK:
         held = checked.where(~sheets.is_sound()).select(*SITE_WEEK).distinct()
@@ -188,8 +194,8 @@ def strict_week_publish(
 ) -> DataFrame:
     """Publish only the weeks in which every page is sound, and tell what held back the others.
 
-    One row per site and week that has a page. A held-back week keeps its earlier output, so
-    consumers never see a week with a hole in it.
+    One row per site and week that has a page. A held-back week keeps its earlier output. Pages
+    that were never stored hold nothing back; ``crawl_coverage`` reports those.
     """
     fetches = read_table(spark, data_dir, "stored_pages")
     out_dir = out_dir or new_folder(spark, "weekly")

@@ -15,7 +15,6 @@ from yardbook.keys import LEAGUE_WEEK
 from yardbook.operators.cells import unnest
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.validation import layout_readers
-from yardbook.runtime import materialize
 from yardbook.sites import sheets
 from yardbook.sites.catalog import PAGED, Site, per_site
 from yardbook.sources.layouts import Layouts, read_layouts
@@ -195,8 +194,7 @@ def recover_cells(checked: DataFrame, layouts: Layouts) -> DataFrame:
 
 def _check(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
     layouts = read_layouts(spark, data_dir)
-    checked = sheets.read_current_pages(spark, data_dir, *layout_readers(layouts))
-    return materialize(checked), layouts
+    return sheets.keep_current_pages(spark, data_dir, *layout_readers(layouts)), layouts
 
 
 def drifted_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from yardbook.functions.text import to_type
 from yardbook.keys import CRAWL_WEEK, SITE_WEEK
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.publishing import box_job, fixed_layout_jobs, readers_of
-from yardbook.runtime import materialize
 from yardbook.sites import sheets, single
 from yardbook.sites.catalog import BOX, SINGLE
 from yardbook.sites.wide import column_type
@@ -63,7 +62,7 @@ def scraped_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current pages of the four projection sites into rows for forecast_rows."""
     jobs = fixed_layout_jobs(read_layouts(spark, data_dir))
     readers = [single.reader(), *readers_of(jobs)]
-    checked = materialize(sheets.read_current_pages(spark, data_dir, *readers))
+    checked = sheets.keep_current_pages(spark, data_dir, *readers)
     by_site = {SINGLE: _single_rows(checked)} | {job.site: job.weekly_rows(checked) for job in jobs}
     parts = [rows.withColumn("site", F.lit(site.name)) for site, rows in by_site.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -73,7 +72,7 @@ def scraped_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scraped_box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the linked games' offensive players and team defences into rows for box_rows."""
     job = box_job(read_layouts(spark, data_dir), read_clubs(spark, data_dir))
-    checked = materialize(sheets.read_current_pages(spark, data_dir, *job.readers))
+    checked = sheets.keep_current_pages(spark, data_dir, *job.readers)
     rows = job.weekly_rows(checked).dropna("all", subset=["pass_att", "rush_att", "rec", "def_yd"])
     within_page = Window.partitionBy("page_id").orderBy(*job.table.types)
     numbered = rows.withColumns(

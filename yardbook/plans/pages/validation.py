@@ -122,7 +122,7 @@ def paged_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     although every page is sound.
     """
     reader = paged.reader(read_layouts(spark, data_dir))
-    checked = materialize(sheets.read_current_pages(spark, data_dir, reader))
+    checked = sheets.keep_current_pages(spark, data_dir, reader)
     player = F.struct("player_name", "pos", "team")
     held = sheets.rows_of(paged.listed_pages(checked)).groupBy(*paged.LIST)
     held = held.agg(F.count("*").alias("row_count"), F.count_distinct(player).alias("players"))

@@ -39,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize` for rows of which many steps each read only a slice.
+
+    They are kept as Parquet sorted by ``column``, so a step can skip other values and columns.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.sortWithinPartitions(column).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given before the group is split."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "100000"))

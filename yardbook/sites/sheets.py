@@ -17,7 +17,7 @@ from yardbook.functions.headers import LabelTest, labels_pass
 from yardbook.keys import CRAWL_WEEK, FETCH_ORDER, PAGE
 from yardbook.operators.html import find_elements
 from yardbook.operators.latest import latest
-from yardbook.runtime import use_all_cores
+from yardbook.runtime import materialize, materialize_by, use_all_cores
 from yardbook.sites.catalog import SITES, Site, is_known_site
 from yardbook.sources.tables import read_table
 
@@ -191,11 +191,23 @@ def check_current_pages(fetches: DataFrame, *readers: PageReader) -> DataFrame:
     return check_pages(current_pages(fetches.where(of_sites)).where(of_kinds), *readers)
 
 
+def check_and_keep(fetches: DataFrame, *readers: PageReader) -> DataFrame:
+    """:func:`check_current_pages`, kept in the shared folder so that no later step parses again."""
+    checked = check_current_pages(fetches, *readers)
+    several_sites = len({reader.site for reader in readers}) > 1
+    return materialize_by(checked, "site") if several_sites else materialize(checked)
+
+
 def read_current_pages(spark: SparkSession, data_dir: str, *readers: PageReader) -> DataFrame:
     """:func:`check_current_pages` over the stored_pages table."""
     return check_current_pages(read_table(spark, data_dir, "stored_pages"), *readers)
 
 
+def keep_current_pages(spark: SparkSession, data_dir: str, *readers: PageReader) -> DataFrame:
+    """:func:`check_and_keep` over the stored_pages table."""
+    return check_and_keep(read_table(spark, data_dir, "stored_pages"), *readers)
+
+
 def is_sound() -> Column:
     """Whether a checked page, or a row of :func:`sheets_of`, has no fault."""
     return F.col("fault").isNull()
