@@ -4,14 +4,15 @@ from pathlib import Path
 import pytest
 
 from tests.support.inputs import write_tables
+from tests.support.rough import write_rough_tables
 from yardbook.runtime import MAX_GROUP_ROWS_SETTING
 from yardbook.session import build_session
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import read_layouts
 from yardbook.sources.tables import read_table
 
-# The folders under TEST_DATA_DIR that whole jobs are compared on. "odd" has nulls and repeats.
-DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(",")
+# The folders under TEST_DATA_DIR that whole jobs are compared on. "rough" is made from sf0.01.
+DATA_SETS = os.environ.get("TEST_DATA_SETS", "rough").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +35,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=DATA_SETS)
-def data_dir(request, data_root) -> str:
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("TEST_DATA_DIR has no odd tables")
-    return str(folder)
+@pytest.fixture(scope="session", params=DATA_SETS)
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    if request.param == "rough":
+        return write_rough_tables(tmp_path_factory.mktemp("rough"), str(data_root / "sf0.01"))
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="session")

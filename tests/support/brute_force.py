@@ -44,15 +44,14 @@ def assert_true_neighbors(found: list[tuple], items: dict, k: int) -> None:
 
 
 def least_squared_error(values: list[float], tier_count: int) -> float:
-    x = np.sort(values) - np.median(values)
-    sums, squares = (np.concatenate([[0], part.cumsum()]) for part in (x, x * x))
+    x = np.sort(values)
     best = np.array([0] + [np.inf] * len(x))
     for _ in range(tier_count):
         for end in range(len(x), 0, -1):
-            counts = np.arange(end, 0, -1)
-            spread = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / counts
-            best[end] = min(best[end], (best[:end] + spread).min())
-    return max(best[-1], 0.0)
+            below = x[end - 1] - x[end - 1 :: -1]
+            spread = (below**2).cumsum() - below.cumsum() ** 2 / np.arange(1, end + 1)
+            best[end] = min(best[end], (best[:end] + spread[::-1]).min())
+    return best[-1]
 
 
 def assert_good_tiers(group: list[dict], value: str, tolerance: float) -> None:

@@ -85,14 +85,19 @@ def test_archived_projections_become_forecast_rows(spark, data_dir):
     layouts = [row for row in read_rows(data_dir, "layouts") if row["site"] != "box"]
     columns = {(row["site"], row["out_label"]): row["out_column"] for row in layouts}
     columns |= {("paged", "Team"): "team", ("paged", "Pos"): "pos", ("grid", "Name"): "player_name"}
-    expected = {}
-    for cell in imported(current_files(data_dir)):
+    files = [file for file in current_files(data_dir) if file["site"] not in PREFIXES]
+    expected = {
+        (file["file_id"], number): file | {"scraped_at": file["written_at"]}
+        for file in files
+        for number, record in enumerate(file["records"], 1)
+        if len(record) == len(file["header"])
+    }
+    for (file_id, number), row in expected.items():
+        row["row_id"] = -(file_id * 1_000_000 + number)
+    for cell in imported(files):
         if name := columns.get((cell["site"], cell["label"])):
-            row_id = -(cell["file_id"] * 1_000_000 + cell["record_no"])
-            row = expected.setdefault(
-                row_id, cell | {"row_id": row_id, "scraped_at": cell["written_at"]}
-            )
-            row[name] = cell["cell_text" if name in TEXT else "cell_number"]
+            value = cell["cell_text" if name in TEXT else "cell_number"]
+            expected[cell["file_id"], cell["record_no"]][name] = value
     assert_rows(archived_forecast_rows(spark, data_dir), expected.values())
 
 

@@ -159,6 +159,7 @@ def test_tiers_of_large_groups_are_nearly_optimal_despite_outliers(spark):
         "bell": [round(dice.gauss(12, 5), 3) for _ in range(1500)],
         "outliers": [round(dice.random() * 30, 3) for _ in range(1500)] + [900.0, 1e6],
         "far apart": [base + dice.random() for base in (0, 1000) for _ in range(600)],
+        "absurd": [1.0, 1.1, 5.0, 5.2, 9.0, 9.1, 20.0, 20.3, 1e12],
         "few": [1.0, 1.0, -2.0],
         "equal": [4.0] * 9,
     }

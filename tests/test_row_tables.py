@@ -24,7 +24,7 @@ def test_projection_pages_become_forecast_rows(spark, data_dir):
     for page in crawl.of("single"):
         _, labels, body = page["tables"][page["pos_code"]]
         for cells in body:
-            texts = {label.split("_")[-1]: text for label, text in zip(labels, cells)}
+            texts = {label.split("_")[-1]: text for label, text in zip(labels[::-1], cells[::-1])}
             row = {name: texts.get(label) for name, label in SINGLE_LABELS.items()}
             rows.append(page | row | {name: dom.number(row[name]) for name in row.keys() - TEXT})
     assert_scrapes(scraped_forecast_rows(spark, data_dir), crawl, rows)

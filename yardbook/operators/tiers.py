@@ -56,16 +56,18 @@ def assign_tiers(rows: DataFrame, keys: list[str], value: str, tier_count: int)
 
 def _cut(low: np.ndarray, weight: np.ndarray, total: np.ndarray, tier_count: int) -> list[tuple]:
     """The ``(low, mean)`` of each tier, highest first, by dynamic programming over sorted bins."""
-    centre = total.sum() / weight.sum()
-    weights, sums = (np.concatenate([[0], x.cumsum()]) for x in (weight, total - centre * weight))
-    span_weight, span_sum = weights - weights[:, None], sums - sums[:, None]
-    # gain[i, j] is the variance explained by making one tier of bins i up to but excluding j.
-    gain = np.where(span_weight > 0, span_sum**2 / np.maximum(span_weight, 1), -np.inf)
-    best, starts = gain[0], [np.zeros(len(weights), int)]
+    mean = total / weight
+    # Sums run from each tier's own first bin, so a far outlier cannot drown the others in rounding.
+    inside, offset = np.triu(np.tile(weight, (len(low), 1))), mean - mean[:, None]
+    count, sums, squares = ((inside * offset**power).cumsum(axis=1) for power in range(3))
+    # cost[i, j] is the squared error of making one tier of bins i up to but excluding j.
+    cost = np.full((len(low) + 1, len(low) + 1), np.inf)
+    cost[:-1, 1:] = np.where(count > 0, squares - sums**2 / np.maximum(count, 1), np.inf)
+    best, starts = cost[0], [np.zeros(len(cost), int)]
     for _ in range(min(tier_count, len(low)) - 1):
-        options = best[:, None] + gain
-        best = options.max(axis=0)
-        starts.append(options.argmax(axis=0))
+        options = best[:, None] + cost
+        best = options.min(axis=0)
+        starts.append(options.argmin(axis=0))
     tiers, end = [], len(low)
     for best_start in reversed(starts):
         start = best_start[end]
