@@ -32,6 +32,12 @@ def test_merge_matches_null_keys_and_multiplies_repeats(spark):
     assert_rows(merged, [("a", None, 1, 7)] * 6 + [("b", "QB", 2, None), ("b", "qb", None, 8)])
 
 
+def test_merge_takes_page_labels_as_column_names(spark):
+    left = spark.createDataFrame([(1, 2)], ["YD.1", "Pass Yd"])
+    merged = merge_on_shared_columns(left, spark.createDataFrame([(3, 1)], ["TD.1", "YD.1"]))
+    assert rows_of(merged) == [{"YD.1": 1, "Pass Yd": 2, "TD.1": 3}]
+
+
 def test_merge_refuses_tables_with_nothing_in_common(spark):
     with pytest.raises(ValueError, match="no column in common"):
         merge_on_shared_columns(spark.range(1), spark.range(1).toDF("other"))

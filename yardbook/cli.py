@@ -84,7 +84,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     jobs = [job for job in publishing.all_jobs(spark, args.data) if job.site.name in args.site]
     on_fault = publishing.OnFault[args.on_fault.upper()]
     published = publishing.publish(_chosen(spark, args, "stored_pages"), jobs, args.out, on_fault)
-    return publishing.week_verdicts(published.checked)
+    verdicts = publishing.week_verdicts(published.checked)
+    # Under the other policies a faulty page does not decide whether its week is published.
+    return verdicts if on_fault is publishing.OnFault.HOLD_WEEK else verdicts.drop("published")
 
 
 def _weeks(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -28,9 +28,12 @@ def merge_on_shared_columns(*tables: DataFrame) -> DataFrame:
     Null matches null, and ``m`` and ``n`` rows with equal keys give ``m * n`` rows. Repeated
     rows cross the joins once, with a count, and are written out again by many tasks at the end.
     """
-    counted = [table.groupBy(*table.columns).agg(F.count("*").alias("_times")) for table in tables]
+    # Page labels such as ``YD.1`` are not valid column references, so plain names stand in.
+    labels = list(dict.fromkeys(label for table in tables for label in table.columns))
+    plain = [table.toDF(*(f"c{labels.index(name)}" for name in table.columns)) for table in tables]
+    counted = [table.groupBy(*table.columns).agg(F.count("*").alias("_times")) for table in plain]
     merged = reduce(_merge_counted, counted)
-    return count_off(merged, F.col("_times"), "_copy").drop("_times", "_copy")
+    return count_off(merged, F.col("_times"), "_copy").drop("_times", "_copy").toDF(*labels)
 
 
 def _merge_counted(left: DataFrame, right: DataFrame) -> DataFrame:
