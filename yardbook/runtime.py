@@ -39,16 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like :func:`materialize` for rows of which many steps each read only a slice.
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table.
 
-    They are kept as Parquet sorted by ``column``, so a step can skip other values and columns.
+    Later steps read only the columns that they need, and the planner sees the table's true size
+    when it decides whether a join may broadcast it.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.sortWithinPartitions(column).write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """A :func:`materialize_table` sorted by ``column``, so a step can skip its other values."""
+    return materialize_table(rows.sortWithinPartitions(column))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given before the group is split."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "100000"))
