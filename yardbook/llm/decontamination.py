@@ -14,11 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.documents import document_key, join_findings, whole_text
+from yardbook.llm.documents import join_findings, map_texts, whole_text
 from yardbook.llm.ragged import as_lists, owners, ranges
 from yardbook.llm.suffix_array import SuffixArray
 from yardbook.llm.words import Words, small_batches
-from yardbook.runtime import materialize_table, use_all_cores
+from yardbook.runtime import materialize_table
 
 WINDOW = 10
 BLOCK_BYTES = 4 << 20
@@ -43,10 +43,8 @@ def find_contamination(
     A null or empty text has no words, so it neither quotes nor is quoted. A null ``item_id`` reads
     as the empty string. Rows equal in ``doc_id`` and text give one row; other columns are ignored.
     """
-    keyed = use_all_cores(docs.select("doc_id", "text")).select(document_key(), "text")
-    schema = f"key {keyed.schema['key'].dataType.simpleString()}, {_FINDINGS}"
     blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes))
-    passes = [keyed.mapInArrow(partial(_search_shards, b, window), schema) for b in blocks]
+    passes = [map_texts(docs, partial(_search_shards, block, window), _FINDINGS) for block in blocks]
     found = reduce(DataFrame.unionByName, passes).groupBy("key", "n_words")
     found = found.agg(_all_of("spans"), _all_of("matches"))
     return found.select("key.doc_id", "key", "n_words", _covered("spans").alias("n_hit"), "matches")

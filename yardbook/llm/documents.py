@@ -1,9 +1,17 @@
 """What the operators agree on about documents: rows with at least ``doc_id`` and ``text``."""
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.llm.words import small_batches
 from yardbook.operators.joins import join_summary
+from yardbook.runtime import use_all_cores
+
+LogOdds = Callable[[pa.Array], np.ndarray]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +29,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def map_texts(docs: DataFrame, function: Callable, columns: str) -> DataFrame:
+    """Turn Arrow batches of ``key`` and ``text`` into batches of ``key`` and other ``columns``."""
+    keyed = use_all_cores(docs.select("doc_id", "text")).select(document_key(), "text")
+    return keyed.mapInArrow(function, f"key {keyed.dtypes[0][1]}, {columns}")
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to rows that have their :func:`document_key`.
 
@@ -28,3 +42,19 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """
     packed = docs.select(document_key(), F.struct("*").alias("document"))
     return join_summary(packed, findings, ["key"], how)
+
+
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def score_documents(docs: DataFrame, log_odds: LogOdds) -> DataFrame:
+    """``doc_id``, ``key`` and the ``score`` from 0 to 1 that a model gives each row's text."""
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            scores = probability(log_odds(batch["text"]))
+            yield pa.record_batch({"key": batch["key"], "score": scores})
+
+    return map_texts(docs, score, "score double").select("key.doc_id", "key", "score")

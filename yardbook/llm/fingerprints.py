@@ -14,6 +14,8 @@ from yardbook.llm.documents import whole_text
 
 SAMPLES = 64
 _SAMPLE_BYTES = 2
+# A text's least time is exponential, and above 14 times its mean in under one sample of a million.
+_LATEST_DRAW = 14
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -29,12 +31,11 @@ def fingerprints(
     one. A null key is a key like any other, rows equal in keys and text give one row, and other
     columns are ignored.
     """
-    least = [F.min(_score(sample)) for sample in range(samples)]
+    least = F.array(*(F.expr(f"min(_score) FILTER (WHERE _sample = {n})") for n in range(samples)))
     # A score depends only on the word and the step drawn for it, so it stands for both.
-    names = [F.pmod(F.hash(score), F.lit(256**_SAMPLE_BYTES)) for score in least]
-    printed = F.format_string(f"%0{2 * _SAMPLE_BYTES}x" * samples, *names)
-    sampled = _weighted_words(docs, keys).groupBy(*keys, "_text").agg(printed.alias("fingerprint"))
-    return sampled.drop("_text")
+    names = F.transform(least, lambda one: F.right(F.hex(F.xxhash64(one)), F.lit(2 * _SAMPLE_BYTES)))
+    texts = _contenders(_weighted_words(docs, keys), samples).groupBy(*keys, "_text")
+    return texts.agg(F.array_join(names, "").alias("fingerprint")).drop("_text")
 
 
 def likeness(left: Column | str, right: Column | str, samples: int = SAMPLES) -> Column:
@@ -47,40 +48,54 @@ def likeness(left: Column | str, right: Column | str, samples: int = SAMPLES) ->
 
 
 def _weighted_words(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per distinct ``_word`` of a text with its ``_weight``; one of nulls if it has none."""
-    hashes = F.transform(F.split(F.lower(whole_text()), _BETWEEN_WORDS), lambda w: F.xxhash64(w))
-    in_order = F.sort_array(F.filter(hashes, lambda word: word != F.xxhash64(F.lit(""))))
+    """A row per distinct ``_word`` of a text, or one for none, with ``_weight`` and ``_share``."""
+    written = F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), "")
+    in_order = F.sort_array(F.transform(written, lambda word: F.xxhash64(word)))
     rows = docs.select(*keys, F.xxhash64(whole_text()).alias("_text"), in_order.alias("_words"))
 
-    words, size = F.col("_words"), F.size("_words")
+    words, size = F.col("_words"), F.greatest(F.size("_words"), F.lit(1))
     run_ends = F.filter(
-        F.sequence(F.lit(0), size),
-        lambda end: (end > 0) & ~F.get(words, end - 1).eqNullSafe(F.get(words, end)),
+        F.sequence(F.lit(1), size),
+        lambda end: F.coalesce(F.get(words, end - 1) != F.get(words, end), F.lit(True)),
     )
     runs = rows.withColumn("_ends", run_ends).select(
         "*", F.posexplode_outer("_ends").alias("_run", "_end")
     )
     start = F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
-    weight = (F.col("_end") - start).cast("double")
-    return runs.select(*keys, "_text", F.get(words, start).alias("_word"), weight.alias("_weight"))
-
+    # Values that cannot be null spare every sample its null checks.
+    word, weight = F.coalesce(F.get(words, start), F.lit(0)), F.col("_end") - start
+    return runs.select(
+        *keys,
+        "_text",
+        word.alias("_word"),
+        F.coalesce(weight.cast("double"), F.lit(1.0)).alias("_weight"),
+        F.coalesce(weight / size, F.lit(1.0)).alias("_share"),
+    )
 
-def _score(sample: int) -> Column:
-    """A word's score in one sample; the word with the least score is the one drawn.
 
-    With r and c from Gamma(2, 1) and b uniform, the word's step is t = floor(ln(weight) / r + b)
-    and its score c / exp(r (t - b + 1)). Four uniforms give r = -ln(u1 u2), c = -ln(u3 u4) and
-    b = -ln(u1) / r, which is independent of r. The score is then c u2 (u1 u2)^t, and t is 0 exactly
-    if weight u2 < 1, so most words cost a single logarithm.
-    """
-    u1 = _uniform(2 * sample + 1, 0, 32)
-    u2, u3, u4 = (_uniform(2 * sample, *field) for field in ((0, 24), (24, 20), (44, 20)))
-    step = f"floor(ln({u1} / _weight) / ln({u1} * {u2}))"
-    steps = f"IF(_weight * {u2} < 1, 1D, pow({u1} * {u2}, {step}))"
-    return F.expr(f"-ln({u3} * {u4}) * {u2} * {steps}")
+def _contenders(words: DataFrame, samples: int) -> DataFrame:
+    """The ``_score`` of each word in each ``_sample`` that it may win by having the least.
 
+    With r and c from Gamma(2, 1) and b uniform, a word's step is t = floor(ln(weight) / r + b) and
+    its time is a = c / exp(r (t - b + 1)). Its score is 1 - exp(-a), which has the same order.
 
-def _uniform(seed: int, shift: int, bits: int) -> str:
-    """A number strictly between 0 and 1, from some bits of a seeded hash of the word."""
-    field = f"shiftright(xxhash64(_word ^ {seed}L), {shift}) & {2**bits - 1}L"
-    return f"((({field}) + 0.5D) * {2.0**-bits!r}D)"
+    The three are made from uniforms x, y and z: c = -ln((1 - x)(1 - y)); the part of c that is due
+    to x, p = -ln(1 - x) / c, is uniform and independent of c; r = -ln(p z) and b = -ln(z) / r. Then
+    a = -ln(1 - x) (p z)^t. Two bounds settle nearly all words without a logarithm: one shows that
+    the step is 0, so that the score is x, and the other that the time is too late to be the least.
+    """
+    drawn = words.withColumn("_sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    x, y, z = _uniform(0, 28), _uniform(28, 18), _uniform(46, 18)
+    weight = F.col("_weight")
+    shrink = z * F.ln(1 - x) / F.ln((1 - x) * (1 - y))
+    step = F.floor(F.ln(z / weight) / F.ln(shrink))
+    at_step_zero = (weight == 1) | (x * (weight - 1) < y * (1 - x))
+    score = F.when(at_step_zero, x).otherwise(1 - F.pow(1 - x, F.pow(shrink, step)))
+    earliest = x * F.when(at_step_zero, weight).otherwise(z)
+    return drawn.where(earliest < _LATEST_DRAW * F.col("_share")).withColumn("_score", score)
+
+
+def _uniform(shift: int, bits: int) -> Column:
+    """A number strictly between 0 and 1, from some bits of a hash of word and sample."""
+    hashed = F.xxhash64(F.col("_word").bitwiseXOR(F.col("_sample")))
+    return (F.shiftright(hashed, shift).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits

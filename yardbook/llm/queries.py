@@ -7,12 +7,36 @@ from yardbook.llm import warc
 from yardbook.llm.archive import Archive
 from yardbook.llm.decontamination import find_contamination
 from yardbook.llm.documents import read_corpus_table, whole_text
+from yardbook.llm.labelled import held_out
 from yardbook.llm.line_dedup import dedup_lines
+from yardbook.llm.main_text import extract_main_text
 from yardbook.llm.near_duplicates import duplicate_classes
 from yardbook.llm.packing import pack
+from yardbook.llm.quality import fit_quality
 from yardbook.llm.tokens import cut_pieces
+from yardbook.llm.toxicity import THRESHOLD, fit_toxicity
 from yardbook.runtime import new_folder
 
+QUALITY_THRESHOLD = 0.3
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text, with its length in code points."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether its label was held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return _verdicts(fit_quality(docs, labels).score(docs), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return _verdicts(fit_toxicity(docs, labels).score(docs), THRESHOLD)
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies, and whether it is the one kept."""
@@ -58,3 +82,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted)
