@@ -13,7 +13,7 @@ import numpy as np
 from yardbook.llm.documents import probability
 
 _SMOOTHING = 0.5
-_ITERATIONS = 30
+_PASSES = 40
 _ANCHOR_SHARE = 0.5
 
 
@@ -44,20 +44,19 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to ballots that ``counts`` documents cast; ``known`` is their label, or NaN.
 
-    The first half of the passes takes the voters as independent, which fixes what the hidden class
-    stands for before dependencies may explain some of their agreement away.
+    Dependencies are admitted from the strongest down as the passes go on. An echo is then explained
+    before it can pass for the class, and the class before it can pass for a dependency.
     """
     labelled = ~np.isnan(known)
     weights = counts.astype(float)
     if labelled.any():
         # However large the corpus, the labels must keep a say in what the class means.
         weights[labelled] *= max(1, _ANCHOR_SHARE * weights.sum() / weights[labelled].sum())
-    belief, parent = 1 - 0.3 ** votes.sum(axis=1), np.full(votes.shape[1], -1)
-    for iteration in range(_ITERATIONS):
+    belief = 1 - 0.3 ** votes.sum(axis=1)
+    for least_correlation in np.linspace(0.8, 0.1, _PASSES):
         belief = np.where(labelled, known, belief)
         joint = np.stack([_joint_counts(votes, weights * share) for share in (1 - belief, belief)])
-        if iteration == _ITERATIONS // 2:
-            parent = _dependency_forest(joint)
+        parent = _dependency_forest(joint, least_correlation)
         model = _estimate(joint, parent, (weights @ belief + _SMOOTHING) / (weights.sum() + 2))
         belief = model.posterior(votes)
     return model
@@ -80,10 +79,13 @@ def _estimate(joint: np.ndarray, parent: np.ndarray, prior: float) -> LabelModel
     fires = (given[:, :, 1] + pooled) / (given.sum(axis=2) + 1)
 
     wrong, right = alone[:, :, 1, 0] + _SMOOTHING
+    return LabelModel(prior, parent, fires, right / (right + wrong), _correlation(joint))
+
+
+def _correlation(joint: np.ndarray) -> np.ndarray:
     covariance = (joint - _if_independent(joint))[..., 1, 1].sum(axis=0)
     spread = np.sqrt(covariance.diagonal().clip(1e-12))
-    correlation = covariance / np.outer(spread, spread)
-    return LabelModel(prior, parent, fires, right / (right + wrong), correlation)
+    return covariance / np.outer(spread, spread)
 
 
 def _if_independent(joint: np.ndarray) -> np.ndarray:
@@ -91,10 +93,11 @@ def _if_independent(joint: np.ndarray) -> np.ndarray:
     return first * second / joint.sum(axis=(3, 4), keepdims=True).clip(1e-12)
 
 
-def _dependency_forest(joint: np.ndarray) -> np.ndarray:
+def _dependency_forest(joint: np.ndarray, least_correlation: float) -> np.ndarray:
     """Prim's algorithm over the dependencies that are worth their two parameters."""
     gain = (joint * np.log((joint + 1e-12) / (_if_independent(joint) + 1e-12))).sum(axis=(0, 3, 4))
     gain -= np.log1p(joint.sum(axis=(0, 3, 4)))
+    gain[np.abs(_correlation(joint)) < least_correlation] = 0
     parent, best = np.full(len(gain), -1), np.zeros(len(gain))
     waiting = np.ones(len(gain), bool)
     while waiting.any():

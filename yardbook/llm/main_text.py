@@ -2,7 +2,7 @@
 
 Constant nodes are the site's template and varying slots are content. Menus, adverts and comments
 vary too, so the article is the slot that holds the most varying prose across the site's pages, less
-what inside it is marked as furniture or consists of links.
+what inside it is marked as furniture, consists of links or is a box of the template.
 """
 
 from collections import defaultdict
@@ -25,19 +25,18 @@ _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # Tags, and words in a class, id or role, that by web convention mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies disclaimer footer header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    search share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+_COMMENT_NAMES = frozenset("comment comments discussion replies reply responses".split())
+_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs byline complementary consent
+    contentinfo cookie cookies disclaimer footer header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related search share sidebar signup
+    social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_TAGS = ("article", "main")
 _FLOW_TAGS = frozenset("blockquote dl figure li ol ul".split())
 _LINKED_SHARE = 0.5
 _LABEL_CHARS = 80
 
-Reading = Callable[[Node], list[str]]
-
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each page's article, a line per block.
@@ -65,13 +64,9 @@ def main_texts(htmls: list[str]) -> list[str]:
     tags, wrapper = TagCache(), Wrapper()
     trees = {html: parse_page(html, tags) for html in sorted(set(htmls))}
     for tree in trees.values():
-        unaided = _Layout(tree, lambda leaf: leaf.blocks)
-        wrapper.add(tree, article=unaided.article(unaided.prose.get))
+        wrapper.add(tree, article=_unaided_text(tree))
 
-    layouts = {
-        html: _Layout(tree, lambda leaf: wrapper.slot_of[leaf].varying_blocks(leaf))
-        for html, tree in trees.items()
-    }
+    layouts = {html: _Layout(tree, wrapper) for html, tree in trees.items()}
     prose = defaultdict(list)
     for layout in layouts.values():
         for node, amount in layout.prose.items():
@@ -80,6 +75,14 @@ def main_texts(htmls: list[str]) -> list[str]:
     return [layouts[html].article(lambda node: usual[wrapper.slot_of[node]]) for html in htmls]
 
 
+def _unaided_text(page: Node) -> str:
+    """A first guess at the article, from the page alone, by which copies are recognised."""
+    wrapper = Wrapper()
+    wrapper.add(page, article=None)
+    layout = _Layout(page, wrapper)
+    return layout.article(layout.prose.get)
+
+
 def _extract_cohort(pages: pa.Table) -> pa.Table:
     texts = pa.array(main_texts(pages["html"].to_pylist()), pa.string())
     return pages.select(["page_id", "url"]).append_column("text", texts)
@@ -88,12 +91,12 @@ def _extract_cohort(pages: pa.Table) -> pa.Table:
 class _Layout:
     """One page without its furniture, and the ``prose`` that each remaining node stands for.
 
-    ``reading`` gives the text that counts of a leaf. Prose halves with each container on the way
-    up, so it peaks at the node that holds the paragraphs together.
+    Prose halves with each container on the way up, so it peaks at the node that holds the
+    paragraphs together.
     """
 
-    def __init__(self, page: Node, reading: Reading):
-        self.page, self.reading = page, reading
+    def __init__(self, page: Node, wrapper: Wrapper):
+        self.page, self.slot_of = page, wrapper.slot_of
         self.prose: dict[Node, float] = {}
         self.parent: dict[Node, Node] = {}
         self._weigh(page)
@@ -107,18 +110,24 @@ class _Layout:
         return "\n".join(
             block
             for leaf in self._with_headline(leaves)
-            for block in (leaf.blocks if leaf.tag == "h1" else self.reading(leaf))
+            for block in (leaf.blocks if leaf.tag == "h1" else self._varying(leaf))
         )
 
+    def _varying(self, node: Node) -> list[str]:
+        return node.blocks and self.slot_of[node].varying_blocks(node)
+
     def _weigh(self, node: Node) -> float:
         """Record the prose of a node and of those below; return what it passes to its parent."""
-        prose = sum(map(len, self.reading(node))) * (1.01 - node.linked / max(node.chars, 1))
+        prose = sum(map(len, self._varying(node))) * (1.01 - node.linked / max(node.chars, 1))
         for child in node.children:
             if not self._is_furniture(child):
                 self.parent[child] = node
                 prose += self._weigh(child)
+        if self.slot_of[node].is_thread:
+            prose /= 8
         self.prose[node] = prose * (2 if node.tag == "article" else 1)
-        return prose if node.tag == "" or node.tag in _FLOW_TAGS or len(node.blocks) == 1 else prose / 2
+        is_paragraph = node.tag == "" or node.tag in _FLOW_TAGS or len(node.blocks) == 1
+        return prose if is_paragraph else prose / 2
 
     def _is_furniture(self, node: Node) -> bool:
         if node.tag in ("", "h1"):
@@ -127,7 +136,7 @@ class _Layout:
         if not marked:
             return _is_link_list(node)
         # A form or a class such as "has-sidebar" may also wrap the whole page.
-        landmarks = ("h1", "main") if node.names & {"comment", "comments"} else ("h1", "main", "article")
+        landmarks = {"h1", "main"} | (set() if node.names & _COMMENT_NAMES else {"article"})
         holds_most = 2 * (node.chars - node.linked) > self.page.chars - self.page.linked
         return not (holds_most and any(inner.tag in landmarks for inner in node.walk()))
 
@@ -157,11 +166,14 @@ class _Layout:
             yield from self._leaves(child, core)
 
     def _is_widget(self, node: Node) -> bool:
-        """Whether a box opens with a label of the template, as comments and teasers do."""
+        """Whether a node is a field, a thread, or a box that opens with a label of the template."""
+        slot = self.slot_of[node]
+        if slot.is_field or slot.is_thread:
+            return True
         if not node.children or node.tag in _ARTICLE_TAGS:
             return False
         first = next(inner for inner in node.walk() if inner.blocks)
-        return len(first.blocks[0]) <= _LABEL_CHARS and self.reading(first)[:1] != first.blocks[:1]
+        return len(first.blocks[0]) <= _LABEL_CHARS and self._varying(first)[:1] != first.blocks[:1]
 
     def _with_headline(self, leaves: list[Node]) -> list[Node]:
         """Put the last varying ``h1`` before the article in front, unless it has its own."""
@@ -170,7 +182,7 @@ class _Layout:
             for node in self.page.walk():
                 if node is leaves[0]:
                     break
-                if node.tag == "h1" and not node.linked and self.reading(node):
+                if node.tag == "h1" and not node.linked and self._varying(node):
                     headline = [node]
         return headline + leaves
 

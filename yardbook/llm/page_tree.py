@@ -15,6 +15,7 @@ _BLOCKS = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object select svg template textarea title video".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("dd dt h2 h3 h4 h5 h6 li p pre".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MAX_DEPTH = 60
@@ -24,8 +25,9 @@ _MAX_DEPTH = 60
 class Node:
     """An element with ``children``, or a leaf with ``blocks`` of text.
 
-    A run of plain paragraphs is one leaf, so articles of any length have the same shape. ``names``
-    holds the words of the element's class, id and role, and ``linked`` of its ``chars`` are in links.
+    A run of plain paragraphs is one leaf without a tag, so articles of any length have the same
+    shape. ``names`` holds the words of the element's class, id and role, ``linked`` of its ``chars``
+    are in links, and ``titled`` tells whether its text opens with a heading.
     """
 
     tag: str
@@ -34,6 +36,7 @@ class Node:
     blocks: list[str] = field(default_factory=list)
     chars: int = 0
     linked: int = 0
+    titled: bool = False
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -41,14 +44,21 @@ class Node:
         for child in self.children:
             yield from child.walk()
 
+    def lines(self) -> Iterator[str]:
+        """All text in and below this node, block by block."""
+        return (block for node in self.walk() for block in node.blocks)
+
     def adopt(self, child: "Node") -> None:
         """Append a finished node, unless it has no text."""
+        child.titled |= child.tag in _HEADINGS
         if len(child.children) == 1 and child.children[0].tag == "":
             child.blocks = child.children.pop().blocks
-            if child.tag in _PARAGRAPHS and not child.names:
+            is_entry = child.tag == "li" and len(child.blocks) > 1
+            if child.tag in _PARAGRAPHS and not child.names and not is_entry:
                 child.tag = ""
         if not child.chars:
             return
+        self.titled |= child.titled and not self.children
         grown = [self]
         if child.tag == "" and self.children and self.children[-1].tag == "":
             self.children[-1].blocks += child.blocks

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import islice
 
 from yardbook.llm.page_tree import Node
 
@@ -17,6 +18,8 @@ _SIBLINGS_AT_ONCE = 48
 _CONSTANT_SHARE = 0.5
 _STOCK_SHARE = 0.75
 _STOCK_MIN_VALUES = 4
+_FIELD_MIN_VALUES = 3
+_SIGNATURE_CHARS = 50
 
 
 @dataclass(eq=False)
@@ -34,6 +37,21 @@ class Slot:
             return []
         return [block for block in node.blocks if block not in self._stock_blocks]
 
+    @cached_property
+    def is_field(self) -> bool:
+        """Whether this is one line that always opens with the same word, such as a byline."""
+        openings = {value[0].partition(" ")[0] for value in self._values}
+        one_line = all(len(value) == 1 for value in self._values)
+        enough = len(self._values) >= _FIELD_MIN_VALUES
+        return self.tag not in ("", "h1") and enough and one_line and len(openings) == 1
+
+    @cached_property
+    def is_thread(self) -> bool:
+        """Whether this holds nothing but signed entries, several on some page, as comments do."""
+        entries = [node.children[node.titled :] for node in self.nodes.values()]
+        several = any(len(own) > 1 for own in entries)
+        return several and all(_is_signed(entry) for own in entries for entry in own)
+
     @cached_property
     def _values(self) -> Counter:
         return Counter(tuple(node.blocks) for node in self.nodes.values() if node.blocks)
@@ -93,7 +111,8 @@ class _Matching:
         if slot.tag != node.tag:
             return 0
         if (slot, node) not in self._weights:
-            below = sum(self.weight(slot.children[i], node.children[j]) for j, i in self.pairs(slot, node))
+            matched = self.pairs(slot, node)
+            below = sum(self.weight(slot.children[i], node.children[j]) for j, i in matched)
             agreement = (len(slot.names & node.names) + 0.1) / (len(slot.names | node.names) + 0.1)
             self._weights[slot, node] = agreement * (1 + _same_start(slot, node) + below)
         return self._weights[slot, node]
@@ -123,3 +142,10 @@ class _Matching:
 def _same_start(slot: Slot, node: Node) -> bool:
     """Equal text breaks ties between siblings that look alike."""
     return bool(node.blocks) and next(iter(slot.nodes.values())).blocks[:1] == node.blocks[:1]
+
+
+def _is_signed(entry: Node) -> bool:
+    """Whether a short line that is no heading, such as a name, comes before more text."""
+    first, *more = islice(entry.lines(), 2)
+    is_plain = entry.titled or entry.tag in ("", "tr")
+    return bool(more) and len(first) <= _SIGNATURE_CHARS and not is_plain
