@@ -45,14 +45,14 @@ def test_no_documents_give_no_rows(spark, tmp_path):
 
 def test_runs_are_compacted_reopened_and_joined_without_a_shuffle(spark, tmp_path):
     for doc_id in (5, 9, 2):
-        index = LineRuns(spark, f"{tmp_path}/it's here", runs_per_level=2)
+        index = LineRuns(spark, f"{tmp_path}/it's here")
         index.add(hashed_lines(docs_of(spark, [(doc_id, f"{NOTICE}\n{prose(doc_id, 9)}")])))
-    assert [len(level) for level in index.levels] == [1, 1]
+    assert len(index.levels) == 2 and all(index.levels)
     entries = index.read()
     assert_rows(entries.drop("line_hash"), [(3, 5), (1, 5), (1, 9), (1, 2)])
     assert "Exchange" not in entries._jdf.queryExecution().executedPlan().toString()
     assert spark.catalog.listTables() == []
 
-    run = spark.read.parquet(f"{index.folder}/{index.levels[1][0]}")
+    run = spark.read.parquet(f"{index.folder}/{index.levels[1]}")
     files = run.groupBy(F.col("_metadata.file_name")).agg(F.collect_list("line_hash"))
     assert all(hashes == sorted(hashes) for _, hashes in files.collect())

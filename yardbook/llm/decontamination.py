@@ -52,9 +52,9 @@ def find_contamination(
 
 def longest_matches(found: DataFrame) -> DataFrame:
     """Turn :func:`find_contamination` round: per quoted item, its longest match in any shard."""
-    matches = found.select("doc_id", F.inline("matches"))
+    matches = found.select("doc_id", "key", F.inline("matches"))
     longest = F.max(F.struct("length", "doc_id", "start", "item_start")).alias("longest")
-    per_item = matches.groupBy("item_id").agg(F.count_distinct("doc_id").alias("n_docs"), longest)
+    per_item = matches.groupBy("item_id").agg(F.count_distinct("key").alias("n_docs"), longest)
     return per_item.select("item_id", "n_docs", "longest.*")
 
 

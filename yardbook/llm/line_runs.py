@@ -1,8 +1,9 @@
 """An index of the lines seen so far, which grows batch by batch as levelled, sorted runs.
 
-A run is a Parquet table that is bucketed and sorted by ``line_hash``, so joining or merging runs
-moves no rows between executors. A batch writes only its own run. When a level is full, its runs
-are merged into one run of the next level; a hash is thus rewritten a logarithmic number of times.
+A run is a Parquet table that is bucketed and sorted by ``line_hash``, so it never moves between
+executors in a merge join. A batch writes only its own run, to level 0. A level holds one run; when a
+second arrives, the two are merged into the next level. A hash is thus rewritten a logarithmic number
+of times.
 """
 
 import uuid
@@ -13,22 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RUN = "line_hash binary, n_docs bigint, keeper bigint"
-_MANIFEST = "batches int, buckets int, levels array<array<string>>"
+_MANIFEST = "batches int, buckets int, levels array<string>"
 
 
 class LineRuns:
     """The index in ``folder``, as the last finished batch left it. Run one writer at a time.
 
     A batch counts once it is in the manifest, so one that stops halfway can be added again.
-    ``levels`` names the current runs; other runs are no longer read and may be cleared. A new index
-    has one bucket per shuffle partition.
+    ``levels`` names each level's run, if it has one; other runs are no longer read and may be
+    cleared. A new index has one bucket per shuffle partition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = 3):
-        if runs_per_level < 2:
-            raise ValueError("A level must have room for at least two runs.")
-        self.spark, self.folder, self.runs_per_level = spark, folder, runs_per_level
-        fresh = 0, int(spark.conf.get("spark.sql.shuffle.partitions")), [[]]
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        fresh = 0, int(spark.conf.get("spark.sql.shuffle.partitions")), []
         self.batches, self.buckets, self.levels = self._last_manifest() or fresh
 
     def add(self, lines: DataFrame) -> None:
@@ -45,22 +44,23 @@ class LineRuns:
         for run in self._runs():
             unseen = unseen.join(run.hint("merge"), "line_hash", "left_anti")
         entries = own.drop("keeper").unionByName(unseen.drop("n_docs"), allowMissingColumns=True)
-        run = self._write(_merged([entries.repartition(self.buckets, "line_hash")]))
-        self._commit(self._compacted([[*self.levels[0], run], *self.levels[1:]]))
+        entries = entries.repartition(self.buckets, "line_hash").groupBy("line_hash")
+        run = self._write(entries.agg(*(F.max(name).alias(name) for name in ("n_docs", "keeper"))))
+        self._commit(self._compacted(run, self.levels))
 
     def read(self) -> DataFrame:
         """Per ``line_hash``, the ``n_docs`` that have it and the ``keeper`` among them."""
-        return _merged(self._runs() or [self.spark.createDataFrame([], _RUN)])
+        return reduce(_merged, self._runs() or [self.spark.createDataFrame([], _RUN)])
 
-    def _compacted(self, levels: list[list[str]]) -> list[list[str]]:
-        if len(levels[0]) < self.runs_per_level:
-            return levels
-        run = self._write(_merged([self._open(name) for name in levels[0]]))
-        below, *deeper = levels[1:] or [[]]
-        return [[], *self._compacted([[*below, run], *deeper])]
+    def _compacted(self, run: str, levels: list[str | None]) -> list[str | None]:
+        resident, *deeper = levels or [None]
+        if resident is None:
+            return [run, *deeper]
+        merged = self._write(_merged(self._open(run), self._open(resident)))
+        return [None, *self._compacted(merged, deeper)]
 
     def _runs(self) -> list[DataFrame]:
-        return [self._open(name) for level in reversed(self.levels) for name in level]
+        return [self._open(name) for name in self.levels if name]
 
     # Spark knows of buckets only through the catalog. The tables below are external, so dropping
     # one forgets its name and leaves its files.
@@ -96,13 +96,19 @@ class LineRuns:
         manifest = self.spark.range(1, numPartitions=1).select(
             F.lit(self.batches + 1).alias("batches"),
             F.lit(self.buckets).alias("buckets"),
-            F.lit(levels).cast("array<array<string>>").alias("levels"),
+            F.lit(levels).cast("array<string>").alias("levels"),
         )
         manifest.write.parquet(f"{self.folder}/manifest", mode="append")
         self.batches, self.levels = self.batches + 1, levels
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
+def _merged(newer: DataFrame, older: DataFrame) -> DataFrame:
     """Combine the entries of each hash, of which only the oldest names a keeper."""
-    entries = reduce(DataFrame.unionByName, runs).groupBy("line_hash")
-    return entries.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+    # Not a union and an aggregate: Spark 4.1 takes a union of bucketed scans as still bucketed
+    # although it is not, and would leave hashes unmerged.
+    both = newer.hint("merge").join(older.toDF("line_hash", "n_old", "old_keeper"), "line_hash", "full")
+    return both.select(
+        "line_hash",
+        (F.zeroifnull("n_docs") + F.zeroifnull("n_old")).alias("n_docs"),
+        F.coalesce("old_keeper", "keeper").alias("keeper"),
+    )
