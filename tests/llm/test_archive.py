@@ -43,7 +43,8 @@ def test_every_row_is_a_record_and_each_payload_has_one_response(spark, tmp_path
 
     warc.write_warc(archive.read(), f"{tmp_path}/files")
     records = warc.read_warc(spark, f"{tmp_path}/files")
-    fields = map(warc.header_field, ["Page-ID", "WARC-Target-URI", "WARC-Type", "Refers-To-Page-ID"])
+    names = ["Page-ID", "WARC-Target-URI", "WARC-Type", "Refers-To-Page-ID"]
+    fields = map(warc.header_field, names)
     expected = [
         ("1", "u", "response", None, b"page"),
         ("1", "u", "revisit", "1", b""),
@@ -52,7 +53,8 @@ def test_every_row_is_a_record_and_each_payload_has_one_response(spark, tmp_path
         ("3", "v", "response", None, b""),
     ]
     assert_rows(records.select(*fields, "payload"), expected)
-    links = dict(records.select(*map(warc.header_field, ["WARC-Record-ID", "WARC-Refers-To"])).collect())
+    ids = map(warc.header_field, ["WARC-Record-ID", "WARC-Refers-To"])
+    links = dict(records.select(*ids).collect())
     assert len(links) == 5 and all(links[target] is None for target in links.values() if target)
 
 
@@ -88,7 +90,8 @@ def test_a_cut_off_file_is_named(spark, tmp_path):
 def test_a_damaged_payload_fails_the_read(spark, tmp_path, complaint):
     Archive(spark, f"{tmp_path}/sound").write_pages(frame_of(spark, "pages", [(1, "u", "page")]))
     # The damage is deliberate.
-    payloads = pq.read_table(tmp_path / "sound/payloads").set_column(1, "content", pa.array([b"rage"]))
+    payloads = pq.read_table(tmp_path / "sound/payloads")
+    payloads = payloads.set_column(1, "content", pa.array([b"rage"]))
     pq.write_table(payloads if complaint == "is altered" else payloads[:0], tmp_path / "payloads")
     pq.write_table(pq.read_table(tmp_path / "sound/headers"), tmp_path / "headers")
     with pytest.raises(Exception, match=f"The payload [0-9A-F]+ {complaint}"):

@@ -27,7 +27,7 @@ def is_held_out(doc_id: int) -> bool:
 @pytest.mark.parametrize(
     "query, column, threshold", [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)]
 )
-def test_both_classes_are_found_among_held_out_documents(spark, data_root, query, column, threshold):
+def test_both_classes_are_found_in_held_out_documents(spark, data_root, query, column, threshold):
     rows = {row["doc_id"]: row for row in rows_of(query(spark, str(data_root / "sf0.1")))}
     assert len(rows) == pq.read_metadata(data_root / "sf0.1/documents.parquet").num_rows
     for doc_id, row in rows.items():
@@ -86,7 +86,8 @@ def test_each_pattern_votes_on_its_own_kind():
         "masked swearing": "oh sh*t",
     }
     names = [voter.name for voter in ENGLISH_VOTERS]
-    votes = cast_votes(ENGLISH_VOTERS, pa.array([*examples.values(), "a fine class of dumbbells", None]))
+    texts = pa.array([*examples.values(), "a fine class of dumbbells", None])
+    votes = cast_votes(ENGLISH_VOTERS, texts)
     assert all(votes[row, names.index(name)] for row, name in enumerate(examples))
     assert not votes[-2:].any()
 

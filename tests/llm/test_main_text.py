@@ -13,14 +13,17 @@ from yardbook.llm.queries import page_texts
 
 SITES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{links}</nav><main><article>
-        <header><h1>{title}</h1></header>{first}<aside>{advert}</aside>{rest}<form>Mail <input></form>
+        <header><h1>{title}</h1></header>{first}<aside>{advert}</aside>{rest}
+        <form>Mail <input></form>
         </article><section id="comments"><h2>Comments</h2>{comments}</section></main>
         <footer>{advert}</footer>""",
     "named": """<body class="has-sidebar"><form><div class="page with-sidebar">
         <div class="cookie-notice">{advert}</div><div class="post"><h1>{title}</h1>
         <div class="postBody">{first}<div class="ad-slot">{advert}</div>{rest}</div></div>
-        <div class="sidebar"><p>{advert}</div><div class="comments">{comments}</div></div></form>""",
-    "nameless": """<div>{links}</div><div><p>{legal}</p></div><div><div><h1>{title}</h1>{first}{rest}
+        <div class="sidebar"><p>{advert}</div><div class="comments">{comments}</div>
+        </div></form>""",
+    "nameless": """<div>{links}</div><div><p>{legal}</p></div>
+        <div><div><h1>{title}</h1>{first}{rest}
         <p>Subscribe for more stories like this.</p><div>Share this story</div><ul>{links}</ul>
         <div><h3>What readers say</h3>{comments}</div></div><div><p>{advert}</p></div></div>
         <div>{legal}</div>""",
@@ -42,7 +45,8 @@ SITES = {
 def page(site: str, number: int) -> tuple[str, str]:
     """The html of one of a site's pages, and the text of its article."""
     blocks = [prose((number, n), 25 + 7 * (n % 3)) for n in range(2 + number % 5)]
-    paragraphs = [f"<p>{re.sub(r' (\w+) ', r' <a href=x>\1</a>\n ', block, count=1)}" for block in blocks]
+    linked = (re.sub(r" (\w+) ", r" <a href=x>\1</a>\n ", block, count=1) for block in blocks)
+    paragraphs = [f"<p>{block}" for block in linked]
     said = [
         f"<b>{prose((number, 'who', n), 2)}</b><p>{prose((number, 'says', n), 20)}</p>"
         for n in range(number * 3 % 7)
@@ -87,7 +91,8 @@ def test_copies_of_an_article_are_no_template():
 
 
 def test_text_is_decoded_and_only_white_space_is_changed():
-    markup = """<title>t</title><article><p> a&nbsp;&amp;\n<b>b</b>c &#x1F600;<script>"<p>x"</script>
+    markup = """<title>t</title><article>
+        <p> a&nbsp;&amp;\n<b>b</b>c &#x1F600;<script>"<p>x"</script>
         <!-- y --><p hidden>z<p>d<br>e<ul><li>f<li>f</ul><table><tr><td>g</td><td>h</td></table>i"""
     assert main_texts([markup]) == ["a & bc 😀\nd\ne\nf\nf\ng\nh\ni"]
 

@@ -56,7 +56,9 @@ def pieces_of(spark, lengths: list):
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, piece int, length long"))
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word):
     dice, definition = random.Random(0), tokenizer_file(name).read_text("utf-8")
     parts = [*" \t\n\r\v\f\x1c\x85\xa0 \0'sS.!12eΣİ̸́=😀한", "<|endoftext|>", "'re"]

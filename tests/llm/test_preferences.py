@@ -72,7 +72,11 @@ def test_odd_rows_have_defined_results(spark):
     result = format_preferences(
         turns_of(spark, chosen), turns_of(spark, [*both, (3, 0, "a", "a")]), SHORT
     )
-    expected = [(1, "<?:x><u:>", "", ""), (2, "", f"<a:{long_text}>", ""), (3, "<a:a>", "<a:b>", "")]
+    expected = [
+        (1, "<?:x><u:>", "", ""),
+        (2, "", f"<a:{long_text}>", ""),
+        (3, "<a:a>", "<a:b>", ""),
+    ]
     assert_rows(result.select("conv_id", "prompt", "chosen", "rejected"), expected)
 
 

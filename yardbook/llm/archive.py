@@ -31,7 +31,7 @@ class Archive:
         self._write(rows.select("header", warc.strong_digest("payload").alias("digest")), rows)
 
     def write_pages(self, pages: DataFrame, **settings: int | str) -> None:
-        """Store a record per row of ``page_id``, ``url`` and ``html``, by :func:`warc.page_headers`.
+        """Store a record per row of ``page_id``, ``url``, ``html``, by :func:`warc.page_headers`.
 
         Without pages the archive is empty.
         """

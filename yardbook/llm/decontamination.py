@@ -44,7 +44,7 @@ def find_contamination(
     as the empty string. Rows equal in ``doc_id`` and text give one row; other columns are ignored.
     """
     blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes))
-    passes = [map_texts(docs, partial(_search_shards, block, window), _FINDINGS) for block in blocks]
+    passes = [map_texts(docs, partial(_search_shards, one, window), _FINDINGS) for one in blocks]
     found = reduce(DataFrame.unionByName, passes).groupBy("key", "n_words")
     found = found.agg(_all_of("spans"), _all_of("matches"))
     return found.select("key.doc_id", "key", "n_words", _covered("spans").alias("n_hit"), "matches")

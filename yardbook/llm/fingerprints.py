@@ -33,7 +33,8 @@ def fingerprints(
     """
     least = F.array(*(F.expr(f"min(_score) FILTER (WHERE _sample = {n})") for n in range(samples)))
     # A score depends only on the word and the step drawn for it, so it stands for both.
-    names = F.transform(least, lambda one: F.right(F.hex(F.xxhash64(one)), F.lit(2 * _SAMPLE_BYTES)))
+    digits = F.lit(2 * _SAMPLE_BYTES)
+    names = F.transform(least, lambda score: F.right(F.hex(F.xxhash64(score)), digits))
     texts = _contenders(_weighted_words(docs, keys), samples).groupBy(*keys, "_text")
     return texts.agg(F.array_join(names, "").alias("fingerprint")).drop("_text")
 

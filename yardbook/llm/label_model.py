@@ -21,8 +21,8 @@ _ANCHOR_SHARE = 0.5
 class LabelModel:
     """``fires[c, j, v]`` is the chance that voter j votes, given class c and its parent's vote v.
 
-    A voter without ``parent`` has -1 there and is read with v = 0. ``accuracy`` is the share of each
-    voter's votes that is right, and ``correlation`` that of any two voters within the classes.
+    A voter without ``parent`` has -1 there and is read with v = 0. ``accuracy`` is the share of
+    each voter's votes that is right, and ``correlation`` that of any two voters within the classes.
     """
 
     prior: float

@@ -1,9 +1,9 @@
 """An index of the lines seen so far, which grows batch by batch as levelled, sorted runs.
 
 A run is a Parquet table that is bucketed and sorted by ``line_hash``, so it never moves between
-executors in a merge join. A batch writes only its own run, to level 0. A level holds one run; when a
-second arrives, the two are merged into the next level. A hash is thus rewritten a logarithmic number
-of times.
+executors in a merge join. A batch writes only its own run, to level 0. A level holds one run; when
+a second arrives, the two are merged into the next level. A hash is thus rewritten a logarithmic
+number of times.
 """
 
 import uuid
@@ -106,7 +106,8 @@ def _merged(newer: DataFrame, older: DataFrame) -> DataFrame:
     """Combine the entries of each hash, of which only the oldest names a keeper."""
     # Not a union and an aggregate: Spark 4.1 takes a union of bucketed scans as still bucketed
     # although it is not, and would leave hashes unmerged.
-    both = newer.hint("merge").join(older.toDF("line_hash", "n_old", "old_keeper"), "line_hash", "full")
+    older = older.toDF("line_hash", "n_old", "old_keeper")
+    both = newer.hint("merge").join(older, "line_hash", "full")
     return both.select(
         "line_hash",
         (F.zeroifnull("n_docs") + F.zeroifnull("n_old")).alias("n_docs"),

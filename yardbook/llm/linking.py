@@ -28,7 +28,8 @@ def link_candidates(
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to another.
 
-    ``members`` has ``bucket``, ``node`` and the node's ``weight``; ``texts`` has ``node`` and ``text``.
+    ``members`` has ``bucket``, ``node`` and the node's ``weight``; ``texts`` has ``node`` and
+    ``text``.
     """
 
     def links_in(visits: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def link_candidates(
 
 
 def first_linked(bags: Bags, threshold: float) -> np.ndarray:
-    """For each set, the first one that a chain of weighted Jaccard ``threshold`` or more reaches."""
+    """For each set, the first that it reaches by steps of at least ``threshold`` similarity."""
     # Numbering an element's repeats turns weighted Jaccard into that of plain sets.
     text, totals = np.repeat(bags.text, bags.weight), bags.totals()
     numbered = mix(np.repeat(bags.element, bags.weight) + ranges(0, bags.weight).view(np.uint64))
@@ -98,8 +99,8 @@ def _visits_of_leaders(members: DataFrame) -> DataFrame:
 def _visits_across_classes(members: DataFrame) -> DataFrame:
     """Send two nodes to a common tile whenever they share a bucket but neither block nor class.
 
-    One of any such two is a stray: it is outside its bucket's largest class. So all members meet the
-    blocks that have strays, and only strays meet the other blocks.
+    One of any such two is a stray: it is outside its bucket's largest class. So all members meet
+    the blocks that have strays, and only strays meet the other blocks.
     """
     classes = members.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")

@@ -119,7 +119,9 @@ def _sweep(rows: DataFrame, ranges: int) -> DataFrame:
     ranked = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     # Range bounds come from a sample, so both uses below must see the same stored ranges.
     ranked = materialize(
-        ranked.withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
+        ranked.withColumns(
+            {"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+        )
     )
     piled = ranked.join(F.broadcast(_heights_before_runs(ranked)), ["range", "size", "kind"])
     height = F.col("base") + F.col("kind") * (F.col("rank") - F.col("first_rank"))

@@ -26,8 +26,8 @@ class Node:
     """An element with ``children``, or a leaf with ``blocks`` of text.
 
     A run of plain paragraphs is one leaf without a tag, so articles of any length have the same
-    shape. ``names`` holds the words of the element's class, id and role, ``linked`` of its ``chars``
-    are in links, and ``titled`` tells whether its text opens with a heading.
+    shape. ``names`` holds the words of the element's class, id and role, ``linked`` of its
+    ``chars`` are in links, and ``titled`` tells whether its text opens with a heading.
     """
 
     tag: str

@@ -45,7 +45,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its lines are dropped as shared, and a digest of the rest."""
-    shortened = dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    shortened = dedup_lines(docs.select("doc_id", "text"))
     kept = F.sha2(whole_text("document.text"), 256).alias("kept_sha256")
     return shortened.select("document.doc_id", "n_lines", "n_dropped", kept)
 

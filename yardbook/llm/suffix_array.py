@@ -14,7 +14,7 @@ _NO_MATCH = -1
 
 
 class Found(NamedTuple):
-    """The first ``length`` words of query suffix ``suffix[i]`` begin ``order[start[i]:stop[i]]``."""
+    """Query suffix ``suffix[i]`` shares ``length`` words with ``order[start[i]:stop[i]]``."""
 
     length: int
     suffix: np.ndarray

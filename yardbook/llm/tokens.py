@@ -33,7 +33,8 @@ def cut_pieces(
 
     ``tokenizer`` is the path of a file for the ``tokenizers`` library, by default in the folder
     ``TOKENIZER_DIR``; executors need not see it. Returns ``doc_id``, ``piece`` from 0, ``start``
-    (the document's ids before it), ``length`` and ``ids`` as little-endian unsigned 32-bit integers.
+    (the document's ids before it), ``length`` and ``ids`` as little-endian unsigned 32-bit
+    integers.
 
     A null or empty text is just ``end_id``. Every row is a document of its own, even with a null
     or repeated ``doc_id``. Other columns are ignored.

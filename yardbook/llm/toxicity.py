@@ -57,8 +57,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``key`` and ``score``: the probability that the whole text is toxic.
 
-        A null or empty text has no terms and gets the base score. Every row gives a row, repeated or
-        not, and other columns are ignored.
+        A null or empty text has no terms and gets the base score. Every row gives a row, repeated
+        or not, and other columns are ignored.
         """
         return score_documents(docs, self.classifier.log_odds)
 
@@ -78,14 +78,16 @@ def fit_toxicity(
 
     The ballots of all documents are counted. Lexicons are mined, and the classifier is fitted, on
     samples of at most ``bound``. Mining adds up to six voters, and with at most ``MAX_VOTERS`` in
-    all the number of distinct ballots is bounded. An empty corpus gives a model that rejects nothing.
+    all the number of distinct ballots is bounded. An empty corpus gives a model that rejects
+    nothing.
     """
     known = training_labels(labels, "toxic")
     voters = [*voters, *mine_lexicons(*_texts_and_labels(bound.collect(docs, known)))]
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"Expected at most {MAX_VOTERS} voters, the mined ones included.")
 
-    ballots = map_texts(docs, partial(_vote, voters), "ballot bigint").select("key.doc_id", "ballot")
+    voted = map_texts(docs, partial(_vote, voters), "ballot bigint")
+    ballots = voted.select("key.doc_id", "ballot")
     ballots = materialize(join_summary(ballots, known, ["doc_id"], "left"))
     tally = ballots.groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
@@ -146,7 +148,8 @@ def _balanced_sample(
     label = F.col("label")
     chance = label / prior + (1 - label) / (1 - prior)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / chance
-    return bound.collect(docs, judged.groupBy("doc_id").agg(F.max("posterior").alias("label")), draw)
+    eligible = judged.groupBy("doc_id").agg(F.max("posterior").alias("label"))
+    return bound.collect(docs, eligible, draw)
 
 
 def _texts_and_labels(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:

@@ -55,7 +55,7 @@ ENGLISH_VOTERS: tuple[Voter, ...] = (
 
 
 def mine_lexicons(texts: pa.Array, label: np.ndarray) -> list[Lexicon]:
-    """Lexicons of the terms that mark the texts labelled 1: one of words and one per stem length."""
+    """Lexicons of the terms that mark texts labelled 1: one of words and one per stem length."""
     names = ["mined words", *(f"mined stems of {length}" for length in STEM_LENGTHS)]
     mined = zip(names, telling_terms(Words.folded(texts), label, _MINED_PURITY))
     return [Lexicon(name, terms, min_hits=2, min_rate=0.005) for name, terms in mined if terms]

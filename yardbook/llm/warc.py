@@ -78,7 +78,8 @@ def page_headers(
     counted = materialize_table(described.groupBy(*described.columns).count())
     responses = counted.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     responses = responses.agg(F.max("page").alias("response"))
-    captures = join_summary(count_off(counted, F.col("count"), "copy"), responses, ["digest"], "left")
+    captures = count_off(counted, F.col("count"), "copy")
+    captures = join_summary(captures, responses, ["digest"], "left")
     return captures.select(_page_header(captured_at).alias("header"), "digest")
 
 

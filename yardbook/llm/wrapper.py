@@ -13,7 +13,8 @@ from itertools import islice
 
 from yardbook.llm.page_tree import Node
 
-# Long lists of siblings are matched stretch by stretch, which keeps the cost linear in their length.
+# Long lists of siblings are matched stretch by stretch, which keeps the cost linear in their
+# length.
 _SIBLINGS_AT_ONCE = 48
 _CONSTANT_SHARE = 0.5
 _STOCK_SHARE = 0.75
