@@ -27,16 +27,35 @@ def flatten_levels(levels: Column) -> Column:
 def number_repeats(labels: Column, dotted: bool = False) -> Column:
     """Tell repeated labels apart, as ``a, a2, a3`` or, if ``dotted``, as ``a, a.1, a.2``."""
 
-    def renumber(bound: Column) -> Column:
-        def numbered(label: Column, index: Column) -> Column:
-            earlier = F.size(F.filter(F.slice(bound, 1, index), lambda other: other == label))
-            suffix = [F.lit("."), earlier] if dotted else [earlier + 1]
-            is_first = F.array_position(bound, label) > index
-            return F.when(is_first, label).otherwise(F.concat(label, *suffix))
+    def numbered(entry: Column, earlier: Column) -> Column:
+        suffix = [F.lit("."), earlier] if dotted else [earlier + 1]
+        label = F.when(earlier > 0, F.concat(entry["label"], *suffix)).otherwise(entry["label"])
+        return F.struct(entry["place"].alias("place"), label.alias("label"))
 
-        return F.transform(bound, numbered)
+    def renumber(by_label: Column) -> Column:
+        entries = F.zip_with(by_label, _places_in_runs(by_label["label"]), numbered)
+        return F.sort_array(entries)["label"]
 
-    return bind(labels, renumber)
+    def if_repeated(bound: Column) -> Column:
+        placed = F.transform(bound, lambda one, n: F.struct(one.alias("label"), n.alias("place")))
+        has_repeats = F.size(F.array_distinct(bound)) < F.size(bound)
+        return F.when(has_repeats, bind(F.sort_array(placed), renumber)).otherwise(bound)
+
+    return bind(labels, if_repeated)
+
+
+def _places_in_runs(items: Column) -> Column:
+    """For each of some sorted items, at least one, the number of equal items before it."""
+
+    def starts_of(bound: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(bound))
+        return F.filter(places, lambda at: ~F.get(bound, at).eqNullSafe(F.get(bound, at - 1)))
+
+    def count_up(starts: Column) -> Column:
+        lengths = F.transform(skip(starts, 1), lambda stop, run: stop - F.get(starts, run))
+        return F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(0), length - 1)))
+
+    return bind(bind(items, starts_of), count_up)
 
 
 def value_under(labels: Column, cells: Column, label: Column | str) -> Column:

@@ -48,7 +48,14 @@ def filled_reading(table: Column) -> Column:
     The header is ``thead`` or else the leading rows of ``th`` cells. Footer rows come last.
     """
     shown = F.filter(table["rows"], lambda row: row["filled"].isNotNull())
-    return bind(bind(shown, _split_header), _pad_and_label)
+    return bind(bind(F.transform(shown, _widened), _split_header), _pad_and_label)
+
+
+def _widened(row: Column) -> Column:
+    repeated = F.zip_with(row["filled"], row["widths"], lambda text, n: F.array_repeat(text, n))
+    filled = F.when(row["widths"].isNull(), row["filled"]).otherwise(F.flatten(repeated))
+    kept = (row[name].alias(name) for name in ("group", "all_th"))
+    return F.struct(*kept, filled.alias("filled"))
 
 
 def _split_header(rows: Column) -> Column:

@@ -4,6 +4,8 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache
+from math import inf
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,7 +20,8 @@ ELEMENTS_TYPE = """array<struct<
     element_no: int, nested_count: int, selectors: array<string>,
     text: string, attrs: map<string, string>, has_thead: boolean,
     rows: array<struct<
-        group: string, attrs: map<string, string>, filled: array<string>, all_th: boolean,
+        group: string, attrs: map<string, string>, all_th: boolean,
+        filled: array<string>, widths: array<int>,
         runs: array<struct<
             tag: string, attrs: map<string, string>, colspan: int, texts: array<string>,
             children: array<struct<tag: string, attrs: map<string, string>, text: string>>
@@ -27,6 +30,8 @@ ELEMENTS_TYPE = """array<struct<
 >>"""
 
 _PAGES_PER_CHUNK = 32
+# No array has this many items, so a job that expands such a span fails just as for a wider one.
+_TOO_WIDE = 2**31 - 1
 _STEP = re.compile(r"(?:[^\s\[]|\[[^\]]*\])+")
 _CONDITION = re.compile(r"""([#.])([\w-]+)|\[([\w-]+)(=?)["']?(.*?)["']?\]""")
 
@@ -37,7 +42,8 @@ def find_elements(html: Column, selectors: Column | list[str], with_rows: bool =
     A selector is a chain of descendants, each a tag with any of ``#id``, ``.class``, ``[name]``
     and ``[name=value]``. An element lists the selectors that found it, and how many of the
     following elements lie within it. If ``with_rows``, a table also lists its own rows: as written
-    in ``runs``, and as shown in ``filled``, which is null for a hidden row. Null html has nothing.
+    in ``runs``, and as shown in ``filled``, which is null for a hidden row. Spans stay counts: if a
+    row has any, ``widths`` tells how many columns each text fills. Null html has nothing.
     """
     data_type = DataType.fromDDL(ELEMENTS_TYPE)
     arrow_type = to_arrow_type(data_type)
@@ -117,9 +123,9 @@ def _find(page: Page, selectors: Iterable[_Selector], with_rows: bool) -> list[t
 
 
 def _rows(page: Page, group: Element) -> Iterator[tuple]:
-    spans: dict[int, tuple[str, int]] = {}
+    spans: list[_Span] = []
     for row in page.children(group, "tr"):
-        runs, shown, filled, all_th, spanning = [], [], [], True, bool(spans)
+        runs, shown, filled, widths, all_th, spanning = [], [], [], None, True, bool(spans)
         for cell in page.children(row, "th", "td"):
             tag, inner = cell.tag, []
             texts = visible = cell.run or [page.text(cell)]
@@ -127,7 +133,7 @@ def _rows(page: Page, group: Element) -> Iterator[tuple]:
                 inner.append((child.tag.name, child.tag.attrs, page.text(child)))
                 if visible is texts and (child.tag.hidden or child.tag.name == "br"):
                     visible = [page.shown_text(cell)]
-            runs.append((tag.name, tag.attrs, tag.colspan, texts, inner))
+            runs.append((tag.name, tag.attrs, min(tag.colspan, _TOO_WIDE), texts, inner))
             if not tag.hidden:
                 shown.append((tag, visible))
                 filled += visible
@@ -136,22 +142,48 @@ def _rows(page: Page, group: Element) -> Iterator[tuple]:
         if group.tag.hidden or row.tag.hidden:
             filled = None
         elif spanning:
-            filled = _fill(shown, spans)
-        yield group.tag.name, row.tag.attrs, filled, all_th and bool(shown), runs
+            placed, spans = _place(shown, spans)
+            filled, widths = _texts_and_widths(placed)
+        yield group.tag.name, row.tag.attrs, all_th and bool(shown), filled, widths, runs
 
 
-def _fill(shown: list[tuple[Tag, list[str]]], spans: dict[int, tuple[str, int]]) -> list:
-    """Place a row's cells around the ``spans`` from above, and update those for the next row."""
-    places, column = {}, 0
-    for taken in list(spans):
-        places[taken], rows_left = spans.pop(taken)
-        if rows_left > 1:
-            spans[taken] = places[taken], rows_left - 1
+class _Span(NamedTuple):
+    """A text that fills the columns from ``start`` up to ``stop``, for ``rows`` more rows."""
+
+    start: int
+    stop: int
+    text: str
+    rows: int
+
+
+def _place(shown: list[tuple[Tag, list[str]]], above: list[_Span]) -> tuple[list, list]:
+    """Place a row's cells around the spans from ``above``; returns this row's and the next's."""
+    lasting = [span._replace(rows=span.rows - 1) for span in above if span.rows > 1]
+    here, below, column = above.copy(), lasting.copy(), 0
     for tag, text in ((tag, text) for tag, texts in shown for text in texts):
-        while column in places:
-            column += 1
-        for covered in range(column, column + tag.colspan):
-            places.setdefault(covered, text)
-            if tag.rowspan > 1:
-                spans.setdefault(covered, (text, tag.rowspan - 1))
-    return [places.get(place) for place in range(max(places, default=-1) + 1)]
+        start, _ = next(_free(above, column, inf))
+        column = start + tag.colspan
+        here += (_Span(*free, text, 1) for free in _free(above, start, column))
+        if tag.rowspan > 1:
+            below += (_Span(*free, text, tag.rowspan - 1) for free in _free(lasting, start, column))
+    return sorted(here), sorted(below)
+
+
+def _free(spans: list[_Span], start: int, stop: float) -> Iterator[tuple[int, float]]:
+    """The stretches from ``start`` up to ``stop`` that none of some sorted spans covers."""
+    place = bisect_right(spans, start, key=lambda span: span.stop)
+    while start < stop:
+        taken_from, taken_to = spans[place][:2] if place < len(spans) else (stop, stop)
+        if start < taken_from:
+            yield start, min(taken_from, stop)
+        start, place = taken_to, place + 1
+
+
+def _texts_and_widths(placed: list[_Span]) -> tuple[list, list[int]]:
+    stretches, column = [], 0
+    for span in placed:
+        if column < span.start:
+            stretches.append((None, span.start - column))
+        stretches.append((span.text, span.stop - span.start))
+        column = span.stop
+    return [text for text, _ in stretches], [min(width, _TOO_WIDE) for _, width in stretches]

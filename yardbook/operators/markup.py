@@ -22,7 +22,10 @@ _TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)(.*)>", re.IGN
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # In a link, ``&copy=1`` is a parameter and not a copyright sign.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&\w+;|&(?:amp|lt|gt|quot|nbsp)(?![\w=])")
-_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,5})\s*")
+# Python refuses to convert thousands of digits. Those beyond the first few change nothing: the
+# span already outreaches any table, and the entity any code point.
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})[0-9]*\s*")
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # From the HTML standard: elements without content, the nesting of table parts, and start tags
 # that end an open element whose end tag was left out.
@@ -60,11 +63,7 @@ class Tag:
 
 
 def _decode(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # A numeric entity with thousands of digits, which Python refuses to convert.
-        return text
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _split_run(source: str, start_tag: str) -> list[str]:
