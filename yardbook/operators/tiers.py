@@ -1,26 +1,60 @@
 """Optimal one-dimensional clustering within groups of any size."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from yardbook.operators.joins import join_summary
 from yardbook.operators.ordered import in_order
 from yardbook.runtime import materialize
 
 BINS = 256
-_TIERS_TYPE = pa.list_(pa.struct([("low", pa.float64()), ("mean", pa.float64())]))
+_PARTS = 16
+_WIDE_BINS_PER_PASS = 8
+# With at most this share of the error inside bins, the cuts are within 7% of the best possible.
+_HIDDEN_SHARE = 0.001
+_PLAN_TYPE = pa.struct(
+    {
+        "tiers": pa.list_(pa.struct({"low": pa.float64(), "mean": pa.float64()})),
+        "split": pa.map_(pa.int64(), pa.struct({"first": pa.int64(), "values": pa.int64()})),
+    }
+)
 
 
 def assign_tiers(rows: DataFrame, keys: list[str], value: str, tier_count: int) -> DataFrame:
     """Add ``tier``, from 1 for the highest values, and ``tier_mean``. Equal values share a tier.
 
-    The cuts minimise the squared distances to the tier means. They are exact for a group of up
-    to ``BINS`` distinct values. A larger one is first summed into at most twice as many bins,
-    narrow in both rank and magnitude, so the task that cuts it stays small.
+    The cuts minimise the squared distances to the tier means. A group is summed into bins, which
+    are all that the task that cuts it sees. Bins are split again until those beside each cut are
+    single values and the others cannot hide a much better cut. At any group size the error is then
+    at most 1.07 times the least possible, and for up to ``BINS`` distinct values it is the least.
     """
     rows = materialize(rows)
+    binned, tiers = _first_bins(rows, keys, value), None
+    while True:
+        plans = materialize(_plan_cuts(binned, keys, value, tier_count))
+        settled = plans.where(F.size("split") == 0).select(*keys, F.col("tiers").alias("_tiers"))
+        tiers = settled if tiers is None else tiers.unionByName(settled)
+        unsettled = plans.where(F.size("split") > 0)
+        if unsettled.isEmpty():
+            break
+        parent = F.col("split")[F.col("bin")]
+        width = F.ceil(parent["values"] / _PARTS)
+        # A part goes by its first place, negated so that it differs from all the first bins.
+        part = (F.col("place") - parent["first"]) % width - F.col("place")
+        finer = join_summary(binned, unsettled, keys).withColumn("bin", F.coalesce(part, "bin"))
+        binned = materialize(finer.select(*binned.columns))
+    tier = F.size(F.filter("_tiers.low", lambda low: low > F.col(value))) + 1
+    tiered = join_summary(rows, tiers, keys).withColumn("tier", tier)
+    return tiered.withColumn("tier_mean", F.element_at("_tiers.mean", F.col("tier"))).drop("_tiers")
+
+
+def _first_bins(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each distinct value with its ``weight``, ``place`` and a ``bin`` narrow in rank and size."""
     values = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
     ranked = in_order(values, keys, [value]).rows.withColumn("scale", F.asinh(value))
     extent = ranked.groupBy(*keys).agg(
@@ -28,49 +62,60 @@ def assign_tiers(rows: DataFrame, keys: list[str], value: str, tier_count: int)
     )
     by_rank = (F.col("place") - 1) * BINS / F.col("values")
     by_scale = F.try_divide((F.col("scale") - F.col("from")) * BINS, F.col("to") - F.col("from"))
+    first_bin = (F.floor(by_rank) + F.zeroifnull(F.floor(by_scale))).alias("bin")
+    return join_summary(ranked, extent, keys).select(*keys, value, "weight", "place", first_bin)
+
+
+def _plan_cuts(binned: DataFrame, keys: list[str], value: str, tier_count: int) -> DataFrame:
+    """Per group, its best ``tiers`` of whole bins and the bins to ``split``."""
     summed = F.struct(
         F.min(value).alias("low"),
+        F.max(value).alias("high"),
         F.sum("weight").alias("weight"),
         F.sum(F.col(value) * F.col("weight")).alias("total"),
+        F.min("place").alias("first"),
+        F.count("*").alias("values"),
+        "bin",
     )
+    plan = partial(_plan, tier_count)
 
-    def cut(groups: pa.Array) -> pa.Array:
-        low, weight, total = (field.to_numpy() for field in groups.flatten().flatten())
-        ends = np.cumsum(groups.value_lengths().to_numpy()).tolist()
-        spans = map(slice, [0, *ends], ends)
-        return pa.array([_cut(low[s], weight[s], total[s], tier_count) for s in spans], _TIERS_TYPE)
-
-    cut_bins = F.arrow_udf(cut, "array<struct<low double, mean double>>").asNondeterministic()
-    tiers = (
-        join_summary(ranked, extent, keys)
-        .groupBy(*keys, F.floor(by_rank) + F.zeroifnull(F.floor(by_scale)))
-        .agg(summed.alias("bin"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("bin")).alias("bins"))
-        .select(*keys, cut_bins("bins").alias("_tiers"))
-    )
-    tier = F.size(F.filter("_tiers.low", lambda low: low > F.col(value))) + 1
-    tiered = join_summary(rows, tiers, keys).withColumn("tier", tier)
-    return tiered.withColumn("tier_mean", F.element_at("_tiers.mean", F.col("tier"))).drop("_tiers")
+    def plan_groups(groups: pa.Array) -> pa.Array:
+        ends = np.cumsum(groups.value_lengths().to_numpy())
+        fields = (np.split(field.to_numpy(), ends)[:-1] for field in groups.flatten().flatten())
+        return pa.array(list(map(plan, *fields)), _PLAN_TYPE)
+
+    planned = F.arrow_udf(plan_groups, from_arrow_type(_PLAN_TYPE)).asNondeterministic()
+    bins = binned.groupBy(*keys, "bin").agg(summed.alias("summed"))
+    groups = bins.groupBy(*keys).agg(F.sort_array(F.collect_list("summed")).alias("bins"))
+    return groups.withColumn("plan", planned("bins")).select(*keys, "plan.*")
+
+
+def _plan(tier_count: int, *bins: np.ndarray) -> tuple[list, list]:
+    low, high, weight, total, first, values, number = bins
+    edges, error = _cut(weight, total, tier_count)
+    tiers = [(low[a], total[a:b].sum() / weight[a:b].sum()) for b, a in zip(edges, edges[1:])]
+    doubtful = {edge - side for edge in edges[1:-1] for side in (0, 1)}
+    hidden = weight * ((high - low) / 2) ** 2
+    if hidden.sum() > _HIDDEN_SHARE * error:
+        doubtful.update(np.argsort(hidden)[-_WIDE_BINS_PER_PASS:])
+    return tiers, [(number[at], (first[at], values[at])) for at in doubtful if values[at] > 1]
 
 
-def _cut(low: np.ndarray, weight: np.ndarray, total: np.ndarray, tier_count: int) -> list[tuple]:
-    """The ``(low, mean)`` of each tier, highest first, by dynamic programming over sorted bins."""
+def _cut(weight: np.ndarray, total: np.ndarray, tier_count: int) -> tuple[list[int], float]:
+    """The edges of the best tiers, last first, and the error between their bins."""
     mean = total / weight
     # Sums run from each tier's own first bin, so a far outlier cannot drown the others in rounding.
-    inside, offset = np.triu(np.tile(weight, (len(low), 1))), mean - mean[:, None]
+    inside, offset = np.triu(np.tile(weight, (len(mean), 1))), mean - mean[:, None]
     count, sums, squares = ((inside * offset**power).cumsum(axis=1) for power in range(3))
     # cost[i, j] is the squared error of making one tier of bins i up to but excluding j.
-    cost = np.full((len(low) + 1, len(low) + 1), np.inf)
+    cost = np.full((len(mean) + 1, len(mean) + 1), np.inf)
     cost[:-1, 1:] = np.where(count > 0, squares - sums**2 / np.maximum(count, 1), np.inf)
     best, starts = cost[0], [np.zeros(len(cost), int)]
-    for _ in range(min(tier_count, len(low)) - 1):
+    for _ in range(min(tier_count, len(mean)) - 1):
         options = best[:, None] + cost
         best = options.min(axis=0)
         starts.append(options.argmin(axis=0))
-    tiers, end = [], len(low)
+    edges = [len(mean)]
     for best_start in reversed(starts):
-        start = best_start[end]
-        tiers.append((low[start], total[start:end].sum() / weight[start:end].sum()))
-        end = start
-    return tiers
+        edges.append(best_start[edges[-1]])
+    return edges, best[-1]
