@@ -10,20 +10,55 @@ from yardbook.sources.tables import read_table
 
 MAX_TEAM_CODES = 1_000
 
-# The 32 professional clubs with the codes that box scores use for them, former cities included.
-PROFESSIONAL_CLUBS = """
-    Cardinals: ARI ARZ; Falcons: ATL; Ravens: BAL; Bills: BUF; Panthers: CAR; Bears: CHI;
-    Bengals: CIN; Browns: CLE CLV; Cowboys: DAL; Broncos: DEN; Lions: DET; Packers: GNB GB;
-    Texans: HOU HST; Colts: IND; Jaguars: JAX JAC; Chiefs: KAN; Raiders: LVR LV OAK;
-    Chargers: LAC SDG SD; Rams: LAR STL; Dolphins: MIA; Vikings: MIN; Patriots: NWE NE;
-    Saints: NOR NO; Giants: NYG; Jets: NYJ; Eagles: PHI; Steelers: PIT; 49ers: SFO SF;
-    Seahawks: SEA; Buccaneers: TAM TB; Titans: TEN; Football Team: WAS
-"""
-
-
-def _professional_codes() -> dict[str, str]:
-    entries = (entry.split(":") for entry in PROFESSIONAL_CLUBS.split(";"))
-    return {code: club.strip() for club, codes in entries for code in codes.split()}
+# The codes that box scores use for the 32 professional clubs, former cities included.
+PROFESSIONAL_CLUBS = {
+    "ARI": "Cardinals",
+    "ARZ": "Cardinals",
+    "ATL": "Falcons",
+    "BAL": "Ravens",
+    "BUF": "Bills",
+    "CAR": "Panthers",
+    "CHI": "Bears",
+    "CIN": "Bengals",
+    "CLE": "Browns",
+    "CLV": "Browns",
+    "DAL": "Cowboys",
+    "DEN": "Broncos",
+    "DET": "Lions",
+    "GB": "Packers",
+    "GNB": "Packers",
+    "HOU": "Texans",
+    "HST": "Texans",
+    "IND": "Colts",
+    "JAC": "Jaguars",
+    "JAX": "Jaguars",
+    "KAN": "Chiefs",
+    "LAC": "Chargers",
+    "LAR": "Rams",
+    "LV": "Raiders",
+    "LVR": "Raiders",
+    "MIA": "Dolphins",
+    "MIN": "Vikings",
+    "NE": "Patriots",
+    "NO": "Saints",
+    "NOR": "Saints",
+    "NWE": "Patriots",
+    "NYG": "Giants",
+    "NYJ": "Jets",
+    "OAK": "Raiders",
+    "PHI": "Eagles",
+    "PIT": "Steelers",
+    "SD": "Chargers",
+    "SDG": "Chargers",
+    "SEA": "Seahawks",
+    "SF": "49ers",
+    "SFO": "49ers",
+    "STL": "Rams",
+    "TAM": "Buccaneers",
+    "TB": "Buccaneers",
+    "TEN": "Titans",
+    "WAS": "Football Team",
+}
 
 
 @dataclass(frozen=True)
@@ -33,7 +68,7 @@ class Clubs:
     It is an expression and not a join, so it also works inside arrays and on streams.
     """
 
-    by_code: dict[str, str] = field(default_factory=_professional_codes)
+    by_code: dict[str, str] = field(default_factory=PROFESSIONAL_CLUBS.copy)
 
     def __hash__(self) -> int:
         return hash(frozenset(self.by_code.items()))
