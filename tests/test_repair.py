@@ -1,11 +1,14 @@
 """Drift repair, judged on sound pages whose columns the test has deliberately disturbed."""
 
 import random
+import re
 from operator import itemgetter
 
+import pytest
+
 from tests.support import markup
 from tests.support.compare import assert_rows, rows_of
-from tests.support.page_by_page import crawl_of
+from tests.support.page_by_page import SECTIONS, crawl_of
 from yardbook.plans.pages import repair
 
 
@@ -61,3 +64,57 @@ def test_each_label_is_told_as_kept_moved_renamed_or_added(spark, make_tables):
             ("Note", None, "added"),
         ],
     )
+
+
+@pytest.mark.parametrize("site", ["paged", "grid", "box"])
+def test_renamed_columns_of_the_other_sites_are_put_back(spark, data_root, make_tables, site):
+    crawl, dice = crawl_of(str(data_root / "sf0.01")), random.Random(6)
+
+    def rename_one(header: re.Match) -> str:
+        lowest = header[0].rindex("<tr")
+        labels = list(re.finditer(r">[^<>]*\w[^<>]*<", header[0][lowest:]))
+        start, end = (lowest + edge for edge in dice.choice(labels[1:] or labels).span())
+        return f"{header[0][:start]}>Guess<{header[0][end:]}"
+
+    sound = [p for p in crawl.of(site) if not p["fault"] and (site != "box" or p["game_id"])]
+    pages, truth = sorted(sound, key=itemgetter("page_id")), {}
+    for place in dice.sample(range(len(pages)), 12):
+        page = pages[place]
+        pages[place] = page | {"html": re.sub("(?s)<thead.*?</thead>", rename_one, page["html"])}
+        for code in page["tables"].keys() & {page["pos_code"], *SECTIONS}:
+            for row in crawl.typed(page, code):
+                truth[page["page_id"], code, row["row_no"]] = row
+
+    cells = rows_of(repair.drifted_layout_repair(spark, make_tables(stored_pages=pages)))
+    cells = [cell for cell in cells if cell["out_column"]]
+    origin = itemgetter("page_id", "layout_code", "row_no")
+    assert set(map(origin, cells)) == truth.keys()
+    right = [
+        truth[origin(cell)][cell["out_column"]] in (cell["cell_text"], cell["cell_number"])
+        and all(truth[origin(cell)].get(name) == cell[name] for name in ("team", "pos"))
+        for cell in cells
+    ]
+    assert sum(right) >= 0.97 * len(right)
+    assert len({cell["page_id"] for cell in cells if cell["change"] == "renamed"}) >= 8
+
+
+def test_every_rejected_header_is_recovered_or_reported(spark, make_tables, layouts):
+    listed = markup.list_page(layouts, 1, 2, ("Bo", "K - TH"), ("Cy", "K - KN"), page_id=2)
+    listed["html"] = listed["html"].replace("Opp", "Foe").replace("<td>-5</td></tr></tbody>", "")
+    game = markup.game_page(layouts, tables={"home_snap_counts": [("di", "QB")]}, page_id=3)
+    pages = [
+        markup.kicker_page("Al", labels=[*markup.KICKER_LABELS[:-1], "FPTS"], page_id=1),
+        listed,
+        game | {"html": game["html"].replace("_Pos", "_Role")},
+    ]
+    found = repair.drifted_layout_repair(spark, make_tables(stored_pages=pages))
+    assert_rows(
+        found.select("page_id", "row_no", "player_name", "team", "pos", "not_recovered").distinct(),
+        [
+            (1, 1, "Al", "KN", "K", None),
+            (2, 1, "Bo", "TH", "K", None),
+            (2, 2, "Cy", "KN", "K", "the row has another width"),
+            (3, 1, None, None, None, "the table has no layout of columns"),
+            (3, None, None, None, None, "the table has no layout of columns"),
+        ],
+    )

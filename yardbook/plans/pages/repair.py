@@ -14,13 +14,17 @@ from yardbook.functions.text import DASH, blank_to_dash, dash_to_zero, to_double
 from yardbook.keys import LEAGUE_WEEK
 from yardbook.operators.cells import unnest
 from yardbook.operators.joins import join_summary
-from yardbook.plans.pages.validation import layout_readers
-from yardbook.sites import sheets
-from yardbook.sites.catalog import PAGED, Site, per_site
+from yardbook.plans.pages.publishing import fixed_layout_jobs, readers_of
+from yardbook.runtime import materialize
+from yardbook.sites import box, sheets
+from yardbook.sites.catalog import BOX, PAGED, Site, per_site
+from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import Layouts, read_layouts
 
 LAYOUT = ["site", "layout_code"]
 HEADER = [*LAYOUT, "labels"]
+_TABLE_ROW = ["page_id", "site", *LEAGUE_WEEK, "layout_code", "row_no"]
+_IDENTITY = ["player_name", "team", "pos"]
 
 # Evidence is on the scale of a log likelihood ratio per value. A known label outweighs the rest.
 _KNOWN_LABEL, _SIMILAR_LABEL, _SAME_PLACE, _ENOUGH = 10.0, 3.0, 1.0, 0.5
@@ -45,17 +49,21 @@ def _plain(label: Column) -> Column:
     return F.regexp_replace(F.upper(label), r"UNNAMED: \d+(_LEVEL_\d+)?|[^\p{L}\p{Nd}]", "")
 
 
+def _rejected_tables(checked: DataFrame) -> DataFrame:
+    return sheets.sheets_of(checked.where(~sheets.is_sound())).where(F.col("fault") == "header")
+
+
+def _has_column_layout() -> Column:
+    """Snap counts may have any columns, and the layout of team totals names rows."""
+    return ~BOX.owns_row() | F.col("layout_code").isin(box.SECTIONS)
+
+
 def _drifted_cells(checked: DataFrame) -> DataFrame:
     """The cells under a rejected header. A ragged header counts as a row of empty labels."""
-    rejected = sheets.sheets_of(checked.where(~sheets.is_sound())).where(F.col("fault") == "header")
     blank_labels = F.array_repeat(F.lit(""), F.size("cells"))
-    rows = sheets.rows_of(rejected).withColumns(
-        {
-            "labels": F.coalesce("labels", blank_labels),
-            "player_name": F.coalesce("player_name", F.get("cells", 0)),
-        }
-    )
-    return unnest(rows.where(F.size("cells") == F.size("labels")), "cells", "col_no", "cell_text")
+    rows = sheets.rows_of(_rejected_tables(checked).where(_has_column_layout()))
+    rows = rows.withColumns({"labels": F.coalesce("labels", blank_labels), "each": F.col("cells")})
+    return unnest(rows.where(F.size("cells") == F.size("labels")), "each", "col_no", "cell_text")
 
 
 def _kind_shares(cells: DataFrame, column: list[str]) -> DataFrame:
@@ -89,7 +97,7 @@ def _at(place: Column | str, kind: Column | str) -> Column:
 
 def map_drifted_labels(checked: DataFrame, layouts: Layouts) -> DataFrame:
     """One row per column of each rejected header, with the ``out_column`` it stands for, if any."""
-    sound = sheets.sheets_of(checked).where(sheets.is_sound())
+    sound = sheets.sheets_of(checked).where(sheets.is_sound() & _has_column_layout())
     label = F.element_at("labels", F.col("col_no"))
     columns = (
         _kind_shares(_drifted_cells(checked), [*HEADER, "col_no"])
@@ -171,18 +179,25 @@ def _take_best(options: Column) -> Column:
 
 
 def recover_cells(checked: DataFrame, layouts: Layouts) -> DataFrame:
-    """The cells of pages with a header fault, each under the layout column it was mapped to."""
-    mapping = map_drifted_labels(checked, layouts).where(F.col("out_column") != "player_name")
+    """The cells of pages with a header fault, each under the layout column it was mapped to.
+
+    A row's player, team and position come from its markup or page, or else from its mapped cells.
+    """
+    mapping = map_drifted_labels(checked, layouts).withColumns(
+        {
+            f"{name}_at": F.min(F.when(F.col("out_column") == name, F.col("col_no") - 1)).over(
+                Window.partitionBy(*HEADER)
+            )
+            for name in _IDENTITY
+        }
+    )
+    mapping = mapping.where(F.col("out_column") != "player_name").fillna(0, ["player_name_at"])
     text = F.col("cell_text")
     meant = F.when(PAGED.owns_row(), dash_to_zero(text)).otherwise(text)
     return join_summary(_drifted_cells(checked), mapping, [*HEADER, "col_no"]).select(
-        "page_id",
-        "site",
-        *LEAGUE_WEEK,
-        "layout_code",
-        "row_no",
-        "player_name",
+        *_TABLE_ROW,
         "player_id",
+        *(F.coalesce(name, F.get("cells", f"{name}_at")).alias(name) for name in _IDENTITY),
         "out_column",
         "page_label",
         "change",
@@ -192,9 +207,25 @@ def recover_cells(checked: DataFrame, layouts: Layouts) -> DataFrame:
     )
 
 
+def unrecovered_rows(checked: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The rows under a rejected header that gave no cell, and why. A table without rows is one."""
+    tables = _rejected_tables(checked).select("*", F.inline_outer("rows"))
+    reason = (
+        F.when(~_has_column_layout(), "the table has no layout of columns")
+        .when(F.isnull("row_no"), "the table has no rows")
+        .when(F.array_size("cells") != F.array_size("labels"), "the row has another width")
+        .otherwise("no column was recognised")
+    )
+    key = F.struct("page_id", "layout_code", "row_no").alias("key")
+    left = tables.select("*", key).join(recovered.select(key).distinct(), "key", "anti")
+    return left.select(*_TABLE_ROW, "player_id", *_IDENTITY, reason.alias("not_recovered"))
+
+
 def _check(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
     layouts = read_layouts(spark, data_dir)
-    return sheets.keep_current_pages(spark, data_dir, *layout_readers(layouts)), layouts
+    games = box.whole_game_reader(layouts, read_clubs(spark, data_dir))
+    readers = [*readers_of(fixed_layout_jobs(layouts)), games]
+    return sheets.keep_current_pages(spark, data_dir, *readers), layouts
 
 
 def drifted_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +234,13 @@ def drifted_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drifted_layout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the rows of pages rejected for header drift, as one row per cell."""
-    return recover_cells(*_check(spark, data_dir))
+    """Recover the rows of pages rejected for header drift, as one row per cell.
+
+    Whatever could not be recovered has one row too, with the reason in ``not_recovered``.
+    """
+    checked, layouts = _check(spark, data_dir)
+    recovered = materialize(recover_cells(checked, layouts))
+    return recovered.unionByName(unrecovered_rows(checked, recovered), allowMissingColumns=True)
 
 
 JOBS = [drifted_layout_repair, drifted_label_mapping]
