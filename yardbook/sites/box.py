@@ -36,17 +36,21 @@ def is_game_page() -> Column:
     return F.col("game_id").isNotNull()
 
 
-@cache
 def index_reader() -> sheets.PageReader:
     """The sheet has a row per summary with a game link, whose one cell is the game's URL.
 
     Only the first block of summaries is this week's; ``total`` counts its games, linked or not.
     """
+    return _index_reader(BOX.root)
+
+
+@cache
+def _index_reader(root: str) -> sheets.PageReader:
     elements = sheets.found_elements()
 
     def read_row(summary: Column, index: Column) -> Column:
         href = E.attribute(E.first_match(E.inside(elements, summary), GAME_LINK), "href")
-        return sheets.sheet_row(index, F.array(F.concat(F.lit(BOX.root), href)))
+        return sheets.sheet_row(index, F.array(F.concat(F.lit(root), href)))
 
     block = E.first_match(elements, SUMMARIES)
     summaries = E.matching(E.inside(elements, block), SUMMARY)

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+ROOT_SETTING = "spark.yardbook.root"
+
 
 @dataclass(frozen=True)
 class Site:
@@ -18,7 +20,9 @@ class Site:
 
     @property
     def root(self) -> str:
-        return f"https://{self.name}.example"
+        """Where the site is served, as the session's ``spark.yardbook.root.<name>`` says."""
+        setting, default = f"{ROOT_SETTING}.{self.name}", f"https://{self.name}.example"
+        return SparkSession.active().conf.get(setting, default).rstrip("/")
 
     @property
     def has_team_pages(self) -> bool:

@@ -1,25 +1,53 @@
-"""Saved pages that lie in a folder as ``<season>/<week_no>/<league_id>_<page_id>.html``."""
+"""Saved pages that lie in a folder as ``<season>/<week_no>/<league_id>_<page_id>.html``.
 
-from pyspark.sql import DataFrame, SparkSession
+A page tells its own address, in the ``saved from url`` comment that browsers add or else in its
+canonical link. The site, the position, the game and the part of the season follow from that.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import to_integer
+from yardbook.functions.urls import url_parameter
+from yardbook.sites.catalog import SITES
 
 _PATH = r"/(-?\d+)/(-?\d+)/(-?\d+)_(-?\d+)\.html\z"
+_SAVED_FROM = r"<!-- saved from url=\(\d+\)(\S+) -->"
+_CANONICAL = r"""(?i)<link(?=[^>]*\srel=["']?canonical\b)[^>]*\shref=["']?([^"'\s>]+)"""
+_GAME = r"/boxscores/([^/?#]+)\.htm"
+_PLAYOFF_TYPE = "3"
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file, byte for byte. The context is null where a path does not give it."""
+    """One row of stored_pages per UTF-8 file, byte for byte, with its ``path`` and ``byte_count``.
+
+    A page was fetched when its file was last changed. Context that a file does not give is null.
+    """
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.html"
     )
     season, week_no, league_id, page_id = (F.regexp_extract("path", _PATH, n) for n in range(1, 5))
-    return reader.load(folder).select(
+    files = reader.load(folder).select(
         to_integer(page_id).alias("page_id"),
         to_integer(league_id).alias("league_id"),
         to_integer(season, "int").alias("season"),
         to_integer(week_no, "int").alias("week_no"),
+        F.col("modificationTime").alias("fetched_at"),
         "path",
         F.col("length").alias("byte_count"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
+    canonical = F.replace(_found("html", _CANONICAL), F.lit("&amp;"), F.lit("&"))
+    url = F.col("url")
+    context = {
+        "site": F.coalesce(*(F.when(url.startswith(f"{site.root}/"), site.name) for site in SITES)),
+        "playoffs": url_parameter(url, "seasontype").eqNullSafe(_PLAYOFF_TYPE),
+        "pos_code": F.coalesce(url_parameter(url, "pos"), url_parameter(url, "position")),
+        "game_id": _found("url", _GAME),
+    }
+    addressed = files.withColumn("url", F.coalesce(_found("html", _SAVED_FROM), canonical))
+    return addressed.withColumns(context)
+
+
+def _found(column: str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(column, pattern, 1), F.lit(""))
