@@ -43,13 +43,15 @@ def test_merge_refuses_tables_with_nothing_in_common(spark):
         merge_on_shared_columns(spark.range(1), spark.range(1).toDF("other"))
 
 
-def test_count_off_spreads_a_large_count_and_skips_empty_ones(spark):
-    counts = spark.createDataFrame([(None,), (-2,), (0,), (1,), (10_000,), (95_001,)], "n int")
+def test_count_off_spreads_a_large_count_and_skips_empty_ones(spark, set_conf):
+    sizes = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"]
+    set_conf({f"spark.sql.adaptive.{size}": "1k" for size in sizes})
+    counts = spark.createDataFrame([(None,), (-2,), (0,), (1,), (100,), (195_001,)], "n int")
     rows = count_off(counts, F.col("n"), "at").withColumn("task", F.spark_partition_id())
     summary = rows.groupBy("n").agg(
         F.count("*"), F.count_distinct("at"), F.max("at"), F.count_distinct("task") > 1
     )
-    assert_rows(summary, [(n, n, n, n - 1, n > 10_000) for n in (1, 10_000, 95_001)])
+    assert_rows(summary, [(n, n, n, n - 1, n > 100) for n in (1, 100, 195_001)])
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, set_conf):
@@ -177,7 +179,9 @@ def test_tiers_of_large_groups_are_nearly_optimal_despite_outliers(spark):
         g: len(v) for g, v in groups.items()
     }
     for group in tiered.values():
-        brute_force.assert_good_tiers(group, "v", tolerance=0.01)
+        brute_force.assert_good_tiers(group, "v", tolerance=0.001)
+        means = {row["tier_mean"] for row in group}
+        assert all(row["tier_mean"] == min(means, key=lambda m: abs(m - row["v"])) for row in group)
 
 
 def test_a_lookup_table_that_has_outgrown_its_bound_is_refused(spark):

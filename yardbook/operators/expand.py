@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.runtime import spread_by
-
-_BLOCK = 10_000
+_LARGE_STEP, _SMALL_STEP = 100_000, 100
 
 
 def count_off(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbering the repeats from 0 in a new column ``name``.
 
-    A count that is null or below 1 gives no rows.
+    A count that is null or below 1 gives no rows. A row with a small count stays in its task. A
+    large count fans out in steps, between which Spark sizes the tasks by the rows there are by
+    then.
     """
-    first = F.col("_first")
-    blocks = rows.where(count > 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), count.cast("long") - 1, F.lit(_BLOCK)))
-    )
-    spread = spread_by(blocks, *blocks.columns)
-    numbers = F.sequence(first, F.least(first + _BLOCK, count) - 1)
-    return spread.withColumn(name, F.explode(numbers)).drop("_first")
+
+    def fan_out(firsts: DataFrame, span: Column | int, step: int) -> DataFrame:
+        last = F.least(F.col(name) + span, count) - 1
+        return firsts.withColumn(name, F.explode(F.sequence(F.col(name), last, F.lit(step))))
+
+    rows = rows.withColumn(name, F.lit(0).cast("long"))
+    large = fan_out(rows.where(count > _SMALL_STEP), count, _LARGE_STEP).hint("rebalance")
+    large = fan_out(large, _LARGE_STEP, _SMALL_STEP).hint("rebalance")
+    return fan_out(rows.where(count.between(1, _SMALL_STEP)).unionByName(large), _SMALL_STEP, 1)

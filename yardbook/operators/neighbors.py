@@ -2,7 +2,8 @@
 
 Space is cut into boxes, level by level, until each leaf holds few points. A point is first
 compared with its own leaf, which bounds how far its neighbours can be, and then only with the
-leaves within that distance. The boxes are DataFrames, so nothing that grows is collected.
+leaves within that distance. The boxes are DataFrames. A level with few of them, each of which
+would be a hot key, is broadcast; one with many is joined by a shuffle.
 """
 
 from functools import partial
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_summary
-from yardbook.runtime import materialize, spread_by
+from yardbook.runtime import materialize
 
 MAX_LEAF_POINTS = 4_000
 # A box is named by the sides taken on the way down to it.
 _ROOT = ""
-_PROBES_PER_TASK = 20_000
+_MAX_BROADCAST_BOXES = 50_000
+_PROBES_PER_SEARCH = 20_000
+_SEARCHES_PER_TASK = 16
 _PROBES_PER_STEP = 32
 # Spark and NumPy may round a squared distance differently; a box on the edge is searched.
 _SLACK = 1 + 1e-9
@@ -101,8 +104,10 @@ def _cut_space(
         boxes = points.groupBy("parent", "box").agg(
             F.count("*").alias("population"), families_at_least.alias("families"), *measured
         )
-        levels.append(materialize(boxes))
-        if levels[-1].where(crowded).isEmpty():
+        boxes = materialize(boxes)
+        count, any_crowded = boxes.agg(F.count("*"), F.bool_or(crowded)).first()
+        levels.append(_sized(boxes, count))
+        if not any_crowded:
             return points, levels[1:]
         descended = {
             "parent": F.col("box"),
@@ -113,11 +118,20 @@ def _cut_space(
         points = materialize(in_boxes.withColumns(descended).select(*points.columns))
 
 
+def _sized(boxes: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(boxes) if count <= _MAX_BROADCAST_BOXES else boxes
+
+
 def _search(
     probes: DataFrame, points: DataFrame, dims: list[str], family: str, k: int
 ) -> DataFrame:
     """Add what each probe ``found`` in its ``box``, and tighten its ``reach`` accordingly."""
-    shares = probes.groupBy("box").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("shares"))
+    shares = probes.groupBy("box").agg(F.ceil(F.count("*") / _PROBES_PER_SEARCH).alias("shares"))
+    shares = materialize(shares)
+    count, searches = shares.agg(F.count("*"), F.zeroifnull(F.sum("shares"))).first()
+    shares = _sized(shares, count)
+    # A search costs far more than its bytes suggest, so tasks are sized by searches.
+    tasks = max(searches // _SEARCHES_PER_TASK, probes.sparkSession.sparkContext.defaultParallelism)
     share = F.pmod(F.xxhash64(*dims, family), F.col("shares")).alias("share")
     asking = join_summary(probes, shares, ["box"]).select("box", share, *dims, family, "reach")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
@@ -130,7 +144,7 @@ def _search(
 
     def by_leaf(rows: DataFrame) -> GroupedData:
         # Fresh column identities, since both sides stem from one table.
-        return spread_by(rows.toDF(*rows.columns), "box", "share").groupBy("box", "share")
+        return rows.toDF(*rows.columns).repartition(tasks, "box", "share").groupBy("box", "share")
 
     return by_leaf(asking).cogroup(by_leaf(offered)).applyInArrow(search_leaf, schema).drop("share")
 
