@@ -25,9 +25,19 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[dict | tuple]) -> None:
-    """An expected dict may have further keys; a column that it lacks is expected to be null."""
-    columns = frame.columns
+def assert_rows(
+    frame: DataFrame, expected: Iterable[dict | tuple], columns: list[str] | None = None
+) -> None:
+    """Every key of an expected dict must be a column; a column that it lacks must be null.
+
+    If the frame's exact ``columns`` are given, the dicts may have further keys.
+    """
+    expected = list(expected)
+    if columns is None:
+        columns = frame.columns
+        missing = {key for row in expected if isinstance(row, dict) for key in row} - set(columns)
+        assert not missing, f"the result lacks the columns {sorted(missing)}"
+    assert frame.columns == columns
     wanted = [tuple(map(row.get, columns)) if isinstance(row, dict) else row for row in expected]
     actual = [tuple(row.values()) for row in rows_of(frame)]
     for got, want in zip(sorted(actual, key=_sort_key), sorted(wanted, key=_sort_key)):

@@ -1,13 +1,18 @@
 """Properties of the physical plans that keep the jobs cheap at scale."""
 
+import random
 import re
+from pathlib import Path
 
 import pytest
 
+from tests.support.inputs import request
+from tests.support.markup import kicker_page
 from yardbook.plans.crawl import audit
 from yardbook.plans.forecasts import consensus
-from yardbook.plans.pages import extraction, games, validation
+from yardbook.plans.pages import extraction, games, publishing, validation
 from yardbook.runtime import materialize, new_folder, use_all_cores
+from yardbook.sites import sheets
 
 
 def plan_of(frame) -> str:
@@ -43,7 +48,47 @@ def test_the_site_filter_reaches_the_scan_and_copies_are_dropped_before_the_shuf
 ):
     plan = plan_of(games.player_positions(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*EqualTo\(site,box\)", plan)
-    assert re.search(r"Exchange hashpartitioning\(site.*\n.*partial_max_by", plan)
+    assert re.search(r"Exchange hashpartitioning\(site.*\n.*WindowGroupLimit .* Partial", plan)
+
+
+def shuffled_columns(frame) -> set[str]:
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        games.game_link_discovery,
+        games.team_game_totals,
+        validation.header_checks,
+        validation.header_drift_history,
+        validation.grid_masked_row_counts,
+    ],
+)
+def test_no_exchange_carries_html(spark, small_dir, set_conf, job):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = shuffled_columns(job(spark, small_dir))
+    assert "page_id" in shuffled and not shuffled & {"html", "elements"}
+
+
+def test_a_weekly_run_shuffles_no_sound_html(spark, make_tables, set_conf, monkeypatch):
+    def shuffle_files() -> dict[str, int]:
+        store = spark._jsc.sc().env().blockManager().diskBlockManager()
+        folders = map(Path, store.localDirsString())
+        files = (file for folder in folders for file in folder.glob("*/shuffle_*.data"))
+        return {file.name: spark._jvm.java.io.File(str(file)).length() for file in files}
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sheets, "MAX_BROADCAST_WEEKS", 0)
+    page, ballast = kicker_page("Al"), random.Random(0).randbytes(1_000_000)
+    page["html"] += f"<!-- {ballast.hex()} -->"
+    data_dir = make_tables(stored_pages=[page], scrape_runs=[request("bypos")])
+    earlier = shuffle_files()
+    assert publishing.all_sites_weekly_run(spark, data_dir).first()["row_count"] == 1
+    written = sum(size for name, size in shuffle_files().items() if name not in earlier)
+    assert 0 < written < len(ballast) / 10
 
 
 def test_the_url_audit_reads_no_html(spark, small_dir):

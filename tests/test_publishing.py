@@ -2,40 +2,63 @@
 
 import csv
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
+import duckdb
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.inputs import box_row, fetch
+from tests.support.inputs import at, box_row, fetch, read_rows
 from tests.support.markup import game_page, grid_page, index_page, kicker_page, single_page
 from tests.support.page_by_page import crawl_of
+from yardbook.plans.archive.legacy_files import legacy_csv_import
 from yardbook.plans.pages import publishing
 from yardbook.plans.pages.publishing import OnFault, publish
 from yardbook.plans.pages.quarantine import quarantine_table
 from yardbook.plans.results.records import box_csv_export
+from yardbook.sites.catalog import BYPOS
+from yardbook.sources.keyed_table import KeyedTable
 from yardbook.sources.weekly_csv import WeeklyCsv
 
+BYPOS_HEADER = (
+    "Name,Team,Opp,Pos,Pass Comp,Pass Att,Pass Yd,Pass Td,Pass Int,Rush Att,Rush Yd,Rush Td,FPT,"
+    "Rec,Rec Yd,Rec Td,FG Made Total,FG Att,XP Made,XP Att,Def Sack,Def FR,Def Int,Def TD,Def Yd,"
+    "Def Pt,Def Tkl,Def Ast,Def FF,Def PD"
+)
 # Made-up names that a CSV writer or reader could easily damage.
 AWKWARD_NAMES = [
     ' Al "Ace", Jr. ', "two\nlines", "cr\r\nlf\r", "#hash", "back\\slash\\", "", "-", "é"
 ]
 
 
+def files_of(folder: Path) -> list[tuple[dict, Path]]:
+    """The current CSV files in order, each with its league week, found as any reader could."""
+    weeks = duckdb.sql(
+        f"""SELECT season, playoffs, saved_week, league_id, run
+        FROM read_parquet('{folder}/manifest/*/*.parquet', hive_types = {{'commit': VARCHAR}})
+        QUALIFY commit = max(commit) OVER (PARTITION BY season, playoffs, saved_week, league_id)
+        ORDER BY ALL"""
+    ).to_arrow_table()
+    pattern = "csv/run={run}/season={season}/playoffs={playoffs}/saved_week={saved_week}"
+    return [
+        (week, path)
+        for week in weeks.drop_null().to_pylist()
+        for own in [f"{pattern}/league_id={{league_id}}/**/*.csv".format(**week).lower()]
+        for path in sorted(folder.glob(own))
+    ]
+
+
 def records(folder: Path) -> list[dict]:
-    """The CSV records of all current weeks, in file order, each with the values in its path."""
     found = []
-    for week, current in sorted(WeeklyCsv(SparkSession.active(), str(folder)).folders().items()):
-        place = dict(part.split("=") for part in week.split("/"))
-        for path in sorted(Path(current.removeprefix("file:")).glob("part-*")):
-            with path.open(newline="", encoding="utf-8") as file:
-                found += [place | record for record in csv.DictReader(file)]
+    for week, path in files_of(folder):
+        with path.open(newline="", encoding="utf-8") as file:
+            found += [week | record for record in csv.DictReader(file)]
     return found
 
 
 def names(folder: Path) -> list[tuple]:
-    return [(int(r["saved_week"]), int(r["League"]), r["Name"]) for r in records(folder)]
+    return [(r["saved_week"], r["league_id"], r["Name"]) for r in records(folder)]
 
 
 def error_page(site: str, **context) -> dict:
@@ -47,12 +70,21 @@ def test_every_sites_files_hold_its_rows(spark, small_dir, tmp_path):
     crawl = crawl_of(small_dir)
     for site, width in {"single": None, "bypos": 30, "paged": 30, "grid": 50, "box": 70}.items():
         written, rows = records(tmp_path / site), crawl.weekly_rows(site)
-        assert Counter((r["League"], r["season"], r["saved_week"]) for r in written) == Counter(
-            (str(r["league_id"]), str(r["season"]), str(r["saved_week"])) for r in rows
-        )
-        assert width is None or {len(record) for record in written} == {3 + 1 + width}
+        week = itemgetter("league_id", "season", "playoffs", "saved_week")
+        assert Counter(map(week, written)) == Counter(map(week, rows))
+        assert width is None or {len(record) for record in written} == {5 + width}
     faulty = [page for page in crawl.pages if page["fault"]]
-    assert_rows(quarantine_table(spark, str(tmp_path)).read().drop("detail"), faulty)
+    columns = [*read_rows(small_dir, "stored_pages")[0], "fault"]
+    assert_rows(quarantine_table(spark, str(tmp_path)).read().drop("detail"), faulty, columns)
+
+
+def test_a_fixed_layout_is_written_with_exactly_its_labels(frame, layouts, tmp_path):
+    fetches = frame("stored_pages", kicker_page("Al"))
+    publish(fetches, [publishing.bypos_job(layouts)], str(tmp_path))
+    [(_, path)] = files_of(tmp_path / "bypos")
+    header, record = path.read_text().splitlines()
+    assert header == BYPOS_HEADER
+    assert record == "Al,KN,@TH,K" + ",-" * 8 + ",7.5,-,-,-,1.0,2.0,3.0" + ",-" * 11
 
 
 @pytest.mark.parametrize("site", ["bypos", "single"])
@@ -76,14 +108,18 @@ def test_a_rerun_replaces_only_the_league_weeks_it_covers(spark, frame, layouts,
         error_page(site, league_id=3),
     )
     assert_rows(first, [(3, 1)])
+    untouched = [own for own in files_of(tmp_path / site) if own[0]["league_id"] == 2]
     second = run(page("Flo"), page("Gus", league_id=3), error_page(site, week_no=3))
     assert_rows(second, [(1, 3)])
     expected = [(1, 1, "Flo"), (1, 2, "Zed"), (1, 2, "Cy"), (1, 3, "Gus"), (2, 1, "Di")]
     assert names(tmp_path / site) == expected
     run(page("Hal", week_no=3))
     assert names(tmp_path / site) == [*expected, (3, 1, "Hal")]
-    unused = WeeklyCsv(spark, str(tmp_path / site)).unused_folders()
-    assert [folder[-1] for folder in unused] == ["1", "3", "3"]
+    assert sorted(tmp_path.glob(f"{site}/**/league_id=2/**/*.csv")) == [p for _, p in untouched]
+
+    files, (replaced, _) = WeeklyCsv(spark, str(tmp_path / site)), files_of(tmp_path / site)[-1]
+    run(page("Ivy", week_no=3))
+    assert [folder.rpartition("=")[2] for folder in files.unused_folders()] == [replaced["run"]]
 
 
 def test_a_rerun_that_stops_halfway_leaves_the_week_as_it_was(
@@ -94,7 +130,7 @@ def test_a_rerun_that_stops_halfway_leaves_the_week_as_it_was(
 
     jobs = [publishing.bypos_job(layouts)]
     publish(frame("stored_pages", kicker_page("Al")), jobs, str(tmp_path))
-    monkeypatch.setattr(DataFrameWriter, "csv", stop)
+    monkeypatch.setattr(KeyedTable, "replace", stop)
     with pytest.raises(OSError, match="stopped"):
         publish(frame("stored_pages", kicker_page("Bo")), jobs, str(tmp_path))
     assert names(tmp_path / "bypos") == [(1, 1, "Al")]
@@ -120,16 +156,34 @@ def test_a_playoff_week_and_a_regular_week_do_not_overwrite_each_other(frame, la
 def test_each_table_of_the_single_site_keeps_its_own_columns(frame, tmp_path):
     pages = [
         single_page(["Name", "TD", "TD"], ['Al "Ace", Jr.', "N/A", "1,200"]),
-        single_page(["Name", "Salary, $"], ["Bo", "5"], league_id=2),
+        single_page(["Name", "Salary, $"], ["#1 Bo", "5\\"], league_id=2),
     ]
     publish(frame("stored_pages", *pages), [publishing.single_job()], str(tmp_path))
-    week = {"season": "2021", "playoffs": "false", "saved_week": "1"}
-    assert sorted(records(tmp_path / "single"), key=lambda record: record["League"]) == [
-        week | {"League": "1", "Name": 'Al "Ace", Jr.', "TD": "-", "TD.1": "1,200"},
-        week | {"League": "2", "Name": "Bo", "Salary, $": "5"},
+    assert [path.read_text() for _, path in files_of(tmp_path / "single")] == [
+        'Name,TD,TD.1\n"Al ""Ace"", Jr.",-,"1,200"\n',
+        'Name,"Salary, $"\n"#1 Bo",5\\\n',
     ]
 
 
+def test_named_files_can_be_imported_again(spark, frame, make_tables, layouts, tmp_path):
+    players = [f"Kicker {n}" for n in range(30)]
+    fetches = frame("stored_pages", kicker_page(*players, league_id=7))
+    publish(fetches, [publishing.bypos_job(layouts)], f"{tmp_path}/out")
+    assert len(files_of(tmp_path / "out/bypos")) > 1
+
+    files = WeeklyCsv(spark, f"{tmp_path}/out/bypos")
+    name = "projections/projections_2021_01_bypos.csv"
+    listed = files.export(f"{tmp_path}/named", BYPOS.file_name)
+    assert_rows(listed, [(f"{tmp_path}/named/7/{name}",)])
+    with pytest.raises(FileExistsError):
+        files.export(f"{tmp_path}/named", BYPOS.file_name)
+    exported = {"file_id": 1, "league_id": 7, "file_name": name, "written_at": at(0)}
+    exported["csv_text"] = (tmp_path / "named/7" / name).read_text()
+    assert [line.split(",")[0] for line in exported["csv_text"].splitlines()] == ["Name", *players]
+    imported = legacy_csv_import(spark, make_tables(export_files=[exported]))
+    assert imported.select("record_no").distinct().count() == len(players)
+
+
 def test_box_scores_are_sorted_by_position_and_name_with_gaps_last(frame, layouts, clubs, tmp_path):
     tables = {
         "kicking": [("al", 1), ("cy", 1), ("bo", 1)], "home_snap_counts": [("cy", "K"), ("bo", "K")]
@@ -168,3 +222,14 @@ def test_an_export_gives_awkward_text_back_unchanged(spark, make_tables):
     ]
     rows += [box_row("x", player_name="\xa0", pos=None), box_row("y", player_name=None, pos=" ")]
     assert_matches_sql(box_csv_export, spark, make_tables(box_rows=rows + rows[:1]))
+
+
+def test_an_export_has_the_usual_labels_and_is_sorted_on_disk(spark, make_tables, tmp_path):
+    rows = [box_row("al", pos=None), box_row("cy"), box_row("bo", pos="WR"), box_row("ab")]
+    box_csv_export(spark, make_tables(box_rows=rows), str(tmp_path))
+    lines = [path.read_text().splitlines() for _, path in files_of(tmp_path)]
+    assert {own[0] for own in lines} == {
+        "game_id,Name,ID,Team,Pos,pass_att,pass_yd,pass_td,pass_int,rush_att,rush_yd,rush_td,"
+        "rec_tgt,rec,rec_yd,rec_td,def_yd,def_to"
+    }
+    assert [line[:4] for own in lines for line in own[1:]] == ["g,ab", "g,cy", "g,bo", "g,al"]

@@ -1,21 +1,34 @@
 """From pages to row tables, and on through the analyses."""
 
+from collections import Counter
+from operator import itemgetter
+
 from tests.support import dom
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support.page_by_page import TEXT, crawl_of, grouped, week_of
-from yardbook.plans.forecasts.accuracy import approx_outcome_ranges
+from tests.support.inputs import at, forecast
+from tests.support.markup import game_page, index_page, kicker_page, single_page
+from tests.support.page_by_page import TEXT, crawl_of, grouped, saved_week, week_of
+from yardbook.plans.forecasts.accuracy import approx_outcome_ranges, pregame_forecasts
 from yardbook.plans.forecasts.consensus import consensus_projections
-from yardbook.plans.pages.row_tables import SINGLE_LABELS, scraped_box_rows, scraped_forecast_rows
+from yardbook.plans.pages.row_tables import scraped_box_rows, scraped_forecast_rows
 
+SCRAPE = itemgetter("league_id", "season", "week_no", "scraped_at")
+SINGLE_COLUMNS = """player_name pos team opp fpt pass_yd pass_td rush_yd rush_td rec rec_yd
+    rec_td""".split()
+SINGLE_HEADINGS = "PLAYER,POS,TEAM,GAME INFO,FP,PASSYD,TD,RUSHYD,TD.1,REC,RECYD,TD.2".split(",")
+
+
+def assert_same_values(found: list[dict], rows: list[dict]) -> None:
+    columns = [name for name in found[0] if name not in ("row_id", "scraped_at")]
+    saved = [row | {"week_no": row["saved_week"]} for row in rows]
+    got, wanted = (Counter(tuple(map(row.get, columns)) for row in own) for own in (found, saved))
+    assert got == wanted and len({row["row_id"] for row in found}) == len(rows)
 
-def assert_scrapes(frame, crawl, rows):
-    pages = grouped(crawl.pages, week_of)
-    times = {week: max(page["fetched_at"] for page in own) for week, own in pages.items()}
-    dated = [
-        row | {"scraped_at": times[week_of(row)], "week_no": row["saved_week"]} for row in rows
-    ]
-    assert_rows(frame.drop("row_id"), dated)
-    assert frame.select("row_id").distinct().count() == len(rows)
+
+def last_scrapes(crawl, site: str) -> set[tuple]:
+    weeks = grouped((page for page in crawl.pages if page["site"] == site), week_of).values()
+    last = (max(pages, key=itemgetter("fetched_at")) for pages in weeks)
+    return {(p["league_id"], p["season"], saved_week(p), p["fetched_at"]) for p in last}
 
 
 def test_projection_pages_become_forecast_rows(spark, data_dir):
@@ -23,17 +36,56 @@ def test_projection_pages_become_forecast_rows(spark, data_dir):
     rows = [row for site in ("bypos", "paged", "grid") for row in crawl.weekly_rows(site)]
     for page in crawl.of("single"):
         _, labels, body = page["tables"][page["pos_code"]]
+        headings = [label.split("_")[-1] for label in labels or []]
+        if headings[:3] == SINGLE_HEADINGS[:3]:
+            headings[3:4] = ["GAME INFO"]
         for cells in body:
-            texts = {label.split("_")[-1]: text for label, text in zip(labels[::-1], cells[::-1])}
-            row = {name: texts.get(label) for name, label in SINGLE_LABELS.items()}
+            texts = dict(reversed(list(zip(headings, cells))))
+            row = dict(zip(SINGLE_COLUMNS, map(texts.get, SINGLE_HEADINGS)))
             rows.append(page | row | {name: dom.number(row[name]) for name in row.keys() - TEXT})
-    assert_scrapes(scraped_forecast_rows(spark, data_dir), crawl, rows)
+    found = rows_of(scraped_forecast_rows(spark, data_dir))
+    assert_same_values(found, rows)
+    for site, own in grouped(found, itemgetter("site")).items():
+        assert set(map(SCRAPE, own)) <= last_scrapes(crawl, site)
 
 
-def test_game_pages_become_box_rows(spark, data_dir):
+def test_the_last_scrape_of_game_pages_has_all_their_rows(spark, data_dir):
     crawl = crawl_of(data_dir)
     rows = [row for row in crawl.weekly_rows("box") if row.keys() & {"pass_att", "def_yd"}]
-    assert_scrapes(scraped_box_rows(spark, data_dir), crawl, rows)
+    found, last = rows_of(scraped_box_rows(spark, data_dir)), last_scrapes(crawl, "box")
+    assert_same_values([row for row in found if SCRAPE(row) in last], rows)
+
+
+def test_the_single_site_is_read_by_label_and_a_blank_opponent_by_place(spark, make_tables):
+    labels = "PLAYER,POS,TEAM,{},SALARY,FP,PASSYD,TD,RUSHYD,TD,REC,RECYD,TD"
+    values = ["Al", "QB", "KN", "@TH", "$9", *range(1, 9)]
+    pages = [
+        single_page(labels.format(heading).split(","), values, league_id=league_id)
+        for league_id, heading in enumerate(["GAME INFO", ""])
+    ]
+    found = scraped_forecast_rows(spark, make_tables(stored_pages=pages)).select(SINGLE_COLUMNS)
+    assert_rows(found, [("Al", "QB", "KN", "@TH", 1, 2, 3, 4, 5, 6, 7, 8)] * 2)
+
+
+def test_loads_around_a_late_page_never_give_one_id_two_contents(spark, make_tables):
+    early = [kicker_page("Al", page_id=2**63 - 1), kicker_page("Cy", league_id=2)]
+    late = kicker_page("Bo", url="late", fetched_at=at(9))
+    loads = [make_tables(stored_pages=pages) for pages in (early, [*early, late])]
+    rows = {tuple(row) for load in loads for row in scraped_forecast_rows(spark, load).collect()}
+    assert len({row[0] for row in rows}) == len(rows) == 4
+
+
+def test_a_forecast_fetched_after_the_first_result_is_not_pregame(spark, make_tables, layouts):
+    pages = [index_page("early", "late")]
+    for game, minutes in [("early", 100), ("early", 200), ("late", 300)]:
+        pages.append(game_page(layouts, game, fetched_at=at(minutes)))
+    results = rows_of(scraped_box_rows(spark, make_tables(stored_pages=pages)))
+    scrapes = Counter((row["game_id"], row["scraped_at"]) for row in results)
+    assert scrapes == {("early", at(100)): 2, ("early", at(300)): 2, ("late", at(300)): 2}
+
+    forecasts = [forecast("grid", "Al", fpt, minutes) for fpt, minutes in [(1.0, 50), (2.0, 150)]]
+    pregame = pregame_forecasts(spark, make_tables(box_rows=results, forecast_rows=forecasts))
+    assert_rows(pregame.select("fpt"), [(1.0,)])
 
 
 def test_the_analyses_run_on_rows_fresh_from_the_pages(spark, small_dir, make_tables):

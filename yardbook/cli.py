@@ -26,7 +26,7 @@ from yardbook.sites.catalog import SINGLE, SITES
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import read_layouts
 from yardbook.sources.tables import read_table
-from yardbook.sources.weekly_csv import WeeklyCsv
+from yardbook.sources.weekly_csv import FOLDERS, WeeklyCsv
 from yardbook.streaming.crawl import FetchHealth, WeekCompleteness
 from yardbook.streaming.forecasts import Consensus, ForecastMoves
 from yardbook.streaming.job import read_stream
@@ -92,10 +92,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _weeks(spark: SparkSession, args: argparse.Namespace) -> None:
     for site in SITES:
         files = WeeklyCsv(spark, f"{args.out}/{site.name}")
-        for folder in files.unused_folders() if args.unused else files.folders().values():
+        if args.unused:
+            folders = files.unused_folders()
+        else:
+            folders = (row.folder for row in files.folders().orderBy(*FOLDERS).toLocalIterator())
+        for folder in folders:
             print(folder)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    (site,) = (site for site in SITES if site.name == args.site)
+    return WeeklyCsv(spark, f"{args.data}/{site.name}").export(args.out, site.file_name)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     (job,) = (job for job in publishing.all_jobs(spark, args.data) if job.site.name == args.site)
     backfill = Backfill(spark, job, args.out)
@@ -141,7 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     weeks = commands.add_parser("weeks", help="print the current folder of each published week")
     weeks.set_defaults(action=_weeks)
     weeks.add_argument("--out", required=True, help="the folder that was published to")
-    weeks.add_argument("--unused", action="store_true", help="print the replaced folders instead")
+    weeks.add_argument("--unused", action="store_true", help="print the replaced runs instead")
+
+    export = command("export", _export, "copy published weeks to one named file each")
+    export.add_argument("site", choices=names)
 
     backfill = command("backfill", _backfill, "store the requested weeks that are not finished")
     backfill.add_argument("site", choices=[name for name in names if name != SINGLE.name])

@@ -16,3 +16,6 @@ PLAYER_WEEK_SCHEMA = "league_id bigint, season int, week_no int, name_key string
 # Oldest to newest. The id settles equal times.
 FETCH_ORDER = ["fetched_at", "page_id"]
 SCRAPE_ORDER = ["scraped_at", "row_id"]
+
+# How stored rows are sorted, and so the columns by which a scan can skip them, coarsest first.
+SCAN_ORDER = ["season", "week_no", "league_id"]

@@ -1,6 +1,6 @@
 """Keep the newest row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,12 @@ def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in keys))
     newest = rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_newest"))
     return newest.select(*(name if name in keys else f"_newest.{name}" for name in rows.columns))
+
+
+def latest_wide(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The rows of :func:`latest`, for wide rows of which later steps may need only a part.
+
+    Spark applies this limit before the shuffle too, and prunes columns through it.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

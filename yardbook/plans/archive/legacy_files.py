@@ -156,7 +156,7 @@ def archived_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return to_type(F.when(_is_value(field), field), column_type(GRID, name))
 
     columns = {name: value(at, name) for at, name in enumerate(wanted)}
-    columns["row_id"] = -row_id(F.col("file_id"), F.col("record_no"))
+    columns["row_id"] = -row_id(F.col("file_id"), F.col("written_at"), F.col("record_no"))
     columns["scraped_at"] = F.col("written_at")
     return as_table(records.withColumns(columns), "forecast_rows")
 

@@ -101,9 +101,10 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     checked, so this also shows what a rejected page holds.
     """
     fetches = read_table(spark, data_dir, "stored_pages").where(BOX.owns_row())
-    games = use_all_cores(sheets.current_pages(fetches).where(box.is_game_page()))
+    games = use_all_cores(sheets.successful(fetches))
     tables = games.withColumn("found", find_elements(F.col("html"), [f"table#{box.TEAM_STATS}"]))
-    tables = tables.select(*GAME, "page_id", F.inline(F.array(filled_reading(F.get("found", 0)))))
+    tables = tables.select("*", F.inline(F.array(filled_reading(F.get("found", 0)))))
+    tables = sheets.newest(tables.drop("html", "found")).where(box.is_game_page())
 
     def first_of_each(row_labels: Column) -> Column:
         return F.filter("rows", lambda row, at: F.array_position(row_labels, row[0]) == at + 1)

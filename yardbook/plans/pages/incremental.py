@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.seasons import saved_week, was_played
 from yardbook.keys import CRAWL_WEEK, CRAWL_WEEK_SCHEMA, FETCH_ORDER, LEAGUE_WEEK, PAGE
-from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.publishing import SiteJob
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import collect_small, materialize, run_together
@@ -39,11 +38,11 @@ class Backfill:
         pending = materialize(wanted.distinct().join(self.rows.keys(), CRAWL_WEEK, "anti"))
         seasons = collect_small(pending.select("season").distinct(), _MAX_SEASONS, "seasons")
         for (season,) in sorted(seasons):
-            in_season = fetches.where(F.col("season") == season)
-            self._store(join_summary(in_season, pending, CRAWL_WEEK, "semi"), run_no)
+            in_season = F.col("season") == season
+            self._store(fetches.where(in_season), pending.where(in_season), run_no)
 
-    def _store(self, fetches: DataFrame, run_no: int) -> None:
-        checked = sheets.check_and_keep(fetches, *self._job.readers)
+    def _store(self, fetches: DataFrame, pending: DataFrame, run_no: int) -> None:
+        checked = sheets.check_and_keep(fetches, *self._job.readers, weeks=pending)
         if checked.isEmpty():
             return
         quarantine(checked, self._out_dir)
@@ -57,8 +56,8 @@ class Backfill:
 class PageRefresher:
     """Brings stored rows up to date as retried or changed pages arrive.
 
-    Only pages whose current fetch has changed are parsed and rewritten. A faulty newer fetch
-    takes its page's rows away; a failed or older one changes nothing.
+    Only pages whose current fetch has changed are rewritten. A faulty newer fetch takes its
+    page's rows away; a failed or older one changes nothing.
     """
 
     def __init__(self, spark: SparkSession, job: SiteJob, out_dir: str):
@@ -78,12 +77,12 @@ class PageRefresher:
         fetches = new_fetches.where(self._job.site.owns_row())
         key, version = self._loaded.key, F.struct(*FETCH_ORDER)
         loaded = self._loaded.lookup(fetches).select(*key, version.alias("loaded"))
-        changed = (
-            sheets.current_pages(fetches)
+        checked = materialize(
+            sheets.check_current_pages(fetches, *self._job.readers)
             .join(loaded, key, "left")
             .where(F.col("loaded").isNull() | (version > F.col("loaded")))
+            .drop("loaded")
         )
-        checked = materialize(sheets.check_pages(changed.drop("loaded"), *self._job.readers))
         run_together(
             checked.sparkSession,
             lambda: self.rows.replace(self._job.weekly_rows(checked), checked),

@@ -1,7 +1,7 @@
 """The weekly run: stored pages in, checked CSV and a quarantine out.
 
-One run handles any number of sites, leagues and weeks. It picks each page's current fetch, parses
-and judges it once, and keeps that result in the shared folder for all outputs to draw on.
+One run handles any number of sites, leagues and weeks. It parses and judges each fetch where it
+is read, and keeps the current ones in the shared folder for all outputs to draw on.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.seasons import saved_week
-from yardbook.keys import FETCH_ORDER, LEAGUE_WEEK, SITE_WEEK
+from yardbook.keys import FETCH_ORDER, LEAGUE_WEEK, SCAN_ORDER, SITE_WEEK
 from yardbook.operators.cells import typed_cells
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.quarantine import quarantine
@@ -23,7 +23,7 @@ from yardbook.sites import box, box_scores, bypos, catalog, grid, paged, sheets,
 from yardbook.sites.wide import WideTable
 from yardbook.sources.clubs import Clubs, read_clubs
 from yardbook.sources.layouts import Layouts, read_layouts
-from yardbook.sources.tables import in_weeks_of, read_table
+from yardbook.sources.tables import read_table, with_values_of
 from yardbook.sources.weekly_csv import WeeklyCsv
 
 
@@ -128,13 +128,18 @@ def week_verdicts(checked: DataFrame) -> DataFrame:
 
 
 def publish(
-    fetches: DataFrame, jobs: Sequence[SiteJob], out_dir: str, on_fault: OnFault = OnFault.SKIP_PAGE
+    fetches: DataFrame,
+    jobs: Sequence[SiteJob],
+    out_dir: str,
+    on_fault: OnFault = OnFault.SKIP_PAGE,
+    weeks: DataFrame | None = None,
 ) -> Publication:
     """Write ``out_dir/<site>`` and ``out_dir/quarantine``.
 
-    The weeks that have a current page among ``fetches`` are replaced, and no others.
+    The weeks that have a current page among ``fetches`` are replaced, and no others. ``weeks``
+    narrows them down further.
     """
-    checked = sheets.check_and_keep(fetches, *readers_of(jobs))
+    checked = sheets.check_and_keep(fetches, *readers_of(jobs), weeks=weeks)
     passed = checked
     if on_fault is OnFault.HOLD_WEEK:
         held = checked.where(~sheets.is_sound()).select(*SITE_WEEK).distinct()
@@ -154,8 +159,8 @@ def run_requests(
     """Publish the requested weeks, each once, and report what became of every request."""
     requested = materialize(requests.select(*SITE_WEEK).distinct())
     has_job = F.col("site").isin([job.site.name for job in jobs])
-    candidates = fetches.where(has_job & in_weeks_of(requested))
-    checked, rows = publish(join_summary(candidates, requested, SITE_WEEK, "semi"), jobs, out_dir)
+    candidates = fetches.where(has_job & with_values_of(requested, SCAN_ORDER))
+    checked, rows = publish(candidates, jobs, out_dir, weeks=requested.where(has_job))
     made = [own.withColumn("site", F.lit(site)).select(*SITE_WEEK) for site, own in rows.items()]
     counts = reduce(DataFrame.union, made).groupBy(*SITE_WEEK).count()
     status = (

@@ -6,21 +6,23 @@ consensus, the accuracy scores and the models.
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yardbook.functions.arrays import bind
 from yardbook.functions.headers import value_under
 from yardbook.functions.seasons import saved_week
 from yardbook.functions.text import to_type
-from yardbook.keys import CRAWL_WEEK, SITE_WEEK
+from yardbook.keys import CRAWL_WEEK, FETCH_ORDER, SITE_WEEK
 from yardbook.operators.joins import join_summary
-from yardbook.plans.pages.publishing import box_job, fixed_layout_jobs, readers_of
-from yardbook.sites import sheets, single
+from yardbook.plans.pages.publishing import SiteJob, box_job, fixed_layout_jobs, readers_of
+from yardbook.runtime import materialize
+from yardbook.sites import box, box_scores, sheets, single
 from yardbook.sites.catalog import BOX, SINGLE
 from yardbook.sites.wide import column_type
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import read_layouts
-from yardbook.sources.tables import as_table, row_id
+from yardbook.sources.tables import as_table, read_table, row_id
 
 # Site single has no layout. These are its usual labels; it heads all touchdown columns TD.
 SINGLE_LABELS = {
@@ -37,24 +39,42 @@ SINGLE_LABELS = {
     "rec_yd": "RECYD",
     "rec_td": "TD.2",
 }
+# The upper levels of a label, or all of it if its lowest level is blank.
+_ABOVE = r"^.*Unnamed: \d+(_level_\d+)?$|^.*_"
 
 
-def _as_scrapes(rows: DataFrame, checked: DataFrame, table: str) -> DataFrame:
-    """A site's week is one scrape, dated by its last page so that nothing seems known early."""
-    times = checked.groupBy(*SITE_WEEK).agg(F.max("fetched_at").alias("scraped_at"))
-    own = {"row_id": row_id(F.col("page_id"), F.col("row_no")), "week_no": saved_week()}
-    return as_table(join_summary(rows, times, SITE_WEEK).withColumns(own), table)
+def _as_scrapes(rows: DataFrame, pages: DataFrame, table: str) -> DataFrame:
+    """A site's week is one scrape, dated by the last of its ``pages`` so nothing seems known early.
+
+    A late page makes a new scrape with new ids, and loading the same pages again gives copies.
+    """
+    times = pages.groupBy(*SITE_WEEK).agg(F.max("fetched_at").alias("scraped_at"))
+    own_id = row_id(*map(F.col, ("page_id", "scraped_at", "row_no")))
+    dated = join_summary(rows, times, SITE_WEEK)
+    return as_table(dated.withColumns({"row_id": own_id, "week_no": saved_week()}), table)
+
+
+def _single_labels() -> Column:
+    """The lowest header level. The opponent's heading may be blank, but follows the team's."""
+
+    def named(labels: Column) -> Column:
+        def name(label: Column, index: Column) -> Column:
+            after_team = F.get(labels, index - 1) == SINGLE_LABELS["team"]
+            return F.when((label == "") & after_team, SINGLE_LABELS["opp"]).otherwise(label)
+
+        return F.transform(labels, name)
+
+    return bind(F.transform("labels", lambda label: F.regexp_replace(label, _ABOVE, "")), named)
 
 
 def _single_rows(checked: DataFrame) -> DataFrame:
-    lowest_level = F.transform("labels", lambda label: F.substring_index(label, "_", -1))
     values = {
         name: to_type(
             value_under(F.col("labels"), F.col("cells"), label), column_type(SINGLE, name)
         )
         for name, label in SINGLE_LABELS.items()
     }
-    rows = single.weekly_rows(checked).withColumn("labels", lowest_level).withColumns(values)
+    rows = single.weekly_rows(checked).withColumn("labels", _single_labels()).withColumns(values)
     return rows.select(*CRAWL_WEEK, "page_id", "row_no", *values)
 
 
@@ -70,15 +90,31 @@ def scraped_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scraped_box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the linked games' offensive players and team defences into rows for box_rows."""
+    """Turn the linked games' offensive players and team defences into rows for box_rows.
+
+    A week gives the scrape of its current pages and, before that, a scrape of the first result that
+    was fetched. The latter tells since when results were known, and so which forecasts came too
+    late.
+    """
     job = box_job(read_layouts(spark, data_dir), read_clubs(spark, data_dir))
-    checked = sheets.keep_current_pages(spark, data_dir, *job.readers)
-    rows = job.weekly_rows(checked).dropna("all", subset=["pass_att", "rush_att", "rec", "def_yd"])
-    within_page = Window.partitionBy("page_id").orderBy(*job.table.types)
-    numbered = rows.withColumns(
-        {"row_no": F.row_number().over(within_page), "site": F.lit(BOX.name)}
-    )
-    return _as_scrapes(numbered, checked, "box_rows")
+    fetches = read_table(spark, data_dir, "stored_pages")
+    checked = materialize(sheets.check_fetches(fetches, *job.readers).drop("html"))
+    current = materialize(sheets.newest(checked))
+    indexes = current.where(~box.is_game_page())
+    results = box_scores.linked_games(indexes.unionByName(checked.where(box.is_game_page())))
+    place = F.row_number().over(Window.partitionBy(*CRAWL_WEEK).orderBy(*FETCH_ORDER))
+    firsts = materialize(results.withColumn("place", place).where("place = 1").drop("place"))
+
+    whole = _as_scrapes(_box_rows(job, current), current, "box_rows")
+    early = _as_scrapes(_box_rows(job, indexes.unionByName(firsts)), firsts, "box_rows")
+    # If the first result is also the week's last page, its two scrapes are one.
+    return whole.unionByName(early).distinct()
+
+
+def _box_rows(job: SiteJob, pages: DataFrame) -> DataFrame:
+    rows = job.weekly_rows(pages).dropna("all", subset=["pass_att", "rush_att", "rec", "def_yd"])
+    row_no = F.row_number().over(Window.partitionBy("page_id").orderBy(*job.table.types))
+    return rows.withColumns({"row_no": row_no, "site": F.lit(BOX.name)})
 
 
 JOBS = [scraped_forecast_rows, scraped_box_rows]

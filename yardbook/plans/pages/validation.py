@@ -7,6 +7,7 @@ from yardbook.functions import headers
 from yardbook.functions.arrays import evaluate_once
 from yardbook.keys import LEAGUE_WEEK
 from yardbook.operators.html import find_elements
+from yardbook.operators.latest import latest_wide
 from yardbook.plans.pages.publishing import all_jobs, readers_of
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import materialize, new_folder, use_all_cores
@@ -71,7 +72,7 @@ def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = read_table(spark, data_dir, "stored_pages")
     fetches = fetches.where(F.col("html").isNotNull() & ~SINGLE.owns_row())
     readers = layout_readers(read_layouts(spark, data_dir))
-    checked = sheets.check_pages(fetches.dropDuplicates(["page_id"]), *readers)
+    checked = latest_wide(sheets.check_pages(fetches, *readers), ["page_id"], ["fetched_at"])
     return (
         sheets.sheets_of(checked)
         .where(_has_header() & F.col("labels").isNotNull())
@@ -97,10 +98,11 @@ def grid_masked_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     elements, masks = F.col("elements"), F.col("masks")
     statistics = grid.player_rows(elements, grid.STATISTICS)
     pages = (
-        use_all_cores(sheets.current_pages(fetches))
+        use_all_cores(sheets.successful(fetches))
         .withColumn("elements", found)
         .withColumn("masks", evaluate_once(F.transform(statistics, grid.is_masked)))
         .withColumn("names", evaluate_once(grid.names(elements)))
+        .transform(sheets.newest)
         .where(masks.isNotNull() & F.col("names").isNotNull())
     )
     visible = F.size(F.array_remove(masks, True))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from yardbook.functions.text import blank_to_dash
 from yardbook.keys import GAME, LEAGUE_WEEK, PLAYER_GAME, SCRAPE_ORDER
 from yardbook.operators.joins import join_summary, merge_on_shared_columns
-from yardbook.operators.ordered import in_order
 from yardbook.plans.results.final_rows import STATISTICS
-from yardbook.runtime import new_folder
+from yardbook.runtime import materialize, new_folder
 from yardbook.sources.keyed_table import KeyedTable
+from yardbook.sources.layouts import FIXED_LABELS
 from yardbook.sources.tables import read_table
-from yardbook.sources.weekly_csv import LEAGUE, WeeklyCsv
+from yardbook.sources.weekly_csv import WeeklyCsv
 
 EXPORTED = ["game_id", "player_name", "player_id", "team", "pos", *STATISTICS, "def_yd", "def_to"]
 
@@ -72,24 +72,23 @@ def box_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Export each league week's latest scrape as CSV, by position and name, and read it back.
 
     Blank and missing values become dashes, after sorting, so rows without a position come last.
+    ``line_no`` is not written; it is where each record is found in the files.
     """
     files = WeeklyCsv(spark, out_dir or new_folder(spark, "export"))
     rows = read_table(spark, data_dir, "box_rows")
     newest = rows.groupBy(*LEAGUE_WEEK).agg(F.max("scraped_at").alias("scraped_at"))
     scrapes = join_summary(rows, newest, [*LEAGUE_WEEK, "scraped_at"], "semi").distinct()
-    order = [F.asc_nulls_last("pos"), F.asc_nulls_last("player_name"), "row_id"]
-    lines = in_order(scrapes, LEAGUE_WEEK, order).rows.select(
-        *LEAGUE_WEEK, "place", *(blank_to_dash(F.col(name)).alias(name) for name in EXPORTED)
-    )
-    labels = {"place": "line_no"} | {name: name for name in EXPORTED}
+    shown = {f"shown_{name}": blank_to_dash(F.col(name)) for name in EXPORTED}
+    labels = {column: FIXED_LABELS.get(name, name) for column, name in zip(shown, EXPORTED)}
     regular = {"playoffs": F.lit(False)}
-    files.write(lines.withColumns(regular), newest.withColumns(regular), labels, ["place"])
+    lines = materialize(scrapes).withColumns(shown | regular)
+    files.write(lines, newest.withColumns(regular), labels, ["pos", "player_name", "row_id"])
     return files.read(labels.values()).select(
-        F.col(LEAGUE).alias("league_id"),
+        "league_id",
         "season",
         F.col("saved_week").alias("week_no"),
-        F.col("line_no").cast("int"),
-        *EXPORTED,
+        F.col("place").cast("int").alias("line_no"),
+        *(F.col(label).alias(name) for label, name in zip(labels.values(), EXPORTED)),
     )
 
 

@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from yardbook import jvm
+
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 MAX_GROUP_ROWS_SETTING = "spark.yardbook.maxGroupRows"
 
@@ -43,10 +45,11 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as a Parquet table.
 
     Later steps read only the columns that they need, and the planner sees the table's true size
-    when it decides whether a join may broadcast it.
+    when it decides whether a join may broadcast it. The table is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder, compression="zstd")
+    jvm.release_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -72,16 +75,12 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores before a step that costs much per byte.
 
     Spark sizes tasks by compressed bytes and would parse a few megabytes of pages in a single
-    one. A large input has enough partitions already and is not shuffled.
+    one. Small means that no core gets more than the session would broadcast to it. A large input
+    has enough partitions already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimate < cores * SMALL_INPUT_BYTES_PER_CORE else rows
-
-
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle to one partition per core, for work that is too heavy for its bytes to coalesce."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    per_core = min(jvm.broadcast_bytes(rows.sparkSession), SMALL_INPUT_BYTES_PER_CORE)
+    return rows.repartition(cores) if jvm.estimated_bytes(rows) < cores * per_core else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -10,11 +10,6 @@ SETTINGS = {
     # Markup compresses about tenfold, so a small split is still real work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # No late row may be dropped, so stream state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

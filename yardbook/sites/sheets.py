@@ -4,7 +4,7 @@ A *sheet* is one table of a page as its site's rules see it: labels, rows of tex
 it breaks a rule. Reading never raises, so one bad page cannot stop a run over millions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, reduce
 from operator import or_
@@ -16,11 +16,13 @@ from yardbook.functions.arrays import bind, constant, evaluate_once
 from yardbook.functions.headers import LabelTest, labels_pass
 from yardbook.keys import CRAWL_WEEK, FETCH_ORDER, PAGE
 from yardbook.operators.html import find_elements
-from yardbook.operators.latest import latest
+from yardbook.operators.joins import join_summary
+from yardbook.operators.latest import latest_wide
 from yardbook.runtime import materialize, materialize_by, use_all_cores
 from yardbook.sites.catalog import SITES, Site, is_known_site
 from yardbook.sources.tables import read_table
 
+MAX_BROADCAST_WEEKS = 500_000
 # In order of precedence: the first that applies anywhere on a page names its fault.
 FAULTS = ["layout", "table", "header", "row"]
 # What a row can know beyond its cells' text, from their markup or from the page.
@@ -133,10 +135,19 @@ def sheet(
     return bind(content, judged)
 
 
+def successful(fetches: DataFrame) -> DataFrame:
+    """The fetches that brought a page."""
+    return fetches.where(F.col("html").isNotNull())
+
+
+def newest(fetches: DataFrame) -> DataFrame:
+    """The newest fetch of each page. Read what is needed from the html first, so it never moves."""
+    return latest_wide(fetches, PAGE, FETCH_ORDER)
+
+
 def current_pages(fetches: DataFrame, with_html: bool = True) -> DataFrame:
     """Each page's newest successful fetch."""
-    successful = fetches.where(F.col("html").isNotNull())
-    return latest(successful if with_html else successful.drop("html"), PAGE, FETCH_ORDER)
+    return newest(successful(fetches) if with_html else successful(fetches).drop("html"))
 
 
 def check_pages(pages: DataFrame, *readers: PageReader) -> DataFrame:
@@ -178,22 +189,50 @@ def _worst_problem() -> Column:
     return F.array_min(ranked)["it"]
 
 
-def check_current_pages(fetches: DataFrame, *readers: PageReader) -> DataFrame:
-    """:func:`check_pages` for those current pages that one of ``readers`` applies to.
+def check_fetches(fetches: DataFrame, *readers: PageReader) -> DataFrame:
+    """:func:`check_pages` for all successful fetches of the readers' sites, where they are read.
 
     With readers for all sites, pages of unknown sites are kept as well, to be reported as faulty.
+    A page of a kind that no reader wants loses its html unread.
+    """
+    sites = sorted({reader.site.name for reader in readers})
+    own = successful(fetches).where(F.col("site").isin(sites) | _is_stray(readers))
+    return check_pages(own.withColumn("html", F.when(_is_wanted(readers), F.col("html"))), *readers)
+
+
+def check_current_pages(fetches: DataFrame, *readers: PageReader) -> DataFrame:
+    """:func:`check_fetches` for those current pages that one of ``readers`` applies to.
+
+    The current fetch is chosen after parsing. That parses superseded fetches too, but only sheets
+    and the html of faulty pages are shuffled.
     """
-    sites = {reader.site for reader in readers}
-    strays = ~is_known_site() if sites == set(SITES) else F.lit(False)
-    of_sites = F.col("site").isin(sorted(site.name for site in sites)) | strays
     # A page's kind is that of its current fetch, so only the site can be filtered beforehand.
-    of_kinds = reduce(or_, (reader.applies for reader in readers), strays)
-    return check_pages(current_pages(fetches.where(of_sites)).where(of_kinds), *readers)
+    return newest(check_fetches(fetches, *readers)).where(_is_wanted(readers))
+
+
+def _is_stray(readers: Sequence[PageReader]) -> Column:
+    return ~is_known_site() if {reader.site for reader in readers} == set(SITES) else F.lit(False)
 
 
-def check_and_keep(fetches: DataFrame, *readers: PageReader) -> DataFrame:
-    """:func:`check_current_pages`, kept in the shared folder so that no later step parses again."""
-    checked = check_current_pages(fetches, *readers)
+def _is_wanted(readers: Sequence[PageReader]) -> Column:
+    return reduce(or_, (reader.applies for reader in readers), _is_stray(readers))
+
+
+def check_and_keep(
+    fetches: DataFrame, *readers: PageReader, weeks: DataFrame | None = None
+) -> DataFrame:
+    """:func:`check_current_pages`, kept in the shared folder so that no later step parses again.
+
+    Given ``weeks``, only the pages that agree with one of its rows in all its columns are kept. Up
+    to ``MAX_BROADCAST_WEEKS`` are applied before parsing, and more of them after it.
+    """
+    if weeks is None:
+        checked = check_current_pages(fetches, *readers)
+    elif weeks.count() <= MAX_BROADCAST_WEEKS:
+        asked_for = fetches.join(F.broadcast(weeks), weeks.columns, "semi")
+        checked = check_current_pages(asked_for, *readers)
+    else:
+        checked = join_summary(check_current_pages(fetches, *readers), weeks, weeks.columns, "semi")
     several_sites = len({reader.site for reader in readers}) > 1
     return materialize_by(checked, "site") if several_sites else materialize(checked)
 

@@ -5,13 +5,14 @@ Spark has put its ``_SUCCESS`` file there. A job that stops halfway therefore le
 it was, on any file system. One writer at a time is assumed.
 """
 
-import re
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from yardbook import jvm
+
 
 class Commit(NamedTuple):
     """A folder that holds the changes numbered ``first`` to ``last``."""
@@ -29,14 +30,14 @@ class CommitLog:
     path: str
 
     def live(self) -> list[Commit]:
-        """The finished commits that no later one has taken in, newest first."""
-        finished = []
-        for marker in self.matching("commit=*/_SUCCESS"):
-            name = re.fullmatch(r"(.*/commit=(\d+)_(\d+)_\w+)/_SUCCESS", marker)
-            finished.append(Commit(int(name[2]), int(name[3]), name[1]))
+        """The finished commits that no later one has taken in, newest first.
+
+        Folded commits are passed over by name, so only a logarithmic number of folders is opened.
+        """
         live: list[Commit] = []
-        for commit in sorted(finished, key=lambda commit: (-commit.last, commit.first)):
-            if not live or commit.last < live[-1].first:
+        for commit in sorted(map(_named, self.matching("commit=*")), key=_newest_and_widest):
+            is_needed = not live or commit.last < live[-1].first
+            if is_needed and jvm.glob(self.spark, commit.folder, "_SUCCESS"):
                 live.append(commit)
         return live
 
@@ -51,19 +52,16 @@ class CommitLog:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths below ``path`` that match a glob pattern, sorted."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        file_system, glob = self._locate(f"{literal}/{pattern}")
-        return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
-
-    def add_folder(self, commit: Commit, name: str) -> None:
-        """Put an empty folder into a commit that is yet to be written."""
-        file_system, folder = self._locate(f"{commit.folder}/{name}")
-        file_system.mkdirs(folder)
-
-    def _locate(self, path: str) -> tuple:
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return located.getFileSystem(settings), located
+        return jvm.glob(self.spark, self.path, pattern)
+
+
+def _named(folder: str) -> Commit:
+    first, last, _ = folder.rpartition("=")[2].split("_")
+    return Commit(int(first), int(last), folder)
+
+
+def _newest_and_widest(commit: Commit) -> tuple[int, int]:
+    return -commit.last, commit.first
 
 
 def committing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from yardbook.keys import SCAN_ORDER
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize
 from yardbook.sources.commits import Commit, CommitLog, committing
-from yardbook.sources.tables import in_weeks_of
+from yardbook.sources.tables import with_values_of
 
 # Every 16 commits are folded into one, every 16 of those again, and so on. That keeps the number
 # of folders to read, and the times a row is rewritten, logarithmic in the number of changes.
@@ -23,13 +24,17 @@ FOLD = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``key`` columns are never null. One key may have any number of rows, or none."""
+    """``key`` columns are never null. One key may have any number of rows, or none.
+
+    Files are sorted by those of the ``scan_order`` columns that are in the key.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: list[str]
     partition_by: Sequence[str] = ()
+    scan_order: Sequence[str] = tuple(SCAN_ORDER)
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not show through in the DataFrame returned."""
@@ -38,12 +43,12 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, on: list[str] | None = None) -> DataFrame:
         """The current rows that share the key, or the key columns ``on``, with a wanted row.
 
-        The scan is narrowed to the wanted rows' ``season`` and ``week_no``.
+        The scan is narrowed to the wanted rows' values in the ``scan_order`` columns.
         """
         commits, on = self._commits.live(), on or self.key
         log = self._log(commits)
         if commits:
-            log = log.where(in_weeks_of(wanted))
+            log = log.where(with_values_of(wanted, [c for c in self.scan_order if c in on]))
             touched = join_summary(log, wanted.select(*on).distinct(), on, "semi")
             log = self._only(log, self._newest_commits(touched)) if len(commits) > 1 else touched
         return self._conform(_without_markers(log))
@@ -96,9 +101,10 @@ class KeyedTable:
     def _write(self, change: DataFrame, commit: Commit) -> None:
         if self.partition_by:
             change = change.hint("rebalance", *self.partition_by)
-        elif "week_no" in self.key:
-            # So that Parquet's statistics let a lookup skip the other weeks, also after a fold.
-            change = change.sortWithinPartitions("season", "week_no")
+        elif order := [name for name in self.scan_order if name in self.key]:
+            # So that Parquet's statistics let a lookup skip other weeks and leagues.
+            folded = commit.first < commit.last
+            change = change.orderBy(*order) if folded else change.sortWithinPartitions(*order)
         committing(change, *self.partition_by).parquet(commit.folder)
 
     def _log(self, commits: list[Commit]) -> DataFrame:

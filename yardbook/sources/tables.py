@@ -1,11 +1,13 @@
 """The input tables: ``<name>.parquet`` in one folder, each read with a declared schema."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-ROWS_PER_SOURCE = 1_000_000
-_MAX_FILTERED_WEEKS = 1_000
+_MAX_FILTERED_VALUES = 1_000
 
 SCHEMAS = {
     # One row per fetch of a page; html is null if the fetch failed.
@@ -49,19 +51,25 @@ def as_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.to(DataType.fromDDL(SCHEMAS[name]))
 
 
-def row_id(source_id: Column, row_no: Column) -> Column:
-    """An id for a row of a page or file that is the same in every run, so reloads are copies."""
-    refuse = F.raise_error(f"A page or file has {ROWS_PER_SOURCE:,} rows or more.")
-    return source_id * ROWS_PER_SOURCE + F.when(row_no < ROWS_PER_SOURCE, row_no).otherwise(refuse)
+def row_id(source_id: Column, scraped_at: Column, row_no: Column) -> Column:
+    """A positive id for a row of a page or file in one scrape, rising with ``row_no``.
+
+    It is the same in every run, so reloads are copies. Hashing puts no limit on ids or rows.
+    """
+    return F.shiftrightunsigned(F.xxhash64(source_id, scraped_at), 2) + row_no
+
 
+def with_values_of(rows: DataFrame, columns: list[str]) -> Column:
+    """A filter that keeps at least the values that ``rows`` have; scans can skip the rest.
 
-def in_weeks_of(rows: DataFrame) -> Column:
-    """A filter that keeps at least the seasons and weeks of ``rows``; scans can skip the rest."""
-    weeks = rows.select("season", "week_no").distinct().limit(_MAX_FILTERED_WEEKS + 1).collect()
-    if len(weeks) > _MAX_FILTERED_WEEKS:
+    If there are too many to list, only the leading ``columns`` are filtered.
+    """
+    if not columns:
         return F.lit(True)
-    seasons, numbers = {week.season for week in weeks}, {week.week_no for week in weeks}
-    return F.col("season").isin(seasons) & F.col("week_no").isin(numbers)
+    found = rows.select(*columns).distinct().limit(_MAX_FILTERED_VALUES + 1).collect()
+    if len(found) > _MAX_FILTERED_VALUES:
+        return with_values_of(rows, columns[:-1])
+    return reduce(and_, (F.col(name).isin({row[name] for row in found}) for name in columns))
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

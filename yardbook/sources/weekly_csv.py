@@ -1,165 +1,181 @@
-"""Weekly CSV output, in folders ``commit=.../season=2021/playoffs=false/saved_week=3``.
+"""Weekly CSV output: a folder per league week, and a manifest that names the current folders.
 
-A folder holds all leagues, told apart by a leading ``League`` column; a folder per league would
-mean millions of tiny files. A write names the league weeks it covers and replaces exactly those,
-also where it has no rows for them. It commits a complete new folder for each week it touches, with
-the other leagues' records carried over, so a week is always just its newest folder.
+A write puts the league weeks that it covers under ``csv/run=.../season=2021/playoffs=false/
+saved_week=3/league_id=7`` and then commits them to the manifest, also those for which it has no
+rows. So it takes effect at once or not at all, and no other league week is read or rewritten.
 """
 
-from collections.abc import Iterable, Sequence
+import io
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook import jvm
 from yardbook.functions.csv_text import join_fields
 from yardbook.functions.seasons import saved_week
 from yardbook.functions.text import DASH
+from yardbook.functions.urls import fill_template
 from yardbook.operators.joins import join_summary
-from yardbook.runtime import collect_small, spread_by
-from yardbook.sources.commits import CommitLog, committing
+from yardbook.operators.latest import latest
+from yardbook.operators.ordered import in_order
+from yardbook.runtime import collect_small, materialize
+from yardbook.sources.keyed_table import KeyedTable
 
-LEAGUE = "League"
-FOLDERS = {"season": "int", "playoffs": "boolean", "saved_week": "int"}
+FOLDERS = {"season": "int", "playoffs": "boolean", "saved_week": "int", "league_id": "bigint"}
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = _DIALECT | {
-    "nullValue": DASH,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = _DIALECT | _UNTRIMMED | {"nullValue": DASH}
+# Finished records pass through as they are, since clean text has none of these three characters.
+_VERBATIM_OPTIONS = _UNTRIMMED | {"lineSep": "\n", "sep": "\t", "quote": "\v", "escape": "\f"}
 # Everything is read back as the text it is: empty text stays empty, and a dash a dash.
 _READ_OPTIONS = _DIALECT | {"nullValue": "\0", "multiLine": True, "enforceSchema": False}
-_MAX_FOLDERS = 10_000
-_RECORDS_PER_FILE = 100_000
+_MAX_RUNS = 100_000
+_FOLDERS_PER_TASK = 200
+_ROWS_PER_TASK = 500_000
 
 
 class WeeklyCsv:
     """The weekly files of one site under ``path``. Rows and weeks are given by crawl week."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._commits = spark, CommitLog(spark, path)
-
-    def folders(self) -> dict[str, str]:
-        """The current folder of each week, by names like ``season=2021/.../saved_week=3``."""
-        finished = {commit.folder for commit in self._commits.live()}
-        current = {}
-        for folder in self._all_folders():
-            commit, *week = folder.rsplit("/", len(FOLDERS))
-            if commit in finished:
-                current["/".join(week)] = folder
-        return current
+        self._spark, self._root = spark, f"{path}/csv"
+        schema, key = f"{_schema(FOLDERS)}, run string", list(FOLDERS)
+        self._manifest = KeyedTable(spark, f"{path}/manifest", schema, key, scan_order=key)
+
+    def folders(self) -> DataFrame:
+        """The league weeks that have records, each with its current ``run`` and ``folder``."""
+        return self._manifest.read().withColumn("folder", F.concat(F.lit(self._root), _folder()))
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished weeks. A retention job may clear them while nothing runs."""
-        return sorted(set(self._all_folders()) - set(self.folders().values()))
+        """The runs that are wholly replaced or never finished. They may be cleared between runs."""
+        current = self._current_runs()
+        runs = jvm.glob(self._spark, self._root, "run=*")
+        return [folder for folder in runs if folder.rpartition("=")[2] not in current]
 
     def read(self, labels: Iterable[str]) -> DataFrame:
-        """What :meth:`write` has published under these headings, as text."""
-        return self._read_records(self.folders().values(), labels).drop("_file_order")
+        """The current records of :meth:`write` as text, with their ``place`` in a league week."""
+        types = dict.fromkeys([*labels, "run"], "string") | FOLDERS
+        reader = self._spark.read.options(basePath=self._root, **_READ_OPTIONS)
+        runs = [f"{self._root}/run={run}" for run in self._current_runs()]
+        records = reader.csv(runs, _schema(types))
+        file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+        records = records.withColumn("_file_order", file_order)
+        current = join_summary(records, self._manifest.read(), [*FOLDERS, "run"], "semi")
+        return in_order(current, list(FOLDERS), ["_file_order"]).rows.drop("run", "_file_order")
 
     def write(
         self, rows: DataFrame, weeks: DataFrame, labels: dict[str, str], order: Sequence[str]
     ) -> None:
-        """Replace the league ``weeks`` with ``rows``, which all have the same columns.
+        """Replace the league ``weeks`` with ``rows``, which are read more than once.
 
         ``labels`` gives the columns to write and their headings. Read in name order, a folder's
-        files are sorted by league and then by the ``order`` columns, nulls last.
+        files are sorted by the ``order`` columns, nulls last.
         """
-        sort_keys = [f"_by_{name}" for name in order]
         records = _placed(rows).selectExpr(
             *FOLDERS,
-            LEAGUE,
             *(f"string({_quoted(name)}) AS {_quoted(label)}" for name, label in labels.items()),
-            *(f"{name} AS {key}" for name, key in zip(order, sort_keys)),
+            *(f"{name} AS _by_{name}" for name in order),
         )
-        if earlier := self._earlier_folders(weeks):
-            kept = _not_covered(self._read_records(earlier.values(), labels.values()), weeks)
-            records = records.unionByName(kept, allowMissingColumns=True)
-            sort_keys.append("_file_order")
-        by = [*FOLDERS, LEAGUE, *map(F.asc_nulls_last, sort_keys)]
-        in_order = records.repartitionByRange(*by).sortWithinPartitions(*by).drop(*sort_keys)
-        committing(in_order, *FOLDERS).options(**_WRITE_OPTIONS).csv(self._replacing(earlier))
+        sort_keys = [f"_by_{name}" for name in order]
+        by = [*FOLDERS, *map(F.asc_nulls_last, sort_keys)]
+        with self._run(rows, weeks) as (folder, tasks):
+            in_files = records.repartitionByRange(tasks, *by).sortWithinPartitions(*by)
+            in_files.drop(*sort_keys).write.partitionBy(*FOLDERS).csv(folder, **_WRITE_OPTIONS)
 
     def write_with_own_columns(self, rows: DataFrame, weeks: DataFrame) -> None:
-        """Like :meth:`write` for tables that each bring their own columns.
+        """Like :meth:`write` for tables that each bring their own columns, one file per page.
 
-        ``rows`` has ``page_id``, ``row_no`` and the arrays ``labels`` and ``cells``, free of line
-        breaks. Leagues that were served the same columns share files.
+        ``rows`` has ``page_id``, ``row_no`` from 1 and the arrays ``labels`` and ``cells``, which
+        hold clean text.
         """
-        records = _placed(rows).select(
-            *FOLDERS,
-            LEAGUE,
-            F.col("page_id").alias("table_id"),
-            "row_no",
-            join_fields(F.array_prepend("labels", LEAGUE)).alias("header"),
-            join_fields(F.array_prepend("cells", F.col(LEAGUE).cast("string"))).alias("record"),
-        )
-        if earlier := self._earlier_folders(weeks):
-            records = records.unionByName(_not_covered(self._read_lines(earlier.values()), weeks))
-        writer = committing(_pack_files(records), *FOLDERS).option("maxRecordsPerFile", 1)
-        writer.text(self._replacing(earlier))
-
-    def _all_folders(self) -> list[str]:
-        return self._commits.matching("/".join(f"{name}=*" for name in ["commit", *FOLDERS]))
-
-    def _earlier_folders(self, weeks: DataFrame) -> dict[str, str]:
-        """Those current folders that some of ``weeks`` fall into."""
-        if not (current := self.folders()):
-            return {}
-        touched = collect_small(_placed(weeks).select(*FOLDERS).distinct(), _MAX_FOLDERS, "weeks")
-        names = {"/".join(f"{name}={week[name]}".lower() for name in FOLDERS) for week in touched}
-        return {name: folder for name, folder in current.items() if name in names}
-
-    def _replacing(self, weeks: Iterable[str]) -> str:
-        """A new commit that has a folder for each of these weeks, even if no record is left."""
-        commit = self._commits.next()
-        for week in weeks:
-            self._commits.add_folder(commit, week)
-        return commit.folder
-
-    def _read_records(self, folders: Iterable[str], labels: Iterable[str]) -> DataFrame:
-        types = {LEAGUE: "bigint"} | dict.fromkeys([*labels, "commit"], "string") | FOLDERS
-        schema = ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
-        reader = self._spark.read.options(basePath=self._commits.path, **_READ_OPTIONS)
-        records = reader.csv(list(folders), schema).drop("commit")
-        file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-        return records.withColumn("_file_order", file_order)
-
-    def _read_lines(self, folders: Iterable[str]) -> DataFrame:
-        # Partition discovery would fail on a week without files, so the path is read by hand.
-        place = [
-            F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).cast(kind).alias(name)
-            for name, kind in FOLDERS.items()
-        ]
-        files = self._spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
-        lines = files.select(
-            *place,
-            F.xxhash64("_metadata.file_name").alias("table_id"),
-            F.substring_index("value", "\n", 1).alias("header"),
-            "value",
-        ).select("*", F.posexplode(F.split("value", "\n")).alias("row_no", "record"))
-        records = lines.drop("value").where((F.col("row_no") > 0) & (F.col("record") != ""))
-        return records.withColumn(LEAGUE, F.substring_index("record", ",", 1).try_cast("bigint"))
+        header, table = {"row_no": F.lit(0), "cells": F.col("labels")}, [*FOLDERS, "page_id"]
+        lines = _placed(rows.where(F.col("row_no") == 1).withColumns(header).unionByName(rows))
+        records = lines.select(*table, "row_no", join_fields(F.col("cells")).alias("record"))
+        with self._run(rows, weeks) as (folder, tasks):
+            in_files = records.repartition(tasks, *table).sortWithinPartitions(*table, "row_no")
+            in_files.drop("row_no").write.partitionBy(*table).csv(folder, **_VERBATIM_OPTIONS)
+
+    def export(self, folder: str, file_name: str) -> DataFrame:
+        """Copy each league week into one file ``<league_id>/<file_name>``, and list the files.
+
+        ``file_name`` is a template of ``season`` and ``week``, and ``folder`` a path or URI that
+        PyArrow can write to from every executor. Where names clash, the playoff week wins, and of
+        several tables with their own columns the last page. The folder must be empty.
+        """
+        if jvm.glob(self._spark, folder, "*"):
+            raise FileExistsError(f"{folder} is not empty.")
+        name = fill_template(file_name, week=F.col("saved_week"))
+        named = self.folders().withColumn("name", name)
+        named = latest(named, ["league_id", "name"], ["playoffs"])
+        file = F.concat_ws("/", F.lit(folder), "league_id", "name").alias("file")
+        copies = named.select("folder", file).repartition(named.count() // _FOLDERS_PER_TASK + 1)
+        return materialize(copies.mapInArrow(_copy_weeks, "file string"))
+
+    @contextmanager
+    def _run(self, rows: DataFrame, weeks: DataFrame) -> Iterator[tuple[str, int]]:
+        """Give a new folder and the number of tasks to fill it; commit it if that succeeds."""
+        run, written = uuid.uuid4().hex, _placed(rows).groupBy(*FOLDERS).count()
+        # Opening a file costs as much as writing thousands of records.
+        load = F.sum(F.col("count") / _ROWS_PER_TASK + 1 / _FOLDERS_PER_TASK)
+        tasks = int(written.agg(load).first()[0] or 0)
+        yield f"{self._root}/run={run}", max(tasks, self._spark.sparkContext.defaultParallelism)
+        self._manifest.replace(written.withColumn("run", F.lit(run)), _placed(weeks))
+
+    def _current_runs(self) -> list[str]:
+        runs = collect_small(self._manifest.read().select("run").distinct(), _MAX_RUNS, "runs")
+        return sorted(run for (run,) in runs)
 
 
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def _schema(types: dict[str, str]) -> str:
+    return ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
+
+
 def _placed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"saved_week": saved_week(), LEAGUE: F.col("league_id")})
+    """Add the folder columns, through a generator so that none of them is a constant.
+
+    Spark drops a constant from a sort order, and then sorts a partitioned write anew by its folders
+    alone, which loses the order of the records.
+    """
+    place = F.struct("season", "playoffs", saved_week().alias("saved_week"), "league_id")
+    others = [_quoted(name) for name in rows.columns if name not in FOLDERS]
+    return rows.select(F.inline(F.array(place)), *others)
+
+
+def _folder() -> Column:
+    return fill_template("".join(f"/{name}={{{name}}}" for name in ["run", *FOLDERS]))
+
+
+def _copy_weeks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for copy in batch.to_pylist():
+            _copy_week(*_locate(copy["folder"]), *_locate(copy["file"]))
+        yield batch.select(["file"])
 
 
-def _not_covered(stored: DataFrame, weeks: DataFrame) -> DataFrame:
-    return join_summary(stored, _placed(weeks), [*FOLDERS, LEAGUE], "anti")
+def _locate(path: str) -> tuple[FileSystem, str]:
+    return (LocalFileSystem(), path) if ":/" not in path else FileSystem.from_uri(path)
 
 
-def _pack_files(records: DataFrame) -> DataFrame:
-    """One row per file: a header and a bounded share of the tables that have it."""
-    alike = [*FOLDERS, "header"]
-    shares = records.groupBy(*alike).agg(F.ceil(F.count("*") / _RECORDS_PER_FILE).alias("files"))
-    file_no = F.pmod(F.xxhash64(LEAGUE, "table_id"), F.col("files"))
-    lines = F.sort_array(F.collect_list(F.struct(LEAGUE, "table_id", "row_no", "record")))["record"]
-    numbered = join_summary(records, shares, alike).withColumn("file_no", file_no)
-    files = spread_by(numbered, *alike, "file_no").groupBy(*alike, "file_no")
-    return files.agg(F.concat_ws("\n", "header", lines).alias("value")).select(*FOLDERS, "value")
+def _copy_week(source: FileSystem, folder: str, target: FileSystem, file: str) -> None:
+    listed = source.get_file_info(FileSelector(folder, recursive=True))
+    parts = sorted((len(one.path), one.path) for one in listed if one.path.endswith(".csv"))
+    parts = [path for _, path in parts if dirname(path) == dirname(parts[-1][1])]
+    target.create_dir(dirname(file))
+    with target.open_output_stream(file) as whole:
+        for number, path in enumerate(parts):
+            with io.BufferedReader(source.open_input_stream(path)) as part:
+                if number:
+                    part.readline()
+                shutil.copyfileobj(part, whole)

@@ -1,8 +1,5 @@
 """Watching the crawl as it runs."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +10,16 @@ from yardbook.runtime import materialize
 from yardbook.sites.catalog import GRID
 from yardbook.streaming.job import StreamJob
 
+_HOUR_SECONDS = 3600
+
 
 class FetchHealth(StreamJob):
     """Fetches, failures and volume per site and UTC hour, from a stream of stored pages."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
+        fetch = "site string, hour bigint, page_id bigint"
+        self._sizes = self._table("sizes", fetch, "size bigint", scan_order=["hour", "site"])
         self.result = self._table(
             "hours",
             "site string, hour_start timestamp",
@@ -28,30 +27,23 @@ class FetchHealth(StreamJob):
         )
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        size = F.octet_length("html").cast("bigint").alias("size")
-        sizes = fetches.select("page_id", "site", "fetched_at", size)
-        return (
-            sizes.mapInArrow(_thin_out_copies, sizes.schema)
-            .dropDuplicates(["page_id"])
-            .groupBy("site", F.window("fetched_at", "1 hour"))
-            .agg(
+        hour = F.floor(F.unix_seconds("fetched_at") / _HOUR_SECONDS).alias("hour")
+        return fetches.select("site", hour, "page_id", F.octet_length("html").alias("size"))
+
+    def apply(self, batch: DataFrame) -> None:
+        fetches = materialize(batch.distinct())
+        self._sizes.replace(fetches)
+        hour_start = F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start")
+        hours = self._sizes.lookup(fetches, ["site", "hour"]).groupBy("site", hour_start)
+        self.result.replace(
+            hours.agg(
                 F.count("*").alias("fetch_count"),
                 F.count_if(F.col("size").isNull()).alias("failed_count"),
                 F.zeroifnull(F.sum("size")).alias("html_bytes"),
                 F.max("size").alias("largest_bytes"),
             )
-            .withColumn("hour_start", F.col("window.start"))
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        self.result.replace(batch)
-
-
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On a stream ``dropDuplicates`` has no map-side step, so many copies would hit one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
 
 class WeekCompleteness(StreamJob):
     """How many pages of each requested grid week have come, from streams of requests and pages.

@@ -26,7 +26,6 @@ class StreamJob(ABC):
     """A job whose tables and progress live under ``out_dir``; ``result`` is the one to query."""
 
     result: KeyedTable
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark, self.out_dir = spark, out_dir
@@ -45,7 +44,6 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.out_dir}/progress")
             .trigger(**trigger)
             .start()
@@ -56,6 +54,6 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result.read()
 
-    def _table(self, name: str, key: str, values: str) -> KeyedTable:
-        key_columns = [column.split()[0] for column in key.split(",")]
-        return KeyedTable(self.spark, f"{self.out_dir}/{name}", f"{key}, {values}", key_columns)
+    def _table(self, name: str, key: str, values: str, **layout: list[str]) -> KeyedTable:
+        path, key_columns = f"{self.out_dir}/{name}", [part.split()[0] for part in key.split(",")]
+        return KeyedTable(self.spark, path, f"{key}, {values}", key_columns, **layout)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.keys import CRAWL_WEEK, CRAWL_WEEK_SCHEMA, FETCH_ORDER
-from yardbook.operators.latest import latest
+from yardbook.operators.latest import latest, latest_wide
 from yardbook.plans.pages.publishing import fixed_layout_jobs, readers_of, single_job
 from yardbook.plans.pages.quarantine import quarantine_table
 from yardbook.runtime import materialize, run_together
@@ -40,9 +40,9 @@ class PageIngest(StreamJob):
         return fetches.where(F.col("site").isin([reader.site.name for reader in self._readers]))
 
     def apply(self, batch: DataFrame) -> None:
-        new = batch.dropDuplicates(["page_id"]).join(self.result.lookup(batch), "page_id", "anti")
-        marked = new.withColumn("failed", F.col("html").isNull())
-        checked = materialize(sheets.check_pages(marked, *self._readers))
+        marked = batch.withColumn("failed", F.col("html").isNull())
+        once = latest_wide(sheets.check_pages(marked, *self._readers), ["page_id"], ["fetched_at"])
+        checked = materialize(once.join(self.result.lookup(batch), "page_id", "anti"))
         failed, sound = F.col("failed"), sheets.is_sound()
         run_together(
             self.spark,
