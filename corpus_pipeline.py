@@ -66,7 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet that the one before it wrote.
 
-    Results lie in ``<out_dir>/<stage>``, by default in the shared folder. No documents give no rows.
+    Results lie in ``<out_dir>/<stage>``, by default in the shared folder. No documents give no
+    rows.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")

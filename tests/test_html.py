@@ -11,6 +11,7 @@ from tests.support import dom, expected_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.inputs import other_pages
 from tests.support.random_html import random_page
+from tests.support.shapes import columns_of
 from yardbook.functions import readings
 from yardbook.operators.markup import Page, TagCache
 from yardbook.plans.pages import extraction
@@ -126,4 +127,28 @@ def test_job_over_random_untidy_pages(spark, make_tables, job):
     data_dir = make_tables(other_pages=pages)
     expected = list(getattr(expected_tables, job.__name__)(data_dir))
     assert expected
-    assert_rows(job(spark, data_dir), expected)
+    assert_rows(job(spark, data_dir), expected, columns_of(job))
+
+
+def test_an_overlong_entity_spoils_only_itself():
+    html = f"<p>a&amp;b &#{'9' * 5000}; &#{'0' * 5000}65; &lt;</p>"
+    assert texts_of(html, "p") == ["a&b \ufffd A <"]
+
+
+def test_spans_of_any_size_are_honoured(frame):
+    spans = [999_999, 1_000_000, "9" * 5000]
+    tall = [f"<table><tr><td rowspan={span}>a<td>b<tr><td>c</table>" for span in spans]
+    rows = readings.filled_reading(F.col("table"))["rows"]
+    read = extraction.tables_of(frame("other_pages", *other_pages(*tall))).select(rows)
+    assert_rows(read, [([["a", "b"], ["a", "c"]],)] * 3)
+
+    wide = "<table><thead><tr><th colspan=1000000>Yds<th>TD</thead></table>"
+    last_labels = F.slice(readings.raw_labels(F.col("table")), -3, 3)
+    read = extraction.tables_of(frame("other_pages", *other_pages(wide))).select(last_labels)
+    assert_rows(read, [(["Yds999999", "Yds1000000", "TD"],)])
+
+
+def test_a_span_that_no_job_expands_costs_nothing(frame):
+    html = f"<table><tr><td colspan={10**30} rowspan=2>a<td>b<tr><td>c</table>"
+    tables = extraction.tables_of(frame("other_pages", *other_pages(html)))
+    assert_rows(tables.select("table.text"), [("abc",)])

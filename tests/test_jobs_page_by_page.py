@@ -5,6 +5,7 @@ import pytest
 from tests.support import expected_pages, expected_tables
 from tests.support.compare import assert_rows
 from tests.support.page_by_page import crawl_of
+from tests.support.shapes import columns_of
 from yardbook.plans.crawl import manifest
 from yardbook.plans.pages import combined, extraction, games, publishing, validation
 
@@ -15,11 +16,12 @@ SITE_JOBS = [*publishing.JOBS, *validation.JOBS, *games.JOBS, *combined.JOBS, ma
 def test_job_over_stored_pages(spark, data_dir, job):
     expected = list(getattr(expected_pages, job.__name__)(crawl_of(data_dir)))
     assert expected
-    assert_rows(job(spark, data_dir).drop("detail"), expected)
+    result = job(spark, data_dir).drop("detail")
+    assert_rows(result, expected, [name for name in columns_of(job) if name != "detail"])
 
 
 @pytest.mark.parametrize("job", extraction.JOBS)
 def test_job_over_other_pages(spark, data_dir, job):
     expected = list(getattr(expected_tables, job.__name__)(data_dir))
     assert expected
-    assert_rows(job(spark, data_dir), expected)
+    assert_rows(job(spark, data_dir), expected, columns_of(job))

@@ -64,7 +64,7 @@ def test_ingest_appends_each_fetch_once(spark, layouts, out_dir, deliver, interr
         job.rows.read().selectExpr("page_id", "cells[0]"),
         [(sound["page_id"], n) for n in ("Al", "Bo")],
     )
-    assert_rows(job.quarantine.read().select("page_id", "html"), [faulty])
+    assert_rows(job.quarantine.read().select("page_id", "html"), [faulty], ["page_id", "html"])
 
 
 def test_defenses_wait_for_their_link_and_follow_corrections(
