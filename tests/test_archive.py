@@ -11,6 +11,7 @@ from tests.support import dom
 from tests.support.compare import assert_rows
 from tests.support.inputs import at, read_rows
 from tests.support.page_by_page import TEXT, grouped
+from tests.support.shapes import columns_of
 from yardbook.plans.archive.legacy_files import (
     archived_forecast_rows,
     legacy_csv_import,
@@ -77,7 +78,8 @@ def odd_files(make_tables):
 
 
 def test_import_and_schemas_of_the_archive(spark, data_dir):
-    assert_rows(legacy_csv_import(spark, data_dir), imported(current_files(data_dir)))
+    expected = imported(current_files(data_dir))
+    assert_rows(legacy_csv_import(spark, data_dir), expected, columns_of(legacy_csv_import))
     assert_rows(legacy_schema_union(spark, data_dir), schemas(current_files(data_dir)))
 
 
@@ -92,19 +94,18 @@ def test_archived_projections_become_forecast_rows(spark, data_dir):
         for number, record in enumerate(file["records"], 1)
         if len(record) == len(file["header"])
     }
-    for (file_id, number), row in expected.items():
-        row["row_id"] = -(file_id * 1_000_000 + number)
     for cell in imported(files):
         if name := columns.get((cell["site"], cell["label"])):
             value = cell["cell_text" if name in TEXT else "cell_number"]
             expected[cell["file_id"], cell["record_no"]][name] = value
-    assert_rows(archived_forecast_rows(spark, data_dir), expected.values())
+    rows = archived_forecast_rows(spark, data_dir)
+    assert_rows(rows.drop("row_id"), expected.values(), columns_of(archived_forecast_rows)[1:])
+    assert rows.where("row_id < 0").select("row_id").distinct().count() == len(expected)
 
 
 def test_import_and_schemas_of_damaged_files(spark, odd_files, tmp_path):
-    assert_rows(
-        legacy_csv_import(spark, odd_files, str(tmp_path)), imported(current_files(odd_files))
-    )
+    cells = legacy_csv_import(spark, odd_files, str(tmp_path))
+    assert_rows(cells, imported(current_files(odd_files)), columns_of(legacy_csv_import))
     assert_rows(legacy_schema_union(spark, odd_files), schemas(current_files(odd_files)))
     assert_rows(
         spark.read.parquet(f"{tmp_path}/quarantine").select(

@@ -133,4 +133,5 @@ def test_loose_files_are_loaded_exactly_with_the_context_in_their_path(spark, tm
     loaded = ingest_files(spark, str(tmp_path / "saved"), str(tmp_path / "pages"))
     expected = [(42, 7, 2021, 3, len(html.encode()), 2), (None, None, None, None, 1, 0)]
     assert_rows(loaded.drop("html_sha256"), expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "pages")).dropna().select("html"), [(html,)])
+    stored = spark.read.parquet(str(tmp_path / "pages"))
+    assert_rows(stored.where("page_id = 42").select("html"), [(html,)])

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from yardbook.plans.archive import legacy_files
 from yardbook.plans.crawl import audit, manifest
+from yardbook.plans.crawl.saved import publish_saved_crawl
 from yardbook.plans.crawl.store import ingest_files
 from yardbook.plans.forecasts import accuracy, agreement, consensus, identity, quality, revisions
 from yardbook.plans.pages import (
     combined,
     extraction,
     games,
+    named_files,
     publishing,
     repair,
     row_tables,
@@ -34,6 +36,7 @@ from yardbook.streaming.pages import PageIngest, TeamDefense
 
 _JOB_MODULES = [
     publishing,
+    named_files,
     validation,
     repair,
     games,
@@ -100,9 +103,8 @@ def _weeks(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    (site,) = (site for site in SITES if site.name == args.site)
-    return WeeklyCsv(spark, f"{args.data}/{site.name}").export(args.out, site.file_name)
+def _publish_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return publish_saved_crawl(spark, args.crawl, dict(args.root), args.data, args.out)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -152,8 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     weeks.add_argument("--out", required=True, help="the folder that was published to")
     weeks.add_argument("--unused", action="store_true", help="print the replaced runs instead")
 
-    export = command("export", _export, "copy published weeks to one named file each")
-    export.add_argument("site", choices=names)
+    saved = command("publish-saved", _publish_saved, "turn a folder of saved pages into weekly CSV")
+    saved.add_argument("--crawl", required=True, help="the folder with the files and their log")
+    saved.add_argument("--root", nargs=2, action="append", default=[], metavar=("SITE", "URL"))
 
     backfill = command("backfill", _backfill, "store the requested weeks that are not finished")
     backfill.add_argument("site", choices=[name for name in names if name != SINGLE.name])

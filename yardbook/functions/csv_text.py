@@ -40,8 +40,9 @@ def join_fields(values: Column) -> Column:
 
     def quote(value: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        # Some readers take a line that starts with a bare hash for a comment.
-        needs_quotes = value.rlike(r'^#|[",\r\n]')
+        # Some readers take a line that starts with a hash for a comment, and drop a byte-order
+        # mark.
+        needs_quotes = value.rlike(r'^[#\uFEFF]|[",\r\n]')
         return F.when(value.isNull(), DASH).when(needs_quotes, quoted).otherwise(value)
 
     return F.array_join(F.transform(values, quote), ",")

@@ -10,6 +10,7 @@ MISSING_VALUES = ["", "NA", "N/A", "NaN", "null", "None"]
 _INTEGER = r"(?U)\A\s*+[+-]?[0-9][0-9,]*+\s*+\z"
 _NUMBER = r"(?U)\A\s*+[+-]?[0-9][0-9,]*+(?:\.[0-9]++)?\s*+\z"
 # From the narrowest to the widest. A column without any value is double.
+_LONGEST_DOUBLE = 342
 _TYPES = ["double", "long", "double", "string"]
 
 
@@ -55,6 +56,13 @@ def to_type(text: Column, data_type: str) -> Column:
     return to_double(text) if data_type == "double" else to_integer(text, data_type)
 
 
+def plain_number(number: Column) -> Column:
+    """A double as text that :func:`to_double` reads back, so never with an exponent."""
+    text = number.cast("string")
+    in_full = F.call_function("format_number", number, F.lit("0.0".ljust(_LONGEST_DOUBLE, "#")))
+    return F.when(text.contains("E"), in_full).otherwise(text)
+
+
 def _parse(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(pattern), F.regexp_replace(text, r"[^0-9.-]", "").try_cast(data_type))
 

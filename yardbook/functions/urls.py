@@ -27,10 +27,11 @@ def template_pattern(template: str, **patterns: str) -> str:
     return rf"\A{''.join(pieces)}\z"
 
 
-def url_parameter(url: Column, name: str) -> Column:
-    """The first value of a query parameter exactly as written, or null if it is absent.
+def url_parameter(url: Column, *names: str) -> Column:
+    """The first query parameter with one of these names, exactly as written, or null.
 
     Unlike ``parse_url`` this accepts URLs that are not well formed.
     """
     query = F.regexp_extract(url, r"(?s)\?(.*)", 1)
-    return F.get(F.regexp_extract_all(query, F.lit(rf"(?:\A|&){re.escape(name)}=([^&]*)"), 1), 0)
+    any_name = "|".join(map(re.escape, names))
+    return F.get(F.regexp_extract_all(query, F.lit(rf"(?:\A|&)(?:{any_name})=([^&]*)"), 1), 0)

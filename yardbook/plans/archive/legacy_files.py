@@ -1,5 +1,6 @@
 """The archive of old weekly CSV files, whose columns differ by site and changed over time."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,21 +26,22 @@ FILE = ["file_id", "site", *LEAGUE_WEEK]
 
 def _name_context(site: Site) -> Column:
     pattern = template_pattern(site.file_name, season="[0-9]{4}", week="[0-9]{1,2}")
-    season, week = (F.regexp_extract("file_name", pattern, n).try_cast("int") for n in (1, 2))
+    groups = (1, 2) if site.file_name.index("{season") < site.file_name.index("{week") else (2, 1)
+    season, week = (F.regexp_extract("file_name", pattern, n).try_cast("int") for n in groups)
     context = F.struct(
         F.lit(site.name).alias("site"), season.alias("season"), week.alias("week_no")
     )
     return F.when(F.col("file_name").rlike(pattern), context)
 
 
-def with_context(files: DataFrame) -> DataFrame:
+def with_context(files: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """Add the ``site``, ``season`` and ``week_no`` in each file's name; null for a stray name."""
-    return files.select("*", F.inline(F.array(F.coalesce(*map(_name_context, SITES)))))
+    return files.select("*", F.inline(F.array(F.coalesce(*map(_name_context, sites)))))
 
 
-def current_files(files: DataFrame) -> DataFrame:
+def current_files(files: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """The newest readable version of each weekly file, as a ``header`` and unsplit ``records``."""
-    readable = with_context(files).dropna(subset=["site", "csv_text"])
+    readable = with_context(files, sites).dropna(subset=["site", "csv_text"])
     newest = latest(readable, ["league_id", "file_name"], ["written_at", "file_id"])
     split = use_all_cores(newest).withColumn("all", evaluate_once(split_records(F.col("csv_text"))))
     headed = split.withColumn("header", evaluate_once(split_fields(F.get("all", 0))))
@@ -56,7 +58,8 @@ def _is_well_formed() -> Column:
     return F.size("fields") == F.size("header")
 
 
-def _is_value(field: Column) -> Column:
+def is_value(field: Column) -> Column:
+    """Whether a field is neither empty nor the dash that stands for a missing value."""
     return ~field.isin("", DASH)
 
 
@@ -71,7 +74,7 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     records, well_formed = _split_records(materialize(current_files(files))), _is_well_formed()
 
     fields = unnest(records.where(well_formed), "fields", "col_no", "cell_text")
-    cells = fields.where(_is_value(F.col("cell_text"))).select(
+    cells = fields.where(is_value(F.col("cell_text"))).select(
         *FILE,
         "record_no",
         "col_no",
@@ -106,7 +109,7 @@ def legacy_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def profile(label: Column, at: Column) -> Column:
-        values = F.filter(F.transform("rows", lambda row: row[at]), _is_value)
+        values = F.filter(F.transform("rows", lambda row: row[at]), is_value)
         return F.struct(
             label.alias("label"),
             (F.array_position("header", label) == at + 1).alias("is_first"),
@@ -153,7 +156,7 @@ def archived_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def value(at: int, name: str) -> Column:
         field = F.get("fields", F.col("places")[at])
-        return to_type(F.when(_is_value(field), field), column_type(GRID, name))
+        return to_type(F.when(is_value(field), field), column_type(GRID, name))
 
     columns = {name: value(at, name) for at, name in enumerate(wanted)}
     columns["row_id"] = -row_id(F.col("file_id"), F.col("written_at"), F.col("record_no"))

@@ -91,9 +91,9 @@ def grid_job(layouts: Layouts) -> SiteJob:
     return SiteJob(catalog.GRID, [grid.reader(layouts)], rows, grid.table(layouts))
 
 
-def box_job(layouts: Layouts, clubs: Clubs) -> SiteJob:
-    """Site box, written by position and name."""
-    readers = [box.index_reader(), box.whole_game_reader(layouts, clubs)]
+def box_job(layouts: Layouts, clubs: Clubs, root: str | None = None) -> SiteJob:
+    """Site box, written by position and name. Its game links lead to ``root``."""
+    readers = [box.index_reader(root), box.whole_game_reader(layouts, clubs)]
     rows = partial(box_scores.weekly_rows, layouts=layouts, clubs=clubs)
     order = ("pos", "player_name", "game_id", "player_id")
     return SiteJob(catalog.BOX, readers, rows, box_scores.table(layouts), order)
@@ -104,10 +104,10 @@ def fixed_layout_jobs(layouts: Layouts) -> list[SiteJob]:
     return [bypos_job(layouts), paged_job(layouts), grid_job(layouts)]
 
 
-def all_jobs(spark: SparkSession, data_dir: str) -> list[SiteJob]:
+def all_jobs(spark: SparkSession, data_dir: str, box_root: str | None = None) -> list[SiteJob]:
     """All five sites, with the layouts and team codes found in ``data_dir``."""
     layouts, clubs = read_layouts(spark, data_dir), read_clubs(spark, data_dir)
-    return [single_job(), *fixed_layout_jobs(layouts), box_job(layouts, clubs)]
+    return [single_job(), *fixed_layout_jobs(layouts), box_job(layouts, clubs, box_root)]
 
 
 def readers_of(jobs: Sequence[SiteJob]) -> list[sheets.PageReader]:
@@ -234,7 +234,7 @@ def position_projections(
     One row per player listed. Statistics that a row's position page does not have are null.
     """
     job = bypos_job(read_layouts(spark, data_dir))
-    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")
+    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url", "pos_code")
 
 
 def paged_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -244,7 +244,7 @@ def paged_projections(spark: SparkSession, data_dir: str, out_dir: str | None =
     zero; statistics that a row's list does not have are null.
     """
     job = paged_job(read_layouts(spark, data_dir))
-    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url")
+    return _publish_site(spark, data_dir, out_dir, job).drop("playoffs", "url", "pos_code")
 
 
 def grid_projections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

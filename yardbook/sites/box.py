@@ -36,12 +36,12 @@ def is_game_page() -> Column:
     return F.col("game_id").isNotNull()
 
 
-def index_reader() -> sheets.PageReader:
+def index_reader(root: str | None = None) -> sheets.PageReader:
     """The sheet has a row per summary with a game link, whose one cell is the game's URL.
 
     Only the first block of summaries is this week's; ``total`` counts its games, linked or not.
     """
-    return _index_reader(BOX.root)
+    return _index_reader(root or BOX.root)
 
 
 @cache

@@ -28,7 +28,7 @@ FAULTS = ["layout", "table", "header", "row"]
 # What a row can know beyond its cells' text, from their markup or from the page.
 ROW_DETAILS = ["player_name", "player_id", "pos", "team"]
 # Where a projection row came from.
-ROW_ORIGIN = [*CRAWL_WEEK, "url", "page_id", "row_no"]
+ROW_ORIGIN = [*CRAWL_WEEK, "url", "pos_code", "page_id", "row_no"]
 
 ROW_SCHEMA = "row_no int, cells array<string>, " + ", ".join(f"{n} string" for n in ROW_DETAILS)
 SHEET_SCHEMA = f"""layout_code string, labels array<string>, rows array<struct<{ROW_SCHEMA}>>,
