@@ -123,3 +123,13 @@ def test_the_sample_pages_give_the_text_of_their_article_element(spark, corpus_d
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((row["page_id"], row["url"], text, len(text)))
     assert_rows(page_texts(spark, corpus_dir), expected)
+
+
+def test_tables_and_outlines_inside_an_article_stay_whole():
+    markup = """<div class="layout sidebar-left"><div><h1>{0}</h1><p>{1}</p>
+        <table><tr><th>Name<th>In stock<tr><td>{2}<td>yes</table>
+        <ul><li>{3}<ul><li>{4}</ul><li>{5}<ul><li>{6}</ul></ul></div></div><footer>{legal}"""
+    parts = [[prose((number, n), 30 if n == 1 else 2) for n in range(7)] for number in range(6)]
+    texts = main_texts([markup.format(*own, legal=prose("legal", 400)) for own in parts])
+    for text, own in zip(texts, parts):
+        assert text.split("\n") == [*own[:2], "Name", "In stock", own[2], "yes", *own[3:]]

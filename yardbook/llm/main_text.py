@@ -7,6 +7,7 @@ what inside it is marked as furniture, consists of links or is a box of the temp
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain, takewhile
 from statistics import fmean
 
 import pyarrow as pa
@@ -26,12 +27,14 @@ _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 # Tags, and words in a class, id or role, that by web convention mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _COMMENT_NAMES = frozenset("comment comments discussion replies reply responses".split())
-_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs byline complementary consent
-    contentinfo cookie cookies disclaimer footer header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related search share sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+_HEADER_NAMES = frozenset("banner header masthead".split())
+_FURNITURE_NAMES = (_COMMENT_NAMES | _HEADER_NAMES).union(
+    """ad ads advert advertisement alert breadcrumb breadcrumbs byline complementary consent
+    contentinfo cookie cookies disclaimer footer login menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo related search share sidebar signup social sponsor sponsored
+    subscribe toolbar widget""".split()
 )
+_QUALIFIERS = ("has", "no", "with")
 _ARTICLE_TAGS = ("article", "main")
 _FLOW_TAGS = frozenset("blockquote dl figure li ol ul".split())
 _LINKED_SHARE = 0.5
@@ -106,12 +109,8 @@ class _Layout:
         core = max((node for node in self.prose if self.prose[node]), key=merit, default=None)
         if core is None:
             return ""
-        leaves = [leaf for node in self._region(core) for leaf in self._leaves(node, core)]
-        return "\n".join(
-            block
-            for leaf in self._with_headline(leaves)
-            for block in (leaf.blocks if leaf.tag == "h1" else self._varying(leaf))
-        )
+        found = dict(pair for node in self._region(core) for pair in self._content(node, core))
+        return "\n".join(chain(self._headline(list(found)), *found.values()))
 
     def _varying(self, node: Node) -> list[str]:
         return node.blocks and self.slot_of[node].varying_blocks(node)
@@ -125,20 +124,23 @@ class _Layout:
                 prose += self._weigh(child)
         if self.slot_of[node].is_thread:
             prose /= 8
-        self.prose[node] = prose * (2 if node.tag == "article" else 1)
+        self.prose[node] = prose * _emphasis(node)
         is_paragraph = node.tag == "" or node.tag in _FLOW_TAGS or len(node.blocks) == 1
         return prose if is_paragraph else prose / 2
 
     def _is_furniture(self, node: Node) -> bool:
         if node.tag in ("", "h1"):
             return False
-        marked = node.tag in _FURNITURE_TAGS or not node.names.isdisjoint(_FURNITURE_NAMES)
-        if not marked:
+        named = node.names & _FURNITURE_NAMES and node.names.isdisjoint(_QUALIFIERS)
+        if not (named or node.tag in _FURNITURE_TAGS):
             return _is_link_list(node)
-        # A form or a class such as "has-sidebar" may also wrap the whole page.
-        landmarks = {"h1", "main"} | (set() if node.names & _COMMENT_NAMES else {"article"})
-        holds_most = 2 * (node.chars - node.linked) > self.page.chars - self.page.linked
-        return not (holds_most and any(inner.tag in landmarks for inner in node.walk()))
+        # A form or a class such as "sidebar-left" may also wrap the article itself.
+        inside = {inner.tag for inner in node.walk()}
+        if 2 * (node.chars - node.linked) > self.page.chars - self.page.linked:
+            wraps = "h1" in inside or "article" in inside and not node.names & _COMMENT_NAMES
+        else:
+            wraps = "h1" in inside and not _HEADER_NAMES & {node.tag, *node.names}
+        return not (wraps or "main" in inside)
 
     def _region(self, core: Node) -> list[Node]:
         """Widen the core to its ``article`` element, or else to the sections that are like it."""
@@ -157,13 +159,17 @@ class _Layout:
             yield node
             node = self.parent.get(node)
 
-    def _leaves(self, node: Node, core: Node) -> Iterator[Node]:
-        if node not in self.prose or self._is_widget(node) and node not in self._ancestry(core):
-            return
-        if node.blocks:
-            yield node
-        for child in node.children:
-            yield from self._leaves(child, core)
+    def _content(self, node: Node, core: Node) -> Iterator[tuple[Node, list[str]]]:
+        """The leaves in and below a node that belong to the article, each with its blocks."""
+        is_beside_core = node not in self._ancestry(core)
+        if node.tag == "h1" or node.tag == "table" and is_beside_core and self.prose.get(node):
+            # A headline, or a value in a table of data, may well recur.
+            yield from ((leaf, leaf.blocks) for leaf in node.walk() if leaf.blocks)
+        elif node in self.prose and not (is_beside_core and self._is_widget(node)):
+            if node.blocks:
+                yield node, self._varying(node)
+            for child in node.children:
+                yield from self._content(child, core)
 
     def _is_widget(self, node: Node) -> bool:
         """Whether a node is a field, a thread, or a box that opens with a label of the template."""
@@ -175,16 +181,21 @@ class _Layout:
         first = next(inner for inner in node.walk() if inner.blocks)
         return len(first.blocks[0]) <= _LABEL_CHARS and self._varying(first)[:1] != first.blocks[:1]
 
-    def _with_headline(self, leaves: list[Node]) -> list[Node]:
-        """Put the last varying ``h1`` before the article in front, unless it has its own."""
+    def _headline(self, leaves: list[Node]) -> list[str]:
+        """The last varying ``h1`` before the article's leaves, unless they have their own."""
         headline = []
         if leaves and all(leaf.tag != "h1" for leaf in leaves):
-            for node in self.page.walk():
-                if node is leaves[0]:
-                    break
-                if node.tag == "h1" and not node.linked and self._varying(node):
-                    headline = [node]
-        return headline + leaves
+            for node in takewhile(lambda node: node is not leaves[0], self.page.walk()):
+                if node.tag == "h1" and not node.linked:
+                    headline = self._varying(node) or headline
+        return headline
+
+
+def _emphasis(node: Node) -> float:
+    """How much more prose counts where the markup itself points to the article."""
+    if node.tag == "article":
+        return 2
+    return 1.5 if any(child.tag == "h1" for child in node.children) else 1
 
 
 def _is_link_list(node: Node) -> bool:

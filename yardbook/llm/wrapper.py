@@ -148,5 +148,6 @@ def _same_start(slot: Slot, node: Node) -> bool:
 def _is_signed(entry: Node) -> bool:
     """Whether a short line that is no heading, such as a name, comes before more text."""
     first, *more = islice(entry.lines(), 2)
-    is_plain = entry.titled or entry.tag in ("", "tr")
-    return bool(more) and len(first) <= _SIGNATURE_CHARS and not is_plain
+    is_outline = entry.titled or any(child.tag in ("ol", "ul") for child in entry.children[:2])
+    is_box = entry.tag in ("article", "div", "li", "section")
+    return bool(more) and len(first) <= _SIGNATURE_CHARS and is_box and not is_outline
