@@ -109,12 +109,13 @@ def _visits_across_classes(members: DataFrame) -> DataFrame:
     members = materialize(members.withColumn("stray", F.col("component") != F.col("largest")))
 
     blocks = members.groupBy("bucket", "block").agg(F.max("stray").alias("has_strays"))
-    lists = blocks.groupBy("bucket", "has_strays", F.floor(F.col("block.part") / _BLOCKS_PER_LIST))
+    list_no = F.floor(F.col("block.part") / _BLOCKS_PER_LIST).alias("list_no")
+    lists = blocks.groupBy("bucket", "has_strays", list_no)
     lists = lists.agg(F.collect_list(F.xxhash64("block")).alias("others"))
     meetings = join_summary(members, lists, ["bucket"]).where("stray OR has_strays")
     # A node meets the same block through many of its buckets.
     others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
-    meetings = meetings.groupBy("node", F.xxhash64("block").alias("own")).agg(others)
+    meetings = meetings.groupBy("node", "list_no", F.xxhash64("block").alias("own")).agg(others)
     meetings = meetings.withColumn("other", F.explode("others")).where("own != other")
     return meetings.withColumn("tile", F.col("own").bitwiseXOR(F.col("other")))
 
