@@ -11,6 +11,7 @@ from tests.support.brute_force import assert_good_tiers, assert_true_neighbors
 from tests.support.compare import assert_rows, rows_of, sql_rows
 from tests.support.inputs import box_row, forecast, read_rows
 from tests.support.page_by_page import grouped
+from tests.support.shapes import columns_of
 from yardbook.keys import PLAYER_GAME, PLAYER_WEEK
 from yardbook.plans.forecasts import accuracy, agreement, consensus, quality
 from yardbook.plans.forecasts.usable import PROJECTED
@@ -172,7 +173,8 @@ def test_points_model_beats_the_mean_on_the_latest_season(spark, data_dir):
     with_history = f"""SELECT f.*, count(*) AS history_games
         FROM final_players f JOIN final_players e USING (league_id, player_id)
         WHERE f.season = {LATEST} AND (e.season, e.week_no) < (f.season, f.week_no) GROUP BY ALL"""
-    assert_rows(predictions.drop("predicted_points"), sql_rows(data_dir, with_history))
+    known = [name for name in columns_of(models.next_game_points_model) if "predicted" not in name]
+    assert_rows(predictions.drop("predicted_points"), sql_rows(data_dir, with_history), known)
     earlier = sql_rows(
         data_dir, f"SELECT avg(points) AS m FROM final_players WHERE season < {LATEST}"
     )
@@ -185,7 +187,7 @@ def test_a_prediction_ignores_its_own_and_later_weeks(spark, small_dir, make_tab
     rows = read_rows(small_dir, "box_rows")
     last_week = max(map(by("season", "week_no"), rows))
     changed = [r | {"rec_yd": 999} if by("season", "week_no")(r) == last_week else r for r in rows]
-    before = rows_of(models.next_game_points_model(spark, small_dir))
+    before = rows_of(models.next_game_points_model(spark, small_dir).drop("points"))
     assert_rows(
         models.next_game_points_model(spark, make_tables(box_rows=changed)).drop("points"), before
     )
@@ -194,7 +196,7 @@ def test_a_prediction_ignores_its_own_and_later_weeks(spark, small_dir, make_tab
 def test_positions_are_learned_from_statistics(spark, data_dir):
     imputed = models.position_imputation(spark, data_dir)
     wanted = sql_rows(data_dir, f"FROM final_players WHERE pos IS NULL OR season = {LATEST}")
-    assert_rows(imputed.select(*PLAYER_GAME, "pos"), wanted)
+    assert_rows(imputed.select(*PLAYER_GAME, "pos"), wanted, [*PLAYER_GAME, "pos"])
     rows = {by(*PLAYER_GAME)(row): row for row in rows_of(imputed)}
     for row in rows.values():
         assert row["filled_pos"] == row["predicted_pos" if row["pos"] is None else "pos"]
