@@ -49,8 +49,8 @@ def test_held_out_and_unusable_labels_are_never_learned(spark):
 def test_a_sample_keeps_both_bounds_and_cuts_no_text(spark):
     docs = docs_of(spark, [(doc_id, "x" * 10) for doc_id in range(20)] * 2 + [(20, "x" * 999)])
     eligible = spark.range(500).toDF("doc_id")
-    assert SampleBound(7, 9999).collect(docs, eligible).num_rows == 7
-    assert SampleBound(99, 45).collect(docs, eligible)["text"].to_pylist() == ["x" * 10] * 4
+    assert SampleBound(7, 9999).draw(docs, eligible).count() == 7
+    assert_rows(SampleBound(99, 45).draw(docs, eligible).select("text"), [("x" * 10,)] * 4)
 
 
 def test_subwords_carry_quality_over_to_unseen_words(spark):

@@ -1,7 +1,10 @@
 """The split of labelled documents, and the bounded samples that classifiers are fitted on."""
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ class SampleBound:
     rows: int
     text_bytes: int
 
-    def collect(self, docs: DataFrame, eligible: DataFrame, *preference: Column) -> pa.Table:
+    def draw(self, docs: DataFrame, eligible: DataFrame, *preference: Column) -> DataFrame:
         """Rows of ``eligible``, which has one per ``doc_id``, each with its whole ``text``.
 
         They are taken by ``preference`` and then by a hash of the id, until a bound is reached.
@@ -45,5 +48,20 @@ class SampleBound:
         size = F.octet_length("text")
         so_far = F.sum(size).over(Window.partitionBy(F.lit(0)).orderBy(*order))
         fitting = texts.where(size <= self.text_bytes).withColumn("so_far", so_far)
-        sample = fitting.where(F.col("so_far") <= self.text_bytes).drop("so_far").toArrow()
-        return sample.sort_by("doc_id").combine_chunks()
+        return fitting.where(F.col("so_far") <= self.text_bytes).drop("so_far")
+
+
+def fit_on[Model](sample: DataFrame, learn: Callable[[pa.Array, np.ndarray], Model]) -> Model:
+    """Give a bounded sample's texts and labels to ``learn``, which must return plain data.
+
+    It runs in a task, so that only the model comes back and not the texts.
+    """
+
+    def learn_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches).sort_by("doc_id")
+            model = learn(rows["text"].combine_chunks(), rows["label"].to_numpy())
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    fitted = sample.coalesce(1).mapInArrow(learn_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else learn(pa.array([], "string"), np.empty(0))

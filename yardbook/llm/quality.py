@@ -9,13 +9,14 @@ repeats an earlier phrase.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yardbook.llm.documents import score_documents
-from yardbook.llm.labelled import SampleBound, training_labels
+from yardbook.llm.labelled import SampleBound, fit_on, training_labels
 from yardbook.llm.ragged import mix, offsets_of, owners, ranges
 from yardbook.llm.words import Bags, Words, bytes_of, slices
 
@@ -26,8 +27,6 @@ _END, _REPEAT = BUCKETS, BUCKETS + 1
 _PHRASE_WORDS = 3
 _WORD_EDGE = ord(" ")
 
-Example = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Training:
@@ -47,7 +46,7 @@ class QualityModel:
     output: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, the probability of label 1 given the whole text and no more.
+        """``doc_id``, ``key`` and ``score``: the probability of label 1 given the whole text.
 
         A null text is empty and is scored by its end marker alone. Every row gives a row, repeated
         or not, and other columns are ignored. Nothing is shuffled.
@@ -64,13 +63,12 @@ def fit_quality(
 
     Without any labelled document the model scores everything 0.5.
     """
-    sample = bound.collect(docs, training_labels(labels, "quality"))
-    texts = sample["text"].combine_chunks()
-    examples = (one for rows in slices(texts) for one in _Subwords.of(texts[rows]).examples())
-    return _descend(list(examples), sample["label"].to_pylist(), training)
+    sample = bound.draw(docs, training_labels(labels, "quality"))
+    return QualityModel(*fit_on(sample, partial(_descend, training)))
 
 
-def _descend(examples: list[Example], classes: list[int], training: Training) -> QualityModel:
+def _descend(training: Training, texts: pa.Array, classes: np.ndarray) -> list[np.ndarray]:
+    examples = [one for rows in slices(texts) for one in _Subwords.of(texts[rows]).examples()]
     random, dimensions = np.random.default_rng(training.seed), training.dimensions
     embeddings = np.zeros((BUCKETS + 2, dimensions), np.float32)
     output = random.normal(size=(2, dimensions)).astype(np.float32)
@@ -84,7 +82,7 @@ def _descend(examples: list[Example], classes: list[int], training: Training) ->
         error *= training.learning_rate * (1 - step / training.steps)
         embeddings[buckets] = vectors - np.outer(shares, error @ output)
         output -= np.outer(error, hidden) / (1 + hidden @ hidden)
-    return QualityModel(embeddings, output)
+    return [embeddings, output]
 
 
 def _shuffled_again(size: int, random: np.random.Generator) -> Iterable[int]:
@@ -116,7 +114,7 @@ class _Subwords:
         total = self.words.sum_by_text(per_word / self.sizes)
         return (total + values[_END] + self.repeats * values[_REPEAT]) / self._lengths()
 
-    def examples(self) -> Iterator[Example]:
+    def examples(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct buckets, and their shares in :meth:`average`."""
         words, starts = self.words, offsets_of(self.sizes)
         bags = Bags.count(owners(words.counts), words.codes, len(words.counts))

@@ -5,13 +5,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from yardbook.llm.ragged import owners
-from yardbook.llm.words import Bags, Words
+from yardbook.llm.words import Bags, Words, slices
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 _FULL_RATE = 0.01
 _MIN_SUPPORT = 3.5
+_TALLY = pa.schema({"term": pa.string(), "support": pa.float64(), "surplus": pa.float64()})
 
 
 def count_terms(words: Words, terms: Sequence[str]) -> Bags:
@@ -24,24 +26,41 @@ def count_terms(words: Words, terms: Sequence[str]) -> Bags:
     return Bags.count(text[listed_words[word]], found[found >= 0], len(words.counts))
 
 
-def telling_terms(words: Words, label: np.ndarray, purity: float) -> list[list[str]]:
+def telling_terms(texts: pa.Array, label: np.ndarray, purity: float) -> list[list[str]]:
     """The words, and then the stems of each length, that mark the texts whose ``label`` is near 1.
 
     A term needs at least four occurrences there, no more than two from one text, and ``purity`` of
     its evidence. A stray occurrence in a long text is little evidence.
     """
+    tallies = [_TALLY.empty_table()] * (1 + len(STEM_LENGTHS))
+    for rows in slices(texts):
+        more = _tallies(Words.folded(texts[rows]), label[rows], purity)
+        tallies = list(map(_added, tallies, more))
+    is_telling = (pc.field("support") >= _MIN_SUPPORT) & (pc.field("surplus") > 0)
+    return [sorted(tally.filter(is_telling)["term"].drop_null().to_pylist()) for tally in tallies]
+
+
+def _tallies(words: Words, label: np.ndarray, purity: float) -> Iterator[pa.Table]:
+    """Per kind of term, each term's ``support`` and its ``surplus`` of evidence in some texts."""
     used = Bags.count(owners(words.counts), words.codes, len(words.counts))
-    telling = []
     for form in _forms(words):
         encoded = form.dictionary_encode("encode")
         terms, term_of = encoded.dictionary, encoded.indices.to_numpy()
         pairs, pair = np.unique(used.text * len(terms) + term_of[used.element], return_inverse=True)
         (text, term), count = np.divmod(pairs, len(terms)), np.bincount(pair, used.weight)
         evidence = np.minimum(count / (words.counts[text] * _FULL_RATE), 1)
-        support = np.bincount(term, np.minimum(count, 2) * label[text])
-        surplus = np.bincount(term, evidence * (label[text] - purity))
-        telling.append(terms.filter((support >= _MIN_SUPPORT) & (surplus > 0)).drop_null())
-    return [sorted(terms.to_pylist()) for terms in telling]
+        support = np.minimum(count, 2) * label[text]
+        yield _summed(terms, term, support, evidence * (label[text] - purity))
+
+
+def _added(so_far: pa.Table, more: pa.Table) -> pa.Table:
+    terms, support, surplus = pa.concat_tables([so_far, more]).columns
+    encoded = terms.combine_chunks().dictionary_encode("encode")
+    return _summed(encoded.dictionary, encoded.indices, support, surplus)
+
+
+def _summed(terms: pa.Array, term: ArrayLike, *amounts: ArrayLike) -> pa.Table:
+    return pa.table([terms, *(np.bincount(term, amount) for amount in amounts)], schema=_TALLY)
 
 
 def _forms(words: Words) -> Iterator[pa.Array]:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from yardbook.llm.documents import join_findings, map_texts, probability, score_documents
 from yardbook.llm.label_model import LabelModel, fit_label_model
-from yardbook.llm.labelled import SampleBound, held_out, training_labels
+from yardbook.llm.labelled import SampleBound, fit_on, held_out, training_labels
 from yardbook.llm.terms import count_terms, telling_terms
 from yardbook.llm.voters import ENGLISH_VOTERS, Voter, cast_votes, mine_lexicons
-from yardbook.llm.words import Words, small_batches
+from yardbook.llm.words import Words, slices, small_batches
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize, materialize_table
 
@@ -42,7 +42,7 @@ class TermClassifier:
     bias: float
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
-        text, term, value = _features(Words.folded(texts), self.terms)
+        text, term, value = _features(texts, self.terms)
         return self.bias + np.bincount(text, value * self.weights[term], len(texts))
 
 
@@ -82,7 +82,7 @@ def fit_toxicity(
     nothing.
     """
     known = training_labels(labels, "toxic")
-    voters = [*voters, *mine_lexicons(*_texts_and_labels(bound.collect(docs, known)))]
+    voters = [*voters, *mine_lexicons(bound.draw(docs, known))]
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"Expected at most {MAX_VOTERS} voters, the mined ones included.")
 
@@ -98,18 +98,17 @@ def fit_toxicity(
     posterior = np.where(np.isnan(label), label_model.posterior(votes), label)
     posteriors = docs.sparkSession.createDataFrame(tally.append_column("posterior", [posterior]))
     sample = _balanced_sample(docs, ballots, posteriors, label_model.prior, bound)
-    classifier = fit_classifier(*_texts_and_labels(sample), label_model.prior)
+    classifier = TermClassifier(*fit_on(sample, partial(_regress, label_model.prior)))
     return ToxicityModel(voters, label_model, classifier)
 
 
-def fit_classifier(texts: pa.Array, label: np.ndarray, prior: float) -> TermClassifier:
+def _regress(prior: float, texts: pa.Array, label: np.ndarray) -> tuple[list, np.ndarray, float]:
     """Fit soft labels by Adam, weighting the classes back to a toxic share of ``prior``.
 
     Each weight is drawn towards one that all terms share, which is how a rare term gets its due.
     """
-    words = Words.folded(texts)
-    terms = [term for kind in telling_terms(words, label, _FEATURE_PURITY) for term in kind]
-    text, term, value = _features(words, terms)
+    terms = [term for kind in telling_terms(texts, label, _FEATURE_PURITY) for term in kind]
+    text, term, value = _features(texts, terms)
     toxic_share = (label.sum() + prior) / (len(label) + 1)
     pull_up, pull_down = label * prior / toxic_share, (1 - label) * (1 - prior) / (1 - toxic_share)
 
@@ -123,13 +122,18 @@ def fit_classifier(texts: pa.Array, label: np.ndarray, prior: float) -> TermClas
         gradient = np.append(by_term + _RIDGE * own, [by_term.sum(), error.sum()])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         fitted -= (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-3)
-    return TermClassifier(terms, own + shared, bias.item())
+    return terms, own + shared, bias.item()
 
 
-def _features(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = count_terms(words, terms)
-    share = found.weight / (words.counts[found.text] + _LENGTH_OFFSET)
-    return found.text, found.element, np.sqrt(share)
+def _features(texts: pa.Array, terms: Sequence[str]) -> list[np.ndarray]:
+    """A sparse matrix, as the text, the term and the value of each entry."""
+    parts = [np.empty((3, 0), int)]
+    for rows in slices(texts):
+        words = Words.folded(texts[rows])
+        found = count_terms(words, terms)
+        share = found.weight / (words.counts[found.text] + _LENGTH_OFFSET)
+        parts.append((found.text + rows.start, found.element, np.sqrt(share)))
+    return [np.concatenate(column) for column in zip(*parts)]
 
 
 def _vote(voters: list[Voter], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +153,4 @@ def _balanced_sample(
     chance = label / prior + (1 - label) / (1 - prior)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / chance
     eligible = judged.groupBy("doc_id").agg(F.max("posterior").alias("label"))
-    return bound.collect(docs, eligible, draw)
-
-
-def _texts_and_labels(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(float)
+    return bound.draw(docs, eligible, draw)

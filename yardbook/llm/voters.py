@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from yardbook.llm.labelled import fit_on
 from yardbook.llm.terms import STEM_LENGTHS, count_terms, telling_terms
 from yardbook.llm.words import Words
 
@@ -54,10 +57,10 @@ ENGLISH_VOTERS: tuple[Voter, ...] = (
 )
 
 
-def mine_lexicons(texts: pa.Array, label: np.ndarray) -> list[Lexicon]:
+def mine_lexicons(sample: DataFrame) -> list[Lexicon]:
     """Lexicons of the terms that mark texts labelled 1: one of words and one per stem length."""
     names = ["mined words", *(f"mined stems of {length}" for length in STEM_LENGTHS)]
-    mined = zip(names, telling_terms(Words.folded(texts), label, _MINED_PURITY))
+    mined = zip(names, fit_on(sample, partial(telling_terms, purity=_MINED_PURITY)))
     return [Lexicon(name, terms, min_hits=2, min_rate=0.005) for name, terms in mined if terms]
 
 
