@@ -62,6 +62,7 @@ def pieces_of(spark, lengths: list):
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_word):
     dice, definition = random.Random(0), tokenizer_file(name).read_text("utf-8")
     parts = [*" \t\n\r\v\f\x1c\x85\xa0 \0'sS.!12eΣİ̸́=😀한", "<|endoftext|>", "'re"]
+    parts += ["<|ENDOFTEXT|>", "J\u030c", " Été, ", " ÿß?! ", "×"]
     encoder, tokenizer = Encoder(definition, {}), Tokenizer.from_str(definition)
     assert encoder.by_word == by_word
     for _ in range(200):

@@ -3,11 +3,12 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,8 +21,10 @@ CAPACITY = 2048
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 600_000
-_SLICE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 32
+_WORDS_PER_CALL = 500
+_PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)$"
 _SEPARATOR = "\0"
 _PROBE = " One  word,\tit's\r\n12 (Ünd) more\v…\f\nend. "
 
@@ -52,7 +55,7 @@ def _cut_batches(
     shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in small_batches(batches, _SLICE_BYTES):
+    for batch in small_batches(batches):
         encoder = encoder or Encoder(*shared.value)
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -73,38 +76,46 @@ def _cut_batches(
 class Encoder:
     """Gives the ids of a tokenizer, without special tokens, padding or truncation.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is
-    then encoded once and remembered in ``known``, which is several times faster.
+    If the tokenizer drops white space and case and parts letters from punctuation, a text's ids are
+    those of its words. Each distinct word is then encoded once and remembered in ``known``, which
+    is several times faster.
     """
 
     def __init__(self, definition: str, known: dict[bytes, bytes]):
         self.tokenizer, self.known = Tokenizer.from_str(definition), known
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.separator, whole, *words = self._each([_SEPARATOR, _PROBE, *_PROBE.split()])
-        self.by_word = whole == b"".join(words) and len(self.separator) == ID_TYPE.itemsize
+        self.separator, probed = self._each([_SEPARATOR, _PROBE])
+        self.by_word = (
+            len(self.separator) == ID_TYPE.itemsize
+            and self._word_by_word(pa.array([_PROBE]))[0].as_py() == probed
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them."""
         if self.by_word:
-            words = Words.as_written(texts)
-            encoded = self._remembered(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-            data, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.codes))
-            offsets = offsets[offsets_of(words.counts)]
+            data, offsets = bytes_of(self._word_by_word(texts))
         else:
-            encoded = self._each(texts.fill_null("").to_pylist())
-            data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))
+            data, offsets = bytes_of(pa.array(self._each(texts.fill_null("").to_pylist())))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        written = Words.as_written(texts)
+        forms = written.vocabulary.cast(pa.string())
+        parted = pc.replace_substring_regex(forms, _PLAIN_WORD, r"\1 \2")
+        plain = Words.as_written(pc.if_else(pc.equal(parted, forms), forms, pc.ascii_lower(parted)))
+        ids = self._remembered(plain.vocabulary.to_numpy(zero_copy_only=False).tolist())
+        return _joined(written, _joined(plain, pa.array(ids, pa.large_binary())))
+
     def _remembered(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self.known.get, words))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = [words[place] for place in places]
-        new_ids = self._in_one_call(new_words)
-        for place, ids in zip(places, new_ids):
-            encoded[place] = ids
-        if len(self.known) < _REMEMBERED_WORDS:
-            self.known.update(pair for pair in zip(new_words, new_ids) if len(pair[0]) <= 32)
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        for places in batched(unknown, _WORDS_PER_CALL):
+            has_room = len(self.known) < _REMEMBERED_WORDS
+            for place, ids in zip(places, self._in_one_call([words[at] for at in places])):
+                encoded[place] = ids
+                if has_room and len(words[place]) <= _REMEMBERED_BYTES:
+                    self.known[words[place]] = ids
         return encoded
 
     def _in_one_call(self, words: list[bytes]) -> list[bytes]:
@@ -119,3 +130,9 @@ class Encoder:
     def _each(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+
+def _joined(words: Words, ids: pa.Array) -> pa.Array:
+    """The packed ids of each text, from those of each word of the vocabulary."""
+    data, offsets = bytes_of(ids.take(words.codes))
+    return binary_column(data, offsets[offsets_of(words.counts)])
