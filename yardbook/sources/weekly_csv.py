@@ -75,7 +75,7 @@ class WeeklyCsv:
         """
         records = _placed(rows).selectExpr(
             *FOLDERS,
-            *(f"string({_quoted(name)}) AS {_quoted(label)}" for name, label in labels.items()),
+            *(f"{_quoted(name)} AS {_quoted(label)}" for name, label in labels.items()),
             *(f"{name} AS _by_{name}" for name in order),
         )
         sort_keys = [f"_by_{name}" for name in order]
