@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.documents import join_findings, map_texts, whole_text
+from yardbook.llm.documents import filter_texts, map_texts, whole_text
 from yardbook.llm.ragged import as_lists, owners, ranges
 from yardbook.llm.suffix_array import SuffixArray
 from yardbook.llm.words import Words, small_batches
@@ -58,11 +58,16 @@ def longest_matches(found: DataFrame) -> DataFrame:
     return per_item.select("item_id", "n_docs", "longest.*")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """The rows of ``docs`` that quote no item, unchanged and with all their columns."""
-    affected = find_contamination(docs, benchmark, **settings).where(F.col("n_hit") > 0)
-    clean = join_findings(docs, materialize_table(affected.select("key")), "left_anti")
-    return clean.select("document.*")
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows in which :func:`find_contamination` finds no quote, with all their columns."""
+    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+        # Storing what is left between the passes keeps one block at a time in a task's memory.
+        docs = materialize_table(docs) if number else docs
+        items = Words.folded(pa.array([text for _, text in block], pa.string()))
+        docs = filter_texts(docs, partial(_quotes_nothing, items, window), SHARD_BYTES)
+    return docs
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
@@ -97,6 +102,11 @@ def _search_shards(
         yield pa.record_batch(findings)
 
 
+def _quotes_nothing(items: Words, window: int, texts: pa.Array) -> np.ndarray:
+    _, matches = _search(SuffixArray(Words.folded(texts)), items, window)
+    return np.bincount(matches[:, 0], minlength=len(texts)) == 0
+
+
 def _search(index: SuffixArray, items: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which positions lie in a quote, and rows of text, item, length, start and item start."""
     item, item_start = owners(items.counts), ranges(0, items.counts)

@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.words import small_batches
+from yardbook.llm.words import SLICE_BYTES, slices, small_batches
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import use_all_cores
 
+_MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 32
+
 LogOdds = Callable[[pa.Array], np.ndarray]
 
 
@@ -35,13 +38,42 @@ def map_texts(docs: DataFrame, function: Callable, columns: str) -> DataFrame:
     return keyed.mapInArrow(function, f"key {keyed.dtypes[0][1]}, {columns}")
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to rows that have their :func:`document_key`.
+def filter_texts(
+    docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], max_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The rows for which ``keep`` is true, given ``max_bytes`` of text at a time. Nothing moves."""
+
+    def kept(texts: pa.Array) -> pa.Array:
+        verdicts = [keep(texts[rows]) for rows in slices(texts, max_bytes)]
+        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+
+    return use_all_cores(docs).where(F.arrow_udf(kept, "boolean").asNondeterministic()("text"))
+
+
+def join_findings(
+    docs: DataFrame, findings: DataFrame, how: str, key: Column | None = None
+) -> DataFrame:
+    """Join documents to a stored table that has their ``key``, by default :func:`document_key`.
 
-    A document's own columns travel in the struct ``document``, where no name can clash.
+    A document's own columns travel in the struct ``document``, where no name can clash. Only the
+    documents that a Bloom filter lets through take part in the join, so most texts are not
+    shuffled. With more findings than a filter of bounded size can tell apart, all take part.
     """
-    packed = docs.select(document_key(), F.struct("*").alias("document"))
-    return join_summary(packed, findings, ["key"], how)
+    rows = docs.select(document_key() if key is None else key, F.struct("*").alias("document"))
+    count = findings.count()
+    if count > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
+        return join_summary(rows, findings, ["key"], how)
+
+    words = min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64("key"), F.lit(words)).alias("word")
+    own_bits = F.expr("shiftleft(1L, hash(key, 1) & 63) | shiftleft(1L, hash(key, 2) & 63)")
+    bloom = findings.groupBy(word).agg(F.bit_or(own_bits).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
+    passes = F.col("bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    maybe, others = (marked.where(test).select(*rows.columns) for test in (passes, ~passes))
+    joined = join_summary(maybe, findings, ["key"], how)
+    keeps_others = how in ("left", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True) if keeps_others else joined
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:

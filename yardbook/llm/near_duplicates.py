@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm import darts
-from yardbook.llm.documents import whole_text
+from yardbook.llm.documents import join_findings, whole_text
 from yardbook.llm.linking import BLOCK_WEIGHT, link_candidates
 from yardbook.llm.ragged import as_lists
 from yardbook.llm.words import Words, small_batches
@@ -61,13 +61,13 @@ def duplicate_classes(docs: DataFrame, settings: NearDedup = NearDedup()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
     """Exactly one row of each of the :func:`duplicate_classes`, with all its columns."""
-    kept = _classes(docs, settings).where("kept").select("key", "repeats")
-    kept = materialize_table(kept)
-    rows = docs.select(_key(), F.struct("*").alias("document"))
-    once = join_summary(rows, kept.where(F.col("repeats") == 1), ["key"], "left_semi")
-    repeated = materialize_table(kept.where(F.col("repeats") > 1))
-    repeated = join_summary(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"])
-    return once.unionByName(repeated).select("document.*")
+    surplus = _classes(docs, settings).where("NOT kept OR repeats > 1").select("key", "kept")
+    surplus = materialize_table(surplus)
+    once = join_findings(docs, surplus, "left_anti", _key())
+    if not (repeated := surplus.where("kept")).isEmpty():
+        copies = join_findings(docs, repeated, "left_semi", _key())
+        once = once.unionByName(copies.dropDuplicates(["key"]))
+    return once.select("document.*")
 
 
 def _key() -> Column:
@@ -80,10 +80,10 @@ def _classes(docs: DataFrame, settings: NearDedup) -> DataFrame:
     nodes = _distinct_texts(keyed, settings)
     members = _candidates(nodes, settings.spare_bands())
     wanted = materialize_table(nodes.join(members, "node", "left_semi").select("key", "node"))
-    texts = join_summary(keyed, wanted, ["key"]).select("node", "text").distinct()
+    texts = join_findings(docs.select("doc_id", "text"), wanted, "inner", _key())
     components = link_candidates(
         members.select("node", "weight", F.explode("buckets").alias("bucket")),
-        materialize_table(texts),
+        materialize_table(texts.select("node", "document.text").distinct()),
         settings.width,
         settings.threshold,
         settings.block_weight,

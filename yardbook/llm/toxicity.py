@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.documents import join_findings, map_texts, probability, score_documents
+from yardbook.llm.documents import filter_texts, map_texts, probability, score_documents
 from yardbook.llm.label_model import LabelModel, fit_label_model
 from yardbook.llm.labelled import SampleBound, fit_on, held_out, training_labels
 from yardbook.llm.terms import count_terms, telling_terms
 from yardbook.llm.voters import ENGLISH_VOTERS, Voter, cast_votes, mine_lexicons
 from yardbook.llm.words import Words, slices, small_batches
 from yardbook.operators.joins import join_summary
-from yardbook.runtime import materialize, materialize_table
+from yardbook.runtime import materialize
 
 SAMPLE = SampleBound(rows=8_000, text_bytes=20 << 20)
 THRESHOLD = 0.5
@@ -64,8 +64,8 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, unchanged and with all their columns."""
-        toxic = self.score(docs).where(F.col("score") >= threshold).select("key")
-        return join_findings(docs, materialize_table(toxic), "left_anti").select("document.*")
+        log_odds = self.classifier.log_odds
+        return filter_texts(docs, lambda texts: probability(log_odds(texts)) < threshold)
 
 
 def fit_toxicity(
