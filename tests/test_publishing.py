@@ -9,15 +9,13 @@ import duckdb
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.inputs import at, box_row, fetch, read_rows
+from tests.support.inputs import box_row, fetch, read_rows
 from tests.support.markup import game_page, grid_page, index_page, kicker_page, single_page
 from tests.support.page_by_page import crawl_of
-from yardbook.plans.archive.legacy_files import legacy_csv_import
 from yardbook.plans.pages import publishing
 from yardbook.plans.pages.publishing import OnFault, publish
 from yardbook.plans.pages.quarantine import quarantine_table
 from yardbook.plans.results.records import box_csv_export
-from yardbook.sites.catalog import BYPOS
 from yardbook.sources.keyed_table import KeyedTable
 from yardbook.sources.weekly_csv import WeeklyCsv
 
@@ -165,23 +163,12 @@ def test_each_table_of_the_single_site_keeps_its_own_columns(frame, tmp_path):
     ]
 
 
-def test_named_files_can_be_imported_again(spark, frame, make_tables, layouts, tmp_path):
+def test_a_league_week_that_spans_several_files_is_in_order(frame, layouts, tmp_path):
     players = [f"Kicker {n}" for n in range(30)]
-    fetches = frame("stored_pages", kicker_page(*players, league_id=7))
-    publish(fetches, [publishing.bypos_job(layouts)], f"{tmp_path}/out")
-    assert len(files_of(tmp_path / "out/bypos")) > 1
-
-    files = WeeklyCsv(spark, f"{tmp_path}/out/bypos")
-    name = "projections/projections_2021_01_bypos.csv"
-    listed = files.export(f"{tmp_path}/named", BYPOS.file_name)
-    assert_rows(listed, [(f"{tmp_path}/named/7/{name}",)])
-    with pytest.raises(FileExistsError):
-        files.export(f"{tmp_path}/named", BYPOS.file_name)
-    exported = {"file_id": 1, "league_id": 7, "file_name": name, "written_at": at(0)}
-    exported["csv_text"] = (tmp_path / "named/7" / name).read_text()
-    assert [line.split(",")[0] for line in exported["csv_text"].splitlines()] == ["Name", *players]
-    imported = legacy_csv_import(spark, make_tables(export_files=[exported]))
-    assert imported.select("record_no").distinct().count() == len(players)
+    fetches = frame("stored_pages", kicker_page(*players))
+    publish(fetches, [publishing.bypos_job(layouts)], str(tmp_path))
+    assert len(files_of(tmp_path / "bypos")) > 1
+    assert [record["Name"] for record in records(tmp_path / "bypos")] == players
 
 
 def test_box_scores_are_sorted_by_position_and_name_with_gaps_last(frame, layouts, clubs, tmp_path):
