@@ -42,6 +42,7 @@ def find_contamination(
 
     A null or empty text has no words, so it neither quotes nor is quoted. A null ``item_id`` reads
     as the empty string. Rows equal in ``doc_id`` and text give one row; other columns are ignored.
+    No documents give no rows, and an empty benchmark gives no hits.
     """
     blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes))
     passes = [map_texts(docs, partial(_search_shards, one, window), _FINDINGS) for one in blocks]

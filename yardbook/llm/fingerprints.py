@@ -29,7 +29,7 @@ def fingerprints(
 
     Equal texts have equal fingerprints. All texts without words, null and empty included, share
     one. A null key is a key like any other, rows equal in keys and text give one row, and other
-    columns are ignored.
+    columns are ignored. No documents give no rows.
     """
     least = F.array(*(F.expr(f"min(_score) FILTER (WHERE _sample = {n})") for n in range(samples)))
     # A score depends only on the word and the step drawn for it, so it stands for both.

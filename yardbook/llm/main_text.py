@@ -50,7 +50,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Null html, or html without an article, gives an empty text. Null urls count as one host. A page
     that is alone in its cohort has nothing constant and is judged by its markup. Every row gives a
-    row, repeated or not, and other columns are ignored.
+    row, repeated or not, and other columns are ignored. No pages give no rows.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
     hosted = pages.select("page_id", "url", whole_text("html"), host)

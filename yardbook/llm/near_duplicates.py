@@ -54,7 +54,8 @@ def duplicate_classes(docs: DataFrame, settings: NearDedup = NearDedup()) -> Dat
     The kept document has the smallest ``doc_id`` of its class, which is the ``class_id``. Equal
     texts are always one class. A text with fewer words than a shingle is one shingle; one without
     words is like only its exact copies, and null is the empty text. Rows equal in ``doc_id`` and
-    text give one row. A null id is the largest, and other columns are ignored.
+    text give one row. A null id is the largest, and other columns are ignored. Texts count in full,
+    and no documents give no rows.
     """
     return _classes(docs, settings).select("key.doc_id", "class_id", "class_size", "kept")
 

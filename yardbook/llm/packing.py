@@ -27,7 +27,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Offsets run from 0 without holes and no sequence exceeds ``capacity``. Which of several equally
     long pieces goes where follows their order in the input; the number of sequences does not. Other
     columns are kept, but for those two names. Repeated rows and null ids are packed like any
-    others, and a length that is null or not between 1 and ``capacity`` is refused.
+    others, and a length that is null or not between 1 and ``capacity`` is refused. No pieces give
+    no rows.
     """
     numbered = materialize_table(
         pieces.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))

@@ -75,7 +75,8 @@ def format_preferences(
     Equal sides give two empty completions, and a side that is absent gives an empty prompt and one
     empty completion. A null text is empty, a null role is masked and a null turn comes first in
     part 0. Repeated rows count once, and turns with the same number go by role and text. Rows
-    without ``conv_id`` belong to no pair. Other columns are ignored.
+    without ``conv_id`` belong to no pair. Other columns are ignored. Texts are never cut, and no
+    turns give no rows.
     """
     sides = [
         _turns(rows, side, template, turns_per_part)

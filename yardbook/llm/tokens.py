@@ -39,8 +39,8 @@ def cut_pieces(
     (the document's ids before it), ``length`` and ``ids`` as little-endian unsigned 32-bit
     integers.
 
-    A null or empty text is just ``end_id``. Every row is a document of its own, even with a null
-    or repeated ``doc_id``. Other columns are ignored.
+    A null or empty text is just ``end_id``. Every row is a document of its own, even with a null or
+    repeated ``doc_id``. Other columns are ignored. No documents give no pieces.
     """
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has seen.
