@@ -43,11 +43,13 @@ def filter_texts(
 ) -> DataFrame:
     """The rows for which ``keep`` is true, given ``max_bytes`` of text at a time. Nothing moves."""
 
-    def kept(texts: pa.Array) -> pa.Array:
-        verdicts = [keep(texts[rows]) for rows in slices(texts, max_bytes)]
-        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["document"].field("text")
+            yield from (batch[rows].filter(keep(texts[rows])) for rows in slices(texts, max_bytes))
 
-    return use_all_cores(docs).where(F.arrow_udf(kept, "boolean").asNondeterministic()("text"))
+    packed = use_all_cores(docs).select(F.struct("*").alias("document"))
+    return packed.mapInArrow(kept, packed.schema).select("document.*")
 
 
 def join_findings(
