@@ -62,7 +62,8 @@ def join_findings(
     shuffled. With more findings than a filter of bounded size can tell apart, all take part.
     """
     rows = docs.select(document_key() if key is None else key, F.struct("*").alias("document"))
-    count = findings.count()
+    # Findings grow with the corpus, so only their filter is ever broadcast.
+    count, findings = findings.count(), findings.hint("merge")
     if count > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
         return join_summary(rows, findings, ["key"], how)
 
