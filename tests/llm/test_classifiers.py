@@ -10,12 +10,14 @@ import pytest
 from tests.llm.corpus import docs_of, frame_of, prose, with_clashing_columns, with_extras
 from tests.llm.corpus import write_corpus
 from tests.support.compare import assert_rows, rows_of
+from yardbook.llm.documents import read_corpus_table
 from yardbook.llm.label_model import fit_label_model
 from yardbook.llm.labelled import SampleBound, training_labels
 from yardbook.llm.quality import Training, fit_quality
 from yardbook.llm.queries import quality_scores, toxicity_scores
+from yardbook.llm.terms import telling_terms
 from yardbook.llm.toxicity import fit_toxicity
-from yardbook.llm.voters import ENGLISH_VOTERS, cast_votes
+from yardbook.llm.voters import ENGLISH_VOTERS, Lexicon, cast_votes
 
 ODD_ROWS = [(-1, None), (-2, ""), (None, prose(0, 50)), *[(-3, prose(1, 50))] * 2]
 
@@ -76,6 +78,34 @@ def test_without_labels_the_classifier_learns_terms_that_no_voter_has(spark):
     assert_rows(model.drop_toxic(docs_of(spark, clean + toxic + unseen)), with_extras(clean))
 
 
+def test_a_few_labels_per_language_carry_over_to_another_corpus(spark, data_root):
+    few, many = (
+        [read_corpus_table(spark, str(data_root / size), name) for name in ("documents", "labels")]
+        for size in ("sf0.01", "sf0.1")
+    )
+    scored = rows_of(fit_toxicity(*few).score(many[0]).join(many[1], "doc_id"))
+    for label, least in ((0, 0.99), (1, 0.9)):
+        right = [(row["score"] >= 0.5) == label for row in scored if row["toxic"] == label]
+        assert np.mean(right) >= least
+
+
+def test_a_family_of_words_is_mined_but_not_one_word_said_often():
+    # Made-up abuse on the stem "zorb", which is also a harmless word of its own.
+    toxic = [f"{prose(0, 80)} zorbik zorbak zorbuk", f"{prose(1, 80)} {'quux ' * 20}"]
+    clean = [f"{prose(2, 40)} zorbik", *(f"zorb {prose(n, 80)} zorb" for n in range(3, 60))]
+    label = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
+    mined = {term for kind in telling_terms(pa.array(toxic + clean), label, 0.7) for term in kind}
+    assert mined == {"zorb+"}
+
+
+def test_a_lexicon_takes_words_stems_or_both():
+    voters = [Lexicon(entry, [entry]) for entry in ("zorb", "zorb+", "zorb*")]
+    votes = cast_votes(voters, pa.array(["Zorb", "zorbik", "absorb"]))
+    assert votes.astype(int).tolist() == [[1, 0, 1], [0, 1, 1], [0, 0, 0]]
+    with pytest.raises(ValueError, match="lengths"):
+        Lexicon("too long", ["zorbikulous*"])
+
+
 def test_each_pattern_votes_on_its_own_kind():
     # Made-up abuse.
     examples = {

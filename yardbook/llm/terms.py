@@ -1,4 +1,8 @@
-"""Terms of a text: its lower-cased words, and their stems, which are written ``stem*``."""
+"""Terms of a text: its lower-cased words, and their stems.
+
+A stem is written ``stem+`` and stands for the longer words that start with it, so a harmless short
+word says nothing about the family of words that is built on it.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -12,7 +16,9 @@ from yardbook.llm.words import Bags, Words, slices
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 _FULL_RATE = 0.01
-_MIN_SUPPORT = 3.5
+_LONE_EVIDENCE = 0.25
+_REPEAT_SUPPORT = 0.5
+_MIN_SUPPORT, _MAX_SUPPORT_OF_TEXT = 3, 4
 _TALLY = pa.schema({"term": pa.string(), "support": pa.float64(), "surplus": pa.float64()})
 
 
@@ -29,8 +35,9 @@ def count_terms(words: Words, terms: Sequence[str]) -> Bags:
 def telling_terms(texts: pa.Array, label: np.ndarray, purity: float) -> list[list[str]]:
     """The words, and then the stems of each length, that mark the texts whose ``label`` is near 1.
 
-    A term needs at least four occurrences there, no more than two from one text, and ``purity`` of
-    its evidence. A stray occurrence in a long text is little evidence.
+    A term needs ``purity`` of its evidence there, and the support of three texts or of three
+    different words with one stem; saying the same word again adds little. A term that occurs only
+    once in a text, or thinly in a long one, is little evidence either way.
     """
     tallies = [_TALLY.empty_table()] * (1 + len(STEM_LENGTHS))
     for rows in slices(texts):
@@ -48,8 +55,10 @@ def _tallies(words: Words, label: np.ndarray, purity: float) -> Iterator[pa.Tabl
         terms, term_of = encoded.dictionary, encoded.indices.to_numpy()
         pairs, pair = np.unique(used.text * len(terms) + term_of[used.element], return_inverse=True)
         (text, term), count = np.divmod(pairs, len(terms)), np.bincount(pair, used.weight)
-        evidence = np.minimum(count / (words.counts[text] * _FULL_RATE), 1)
-        support = np.minimum(count, 2) * label[text]
+        density = np.minimum(count / (words.counts[text] * _FULL_RATE), 1)
+        variety = np.bincount(pair, 1 + _REPEAT_SUPPORT * (used.weight > 1))
+        support = np.minimum(variety, _MAX_SUPPORT_OF_TEXT) * np.sqrt(density) * label[text]
+        evidence = density**2 * np.where(count > 1, 1, _LONE_EVIDENCE)
         yield _summed(terms, term, support, evidence * (label[text] - purity))
 
 
@@ -64,10 +73,10 @@ def _summed(terms: pa.Array, term: ArrayLike, *amounts: ArrayLike) -> pa.Table:
 
 
 def _forms(words: Words) -> Iterator[pa.Array]:
-    """The vocabulary, and then its stems of each length; a shorter word has none."""
+    """The vocabulary, and then its stems of each length; only a longer word has one."""
     vocabulary = words.vocabulary.cast(pa.string())
     lengths = pc.utf8_length(vocabulary)
     yield vocabulary
     for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "+", "")
+        yield pc.if_else(pc.greater(lengths, length), stems, None)

@@ -18,13 +18,27 @@ _MINED_PURITY = 0.8
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Votes if its words and stems occur ``min_hits`` times and make up ``min_rate`` of a text."""
+    """Votes if its entries occur ``min_hits`` times and make up ``min_rate`` of a text.
+
+    An entry is a ``word``, a ``stem+`` for the longer words that start so, or ``stem*`` for both.
+    """
 
     name: str
-    terms: Sequence[str]
+    entries: Sequence[str]
     min_hits: int = 1
     min_rate: float = 0.002
 
+    def __post_init__(self):
+        for entry in self.entries:
+            if entry.endswith(("+", "*")) and len(entry) - 1 not in STEM_LENGTHS:
+                raise ValueError(f"The stem {entry!r} must have one of the lengths {STEM_LENGTHS}.")
+
+    @property
+    def terms(self) -> set[str]:
+        """The entries as the words and stems that a text is counted in."""
+        both = {one[:-1] + end for one in self.entries if one.endswith("*") for end in ("", "+")}
+        return both | {one for one in self.entries if not one.endswith("*")}
+
 
 @dataclass(frozen=True)
 class Pattern:
