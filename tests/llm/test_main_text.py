@@ -133,3 +133,41 @@ def test_tables_and_outlines_inside_an_article_stay_whole():
     texts = main_texts([markup.format(*own, legal=prose("legal", 400)) for own in parts])
     for text, own in zip(texts, parts):
         assert text.split("\n") == [*own[:2], "Name", "In stock", own[2], "yes", *own[3:]]
+
+
+BODIES = {
+    "a lead that always starts alike": ("<p class=lead>The {0}<p>{1}<p>{2}", "The {0}|{1}|{2}"),
+    "sections under recurring headings": (
+        "<section><h2>Aims</h2><p>{0}<p>{1}</section><section><h2>Discussion</h2><p>{2}</section>",
+        "Aims|{0}|{1}|Discussion|{2}",
+    ),
+    "a list under a recurring heading": (
+        "<p>{0}<p>{1}</p><section><h2>Method</h2><ol><li>{2}<li>{3}</ol></section>",
+        "{0}|{1}|Method|{2}|{3}",
+    ),
+    "a section that is all template": (
+        "<p>{0}<p>{1}</p><section><h2>About us</h2><p>We write stories.</section>",
+        "{0}|{1}",
+    ),
+    "a paragraph that is mostly a link": (
+        "<p class=t>{0}<p class=t><a href=x>{1}</a> {3}<p class=t>{2}<p class=u><a href=x>{3}</a>",
+        "{0}|{1} {3}|{2}",
+    ),
+}
+FRAMES = {
+    "marked": "<nav>Home</nav><article>{article}</article><div class=comments>{comments}</div>",
+    "unmarked": "<div class=m>{article}</div><div class=z><h3>5 Comments</h3>{comments}</div>",
+}
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("body", BODIES)
+def test_an_article_stays_whole_beside_longer_unsigned_comments(body, frame):
+    (markup, text), htmls, articles = BODIES[body], [], []
+    for number in range(8):
+        title, *parts = (prose((number, n), size) for n, size in enumerate([4, 30, 30, 30, 3]))
+        comments = "".join(f"<div><p>{prose((number, 'says', n), 80)}</div>" for n in range(5))
+        article = f"<h1>{title}</h1>{markup.format(*parts)}"
+        htmls.append(FRAMES[frame].format(article=article, comments=comments))
+        articles.append("\n".join([title, *text.format(*parts).split("|")]))
+    assert main_texts(htmls) == articles

@@ -5,6 +5,7 @@ vary too, so the article is the slot that holds the most varying prose across th
 what inside it is marked as furniture, consists of links or is a box of the template.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain, takewhile
@@ -34,6 +35,12 @@ _FURNITURE_NAMES = (_COMMENT_NAMES | _HEADER_NAMES).union(
     notice pager pagination popup promo related search share sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+# Whole headings that announce furniture where the markup does not name it.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((readers?'? |user |recent )?(comments?|replies|responses)|leave a (comment|reply)"
+    r"|advertisements?|sponsored( \w+)?|related (articles|links|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _QUALIFIERS = ("has", "no", "with")
 _ARTICLE_TAGS = ("article", "main")
 _FLOW_TAGS = frozenset("blockquote dl figure li ol ul".split())
@@ -118,8 +125,11 @@ class _Layout:
     def _weigh(self, node: Node) -> float:
         """Record the prose of a node and of those below; return what it passes to its parent."""
         prose = sum(map(len, self._varying(node))) * (1.01 - node.linked / max(node.chars, 1))
+        paragraphs = (child for child in node.children if child.tag == "p")
+        prose_styles = {one.names for one in paragraphs if not self._is_furniture(one)}
         for child in node.children:
-            if not self._is_furniture(child):
+            # A paragraph that is styled like the prose around it is prose, however much is a link.
+            if child.tag == "p" and child.names in prose_styles or not self._is_furniture(child):
                 self.parent[child] = node
                 prose += self._weigh(child)
         if self.slot_of[node].is_thread:
@@ -132,7 +142,7 @@ class _Layout:
         if node.tag in ("", "h1"):
             return False
         named = node.names & _FURNITURE_NAMES and node.names.isdisjoint(_QUALIFIERS)
-        if not (named or node.tag in _FURNITURE_TAGS):
+        if not (named or node.tag in _FURNITURE_TAGS or _is_headed_as_furniture(node)):
             return _is_link_list(node)
         # A form or a class such as "sidebar-left" may also wrap the article itself.
         inside = {inner.tag for inner in node.walk()}
@@ -167,18 +177,27 @@ class _Layout:
             yield from ((leaf, leaf.blocks) for leaf in node.walk() if leaf.blocks)
         elif node in self.prose and not (is_beside_core and self._is_widget(node)):
             if node.blocks:
-                yield node, self._varying(node)
+                yield node, self._with_section_heading(node)
             for child in node.children:
                 yield from self._content(child, core)
 
+    def _with_section_heading(self, leaf: Node) -> list[str]:
+        """A leaf's varying blocks, after any recurring heading that opens a section of prose."""
+        varying = self._varying(leaf)
+        if not leaf.titled or varying[:1] == leaf.blocks[:1]:
+            return varying
+        opened = takewhile(lambda node: _first_leaf(node) is leaf, self._ancestry(leaf))
+        opens_section = any(node.tag == "section" and self.prose[node] for node in opened)
+        return leaf.blocks[:1] + varying if opens_section else varying
+
     def _is_widget(self, node: Node) -> bool:
         """Whether a node is a field, a thread, or a box that opens with a label of the template."""
         slot = self.slot_of[node]
         if slot.is_field or slot.is_thread:
             return True
-        if not node.children or node.tag in _ARTICLE_TAGS:
+        if not node.children or node.tag in _ARTICLE_TAGS or node.tag == "section" and node.titled:
             return False
-        first = next(inner for inner in node.walk() if inner.blocks)
+        first = _first_leaf(node)
         return len(first.blocks[0]) <= _LABEL_CHARS and self._varying(first)[:1] != first.blocks[:1]
 
     def _headline(self, leaves: list[Node]) -> list[str]:
@@ -198,6 +217,16 @@ def _emphasis(node: Node) -> float:
     return 1.5 if any(child.tag == "h1" for child in node.children) else 1
 
 
+def _first_leaf(node: Node) -> Node:
+    return next(inner for inner in node.walk() if inner.blocks)
+
+
+def _is_headed_as_furniture(node: Node) -> bool:
+    if not node.titled or node.tag in _ARTICLE_TAGS:
+        return False
+    return bool(_FURNITURE_HEADING.fullmatch(next(node.lines())))
+
+
 def _is_link_list(node: Node) -> bool:
     """Whether a node is mostly links and has no passage of its own beside them."""
     if node.linked <= _LINKED_SHARE * node.chars or node.tag in _ARTICLE_TAGS:

@@ -20,6 +20,7 @@ _CONSTANT_SHARE = 0.5
 _STOCK_SHARE = 0.75
 _STOCK_MIN_VALUES = 4
 _FIELD_MIN_VALUES = 3
+_FIELD_CHARS = 100
 _SIGNATURE_CHARS = 50
 
 
@@ -40,9 +41,12 @@ class Slot:
 
     @cached_property
     def is_field(self) -> bool:
-        """Whether this is one line that always opens with the same word, such as a byline."""
+        """Whether this is one line that always opens with the same word, such as a byline.
+
+        Paragraphs often start alike by chance, so a long line counts only after a label and colon.
+        """
         openings = {value[0].partition(" ")[0] for value in self._values}
-        one_line = all(len(value) == 1 for value in self._values)
+        one_line = all(len(value) == 1 and _may_be_field(value[0]) for value in self._values)
         enough = len(self._values) >= _FIELD_MIN_VALUES
         return self.tag not in ("", "h1") and enough and one_line and len(openings) == 1
 
@@ -145,6 +149,10 @@ def _same_start(slot: Slot, node: Node) -> bool:
     return bool(node.blocks) and next(iter(slot.nodes.values())).blocks[:1] == node.blocks[:1]
 
 
+def _may_be_field(line: str) -> bool:
+    return len(line) <= _FIELD_CHARS or any(word.endswith(":") for word in line.split(" ", 2)[:2])
+
+
 def _is_signed(entry: Node) -> bool:
     """Whether a short line that is no heading, such as a name, comes before more text."""
     first, *more = islice(entry.lines(), 2)
