@@ -34,7 +34,7 @@ def files_of(folder: Path) -> list[tuple[dict, Path]]:
     """The current CSV files in order, each with its league week, found as any reader could."""
     weeks = duckdb.sql(
         f"""SELECT season, playoffs, saved_week, league_id, run
-        FROM read_parquet('{folder}/manifest/*/*.parquet', hive_types = {{'commit': VARCHAR}})
+        FROM read_parquet('{folder}/manifest/**/*.parquet', hive_types = {{'commit': VARCHAR}})
         QUALIFY commit = max(commit) OVER (PARTITION BY season, playoffs, saved_week, league_id)
         ORDER BY ALL"""
     ).to_arrow_table()

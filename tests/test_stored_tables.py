@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.inputs import at, box_row, fetch, forecast, request
 from tests.support.markup import grid_page, kicker_page
+from yardbook import jvm
 from yardbook.plans.crawl.store import PageStore, ingest_files
 from yardbook.plans.forecasts.revisions import WeeklySnapshots
 from yardbook.plans.pages.incremental import Backfill, PageRefresher
 from yardbook.plans.pages.publishing import bypos_job, grid_job
 from yardbook.plans.results.records import BoxScoreStore
 from yardbook.sources import keyed_table
+from yardbook.sources.commits import CommitLog
 from yardbook.sources.keyed_table import KeyedTable
 
 
@@ -42,7 +44,7 @@ def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, tabl
             values(spark, 0, 2, F.when(F.col("id") == 1, F.raise_error("lost")).otherwise(2))
         )
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    unfinished = f"{table.path}/commit={2:09d}_{2:09d}_unfinished"
+    unfinished = f"{table.path}/span=1/shelf=0/commit={2:09d}_{2:09d}_unfinished"
     values(spark, 0, 2, 3).write.options(**unmarked).parquet(unfinished)
     assert_rows(table.read(), [(0, 1), (1, 1)])
     table.replace(values(spark, 1, 2, 4))
@@ -57,7 +59,34 @@ def test_folding_keeps_the_rows_and_bounds_what_is_read(spark, table, monkeypatc
     read_from = {Path(file).parent.name for file in table.read().inputFiles()}
     unused = {Path(folder).name for folder in table.unused_folders()}
     assert len(read_from) == 3
-    assert unused == {folder.name for folder in Path(table.path).iterdir()} - read_from
+    assert unused == {folder.name for folder in Path(table.path).glob("*/*/*")} - read_from
+
+
+@pytest.mark.parametrize(
+    "interrupted, expected",
+    [
+        ([], [(1, 256), (257, 260), (261, 261)]),
+        ([(257, 260)], [(1, 256), *((n, n) for n in range(257, 262))]),
+        ([(1, 256)], [(1, 64), (65, 128), (129, 192), (193, 256), (257, 260), (261, 261)]),
+    ],
+)
+def test_folded_commits_are_never_listed(spark, tmp_path, monkeypatch, interrupted, expected):
+    log = CommitLog(spark, str(tmp_path), fold=4)
+    for span in (1, 4, 16, 64, 256):
+        for last in range(span, 262, span):
+            commit = log.spanning(last - span + 1, last)
+            Path(commit.folder).mkdir(parents=True)
+            if (commit.first, commit.last) not in interrupted:
+                Path(commit.folder, "_SUCCESS").touch()
+    seen, glob = [], jvm.glob
+
+    def watched(*arguments) -> list[str]:
+        seen.extend(paths := glob(*arguments))
+        return paths
+
+    monkeypatch.setattr(jvm, "glob", watched)
+    assert [(commit.first, commit.last) for commit in log.live()] == expected
+    assert sum("commit=" in path for path in seen) == len(expected)
 
 
 def test_an_older_or_failed_fetch_never_replaces_a_page(spark, frame, tmp_path):

@@ -24,23 +24,43 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class CommitLog:
-    """The commits under ``path``."""
+    """The commits under ``path``, in ``span=<changes in each>/shelf=<number>``.
+
+    A shelf has the ``fold`` commits that one commit of the next span takes in.
+    """
 
     spark: SparkSession
     path: str
+    fold: int
 
     def live(self) -> list[Commit]:
-        """The finished commits that no later one has taken in, newest first.
+        """The finished commits that no later one has taken in, oldest first.
 
-        Folded commits are passed over by name, so only a logarithmic number of folders is opened.
+        From the first change on, this follows the widest commit that starts at each number. Folded
+        shelves are never listed, so the cost is logarithmic in the number of changes.
         """
+        spans = [int(folder.rpartition("=")[2]) for folder in self._matching("span=*")]
+        listed: dict[str, list[Commit]] = {}
+
+        def widest_from(first: int) -> Commit | None:
+            for span in sorted((span for span in spans if (first - 1) % span == 0), reverse=True):
+                shelf = self._shelf(first, span)
+                if shelf not in listed:
+                    markers = self._matching(f"{shelf}/commit=*/_SUCCESS")
+                    listed[shelf] = [_named(marker.rpartition("/")[0]) for marker in markers]
+                if found := [commit for commit in listed[shelf] if commit.first == first]:
+                    return found[0]
+            return None
+
         live: list[Commit] = []
-        for commit in sorted(map(_named, self.matching("commit=*")), key=_newest_and_widest):
-            is_needed = not live or commit.last < live[-1].first
-            if is_needed and jvm.glob(self.spark, commit.folder, "_SUCCESS"):
-                live.append(commit)
+        while commit := widest_from(live[-1].last + 1 if live else 1):
+            live.append(commit)
         return live
 
+    def folders(self) -> list[str]:
+        """The folder of every commit, be it live, folded or unfinished."""
+        return self._matching("span=*/shelf=*/commit=*")
+
     def next(self) -> Commit:
         """Where the next change goes."""
         number = max((commit.last for commit in self.live()), default=0) + 1
@@ -48,10 +68,13 @@ class CommitLog:
 
     def spanning(self, first: int, last: int) -> Commit:
         """A new folder for the combined result of several changes, which then replaces them."""
-        return Commit(first, last, f"{self.path}/commit={first:09d}_{last:09d}_{uuid.uuid4().hex}")
+        name = f"commit={first:09d}_{last:09d}_{uuid.uuid4().hex}"
+        return Commit(first, last, f"{self.path}/{self._shelf(first, last - first + 1)}/{name}")
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths below ``path`` that match a glob pattern, sorted."""
+    def _shelf(self, first: int, span: int) -> str:
+        return f"span={span}/shelf={(first - 1) // (span * self.fold)}"
+
+    def _matching(self, pattern: str) -> list[str]:
         return jvm.glob(self.spark, self.path, pattern)
 
 
@@ -60,10 +83,6 @@ def _named(folder: str) -> Commit:
     return Commit(int(first), int(last), folder)
 
 
-def _newest_and_widest(commit: Commit) -> tuple[int, int]:
-    return -commit.last, commit.first
-
-
 def committing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that finishes the commit it writes to, even if the session turns markers off."""
     writer = rows.write.mode("append").partitionBy(*partition_by)

@@ -81,11 +81,11 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Folded and unfinished commits. A retention job may clear them while nothing runs."""
         live = {commit.folder for commit in self._commits.live()}
-        return sorted(set(self._commits.matching("commit=*")) - live)
+        return sorted(set(self._commits.folders()) - live)
 
     @property
     def _commits(self) -> CommitLog:
-        return CommitLog(self.spark, self.path)
+        return CommitLog(self.spark, self.path, FOLD)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(DataType.fromDDL(self.schema))
