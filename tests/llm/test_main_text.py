@@ -9,7 +9,10 @@ import pytest
 from tests.llm.corpus import frame_of, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 from yardbook.llm.main_text import extract_main_text, main_texts
+from yardbook.llm.page_tree import parse_page
 from yardbook.llm.queries import page_texts
+from yardbook.llm.wrapper import Wrapper
+from yardbook.operators.markup import TagCache
 
 SITES = {
     "semantic": """<header><h1>The Site</h1></header><nav>{links}</nav><main><article>
@@ -104,6 +107,30 @@ def test_very_deep_and_very_wide_pages_lose_nothing():
     assert [len(own) for own in lines] == [1500, 3000, 3000]
 
 
+@pytest.mark.parametrize("length", [60, 500])
+def test_a_template_line_is_found_after_any_number_of_styled_paragraphs(length):
+    htmls, articles = [], []
+    for number, size in enumerate([10] * 5 + [length]):
+        title, *blocks = (prose((number, n), 30) for n in range(size + 1))
+        body = "".join(f"<p class=t>{block}</p>" for block in blocks)
+        htmls.append(f"<article><h1>{title}</h1>{body}<div>Share this story</div></article>")
+        articles.append("\n".join([title, *blocks]))
+    assert main_texts(htmls) == articles
+
+
+def test_arrays_and_loops_find_the_same_matching(monkeypatch):
+    trees = [parse_page(page(site, n)[0], TagCache()) for site in SITES for n in range(4)]
+
+    def slots(array_pairs: float) -> list[int]:
+        monkeypatch.setattr("yardbook.llm.wrapper._ARRAY_PAIRS", array_pairs)
+        wrapper, numbers = Wrapper(), {}
+        for tree in trees:
+            wrapper.add(tree, article=tree)
+        return [numbers.setdefault(slot, len(numbers)) for slot in wrapper.slot_of.values()]
+
+    assert slots(1) == slots(float("inf"))
+
+
 def test_a_large_host_is_split_and_every_row_gives_a_row(spark):
     known = [page("nameless", number) for number in range(45)]
     rows = [(n, f"https://Big.example/{n}", markup) for n, (markup, _) in enumerate(known)]

@@ -5,17 +5,19 @@ programs", 1991) with a tree of slots, which grows by whatever finds no match in
 put in one slot then shows whether it is constant or varies.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import islice
+from itertools import islice, pairwise
+
+import numpy as np
 
 from yardbook.llm.page_tree import Node
+from yardbook.llm.ragged import offsets_of, owners
 
-# Long lists of siblings are matched stretch by stretch, which keeps the cost linear in their
-# length.
-_SIBLINGS_AT_ONCE = 48
+# From so many pairs of siblings on, arrays are faster than loops. Both find the same matching.
+_ARRAY_PAIRS = 400
 _CONSTANT_SHARE = 0.5
 _STOCK_SHARE = 0.75
 _STOCK_MIN_VALUES = 4
@@ -116,37 +118,101 @@ class _Matching:
         if slot.tag != node.tag:
             return 0
         if (slot, node) not in self._weights:
-            matched = self.pairs(slot, node)
-            below = sum(self.weight(slot.children[i], node.children[j]) for j, i in matched)
-            agreement = (len(slot.names & node.names) + 0.1) / (len(slot.names | node.names) + 0.1)
-            self._weights[slot, node] = agreement * (1 + _same_start(slot, node) + below)
+            below = 0
+            if node.children:
+                for row in self._rows(slot, node):
+                    below = row[-1]
+            same_start = bool(node.blocks) and _start(slot) == node.blocks[0]
+            self._weights[slot, node] = _agreement(slot, node.names) * (1 + same_start + below)
         return self._weights[slot, node]
 
     def pairs(self, slot: Slot, node: Node) -> Iterator[tuple[int, int]]:
         """The places of the matched children: the node's, then the slot's."""
-        for first in range(0, min(len(slot.children), len(node.children)), _SIBLINGS_AT_ONCE):
-            stretch = slice(first, first + _SIBLINGS_AT_ONCE)
-            slots, nodes = slot.children[stretch], node.children[stretch]
-            best = [[0.0] * (len(nodes) + 1)]
-            for one in slots:
-                above, row = best[-1], [0.0]
-                for j, other in enumerate(nodes):
-                    row.append(max(row[j], above[j + 1], above[j] + self.weight(one, other)))
-                best.append(row)
-            i, j = len(slots), len(nodes)
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    yield first + j, first + i
-
-
-def _same_start(slot: Slot, node: Node) -> bool:
-    """Equal text breaks ties between siblings that look alike."""
-    return bool(node.blocks) and next(iter(slot.nodes.values())).blocks[:1] == node.blocks[:1]
+        gains = [_gains(above, row) for above, row in pairwise(self._rows(slot, node))]
+        i, j = len(slot.children) - 1, len(node.children) - 1
+        while i >= 0 and j >= 0:
+            by_slot, by_node = gains[i]
+            if not by_slot >> j & 1:
+                i -= 1
+            elif not by_node >> j & 1:
+                j -= 1
+            else:
+                yield j, i
+                i, j = i - 1, j - 1
+
+    def _rows(self, slot: Slot, node: Node) -> Iterator[Sequence[float]]:
+        """Row i has at j the best weight of the slot's first i children and the node's first j."""
+        if len(slot.children) * len(node.children) >= _ARRAY_PAIRS:
+            yield from _Forest([node]).rows(slot)
+            return
+        row = [0.0] * (len(node.children) + 1)
+        yield row
+        for one in slot.children:
+            above, row = row, [0.0]
+            for j, other in enumerate(node.children):
+                row.append(max(row[j], above[j + 1], above[j] + self.weight(one, other)))
+            yield row
+
+
+class _Forest:
+    """The weights and rows of :class:`_Matching`, for one slot against many nodes at once."""
+
+    def __init__(self, nodes: list[Node]):
+        self.looks: dict[tuple[str, frozenset[str]], int] = {}
+        self.look = np.array(
+            [self.looks.setdefault((node.tag, node.names), len(self.looks)) for node in nodes]
+        )
+        self.starting_with = defaultdict(list)
+        for place, node in enumerate(nodes):
+            if node.blocks:
+                self.starting_with[node.blocks[0]].append(place)
+        # The nodes' rows lie end to end, each with a leading zero and then a cell per child.
+        widths = np.array([len(node.children) + 1 for node in nodes])
+        self.owner, self.offsets = owners(widths), offsets_of(widths)
+        self.cells = np.delete(np.arange(len(self.owner)), self.offsets[:-1])
+        children = [child for node in nodes for child in node.children]
+        self.below = _Forest(children) if children else None
+
+    def weights(self, slot: Slot) -> np.ndarray:
+        agreement = [_agreement(slot, names) if tag == slot.tag else 0 for tag, names in self.looks]
+        own = np.ones(len(self.look))
+        own[self.starting_with.get(_start(slot), [])] = 2
+        if slot.children and self.below and any(agreement):
+            own += deque(self.rows(slot), maxlen=1)[0][self.offsets[1:] - 1]
+        return np.array(agreement)[self.look] * own
+
+    def rows(self, slot: Slot) -> Iterator[np.ndarray]:
+        row = np.zeros(len(self.owner))
+        yield row
+        for one in slot.children:
+            # Complex numbers compare by their real part first, so each node's maximum starts anew.
+            ranked = self.owner.astype(complex)
+            matched = row[self.cells - 1] + self.below.weights(one)
+            ranked.imag[self.cells] = np.maximum(row[self.cells], matched)
+            row = np.maximum.accumulate(ranked).imag
+            yield row
+
+
+def _gains(above: Sequence[float], row: Sequence[float]) -> tuple[int, int]:
+    """As bits, where a row beats the one above and where it beats its own cell before."""
+    if isinstance(row, np.ndarray):
+        bits = np.packbits([row[1:] > above[1:], row[1:] > row[:-1]], axis=1, bitorder="little")
+        return tuple(int.from_bytes(own.tobytes(), "little") for own in bits)
+    by_slot = by_node = 0
+    for j, best in enumerate(row[1:]):
+        by_slot |= (best > above[j + 1]) << j
+        by_node |= (best > row[j]) << j
+    return by_slot, by_node
+
+
+def _agreement(slot: Slot, names: frozenset[str]) -> float:
+    return (len(slot.names & names) + 0.1) / (len(slot.names | names) + 0.1)
+
+
+def _start(slot: Slot) -> str | None:
+    """The first block put in a slot. Equal text breaks ties between siblings that look alike."""
+    blocks = next(iter(slot.nodes.values())).blocks
+    return blocks[0] if blocks else None
 
 
 def _may_be_field(line: str) -> bool:
