@@ -142,6 +142,26 @@ def test_a_large_host_is_split_and_every_row_gives_a_row(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_template_is_decided_by_all_pages_of_a_host(spark):
+    known, passage = [], prose("passage", 30)
+
+    def add(host: str, number: int, more: str = "", kept: tuple[str, ...] = ()) -> None:
+        title, body = prose((number, "title"), 4), prose((number, "body"), 40)
+        markup = f"<article><h1>{title}</h1><p>{body}</p>{more}</article>"
+        known.append((host, markup, "\n".join([title, body, *kept])))
+
+    for n in range(200):
+        add("stock", n, "<p>Subscribe for more stories.</p>" * (n % 5 > 0))
+        add("passage", n, *((f"<p>{passage}</p>", (passage,)) if n % 20 < 13 else ()))
+        rare = f"<div class=ad>{prose((n, 'advert'), 9)}</div>" * (n % 25 == 0)
+        add("rotating", n, f"{rare}<div>{prose(('notice', n % 50), 8)}</div>")
+        add("copies", n % 50, f"<footer>visit {n}</footer>")
+    known += [(site, *page(site, n)) for site in SITES for n in range(40)]
+    rows = [(n, f"//{host}/{n}", markup) for n, (host, markup, _) in enumerate(known)]
+    expected = [(*row[:2], article) for row, (*_, article) in zip(rows, known)]
+    assert_rows(extract_main_text(frame_of(spark, "pages", rows), cohort_pages=10), expected)
+
+
 def test_the_sample_pages_give_the_text_of_their_article_element(spark, corpus_dir):
     expected = []
     for row in pq.read_table(f"{corpus_dir}/pages.parquet").to_pylist():

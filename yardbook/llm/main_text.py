@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm.documents import whole_text
+from yardbook.llm.host_template import REPORT_SCHEMA, HostSlot, cohort_report, host_slots
+from yardbook.llm.host_template import judge_slots
 from yardbook.llm.page_tree import Node, parse_page
-from yardbook.llm.wrapper import Wrapper
+from yardbook.llm.wrapper import Slot, Wrapper
 from yardbook.operators.joins import join_summary
 from yardbook.operators.markup import TagCache
 from yardbook.runtime import materialize_table
 
 COHORT_PAGES = 40
+_COHORT = ("host", "cohort")
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # Tags, and words in a class, id or role, that by web convention mark what surrounds an article.
@@ -51,50 +54,69 @@ _LABEL_CHARS = 80
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each page's article, a line per block.
 
-    A host's pages are dealt by hash into cohorts of about ``cohort_pages``, and each cohort induces
-    its wrapper from all of its pages. So a host of any size is spread over the cluster, and every
-    page is parsed once.
+    A host's pages are dealt by hash into cohorts of about ``cohort_pages``, which are aligned
+    one by one, so a host of any size is spread over the cluster. What belongs to the template is
+    decided from all pages of the host. A host of several cohorts is therefore parsed twice: once
+    to count, and once to read the articles.
 
     Null html, or html without an article, gives an empty text. Null urls count as one host. A page
-    that is alone in its cohort has nothing constant and is judged by its markup. Every row gives a
+    that is alone on its host has nothing constant and is judged by its markup. Every row gives a
     row, repeated or not, and other columns are ignored. No pages give no rows.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
     hosted = pages.select("page_id", "url", whole_text("html"), host)
     large = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     large = materialize_table(large.where(F.col("cohorts") > 1))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts").alias("cohort")
-    dealt = join_summary(hosted, large, ["host"], "left").select("*", cohort)
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    dealt = join_summary(hosted, large, ["host"], "left").withColumn("cohort", cohort)
+    split = dealt.where(F.col("cohorts") > 1).select("host", "cohort", "html")
+    judged = judge_slots(split.groupBy(*_COHORT).applyInArrow(_report_cohort, REPORT_SCHEMA))
+    cohorts = dealt.groupBy(*_COHORT).cogroup(materialize_table(judged).groupBy(*_COHORT))
     result = hosted.select("page_id", "url", F.col("url").alias("text")).schema
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, result)
+    return cohorts.applyInArrow(_extract_cohort, result)
 
 
-def main_texts(htmls: list[str]) -> list[str]:
-    """Induce a wrapper from some pages of one site, and read each page's article with it."""
-    tags, wrapper = TagCache(), Wrapper()
-    trees = {html: parse_page(html, tags) for html in sorted(set(htmls))}
-    for tree in trees.values():
-        wrapper.add(tree, article=_unaided_text(tree))
+def main_texts(htmls: list[str], judged: pa.Table | None = None) -> list[str]:
+    """Induce a wrapper from some pages of one site, and read each page's article with it.
 
-    layouts = {html: _Layout(tree, wrapper) for html, tree in trees.items()}
+    If the site has more pages than these, ``judged`` tells what all of them say about each slot.
+    """
+    wrapper, trees, _ = _align(htmls)
+    slot_of = host_slots(wrapper, judged) if judged else wrapper.slot_of
+    layouts = {html: _Layout(tree, slot_of) for html, tree in trees.items()}
     prose = defaultdict(list)
     for layout in layouts.values():
         for node, amount in layout.prose.items():
-            prose[wrapper.slot_of[node]].append(amount)
+            prose[slot_of[node]].append(amount)
     usual = {slot: fmean(amounts) for slot, amounts in prose.items()}
-    return [layouts[html].article(lambda node: usual[wrapper.slot_of[node]]) for html in htmls]
+    return [layouts[html].article(lambda node: usual[slot_of[node]]) for html in htmls]
+
+
+def _align(htmls: list[str]) -> tuple[Wrapper, dict[str, Node], dict[Node, str]]:
+    """The wrapper, each page's tree and each tree's article. The order of pages changes nothing."""
+    tags, wrapper = TagCache(), Wrapper()
+    trees = {html: parse_page(html, tags) for html in sorted(set(htmls))}
+    articles = {tree: _unaided_text(tree) for tree in trees.values()}
+    for tree, article in articles.items():
+        wrapper.add(tree, article)
+    return wrapper, trees, articles
 
 
 def _unaided_text(page: Node) -> str:
     """A first guess at the article, from the page alone, by which copies are recognised."""
     wrapper = Wrapper()
     wrapper.add(page, article=None)
-    layout = _Layout(page, wrapper)
+    layout = _Layout(page, wrapper.slot_of)
     return layout.article(layout.prose.get)
 
 
-def _extract_cohort(pages: pa.Table) -> pa.Table:
-    texts = pa.array(main_texts(pages["html"].to_pylist()), pa.string())
+def _report_cohort(key: tuple[pa.Scalar, ...], pages: pa.Table) -> pa.Table:
+    wrapper, _, articles = _align(pages["html"].to_pylist())
+    return cohort_report(*(part.as_py() for part in key), wrapper, articles)
+
+
+def _extract_cohort(pages: pa.Table, judged: pa.Table) -> pa.Table:
+    texts = pa.array(main_texts(pages["html"].to_pylist(), judged), pa.string())
     return pages.select(["page_id", "url"]).append_column("text", texts)
 
 
@@ -105,8 +127,8 @@ class _Layout:
     paragraphs together.
     """
 
-    def __init__(self, page: Node, wrapper: Wrapper):
-        self.page, self.slot_of = page, wrapper.slot_of
+    def __init__(self, page: Node, slot_of: dict[Node, Slot | HostSlot]):
+        self.page, self.slot_of = page, slot_of
         self.prose: dict[Node, float] = {}
         self.parent: dict[Node, Node] = {}
         self._weigh(page)

@@ -18,10 +18,10 @@ from yardbook.llm.ragged import offsets_of, owners
 
 # From so many pairs of siblings on, arrays are faster than loops. Both find the same matching.
 _ARRAY_PAIRS = 400
-_CONSTANT_SHARE = 0.5
-_STOCK_SHARE = 0.75
-_STOCK_MIN_VALUES = 4
-_FIELD_MIN_VALUES = 3
+CONSTANT_SHARE = 0.5
+STOCK_SHARE = 0.75
+STOCK_MIN_VALUES = 4
+FIELD_MIN_VALUES = 3
 _FIELD_CHARS = 100
 _SIGNATURE_CHARS = 50
 
@@ -35,6 +35,12 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
     nodes: dict[object, Node] = field(default_factory=dict)
 
+    def walk(self) -> Iterator["Slot"]:
+        """This slot and all below it, in page order."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
     def varying_blocks(self, node: Node) -> list[str]:
         """A leaf's text without what belongs to the template. Ask only once all pages are in."""
         if tuple(node.blocks) in self._constants:
@@ -43,21 +49,17 @@ class Slot:
 
     @cached_property
     def is_field(self) -> bool:
-        """Whether this is one line that always opens with the same word, such as a byline.
-
-        Paragraphs often start alike by chance, so a long line counts only after a label and colon.
-        """
-        openings = {value[0].partition(" ")[0] for value in self._values}
-        one_line = all(len(value) == 1 and _may_be_field(value[0]) for value in self._values)
-        enough = len(self._values) >= _FIELD_MIN_VALUES
-        return self.tag not in ("", "h1") and enough and one_line and len(openings) == 1
+        """Whether this is one line that always opens with the same word, such as a byline."""
+        openings = {field_opening(node) for node in self.nodes.values() if node.blocks}
+        enough = len(self._values) >= FIELD_MIN_VALUES
+        return enough and len(openings) == 1 and None not in openings
 
     @cached_property
     def is_thread(self) -> bool:
         """Whether this holds nothing but signed entries, several on some page, as comments do."""
-        entries = [node.children[node.titled :] for node in self.nodes.values()]
+        entries = [entries_of(node) for node in self.nodes.values()]
         several = any(len(own) > 1 for own in entries)
-        return several and all(_is_signed(entry) for own in entries for entry in own)
+        return several and all(is_signed(entry) for own in entries for entry in own)
 
     @cached_property
     def _values(self) -> Counter:
@@ -67,13 +69,13 @@ class Slot:
     def _constants(self) -> set[tuple[str, ...]]:
         """The values that recur, if most articles have such a one; a notice may have variants."""
         recurring = {value: count for value, count in self._values.items() if count > 1}
-        is_constant = sum(recurring.values()) > _CONSTANT_SHARE * self._values.total()
+        is_constant = sum(recurring.values()) > CONSTANT_SHARE * self._values.total()
         return set(recurring) if is_constant else set()
 
     @cached_property
     def _stock_blocks(self) -> set[str]:
         """Paragraphs that the template adds to nearly every value of a varying slot."""
-        enough = max(_STOCK_MIN_VALUES, _STOCK_SHARE * len(self._values))
+        enough = max(STOCK_MIN_VALUES, STOCK_SHARE * len(self._values))
         holders = Counter(block for value in self._values for block in set(value))
         return {block for block, count in holders.items() if count >= enough}
 
@@ -215,11 +217,26 @@ def _start(slot: Slot) -> str | None:
     return blocks[0] if blocks else None
 
 
+def field_opening(leaf: Node) -> str | None:
+    """The first word of a leaf that may be a field.
+
+    Paragraphs often start alike by chance, so a long line counts only after a label and colon.
+    """
+    if leaf.tag in ("", "h1") or len(leaf.blocks) > 1 or not _may_be_field(leaf.blocks[0]):
+        return None
+    return leaf.blocks[0].partition(" ")[0]
+
+
+def entries_of(node: Node) -> list[Node]:
+    """A node's children after its heading."""
+    return node.children[node.titled :]
+
+
 def _may_be_field(line: str) -> bool:
     return len(line) <= _FIELD_CHARS or any(word.endswith(":") for word in line.split(" ", 2)[:2])
 
 
-def _is_signed(entry: Node) -> bool:
+def is_signed(entry: Node) -> bool:
     """Whether a short line that is no heading, such as a name, comes before more text."""
     first, *more = islice(entry.lines(), 2)
     is_outline = entry.titled or any(child.tag in ("ol", "ul") for child in entry.children[:2])
