@@ -1,10 +1,13 @@
 """WARC records, their files, and the archive that stores each payload once."""
 
+import base64
 import gzip
+import hashlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_matches_sql, frame_of, with_clashing_columns, write_corpus
 from tests.support.compare import assert_rows
@@ -30,6 +33,16 @@ def test_copies_and_awkward_payloads_agree_with_sql(spark, tmp_path):
     assert_matches_sql(archived_pages, spark, write_corpus(tmp_path, pages=pages))
 
 
+def test_pages_are_described_from_their_rebuilt_records(spark, tmp_path, monkeypatch):
+    # A made-up fault in rebuilding, which must show in the description.
+    faulty = F.concat("header", F.lit(b"other\r\n\r\n"))
+    read = Archive.read
+    monkeypatch.setattr(Archive, "read", lambda self: read(self).withColumn("record", faulty))
+    described = archived_pages(spark, write_corpus(tmp_path, pages=[(1, "u", "page")]))
+    digest = base64.b32encode(hashlib.sha1(b"other").digest()).decode()
+    assert_rows(described, [(1, 5, digest, "response", None)])
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert archived_pages(spark, write_corpus(tmp_path)).collect() == []
 

@@ -52,14 +52,29 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages by content, and describe each record as it is read back."""
+    """Archive all pages by content, rebuild every record, and describe it from its own bytes.
+
+    A revisit holds no payload, so it is described by the stored one that it refers to.
+    """
     archive = Archive(spark, new_folder(spark, "archive"))
     archive.write_pages(read_corpus_table(spark, data_dir, "pages"))
-    return archive.read().select(
-        warc.header_field("Page-ID").cast("long").alias("page_id"),
+    record, header_bytes = F.col("record"), F.length("header")
+    held_bytes = F.length(record) - header_bytes - len(warc.RECORD_END)
+    records = archive.read().select(
+        record.substr(F.lit(1), header_bytes).alias("header"),
+        record.substr(header_bytes + 1, held_bytes).alias("payload"),
         "payload_bytes",
         "payload_digest",
-        warc.header_field("WARC-Type").alias("record_type"),
+    )
+    record_type = warc.header_field("WARC-Type")
+    revisits = record_type == "revisit"
+    size = F.when(revisits, F.col("payload_bytes")).otherwise(F.length("payload"))
+    digest = F.when(revisits, F.col("payload_digest")).otherwise(warc.sha1_base32("payload"))
+    return records.select(
+        warc.header_field("Page-ID").cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        record_type.alias("record_type"),
         warc.header_field("Refers-To-Page-ID").cast("long").alias("refers_to"),
     )
 
