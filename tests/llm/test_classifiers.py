@@ -78,6 +78,19 @@ def test_without_labels_the_classifier_learns_terms_that_no_voter_has(spark):
     assert_rows(model.drop_toxic(docs_of(spark, clean + toxic + unseen)), with_extras(clean))
 
 
+def test_a_short_abusive_passage_is_found_anywhere_in_a_very_long_text(spark):
+    # Made-up abuse.
+    insults = "idiot scum moron loser trash vermin jerk cretin filth freak".split()
+    clean = [(n, f"{prose(n, 60)} {insults[n % 10] * (n < 10)}") for n in range(300)]
+    toxic = [(n, f"{prose(n, 60)} {' '.join(insults[n % 2 :: 2])}") for n in range(300, 340)]
+    model = fit_toxicity(docs_of(spark, clean + toxic), frame_of(spark, "labels", []))
+    words = prose("long", 20_000).split()
+    texts = [" ".join(words[:at] + insults + words[at:]) for at in (0, 9_995, 20_000)]
+    texts = pa.array([*texts, " ".join(words), " ".join(words + insults[:1])])
+    assert cast_votes(model.voters, texts).any(axis=1).tolist() == [True] * 3 + [False] * 2
+    assert (model.classifier.log_odds(texts) > 0).tolist() == [True] * 3 + [False] * 2
+
+
 def test_a_few_labels_per_language_carry_over_to_another_corpus(spark, data_root):
     few, many = (
         [read_corpus_table(spark, str(data_root / size), name) for name in ("documents", "labels")]

@@ -19,7 +19,7 @@ from yardbook.llm.documents import filter_texts, map_texts, probability, score_d
 from yardbook.llm.label_model import LabelModel, fit_label_model
 from yardbook.llm.labelled import SampleBound, fit_on, held_out, training_labels
 from yardbook.llm.terms import count_terms, telling_terms
-from yardbook.llm.voters import ENGLISH_VOTERS, Voter, cast_votes, mine_lexicons
+from yardbook.llm.voters import ENGLISH_VOTERS, PASSAGE_WORDS, Voter, cast_votes, mine_lexicons
 from yardbook.llm.words import Words, slices, small_batches
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize
@@ -35,15 +35,18 @@ _STEPS = 400
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regression on the square root of each term's share of a text's words."""
+    """Logistic regression on the square root of each term's share of a text's words.
+
+    A text scores as the worst of its whole and its passages, so length does not dilute abuse.
+    """
 
     terms: list[str]
     weights: np.ndarray
     bias: float
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
-        text, term, value = _features(texts, self.terms)
-        return self.bias + np.bincount(text, value * self.weights[term], len(texts))
+        text, stretch, term, value = _features(texts, self.terms)
+        return self.bias + _worst(text, np.bincount(stretch, value * self.weights[term], len(text)))
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ def _regress(prior: float, texts: pa.Array, label: np.ndarray) -> tuple[list, np
     Each weight is drawn towards one that all terms share, which is how a rare term gets its due.
     """
     terms = [term for kind in telling_terms(texts, label, _FEATURE_PURITY) for term in kind]
-    text, term, value = _features(texts, terms)
+    text, stretch, term, value = _features(texts, terms)
     toxic_share = (label.sum() + prior) / (len(label) + 1)
     pull_up, pull_down = label * prior / toxic_share, (1 - label) * (1 - prior) / (1 - toxic_share)
 
@@ -116,9 +119,13 @@ def _regress(prior: float, texts: pa.Array, label: np.ndarray) -> tuple[list, np
     own, shared, bias = fitted[:-2], fitted[-2:-1], fitted[-1:]
     mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(_STEPS):
-        score = probability(bias + np.bincount(text, value * (own + shared)[term], len(label)))
+        sums = np.bincount(stretch, value * (own + shared)[term], len(text))
+        worst = _worst(text, sums)
+        score = probability(bias + worst)
         error = pull_down * score - pull_up * (1 - score)
-        by_term = np.bincount(term, value * error[text], len(terms))
+        is_worst = sums == worst[text]
+        blame = is_worst * (error / np.bincount(text, is_worst))[text]
+        by_term = np.bincount(term, value * blame[stretch], len(terms))
         gradient = np.append(by_term + _RIDGE * own, [by_term.sum(), error.sum()])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         fitted -= (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-3)
@@ -126,16 +133,25 @@ def _regress(prior: float, texts: pa.Array, label: np.ndarray) -> tuple[list, np
 
 
 def _features(texts: pa.Array, terms: Sequence[str]) -> list[np.ndarray]:
-    """A sparse matrix, as the text, the term and the value of each entry."""
-    parts = [np.empty((3, 0), int)]
+    """The text of each stretch, which is a whole text or a passage, and then a sparse matrix.
+
+    The matrix comes as the stretch, the term and the value of each entry.
+    """
+    parts, first = [np.empty((4, 0), int)], 0
     for rows in slices(texts):
-        words = Words.folded(texts[rows])
+        words, text = Words.folded(texts[rows]).with_passages(PASSAGE_WORDS)
         found = count_terms(words, terms)
         share = found.weight / (words.counts[found.text] + _LENGTH_OFFSET)
-        parts.append((found.text + rows.start, found.element, np.sqrt(share)))
+        parts.append((text + rows.start, found.text + first, found.element, np.sqrt(share)))
+        first += len(text)
     return [np.concatenate(column) for column in zip(*parts)]
 
 
+def _worst(text: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For each text, the highest of its stretches' sums."""
+    return np.maximum.reduceat(sums, np.flatnonzero(np.diff(text, prepend=-1)))
+
+
 def _vote(voters: list[Voter], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         ballot = cast_votes(voters, batch["text"]) @ (1 << np.arange(len(voters)))

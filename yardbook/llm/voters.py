@@ -13,6 +13,8 @@ from yardbook.llm.labelled import fit_on
 from yardbook.llm.terms import STEM_LENGTHS, count_terms, telling_terms
 from yardbook.llm.words import Words
 
+PASSAGE_WORDS = 200
+_PASSAGE_HITS = 5
 _MINED_PURITY = 0.8
 
 
@@ -20,6 +22,7 @@ _MINED_PURITY = 0.8
 class Lexicon:
     """Votes if its entries occur ``min_hits`` times and make up ``min_rate`` of a text.
 
+    One passage that is dense with them is enough, however long the text around it.
     An entry is a ``word``, a ``stem+`` for the longer words that start so, or ``stem*`` for both.
     """
 
@@ -80,7 +83,9 @@ def mine_lexicons(sample: DataFrame) -> list[Lexicon]:
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     """A row per text with a column per voter, true where it votes. A null text gets no votes."""
-    words = Words.folded(texts)
+    words, text = Words.folded(texts).with_passages(PASSAGE_WORDS)
+    # A long text has many passages, so a stray word or two in one of them must not do.
+    floor = np.where(np.diff(text, prepend=-1), 0, _PASSAGE_HITS)
     listed = sorted({term for one in voters if isinstance(one, Lexicon) for term in one.terms})
     found, place = count_terms(words, listed), {term: n for n, term in enumerate(listed)}
 
@@ -90,6 +95,7 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
             return matches.fill_null(False).to_numpy(zero_copy_only=False)
         own = np.isin(found.element, [place[term] for term in voter.terms])
         hits = np.bincount(found.text[own], found.weight[own], found.size)
-        return hits >= np.maximum(voter.min_hits, voter.min_rate * words.counts)
+        enough = np.maximum(floor, np.maximum(voter.min_hits, voter.min_rate * words.counts))
+        return np.bincount(text[hits >= enough], minlength=len(texts)) > 0
 
     return np.array([votes_of(voter) for voter in voters], bool).reshape(-1, len(texts)).T

@@ -86,6 +86,19 @@ class Words:
         """Add up, over the words of each text, a value given for each word of the vocabulary."""
         return np.bincount(owners(self.counts), values[self.codes], len(self.counts))
 
+    def with_passages(self, width: int) -> tuple["Words", np.ndarray]:
+        """Each text followed by its passages, and for each of these the number of its text.
+
+        Passages have ``width`` words, overlap by at least half, and cover every longer text.
+        """
+        step = width // 2
+        stretches = 1 + np.where(self.counts > width, (self.counts - width - 1) // step + 2, 0)
+        text, number = owners(stretches), ranges(0, stretches)
+        whole = self.counts[text]
+        counts = np.where(number, width, whole)
+        starts = np.clip((number - 1) * step, 0, whole - counts) + offsets_of(self.counts)[text]
+        return Words(self.vocabulary, self.codes[ranges(starts, counts)], counts), text
+
     def shingles(self, width: int) -> "Bags":
         """Each text's runs of ``width`` words. A text with fewer, but not none, is one run."""
         padded = np.zeros(len(self.codes) + width * (len(self.counts) + 1), np.uint64)
