@@ -68,13 +68,19 @@ def in_order(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Ord
         return OrderedGroups(rows.withColumn("place", place), keys, None)
     large = materialize(large)
     in_small, in_large = (join_summary(rows, large, keys, how) for how in ("anti", "semi"))
-    ranges = max(large_rows // (10 * limit), rows.sparkSession.sparkContext.defaultParallelism)
-    numbered = _number_by_ranges(in_large, keys, order, ranges)
+    numbered = _number_by_ranges(in_large, keys, order, large_rows)
     rows = in_small.withColumn("place", place).unionByName(numbered)
     return OrderedGroups(rows, keys, block_rows=max(limit // 10, 1))
 
 
-def _number_by_ranges(rows: DataFrame, keys: list[str], order: list, ranges: int) -> DataFrame:
+def number_rows(rows: DataFrame, order: list[Column | str], about: int) -> DataFrame:
+    """Add ``place``, counting all rows from 1. ``about`` is roughly how many there are."""
+    return _number_by_ranges(rows, [], order, about)
+
+
+def _number_by_ranges(rows: DataFrame, keys: list[str], order: list, about: int) -> DataFrame:
+    spark = rows.sparkSession
+    ranges = max(about // (10 * max_group_rows(spark)), spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(ranges, *keys, *order).sortWithinPartitions(*keys, *order)
     # Range bounds come from a sample, so both uses below must see the same stored run.
     ordered = materialize(
