@@ -7,12 +7,14 @@ from yardbook.llm import warc
 from yardbook.llm.archive import Archive
 from yardbook.llm.decontamination import find_contamination
 from yardbook.llm.documents import read_corpus_table, whole_text
+from yardbook.llm.importance import draw, fit_importance
 from yardbook.llm.labelled import held_out
 from yardbook.llm.line_dedup import dedup_lines
 from yardbook.llm.main_text import extract_main_text
 from yardbook.llm.near_duplicates import duplicate_classes
 from yardbook.llm.packing import pack
 from yardbook.llm.quality import fit_quality
+from yardbook.llm.sentence_pieces import encode_texts
 from yardbook.llm.tokens import cut_pieces
 from yardbook.llm.toxicity import THRESHOLD, fit_toxicity
 from yardbook.runtime import new_folder
@@ -100,6 +102,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the tenth drawn."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    drawn = draw(fit_importance(docs, benchmark).weigh(docs))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    return encode_texts(read_corpus_table(spark, data_dir, "documents"), decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(), "score", predicted)
