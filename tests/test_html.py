@@ -13,14 +13,26 @@ from tests.support.inputs import other_pages
 from tests.support.random_html import random_page
 from tests.support.shapes import columns_of
 from yardbook.functions import readings
+from yardbook.functions.spans import MAX_COLUMNS, spell_out
+from yardbook.operators.html import Reading
 from yardbook.operators.markup import Page, TagCache
-from yardbook.plans.pages import extraction
+from yardbook.plans.pages import extraction, long_spans
+from yardbook.plans.pages.long_spans import tables_of
 
 
 def texts_of(html: str, tag: str) -> list[str]:
     page = Page(html, TagCache())
     found = [element for element in page.elements if element.tag.name == tag]
-    return [text for element in found for text in element.run or [page.text(element)]]
+    return ["".join(page.texts[start:end]) for element in found for start, end in element.apart()]
+
+
+def tables_in(frame, *html: str):
+    pages = frame("other_pages", *other_pages(*html))
+    return tables_of(extraction.parse_tables(pages, Reading.RAW | Reading.FILLED))
+
+
+def spelled(rows):
+    return F.transform(rows, lambda row: spell_out(row, F.lit(MAX_COLUMNS)))
 
 
 @pytest.mark.parametrize(
@@ -83,14 +95,14 @@ def test_the_two_readings_of_one_table(frame):
         <tr><td rowspan=9> Al<br>Able <td>N/A<td>5<span style="display: none">0</span></tr>
         <tr style="display:none"><td>x<td>y</tr>
         <tr><td>1.5</table>"""
-    table = F.col("table")
-    filled = readings.filled_reading(table)
-    read = extraction.tables_of(frame("other_pages", *other_pages(html))).select(
-        readings.raw_labels(table).alias("raw_labels"),
-        F.transform(readings.body_rows(table), readings.expand_colspan).alias("raw_rows"),
-        filled["labels"].alias("labels"),
-        filled["rows"].alias("rows"),
-        readings.column_types(filled["labels"], filled["rows"]).alias("types"),
+    table, width = F.col("table"), F.lit(3)
+    rows = readings.filled_rows(table, width)
+    read = tables_in(frame, html).select(
+        readings.raw_header(table, width)["labels"].alias("raw_labels"),
+        spelled(F.transform(readings.body_rows(table), readings.raw_row)).alias("raw_rows"),
+        readings.filled_header(table, width)["labels"].alias("labels"),
+        spelled(rows).alias("rows"),
+        readings.column_types(rows, width).alias("types"),
     )
     assert rows_of(read) == [
         {
@@ -138,17 +150,79 @@ def test_an_overlong_entity_spoils_only_itself():
 def test_spans_of_any_size_are_honoured(frame):
     spans = [999_999, 1_000_000, "9" * 5000]
     tall = [f"<table><tr><td rowspan={span}>a<td>b<tr><td>c</table>" for span in spans]
-    rows = readings.filled_reading(F.col("table"))["rows"]
-    read = extraction.tables_of(frame("other_pages", *other_pages(*tall))).select(rows)
+    read = tables_in(frame, *tall).select(spelled(readings.filled_rows(F.col("table"), F.lit(9))))
     assert_rows(read, [([["a", "b"], ["a", "c"]],)] * 3)
 
     wide = "<table><thead><tr><th colspan=1000000>Yds<th>TD</thead></table>"
-    last_labels = F.slice(readings.raw_labels(F.col("table")), -3, 3)
-    read = extraction.tables_of(frame("other_pages", *other_pages(wide))).select(last_labels)
+    labels = readings.raw_header(F.col("table"), F.lit(MAX_COLUMNS))["labels"]
+    read = tables_in(frame, wide).select(F.slice(labels, -3, 3))
     assert_rows(read, [(["Yds999999", "Yds1000000", "TD"],)])
 
 
-def test_a_span_that_no_job_expands_costs_nothing(frame):
-    html = f"<table><tr><td colspan={10**30} rowspan=2>a<td>b<tr><td>c</table>"
-    tables = extraction.tables_of(frame("other_pages", *other_pages(html)))
-    assert_rows(tables.select("table.text"), [("abc",)])
+def test_a_header_has_its_whole_width_but_only_the_labels_asked_for(frame):
+    html = "<table><thead><tr><th colspan=9999999999>a<th>b</thead></table>"
+    readers = readings.raw_header, readings.filled_header
+    headers = tables_in(frame, html).select(
+        F.inline(F.array(*(read(F.col("table"), F.lit(2)) for read in readers)))
+    )
+    assert_rows(headers, [(10**10, ["a", "a2"]), (10**10, ["a", "a.1"])])
+
+
+@pytest.mark.parametrize("filler", ["", "<br>", "<i style='display:none'>x</i>"])
+def test_a_parsed_page_grows_in_step_with_its_nesting(frame, filler):
+    def parsed_bytes(depth: int) -> int:
+        html = "".join(f"<table><tr><td>level {level}{filler}" for level in range(depth))
+        pages = frame("other_pages", *other_pages(html))
+        parsed = extraction.parse_tables(pages, Reading.RAW | Reading.FILLED)
+        return parsed.select("page").toArrow().nbytes
+
+    assert parsed_bytes(1600) < 4.1 * parsed_bytes(400) < 1_500_000
+
+
+@pytest.mark.parametrize("job", [extraction.extract_tables, extraction.typed_table])
+def test_each_of_400_nested_tables_has_the_text_within_it(spark, make_tables, job):
+    html = "".join(f"<table><tr><td>{level}," for level in range(400))
+    cells = job(spark, make_tables(other_pages=other_pages(html))).select("table_no", "cell_text")
+    texts = ["".join(f"{inner}," for inner in range(level, 400)) for level in range(400)]
+    assert_rows(cells, enumerate(texts, 1))
+
+
+@pytest.mark.parametrize(
+    "job, places",
+    [
+        (extraction.typed_table, long_spans.filled_places),
+        (extraction.extract_tables, long_spans.raw_places),
+    ],
+)
+def test_fanning_blocks_out_gives_the_same_places(frame, make_tables, job, places):
+    dice = random.Random(8)
+    named_alike = "<table><tr><th>Unnamed: 1<th><th colspan=2>a<tr><td>1</table>"
+    pages = other_pages("<table><tr></table>", named_alike, *(random_page(dice) for _ in range(200)))
+    parsed = extraction.parse_tables(frame("other_pages", *pages), Reading.RAW | Reading.FILLED)
+    expected = getattr(expected_tables, job.__name__)(make_tables(other_pages=pages))
+    assert_rows(places(parsed), expected, columns_of(job))
+
+
+def test_a_table_far_larger_than_its_markup_is_spread_over_tasks(frame, set_conf):
+    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"})
+    html = "<table><tr><th colspan=4000>n<tr><td colspan=3999 rowspan=99>1<td>x" + "<tr>" * 99
+    places = extraction.typed_places(frame("other_pages", *other_pages(html)))
+    summary = places.withColumn("task", F.spark_partition_id()).agg(
+        F.count("*"),
+        F.sum("cell_number"),
+        F.count_if(F.col("column_type") == "string"),
+        F.max_by("label", "col_no"),
+        F.size(F.collect_set("task")) > 1,
+    )
+    assert_rows(summary, [(400_000, 3999.0 * 99, 100, "n.3999", True)])
+
+
+@pytest.mark.parametrize("job", extraction.JOBS)
+def test_a_table_too_wide_to_number_stops_no_job(spark, make_tables, job):
+    sound = "<table id=standings><tr><th>a<tr><td><a>1</a></table>"
+    sound += "<table><thead><tr><th>_Player</thead><tr><td><a>Al</a></table>"
+    endless = f"<table><thead><tr><th colspan={10**30}>a</thead><td colspan=9999999999>b</table>"
+    result = rows_of(job(spark, make_tables(other_pages=other_pages(sound, endless))))
+    alone = rows_of(job(spark, make_tables(other_pages=other_pages(sound))))
+    assert alone and all(row in result for row in alone)
+    assert all(row.get("col_no") is None for row in result if row not in alone)

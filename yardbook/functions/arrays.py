@@ -29,11 +29,6 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def first_where(items: Column, test: Callable[[Column], Column]) -> Column:
-    """The first item that passes ``test``, or null."""
-    return F.get(F.filter(items, test), 0)
-
-
 def skip(items: Column, count: Column | int) -> Column:
     """All items after the first ``count``."""
     return F.slice(items, count + 1, F.array_size(items))

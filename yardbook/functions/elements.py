@@ -1,11 +1,38 @@
-"""Questions about the elements, rows and cells that ``operators.html`` extracts."""
+"""Questions about the elements, rows and cells that ``operators.html`` extracts.
+
+Text and the elements within a cell are looked up in the column ``page``, so ask for them before
+unnesting a page into rows.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import first_where
+
+def found_elements() -> Column:
+    """The elements that the selectors found on the page."""
+    return F.col("page.elements")
+
+
+def text_of(part: Column) -> Column:
+    """All text within an element, untrimmed."""
+    return F.array_join(_pieces(part), "")
+
+
+def first_text(parts: Column) -> Column:
+    """The text of the first of some elements, or null."""
+    return F.get(F.transform(F.slice(parts, 1, 1), text_of), 0)
+
+
+def texts_of(run: Column) -> Column:
+    """The untrimmed text of each cell of a run or block."""
+    pieces = _pieces(run)
+    return F.when(run["cells"] > 1, pieces).otherwise(F.array(F.array_join(pieces, "")))
+
+
+def _pieces(part: Column) -> Column:
+    return F.slice("page.texts", part["first"], part["pieces"])
 
 
 def matching(elements: Column, selector: Column | str) -> Column:
@@ -35,30 +62,28 @@ def has_class(element: Column, name: str) -> Column:
 
 def children(cell: Column, tag: str) -> Column:
     """The elements with this tag inside a cell, at any depth."""
-    return F.filter(cell["children"], lambda child: child["tag"] == tag)
+    within = F.slice("page.children", cell["first_child"], cell["child_count"])
+    return F.filter(within, lambda child: child["tag"] == tag)
 
 
 def child_text(cell: Column, tag: str, css_class: str | None = None) -> Column:
     """The text of the first element in a cell that has this tag and class, or null."""
     found = children(cell, tag)
-    if css_class is None:
-        return F.get(found, 0)["text"]
-    return first_where(found, lambda child: has_class(child, css_class))["text"]
+    return first_text(F.filter(found, lambda one: has_class(one, css_class)) if css_class else found)
 
 
-def cells(row: Column) -> Column:
-    """A row's cells one by one, each with its run's markup and its own ``text``."""
+def per_cell(row: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe`` each cell of a row from its markup and its untrimmed text. Spans are ignored."""
 
-    def unpack(run: Column) -> Column:
-        shared = [run[field].alias(field) for field in ("tag", "attrs", "colspan", "children")]
-        return F.transform(run["texts"], lambda text: F.struct(*shared, text.alias("text")))
+    def cells(run: Column) -> Column:
+        return F.transform(texts_of(run), lambda text: describe(run, text))
 
-    return F.flatten(F.transform(row["runs"], unpack))
+    return F.flatten(F.transform(row["runs"], cells))
 
 
 def cell_texts(row: Column, test: Callable[[Column], Column]) -> Column:
     """The untrimmed text of those cells of a row whose tag and attributes pass ``test``."""
-    return F.flatten(F.filter(row["runs"], test)["texts"])
+    return F.flatten(F.transform(F.filter(row["runs"], test), texts_of))
 
 
 def first_cell(row: Column) -> Column:

@@ -11,25 +11,25 @@ LabelTest = Callable[[Column, Column], Column]
 
 
 def flatten_levels(levels: Column) -> Column:
-    """Join header levels top-down with ``_``; null if the levels differ in width."""
+    """Join header levels of one width top-down with ``_``. No levels give no labels."""
 
     def join(above: Column, below: Column) -> Column:
-        return F.zip_with(above, below, lambda upper, lower: F.concat(upper, F.lit("_"), lower))
+        return F.zip_with(above, below, lambda upper, lower: F.concat_ws("_", upper, lower))
 
-    def labels(bound: Column) -> Column:
-        widths = F.size(F.array_distinct(F.transform(bound, F.size)))
-        joined = F.aggregate(skip(bound, 1), F.get(bound, 0).cast("array<string>"), join)
-        return F.when(widths == 0, F.array()).when(widths == 1, joined)
+    return F.aggregate(levels, F.array().cast("array<string>"), join)
 
-    return bind(levels, labels)
+
+def numbered_label(label: Column, earlier: Column, dotted: bool) -> Column:
+    """A label that has ``earlier`` equal ones to its left."""
+    suffix = [F.lit("."), earlier] if dotted else [earlier + 1]
+    return F.when(earlier > 0, F.concat(label, *suffix)).otherwise(label)
 
 
 def number_repeats(labels: Column, dotted: bool = False) -> Column:
     """Tell repeated labels apart, as ``a, a2, a3`` or, if ``dotted``, as ``a, a.1, a.2``."""
 
     def numbered(entry: Column, earlier: Column) -> Column:
-        suffix = [F.lit("."), earlier] if dotted else [earlier + 1]
-        label = F.when(earlier > 0, F.concat(entry["label"], *suffix)).otherwise(entry["label"])
+        label = numbered_label(entry["label"], earlier, dotted)
         return F.struct(entry["place"].alias("place"), label.alias("label"))
 
     def renumber(by_label: Column) -> Column:

@@ -3,101 +3,165 @@
 The *raw* reading keeps what the markup says: text is untrimmed, hidden content stays, a cell
 repeats across its column span, and row spans and the footer are ignored. The *filled* reading
 keeps what a visitor sees: a rectangle of clean values with both kinds of span filled in.
+
+Both give run-length rows, and a *header*: a struct of the exact ``width`` and of the ``labels`` of
+the first ``reach`` columns. So the caller decides how far a span is ever expanded.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import bind, index_of, skip
+from yardbook.functions import spans
+from yardbook.functions.arrays import bind
+from yardbook.functions.elements import texts_of
 from yardbook.functions.headers import flatten_levels, number_repeats
 from yardbook.functions.text import clean_text, missing_to_null, type_name, type_width
 
 
-def _in_group(rows: Column, group: str) -> Column:
-    return F.filter(rows, lambda row: row["group"] == group)
+def header(width: Column, labels: Column) -> Column:
+    """A header of ``width`` columns, of which ``labels`` names the leading ones."""
+    return F.struct(width.cast("long").alias("width"), labels.alias("labels"))
+
+
+def _in_group(table: Column, group: str) -> Column:
+    return F.filter(table["rows"], lambda row: row["group"] == group)
 
 
 def body_rows(table: Column) -> Column:
     """The rows outside ``thead`` and ``tfoot``."""
-    return _in_group(table["rows"], "tbody")
+    return _in_group(table, "tbody")
 
 
-def expand_colspan(row: Column) -> Column:
-    """The untrimmed text of a row's cells, repeated for each column that a cell spans."""
+def raw_row(row: Column) -> Column:
+    """The untrimmed text of a row's cells, each across the columns that it spans."""
+    return F.transform(row["runs"], lambda run: spans.stretch(run.column, run.width, texts_of(run)))
 
-    def spanned(run: Column) -> Column:
-        repeated = F.transform(run["texts"], lambda text: F.array_repeat(text, run["colspan"]))
-        return F.when(run["colspan"] == 1, run["texts"]).otherwise(F.flatten(repeated))
 
-    return F.flatten(F.transform(row["runs"], spanned))
+def header_levels(table: Column) -> Column:
+    """The :func:`raw_row` of each ``thead`` row."""
+    return F.transform(_in_group(table, "thead"), raw_row)
 
 
-def header_levels(table: Column) -> Column:
-    """The text of each ``thead`` row, by column."""
-    return F.transform(_in_group(table["rows"], "thead"), expand_colspan)
+def header_width(levels: Column) -> Column:
+    """How wide all levels are; 0 without any, and null if they differ, which makes them ragged."""
+    widths = F.array_distinct(F.transform(levels, spans.width_of))
+    return bind(widths, lambda own: F.when(F.array_size(own) <= 1, F.zeroifnull(F.get(own, 0))))
+
+
+def joined_levels(levels: Column, reach: Column) -> Column:
+    """The leading labels of levels that are equally wide, before repeats are numbered."""
+    return flatten_levels(F.transform(levels, lambda level: spans.spell_out(level, reach)))
+
 
+def raw_header(table: Column, reach: Column) -> Column:
+    """With labels such as ``_Player, Passing_Yds, Passing_Yds2``; both fields are null if ragged."""
 
-def raw_labels(table: Column) -> Column:
-    """Labels such as ``_Player, Passing_Yds, Passing_Yds2``; null for a ragged header."""
-    return number_repeats(flatten_levels(header_levels(table)))
+    def labelled(levels: Column) -> Column:
+        labels = number_repeats(joined_levels(levels, reach))
+        return bind(header_width(levels), lambda width: header(width, F.when(width >= 0, labels)))
 
+    return bind(header_levels(table), labelled)
 
-def filled_reading(table: Column) -> Column:
-    """A struct of ``labels`` and ``rows``, each row an array with one value or null per label.
 
-    The header is ``thead`` or else the leading rows of ``th`` cells. Footer rows come last.
+def label_starts(levels: Column) -> Column:
+    """The ``column`` and unnumbered ``label`` wherever a cell of some level begins, left to right.
+
+    The first column of every label is among them, however far apart they lie.
     """
-    shown = F.filter(table["rows"], lambda row: row["filled"].isNotNull())
-    return bind(bind(F.transform(shown, _widened), _split_header), _pad_and_label)
-
-
-def _widened(row: Column) -> Column:
-    repeated = F.zip_with(row["filled"], row["widths"], lambda text, n: F.array_repeat(text, n))
-    filled = F.when(row["widths"].isNull(), row["filled"]).otherwise(F.flatten(repeated))
-    kept = (row[name].alias(name) for name in ("group", "all_th"))
-    return F.struct(*kept, filled.alias("filled"))
-
-
-def _split_header(rows: Column) -> Column:
-    head, body, foot = (_in_group(rows, group) for group in ("thead", "tbody", "tfoot"))
-    headings = index_of(F.array_append(body["all_th"], False), F.lit(False))
-    level_count = F.when(F.size(head) > 0, F.size(head)).otherwise(headings)
-    width = F.coalesce(F.array_max(F.transform(rows["filled"], F.size)), F.lit(0))
-    return F.struct(
-        F.concat(head, body, foot)["filled"].alias("rows"),
-        level_count.alias("level_count"),
-        F.transform(F.array_repeat(F.lit(0), width), lambda _, index: index).alias("columns"),
-    )
 
+    def labelled(column: Column) -> Column:
+        texts = F.transform(levels, lambda level: spans.text_at(level, column))
+        return F.struct(column.alias("column"), F.array_join(texts, "_").alias("label"))
+
+    columns = F.array_distinct(F.flatten(F.transform(levels, spans.cell_columns)))
+    return F.transform(F.sort_array(columns), labelled)
+
+
+def level_label(text: Column, column: Column, level_no: Column, level_count: Column) -> Column:
+    """What one level adds to a label of the filled reading, from its clean text."""
+    suffix = F.when(level_count > 1, F.concat(F.lit("_level_"), level_no)).otherwise("")
+    return F.when(text != "", text).otherwise(F.concat(F.lit("Unnamed: "), column, suffix))
 
-def _pad_and_label(grid: Column) -> Column:
-    level_count, columns = grid["level_count"], grid["columns"]
 
-    def cleaned(row: Column) -> Column:
-        return F.zip_with(row, columns, lambda text, _: clean_text(text))
+def filled_header(table: Column, reach: Column) -> Column:
+    """The header is ``thead`` or else the leading rows of ``th`` cells."""
+    filled = table["filled"]
+    level_count = filled["level_count"]
 
     def level(row: Column, level_no: Column) -> Column:
-        suffix = F.when(level_count > 1, F.concat(F.lit("_level_"), level_no)).otherwise("")
-        return F.transform(
-            cleaned(row),
-            lambda text, index: F.when(text != "", text).otherwise(
-                F.concat(F.lit("Unnamed: "), index, suffix)
-            ),
-        )
-
-    levels = F.transform(F.slice(grid["rows"], 1, level_count), level)
+        texts = spans.spell_out(row, reach)
+        return F.transform(texts, lambda text, at: level_label(text, at, level_no, level_count))
+
+    levels = F.transform(_shown_rows(filled, F.lit(0), level_count, reach, clean_text), level)
     labels = F.when(level_count > 0, number_repeats(flatten_levels(levels), dotted=True))
-    labels = labels.otherwise(columns.cast("array<string>"))
-    data_rows = skip(grid["rows"], level_count)
-    values = F.transform(data_rows, lambda row: F.transform(cleaned(row), missing_to_null))
-    return F.struct(labels.alias("labels"), values.alias("rows"))
+    numbers = _count_up(F.least(filled["width"], reach)).cast("array<string>")
+    return header(filled["width"], labels.when(level_count == 0, numbers))
 
 
-def column_types(labels: Column, rows: Column) -> Column:
-    """``long``, ``double`` or ``string`` for each column of a filled reading."""
+def filled_value(text: Column) -> Column:
+    """The clean text of a cell, or null if it stands for a missing value."""
+    return bind(clean_text(text), missing_to_null)
+
+
+def filled_rows(table: Column, reach: Column) -> Column:
+    """The data rows, footer last, all padded to the table's width or at least to ``reach``."""
+    filled = table["filled"]
+    return _shown_rows(filled, filled["level_count"], filled["height"], reach, filled_value)
 
-    def widen(widths: Column, row: Column) -> Column:
-        return F.zip_with(widths, row, lambda width, value: F.greatest(width, type_width(value)))
 
-    start = F.array_repeat(F.lit(0), F.size(labels)).cast("array<int>")
-    return F.transform(F.aggregate(rows, start, widen), type_name)
+def _shown_rows(
+    filled: Column, top: Column, bottom: Column, reach: Column, value: Callable[[Column], Column]
+) -> Column:
+    """Cut the blocks into one stretch for each row that they cover, and gather those by row."""
+
+    def is_within(block: Column) -> Column:
+        return (block.row < bottom) & (block.row + block.height > top) & (block.column < reach)
+
+    def sliced(block: Column) -> Column:
+        rows = F.sequence(F.greatest(block.row, top), F.least(block.row + block.height, bottom) - 1)
+        own = spans.stretch(block.column, block.width, F.transform(texts_of(block), value))
+        return F.transform(rows, lambda row: F.struct(row.alias("row"), own.alias("stretch")))
+
+    def by_row(stretches: Column) -> Column:
+        def cut(starts: Column) -> Column:
+            def row(number: Column) -> Column:
+                start, stop = (F.coalesce(F.get(starts, n), count) for n in (number, number + 1))
+                return F.slice(stretches, start + 1, stop - start)
+
+            return F.transform(_count_up(bottom - top), row)
+
+        count = F.size(stretches)
+        opening = F.transform(stretches["column"], lambda column, at: F.when(column == 0, at))
+        return bind(F.array_compact(opening), cut)
+
+    pieces = F.flatten(F.transform(F.filter(filled["blocks"], is_within), sliced))
+    return bind(F.sort_array(pieces)["stretch"], by_row)
+
+
+def _count_up(count: Column) -> Column:
+    return F.transform(F.array_repeat(F.lit(0), count.cast("int")), lambda _, index: index)
+
+
+def fold_columns(
+    rows: Column, width: Column, merge: Callable[[Column, Column], Column]
+) -> Column:
+    """One number per column: from 0, ``merge`` it with the column's value in each row in turn.
+
+    Only one row is spelled out at a time.
+    """
+    zeros = F.array_repeat(F.lit(0), width.cast("int")).cast("array<int>")
+    return F.aggregate(
+        rows, zeros, lambda so_far, row: F.zip_with(so_far, spans.spell_out(row, width), merge)
+    )
+
+
+def type_widths(rows: Column, width: Column) -> Column:
+    """The widest ``type_width`` in each column."""
+    return fold_columns(rows, width, lambda widest, value: F.greatest(widest, type_width(value)))
+
+
+def column_types(rows: Column, width: Column) -> Column:
+    """``long``, ``double`` or ``string`` for each column of a filled reading."""
+    return F.transform(type_widths(rows, width), type_name)

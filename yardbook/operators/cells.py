@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import evaluate_once
 from yardbook.functions.readings import column_types
+from yardbook.functions.spans import spell_out
 from yardbook.functions.text import to_double
 
 
@@ -16,10 +17,12 @@ def unnest(rows: DataFrame, array: str, number: str, item: str) -> DataFrame:
 
 
 def typed_rows(tables: DataFrame, *keep: str) -> DataFrame:
-    """Unnest tables of ``labels`` and ``rows`` to ``row_no`` and ``cells``, adding ``types``."""
-    types = evaluate_once(column_types(F.col("labels"), F.col("rows")))
+    """Unnest tables of ``labels`` and run-length ``rows`` to ``row_no``, ``cells`` and ``types``."""
+    width = F.size("labels")
+    types = evaluate_once(column_types(F.col("rows"), width))
     typed = tables.select(*keep, "labels", "rows", types.alias("types"))
-    return unnest(typed, "rows", "row_no", "cells")
+    rows = unnest(typed, "rows", "row_no", "cells")
+    return rows.withColumn("cells", spell_out(F.col("cells"), width))
 
 
 def typed_cells(rows: DataFrame, *keep: str) -> DataFrame:

@@ -11,7 +11,7 @@ def count_off(rows: DataFrame, count: Column, name: str) -> DataFrame:
 
     A count that is null or below 1 gives no rows. A row with a small count stays in its task. A
     large count fans out in steps, between which Spark sizes the tasks by the rows there are by
-    then.
+    then. ``rows`` is read twice, so materialize it if it is costly.
     """
 
     def fan_out(firsts: DataFrame, span: Column | int, step: int) -> DataFrame:

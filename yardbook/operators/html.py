@@ -1,68 +1,92 @@
-"""Extract elements and tables from a column of HTML, parsing each page once."""
+"""Extract elements and tables from a column of HTML, parsing each page once.
+
+A parsed page holds its text once, in pieces, and likewise the elements within its cells. Whatever
+has text only points there, and spans stay counts. So the size of a parsed page follows its markup,
+however deeply its tables nest and however far its cells span.
+"""
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from enum import IntFlag
 from functools import cache
-from math import inf
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from yardbook.functions.arrays import constant
 from yardbook.operators.markup import Element, Page, Tag, TagCache
-
-# A run is one or more adjacent cells that differ only in their text.
-ELEMENTS_TYPE = """array<struct<
-    element_no: int, nested_count: int, selectors: array<string>,
-    text: string, attrs: map<string, string>, has_thead: boolean,
-    rows: array<struct<
-        group: string, attrs: map<string, string>, all_th: boolean,
-        filled: array<string>, widths: array<int>,
-        runs: array<struct<
-            tag: string, attrs: map<string, string>, colspan: int, texts: array<string>,
-            children: array<struct<tag: string, attrs: map<string, string>, text: string>>
-        >>
-    >>
->>"""
+from yardbook.operators.table_layout import ROW_GROUPS, lay_out
+
+# ``pieces`` of the page's texts from the ``first`` on, counting from 1. They are joined for one
+# cell or element; several adjacent ``cells`` that differ only in their text have one each.
+_TEXT = "first: int, pieces: int"
+_MARKUP = "tag: string, attrs: map<string, string>"
+PAGE_TYPE = f"""struct<
+    elements: array<struct<
+        element_no: int, nested_count: int, selectors: array<string>, {_MARKUP}, {_TEXT},
+        has_thead: boolean,
+        rows: array<struct<group: string, attrs: map<string, string>, runs: array<struct<
+            {_MARKUP}, first_child: int, child_count: int,
+            column: bigint, width: bigint, cells: int, {_TEXT}
+        >>>>,
+        filled: struct<width: bigint, height: int, level_count: int, blocks: array<struct<
+            row: int, column: bigint, height: int, width: bigint, cells: int, {_TEXT}
+        >>>
+    >>,
+    children: array<struct<{_MARKUP}, {_TEXT}>>,
+    texts: array<string>
+>"""
 
 _PAGES_PER_CHUNK = 32
-# No array has this many items, so a job that expands such a span fails just as for a wider one.
-_TOO_WIDE = 2**31 - 1
 _STEP = re.compile(r"(?:[^\s\[]|\[[^\]]*\])+")
 _CONDITION = re.compile(r"""([#.])([\w-]+)|\[([\w-]+)(=?)["']?(.*?)["']?\]""")
 
 
-def find_elements(html: Column, selectors: Column | list[str], with_rows: bool = True) -> Column:
-    """The elements that any of an array of CSS ``selectors`` finds, in document order.
+class Reading(IntFlag):
+    """What is wanted of a table beyond its text: its ``rows`` as written, or ``filled`` as shown."""
+
+    TEXT = 0
+    RAW = 1
+    FILLED = 2
+
+
+def wanted(selectors: dict[str, Reading]) -> Column:
+    """Selectors as a value, for choosing them page by page."""
+    return constant(selectors, "map<string, int>")
+
+
+def parse_pages(pages: DataFrame, selectors: Column | dict[str, Reading]) -> DataFrame:
+    """Add the column ``page`` with the elements of ``html`` that any CSS selector finds, in order.
 
     A selector is a chain of descendants, each a tag with any of ``#id``, ``.class``, ``[name]``
     and ``[name=value]``. An element lists the selectors that found it, and how many of the
-    following elements lie within it. If ``with_rows``, a table also lists its own rows: as written
-    in ``runs``, and as shown in ``filled``, which is null for a hidden row. Spans stay counts: if a
-    row has any, ``widths`` tells how many columns each text fills. Null html has nothing.
+    following elements lie within it. Null html has no elements. ``functions.elements`` and
+    ``functions.readings`` read the result.
     """
-    data_type = DataType.fromDDL(ELEMENTS_TYPE)
+    data_type = DataType.fromDDL(PAGE_TYPE)
     arrow_type = to_arrow_type(data_type)
 
-    def extract(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    def extract(texts: pa.Array, readings: pa.Array) -> pa.Array:
         tags, compiled, chunks = TagCache(), cache(_Selector), [pa.array([], arrow_type)]
         for at in range(0, len(texts), _PAGES_PER_CHUNK):
-            pages = zip(
-                *(column.slice(at, _PAGES_PER_CHUNK).to_pylist() for column in (texts, wanted))
-            )
+            chunk = (column.slice(at, _PAGES_PER_CHUNK).to_pylist() for column in (texts, readings))
             found = [
-                _find(Page(text, tags), map(compiled, css), with_rows) if text and css else []
-                for text, css in pages
+                _Extract(Page(text, tags)).of({compiled(css): reading for css, reading in asked})
+                if text and asked
+                else ([], [], [])
+                for text, asked in zip(*chunk)
             ]
             chunks.append(pa.array(found, arrow_type))
         return pa.concat_arrays(chunks)
 
     # Declared nondeterministic only so that the optimizer never copies the call into a filter.
-    return F.arrow_udf(extract, data_type).asNondeterministic()(html, F.lit(selectors))
+    parse = F.arrow_udf(extract, data_type).asNondeterministic()
+    selectors = selectors if isinstance(selectors, Column) else wanted(selectors)
+    return pages.withColumn("page", parse("html", selectors))
 
 
 class _Selector:
@@ -103,87 +127,61 @@ def _meets(tag: Tag, sign: str, word: str, name: str, equals: str, value: str) -
     return tag.attrs.get(name.lower()) == value if equals else name.lower() in tag.attrs
 
 
-def _find(page: Page, selectors: Iterable[_Selector], with_rows: bool) -> list[tuple]:
-    found: dict[int, list[str]] = {}
-    for selector in selectors:
-        for element in selector.select(page):
-            found.setdefault(element.number, []).append(selector.text)
-    elements = [page.elements[number] for number in sorted(found)]
-    hits = [(element, text) for element in elements for text in element.run or [page.text(element)]]
-    numbers = [element.number for element, _ in hits]
-    described = []
-    for place, (element, text) in enumerate(hits, 1):
-        nested_count = bisect_left(numbers, element.stop) - bisect_right(numbers, element.number)
-        groups = page.children(element, "thead", "tbody", "tfoot")
-        has_thead = any(group.tag.name == "thead" for group in groups)
-        rows = [row for group in groups for row in _rows(page, group)] if with_rows else None
-        own = (found[element.number], text, element.tag.attrs)
-        described.append((place, nested_count, *own, has_thead, rows))
-    return described
-
-
-def _rows(page: Page, group: Element) -> Iterator[tuple]:
-    spans: list[_Span] = []
-    for row in page.children(group, "tr"):
-        runs, shown, filled, widths, all_th, spanning = [], [], [], None, True, bool(spans)
-        for cell in page.children(row, "th", "td"):
-            tag, inner = cell.tag, []
-            texts = visible = cell.run or [page.text(cell)]
-            for child in () if cell.run else page.descendants(cell):
-                inner.append((child.tag.name, child.tag.attrs, page.text(child)))
-                if visible is texts and (child.tag.hidden or child.tag.name == "br"):
-                    visible = [page.shown_text(cell)]
-            runs.append((tag.name, tag.attrs, min(tag.colspan, _TOO_WIDE), texts, inner))
-            if not tag.hidden:
-                shown.append((tag, visible))
-                filled += visible
-                all_th &= tag.name == "th"
-                spanning |= tag.colspan * tag.rowspan > 1
-        if group.tag.hidden or row.tag.hidden:
-            filled = None
-        elif spanning:
-            placed, spans = _place(shown, spans)
-            filled, widths = _texts_and_widths(placed)
-        yield group.tag.name, row.tag.attrs, all_th and bool(shown), filled, widths, runs
-
-
-class _Span(NamedTuple):
-    """A text that fills the columns from ``start`` up to ``stop``, for ``rows`` more rows."""
-
-    start: int
-    stop: int
-    text: str
-    rows: int
-
-
-def _place(shown: list[tuple[Tag, list[str]]], above: list[_Span]) -> tuple[list, list]:
-    """Place a row's cells around the spans from ``above``; returns this row's and the next's."""
-    lasting = [span._replace(rows=span.rows - 1) for span in above if span.rows > 1]
-    here, below, column = above.copy(), lasting.copy(), 0
-    for tag, text in ((tag, text) for tag, texts in shown for text in texts):
-        start, _ = next(_free(above, column, inf))
-        column = start + tag.colspan
-        here += (_Span(*free, text, 1) for free in _free(above, start, column))
-        if tag.rowspan > 1:
-            below += (_Span(*free, text, tag.rowspan - 1) for free in _free(lasting, start, column))
-    return sorted(here), sorted(below)
-
-
-def _free(spans: list[_Span], start: int, stop: float) -> Iterator[tuple[int, float]]:
-    """The stretches from ``start`` up to ``stop`` that none of some sorted spans covers."""
-    place = bisect_right(spans, start, key=lambda span: span.stop)
-    while start < stop:
-        taken_from, taken_to = spans[place][:2] if place < len(spans) else (stop, stop)
-        if start < taken_from:
-            yield start, min(taken_from, stop)
-        start, place = taken_to, place + 1
-
-
-def _texts_and_widths(placed: list[_Span]) -> tuple[list, list[int]]:
-    stretches, column = [], 0
-    for span in placed:
-        if column < span.start:
-            stretches.append((None, span.start - column))
-        stretches.append((span.text, span.stop - span.start))
-        column = span.stop
-    return [text for text, _ in stretches], [min(width, _TOO_WIDE) for _, width in stretches]
+class _Extract:
+    """Describes a page as a value of ``PAGE_TYPE``."""
+
+    def __init__(self, page: Page):
+        self._page, self._children = page, []
+        self._first_child: dict[int, int] = {}
+
+    def of(self, readings: dict[_Selector, int]) -> tuple[list, list, list]:
+        page, found, described = self._page, {}, []
+        for selector in readings:
+            for element in selector.select(page):
+                found.setdefault(element.number, []).append(selector)
+        hits = [(number, text) for number in sorted(found) for text in page.elements[number].apart()]
+        numbers = [number for number, _ in hits]
+        for place, (number, (start, end)) in enumerate(hits, 1):
+            element, asked = page.elements[number], [Reading(readings[s]) for s in found[number]]
+            groups = page.children(element, *ROW_GROUPS)
+            described.append(
+                (
+                    place,
+                    bisect_left(numbers, element.stop) - bisect_right(numbers, number),
+                    [selector.text for selector in found[number]],
+                    *(element.tag.name, element.tag.attrs, start + 1, end - start),
+                    any(group.tag.name == "thead" for group in groups),
+                    self._rows(groups) if any(Reading.RAW in one for one in asked) else None,
+                    lay_out(page, groups) if any(Reading.FILLED in one for one in asked) else None,
+                )
+            )
+        return described, self._children, page.texts if described else []
+
+    def _rows(self, groups: list[Element]) -> list[tuple]:
+        rows = ((group, row) for group in groups for row in self._page.children(group, "tr"))
+        return [(group.tag.name, row.tag.attrs, self._runs(row)) for group, row in rows]
+
+    def _runs(self, row: Element) -> list[tuple]:
+        runs, column = [], 0
+        for cell in self._page.children(row, "th", "td"):
+            tag, child_count = cell.tag, cell.stop - cell.number - 1
+            markup = tag.name, tag.attrs, self._list_children(cell) if child_count else 1, child_count
+            if cell.is_run and tag.colspan == 1:
+                cells = cell.end - cell.start
+                runs.append((*markup, column, cells, cells, cell.start + 1, cells))
+                column += cells
+                continue
+            for start, end in cell.apart():
+                runs.append((*markup, column, tag.colspan, 1, start + 1, end - start))
+                column += tag.colspan
+        return runs
+
+    def _list_children(self, cell: Element) -> int:
+        """Where the elements within a cell begin. Those of a nested cell are listed already."""
+        if cell.number not in self._first_child:
+            self._first_child[cell.number] = len(self._children) + 1
+            for child in self._page.descendants(cell):
+                text = child.start + 1, child.end - child.start
+                self._children.append((child.tag.name, child.tag.attrs, *text))
+                self._first_child[child.number] = len(self._children) + 1
+        return self._first_child[cell.number]

@@ -23,7 +23,9 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # In a link, ``&copy=1`` is a parameter and not a copyright sign.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&\w+;|&(?:amp|lt|gt|quot|nbsp)(?![\w=])")
 # Python refuses to convert thousands of digits. Those beyond the first few change nothing: the
-# span already outreaches any table, and the entity any code point.
+# span already outreaches any table, and the entity any code point. With this largest span, far
+# beyond any column number, the spans of a whole page still add up within a bigint.
+_LARGEST_SPAN = 2**35
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,17})[0-9]*\s*")
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -73,7 +75,7 @@ def _split_run(source: str, start_tag: str) -> list[str]:
 
 
 def _span(value: str) -> int:
-    return int(found[1]) if (found := _SPAN.fullmatch(value)) else 1
+    return min(int(found[1]), _LARGEST_SPAN) if (found := _SPAN.fullmatch(value)) else 1
 
 
 class TagCache(dict):
@@ -87,29 +89,39 @@ class TagCache(dict):
 class Element:
     """Holds ``page.elements[number + 1:stop]`` and the text ``page.texts[start:end]``.
 
-    A run of like cells is one element, with the text of each cell in ``run``.
+    A run of like cells is one element, with one piece of text for each cell.
     """
 
-    __slots__ = ("tag", "number", "stop", "start", "end", "run")
+    __slots__ = ("tag", "number", "stop", "start", "end", "is_run")
 
-    def __init__(self, tag: Tag, number: int, start: int, run: list[str] | None = None):
+    def __init__(self, tag: Tag, number: int, start: int, cells: int = 0):
         self.tag, self.number, self.stop = tag, number, number + 1
-        self.start, self.end, self.run = start, start + 1, run
+        self.start, self.end, self.is_run = start, start + cells, cells > 0
+
+    def apart(self) -> list[tuple[int, int]]:
+        """The start and end of its text or, for a run, of each cell's."""
+        if self.is_run:
+            return [(at, at + 1) for at in range(self.start, self.end)]
+        return [(self.start, self.end)]
 
 
 class Page:
-    """A page's elements in document order. The first stands for the whole page."""
+    """A page's elements and its pieces of text, in document order.
+
+    The first element stands for the whole page.
+    """
 
     def __init__(self, html: str, tags: TagCache):
-        # Text alternates with a token's three groups, whose slots are then blanked for joining.
-        self.texts = texts = _TOKEN.split(html)
-        tokens = zip(range(1, len(texts), 4), texts[1::4], texts[2::4])
-        texts[1::4] = texts[2::4] = texts[3::4] = [""] * (len(texts) // 4)
-        if "&" in html:
-            texts[::4] = [_decode(text) if "&" in text else text for text in texts[::4]]
+        # Text alternates with a token's three groups.
+        parts = _TOKEN.split(html)
+        self.texts = texts = []
         self.elements = elements = [Element(tags[""], 0, 0)]
         self._open = still_open = elements.copy()
-        for at, source, repeated in tokens:
+        self._shown: dict[int, tuple[int, int]] = {}
+        for text, source, repeated in zip(parts[::4], parts[1::4], parts[2::4]):
+            if text:
+                texts.append(_decode(text) if "&" in text else text)
+            at = len(texts)
             run_start = repeated and f"<{repeated}"
             tag = tags[run_start or source]
             name, innermost = tag.name, still_open[-1]
@@ -119,17 +131,18 @@ class Page:
             elif tag.closing:
                 self._end_named(name, at)
             elif name:
-                if run := run_start and _split_run(source, run_start):
-                    texts[at] = "".join(run)
+                if run_start:
+                    texts += _split_run(source, run_start)
                 if name in _PART_DEPTH:
                     in_place = _HOLDER_DEPTH.get(innermost.tag.name) == _PART_DEPTH[name] - 1
                     if not (in_place or self._make_room(_PART_DEPTH[name], at, tags)):
                         continue
                 elif name in _ENDS:
                     self._end_implied(_ENDS[name], at)
-                elements.append(Element(tag, len(elements), at, run))
-                if not run and name not in _VOID:
+                elements.append(Element(tag, len(elements), at, len(texts) - at))
+                if not run_start and name not in _VOID:
                     still_open.append(elements[-1])
+        texts.append(_decode(parts[-1]))
         self._end_from(0, len(texts))
 
     def _make_room(self, depth: int, at: int, tags: TagCache) -> bool:
@@ -177,14 +190,30 @@ class Page:
             number = child.stop
         return found
 
-    def text(self, element: Element) -> str:
-        return "".join(self.texts[element.start : element.end])
-
-    def shown_text(self, element: Element) -> str:
-        """The text without hidden elements, and with a space for each line break."""
-        pieces, at = [], element.start
-        for inner in self.descendants(element):
-            if (inner.tag.hidden or inner.tag.name == "br") and inner.start >= at:
-                pieces += [*self.texts[at : inner.start], "" if inner.tag.hidden else " "]
-                at = inner.end
-        return "".join(pieces + self.texts[at : element.end])
+    def shown(self, element: Element) -> tuple[int, int]:
+        """The start and end of an element's text without hidden parts, line breaks as spaces."""
+        if element.number not in self._shown:
+            within = self.descendants(element)
+            if not any(inner.tag.hidden or inner.tag.name == "br" for inner in within):
+                self._shown |= {inner.number: (inner.start, inner.end) for inner in within}
+                return element.start, element.end
+            self._append_shown(element)
+        return self._shown[element.number]
+
+    def _append_shown(self, outer: Element) -> None:
+        """Add the visible pieces to ``texts`` once, for the element and all that show within it."""
+        texts, at, number, enclosing = self.texts, outer.start, outer.number, []
+        while enclosing or number == outer.number:
+            if enclosing and enclosing[-1][0].stop <= number:
+                element, start = enclosing.pop()
+                texts += texts[at : element.end]
+                self._shown[element.number], at = (start, len(texts)), element.end
+                continue
+            element = self.elements[number]
+            texts += texts[at : element.start]
+            if element.tag.hidden:
+                at, number = element.end, element.stop
+            else:
+                enclosing.append((element, len(texts)))
+                texts += [" "] if element.tag.name == "br" else []
+                at, number = element.start, number + 1

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import constant
+from yardbook.functions.elements import first_text, found_elements
 from yardbook.functions.seasons import saved_week, season_type, was_played
 from yardbook.functions.urls import fill_template
 from yardbook.keys import PAGE, SITE_WEEK
 from yardbook.operators.expand import count_off
-from yardbook.operators.html import find_elements
+from yardbook.operators.html import Reading, parse_pages
 from yardbook.runtime import materialize, new_folder, use_all_cores
 from yardbook.sites import paged
 from yardbook.sites.catalog import PAGED, is_known_site, per_site
@@ -77,9 +78,8 @@ def page_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only first pages are parsed, so the others cross the shuffle without their content.
     html = F.when(paged.page_offset() == 1, F.col("html")).when(F.col("html").isNotNull(), "")
     current = current_pages(fetches.withColumn("html", html)).where(F.col("pos_code").isNotNull())
-    titles = find_elements(F.col("html"), [paged.TITLE], with_rows=False)
-    total = paged.list_total(F.get("titles", 0)["text"]).alias("total")
-    titled = use_all_cores(current).withColumn("titles", titles)
+    titled = parse_pages(use_all_cores(current), {paged.TITLE: Reading.TEXT})
+    total = paged.list_total(first_text(found_elements())).alias("total")
     pages = materialize(titled.select(*paged.LIST, "url", "page_id", total))
     stored = pages.groupBy(*paged.LIST, paged.page_offset().alias("page_offset")).agg(
         F.max("page_id").alias("page_id")

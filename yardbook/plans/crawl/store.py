@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions.elements import found_elements
 from yardbook.keys import CRAWL_WEEK_SCHEMA, FETCH_ORDER, LEAGUE_WEEK, PAGE
-from yardbook.operators.html import find_elements
+from yardbook.operators.html import Reading, parse_pages
 from yardbook.operators.latest import latest
 from yardbook.runtime import materialize
 from yardbook.sources.html_files import read_html_files
@@ -15,12 +16,12 @@ from yardbook.sources.tables import SCHEMAS, write_table
 def ingest_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Load a folder of saved pages into a table, and return each page's size, hash and tables."""
     pages = write_table(read_html_files(spark, folder), out_dir)
-    return pages.select(
+    return parse_pages(pages, {"table": Reading.TEXT}).select(
         "page_id",
         *LEAGUE_WEEK,
         "byte_count",
         F.sha2("html", 256).alias("html_sha256"),
-        F.size(find_elements(F.col("html"), ["table"], with_rows=False)).alias("table_count"),
+        F.size(found_elements()).alias("table_count"),
     )
 
 

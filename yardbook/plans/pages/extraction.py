@@ -1,19 +1,25 @@
 """Table extraction from pages that have no layout, for exploring a new site.
 
 Tables are numbered from 1 per page by their start tag, nested ones included. All jobs here but
-the schema discovery are a scan and a map, without a shuffle.
+the schema discovery are a scan and a map, without a shuffle. Only the rare pages with long spans
+take another way, on which their places are spread over many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions import elements as E
 from yardbook.functions import readings
 from yardbook.functions.arrays import evaluate_once, index_of, skip
-from yardbook.functions.headers import flatten_levels, number_repeats
-from yardbook.functions.text import clean_text, to_type, type_name, type_width
+from yardbook.functions.headers import number_repeats
+from yardbook.functions.spans import MAX_COLUMNS, spell_out
+from yardbook.functions.text import clean_text, to_type, type_name
 from yardbook.operators.cells import typed_cells, typed_rows, unnest
-from yardbook.operators.html import find_elements
+from yardbook.operators.html import Reading, parse_pages
+from yardbook.plans.pages import long_spans
+from yardbook.plans.pages.long_spans import TABLE, tables_of
 from yardbook.runtime import new_folder, use_all_cores
 from yardbook.sites import box
 from yardbook.sites.catalog import BOX
@@ -27,44 +33,43 @@ LEADER_COLUMNS = "player_name team pass_yd pass_sack_yd pass_rate rush_yd rush_t
 
 def elements_of(pages: DataFrame, selectors: list[str]) -> DataFrame:
     """One row per page, selector and match. A selector that finds nothing gives ``match_no`` 0."""
-    found = use_all_cores(pages).select(
-        "page_id", find_elements(F.col("html"), selectors, with_rows=False).alias("elements")
-    )
-    matches = (
-        found.withColumn("selector", F.explode(F.lit(selectors)))
-        .withColumn("elements", E.matching(F.col("elements"), F.col("selector")))
-        .withColumn("match_count", F.size("elements"))
-        .select("*", F.posexplode_outer("elements").alias("index", "element"))
-    )
-    return matches.select(
-        "page_id",
-        "selector",
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("match_no"),
-        "match_count",
-        clean_text(F.col("element.text")).alias("element_text"),
-        E.attribute(F.col("element"), "href").alias("href"),
-    )
 
+    def described(element: Column) -> Column:
+        text, href = clean_text(E.text_of(element)), E.attribute(element, "href")
+        return F.struct(text.alias("element_text"), href.alias("href"))
 
-def tables_of(pages: DataFrame) -> DataFrame:
-    """One row per table: ``page_id``, ``table_no`` and the extracted ``table``."""
-    found = use_all_cores(pages).select(
-        "page_id", find_elements(F.col("html"), ["table"]).alias("tables")
+    matches = F.transform(E.matching(E.found_elements(), F.col("selector")), described)
+    return (
+        parse_pages(use_all_cores(pages), dict.fromkeys(selectors, Reading.TEXT))
+        .withColumn("selector", F.explode(F.lit(selectors)))
+        .withColumn("matches", evaluate_once(matches))
+        .withColumn("match_count", F.size("matches"))
+        .select("*", F.posexplode_outer("matches").alias("index", "match"))
+        .withColumn("match_no", F.coalesce(F.col("index") + 1, F.lit(0)))
+        .select("page_id", "selector", "match_no", "match_count", "match.*")
     )
-    return unnest(found, "tables", "table_no", "table")
 
 
-def _read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_of(read_table(spark, data_dir, "other_pages"))
+def parse_tables(pages: DataFrame, reading: Reading) -> DataFrame:
+    """Add the parsed ``page`` with all its tables, read in this way."""
+    return parse_pages(use_all_cores(pages), {"table": reading})
+
 
+def _read_tables(spark: SparkSession, data_dir: str, reading: Reading = Reading.RAW) -> DataFrame:
+    return tables_of(parse_tables(read_table(spark, data_dir, "other_pages"), reading))
 
-def _read_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    reading = F.inline(F.array(readings.filled_reading(F.col("table"))))
-    return _read_tables(spark, data_dir).select("page_id", "table_no", reading)
 
+def _filled(tables: DataFrame) -> DataFrame:
+    table, width = F.col("table"), F.col("table.filled.width")
+    labels = readings.filled_header(table, width)["labels"]
+    reading = F.struct(labels.alias("labels"), readings.filled_rows(table, width).alias("rows"))
+    return tables.select(*TABLE, F.inline(F.array(reading)))
 
-def _unnest_rows(tables: DataFrame, rows: Column, *keep: Column | str) -> DataFrame:
-    chosen = tables.select("page_id", "table_no", *keep, rows.alias("rows"))
+
+def _unnest_rows(
+    tables: DataFrame, rows: Column, read: Callable[[Column], Column], *keep: Column | str
+) -> DataFrame:
+    chosen = tables.select(*TABLE, *keep, F.transform(rows, read).alias("rows"))
     return unnest(chosen, "rows", "row_no", "row")
 
 
@@ -79,97 +84,115 @@ def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every table with its attributes and links, and list its body cells with their labels.
 
-    A cell gives one row for each column it spans.
+    A cell gives one row for each column it spans. The store has one parsed page per row.
     """
-    out_dir = out_dir or new_folder(spark, "tables")
-    content = F.col("table").dropFields("element_no", "nested_count", "selectors", "text")
-    stored = write_table(_read_tables(spark, data_dir).withColumn("table", content), out_dir)
-    table = F.col("table")
-    rows = _unnest_rows(
-        stored, readings.body_rows(table), readings.raw_labels(table).alias("labels")
-    )
-    spanned = F.transform(
-        E.cells(F.col("row")),
-        lambda cell: F.array_repeat(cell.dropFields("attrs", "children"), cell["colspan"]),
-    )
-    cells = unnest(rows.withColumn("row", F.flatten(spanned)), "row", "col_no", "cell")
-    return cells.select(
-        "page_id",
-        "table_no",
-        "row_no",
-        "col_no",
-        "cell.tag",
-        F.try_element_at("labels", "col_no").alias("label"),
-        F.col("cell.text").alias("cell_text"),
-    )
+    parsed = parse_tables(read_table(spark, data_dir, "other_pages"), Reading.RAW)
+    parsed = parsed.select("page_id", long_spans.may_occur().alias("long_spans"), "page")
+    stored = write_table(parsed, out_dir or new_folder(spark, "tables"))
+
+    def places(row: Column) -> Column:
+        def spanned(cell: Column, text: Column) -> Column:
+            described = F.struct(cell["tag"].alias("tag"), text.alias("cell_text"))
+            return F.array_repeat(described, (cell["width"] / cell["cells"]).cast("int"))
+
+        return F.flatten(E.per_cell(row, spanned))
+
+    table, tables = F.col("table"), tables_of(stored.where(~F.col("long_spans")))
+    width = readings.header_width(readings.header_levels(table))
+    labels = readings.raw_header(table, width)["labels"].alias("labels")
+    rows = _unnest_rows(tables, readings.body_rows(table), places, labels)
+    label = F.try_element_at("labels", "col_no").alias("label")
+    cells = unnest(rows, "row", "col_no", "cell")
+    cells = cells.select(*TABLE, "row_no", "col_no", "cell.tag", label, "cell.cell_text")
+    spanning = stored.where("long_spans")
+    return cells if spanning.isEmpty() else cells.unionByName(long_spans.raw_places(spanning))
 
 
 def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each table's header levels into labels, and flag levels of unequal width.
 
-    Repeated labels are numbered in both styles that layouts use: ``a, a2`` and ``a, a.1``.
+    Repeated labels are numbered in both styles that layouts use: ``a, a2`` and ``a, a.1``. Both
+    lists are null for a ragged header, and for one of more than ``MAX_COLUMNS`` columns.
     """
-    levels = evaluate_once(readings.header_levels(F.col("table")))
-    tables = _read_tables(spark, data_dir).withColumn("levels", levels)
-    joined = F.col("joined")
-    return tables.withColumn("joined", flatten_levels(F.col("levels"))).select(
-        "page_id",
-        "table_no",
-        F.size("levels").alias("level_count"),
-        joined.isNull().alias("ragged"),
+    levels, width, joined = F.col("levels"), F.col("width"), F.col("joined")
+    tables = (
+        _read_tables(spark, data_dir)
+        .withColumn("levels", evaluate_once(readings.header_levels(F.col("table"))))
+        .withColumn("width", readings.header_width(levels))
+        .withColumn("joined", F.when(width <= MAX_COLUMNS, readings.joined_levels(levels, width)))
+    )
+    return tables.select(
+        *TABLE,
+        F.size(levels).alias("level_count"),
+        width.isNull().alias("ragged"),
         number_repeats(joined).alias("labels"),
         number_repeats(joined, dotted=True).alias("dotted_labels"),
     )
 
 
+def typed_places(pages: DataFrame) -> DataFrame:
+    """One row per place in a data row of each table of some pages; see :func:`typed_table`."""
+    spanning = pages.where(long_spans.may_occur())
+    usual = tables_of(parse_tables(pages.where(~long_spans.may_occur()), Reading.FILLED))
+    places = typed_cells(typed_rows(_filled(usual), *TABLE), *TABLE)
+    if spanning.isEmpty():
+        return places
+    return places.unionByName(long_spans.filled_places(parse_tables(spanning, Reading.FILLED)))
+
+
 def typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every table as a visitor sees it, with a type inferred for each column.
 
     One row per place in a data row, with spans filled, hidden content dropped and short rows
     padded.
     """
-    table = ["page_id", "table_no"]
-    return typed_cells(typed_rows(_read_filled(spark, data_dir), *table), *table)
+    return typed_places(read_table(spark, data_dir, "other_pages"))
 
 
 def table_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group tables by header and infer one typed schema per group, as a draft for a layout.
 
     One row per header and column, with how many tables share it and how many values are missing.
+    Tables of more than ``MAX_COLUMNS`` columns are only counted, in one row without a header.
     """
-
-    def profile(label: Column, index: Column) -> Column:
-        widths = F.transform("rows", lambda row: type_width(F.get(row, index)))
-        return F.struct(label.alias("label"), widths.alias("widths"))
-
-    tables = _read_filled(spark, data_dir).select(
-        F.array_join("labels", "|").alias("header_key"),
-        F.transform("labels", profile).alias("columns"),
+    rows, width, table = F.col("rows"), F.size("labels"), F.col("table")
+    counts = readings.fold_columns(rows, width, lambda n, value: n + value.isNotNull().cast("int"))
+    profiles = F.arrays_zip(
+        F.col("labels").alias("label"),
+        readings.type_widths(rows, width).alias("widest"),
+        counts.alias("values"),
+    )
+    tables = _read_tables(spark, data_dir, Reading.FILLED)
+    tables = tables.withColumn("table", F.when(table["filled"]["width"] <= MAX_COLUMNS, table))
+    columns = _filled(tables).select(
+        F.array_join("labels", "|").alias("header_key"), F.size(rows).alias("height"), "*"
     )
-    widths = F.col("column.widths")
-    values = F.size(F.array_remove(widths, 0))
     return (
-        unnest(tables, "columns", "col_no", "column")
-        .groupBy("header_key", "col_no")
+        columns.select("header_key", "height", F.posexplode_outer(profiles).alias("at", "column"))
+        .groupBy("header_key", (F.col("at") + 1).alias("col_no"))
         .agg(
             F.min("column.label").alias("label"),
-            type_name(F.coalesce(F.max(F.array_max(widths)), F.lit(0))).alias("column_type"),
+            type_name(F.max("column.widest")).alias("column_type"),
             F.count("*").alias("table_count"),
-            F.sum(values).alias("value_count"),
-            F.sum(F.size(widths) - values).alias("missing_count"),
+            F.sum("column.values").alias("value_count"),
+            F.sum(F.col("height") - F.col("column.values")).alias("missing_count"),
         )
+        .where(F.col("col_no").isNotNull() | F.col("header_key").isNull())
     )
 
 
 def first_row_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tables that have no ``thead``: the first row labels the ``td`` cells of the rest."""
+
+    def values(row: Column) -> Column:
+        return E.cell_texts(row, lambda cell: cell["tag"] == "td")
+
     tables = _read_tables(spark, data_dir).where(~F.col("table.has_thead"))
-    labels = E.cells(F.get("table.rows", 0))["text"]
-    rows = _unnest_rows(tables, skip(F.col("table.rows"), 1), labels.alias("labels"))
-    data = rows.withColumn("row", E.cell_texts(F.col("row"), lambda cell: cell["tag"] == "td"))
+    labels = E.per_cell(F.get("table.rows", 0), lambda _, text: text).alias("labels")
+    rows = _unnest_rows(tables, skip(F.col("table.rows"), 1), values, labels)
     label = F.try_element_at("labels", "col_no").alias("label")
-    cells = unnest(data, "row", "col_no", "cell_text")
-    return cells.select("page_id", "table_no", "row_no", "col_no", label, "cell_text")
+    cells = unnest(rows, "row", "col_no", "cell_text")
+    return cells.select(*TABLE, "row_no", "col_no", label, "cell_text")
 
 
 def cell_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,48 +200,47 @@ def cell_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per cell that has a player id or a link.
     """
-    rows = _unnest_rows(_read_tables(spark, data_dir), readings.body_rows(F.col("table")))
-    cells = unnest(rows.withColumn("row", E.cells(F.col("row"))), "row", "cell_no", "cell")
-    cell = F.col("cell")
-    links = E.children(cell, "a")
-    marked = cells.where(E.player_id(cell).isNotNull() | F.array_contains("cell.children.tag", "a"))
-    return marked.select(
-        "page_id",
-        "table_no",
-        "row_no",
-        "cell_no",
-        E.player_id(cell).alias("player_id"),
-        F.size(links).alias("link_count"),
-        F.get(links, 0)["text"].alias("link_text"),
-        E.attribute(F.get(links, 0), "href").alias("link_href"),
-        E.child_text(cell, "a", "playerName").alias("name_text"),
-        E.child_text(cell, "em").alias("em_text"),
-    )
+
+    def details(cell: Column, _: Column) -> Column:
+        links = E.children(cell, "a")
+        described = F.struct(
+            E.player_id(cell).alias("player_id"),
+            F.size(links).alias("link_count"),
+            E.first_text(links).alias("link_text"),
+            E.attribute(F.get(links, 0), "href").alias("link_href"),
+            E.child_text(cell, "a", "playerName").alias("name_text"),
+            E.child_text(cell, "em").alias("em_text"),
+        )
+        return F.when(E.player_id(cell).isNotNull() | (F.size(links) > 0), described)
+
+    tables, body = _read_tables(spark, data_dir), readings.body_rows(F.col("table"))
+    rows = _unnest_rows(tables, body, lambda row: E.per_cell(row, details))
+    marked = unnest(rows, "row", "cell_no", "cell").where(F.col("cell").isNotNull())
+    return marked.select(*TABLE, "row_no", "cell_no", "cell.*")
 
 
 def union_tables_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack player tables of any shape by label, and keep what the offence layout does not know.
 
     Known labels become typed columns wherever they stand. The rest stay as ``other_labels`` and
-    ``other_values``, so that nothing a site adds goes unnoticed.
+    ``other_values``, so that nothing a site adds goes unnoticed; those lists end at ``MAX_COLUMNS``.
     """
     layout = read_layouts(spark, data_dir).of(BOX.name)[box.OFFENSE]
     page_labels = {column.out_column: column.page_label for column in layout}
-    labels = F.col("labels")
+    labels, header = F.col("labels"), readings.raw_header(F.col("table"), F.lit(MAX_COLUMNS))
     tables = (
         _read_tables(spark, data_dir)
-        .withColumn("labels", evaluate_once(readings.raw_labels(F.col("table"))))
+        .withColumn("labels", evaluate_once(header["labels"]))
         .where(F.array_contains(labels, "_Player"))
     )
     known = list(page_labels.values())
     others = F.array_compact(F.transform(labels, lambda label, at: F.when(~label.isin(known), at)))
     wanted = F.array(*(index_of(labels, page_labels[name]) for name in LEADER_COLUMNS))
     players = F.filter(readings.body_rows(F.col("table")), E.is_player_row)
-    texts = F.transform(players, readings.expand_colspan)
-    rows = _unnest_rows(tables, texts, "labels", others.alias("others"), wanted.alias("wanted"))
-    return rows.select(
-        "page_id",
-        "table_no",
+    known_places = "labels", others.alias("others"), wanted.alias("wanted")
+    rows = _unnest_rows(tables, players, readings.raw_row, *known_places)
+    return rows.withColumn("row", spell_out(F.col("row"), F.size(labels))).select(
+        *TABLE,
         "row_no",
         *(
             to_type(F.get("row", F.col("wanted")[at]), column_type(BOX, name)).alias(name)

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import bind, skip
-from yardbook.functions.readings import filled_reading
+from yardbook.functions.elements import found_elements
+from yardbook.functions.readings import filled_header, filled_rows
+from yardbook.functions.spans import spell_out
 from yardbook.functions.text import clean_text, split_packed, to_integer
 from yardbook.keys import CRAWL_WEEK, GAME, LEAGUE_WEEK
 from yardbook.operators.cells import unnest
-from yardbook.operators.html import find_elements
+from yardbook.operators.html import Reading, parse_pages
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import new_folder, run_together, use_all_cores
@@ -102,9 +104,14 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = read_table(spark, data_dir, "stored_pages").where(BOX.owns_row())
     games = use_all_cores(sheets.successful(fetches))
-    tables = games.withColumn("found", find_elements(F.col("html"), [f"table#{box.TEAM_STATS}"]))
-    tables = tables.select("*", F.inline(F.array(filled_reading(F.get("found", 0)))))
-    tables = sheets.newest(tables.drop("html", "found")).where(box.is_game_page())
+    table, reach = F.get(found_elements(), 0), F.lit(4)
+    reading = F.struct(
+        filled_header(table, reach)["labels"].alias("labels"),
+        F.transform(filled_rows(table, reach), lambda row: spell_out(row, reach)).alias("rows"),
+    )
+    parsed = parse_pages(games, {f"table#{box.TEAM_STATS}": Reading.FILLED})
+    tables = parsed.select("*", F.inline(F.array(reading)))
+    tables = sheets.newest(tables.drop("html", "page")).where(box.is_game_page())
 
     def first_of_each(row_labels: Column) -> Column:
         return F.filter("rows", lambda row, at: F.array_position(row_labels, row[0]) == at + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import constant
+from yardbook.functions.spans import width_of
 from yardbook.functions.text import DASH, blank_to_dash, dash_to_zero, to_double
 from yardbook.keys import LEAGUE_WEEK
 from yardbook.operators.cells import unnest
@@ -213,7 +214,7 @@ def unrecovered_rows(checked: DataFrame, recovered: DataFrame) -> DataFrame:
     reason = (
         F.when(~_has_column_layout(), "the table has no layout of columns")
         .when(F.isnull("row_no"), "the table has no rows")
-        .when(F.array_size("cells") != F.array_size("labels"), "the row has another width")
+        .when(width_of(F.col("stretches")) != F.col("width"), "the row has another width")
         .otherwise("no column was recognised")
     )
     key = F.struct("page_id", "layout_code", "row_no").alias("key")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from yardbook.functions import headers
 from yardbook.functions.arrays import evaluate_once
+from yardbook.functions.elements import found_elements
+from yardbook.functions.spans import MAX_COLUMNS
 from yardbook.keys import LEAGUE_WEEK
-from yardbook.operators.html import find_elements
+from yardbook.operators.html import parse_pages
 from yardbook.operators.latest import latest_wide
 from yardbook.plans.pages.publishing import all_jobs, readers_of
 from yardbook.plans.pages.quarantine import quarantine
@@ -56,7 +58,7 @@ def header_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id",
         "site",
         "layout_code",
-        F.array_size(labels).alias("label_count"),
+        F.col("width").try_cast("int").alias("label_count"),
         headers.labels_pass(labels, expected, headers.equals).alias("exact_ok"),
         headers.labels_pass(labels, expected, headers.equals_in_upper_case).alias("upper_ok"),
         headers.labels_pass(labels, expected, headers.contains_in_any_case).alias("contains_ok"),
@@ -68,15 +70,17 @@ def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header that each site has served, with when and how often, to spot redesigns.
 
     All fetches count, not only current ones. A header is ``accepted`` if it passes its site's test.
+    Its key spells out ``MAX_COLUMNS`` labels beyond those of the layout, and counts any further ones.
     """
     fetches = read_table(spark, data_dir, "stored_pages")
     fetches = fetches.where(F.col("html").isNotNull() & ~SINGLE.owns_row())
     readers = layout_readers(read_layouts(spark, data_dir))
-    checked = latest_wide(sheets.check_pages(fetches, *readers), ["page_id"], ["fetched_at"])
+    checked = sheets.check_pages(fetches, *readers, spare_labels=MAX_COLUMNS)
+    further = F.concat(F.lit("+"), F.nullifzero(F.col("width") - F.size("labels")))
     return (
-        sheets.sheets_of(checked)
+        sheets.sheets_of(latest_wide(checked, ["page_id"], ["fetched_at"]))
         .where(_has_header() & F.col("labels").isNotNull())
-        .groupBy("site", "layout_code", F.array_join("labels", "|").alias("header_key"))
+        .groupBy("site", "layout_code", F.concat_ws("|", "labels", further).alias("header_key"))
         .agg(
             F.count("*").alias("fetch_count"),
             F.count_distinct("league_id").alias("league_count"),
@@ -94,12 +98,10 @@ def grid_masked_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     the name list simply cut to length, would then put some names on the wrong numbers.
     """
     fetches = read_table(spark, data_dir, "stored_pages").where(GRID.owns_row())
-    found = find_elements(F.col("html"), [grid.STATISTICS, grid.NAMES])
-    elements, masks = F.col("elements"), F.col("masks")
+    elements, masks = found_elements(), F.col("masks")
     statistics = grid.player_rows(elements, grid.STATISTICS)
     pages = (
-        use_all_cores(sheets.successful(fetches))
-        .withColumn("elements", found)
+        parse_pages(use_all_cores(sheets.successful(fetches)), grid.PLAYER_TABLES)
         .withColumn("masks", evaluate_once(F.transform(statistics, grid.is_masked)))
         .withColumn("names", evaluate_once(grid.names(elements)))
         .transform(sheets.newest)

@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from yardbook.functions import elements as E
+from yardbook.functions import readings, spans
 from yardbook.functions.arrays import bind, constant, index_of, skip
 from yardbook.functions.headers import equals
-from yardbook.functions.readings import body_rows, expand_colspan, filled_reading, raw_labels
 from yardbook.functions.text import split_packed
+from yardbook.operators.html import Reading
 from yardbook.sites import sheets
 from yardbook.sites.catalog import BOX
 from yardbook.sources.clubs import Clubs
@@ -46,31 +47,34 @@ def index_reader(root: str | None = None) -> sheets.PageReader:
 
 @cache
 def _index_reader(root: str) -> sheets.PageReader:
-    elements = sheets.found_elements()
+    elements = E.found_elements()
 
     def read_row(summary: Column, index: Column) -> Column:
         href = E.attribute(E.first_match(E.inside(elements, summary), GAME_LINK), "href")
-        return sheets.sheet_row(index, F.array(F.concat(F.lit(root), href)))
+        link = spans.plain_row(F.array(F.concat(F.lit(root), href)))
+        return F.when(href.isNotNull(), sheets.sheet_row(index, link))
 
     block = E.first_match(elements, SUMMARIES)
     summaries = E.matching(E.inside(elements, block), SUMMARY)
-    rows = F.filter(F.transform(summaries, read_row), lambda row: row["cells"][0].isNotNull())
-    content = sheets.table_content(F.lit(["game_url"]), rows)
+    rows = F.array_compact(F.transform(summaries, read_row))
+    content = sheets.table_content(sheets.plain_header(F.lit(["game_url"])), rows)
     no_block = sheets.fault("table", block.isNull(), f"no '{SUMMARIES}'")
     sheet = sheets.sheet(F.lit(None), content, lambda *_: [no_block], F.array_size(summaries))
-    return sheets.PageReader(BOX, [SUMMARIES, SUMMARY, GAME_LINK], F.array(sheet), ~is_game_page())
+    selectors = dict.fromkeys([SUMMARIES, SUMMARY, GAME_LINK], Reading.TEXT)
+    return sheets.PageReader(BOX, selectors, F.array(sheet), ~is_game_page())
 
 
 class GameTables(NamedTuple):
     """Some tables of a game page that are read alike, and the array of their sheets."""
 
     ids: Sequence[str]
+    reading: Reading
     sheets: Column
 
 
 def game_reader(*groups: GameTables) -> sheets.PageReader:
     """Read and judge only the given tables."""
-    selectors = [f"table#{table_id}" for group in groups for table_id in group.ids]
+    selectors = {f"table#{table_id}": group.reading for group in groups for table_id in group.ids}
     read = F.concat(*(group.sheets for group in groups))
     return sheets.PageReader(BOX, selectors, read, is_game_page())
 
@@ -82,62 +86,86 @@ def whole_game_reader(layouts: Layouts, clubs: Clubs) -> sheets.PageReader:
 
 def _game_tables(
     ids: Sequence[str],
-    content: Callable[[Column], Column],
+    reading: Reading,
+    content: Callable[[Column, Column], Column],
     rules: Callable[[Column, Column, Column], list[Column]],
 ) -> GameTables:
     """Every table is required, except that a game in which nobody returned has no such sheet."""
 
     def table(table_id: Column) -> Column:
-        return E.first_match(sheets.found_elements(), F.concat(F.lit("table#"), table_id))
+        return E.first_match(E.found_elements(), F.concat(F.lit("table#"), table_id))
 
     def read(table_id: Column) -> Column:
         absent = sheets.fault("table", table(table_id).isNull(), "no table", table_id)
         return sheets.sheet(
             table_id,
-            bind(table(table_id), content),
-            lambda labels, rows: [absent, *rules(table_id, labels, rows)],
+            bind(table(table_id), lambda found: content(table_id, found)),
+            lambda header, rows: [absent, *rules(table_id, header, rows)],
         )
 
     due = F.filter(F.lit(list(ids)), lambda each: (each != RETURNS) | table(each).isNotNull())
-    return GameTables(ids, F.transform(due, read))
+    return GameTables(ids, reading, F.transform(due, read))
 
 
-def _player_content(table: Column) -> Column:
+def _player_rows(table: Column) -> Column:
     def read_row(row: Column, index: Column) -> Column:
         player_id = E.player_id(E.first_cell(row))
-        return sheets.sheet_row(index, expand_colspan(row), player_id=player_id)
+        return sheets.sheet_row(index, readings.raw_row(row), player_id=player_id)
 
-    players = F.filter(body_rows(table), E.is_player_row)
-    return sheets.table_content(raw_labels(table), F.transform(players, read_row))
+    return F.transform(F.filter(readings.body_rows(table), E.is_player_row), read_row)
 
 
-def _player_fault(table_id: Column, labels: Column, rows: Column) -> Column:
-    return sheets.row_fault(table_id, rows, labels, lambda row: row["player_id"].isNull(), "an id")
+def _player_fault(table_id: Column, header: Column, rows: Column) -> Column:
+    return sheets.row_fault(table_id, rows, header, lambda row: row["player_id"].isNull(), "an id")
 
 
 @cache
 def sections(layouts: Layouts, ids: tuple[str, ...] = tuple(SECTIONS)) -> GameTables:
     """The player statistics, whose labels must equal their layout's exactly."""
 
-    def rules(table_id: Column, labels: Column, rows: Column) -> list[Column]:
+    def content(table_id: Column, table: Column) -> Column:
+        reach = sheets.label_reach(layouts.page_labels(BOX.name, table_id))
+        return sheets.table_content(readings.raw_header(table, reach), _player_rows(table))
+
+    def rules(table_id: Column, header: Column, rows: Column) -> list[Column]:
         expected = layouts.page_labels(BOX.name, table_id)
-        drifted = sheets.header_fault(table_id, labels, expected, equals)
-        return [drifted, _player_fault(table_id, labels, rows)]
+        drifted = sheets.header_fault(table_id, header, expected, equals)
+        return [drifted, _player_fault(table_id, header, rows)]
 
-    return _game_tables(ids, _player_content, rules)
+    return _game_tables(ids, Reading.RAW, content, rules)
 
 
 @cache
 def snap_counts() -> GameTables:
-    """The two tables that give positions. Their other columns may be anything."""
+    """The two tables that give each row a ``pos``. Their other columns may be anything.
+
+    The sheet has a label only where a header cell begins, so those may also span any width.
+    """
+
+    def content(table_id: Column, table: Column) -> Column:
+        def read(levels: Column) -> Column:
+            width = readings.header_width(levels)
+            starts = F.when(width.isNotNull(), readings.label_starts(levels))
+            return bind(starts, lambda found: _with_positions(table, width, found))
 
-    def rules(table_id: Column, labels: Column, rows: Column) -> list[Column]:
+        return bind(readings.header_levels(table), read)
+
+    def rules(table_id: Column, header: Column, rows: Column) -> list[Column]:
+        labels = header["labels"]
         has_both = F.array_contains(labels, "_Player") & F.array_contains(labels, "_Pos")
         detail = (table_id, "needs the labels _Player and _Pos but got", F.to_json(labels))
         drifted = sheets.fault("header", ~has_both.eqNullSafe(True), *detail)
-        return [drifted, _player_fault(table_id, labels, rows)]
+        return [drifted, _player_fault(table_id, header, rows)]
+
+    return _game_tables(list(SNAP_SIDES), Reading.RAW, content, rules)
 
-    return _game_tables(list(SNAP_SIDES), _player_content, rules)
+
+def _with_positions(table: Column, width: Column, starts: Column) -> Column:
+    column = F.get(starts["column"], index_of(starts["label"], "_Pos"))
+    rows = F.transform(
+        _player_rows(table), lambda row: row.withField("pos", spans.text_at(row.stretches, column))
+    )
+    return sheets.table_content(readings.header(width, starts["label"]), rows)
 
 
 @cache
@@ -152,35 +180,39 @@ def team_stats(layouts: Layouts, clubs: Clubs) -> GameTables:
         "array<struct<page_label string, piece_no int>>",
     )
 
-    def content(table: Column) -> Column:
-        rows = bind(filled_reading(table), lambda grid: _transpose(grid, wanted))
-        return sheets.table_content(wanted["page_label"], rows)
+    def content(table_id: Column, table: Column) -> Column:
+        teams = skip(readings.filled_header(table, F.lit(sheets.SPARE_LABELS))["labels"], 1)
+        reach = F.lit(3)
+        totals = F.transform(readings.filled_rows(table, reach), lambda r: spans.spell_out(r, reach))
+        rows = bind(totals, lambda grid: _transpose(grid, teams, wanted))
+        return sheets.table_content(sheets.plain_header(wanted["page_label"]), rows)
 
-    def rules(table_id: Column, labels: Column, rows: Column) -> list[Column]:
+    def rules(table_id: Column, header: Column, rows: Column) -> list[Column]:
         teams = F.to_json(rows["team"])
         unknown = F.exists(rows["team"], lambda team: clubs.of(team).isNull())
-        lacking = F.exists(F.flatten(rows["cells"]), lambda cell: cell.isNull())
+        values = F.flatten(F.flatten(rows["stretches"])["texts"])
+        lacking = F.exists(values, lambda value: value.isNull())
         return [
             sheets.fault("header", F.size(rows) != 2, table_id, "needs two teams, not", teams),
             sheets.fault("row", unknown, table_id, "has an unknown team code in", teams),
             sheets.fault("row", lacking, table_id, "lacks a row, value or piece of its layout"),
         ]
 
-    return _game_tables([TEAM_STATS], content, rules)
+    return _game_tables([TEAM_STATS], Reading.FILLED, content, rules)
 
 
-def _transpose(grid: Column, wanted: Column) -> Column:
+def _transpose(grid: Column, teams: Column, wanted: Column) -> Column:
     def team_rows(row_labels: Column) -> Column:
         def value(column: Column, side: Column) -> Column:
-            row = F.get(grid["rows"], index_of(row_labels, column["page_label"]))
+            row = F.get(grid, index_of(row_labels, column["page_label"]))
             whole, piece_no = F.get(row, side + 1), column["piece_no"]
             piece = F.get(split_packed(whole), piece_no - 1)
             return F.when(piece_no.isNull(), whole).otherwise(piece)
 
         def read_team(team: Column, side: Column) -> Column:
             cells = F.transform(wanted, lambda column: value(column, side))
-            return sheets.sheet_row(side, cells, team=team)
+            return sheets.sheet_row(side, spans.plain_row(cells), team=team)
 
-        return F.transform(skip(grid["labels"], 1), read_team)
+        return F.transform(teams, read_team)
 
-    return bind(F.transform(grid["rows"], lambda row: F.get(row, 0)), team_rows)
+    return bind(F.transform(grid, lambda row: F.get(row, 0)), team_rows)

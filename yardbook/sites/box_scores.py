@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import constant, index_of
-from yardbook.functions.headers import value_under
 from yardbook.functions.text import blank_to_null
 from yardbook.keys import CRAWL_WEEK
 from yardbook.operators.cells import unnest
@@ -66,7 +65,7 @@ def _snap_listings() -> Column:
 
     def listings(sheet: Column) -> Column:
         def listing(row: Column) -> Column:
-            pos = blank_to_null(value_under(sheet["labels"], row["cells"], "_Pos"))
+            pos = blank_to_null(row["pos"])
             side = sides[sheet["layout_code"]].alias("side")
             return F.struct(row["player_id"].alias("player_id"), pos.alias("pos"), side)
 
@@ -90,7 +89,7 @@ def positions(checked: DataFrame) -> DataFrame:
 def _face_opponents(teams: Column) -> Column:
     """Give each team's row the other's values. Both are in one array, so there is no shuffle."""
     return F.zip_with(
-        teams, F.reverse(teams), lambda own, other: own.withField("cells", other["cells"])
+        teams, F.reverse(teams), lambda own, other: own.withField("stretches", other["stretches"])
     )
 
 

@@ -5,9 +5,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.functions import readings, spans
 from yardbook.functions.arrays import bind, constant, drop_ends
+from yardbook.functions.elements import found_elements
 from yardbook.functions.headers import equals_in_upper_case
-from yardbook.functions.readings import filled_reading
+from yardbook.operators.html import Reading
 from yardbook.sites import sheets
 from yardbook.sites.catalog import BYPOS
 from yardbook.sites.wide import WideTable, wide_table
@@ -21,26 +23,31 @@ IMPLIED_POSITIONS = {"qb": "QB", "pk": "K", "td": "DST"}
 @cache
 def reader(layouts: Layouts) -> sheets.PageReader:
     """One table, whose first column is a row number and whose last is empty; both are dropped."""
-    tables, code = sheets.found_elements(), F.col("pos_code")
+    tables, code = found_elements(), F.col("pos_code")
     expected = layouts.page_labels(BYPOS.name, code)
     implied = constant(IMPLIED_POSITIONS, "map<string, string>")[code]
+    found, reach = F.get(tables, 0), sheets.label_reach(expected)
 
-    def read_row(cells: Column, index: Column) -> Column:
-        return sheets.sheet_row(index, drop_ends(cells), pos=implied)
+    def read_row(row: Column, index: Column) -> Column:
+        inner = spans.between(row, 1, found["filled"]["width"] - 1)
+        return sheets.sheet_row(index, inner, pos=implied)
 
-    def content(table: Column) -> Column:
-        rows = F.transform(table["rows"], read_row)
-        return sheets.table_content(drop_ends(table["labels"]), rows)
+    def without_ends(header: Column) -> Column:
+        return readings.header(F.greatest(header.width - 2, F.lit(0)), drop_ends(header.labels))
 
-    def rules(labels: Column, rows: Column) -> list[Column]:
+    def rules(header: Column, rows: Column) -> list[Column]:
         return [
             sheets.layout_fault(expected),
             sheets.table_count_fault(tables, TABLE),
-            sheets.header_fault(code, labels, expected, equals_in_upper_case),
+            sheets.header_fault(code, header, expected, equals_in_upper_case),
         ]
 
-    sheet = sheets.sheet(code, bind(filled_reading(F.get(tables, 0)), content), rules)
-    return sheets.PageReader(BYPOS, [TABLE], F.array(sheet))
+    content = sheets.table_content(
+        bind(readings.filled_header(found, reach), without_ends),
+        F.transform(readings.filled_rows(found, reach), read_row),
+    )
+    sheet = sheets.sheet(code, content, rules)
+    return sheets.PageReader(BYPOS, {TABLE: Reading.FILLED}, F.array(sheet))
 
 
 @cache

@@ -5,10 +5,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import bind, first_where
-from yardbook.functions.elements import attribute, cell_texts, children, first_match, has_class
+from yardbook.functions import elements as E
+from yardbook.functions.arrays import bind
+from yardbook.functions.elements import attribute, children, first_match, has_class
 from yardbook.functions.headers import contains_in_any_case
-from yardbook.functions.readings import filled_reading
+from yardbook.functions.readings import filled_header
+from yardbook.functions.spans import plain_row
+from yardbook.operators.html import Reading
 from yardbook.sites import sheets
 from yardbook.sites.catalog import GRID
 from yardbook.sites.wide import WideTable, wide_table
@@ -18,6 +21,7 @@ _CONTAINER = "section.fantasy-stats-section div.stats-grid-container div.k-displ
 HEADER = "div.k-grid-header table[role=grid]"
 STATISTICS = f"{_CONTAINER} div.k-grid-content table[role=grid]"
 NAMES = f"{_CONTAINER} div.k-grid-content-locked table"
+PLAYER_TABLES = {STATISTICS: Reading.RAW, NAMES: Reading.RAW}
 NAME_LINK_STYLE = "font-weight:bold;"
 
 
@@ -37,7 +41,7 @@ def names(elements: Column) -> Column:
     def name(row: Column) -> Column:
         left = F.filter(row["runs"], lambda c: (c["tag"] == "td") & has_class(c, "align-left"))
         links = F.flatten(F.transform(left, lambda cell: children(cell, "a")))
-        return first_where(links, lambda a: attribute(a, "style") == NAME_LINK_STYLE)["text"]
+        return E.first_text(F.filter(links, lambda a: attribute(a, "style") == NAME_LINK_STYLE))
 
     return F.transform(player_rows(elements, NAMES), name)
 
@@ -51,7 +55,7 @@ def _unmasked_rows(elements: Column) -> Column:
     def paired(all_names: Column) -> Column:
         def read_row(row: Column, index: Column) -> Column:
             name = F.get(all_names, index)
-            read = sheets.sheet_row(index, cell_texts(row, is_value), player_name=name)
+            read = sheets.sheet_row(index, plain_row(E.cell_texts(row, is_value)), player_name=name)
             return F.when(~is_masked(row), read)
 
         return F.array_compact(F.transform(player_rows(elements, STATISTICS), read_row))
@@ -62,25 +66,26 @@ def _unmasked_rows(elements: Column) -> Column:
 @cache
 def reader(layouts: Layouts) -> sheets.PageReader:
     """All three tables must be there, and every unmasked row must have a name."""
-    elements, code = sheets.found_elements(), F.col("pos_code")
+    elements, code = E.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(GRID.name, code)
     tables = {"header": HEADER, "statistics": STATISTICS, "names": NAMES}
-    header = filled_reading(first_match(elements, HEADER))
-    content = sheets.table_content(header["labels"], _unmasked_rows(elements))
+    reach = sheets.label_reach(expected)
+    labelled = bind(first_match(elements, HEADER), lambda found: filled_header(found, reach))
+    content = sheets.table_content(labelled, _unmasked_rows(elements))
 
-    def rules(labels: Column, rows: Column) -> list[Column]:
+    def rules(header: Column, rows: Column) -> list[Column]:
         return [
             sheets.layout_fault(expected),
             *(
                 sheets.fault("table", first_match(elements, selector).isNull(), f"no {name} table")
                 for name, selector in tables.items()
             ),
-            sheets.header_fault(code, labels, expected, contains_in_any_case),
-            sheets.row_fault(code, rows, labels, lambda row: row["player_name"].isNull(), "a name"),
+            sheets.header_fault(code, header, expected, contains_in_any_case),
+            sheets.row_fault(code, rows, header, lambda row: row["player_name"].isNull(), "a name"),
         ]
 
     sheet = sheets.sheet(code, content, rules)
-    return sheets.PageReader(GRID, list(tables.values()), F.array(sheet))
+    return sheets.PageReader(GRID, {HEADER: Reading.FILLED} | PLAYER_TABLES, F.array(sheet))
 
 
 @cache

@@ -5,12 +5,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.elements import child_text, first_cell, first_match, matching
+from yardbook.functions import elements as E
+from yardbook.functions.elements import child_text, first_cell, matching
 from yardbook.functions.headers import contains_in_any_case
-from yardbook.functions.readings import body_rows, expand_colspan, raw_labels
+from yardbook.functions.readings import body_rows, raw_header, raw_row
 from yardbook.functions.text import dash_to_zero, to_integer
 from yardbook.functions.urls import url_parameter
 from yardbook.keys import CRAWL_WEEK
+from yardbook.operators.html import Reading
 from yardbook.operators.joins import join_summary
 from yardbook.sites import sheets
 from yardbook.sites.catalog import PAGED
@@ -49,7 +51,7 @@ def _read_row(row: Column, index: Column) -> Column:
     pos, team = split_pos_team(child_text(first_cell(row), "em"))
     return sheets.sheet_row(
         index,
-        expand_colspan(row),
+        raw_row(row),
         player_name=child_text(first_cell(row), "a", "playerName"),
         pos=F.when(is_defense, "DST").otherwise(pos),
         team=F.when(~is_defense, team),
@@ -63,21 +65,23 @@ def _lacks_player(row: Column) -> Column:
 @cache
 def reader(layouts: Layouts) -> sheets.PageReader:
     """One table, whose first cell packs the player's name, position and team."""
-    elements, code = sheets.found_elements(), F.col("pos_code")
+    elements, code = E.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(PAGED.name, code)
-    found = first_match(elements, TABLE)
-    content = sheets.table_content(raw_labels(found), F.transform(body_rows(found), _read_row))
+    found = E.first_match(elements, TABLE)
+    content = sheets.table_content(
+        raw_header(found, sheets.label_reach(expected)), F.transform(body_rows(found), _read_row)
+    )
 
-    def rules(labels: Column, rows: Column) -> list[Column]:
+    def rules(header: Column, rows: Column) -> list[Column]:
         return [
             sheets.layout_fault(expected),
             sheets.table_count_fault(matching(elements, TABLE), TABLE),
-            sheets.header_fault(code, labels, expected, contains_in_any_case),
-            sheets.row_fault(code, rows, labels, _lacks_player, "a name or a position"),
+            sheets.header_fault(code, header, expected, contains_in_any_case),
+            sheets.row_fault(code, rows, header, _lacks_player, "a name or a position"),
         ]
 
-    sheet = sheets.sheet(code, content, rules, list_total(first_match(elements, TITLE)["text"]))
-    return sheets.PageReader(PAGED, [TABLE, TITLE], F.array(sheet))
+    sheet = sheets.sheet(code, content, rules, list_total(E.first_text(matching(elements, TITLE))))
+    return sheets.PageReader(PAGED, {TABLE: Reading.RAW, TITLE: Reading.TEXT}, F.array(sheet))
 
 
 def list_totals(pages: DataFrame) -> DataFrame:

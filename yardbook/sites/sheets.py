@@ -1,7 +1,9 @@
 """The common shape that every site's pages are read into.
 
 A *sheet* is one table of a page as its site's rules see it: labels, rows of text, and a fault if
-it breaks a rule. Reading never raises, so one bad page cannot stop a run over millions.
+it breaks a rule. Rows stay run-length and are judged by the sum of their spans, and labels are
+spelled out only a little beyond their layout. So reading never raises, and one bad page cannot stop
+a run over millions.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +14,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions import readings, spans
 from yardbook.functions.arrays import bind, constant, evaluate_once
 from yardbook.functions.headers import LabelTest, labels_pass
 from yardbook.keys import CRAWL_WEEK, FETCH_ORDER, PAGE
-from yardbook.operators.html import find_elements
+from yardbook.operators.html import Reading, parse_pages, wanted
 from yardbook.operators.joins import join_summary
 from yardbook.operators.latest import latest_wide
 from yardbook.runtime import materialize, materialize_by, use_all_cores
@@ -30,8 +33,13 @@ ROW_DETAILS = ["player_name", "player_id", "pos", "team"]
 # Where a projection row came from.
 ROW_ORIGIN = [*CRAWL_WEEK, "url", "pos_code", "page_id", "row_no"]
 
-ROW_SCHEMA = "row_no int, cells array<string>, " + ", ".join(f"{n} string" for n in ROW_DETAILS)
-SHEET_SCHEMA = f"""layout_code string, labels array<string>, rows array<struct<{ROW_SCHEMA}>>,
+# How many labels are spelled out beyond those of the layout, for the report and for repair.
+SPARE_LABELS = 256
+
+_DETAILS = ", ".join(f"{name} string" for name in ROW_DETAILS)
+ROW_SCHEMA = f"row_no int, cells array<string>, {_DETAILS}"
+SHEET_SCHEMA = f"""layout_code string, width bigint, labels array<string>,
+    rows array<struct<row_no int, stretches {spans.ROW_TYPE}, {_DETAILS}>>,
     total int, problem struct<fault string, detail string>"""
 
 
@@ -44,7 +52,7 @@ class PageReader:
     """
 
     site: Site
-    selectors: list[str]
+    selectors: dict[str, Reading]
     sheets: Column
     only: Column | None = None
 
@@ -53,9 +61,9 @@ class PageReader:
         return self.site.owns_row() if self.only is None else self.site.owns_row() & self.only
 
 
-def found_elements() -> Column:
-    """The elements that a reader's selectors found on the page."""
-    return F.col("elements")
+def label_reach(expected: Column) -> Column:
+    """How many labels to spell out of a header that should have the ``expected`` ones."""
+    return F.zeroifnull(F.array_size(expected)) + F.col("spare_labels")
 
 
 def fault(name: str, applies: Column, *detail: Column | str) -> Column:
@@ -77,37 +85,45 @@ def table_count_fault(tables: Column, selector: str) -> Column:
     return fault("table", count != 1, f"expected one '{selector}' but found", count)
 
 
-def header_fault(code: Column, labels: Column, expected: Column, test: LabelTest) -> Column:
+def header_fault(code: Column, header: Column, expected: Column, test: LabelTest) -> Column:
     """The labels differ from the layout's."""
+    labels = header["labels"]
     found = F.coalesce(F.to_json(labels), F.lit("header levels of unequal width"))
-    differs = ~labels_pass(labels, expected, test)
-    return fault(
-        "header", differs, "layout", code, "expects", F.to_json(expected), "but got", found
-    )
+    more = F.concat(F.lit("and "), F.nullifzero(header["width"] - F.size(labels)), F.lit(" more"))
+    detail = ("layout", code, "expects", F.to_json(expected), "but got", found, more)
+    return fault("header", ~labels_pass(labels, expected, test), *detail)
 
 
 def row_fault(
-    code: Column, rows: Column, labels: Column, lacks: Callable[[Column], Column], what: str
+    code: Column, rows: Column, header: Column, lacks: Callable[[Column], Column], what: str
 ) -> Column:
-    """Some row is not as wide as the header, or lacks something else."""
-    bad = F.filter(rows, lambda row: (F.size(row["cells"]) != F.size(labels)) | lacks(row))
-    row_no = F.get(bad, 0)["row_no"]
+    """Some row's spans do not add up to the header's, or it lacks something else."""
+
+    def is_bad(row: Column) -> Column:
+        return (spans.width_of(row["stretches"]) != header["width"]) | lacks(row)
+
+    row_no = F.get(F.filter(rows, is_bad), 0)["row_no"]
     problem = f"is not as wide as the header or lacks {what}"
     return fault("row", row_no.isNotNull(), "layout", code, "row", row_no, problem)
 
 
-def sheet_row(index: Column, cells: Column, **details: Column) -> Column:
-    """A sheet's row, from its zero-based index, one text per label and any ``ROW_DETAILS``."""
+def sheet_row(index: Column, stretches: Column, **details: Column) -> Column:
+    """A sheet's row, from its zero-based index, its run-length text and any ``ROW_DETAILS``."""
     known = [
         details[name].alias(name) if name in details else F.expr(f"CAST(NULL AS STRING) AS {name}")
         for name in ROW_DETAILS
     ]
-    return F.struct((index + 1).alias("row_no"), cells.alias("cells"), *known)
+    return F.struct((index + 1).alias("row_no"), stretches.alias("stretches"), *known)
+
 
+def table_content(header: Column, rows: Column) -> Column:
+    """A table's header together with its rows, each a :func:`sheet_row`."""
+    return F.struct(header.alias("header"), rows.alias("rows"))
 
-def table_content(labels: Column, rows: Column) -> Column:
-    """A table's labels together with its rows, each a :func:`sheet_row`."""
-    return F.struct(labels.alias("labels"), rows.alias("rows"))
+
+def plain_header(labels: Column) -> Column:
+    """The header that has just these labels."""
+    return readings.header(F.size(labels), labels)
 
 
 def sheet(
@@ -116,20 +132,21 @@ def sheet(
     rules: Callable[[Column, Column], list[Column]],
     total: Column | None = None,
 ) -> Column:
-    """Judge some :func:`table_content`; ``rules`` lists the faults to try on its labels and rows.
+    """Judge some :func:`table_content`; ``rules`` lists the faults to try on its header and rows.
 
     ``total`` is how many entries the page says its list has. A faulty sheet keeps whatever rows
     could be read; they are for repair and never published.
     """
 
     def judged(read: Column) -> Column:
-        labels, rows = read["labels"], read["rows"]
+        header, rows = read["header"], read["rows"]
         return F.struct(
             code.cast("string").alias("layout_code"),
-            labels.alias("labels"),
+            header["width"].alias("width"),
+            header["labels"].alias("labels"),
             rows.alias("rows"),
             F.lit(total).cast("int").alias("total"),
-            F.coalesce(*rules(labels, rows)).alias("problem"),
+            F.coalesce(*rules(header, rows)).alias("problem"),
         )
 
     return bind(content, judged)
@@ -150,31 +167,32 @@ def current_pages(fetches: DataFrame, with_html: bool = True) -> DataFrame:
     return newest(successful(fetches) if with_html else successful(fetches).drop("html"))
 
 
-def check_pages(pages: DataFrame, *readers: PageReader) -> DataFrame:
+def check_pages(
+    pages: DataFrame, *readers: PageReader, spare_labels: int = SPARE_LABELS
+) -> DataFrame:
     """Add ``sheets``, and the page's ``fault`` and ``detail``, which are null if it is sound.
 
     Each page is parsed once, by the reader that applies to it; without one it has a layout fault.
     ``html`` is kept for faulty pages only.
     """
-    selectors = F.coalesce(
-        *(F.when(r.applies, constant(r.selectors, "array<string>")) for r in readers)
-    )
+    selectors = F.coalesce(*(F.when(r.applies, wanted(r.selectors)) for r in readers))
     sheets = F.coalesce(*(F.when(r.applies, r.sheets) for r in readers), _unreadable())
     read = (
-        use_all_cores(pages)
-        .withColumn("elements", find_elements(F.col("html"), selectors))
+        parse_pages(use_all_cores(pages), selectors)
+        .withColumn("spare_labels", F.lit(spare_labels))
         .withColumn("sheets", evaluate_once(sheets))
     )
     judged = read.select("*", F.inline(F.array(_worst_problem())))
     kept_html = F.when(F.col("fault").isNotNull(), F.col("html"))
-    return judged.withColumn("html", kept_html).drop("elements")
+    return judged.withColumn("html", kept_html).drop("page", "spare_labels")
 
 
 @cache
 def _unreadable() -> Column:
     nothing = F.lit(None)
     no_rules = fault("layout", F.lit(True), "no rules for site", F.col("site"))
-    return F.array(sheet(nothing, table_content(nothing, nothing), lambda *_: [no_rules]))
+    content = table_content(readings.header(nothing, nothing), nothing)
+    return F.array(sheet(nothing, content, lambda *_: [no_rules]))
 
 
 @cache
@@ -259,5 +277,10 @@ def sheets_of(checked: DataFrame) -> DataFrame:
 
 
 def rows_of(sheets: DataFrame) -> DataFrame:
-    """One row per row of each sheet: ``row_no``, ``cells`` and the ``ROW_DETAILS``."""
-    return sheets.drop("html").select("*", F.inline("rows")).drop("rows")
+    """One row per row of each sheet: ``row_no``, ``stretches``, ``cells`` and the ``ROW_DETAILS``.
+
+    ``cells`` has a text for each column, in a faulty sheet only up to a little beyond its labels.
+    """
+    reach = F.zeroifnull(F.array_size("labels")) + SPARE_LABELS
+    rows = sheets.drop("html").select("*", F.inline("rows")).drop("rows")
+    return rows.withColumn("cells", spans.spell_out(F.col("stretches"), reach))

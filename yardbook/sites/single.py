@@ -2,13 +2,15 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.arrays import bind
-from yardbook.functions.readings import filled_reading
+from yardbook.functions.elements import found_elements
+from yardbook.functions.readings import filled_header, filled_rows
+from yardbook.functions.spans import MAX_COLUMNS
 from yardbook.keys import CRAWL_WEEK
 from yardbook.operators.cells import typed_rows
+from yardbook.operators.html import Reading
 from yardbook.sites import sheets
 from yardbook.sites.catalog import SINGLE
 
@@ -17,19 +19,22 @@ TABLE = "table"
 
 @cache
 def reader() -> sheets.PageReader:
-    """The only rule is that the page has exactly one table, nested ones counted."""
-    tables = sheets.found_elements()
-
-    def content(table: Column) -> Column:
-        rows = F.transform(table["rows"], lambda cells, index: sheets.sheet_row(index, cells))
-        return sheets.table_content(table["labels"], rows)
-
-    read = bind(filled_reading(F.get(tables, 0)), content)
-    sheet = sheets.sheet(F.lit(None), read, lambda *_: [sheets.table_count_fault(tables, TABLE)])
-    return sheets.PageReader(SINGLE, [TABLE], F.array(sheet))
+    """The page must have exactly one table, nested ones counted, whose rows fit into records."""
+    tables = found_elements()
+    table = F.get(tables, 0)
+    width = table["filled"]["width"]
+    reach = F.when(width <= MAX_COLUMNS, width).otherwise(0)
+    rows = F.transform(filled_rows(table, reach), lambda row, index: sheets.sheet_row(index, row))
+    faults = [
+        sheets.table_count_fault(tables, TABLE),
+        sheets.fault("table", width > MAX_COLUMNS, width, f"columns exceed a record's {MAX_COLUMNS}"),
+    ]
+    content = sheets.table_content(filled_header(table, reach), rows)
+    sheet = sheets.sheet(F.lit(None), content, lambda *_: faults)
+    return sheets.PageReader(SINGLE, {TABLE: Reading.FILLED}, F.array(sheet))
 
 
 def weekly_rows(checked: DataFrame) -> DataFrame:
     """The sound pages' data rows as ``cells``, with their table's ``labels`` and ``types``."""
     tables = sheets.sheets_of(checked.where(SINGLE.owns_row() & sheets.is_sound()))
-    return typed_rows(tables.withColumn("rows", F.col("rows.cells")), *CRAWL_WEEK, "page_id")
+    return typed_rows(tables.withColumn("rows", F.col("rows.stretches")), *CRAWL_WEEK, "page_id")
