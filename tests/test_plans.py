@@ -5,14 +5,20 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from tests.support.inputs import request
+from tests.support import inputs
+from tests.support.compare import assert_rows
+from tests.support.inputs import at
 from tests.support.markup import kicker_page
+from tests.support.page_by_page import current
+from yardbook.operators import bloom
 from yardbook.plans.crawl import audit
 from yardbook.plans.forecasts import consensus
 from yardbook.plans.pages import extraction, games, publishing, validation
 from yardbook.runtime import materialize, new_folder, use_all_cores
-from yardbook.sites import sheets
+from yardbook.sites import bypos, sheets
 
 
 def plan_of(frame) -> str:
@@ -24,6 +30,12 @@ def untruncated_plans(set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture
+def large_input(set_conf):
+    """Makes no table count as small, so that the plans are those of a cluster."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -43,18 +55,9 @@ def test_each_page_is_parsed_once_and_in_batches(spark, small_dir, job):
     assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
-def test_the_site_filter_reaches_the_scan_and_copies_are_dropped_before_the_shuffle(
-    spark, small_dir
-):
+def test_the_site_filter_reaches_the_scan(spark, small_dir):
     plan = plan_of(games.player_positions(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*EqualTo\(site,box\)", plan)
-    assert re.search(r"Exchange hashpartitioning\(site.*\n.*WindowGroupLimit .* Partial", plan)
-
-
-def shuffled_columns(frame) -> set[str]:
-    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
 @pytest.mark.parametrize(
@@ -67,24 +70,53 @@ def shuffled_columns(frame) -> set[str]:
         validation.grid_masked_row_counts,
     ],
 )
-def test_no_exchange_carries_html(spark, small_dir, set_conf, job):
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    shuffled = shuffled_columns(job(spark, small_dir))
-    assert "page_id" in shuffled and not shuffled & {"html", "elements"}
-
-
-def test_a_weekly_run_shuffles_no_sound_html(spark, make_tables, set_conf, monkeypatch):
+def test_only_flagged_fetches_take_html_through_an_exchange(spark, small_dir, large_input, job):
+    frame = job(spark, small_dir)
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (\w+\(\w+)", plan)
+    with_html = [by for columns, by in exchanges if "html#" in columns]
+    assert exchanges and not any("page#" in columns for columns, _ in exchanges)
+    if job is validation.header_drift_history:
+        assert not with_html
+    else:
+        assert with_html == ["hashpartitioning(page_id"] * 2
+        copies_dropped_first = r"hashpartitioning\(page_id.*\n.*WindowGroupLimit .* Partial"
+        assert re.search(copies_dropped_first, plan_of(frame))
+
+
+@pytest.mark.parametrize("size", ["small", "large", "more than the filter holds"])
+def test_only_current_fetches_reach_the_parser(frame, layouts, request, monkeypatch, size):
+    if size != "small":
+        request.getfixturevalue("large_input")
+    if size == "more than the filter holds":
+        monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    dice, parsed, parse = random.Random(3), Observation(), sheets.parse_pages
+    fetches = [
+        kicker_page("Al", league_id=dice.randrange(90), fetched_at=at(dice.randrange(3)))
+        | dice.choice([{}, {}, {}, {"html": None}])
+        for _ in range(200)
+    ]
+    ids = F.sort_array(F.collect_list("page_id")).alias("ids")
+    monkeypatch.setattr(sheets, "parse_pages", lambda rows, css: parse(rows.observe(parsed, ids), css))
+    pages = frame("stored_pages", *fetches, *fetches[:40])
+    checked = sheets.check_and_keep(pages, bypos.reader(layouts))
+    expected = sorted(page["page_id"] for page in current(fetches))
+    assert parsed.get["ids"] == expected
+    assert_rows(checked.select("page_id"), zip(expected))
+
+
+def test_a_weekly_run_shuffles_no_sound_html(spark, make_tables, large_input, monkeypatch):
     def shuffle_files() -> dict[str, int]:
         store = spark._jsc.sc().env().blockManager().diskBlockManager()
         folders = map(Path, store.localDirsString())
         files = (file for folder in folders for file in folder.glob("*/shuffle_*.data"))
         return {file.name: spark._jvm.java.io.File(str(file)).length() for file in files}
 
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(sheets, "MAX_BROADCAST_WEEKS", 0)
-    page, ballast = kicker_page("Al"), random.Random(0).randbytes(1_000_000)
+    older, page = kicker_page("Bo", "Cy", page_id=1), kicker_page("Al", page_id=2)
+    ballast = random.Random(0).randbytes(1_000_000)
     page["html"] += f"<!-- {ballast.hex()} -->"
-    data_dir = make_tables(stored_pages=[page], scrape_runs=[request("bypos")])
+    data_dir = make_tables(stored_pages=[older, page], scrape_runs=[inputs.request("bypos")])
     earlier = shuffle_files()
     assert publishing.all_sites_weekly_run(spark, data_dir).first()["row_count"] == 1
     written = sum(size for name, size in shuffle_files().items() if name not in earlier)

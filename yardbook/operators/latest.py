@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardbook.operators.bloom import split_by_filter
+from yardbook.operators.joins import join_summary
+from yardbook.runtime import keep_and_measure, materialize_table
+
 
 def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the one that is greatest in ``order``, whole.
@@ -22,3 +26,26 @@ def latest_wide(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def latest_in_place(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The rows of :func:`latest`, for heavy rows most of which are the only one of their key.
+
+    The last of ``order`` is an id that only copies share. The ids that are superseded or repeated
+    are worked out from the narrow columns. Only the rows that a filter of those ids flags are
+    joined with them and shuffled; all others stay in the task that reads them. ``rows`` is scanned
+    several times, so it should be no more than a filtered table.
+    """
+    row_id = order[-1]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order))[row_id].alias(row_id))
+    votes = rows.select(row_id, F.lit(False).alias("_wins"))
+    ids = votes.union(winners.select(row_id, F.lit(True))).groupBy(row_id)
+    ids = ids.agg(F.bool_or("_wins").alias("_wins"), F.count_if(~F.col("_wins")).alias("_copies"))
+    unsettled, counted = keep_and_measure(
+        ids.where(~F.col("_wins") | (F.col("_copies") > 1)), materialize_table, ids=F.count("*")
+    )
+    if not counted["ids"]:
+        return rows
+    flagged, settled = split_by_filter(rows, unsettled, row_id, counted["ids"])
+    current = join_summary(flagged, unsettled.where(~F.col("_wins")), [row_id], "anti")
+    return settled.unionByName(latest_wide(current, [row_id], order))

@@ -10,7 +10,7 @@ from yardbook.functions.urls import fill_template
 from yardbook.keys import PAGE, SITE_WEEK
 from yardbook.operators.expand import count_off
 from yardbook.operators.html import Reading, parse_pages
-from yardbook.runtime import materialize, new_folder, use_all_cores
+from yardbook.runtime import materialize, new_folder
 from yardbook.sites import paged
 from yardbook.sites.catalog import PAGED, is_known_site, per_site
 from yardbook.sites.sheets import current_pages
@@ -75,10 +75,10 @@ def page_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per list and offset 1, 26, 51 and so on. ``page_id`` is null for a page still to fetch.
     """
     fetches = read_table(spark, data_dir, "stored_pages").where(PAGED.owns_row())
-    # Only first pages are parsed, so the others cross the shuffle without their content.
+    # Only first pages are parsed, so the others go on without their content.
     html = F.when(paged.page_offset() == 1, F.col("html")).when(F.col("html").isNotNull(), "")
     current = current_pages(fetches.withColumn("html", html)).where(F.col("pos_code").isNotNull())
-    titled = parse_pages(use_all_cores(current), {paged.TITLE: Reading.TEXT})
+    titled = parse_pages(current, {paged.TITLE: Reading.TEXT})
     total = paged.list_total(first_text(found_elements())).alias("total")
     pages = materialize(titled.select(*paged.LIST, "url", "page_id", total))
     stored = pages.groupBy(*paged.LIST, paged.page_offset().alias("page_offset")).agg(

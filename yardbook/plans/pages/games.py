@@ -19,7 +19,7 @@ from yardbook.operators.cells import unnest
 from yardbook.operators.html import Reading, parse_pages
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import new_folder, run_together, use_all_cores
+from yardbook.runtime import new_folder, run_together
 from yardbook.sites import box, box_scores, sheets
 from yardbook.sites.catalog import BOX
 from yardbook.sites.wide import wide_table
@@ -47,7 +47,7 @@ def game_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = read_table(spark, data_dir, "stored_pages").where(BOX.owns_row())
     links = box_scores.game_links(sheets.check_current_pages(fetches, box.index_reader()))
-    stored = sheets.current_pages(fetches, with_html=False).where(box.is_game_page())
+    stored = sheets.newest(sheets.successful(fetches).drop("html")).where(box.is_game_page())
     stored = stored.withColumnsRenamed({"url": "game_url", "page_id": "game_page_id"})
     return join_summary(links, stored, [*CRAWL_WEEK, "game_url"], "left").select(
         *LEAGUE_WEEK, "index_page_id", "summary_no", "games_listed", "game_url", "game_page_id"
@@ -103,15 +103,14 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     checked, so this also shows what a rejected page holds.
     """
     fetches = read_table(spark, data_dir, "stored_pages").where(BOX.owns_row())
-    games = use_all_cores(sheets.successful(fetches))
+    games = sheets.current_pages(fetches).where(box.is_game_page())
     table, reach = F.get(found_elements(), 0), F.lit(4)
     reading = F.struct(
         filled_header(table, reach)["labels"].alias("labels"),
         F.transform(filled_rows(table, reach), lambda row: spell_out(row, reach)).alias("rows"),
     )
     parsed = parse_pages(games, {f"table#{box.TEAM_STATS}": Reading.FILLED})
-    tables = parsed.select("*", F.inline(F.array(reading)))
-    tables = sheets.newest(tables.drop("html", "page")).where(box.is_game_page())
+    tables = parsed.select(*GAME, "page_id", F.inline(F.array(reading)))
 
     def first_of_each(row_labels: Column) -> Column:
         return F.filter("rows", lambda row, at: F.array_position(row_labels, row[0]) == at + 1)

@@ -12,9 +12,9 @@ from yardbook.operators.html import parse_pages
 from yardbook.operators.latest import latest_wide
 from yardbook.plans.pages.publishing import all_jobs, readers_of
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import materialize, new_folder, use_all_cores
+from yardbook.runtime import materialize, new_folder
 from yardbook.sites import box, bypos, grid, paged, sheets
-from yardbook.sites.catalog import GRID, SINGLE, per_site
+from yardbook.sites.catalog import GRID, per_site
 from yardbook.sources.layouts import Layouts, read_layouts
 from yardbook.sources.tables import read_table
 
@@ -73,9 +73,8 @@ def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Its key spells out ``MAX_COLUMNS`` labels beyond those of the layout, and counts any further ones.
     """
     fetches = read_table(spark, data_dir, "stored_pages")
-    fetches = fetches.where(F.col("html").isNotNull() & ~SINGLE.owns_row())
     readers = layout_readers(read_layouts(spark, data_dir))
-    checked = sheets.check_pages(fetches, *readers, spare_labels=MAX_COLUMNS)
+    checked = sheets.check_fetches(fetches, *readers, spare_labels=MAX_COLUMNS)
     further = F.concat(F.lit("+"), F.nullifzero(F.col("width") - F.size("labels")))
     return (
         sheets.sheets_of(latest_wide(checked, ["page_id"], ["fetched_at"]))
@@ -101,10 +100,9 @@ def grid_masked_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     elements, masks = found_elements(), F.col("masks")
     statistics = grid.player_rows(elements, grid.STATISTICS)
     pages = (
-        parse_pages(use_all_cores(sheets.successful(fetches)), grid.PLAYER_TABLES)
+        parse_pages(sheets.current_pages(fetches), grid.PLAYER_TABLES)
         .withColumn("masks", evaluate_once(F.transform(statistics, grid.is_masked)))
         .withColumn("names", evaluate_once(grid.names(elements)))
-        .transform(sheets.newest)
         .where(masks.isNotNull() & F.col("names").isNotNull())
     )
     visible = F.size(F.array_remove(masks, True))

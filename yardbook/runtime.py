@@ -6,7 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from yardbook import jvm
 
@@ -71,16 +71,32 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def keep_and_measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame], **totals: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """``keep`` the rows, as :func:`materialize` does, and take some ``totals`` in the same pass.
+
+    The totals are for sizing later steps. Without rows they are 0.
+    """
+    seen = Observation()
+    kept = keep(rows.observe(seen, *(total.alias(name) for name, total in totals.items())))
+    return kept, {name: seen.get.get(name) or 0 for name in totals}
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether no core would get more of these rows than the session would broadcast to it."""
+    per_core = min(jvm.broadcast_bytes(rows.sparkSession), SMALL_INPUT_BYTES_PER_CORE)
+    return jvm.estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * per_core
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores before a step that costs much per byte.
 
     Spark sizes tasks by compressed bytes and would parse a few megabytes of pages in a single
-    one. Small means that no core gets more than the session would broadcast to it. A large input
-    has enough partitions already and is not shuffled.
+    one. A large input has enough partitions already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_core = min(jvm.broadcast_bytes(rows.sparkSession), SMALL_INPUT_BYTES_PER_CORE)
-    return rows.repartition(cores) if jvm.estimated_bytes(rows) < cores * per_core else rows
+    return rows.repartition(cores) if is_small(rows) else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -61,7 +61,7 @@ def _index_reader(root: str) -> sheets.PageReader:
     no_block = sheets.fault("table", block.isNull(), f"no '{SUMMARIES}'")
     sheet = sheets.sheet(F.lit(None), content, lambda *_: [no_block], F.array_size(summaries))
     selectors = dict.fromkeys([SUMMARIES, SUMMARY, GAME_LINK], Reading.TEXT)
-    return sheets.PageReader(BOX, selectors, F.array(sheet), ~is_game_page())
+    return sheets.PageReader(BOX, selectors, F.array(sheet), only=~is_game_page())
 
 
 class GameTables(NamedTuple):
@@ -69,14 +69,18 @@ class GameTables(NamedTuple):
 
     ids: Sequence[str]
     reading: Reading
-    sheets: Column
+    read: Column
+    parts: Sequence[sheets.TablePart] = ()
+    columns: int = 0
 
 
 def game_reader(*groups: GameTables) -> sheets.PageReader:
     """Read and judge only the given tables."""
     selectors = {f"table#{table_id}": group.reading for group in groups for table_id in group.ids}
-    read = F.concat(*(group.sheets for group in groups))
-    return sheets.PageReader(BOX, selectors, read, is_game_page())
+    read = F.concat(*(group.read for group in groups))
+    parts = [part for group in groups for part in group.parts]
+    columns = max(group.columns for group in groups)
+    return sheets.PageReader(BOX, selectors, read, parts, columns, is_game_page())
 
 
 def whole_game_reader(layouts: Layouts, clubs: Clubs) -> sheets.PageReader:
@@ -84,26 +88,31 @@ def whole_game_reader(layouts: Layouts, clubs: Clubs) -> sheets.PageReader:
     return game_reader(sections(layouts), snap_counts(), team_stats(layouts, clubs))
 
 
+def _selector(table_id: Column) -> Column:
+    return F.concat(F.lit("table#"), table_id)
+
+
+def _table(table_id: Column) -> Column:
+    return E.first_match(E.found_elements(), _selector(table_id))
+
+
 def _game_tables(
     ids: Sequence[str],
     reading: Reading,
-    content: Callable[[Column, Column], Column],
+    content: Callable[[Column], Column],
     rules: Callable[[Column, Column, Column], list[Column]],
 ) -> GameTables:
     """Every table is required, except that a game in which nobody returned has no such sheet."""
 
-    def table(table_id: Column) -> Column:
-        return E.first_match(E.found_elements(), F.concat(F.lit("table#"), table_id))
-
     def read(table_id: Column) -> Column:
-        absent = sheets.fault("table", table(table_id).isNull(), "no table", table_id)
+        absent = sheets.fault("table", _table(table_id).isNull(), "no table", table_id)
         return sheets.sheet(
             table_id,
-            bind(table(table_id), lambda found: content(table_id, found)),
+            content(table_id),
             lambda header, rows: [absent, *rules(table_id, header, rows)],
         )
 
-    due = F.filter(F.lit(list(ids)), lambda each: (each != RETURNS) | table(each).isNotNull())
+    due = F.filter(F.lit(list(ids)), lambda each: (each != RETURNS) | _table(each).isNotNull())
     return GameTables(ids, reading, F.transform(due, read))
 
 
@@ -123,16 +132,17 @@ def _player_fault(table_id: Column, header: Column, rows: Column) -> Column:
 def sections(layouts: Layouts, ids: tuple[str, ...] = tuple(SECTIONS)) -> GameTables:
     """The player statistics, whose labels must equal their layout's exactly."""
 
-    def content(table_id: Column, table: Column) -> Column:
-        reach = sheets.label_reach(layouts.page_labels(BOX.name, table_id))
-        return sheets.table_content(readings.raw_header(table, reach), _player_rows(table))
+    def content(table_id: Column) -> Column:
+        header = sheets.part_of(_selector(table_id), readings.raw_header)
+        return sheets.table_content(header, _player_rows(_table(table_id)))
 
     def rules(table_id: Column, header: Column, rows: Column) -> list[Column]:
         expected = layouts.page_labels(BOX.name, table_id)
         drifted = sheets.header_fault(table_id, header, expected, equals)
         return [drifted, _player_fault(table_id, header, rows)]
 
-    return _game_tables(ids, Reading.RAW, content, rules)
+    tables = _game_tables(ids, Reading.RAW, content, rules)
+    return tables._replace(parts=[readings.raw_header], columns=layouts.widest(BOX.name))
 
 
 @cache
@@ -142,7 +152,9 @@ def snap_counts() -> GameTables:
     The sheet has a label only where a header cell begins, so those may also span any width.
     """
 
-    def content(table_id: Column, table: Column) -> Column:
+    def content(table_id: Column) -> Column:
+        table = _table(table_id)
+
         def read(levels: Column) -> Column:
             width = readings.header_width(levels)
             starts = F.when(width.isNotNull(), readings.label_starts(levels))
@@ -179,11 +191,12 @@ def team_stats(layouts: Layouts, clubs: Clubs) -> GameTables:
         [column._asdict() for column in layouts.of(BOX.name)[TEAM_STATS]],
         "array<struct<page_label string, piece_no int>>",
     )
+    parts = readings.filled_header, readings.filled_rows
 
-    def content(table_id: Column, table: Column) -> Column:
-        teams = skip(readings.filled_header(table, F.lit(sheets.SPARE_LABELS))["labels"], 1)
-        reach = F.lit(3)
-        totals = F.transform(readings.filled_rows(table, reach), lambda r: spans.spell_out(r, reach))
+    def content(table_id: Column) -> Column:
+        header, shown = (sheets.part_of(_selector(table_id), part) for part in parts)
+        teams = skip(header["labels"], 1)
+        totals = F.transform(shown, lambda row: spans.spell_out(row, F.lit(3)))
         rows = bind(totals, lambda grid: _transpose(grid, teams, wanted))
         return sheets.table_content(sheets.plain_header(wanted["page_label"]), rows)
 
@@ -198,7 +211,7 @@ def team_stats(layouts: Layouts, clubs: Clubs) -> GameTables:
             sheets.fault("row", lacking, table_id, "lacks a row, value or piece of its layout"),
         ]
 
-    return _game_tables([TEAM_STATS], Reading.FILLED, content, rules)
+    return _game_tables([TEAM_STATS], Reading.FILLED, content, rules)._replace(parts=parts)
 
 
 def _transpose(grid: Column, teams: Column, wanted: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions import readings, spans
-from yardbook.functions.arrays import bind, constant, drop_ends
+from yardbook.functions.arrays import constant, drop_ends
 from yardbook.functions.elements import found_elements
 from yardbook.functions.headers import equals_in_upper_case
 from yardbook.operators.html import Reading
@@ -26,14 +26,11 @@ def reader(layouts: Layouts) -> sheets.PageReader:
     tables, code = found_elements(), F.col("pos_code")
     expected = layouts.page_labels(BYPOS.name, code)
     implied = constant(IMPLIED_POSITIONS, "map<string, string>")[code]
-    found, reach = F.get(tables, 0), sheets.label_reach(expected)
+    parts = readings.filled_header, readings.filled_rows
+    whole, rows = (sheets.part_of(TABLE, part) for part in parts)
 
     def read_row(row: Column, index: Column) -> Column:
-        inner = spans.between(row, 1, found["filled"]["width"] - 1)
-        return sheets.sheet_row(index, inner, pos=implied)
-
-    def without_ends(header: Column) -> Column:
-        return readings.header(F.greatest(header.width - 2, F.lit(0)), drop_ends(header.labels))
+        return sheets.sheet_row(index, spans.between(row, 1, whole["width"] - 1), pos=implied)
 
     def rules(header: Column, rows: Column) -> list[Column]:
         return [
@@ -42,12 +39,10 @@ def reader(layouts: Layouts) -> sheets.PageReader:
             sheets.header_fault(code, header, expected, equals_in_upper_case),
         ]
 
-    content = sheets.table_content(
-        bind(readings.filled_header(found, reach), without_ends),
-        F.transform(readings.filled_rows(found, reach), read_row),
-    )
-    sheet = sheets.sheet(code, content, rules)
-    return sheets.PageReader(BYPOS, {TABLE: Reading.FILLED}, F.array(sheet))
+    inner = readings.header(F.greatest(whole["width"] - 2, F.lit(0)), drop_ends(whole["labels"]))
+    sheet = sheets.sheet(code, sheets.table_content(inner, F.transform(rows, read_row)), rules)
+    columns = layouts.widest(BYPOS.name)
+    return sheets.PageReader(BYPOS, {TABLE: Reading.FILLED}, F.array(sheet), parts, columns)
 
 
 @cache

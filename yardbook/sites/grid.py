@@ -69,9 +69,7 @@ def reader(layouts: Layouts) -> sheets.PageReader:
     elements, code = E.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(GRID.name, code)
     tables = {"header": HEADER, "statistics": STATISTICS, "names": NAMES}
-    reach = sheets.label_reach(expected)
-    labelled = bind(first_match(elements, HEADER), lambda found: filled_header(found, reach))
-    content = sheets.table_content(labelled, _unmasked_rows(elements))
+    content = sheets.table_content(sheets.part_of(HEADER, filled_header), _unmasked_rows(elements))
 
     def rules(header: Column, rows: Column) -> list[Column]:
         return [
@@ -84,8 +82,9 @@ def reader(layouts: Layouts) -> sheets.PageReader:
             sheets.row_fault(code, rows, header, lambda row: row["player_name"].isNull(), "a name"),
         ]
 
-    sheet = sheets.sheet(code, content, rules)
-    return sheets.PageReader(GRID, {HEADER: Reading.FILLED} | PLAYER_TABLES, F.array(sheet))
+    read = F.array(sheets.sheet(code, content, rules))
+    selectors = {HEADER: Reading.FILLED} | PLAYER_TABLES
+    return sheets.PageReader(GRID, selectors, read, [filled_header], layouts.widest(GRID.name))
 
 
 @cache

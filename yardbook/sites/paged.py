@@ -67,10 +67,8 @@ def reader(layouts: Layouts) -> sheets.PageReader:
     """One table, whose first cell packs the player's name, position and team."""
     elements, code = E.found_elements(), F.col("pos_code")
     expected = layouts.page_labels(PAGED.name, code)
-    found = E.first_match(elements, TABLE)
-    content = sheets.table_content(
-        raw_header(found, sheets.label_reach(expected)), F.transform(body_rows(found), _read_row)
-    )
+    body = F.transform(body_rows(E.first_match(elements, TABLE)), _read_row)
+    content = sheets.table_content(sheets.part_of(TABLE, raw_header), body)
 
     def rules(header: Column, rows: Column) -> list[Column]:
         return [
@@ -81,7 +79,8 @@ def reader(layouts: Layouts) -> sheets.PageReader:
         ]
 
     sheet = sheets.sheet(code, content, rules, list_total(E.first_text(matching(elements, TITLE))))
-    return sheets.PageReader(PAGED, {TABLE: Reading.RAW, TITLE: Reading.TEXT}, F.array(sheet))
+    selectors, columns = {TABLE: Reading.RAW, TITLE: Reading.TEXT}, layouts.widest(PAGED.name)
+    return sheets.PageReader(PAGED, selectors, F.array(sheet), [raw_header], columns)
 
 
 def list_totals(pages: DataFrame) -> DataFrame:

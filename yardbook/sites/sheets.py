@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from yardbook.functions import readings, spans
 from yardbook.functions.arrays import bind, constant, evaluate_once
+from yardbook.functions.elements import first_match, found_elements
 from yardbook.functions.headers import LabelTest, labels_pass
 from yardbook.keys import CRAWL_WEEK, FETCH_ORDER, PAGE
 from yardbook.operators.html import Reading, parse_pages, wanted
 from yardbook.operators.joins import join_summary
-from yardbook.operators.latest import latest_wide
-from yardbook.runtime import materialize, materialize_by, use_all_cores
+from yardbook.operators.latest import latest_in_place, latest_wide
+from yardbook.runtime import is_small, materialize, materialize_by, use_all_cores
 from yardbook.sites.catalog import SITES, Site, is_known_site
 from yardbook.sources.tables import read_table
 
@@ -42,18 +43,24 @@ SHEET_SCHEMA = f"""layout_code string, width bigint, labels array<string>,
     rows array<struct<row_no int, stretches {spans.ROW_TYPE}, {_DETAILS}>>,
     total int, problem struct<fault string, detail string>"""
 
+# A function of ``functions.readings`` that takes a table and a reach.
+TablePart = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True, eq=False)
 class PageReader:
     """How to read a site's pages: ``sheets`` is an array made from what ``selectors`` find.
 
-    ``only`` narrows the reader down where a site has several kinds of page. The expressions are
-    large and take a while to build, so the functions that make readers are cached.
+    ``parts`` are those that it asks :func:`part_of` for, and ``columns`` tells how many a sound table
+    has. ``only`` narrows the reader down where a site has several kinds of page. The expressions
+    are large and take a while to build, so the functions that make readers are cached.
     """
 
     site: Site
     selectors: dict[str, Reading]
     sheets: Column
+    parts: Sequence[TablePart] = ()
+    columns: Column | int = 0
     only: Column | None = None
 
     @cached_property
@@ -61,9 +68,18 @@ class PageReader:
         return self.site.owns_row() if self.only is None else self.site.owns_row() & self.only
 
 
-def label_reach(expected: Column) -> Column:
-    """How many labels to spell out of a header that should have the ``expected`` ones."""
-    return F.zeroifnull(F.array_size(expected)) + F.col("spare_labels")
+def part_of(selector: Column | str, part: TablePart) -> Column:
+    """The header or rows of the first table that a selector found.
+
+    All readers of a run share one expression for each part, which keeps the plan small.
+    """
+    return F.col(part.__name__)[selector]
+
+
+@cache
+def _by_selector(part: TablePart) -> Column:
+    tables = F.transform_values("selectors", lambda css, _: first_match(found_elements(), css))
+    return F.transform_values(tables, lambda _, table: part(table, F.col("reach")))
 
 
 def fault(name: str, applies: Column, *detail: Column | str) -> Column:
@@ -162,9 +178,16 @@ def newest(fetches: DataFrame) -> DataFrame:
     return latest_wide(fetches, PAGE, FETCH_ORDER)
 
 
-def current_pages(fetches: DataFrame, with_html: bool = True) -> DataFrame:
-    """Each page's newest successful fetch."""
-    return newest(successful(fetches) if with_html else successful(fetches).drop("html"))
+def current_pages(fetches: DataFrame) -> DataFrame:
+    """Each page's newest successful fetch, spread over enough tasks to be parsed.
+
+    A small input has to be shuffled to fill the cores, and is reduced on the way. Of a large one,
+    only the html of superseded and repeated fetches ever moves.
+    """
+    fetched, cores = successful(fetches), fetches.sparkSession.sparkContext.defaultParallelism
+    if is_small(fetched):
+        return newest(fetched.repartition(cores, *PAGE))
+    return latest_in_place(fetched, PAGE, FETCH_ORDER)
 
 
 def check_pages(
@@ -177,14 +200,15 @@ def check_pages(
     """
     selectors = F.coalesce(*(F.when(r.applies, wanted(r.selectors)) for r in readers))
     sheets = F.coalesce(*(F.when(r.applies, r.sheets) for r in readers), _unreadable())
-    read = (
-        parse_pages(use_all_cores(pages), selectors)
-        .withColumn("spare_labels", F.lit(spare_labels))
-        .withColumn("sheets", evaluate_once(sheets))
-    )
+    reach = F.coalesce(*(F.when(r.applies, r.columns) for r in readers)) + spare_labels
+    asked = pages.withColumns({"selectors": selectors, "reach": reach})
+    read = parse_pages(asked, F.col("selectors"))
+    for part in dict.fromkeys(part for reader in readers for part in reader.parts):
+        read = read.withColumn(part.__name__, _by_selector(part))
+    read = read.select(*pages.columns, evaluate_once(sheets).alias("sheets"))
     judged = read.select("*", F.inline(F.array(_worst_problem())))
     kept_html = F.when(F.col("fault").isNotNull(), F.col("html"))
-    return judged.withColumn("html", kept_html).drop("page", "spare_labels")
+    return judged.withColumn("html", kept_html)
 
 
 @cache
@@ -207,25 +231,33 @@ def _worst_problem() -> Column:
     return F.array_min(ranked)["it"]
 
 
-def check_fetches(fetches: DataFrame, *readers: PageReader) -> DataFrame:
-    """:func:`check_pages` for all successful fetches of the readers' sites, where they are read.
-
-    With readers for all sites, pages of unknown sites are kept as well, to be reported as faulty.
-    A page of a kind that no reader wants loses its html unread.
-    """
-    sites = sorted({reader.site.name for reader in readers})
-    own = successful(fetches).where(F.col("site").isin(sites) | _is_stray(readers))
-    return check_pages(own.withColumn("html", F.when(_is_wanted(readers), F.col("html"))), *readers)
+def check_fetches(fetches: DataFrame, *readers: PageReader, **options: int) -> DataFrame:
+    """:func:`check_pages` for all successful fetches, current or not, that a reader applies to."""
+    own = _of_sites(successful(fetches), readers).where(_is_wanted(readers))
+    return check_pages(use_all_cores(own), *readers, **options)
 
 
-def check_current_pages(fetches: DataFrame, *readers: PageReader) -> DataFrame:
-    """:func:`check_fetches` for those current pages that one of ``readers`` applies to.
+def check_current_pages(
+    fetches: DataFrame, *readers: PageReader, weeks: DataFrame | None = None
+) -> DataFrame:
+    """:func:`check_pages` for the current pages that a reader applies to. No other is parsed.
 
-    The current fetch is chosen after parsing. That parses superseded fetches too, but only sheets
-    and the html of faulty pages are shuffled.
+    With readers for all sites, pages of unknown sites are kept as well, to be reported as faulty.
+    Given ``weeks``, only the pages that agree with one of its rows in all its columns are kept. Up
+    to ``MAX_BROADCAST_WEEKS`` are applied before parsing, and more of them after it.
     """
+    if weeks is not None:
+        if weeks.count() > MAX_BROADCAST_WEEKS:
+            return join_summary(check_current_pages(fetches, *readers), weeks, weeks.columns, "semi")
+        fetches = fetches.join(F.broadcast(weeks), weeks.columns, "semi")
     # A page's kind is that of its current fetch, so only the site can be filtered beforehand.
-    return newest(check_fetches(fetches, *readers)).where(_is_wanted(readers))
+    pages = current_pages(_of_sites(fetches, readers))
+    return check_pages(pages.where(_is_wanted(readers)), *readers)
+
+
+def _of_sites(fetches: DataFrame, readers: Sequence[PageReader]) -> DataFrame:
+    sites = sorted({reader.site.name for reader in readers})
+    return fetches.where(F.col("site").isin(sites) | _is_stray(readers))
 
 
 def _is_stray(readers: Sequence[PageReader]) -> Column:
@@ -236,23 +268,17 @@ def _is_wanted(readers: Sequence[PageReader]) -> Column:
     return reduce(or_, (reader.applies for reader in readers), _is_stray(readers))
 
 
+def keep_checked(checked: DataFrame, readers: Sequence[PageReader]) -> DataFrame:
+    """Keep checked pages in the shared folder, so that no later step parses them again."""
+    several_sites = len({reader.site for reader in readers}) > 1
+    return materialize_by(checked, "site") if several_sites else materialize(checked)
+
+
 def check_and_keep(
     fetches: DataFrame, *readers: PageReader, weeks: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`check_current_pages`, kept in the shared folder so that no later step parses again.
-
-    Given ``weeks``, only the pages that agree with one of its rows in all its columns are kept. Up
-    to ``MAX_BROADCAST_WEEKS`` are applied before parsing, and more of them after it.
-    """
-    if weeks is None:
-        checked = check_current_pages(fetches, *readers)
-    elif weeks.count() <= MAX_BROADCAST_WEEKS:
-        asked_for = fetches.join(F.broadcast(weeks), weeks.columns, "semi")
-        checked = check_current_pages(asked_for, *readers)
-    else:
-        checked = join_summary(check_current_pages(fetches, *readers), weeks, weeks.columns, "semi")
-    several_sites = len({reader.site for reader in readers}) > 1
-    return materialize_by(checked, "site") if several_sites else materialize(checked)
+    """:func:`check_current_pages`, then :func:`keep_checked`."""
+    return keep_checked(check_current_pages(fetches, *readers, weeks=weeks), readers)
 
 
 def read_current_pages(spark: SparkSession, data_dir: str, *readers: PageReader) -> DataFrame:

@@ -20,18 +20,16 @@ TABLE = "table"
 @cache
 def reader() -> sheets.PageReader:
     """The page must have exactly one table, nested ones counted, whose rows fit into records."""
-    tables = found_elements()
-    table = F.get(tables, 0)
-    width = table["filled"]["width"]
-    reach = F.when(width <= MAX_COLUMNS, width).otherwise(0)
-    rows = F.transform(filled_rows(table, reach), lambda row, index: sheets.sheet_row(index, row))
+    parts = filled_header, filled_rows
+    header, rows = (sheets.part_of(TABLE, part) for part in parts)
+    excess = header["width"], f"columns exceed the {MAX_COLUMNS} that a record can have"
     faults = [
-        sheets.table_count_fault(tables, TABLE),
-        sheets.fault("table", width > MAX_COLUMNS, width, f"columns exceed a record's {MAX_COLUMNS}"),
+        sheets.table_count_fault(found_elements(), TABLE),
+        sheets.fault("table", header["width"] > MAX_COLUMNS, *excess),
     ]
-    content = sheets.table_content(filled_header(table, reach), rows)
-    sheet = sheets.sheet(F.lit(None), content, lambda *_: faults)
-    return sheets.PageReader(SINGLE, {TABLE: Reading.FILLED}, F.array(sheet))
+    numbered = F.transform(rows, lambda row, index: sheets.sheet_row(index, row))
+    sheet = sheets.sheet(F.lit(None), sheets.table_content(header, numbered), lambda *_: faults)
+    return sheets.PageReader(SINGLE, {TABLE: Reading.FILLED}, F.array(sheet), parts, MAX_COLUMNS)
 
 
 def weekly_rows(checked: DataFrame) -> DataFrame:

@@ -38,6 +38,10 @@ class Layouts:
             layouts.setdefault(row.layout_code, []).append(column)
         return layouts
 
+    def widest(self, site: str) -> int:
+        """The most columns that one of a site's layouts has."""
+        return max(map(len, self.of(site).values()), default=0)
+
     def page_labels(self, site: str, code: Column | str) -> Column:
         """The labels expected for ``code``, or null if the site has no such layout."""
         labels = {key: [c.page_label for c in columns] for key, columns in self.of(site).items()}

@@ -9,7 +9,7 @@ from yardbook.keys import CRAWL_WEEK, CRAWL_WEEK_SCHEMA, FETCH_ORDER
 from yardbook.operators.latest import latest, latest_wide
 from yardbook.plans.pages.publishing import fixed_layout_jobs, readers_of, single_job
 from yardbook.plans.pages.quarantine import quarantine_table
-from yardbook.runtime import materialize, run_together
+from yardbook.runtime import materialize, run_together, use_all_cores
 from yardbook.sites import box, box_scores, sheets
 from yardbook.sites.catalog import BOX
 from yardbook.sources.clubs import Clubs
@@ -40,7 +40,7 @@ class PageIngest(StreamJob):
         return fetches.where(F.col("site").isin([reader.site.name for reader in self._readers]))
 
     def apply(self, batch: DataFrame) -> None:
-        marked = batch.withColumn("failed", F.col("html").isNull())
+        marked = use_all_cores(batch).withColumn("failed", F.col("html").isNull())
         once = latest_wide(sheets.check_pages(marked, *self._readers), ["page_id"], ["fetched_at"])
         checked = materialize(once.join(self.result.lookup(batch), "page_id", "anti"))
         failed, sound = F.col("failed"), sheets.is_sound()
