@@ -13,7 +13,8 @@ from tests.support.page_by_page import grouped
 from yardbook.operators.components import connected_components
 from yardbook.operators.edit_distance import similar_pairs
 from yardbook.operators.expand import count_off
-from yardbook.operators.joins import join_summary, merge_on_shared_columns
+from yardbook.operators.joins import join_summary
+from yardbook.operators.merge import merge_on_shared_columns
 from yardbook.operators.neighbors import nearest_neighbors
 from yardbook.operators.ordered import in_order
 from yardbook.operators.tiers import assign_tiers
@@ -32,6 +33,32 @@ def test_merge_matches_null_keys_and_multiplies_repeats(spark):
     assert_rows(merged, [("a", None, 1, 7)] * 6 + [("b", "QB", 2, None), ("b", "qb", None, 8)])
 
 
+@pytest.mark.parametrize(
+    "shapes, limit",
+    [(["kab", "kbc", "dck"], 100_000), (["kab", "kbc", "dck"], 30), (["ab", "bc", "cd"], 100_000)],
+    ids=["in groups", "with crowded groups", "no common column"],
+)
+def test_merge_equals_nested_loops(spark, set_conf, shapes, limit):
+    set_conf({MAX_GROUP_ROWS_SETTING: str(limit)})
+    dice, values = random.Random(4), {"k": [*[0] * 6, *range(12), None]}
+    tables = [
+        [{name: dice.choice(values.get(name, [1, 2, None])) for name in shape} for _ in range(25)]
+        for shape in shapes
+    ]
+    expected, names = tables[0], list(shapes[0])
+    for rows, shape in zip(tables[1:], shapes[1:]):
+        shared = [name for name in shape if name in names]
+        left, right = (grouped(side, lambda r: tuple(map(r.get, shared))) for side in (expected, rows))
+        pairs = (product(left.get(key, [{}]), right.get(key, [{}])) for key in {*left, *right})
+        expected = [a | b for of_key in pairs for a, b in of_key]
+        names += [name for name in shape if name not in shared]
+    frames = [
+        spark.createDataFrame(rows, ", ".join(f"{name} int" for name in shape))
+        for rows, shape in zip(tables, shapes)
+    ]
+    assert_rows(merge_on_shared_columns(*frames), expected, names)
+
+
 def test_merge_takes_page_labels_as_column_names(spark):
     left = spark.createDataFrame([(1, 2)], ["YD.1", "Pass Yd"])
     merged = merge_on_shared_columns(left, spark.createDataFrame([(3, 1)], ["TD.1", "YD.1"]))

@@ -17,6 +17,7 @@ from yardbook.operators import bloom
 from yardbook.plans.crawl import audit
 from yardbook.plans.forecasts import consensus
 from yardbook.plans.pages import extraction, games, publishing, validation
+from yardbook.plans.results import records
 from yardbook.runtime import materialize, new_folder, use_all_cores
 from yardbook.sites import bypos, sheets
 
@@ -123,6 +124,11 @@ def test_a_weekly_run_shuffles_no_sound_html(spark, make_tables, large_input, mo
     assert 0 < written < len(ballast) / 10
 
 
+def test_a_merge_scans_each_table_once_and_shuffles_once(spark, small_dir):
+    plan = plan_of(records.natural_outer_merge(spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (3, 1, 0)
+
+
 def test_the_url_audit_reads_no_html(spark, small_dir):
     assert "html" not in plan_of(audit.url_context_audit(spark, small_dir))
 

@@ -1,12 +1,8 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.operators.expand import count_off
-
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner"
@@ -20,29 +16,3 @@ def join_summary(
     """
     left, right = (side.withColumn("_own_key", F.hash(*keys)) for side in (rows, summary))
     return left.join(right, [*keys, "_own_key"], how).drop("_own_key")
-
-
-def merge_on_shared_columns(*tables: DataFrame) -> DataFrame:
-    """Full outer join from left to right on every column that the two sides share.
-
-    Null matches null, and ``m`` and ``n`` rows with equal keys give ``m * n`` rows. Repeated
-    rows cross the joins once, with a count, and are written out again by many tasks at the end.
-    """
-    # Page labels such as ``YD.1`` are not valid column references, so plain names stand in.
-    labels = list(dict.fromkeys(label for table in tables for label in table.columns))
-    plain = [table.toDF(*(f"c{labels.index(name)}" for name in table.columns)) for table in tables]
-    counted = [table.groupBy(*table.columns).agg(F.count("*").alias("_times")) for table in plain]
-    merged = reduce(_merge_counted, counted)
-    return count_off(merged, F.col("_times"), "_copy").drop("_times", "_copy").toDF(*labels)
-
-
-def _merge_counted(left: DataFrame, right: DataFrame) -> DataFrame:
-    shared = [name for name in left.columns if name in right.columns and name != "_times"]
-    if not shared:
-        raise ValueError("The tables to merge have no column in common.")
-    twins = {name: f"_right_{name}" for name in [*shared, "_times"]}
-    equal = [F.col(name).eqNullSafe(F.col(twins[name])) for name in shared]
-    merged = {name: F.coalesce(name, twins[name]) for name in shared}
-    merged["_times"] = F.coalesce("_times", F.lit(1)) * F.coalesce(twins["_times"], F.lit(1))
-    joined = left.join(right.withColumnsRenamed(twins), equal, "full")
-    return joined.withColumns(merged).drop(*twins.values())

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.text import blank_to_dash
 from yardbook.keys import GAME, LEAGUE_WEEK, PLAYER_GAME, SCRAPE_ORDER
-from yardbook.operators.joins import join_summary, merge_on_shared_columns
+from yardbook.operators.joins import join_summary
+from yardbook.operators.merge import merge_on_shared_columns
 from yardbook.plans.results.final_rows import STATISTICS
 from yardbook.runtime import materialize, new_folder
 from yardbook.sources.keyed_table import KeyedTable
