@@ -2,6 +2,8 @@
 
 import html
 import re
+from functools import cache
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from tests.support.compare import assert_rows
 from yardbook.llm.main_text import extract_main_text, main_texts
 from yardbook.llm.page_tree import parse_page
 from yardbook.llm.queries import page_texts
-from yardbook.llm.wrapper import Wrapper
+from yardbook.llm.wrapper import Wrapper, _Matching
 from yardbook.operators.markup import TagCache
 
 SITES = {
@@ -107,6 +109,25 @@ def test_very_deep_and_very_wide_pages_lose_nothing():
     assert [len(own) for own in lines] == [1500, 3000, 3000]
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<div class=row><div class=column>"])
+@pytest.mark.parametrize("site", SITES)
+def test_a_page_inside_500_wrappers_reads_as_without_them(site, wrapper):
+    htmls, articles = zip(*(page(site, number) for number in range(10)))
+    assert main_texts([wrapper * 500 + markup for markup in htmls]) == list(articles)
+
+
+@pytest.mark.parametrize("style, copies", [(" class=t", 2), ("", 4)])
+def test_near_copies_of_an_article_are_no_template(style, copies):
+    shared = [prose(("shared", n), 30) for n in range(6)]
+    articles = [["Revised", *shared[:3], prose(n, 30), *shared[3:]] for n in range(copies)]
+    articles.append([prose(("other", n), 30) for n in range(4)])
+    htmls = [
+        f"<nav>Home</nav><article><h1>{title}</h1>{''.join(f'<p{style}>{p}' for p in rest)}"
+        for title, *rest in articles
+    ]
+    assert main_texts(htmls) == list(map("\n".join, articles))
+
+
 @pytest.mark.parametrize("length", [60, 500])
 def test_a_template_line_is_found_after_any_number_of_styled_paragraphs(length):
     htmls, articles = [], []
@@ -131,6 +152,39 @@ def test_arrays_and_loops_find_the_same_matching(monkeypatch):
     assert slots(1) == slots(float("inf"))
 
 
+def test_the_matching_weighs_what_plain_recursion_does():
+    @cache
+    def siblings(slots: tuple, nodes: tuple) -> float:
+        if not (slots and nodes):
+            return 0
+        matched = tree(slots[0], nodes[0]) + siblings(slots[1:], nodes[1:])
+        return max(matched, siblings(slots[1:], nodes), siblings(slots, nodes[1:]))
+
+    def tree(one, other) -> float:
+        names = (len(one.names & other.names) + 0.1) / (len(one.names | other.names) + 0.1)
+        same_start = bool(one.blocks) and one.blocks[:1] == other.blocks[:1]
+        below = siblings(tuple(one.children), tuple(other.children))
+        return (one.tag == other.tag) * names * (1 + same_start + below)
+
+    trees = [parse_page(page(site, n)[0], TagCache()) for site in SITES for n in (1, 2)]
+    for one, other in product(trees, trees):
+        wrapper = Wrapper()
+        wrapper.add(one, article=None)
+        assert _Matching().weight(wrapper.root, other) == pytest.approx(tree(one, other))
+
+
+def test_sections_named_after_their_topic_stay_in_the_article():
+    htmls, articles = [], []
+    for number in range(5):
+        parts = [prose((number, n), 30) for n in range(7)]
+        named = zip(["related-work", "social-impact", "discussion", "sponsored"], parts[2:])
+        body = "".join(f"<section id={name}><p>{text}</section>" for name, text in named)
+        links = f"<section class=related><a href=x>{parts[6]}</a></section>"
+        htmls.append(f"<article><h1>{parts[0]}</h1><p>{parts[1]}</p>{body}{links}</article>")
+        articles.append("\n".join(parts[:5]))
+    assert main_texts(htmls) == articles
+
+
 def test_a_large_host_is_split_and_every_row_gives_a_row(spark):
     known = [page("nameless", number) for number in range(45)]
     rows = [(n, f"https://Big.example/{n}", markup) for n, (markup, _) in enumerate(known)]
@@ -192,6 +246,10 @@ BODIES = {
         "<p>{0}<p>{1}</p><section><h2>Method</h2><ol><li>{2}<li>{3}</ol></section>",
         "{0}|{1}|Method|{2}|{3}",
     ),
+    "recurring headings without sections": (
+        "<p>{0}<h2>Ingredients</h2><ul><li>{3}</ul><h2>Method</h2><p>{1}<p>{2}<h2>More</h2>",
+        "{0}|Ingredients|{3}|Method|{1}|{2}",
+    ),
     "a section that is all template": (
         "<p>{0}<p>{1}</p><section><h2>About us</h2><p>We write stories.</section>",
         "{0}|{1}",

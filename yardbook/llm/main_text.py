@@ -8,7 +8,7 @@ what inside it is marked as furniture, consists of links or is a box of the temp
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain, takewhile
+from itertools import takewhile
 from statistics import fmean
 
 import pyarrow as pa
@@ -38,6 +38,8 @@ _FURNITURE_NAMES = (_COMMENT_NAMES | _HEADER_NAMES).union(
     notice pager pagination popup promo related search share sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+# Those of them that are as likely to be the topic of an article's section.
+_TOPIC_NAMES = frozenset("consent discussion related responses search share social".split())
 # Whole headings that announce furniture where the markup does not name it.
 _FURNITURE_HEADING = re.compile(
     r"[\W\d]*((readers?'? |user |recent )?(comments?|replies|responses)|leave a (comment|reply)"
@@ -61,7 +63,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Null html, or html without an article, gives an empty text. Null urls count as one host. A page
     that is alone on its host has nothing constant and is judged by its markup. Every row gives a
-    row, repeated or not, and other columns are ignored. No pages give no rows.
+    row, repeated or not, and other columns are ignored. A page of any length is read whole, and of
+    two places with equal claim to the article the one that ends first has it. No pages give no rows.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
     hosted = pages.select("page_id", "url", whole_text("html"), host)
@@ -131,29 +134,50 @@ class _Layout:
         self.page, self.slot_of = page, slot_of
         self.prose: dict[Node, float] = {}
         self.parent: dict[Node, Node] = {}
-        self._weigh(page)
+        self.shared_prose: set[Node] = set()
+        self._weigh(page, in_article=False)
 
     def article(self, merit: Callable[[Node], float]) -> str:
         """The headline and the text around the node of greatest ``merit``."""
         core = max((node for node in self.prose if self.prose[node]), key=merit, default=None)
         if core is None:
             return ""
-        found = dict(pair for node in self._region(core) for pair in self._content(node, core))
-        return "\n".join(chain(self._headline(list(found)), *found.values()))
+        region = self._region(core)
+        leaves = [node for top in region for node in top.walk() if node.blocks]
+        self.shared_prose = self._shared_prose(leaves)
+        found = dict(pair for node in region for pair in self._content(node, core))
+        return "\n".join([*self._headline(list(found)), *_with_headings(leaves, found)])
 
     def _varying(self, node: Node) -> list[str]:
+        if node in self.shared_prose:
+            return node.blocks
         return node.blocks and self.slot_of[node].varying_blocks(node)
 
-    def _weigh(self, node: Node) -> float:
+    def _shared_prose(self, leaves: list[Node]) -> set[Node]:
+        """The passages that recur because other pages are near copies, not as part of a template.
+
+        They have the same named style as the varying prose, or else make up most of the article.
+        """
+        paragraphs = [leaf for leaf in leaves if leaf.tag in ("", "p") and leaf in self.prose]
+        own = {leaf: sum(map(len, self._varying(leaf))) for leaf in paragraphs}
+        styles = {leaf.names for leaf in paragraphs if own[leaf]}
+        passages = [leaf for leaf in paragraphs if max(map(len, leaf.blocks)) > _LABEL_CHARS]
+        passages = [leaf for leaf in passages if leaf.names in styles or not styles]
+        is_most = 2 * sum(map(own.get, passages)) < sum(leaf.chars for leaf in passages)
+        return {leaf for leaf in passages if is_most or leaf.names}
+
+    def _weigh(self, node: Node, in_article: bool) -> float:
         """Record the prose of a node and of those below; return what it passes to its parent."""
         prose = sum(map(len, self._varying(node))) * (1.01 - node.linked / max(node.chars, 1))
+        in_article |= node.tag == "article"
         paragraphs = (child for child in node.children if child.tag == "p")
         prose_styles = {one.names for one in paragraphs if not self._is_furniture(one)}
         for child in node.children:
             # A paragraph that is styled like the prose around it is prose, however much is a link.
-            if child.tag == "p" and child.names in prose_styles or not self._is_furniture(child):
+            is_prose = child.tag == "p" and child.names in prose_styles
+            if is_prose or not self._is_furniture(child) or in_article and _is_topic(child):
                 self.parent[child] = node
-                prose += self._weigh(child)
+                prose += self._weigh(child, in_article)
         if self.slot_of[node].is_thread:
             prose /= 8
         self.prose[node] = prose * _emphasis(node)
@@ -199,19 +223,10 @@ class _Layout:
             yield from ((leaf, leaf.blocks) for leaf in node.walk() if leaf.blocks)
         elif node in self.prose and not (is_beside_core and self._is_widget(node)):
             if node.blocks:
-                yield node, self._with_section_heading(node)
+                yield node, self._varying(node)
             for child in node.children:
                 yield from self._content(child, core)
 
-    def _with_section_heading(self, leaf: Node) -> list[str]:
-        """A leaf's varying blocks, after any recurring heading that opens a section of prose."""
-        varying = self._varying(leaf)
-        if not leaf.titled or varying[:1] == leaf.blocks[:1]:
-            return varying
-        opened = takewhile(lambda node: _first_leaf(node) is leaf, self._ancestry(leaf))
-        opens_section = any(node.tag == "section" and self.prose[node] for node in opened)
-        return leaf.blocks[:1] + varying if opens_section else varying
-
     def _is_widget(self, node: Node) -> bool:
         """Whether a node is a field, a thread, or a box that opens with a label of the template."""
         slot = self.slot_of[node]
@@ -232,6 +247,26 @@ class _Layout:
         return headline
 
 
+def _with_headings(leaves: list[Node], found: dict[Node, list[str]]) -> list[str]:
+    """The blocks ``found`` in some leaves, and each recurring heading that introduces one."""
+    lines, is_kept = [], False
+    for leaf in reversed(leaves):
+        own = set(found.get(leaf, ()))
+        for block in reversed(leaf.blocks):
+            if is_kept := block in own or is_kept and leaf in found and block in leaf.headings:
+                lines.append(block)
+    return lines[::-1]
+
+
+def _is_topic(node: Node) -> bool:
+    """Whether a section of prose merely has a name that furniture might have, as in related-work."""
+    is_section = node.tag == "section" or node.tag == "div" and node.titled
+    if not is_section or node.names & (_FURNITURE_NAMES - _TOPIC_NAMES):
+        return False
+    has_passage = any(len(line) > _LABEL_CHARS for line in node.lines())
+    return has_passage and not (_is_link_list(node) or _is_headed_as_furniture(node))
+
+
 def _emphasis(node: Node) -> float:
     """How much more prose counts where the markup itself points to the article."""
     if node.tag == "article":

@@ -18,7 +18,8 @@ _UNSEEN = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("dd dt h2 h3 h4 h5 h6 li p pre".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MAX_DEPTH = 60
+# An element with more levels than this below it is a wrapper: no ordinary page nests so deeply.
+_ORDINARY_HEIGHT = 40
 
 
 @dataclass(eq=False, slots=True)
@@ -27,7 +28,8 @@ class Node:
 
     A run of plain paragraphs is one leaf without a tag, so articles of any length have the same
     shape. ``names`` holds the words of the element's class, id and role, ``linked`` of its
-    ``chars`` are in links, and ``titled`` tells whether its text opens with a heading.
+    ``chars`` are in links, ``headings`` are among its blocks, and ``titled`` tells whether its text
+    opens with one.
     """
 
     tag: str
@@ -37,12 +39,15 @@ class Node:
     chars: int = 0
     linked: int = 0
     titled: bool = False
+    headings: set[str] = field(default_factory=set)
+    height: int = 0
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += reversed(node.children)
 
     def lines(self) -> Iterator[str]:
         """All text in and below this node, block by block."""
@@ -52,16 +57,19 @@ class Node:
         """Append a finished node, unless it has no text."""
         child.titled |= child.tag in _HEADINGS
         if len(child.children) == 1 and child.children[0].tag == "":
-            child.blocks = child.children.pop().blocks
+            run = child.children.pop()
+            child.blocks = run.blocks
+            child.headings = set(run.blocks) if child.tag in _HEADINGS else run.headings
             is_entry = child.tag == "li" and len(child.blocks) > 1
             if child.tag in _PARAGRAPHS and not child.names and not is_entry:
                 child.tag = ""
         if not child.chars:
             return
         self.titled |= child.titled and not self.children
-        grown = [self]
+        self.height, grown = max(self.height, child.height + 1), [self]
         if child.tag == "" and self.children and self.children[-1].tag == "":
             self.children[-1].blocks += child.blocks
+            self.children[-1].headings |= child.headings
             grown.append(self.children[-1])
         else:
             self.children.append(child)
@@ -71,60 +79,80 @@ class Node:
 
 
 def parse_page(html: str, tags: TagCache) -> Node:
-    """The tree of a page's visible text. Very deep nesting is flattened, but loses no text."""
+    """The tree of a page's visible text.
+
+    Aligning trees is recursive, so a very deep one is shortened first. A wrapper that looks like
+    one around it, or lies inside as many different ones as a page is ordinarily high, hands its
+    content to its parent. Everything else keeps its tag and names, at any depth.
+    """
     page = Page(html, tags)
-    builder, number = _Builder(page), 1
-    while number < len(page.elements):
-        element = page.elements[number]
-        builder.advance_to(element.start)
-        if element.tag.name in _UNSEEN or element.tag.hidden or "hidden" in element.tag.attrs:
-            builder.read_to, number = element.end, element.stop
-        else:
-            builder.enter(element)
-            number += 1
-    return builder.finish()
+    whole = _Builder(page, wrappers=set())
+    return _Builder(page, whole.tall).root if whole.tall else whole.root
 
 
 class _Builder:
-    """Reads a page's text in order and hands each line to the innermost open block."""
+    """Reads a page's text in order and hands each line to the innermost open block.
+
+    ``tall`` gathers the numbers of the elements that turn out to be wrappers.
+    """
 
-    def __init__(self, page: Page):
+    def __init__(self, page: Page, wrappers: set[int]):
         self.texts, self.read_to = page.texts, 0
-        self.open = [(len(page.texts) + 1, Node("html"))]
+        self.wrappers, self.tall, self.root = wrappers, set(), Node("html")
+        # Each open block with its node, and the looks of the wrappers that are kept around it.
+        self.open = [(page.elements[0], self.root, frozenset())]
         self.line: list[str] = []
         self.linked = self.link_end = 0
+        number = 1
+        while number < len(page.elements):
+            element = page.elements[number]
+            self._close_before(number)
+            self._read(element.start)
+            if element.tag.name in _UNSEEN or element.tag.hidden or "hidden" in element.tag.attrs:
+                self.read_to, number = element.end, element.stop
+            else:
+                self._enter(element)
+                number += 1
+        self._close_before(number)
+        self._read(len(self.texts))
+        self._end_line()
 
-    def advance_to(self, place: int) -> None:
-        while self.open[-1][0] <= place:
-            self._read(self.open[-1][0])
+    def _close_before(self, number: int) -> None:
+        while len(self.open) > 1 and self.open[-1][0].stop <= number:
+            self._read(self.open[-1][0].end)
             self._end_line()
-            (_, node), (_, parent) = self.open.pop(), self.open[-1]
+            (element, node, _), parent = self.open.pop(), self.open[-1][1]
             if node is not parent:
                 parent.adopt(node)
-        self._read(place)
+            if node.height > _ORDINARY_HEIGHT:
+                self.tall.add(element.number)
 
-    def enter(self, element: Element) -> None:
-        name, parent = element.tag.name, self.open[-1][1]
+    def _enter(self, element: Element) -> None:
+        name, (outer, parent, looks) = element.tag.name, self.open[-1]
         if name in _BLOCKS or name in ("br", "hr"):
             self._end_line()
-        if element.run:
+        if element.is_run:
             self.read_to = element.end
-            for cell in element.run:
-                self.open.append((element.end, _node_of(element.tag)))
+            for cell in self.texts[element.start : element.end]:
+                self.open.append((element, _node_of(element.tag), looks))
                 self.line.append(cell)
                 self._end_line()
                 parent.adopt(self.open.pop()[1])
         elif name in _BLOCKS:
-            node = _node_of(element.tag) if len(self.open) < _MAX_DEPTH else parent
-            self.open.append((element.end, node))
+            node = _node_of(element.tag)
+            is_alone = (element.number, element.stop) == (outer.number + 1, outer.stop)
+            is_tall, is_repeat = element.number in self.wrappers, (name, node.names) in looks
+            if is_repeat and (is_tall or is_alone and outer.number in self.wrappers):
+                self.wrappers.add(element.number)
+                node = parent
+            elif is_tall and len(looks) < _ORDINARY_HEIGHT:
+                looks |= {(name, node.names)}
+            elif is_tall:
+                node = parent
+            self.open.append((element, node, looks))
         elif name == "a" and "href" in element.tag.attrs:
             self.link_end = element.end
 
-    def finish(self) -> Node:
-        self.advance_to(len(self.texts))
-        self._end_line()
-        return self.open[0][1]
-
     def _read(self, place: int) -> None:
         if place > self.read_to:
             self.line += self.texts[self.read_to : place]
