@@ -22,12 +22,13 @@ def unmasked(parts: list[dict], side: str) -> list[str]:
 
 
 def test_the_shared_turns_are_rendered_once(spark):
-    asked = (1, 0, "user", "Hi?")
-    sides = (turns_of(spark, [asked, (1, 1, "assistant", reply)]) for reply in ("Hi 😀", "No"))
+    asked = (1, 1000, "user", "Hi?")
+    sides = (turns_of(spark, [asked, (1, 2000, "assistant", reply)]) for reply in ("Hi 😀", "No"))
     result = format_preferences(*sides)
     expected = {
         "conv_id": 1,
         "part": 0,
+        "parts": 1,
         "prompt_turns": 1,
         "prompt": "<|im_start|>user\nHi?<|im_end|>\n",
         "chosen": "<|im_start|>assistant\nHi 😀<|im_end|>\n",
@@ -58,6 +59,8 @@ def test_parts_add_up_to_the_plain_common_prefix(spark, turns_per_part):
     rows = sorted(rows_of(result), key=lambda row: row["part"])
     for conv_id, pair in enumerate(pairs):
         parts, shared = [row for row in rows if row["conv_id"] == conv_id], commonprefix(pair)
+        count = -(-max(map(len, pair)) // turns_per_part)
+        assert [(part["part"], part["parts"]) for part in parts] == list(enumerate([count] * count))
         assert "".join(part["prompt"] for part in parts) == render(shared)
         for side, turns in zip(("chosen", "rejected"), pair):
             rest = turns[len(shared) :]

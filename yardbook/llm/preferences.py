@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from yardbook.llm.documents import whole_text
 from yardbook.operators.joins import join_summary
+from yardbook.operators.ordered import in_order
+from yardbook.runtime import materialize_table
 
 TURNS_PER_PART = 1024
 _SIDES = ("chosen", "rejected")
@@ -66,11 +68,12 @@ def format_preferences(
 ) -> DataFrame:
     """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by conversation.
 
-    Returns ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, the completions ``chosen`` and
-    ``rejected``, and their :meth:`~ChatTemplate.loss_spans` as ``chosen_spans`` and
-    ``rejected_spans``. A part covers ``turns_per_part`` turn numbers, so an ordinary conversation
-    is one row, part 0, and no task gathers an endless one. Its prompt and completions are those of
-    its parts in order. Both sides must number their turns alike.
+    Returns ``conv_id``, ``part``, ``parts``, ``prompt_turns``, ``prompt``, the completions ``chosen``
+    and ``rejected``, and their :meth:`~ChatTemplate.loss_spans` as ``chosen_spans`` and
+    ``rejected_spans``. A conversation is one row, part 0 of 1, however its turns are numbered. Only
+    one of more than ``turns_per_part`` turns is cut into parts of that many, so that no task gathers
+    an endless one; its prompt and completions are those of its parts in order. Both sides must
+    number their turns alike.
 
     Equal sides give two empty completions, and a side that is absent gives an empty prompt and one
     empty completion. A null text is empty, a null role is masked and a null turn comes first in
@@ -78,14 +81,8 @@ def format_preferences(
     without ``conv_id`` belong to no pair. Other columns are ignored. Texts are never cut, and no
     turns give no rows.
     """
-    sides = [
-        _turns(rows, side, template, turns_per_part)
-        for rows, side in zip((chosen, rejected), _SIDES)
-    ]
-    turns = sides[0].unionByName(sides[1])
-    parts = turns.groupBy("conv_id", "part").agg(*_per_side(F.col("turn")))
-    parts = parts.join(_parts_after_fork(turns), ["conv_id", "part"], "left")
-
+    turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
+    parts = _gather(turns, turns_per_part)
     agree = F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right))
     common = F.array_position(F.array_append(agree, False), False).cast("int") - 1
     shared = F.col("prompt_turns")
@@ -94,6 +91,7 @@ def format_preferences(
     return parts.select(
         "conv_id",
         "part",
+        "parts",
         shared,
         template.render(F.slice("chosen", 1, shared)).alias("prompt"),
         *(template.render(rest[side]).alias(side) for side in _SIDES),
@@ -101,16 +99,35 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     role = F.coalesce("role", F.lit(template.missing_role))
     return rows.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part"),
         F.lit(side).alias("side"),
         F.struct(F.col("turn").alias("number"), role.alias("role"), whole_text()).alias("turn"),
     )
 
 
+def _gather(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Both sides' turns for each part. Turns are ranked only in the conversations that need it."""
+    # In a struct, so that a null number is a join key like any other.
+    turns = turns.withColumn("number", F.struct("turn.number"))
+    numbers = turns.select("conv_id", "number").distinct()
+    sizes = numbers.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
+    long = materialize_table(sizes.where(F.col("parts") > 1))
+    whole = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+    if long.isEmpty():
+        pairs = turns.groupBy("conv_id").agg(*_per_side(F.col("turn")))
+        return pairs.withColumns(whole | {"after_fork": F.lit(False)})
+
+    ranked = in_order(join_summary(numbers, long, ["conv_id"]), ["conv_id"], ["number"]).rows
+    ranked = ranked.withColumn("part", F.floor((F.col("place") - 1) / turns_per_part))
+    turns = join_summary(turns, ranked, ["conv_id", "number"], "left")
+    turns = turns.withColumns({name: F.coalesce(name, value) for name, value in whole.items()})
+    parts = turns.groupBy("conv_id", "part", "parts").agg(*_per_side(F.col("turn")))
+    return parts.join(_parts_after_fork(turns), ["conv_id", "part"], "left")
+
+
 def _per_side(value: Column) -> list[Column]:
     return [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, value))).alias(side)
