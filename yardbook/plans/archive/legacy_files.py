@@ -22,6 +22,7 @@ from yardbook.sources.layouts import read_layouts
 from yardbook.sources.tables import as_table, read_table, row_id, write_table
 
 FILE = ["file_id", "site", *LEAGUE_WEEK]
+_ORIGIN = ["file_id", "league_id", "file_name"]
 
 
 def _name_context(site: Site) -> Column:
@@ -49,15 +50,28 @@ def current_files(files: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     return headed.select(*FILE, "file_name", "written_at", "header", records)
 
 
-def _split_records(files: DataFrame) -> DataFrame:
+def records_of(files: DataFrame) -> DataFrame:
+    """One row per ``record`` of some :func:`current_files`, with ``record_no`` and ``fields``."""
     records = unnest(files, "records", "record_no", "record")
     return records.withColumn("fields", evaluate_once(split_fields(F.col("record"))))
 
 
-def _is_well_formed() -> Column:
+def is_well_formed() -> Column:
+    """Whether a record is as wide as its header."""
     return F.size("fields") == F.size("header")
 
 
+def malformed_records(records: DataFrame) -> DataFrame:
+    """The records that are not, as rows for a quarantine."""
+    described = F.lit("field_count").alias("fault"), F.col("record").alias("text"), "record_no"
+    return records.where(~is_well_formed()).select(*_ORIGIN, *described)
+
+
+def sum_of_numbers(fields: Column | str) -> Column:
+    """The sum of those fields that are numbers; 0 without any."""
+    return F.aggregate(fields, F.lit(0.0), lambda total, one: total + F.zeroifnull(to_double(one)))
+
+
 def is_value(field: Column) -> Column:
     """Whether a field is neither empty nor the dash that stands for a missing value."""
     return ~field.isin("", DASH)
@@ -71,9 +85,9 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_folder(spark, "archive")
     files = read_table(spark, data_dir, "export_files")
-    records, well_formed = _split_records(materialize(current_files(files))), _is_well_formed()
+    records = records_of(materialize(current_files(files)))
 
-    fields = unnest(records.where(well_formed), "fields", "col_no", "cell_text")
+    fields = unnest(records.where(is_well_formed()), "fields", "col_no", "cell_text")
     cells = fields.where(is_value(F.col("cell_text"))).select(
         *FILE,
         "record_no",
@@ -82,15 +96,11 @@ def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
         "cell_text",
         to_double(F.col("cell_text")).alias("cell_number"),
     )
-    origin = ["file_id", "league_id", "file_name"]
-    malformed = records.where(~well_formed).select(
-        *origin, F.lit("field_count").alias("fault"), F.col("record").alias("text"), "record_no"
-    )
     strays = with_context(files).where(F.col("site").isNull())
     strays = strays.select(
-        *origin, F.lit("file_name").alias("fault"), F.col("csv_text").alias("text")
+        *_ORIGIN, F.lit("file_name").alias("fault"), F.col("csv_text").alias("text")
     )
-    rejected = malformed.unionByName(strays, allowMissingColumns=True)
+    rejected = malformed_records(records).unionByName(strays, allowMissingColumns=True)
     imported, _ = run_together(
         spark,
         partial(write_table, cells, f"{out_dir}/cells", "site", "season"),
@@ -152,7 +162,7 @@ def archived_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     own_labels = constant(labels, "map<string, array<string>>")[F.col("site")]
     places = F.transform(own_labels, lambda label: index_of(F.col("header"), label))
     projections = current_files(files).where(F.col("site").isin(list(labels)))
-    records = _split_records(projections.withColumn("places", places)).where(_is_well_formed())
+    records = records_of(projections.withColumn("places", places)).where(is_well_formed())
 
     def value(at: int, name: str) -> Column:
         field = F.get("fields", F.col("places")[at])

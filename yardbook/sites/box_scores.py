@@ -144,6 +144,13 @@ def weekly_rows(checked: DataFrame, layouts: Layouts, clubs: Clubs) -> DataFrame
     return columns.fill(merged.withColumns(lined_up), *GAME_PAGE)
 
 
+def offense_rows(checked: DataFrame, layouts: Layouts, clubs: Clubs) -> DataFrame:
+    """The offence listings behind :func:`weekly_rows`, each with its ``row_no`` in that table."""
+    listings = _named_rows(linked_games(checked), [box.OFFENSE], clubs)
+    columns = wide_table(layouts, BOX, [], [box.OFFENSE]).statistics_only()
+    return columns.fill(listings, *GAME_PAGE, "row_no", *PLAYER, "pos")
+
+
 def _named_rows(games: DataFrame, parts: list[str], clubs: Clubs) -> DataFrame:
     """The rows of these tables, each with the name, id, team and position that it belongs to."""
     is_team = F.col("layout_code") == box.TEAM_STATS
