@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -91,3 +92,11 @@ def split_groups(set_conf):
 def frame(spark, make_tables):
     """Builds one input table as a DataFrame."""
     return lambda table, *rows: read_table(spark, make_tables(**{table: list(rows)}), table)
+
+
+@pytest.fixture
+def remote(set_conf, tmp_path) -> str:
+    """An address for ``tmp_path`` that only Hadoop's file systems can open."""
+    mounts = uuid.uuid4().hex
+    set_conf({f"fs.viewfs.mounttable.{mounts}.link./mounted": tmp_path.as_uri()})
+    return f"viewfs://{mounts}/mounted"

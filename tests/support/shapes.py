@@ -128,6 +128,11 @@ SHAPES = {
         fg_made_0_19 double, fg_made_20_29 double, fg_made_30_39 double, fg_made_40_49 double,
         fg_made_50_plus double, def_sack double, def_int double, def_fum_rec double, def_saf double,
         def_td double, def_2pt_ret double, def_pt double""",
+    "player_career_history": """*league_id bigint, *season int, *week_no int, *player_id string,
+        source string, player_name string, club string, pos string, pass_att bigint,
+        pass_yd bigint, pass_td bigint, pass_int bigint, rush_att bigint, rush_yd bigint,
+        rush_td bigint, rec_tgt bigint, rec bigint, rec_yd bigint, rec_td bigint, points double,
+        career_weeks int, career_points double""",
     "player_id_matching": """*site string, *league_id bigint, *season int, *name_key string,
         *club string, forecast_weeks int, candidate_count int, status string, player_id string""",
     "player_name_clusters": """*league_id bigint, *club string, *name_key string,
@@ -165,6 +170,9 @@ SHAPES = {
     "rolling_player_form": """*league_id bigint, *season int, *week_no int, *game_id string,
         *player_id string, points double, recent_games int, recent_points double,
         recent_target_share double""",
+    "salary_cap_lineups": """league_id bigint, season int, week_no int, *page_id bigint,
+        candidate_count int, lineup_fpt double, lineup_salary bigint, row_nos array<int>,
+        player_names array<string>""",
     "saved_crawl_publish": """*page_id bigint, site string, league_id bigint, season int,
         week_no int, playoffs boolean, url string, pos_code string, game_id string,
         fetched_at timestamp, fault string, row_count bigint""",
@@ -255,6 +263,9 @@ SHAPES = {
         xp_att bigint, fg_made bigint, fg_att bigint, punt bigint, punt_yd bigint, punt_avg double,
         punt_long bigint, kr bigint, kr_yd bigint, kr_avg double, kr_td bigint, kr_long bigint,
         pr bigint, pr_yd bigint, pr_avg double, pr_td bigint, pr_long bigint""",
+    "weekly_output_rerun": """*site string, *league_id bigint, *season int, *out_week int,
+        rerun boolean, records_before bigint, records_after bigint, sum_before double,
+        sum_after double""",
     "weekly_position_ranks": """*league_id bigint, *season int, *week_no int, pos string,
         *name_key string, *club string, pos_rank int, site_count int, fpt double""",
 }

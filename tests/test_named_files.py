@@ -3,6 +3,9 @@
 from operator import itemgetter
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
+import pytest
+
 from tests.support import dom
 from tests.support.compare import assert_rows
 from tests.support.markup import kicker_page, single_page
@@ -10,6 +13,7 @@ from tests.support.page_by_page import SITES, crawl_of, grouped
 from tests.support.shapes import columns_of
 from yardbook.plans.pages import publishing
 from yardbook.plans.pages.named_files import named_weekly_export
+from yardbook.sources.plain_files import write_files
 
 CRAWL_ORDER = "qb flex pk td flexidp 0 2 3 4 5 6 7 8 9 10 11".split()
 WIDE_JOBS = {
@@ -71,5 +75,29 @@ def test_a_rerun_replaces_just_its_own_files(spark, make_tables, tmp_path):
     header, record = files.pop("2/projections/projections_2021_01_bypos.csv").splitlines()
     assert not files and header.startswith("Name,Team,Opp,Pos,Pass Comp,")
     assert record.replace(",-", "") == f"Al,KN,@TH,K,0.00000075,1.0,2.0,{10**21}.0"
-    expected = [("single", 1, 2021, 1, ["Name", "TD"]), ("bypos", 2, 2021, 1, header.split(","))]
-    assert_rows(found.select("site", "league_id", "season", "saved_week", "labels"), expected)
+    described = found.select("site", "league_id", "season", "saved_week", "labels")
+    assert_rows(described, [("single", 1, 2021, 1, ["Name", "TD"])])
+
+
+def lines_of(spark, *rows: tuple[str, str]):
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["path", "text"]))
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_storage(spark, set_conf, tmp_path, remote):
+    set_conf({"fs.defaultFS": remote.removesuffix("/mounted")})
+    name = "7/wéek [1] = 100%.csv"
+    for last in ("old", "new"):
+        write_files(lines_of(spark, (name, last), (name, "head")), "/mounted/files", ["text"])
+    assert (tmp_path / "files" / name).read_text() == "head\nnew\n"
+    assert [path.name for path in tmp_path.iterdir()] == ["files"]
+
+
+def test_a_task_that_fails_while_writing_leaves_no_draft(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.shuffle.partitions": "1"})
+    write_files(lines_of(spark, ("a.csv", "old")), f"{tmp_path}/files", [])
+    with pytest.raises(Exception, match="TASK_WRITE_FAILED|Mkdirs failed"):
+        write_files(lines_of(spark, ("a.csv", "new"), ("z" * 300, "")), f"{tmp_path}/files", [])
+    with pytest.raises(ValueError, match="leads out of its folder"):
+        write_files(lines_of(spark, ("a.csv", "new"), ("../b.csv", "")), f"{tmp_path}/files", [])
+    assert [path.name for path in tmp_path.rglob("*")] == ["files", "a.csv"]
+    assert (tmp_path / "files/a.csv").read_text() == "old\n"

@@ -71,8 +71,8 @@ def test_the_site_filter_reaches_the_scan(spark, small_dir):
         validation.grid_masked_row_counts,
     ],
 )
-def test_only_flagged_fetches_take_html_through_an_exchange(spark, small_dir, large_input, job):
-    frame = job(spark, small_dir)
+def test_only_flagged_fetches_take_html_through_an_exchange(spark, data_root, large_input, job):
+    frame = job(spark, str(data_root / "sf0.01"))
     plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
     exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (\w+\(\w+)", plan)
     with_html = [by for columns, by in exchanges if "html#" in columns]

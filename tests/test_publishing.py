@@ -1,22 +1,25 @@
 """What the weekly run leaves on disk, and what a rerun does to it."""
 
 import csv
+import json
+import re
 from collections import Counter
 from operator import itemgetter
 from pathlib import Path
 
-import duckdb
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.inputs import box_row, fetch, read_rows
+from tests.support.inputs import at, box_row, fetch, read_rows
 from tests.support.markup import game_page, grid_page, index_page, kicker_page, single_page
 from tests.support.page_by_page import crawl_of
 from yardbook.plans.pages import publishing
 from yardbook.plans.pages.publishing import OnFault, publish
 from yardbook.plans.pages.quarantine import quarantine_table
+from yardbook.plans.pages.reruns import WeeklyOutput
 from yardbook.plans.results.records import box_csv_export
-from yardbook.sources.keyed_table import KeyedTable
 from yardbook.sources.weekly_csv import WeeklyCsv
 
 BYPOS_HEADER = (
@@ -31,20 +34,13 @@ AWKWARD_NAMES = [
 
 
 def files_of(folder: Path) -> list[tuple[dict, Path]]:
-    """The current CSV files in order, each with its league week, found as any reader could."""
-    weeks = duckdb.sql(
-        f"""SELECT season, playoffs, saved_week, league_id, run
-        FROM read_parquet('{folder}/manifest/**/*.parquet', hive_types = {{'commit': VARCHAR}})
-        QUALIFY commit = max(commit) OVER (PARTITION BY season, playoffs, saved_week, league_id)
-        ORDER BY ALL"""
-    ).to_arrow_table()
-    pattern = "csv/run={run}/season={season}/playoffs={playoffs}/saved_week={saved_week}"
-    return [
-        (week, path)
-        for week in weeks.drop_null().to_pylist()
-        for own in [f"{pattern}/league_id={{league_id}}/**/*.csv".format(**week).lower()]
-        for path in sorted(folder.glob(own))
+    """Every file below a site's folder, in order, each with the league week in its path."""
+    files = [
+        ({name: json.loads(value) for name, value in re.findall(r"(\w+)=(\w+)/", str(path))}, path)
+        for path in folder.rglob("*")
+        if path.is_file() and path.suffix != ".crc"
     ]
+    return sorted(files, key=lambda file: (*file[0].values(), file[1]))
 
 
 def records(folder: Path) -> list[dict]:
@@ -70,7 +66,7 @@ def test_every_sites_files_hold_its_rows(spark, small_dir, tmp_path):
         written, rows = records(tmp_path / site), crawl.weekly_rows(site)
         week = itemgetter("league_id", "season", "playoffs", "saved_week")
         assert Counter(map(week, written)) == Counter(map(week, rows))
-        assert width is None or {len(record) for record in written} == {5 + width}
+        assert width is None or {len(record) for record in written} == {4 + width}
     faulty = [page for page in crawl.pages if page["fault"]]
     columns = [*read_rows(small_dir, "stored_pages")[0], "fault"]
     assert_rows(quarantine_table(spark, str(tmp_path)).read().drop("detail"), faulty, columns)
@@ -106,32 +102,82 @@ def test_a_rerun_replaces_only_the_league_weeks_it_covers(spark, frame, layouts,
         error_page(site, league_id=3),
     )
     assert_rows(first, [(3, 1)])
-    untouched = [own for own in files_of(tmp_path / site) if own[0]["league_id"] == 2]
+    (untouched,) = tmp_path.glob(f"{site}/**/league_id=2/*")
+    written_at = untouched.stat().st_mtime_ns
     second = run(page("Flo"), page("Gus", league_id=3), error_page(site, week_no=3))
     assert_rows(second, [(1, 3)])
     expected = [(1, 1, "Flo"), (1, 2, "Zed"), (1, 2, "Cy"), (1, 3, "Gus"), (2, 1, "Di")]
     assert names(tmp_path / site) == expected
     run(page("Hal", week_no=3))
     assert names(tmp_path / site) == [*expected, (3, 1, "Hal")]
-    assert sorted(tmp_path.glob(f"{site}/**/league_id=2/**/*.csv")) == [p for _, p in untouched]
+    assert untouched.stat().st_mtime_ns == written_at
 
-    files, (replaced, _) = WeeklyCsv(spark, str(tmp_path / site)), files_of(tmp_path / site)[-1]
-    run(page("Ivy", week_no=3))
-    assert [folder.rpartition("=")[2] for folder in files.unused_folders()] == [replaced["run"]]
 
+def numbered_rows(spark, count: int, value=None):
+    week = {"league_id": 1, "season": 2021, "week_no": 1, "playoffs": False}
+    rows = spark.range(count).withColumns({name: F.lit(own) for name, own in week.items()})
+    return rows.withColumn("value", F.col("id") if value is None else value)
 
-def test_a_rerun_that_stops_halfway_leaves_the_week_as_it_was(
-    frame, layouts, tmp_path, monkeypatch
+
+def test_a_week_that_shrinks_leaves_no_record_in_its_spare_parts(
+    spark, tmp_path, remote, split_groups
 ):
-    def stop(*_):
-        raise OSError("stopped")
+    files = WeeklyCsv(spark, remote)
+    for count in (40, 2, 0, 25):
+        rows = numbered_rows(spark, count)
+        files.write(rows, numbered_rows(spark, 1), {"value": "Väl"}, ["id"], count)
+        assert [int(record["Väl"]) for record in records(tmp_path)] == list(range(count))
+        assert spark.read.csv(f"{remote}/csv", header=True).count() == count
+        assert {path.read_text().split()[0] for _, path in files_of(tmp_path)} == {"Väl"}
+
+
+def test_a_rerun_that_fails_leaves_the_week_as_it_was_and_no_draft(spark, tmp_path):
+    files, week = WeeklyCsv(spark, str(tmp_path)), numbered_rows(spark, 1)
+    files.write(numbered_rows(spark, 1, F.lit(1e-7)), week, {"value": "V"}, ["id"], 1)
+    failing = F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1)
+    with pytest.raises(PySparkException, match="lost"):
+        files.write(numbered_rows(spark, 9, failing), week, {"value": "V"}, ["id"], 9)
+    assert [path.read_text() for _, path in files_of(tmp_path)] == ["V\n0.0000001\n"]
+    assert [path.name for path in tmp_path.iterdir()] == ["csv"]
+
+
+def test_rows_are_read_once_to_write_them(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows, files = numbered_rows(spark, 50), WeeklyCsv(spark, str(tmp_path))
+    files.write(rows.mapInArrow(counted, rows.schema), rows, {"value": "V"}, ["id"], 50)
+    assert seen.value == len(records(tmp_path)) == 50
+
+
+def test_an_update_redoes_only_the_weeks_that_changed(spark, frame, layouts, tmp_path, remote):
+    output = WeeklyOutput(spark, [publishing.bypos_job(layouts)], remote)
+    short = {"league_id": 3, "season": 2020}
+    first = [
+        kicker_page("Al"),
+        kicker_page("Bo", league_id=2),
+        kicker_page("Cy", playoffs=True, **short),
+        kicker_page("Di", week_no=18, **short),
+    ]
+    later = [
+        error_page("bypos", league_id=2, fetched_at=at(1)),
+        kicker_page("Ed", "Flo", week_no=18, fetched_at=at(1), **short),
+    ]
+    output.update(frame("stored_pages", *first))
+    weeks = output.update(frame("stored_pages", *first, *later)).drop("site", "season")
+    assert_rows(weeks, [(1, 1, False), (2, 1, True), (3, 1, False), (3, 18, True)])
+    assert_rows(output.update(frame("stored_pages", *first, *later)).where("rerun"), [])
 
-    jobs = [publishing.bypos_job(layouts)]
-    publish(frame("stored_pages", kicker_page("Al")), jobs, str(tmp_path))
-    monkeypatch.setattr(KeyedTable, "replace", stop)
-    with pytest.raises(OSError, match="stopped"):
-        publish(frame("stored_pages", kicker_page("Bo")), jobs, str(tmp_path))
-    assert names(tmp_path / "bypos") == [(1, 1, "Al")]
+    assert names(tmp_path / "bypos") == [(18, 3, "Ed"), (18, 3, "Flo"), (18, 3, "Cy"), (1, 1, "Al")]
+    totals = output.totals().drop("site", "season")
+    assert_rows(totals, [(1, 1, 1, 13.5), (3, 1, 1, 13.5), (3, 18, 2, 27.0)])
+    named = [path.read_text().splitlines() for path in sorted(tmp_path.glob("files/**/*.csv"))]
+    assert [[line[:2] for line in lines] for lines in named] == [["Na", "Al"], ["Na"], ["Na", "Cy"]]
+    assert_rows(quarantine_table(spark, remote).read().select("league_id", "fault"), [(2, "table")])
 
 
 def test_records_of_other_leagues_survive_a_rerun_unchanged(frame, layouts, tmp_path):
@@ -163,7 +209,7 @@ def test_each_table_of_the_single_site_keeps_its_own_columns(frame, tmp_path):
     ]
 
 
-def test_a_league_week_that_spans_several_files_is_in_order(frame, layouts, tmp_path):
+def test_a_league_week_that_spans_several_files_is_in_order(frame, layouts, tmp_path, split_groups):
     players = [f"Kicker {n}" for n in range(30)]
     fetches = frame("stored_pages", kicker_page(*players))
     publish(fetches, [publishing.bypos_job(layouts)], str(tmp_path))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,84 +10,71 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.inputs import at, box_row, fetch, forecast, request
 from tests.support.markup import grid_page, kicker_page
-from yardbook import jvm
+from yardbook.jvm import Storage
 from yardbook.plans.crawl.store import PageStore, ingest_files
 from yardbook.plans.forecasts.revisions import WeeklySnapshots
 from yardbook.plans.pages.incremental import Backfill, PageRefresher
 from yardbook.plans.pages.publishing import bypos_job, grid_job
 from yardbook.plans.results.records import BoxScoreStore
-from yardbook.sources import keyed_table
-from yardbook.sources.commits import CommitLog
 from yardbook.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), "id bigint, value int", ["id"])
+    path = str(tmp_path / "table [1]")
+    return KeyedTable(spark, path, "id bigint, value int", ["id"], {"block": "id DIV 10"})
 
 
 def values(spark, start: int, stop: int, value):
     return spark.range(start, stop, numPartitions=2).withColumn("value", F.lit(value))
 
 
-def test_a_commit_replaces_its_keys_and_can_empty_them(spark, table):
+def plainly_read(table: KeyedTable) -> list[tuple]:
+    """The rows as a reader without this library finds them."""
+    folders = Path(table.path, "manifest.txt").read_text().splitlines()
+    files = [file for folder in folders for file in Path(table.path, folder).glob("*.parquet")]
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    return sorted((row["id"], row["value"]) for row in rows)
+
+
+def test_a_batch_replaces_its_keys_and_can_empty_them(spark, table):
     assert_rows(table.read(), [])
     table.replace(values(spark, 0, 3, 1).union(values(spark, 0, 3, 2)))
+    earlier = table.read()
     table.replace(values(spark, 0, 1, 3), keys=spark.range(2))
-    assert_rows(table.read(), [(0, 3), (2, 1), (2, 2)])
-    assert_rows(table.keys(), [(0,), (1,), (2,)])
+    assert plainly_read(table) == [(0, 3), (2, 1), (2, 2)]
+    assert_rows(table.read(), plainly_read(table))
+    table.replace(values(spark, 0, 0, 4), keys=spark.range(3))
+    assert plainly_read(table) == [] and earlier.count() == 6
+    table.replace(values(spark, 0, 1, 5))
+    assert plainly_read(table) == [(0, 5)]
 
 
-def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, table):
+def test_a_write_that_fails_or_is_cut_off_leaves_the_table_as_it_was(spark, table, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
     table.replace(values(spark, 0, 2, 1))
+    failing = F.when(F.col("id") == 1, F.raise_error("lost")).otherwise(2)
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(
-            values(spark, 0, 2, F.when(F.col("id") == 1, F.raise_error("lost")).otherwise(2))
-        )
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    unfinished = f"{table.path}/span=1/shelf=0/commit={2:09d}_{2:09d}_unfinished"
-    values(spark, 0, 2, 3).write.options(**unmarked).parquet(unfinished)
-    assert_rows(table.read(), [(0, 1), (1, 1)])
+        table.replace(values(spark, 0, 2, failing), spark.range(2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Storage, "move", stop)
+        table.replace(values(spark, 0, 2, 3))
+    assert plainly_read(table) == [(0, 1), (1, 1)]
     table.replace(values(spark, 1, 2, 4))
-    assert_rows(table.read(), [(0, 1), (1, 4)])
-
-
-def test_folding_keeps_the_rows_and_bounds_what_is_read(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLD", 2)
-    for number in range(1, 8):
-        table.replace(values(spark, number, number + 2, number), keys=spark.range(number - 3))
-    assert_rows(table.read(), [(4, 4), (5, 5), (6, 6), (7, 7), (8, 7)])
-    read_from = {Path(file).parent.name for file in table.read().inputFiles()}
-    unused = {Path(folder).name for folder in table.unused_folders()}
-    assert len(read_from) == 3
-    assert unused == {folder.name for folder in Path(table.path).glob("*/*/*")} - read_from
-
-
-@pytest.mark.parametrize(
-    "interrupted, expected",
-    [
-        ([], [(1, 256), (257, 260), (261, 261)]),
-        ([(257, 260)], [(1, 256), *((n, n) for n in range(257, 262))]),
-        ([(1, 256)], [(1, 64), (65, 128), (129, 192), (193, 256), (257, 260), (261, 261)]),
-    ],
-)
-def test_folded_commits_are_never_listed(spark, tmp_path, monkeypatch, interrupted, expected):
-    log = CommitLog(spark, str(tmp_path), fold=4)
-    for span in (1, 4, 16, 64, 256):
-        for last in range(span, 262, span):
-            commit = log.spanning(last - span + 1, last)
-            Path(commit.folder).mkdir(parents=True)
-            if (commit.first, commit.last) not in interrupted:
-                Path(commit.folder, "_SUCCESS").touch()
-    seen, glob = [], jvm.glob
-
-    def watched(*arguments) -> list[str]:
-        seen.extend(paths := glob(*arguments))
-        return paths
-
-    monkeypatch.setattr(jvm, "glob", watched)
-    assert [(commit.first, commit.last) for commit in log.live()] == expected
-    assert sum("commit=" in path for path in seen) == len(expected)
+    assert plainly_read(table) == [(0, 1), (1, 4)]
+
+
+def test_only_the_folders_that_hold_a_key_are_rewritten_or_opened(spark, table):
+    table.replace(values(spark, 5, 25, 1))
+    table.replace(values(spark, 0, 1, 2).union(values(spark, 12, 13, 2)))
+    current = [(1, 0), (1, 2), (2, 0), (2, 1)]
+    assert table.folders() == [f"batch={batch}/block={block}" for batch, block in current]
+    assert table.unused_folders() == [f"file:{table.path}/data/batch=1/block=1"]
+    found = table.lookup(spark.range(12, 14))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"block=1"}
+    assert_rows(found, [(12, 2), (13, 1)])
 
 
 def test_an_older_or_failed_fetch_never_replaces_a_page(spark, frame, tmp_path):

@@ -10,7 +10,15 @@ from yardbook.plans.archive import legacy_files
 from yardbook.plans.crawl import audit, manifest
 from yardbook.plans.crawl.saved import publish_saved_crawl
 from yardbook.plans.crawl.store import ingest_files
-from yardbook.plans.forecasts import accuracy, agreement, consensus, identity, quality, revisions
+from yardbook.plans.forecasts import (
+    accuracy,
+    agreement,
+    consensus,
+    identity,
+    lineups,
+    quality,
+    revisions,
+)
 from yardbook.plans.pages import (
     combined,
     extraction,
@@ -22,13 +30,13 @@ from yardbook.plans.pages import (
     validation,
 )
 from yardbook.plans.pages.incremental import Backfill
-from yardbook.plans.results import models, players, records, teams
+from yardbook.plans.pages.reruns import WeeklyOutput
+from yardbook.plans.results import careers, models, players, records, teams
 from yardbook.session import build_session
 from yardbook.sites.catalog import SINGLE, SITES
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.layouts import read_layouts
 from yardbook.sources.tables import read_table
-from yardbook.sources.weekly_csv import FOLDERS, WeeklyCsv
 from yardbook.streaming.crawl import FetchHealth, WeekCompleteness
 from yardbook.streaming.forecasts import Consensus, ForecastMoves
 from yardbook.streaming.job import read_stream
@@ -48,6 +56,7 @@ _JOB_MODULES = [
     legacy_files,
     records,
     players,
+    careers,
     teams,
     models,
     quality,
@@ -56,6 +65,7 @@ _JOB_MODULES = [
     agreement,
     accuracy,
     identity,
+    lineups,
 ]
 JOBS = {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
 # Each stream job, with the lookups it is built from and the tables it follows.
@@ -92,15 +102,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return verdicts if on_fault is publishing.OnFault.HOLD_WEEK else verdicts.drop("published")
 
 
-def _weeks(spark: SparkSession, args: argparse.Namespace) -> None:
-    for site in SITES:
-        files = WeeklyCsv(spark, f"{args.out}/{site.name}")
-        if args.unused:
-            folders = files.unused_folders()
-        else:
-            folders = (row.folder for row in files.folders().orderBy(*FOLDERS).toLocalIterator())
-        for folder in folders:
-            print(folder)
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    jobs = [job for job in publishing.all_jobs(spark, args.data) if job.site.name in args.site]
+    return WeeklyOutput(spark, jobs, args.out).update(_chosen(spark, args, "stored_pages"))
 
 
 def _publish_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -149,10 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     policies = [policy.name.lower() for policy in publishing.OnFault]
     publish.add_argument("--on-fault", choices=policies, default=policies[0])
 
-    weeks = commands.add_parser("weeks", help="print the current folder of each published week")
-    weeks.set_defaults(action=_weeks)
-    weeks.add_argument("--out", required=True, help="the folder that was published to")
-    weeks.add_argument("--unused", action="store_true", help="print the replaced runs instead")
+    update = command("update", _update, "redo the weeks whose pages changed since the last update")
+    update.add_argument("--site", nargs="+", choices=names, default=names)
+    update.add_argument("--season", type=int, nargs="+", help="only these")
+    update.set_defaults(league_id=None, week_no=None)
 
     saved = command("publish-saved", _publish_saved, "turn a folder of saved pages into weekly CSV")
     saved.add_argument("--crawl", required=True, help="the folder with the files and their log")

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 FIRST_LONG_SEASON = 2021
 
 
+def weeks_before() -> Column:
+    """How many weeks precede week 1: the regular season for playoffs, and otherwise none."""
+    regular_weeks = F.when(F.col("season") < FIRST_LONG_SEASON, 17).otherwise(18)
+    return F.when(F.col("playoffs"), regular_weeks).otherwise(0)
+
+
 def saved_week() -> Column:
     """The week counted straight through the season, so playoffs follow the regular weeks."""
-    regular_weeks = F.when(F.col("season") < FIRST_LONG_SEASON, 17).otherwise(18)
-    return F.col("week_no") + F.when(F.col("playoffs"), regular_weeks).otherwise(0)
+    return F.col("week_no") + weeks_before()
 
 
 def season_type() -> Column:

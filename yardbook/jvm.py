@@ -1,10 +1,17 @@
 """The few things that PySpark offers only through its JVM handles, kept in one place."""
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
+# Stores that show an object only once it is whole, but rename it by copying.
+_OBJECT_STORES = {"s3", "s3a", "gs", "oss"}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,18 +24,87 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder that match a pattern, on any of Hadoop's file systems, sorted."""
-    file_system, path = _locate(spark, _WILDCARD.sub(r"\\\g<0>", folder) + f"/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
-
-
 def release_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this run made removed when the application ends."""
     file_system, path = _locate(spark, scratch_folder)
     file_system.deleteOnExit(path)
 
 
+class Storage:
+    """The file system that Spark itself would use for a folder, whose full address is ``root``.
+
+    So any scheme that Spark can open works, and a path without one lies on its default storage.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._files, located = _locate(spark, folder)
+        self.root: str = self._files.makeQualified(located).toString()
+        # Otherwise a local disk gets a hidden checksum file beside every file.
+        if is_instance_of(spark._sc._gateway, self._files, "org.apache.hadoop.fs.LocalFileSystem"):
+            self._files = self._files.getRaw()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def is_empty_file(self, path: str) -> bool:
+        located = self._path(path)
+        return self._files.isFile(located) and not self._files.getFileStatus(located).getLen()
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a pattern, sorted."""
+        found = self._files.globStatus(self._path(f"{literally(folder)}/{pattern}"))
+        if not found:
+            return []
+        # Joined first, because every item would be a call of its own.
+        sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(self._tools.stat2Paths(found)).mkString("\0")
+        return sorted(joined.split("\0"))
+
+    def read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def first_line(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as stream:
+            return (stream.readLine() or "").encode("latin-1").decode()
+
+    def write_text(self, path: str, text: str, drafts: str) -> None:
+        """Give a small file new content in one step, by way of the folder ``drafts``."""
+        direct = self.root.partition(":")[0] in _OBJECT_STORES
+        written = path if direct else f"{drafts}/{uuid.uuid4().hex}"
+        with closing(self._files.create(self._path(written), True)) as stream:
+            stream.write(text.encode())
+        if not direct:
+            self.move(written, path)
+
+    def move(self, draft: str, path: str) -> None:
+        """Give a finished file its name, also if an older version has that name."""
+        source, target = self._path(draft), self._path(path)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            modes = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = modes.values()
+            options[0] = modes.OVERWRITE
+            self._tools.rename(self._files, source, target, options)
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """A new folder beside ``root``. It is removed afterwards, with whatever is still in it."""
+        folder = f"{posixpath.dirname(self.root)}/_drafts-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
+
+def literally(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

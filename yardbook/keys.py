@@ -17,5 +17,5 @@ PLAYER_WEEK_SCHEMA = "league_id bigint, season int, week_no int, name_key string
 FETCH_ORDER = ["fetched_at", "page_id"]
 SCRAPE_ORDER = ["scraped_at", "row_id"]
 
-# How stored rows are sorted, and so the columns by which a scan can skip them, coarsest first.
+# The columns by which a scan can skip stored rows, coarsest first.
 SCAN_ORDER = ["season", "week_no", "league_id"]

@@ -5,6 +5,7 @@ The folder holds the HTML files and a Parquet table ``log`` that tells, for each
 """
 
 import uuid
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 
@@ -15,27 +16,24 @@ from yardbook.functions.urls import url_parameter
 from yardbook.keys import CRAWL_WEEK, CRAWL_WEEK_SCHEMA
 from yardbook.plans.pages.publishing import all_jobs, publish
 from yardbook.sites.catalog import BOX, SITES, is_known_site
-from yardbook.sources.plain_files import file_text
+from yardbook.sources.html_files import read_listed_files
 from yardbook.sources.tables import as_table, write_table
 
 LOG_SCHEMA = f"path string, page_id bigint, {CRAWL_WEEK_SCHEMA}, fetched_at timestamp, url string"
 UNKNOWN_SITE = "unknown"
 _GAME = r"/boxscores/([^/]+)\.htm\z"
-_FILES_PER_TASK = 1_000
 
 
 def load_saved_crawl(spark: SparkSession, folder: str, roots: Mapping[str, str]) -> DataFrame:
-    """The files as rows of stored_pages. A logged file that is absent is a failed fetch."""
+    """The files with the columns of stored_pages and with ``path`` and ``is_absent``."""
     log, url = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/log"), F.col("url")
     sites = [F.when(url.startswith(f"{root}/"), name) for name, root in roots.items()]
     context = {
         "site": F.coalesce(*sites, F.lit(UNKNOWN_SITE)),
         "pos_code": url_parameter(url, "pos", "position"),
         "game_id": F.nullif(F.regexp_extract(url, _GAME, 1), F.lit("")),
-        "html": file_text(folder, "path"),
     }
-    tasks = max(log.count() // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return as_table(log.repartition(tasks).withColumns(context), "stored_pages")
+    return read_listed_files(log, folder).withColumns(context)
 
 
 def publish_saved_crawl(
@@ -45,12 +43,17 @@ def publish_saved_crawl(
 
     ``roots`` has the address, such as ``https://box.mirror.test``, of each site that is not at its
     usual one, and ``data_dir`` the layouts and team codes. Files under no known root are
-    quarantined. Returns each current page of the five sites with its fault, and the ``row_count``
-    that it gave the weekly output.
+    quarantined. A logged file that is absent counts as a failed fetch, with a warning that names
+    the table of all such entries. Returns each current page of the five sites with its fault, and
+    the ``row_count`` that it gave the weekly output.
     """
     roots = {site.name: roots.get(site.name, site.root).rstrip("/") for site in SITES}
-    loaded = load_saved_crawl(spark, folder, roots)
-    fetches = write_table(loaded, f"{out_dir}/pages/load={uuid.uuid4().hex}")
+    loaded, load = load_saved_crawl(spark, folder, roots), f"load={uuid.uuid4().hex}"
+    fetches = write_table(as_table(loaded, "stored_pages"), f"{out_dir}/pages/{load}")
+    absent, report = loaded.where("is_absent"), f"{out_dir}/absent_files/{load}"
+    if count := absent.count():
+        absent.drop("html", "is_absent").write.parquet(report)
+        warnings.warn(f"{count} of the logged files cannot be found; see {report}.", stacklevel=2)
     checked, rows = publish(fetches, all_jobs(spark, data_dir, roots[BOX.name]), out_dir)
     records = reduce(DataFrame.union, (own.select("page_id") for own in rows.values()))
     pages = checked.where(is_known_site())

@@ -46,7 +46,7 @@ class PageStore:
     def merge(self, fetches: DataFrame) -> None:
         """Take in one batch. Readers see all of it or none."""
         ids = materialize(fetches.select(*self._fetch_ids.key).distinct())
-        self._fetch_ids.replace(ids)
+        self._fetch_ids.replace(ids, ids)
         per_page = self._fetch_ids.lookup(ids, PAGE).groupBy(*PAGE)
         counts = per_page.agg(F.count("*").alias("fetch_count"))
         # Without a time a failed fetch sorts below every successful one.
@@ -55,4 +55,4 @@ class PageStore:
             {name: F.when(succeeded, F.col(name)) for name in FETCH_ORDER}
         )
         known = self.pages.lookup(ids).drop("fetch_count").unionByName(offered)
-        self.pages.replace(latest(known, PAGE, FETCH_ORDER).join(counts, PAGE))
+        self.pages.replace(latest(known, PAGE, FETCH_ORDER).join(counts, PAGE), ids)

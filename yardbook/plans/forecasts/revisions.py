@@ -8,7 +8,7 @@ from yardbook.operators.joins import join_summary
 from yardbook.operators.ordered import in_order, runs
 from yardbook.plans.forecasts.usable import FORECAST, identify, observations, usable
 from yardbook.sources.clubs import read_clubs
-from yardbook.sources.keyed_table import KeyedTable
+from yardbook.sources.keyed_table import BY_WEEK, KeyedTable
 from yardbook.sources.tables import SCHEMAS, read_table
 
 SNAPSHOT = ["site", *LEAGUE_WEEK]
@@ -20,7 +20,9 @@ class WeeklySnapshots:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SCHEMAS['forecast_rows']}, run_no int"
-        self.rows = KeyedTable(spark, path, schema, SNAPSHOT, ["site", "season", "week_no"])
+        # A folder cannot be named after empty text, so the site also stays in the rows.
+        by_site = {"of_site": "coalesce(nullif(site, ''), '-')"} | BY_WEEK
+        self.rows = KeyedTable(spark, path, schema, SNAPSHOT, by_site)
 
     def store(self, scrapes: DataFrame, run_no: int) -> None:
         """Store forecast rows that hold one scrape per site and league week."""

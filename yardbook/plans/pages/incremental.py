@@ -9,8 +9,7 @@ from yardbook.plans.pages.publishing import SiteJob
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import collect_small, materialize, run_together
 from yardbook.sites import sheets
-from yardbook.sites.catalog import BYPOS, GRID
-from yardbook.sources.keyed_table import KeyedTable
+from yardbook.sources.keyed_table import BY_SEASON, KeyedTable
 
 _MAX_SEASONS = 1_000
 
@@ -18,8 +17,8 @@ _MAX_SEASONS = 1_000
 class Backfill:
     """Loads whole seasons of a fixed-layout site, and can be stopped and started again.
 
-    A season's rows and the record that its weeks are finished are one commit, so a half-written
-    week never counts as finished. A week for which no page is stored yet stays open.
+    A season's weeks are recorded as ``finished`` only after its rows are stored, so a half-written
+    week is done again and replaced. A week for which no page is stored yet stays open.
     """
 
     def __init__(self, spark: SparkSession, job: SiteJob, out_dir: str):
@@ -29,13 +28,16 @@ class Backfill:
             f"{out_dir}/rows",
             f"{CRAWL_WEEK_SCHEMA}, saved_week int, run_no int, page_id bigint, {job.table.schema}",
             key=[*CRAWL_WEEK, "saved_week"],
-            partition_by=["season", "saved_week"],
+            partitions={"season": "season", "saved_week": "saved_week"} | BY_SEASON,
+        )
+        self.finished = KeyedTable(
+            spark, f"{out_dir}/finished", CRAWL_WEEK_SCHEMA, CRAWL_WEEK, BY_SEASON
         )
 
     def run(self, requests: DataFrame, fetches: DataFrame, run_no: int) -> None:
         """Store the requested weeks that are not finished, oldest season first."""
         wanted = requests.where(self._job.site.owns_row() & was_played()).select(*CRAWL_WEEK)
-        pending = materialize(wanted.distinct().join(self.rows.keys(), CRAWL_WEEK, "anti"))
+        pending = materialize(wanted.distinct().join(self.finished.read(), CRAWL_WEEK, "anti"))
         seasons = collect_small(pending.select("season").distinct(), _MAX_SEASONS, "seasons")
         for (season,) in sorted(seasons):
             in_season = F.col("season") == season
@@ -51,17 +53,18 @@ class Backfill:
         self.rows.replace(
             self._job.weekly_rows(checked).withColumns(added), weeks.withColumns(added)
         )
+        self.finished.replace(weeks, weeks)
 
 
 class PageRefresher:
     """Brings stored rows up to date as retried or changed pages arrive.
 
-    Only pages whose current fetch has changed are rewritten. A faulty newer fetch takes its
+    Only pages whose current fetch has changed are replaced. A faulty newer fetch takes its
     page's rows away; a failed or older one changes nothing.
     """
 
     def __init__(self, spark: SparkSession, job: SiteJob, out_dir: str):
-        if job.site not in (BYPOS, GRID):
+        if job.table is None or job.joins_pages:
             raise ValueError("Only fixed-layout sites whose pages stand alone can be refreshed.")
         self._job, self._out_dir = job, out_dir
         key, schema = [*CRAWL_WEEK, "url"], f"{CRAWL_WEEK_SCHEMA}, url string, page_id bigint"
@@ -89,5 +92,5 @@ class PageRefresher:
             lambda: quarantine(checked, self._out_dir, PAGE),
         )
         # Last, so that a batch that stopped earlier is taken in again.
-        self._loaded.replace(checked)
+        self._loaded.replace(checked, checked)
         return checked.select(*LEAGUE_WEEK).distinct()

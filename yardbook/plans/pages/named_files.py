@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.csv_text import join_fields, split_fields
 from yardbook.functions.seasons import saved_week
-from yardbook.functions.text import plain_number, to_double, to_integer
+from yardbook.functions.text import plain_number, to_integer
 from yardbook.functions.urls import fill_template, url_parameter
+from yardbook.jvm import literally
 from yardbook.operators.joins import join_summary
-from yardbook.plans.archive.legacy_files import current_files, is_value
+from yardbook.plans.archive.legacy_files import current_files, is_value, sum_of_numbers
 from yardbook.plans.pages.publishing import SiteJob, all_jobs, readers_of
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import materialize, new_folder, run_together
@@ -22,21 +23,32 @@ from yardbook.sources.plain_files import write_files
 from yardbook.sources.tables import read_table
 
 
-def export_weeks(
-    fetches: DataFrame, jobs: Sequence[SiteJob], out_dir: str, file_names: Mapping[str, str]
-) -> DataFrame:
-    """Write ``out_dir/files/<league_id>/<file name>`` and a quarantine, and read the files back.
+def write_named_files(
+    checked: DataFrame, jobs: Sequence[SiteJob], out_dir: str, file_names: Mapping[str, str]
+) -> list[str]:
+    """Write ``out_dir/files/<league_id>/<file name>`` for the weeks of some kept, checked pages.
 
     ``file_names`` gives a site another template of ``season`` and ``week`` than its usual one. A
-    rerun replaces the files that it has rows for and no others. Returns all the folder's files as
-    the archive import sees them.
+    rerun replaces the files of these weeks and no others; one whose week no longer has any rows
+    keeps only its header. Returns the addresses of the files that have rows.
     """
-    spark, folder = fetches.sparkSession, f"{out_dir}/files"
-    sites = {s: replace(s, file_name=file_names.get(s.name, s.file_name)) for s in SITES}
-    checked = sheets.check_and_keep(fetches, *readers_of(jobs))
-    writes = [partial(_write_site, checked, job, sites[job.site].file_name, folder) for job in jobs]
-    run_together(spark, *writes, partial(quarantine, checked, out_dir))
-    return current_files(_as_archive(spark, folder), list(sites.values()))
+    templates = {site.name: site.file_name for site in SITES} | dict(file_names)
+    writes = [
+        partial(_write_site, checked, job, templates[job.site.name], f"{out_dir}/files")
+        for job in jobs
+    ]
+    return [path for written in run_together(checked.sparkSession, *writes) for path in written]
+
+
+def export_weeks(
+    fetches: DataFrame, jobs: Sequence[SiteJob], out_dir: str, file_names: Mapping[str, str]
+) -> DataFrame:
+    """:func:`write_named_files` and a quarantine. Returns those files as the archive import would."""
+    spark, checked = fetches.sparkSession, sheets.check_and_keep(fetches, *readers_of(jobs))
+    write = partial(write_named_files, checked, jobs, out_dir, file_names)
+    written, _ = run_together(spark, write, partial(quarantine, checked, out_dir))
+    sites = [replace(site, file_name=file_names.get(site.name, site.file_name)) for site in SITES]
+    return current_files(_as_archive(spark, written), sites)
 
 
 def named_weekly_export(
@@ -55,7 +67,6 @@ def named_weekly_export(
     files = export_weeks(fetches, jobs, out_dir or new_folder(spark, "named"), file_names or {})
     files = files.withColumn("records", F.transform("records", split_fields))
     files = files.withColumn("values", F.filter(F.flatten("records"), is_value))
-    total = F.aggregate("values", F.lit(0.0), lambda so_far, v: so_far + F.zeroifnull(to_double(v)))
     return files.select(
         "site",
         "league_id",
@@ -65,24 +76,21 @@ def named_weekly_export(
         F.col("header").alias("labels"),
         F.size("records").cast("long").alias("record_count"),
         F.size("values").cast("long").alias("value_count"),
-        total.alias("number_sum"),
+        sum_of_numbers("values").alias("number_sum"),
         F.transform("records", lambda own: F.when(is_value(own[0]), own[0])).alias("first_fields"),
     )
 
 
-def _write_site(checked: DataFrame, job: SiteJob, file_name: str, folder: str) -> None:
+def _write_site(checked: DataFrame, job: SiteJob, file_name: str, folder: str) -> list[str]:
     if job.table is None:
         labels, fields, version = F.col("labels"), F.col("cells"), F.struct("playoffs", "page_id")
     else:
         labels, version = F.lit(list(job.table.labels.values())), F.struct("playoffs")
         fields = F.array(*(_as_text(name, kind) for name, kind in job.table.types.items()))
     order = {f"by_{n}": key for n, key in enumerate(_record_order(job))}
+    path = fill_template(f"{{league_id}}/{file_name}", week=saved_week()).alias("path")
     lines = job.weekly_rows(checked).withColumns(order).select(
-        fill_template(f"{{league_id}}/{file_name}", week=saved_week()).alias("path"),
-        version.alias("version"),
-        labels.alias("labels"),
-        _line(fields),
-        *order,
+        path, version.alias("version"), labels.alias("labels"), _line(fields), *order
     )
     lines = materialize(lines)
     files = lines.groupBy("path").agg(F.max(F.struct("version", "labels")).alias("winner"))
@@ -90,7 +98,9 @@ def _write_site(checked: DataFrame, job: SiteJob, file_name: str, folder: str) -
     records = join_summary(lines, files, ["path", "version"], "semi").drop("labels")
     headers = files.select("path", _line(F.col("labels")))
     in_order = [F.asc_nulls_first("version"), *map(F.asc_nulls_last, order)]
-    write_files(records.unionByName(headers, allowMissingColumns=True), folder, in_order)
+    covered = checked.where(job.site.owns_row()).select(path).distinct()
+    headed = records.unionByName(headers, allowMissingColumns=True)
+    return write_files(headed, folder, in_order, covered)
 
 
 def _record_order(job: SiteJob) -> list[Column]:
@@ -110,13 +120,13 @@ def _as_text(name: str, data_type: str) -> Column:
 
 
 def _line(fields: Column) -> Column:
-    return F.concat(join_fields(fields), F.lit("\n")).alias("text")
+    return join_fields(fields).alias("text")
 
 
-def _as_archive(spark: SparkSession, folder: str) -> DataFrame:
+def _as_archive(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The files as rows of export_files."""
     league_id, name = (F.regexp_extract("path", r".*/files/(-?\d+)/(.*)", n) for n in (1, 2))
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+    return spark.read.load(list(map(literally, paths)), "binaryFile").select(
         F.xxhash64("path").alias("file_id"),
         to_integer(league_id).alias("league_id"),
         name.alias("file_name"),

@@ -1,7 +1,8 @@
 """The weekly run: stored pages in, checked CSV and a quarantine out.
 
-One run handles any number of sites, leagues and weeks. It parses and judges each fetch where it
-is read, and keeps the current ones in the shared folder for all outputs to draw on.
+One run handles any number of sites, leagues and weeks. It parses and judges each current page once
+and keeps the result in the shared folder for all outputs to draw on. Rows are counted on that same
+pass, so no later step scans them to size its tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from yardbook.keys import FETCH_ORDER, LEAGUE_WEEK, SCAN_ORDER, SITE_WEEK
 from yardbook.operators.cells import typed_cells
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import materialize, new_folder, run_together
+from yardbook.runtime import keep_and_measure, materialize, new_folder, run_together
 from yardbook.sites import box, box_scores, bypos, catalog, grid, paged, sheets, single
 from yardbook.sites.wide import WideTable
 from yardbook.sources.clubs import Clubs, read_clubs
@@ -41,23 +42,34 @@ class FaultyPageError(ValueError):
 
 @dataclass(frozen=True)
 class SiteJob:
-    """A site's way from pages to weekly rows. Without a ``table`` each page has its own columns."""
+    """A site's way from pages to weekly rows. Without a ``table`` each page has its own columns.
+
+    If it ``joins_pages``, a page's rows depend on other pages of its week.
+    """
 
     site: catalog.Site
     readers: list[sheets.PageReader]
     weekly_rows: Callable[[DataFrame], DataFrame]
     table: WideTable | None = None
     order: Sequence[str] = ("page_id", "row_no")
+    joins_pages: bool = False
+
+    def files(self, spark: SparkSession, out_dir: str) -> WeeklyCsv:
+        """This site's part of a weekly output."""
+        return WeeklyCsv(spark, f"{out_dir}/{self.site.name}")
 
-    def write(self, checked: DataFrame, out_dir: str) -> DataFrame:
-        """Replace the CSV of this site's weeks among the ``checked`` pages; returns their rows."""
-        files = WeeklyCsv(checked.sparkSession, f"{out_dir}/{self.site.name}")
-        rows = materialize(self.weekly_rows(checked))
-        weeks = checked.where(self.site.owns_row()).select(*SITE_WEEK).distinct()
+    def write(self, checked: DataFrame, out_dir: str, about: int) -> DataFrame:
+        """Replace the CSV of this site's weeks among the ``checked`` pages; returns their rows.
+
+        Rows that are a plain unnesting of the kept pages are not stored a second time.
+        """
+        files, rows = self.files(checked.sparkSession, out_dir), self.weekly_rows(checked)
+        rows = materialize(rows) if self.joins_pages else rows
+        weeks = checked.where(self.site.owns_row())
         if self.table is None:
-            files.write_with_own_columns(rows, weeks)
+            files.write_with_own_columns(rows, weeks, about)
         else:
-            files.write(rows, weeks, self.table.labels, self.order)
+            files.write(rows, weeks, self.table.labels, self.order, about)
         return rows
 
 
@@ -82,7 +94,8 @@ def bypos_job(layouts: Layouts) -> SiteJob:
 def paged_job(layouts: Layouts) -> SiteJob:
     """Site paged, written in page order."""
     rows = partial(paged.weekly_rows, layouts=layouts)
-    return SiteJob(catalog.PAGED, [paged.reader(layouts)], rows, paged.table(layouts))
+    readers = [paged.reader(layouts)]
+    return SiteJob(catalog.PAGED, readers, rows, paged.table(layouts), joins_pages=True)
 
 
 def grid_job(layouts: Layouts) -> SiteJob:
@@ -96,7 +109,7 @@ def box_job(layouts: Layouts, clubs: Clubs, root: str | None = None) -> SiteJob:
     readers = [box.index_reader(root), box.whole_game_reader(layouts, clubs)]
     rows = partial(box_scores.weekly_rows, layouts=layouts, clubs=clubs)
     order = ("pos", "player_name", "game_id", "player_id")
-    return SiteJob(catalog.BOX, readers, rows, box_scores.table(layouts), order)
+    return SiteJob(catalog.BOX, readers, rows, box_scores.table(layouts), order, joins_pages=True)
 
 
 def fixed_layout_jobs(layouts: Layouts) -> list[SiteJob]:
@@ -127,6 +140,16 @@ def week_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
+def check_and_count(
+    fetches: DataFrame, jobs: Sequence[SiteJob], weeks: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, int]]:
+    """The checked current pages, kept in the shared folder, and each site's number of sheet rows."""
+    readers, listed = readers_of(jobs), F.array_size(F.flatten("sheets.rows"))
+    sizes = {job.site.name: F.sum(F.when(job.site.owns_row(), listed)) for job in jobs}
+    checked = sheets.check_current_pages(fetches, *readers, weeks=weeks)
+    return keep_and_measure(checked, partial(sheets.keep_checked, readers=readers), **sizes)
+
+
 def publish(
     fetches: DataFrame,
     jobs: Sequence[SiteJob],
@@ -139,7 +162,7 @@ def publish(
     The weeks that have a current page among ``fetches`` are replaced, and no others. ``weeks``
     narrows them down further.
     """
-    checked = sheets.check_and_keep(fetches, *readers_of(jobs), weeks=weeks)
+    checked, sizes = check_and_count(fetches, jobs, weeks)
     passed = checked
     if on_fault is OnFault.HOLD_WEEK:
         held = checked.where(~sheets.is_sound()).select(*SITE_WEEK).distinct()
@@ -148,7 +171,7 @@ def publish(
         if page := checked.where(~sheets.is_sound()).select("page_id", "url", "detail").first():
             quarantine(checked, out_dir)
             raise FaultyPageError(f"Page {page.page_id} ({page.url}): {page.detail}")
-    writes = [partial(job.write, passed, out_dir) for job in jobs]
+    writes = [partial(job.write, passed, out_dir, sizes[job.site.name]) for job in jobs]
     *rows, _ = run_together(fetches.sparkSession, *writes, partial(quarantine, checked, out_dir))
     return Publication(checked, {job.site.name: written for job, written in zip(jobs, rows)})
 

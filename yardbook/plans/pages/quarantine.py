@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.keys import SITE_WEEK
 from yardbook.sites.sheets import is_sound
-from yardbook.sources.keyed_table import KeyedTable
+from yardbook.sources.keyed_table import BY_SEASON, KeyedTable
 from yardbook.sources.tables import SCHEMAS
 
 SCHEMA = f"{SCHEMAS['stored_pages']}, fault string, detail string"
@@ -12,10 +12,9 @@ SCHEMA = f"{SCHEMAS['stored_pages']}, fault string, detail string"
 
 def quarantine_table(spark: SparkSession, out_dir: str, key: list[str] = SITE_WEEK) -> KeyedTable:
     """The faulty pages under ``out_dir``, each with its html, ``fault`` and ``detail``."""
-    return KeyedTable(spark, f"{out_dir}/quarantine", SCHEMA, key)
+    return KeyedTable(spark, f"{out_dir}/quarantine", SCHEMA, key, BY_SEASON)
 
 
 def quarantine(checked: DataFrame, out_dir: str, key: list[str] = SITE_WEEK) -> None:
     """Replace the quarantine of the checked weeks, so that a page leaves it once it is mended."""
-    table = quarantine_table(checked.sparkSession, out_dir, key)
-    table.replace(checked.where(~is_sound()).hint("rebalance"), checked.select(*key).distinct())
+    quarantine_table(checked.sparkSession, out_dir, key).replace(checked.where(~is_sound()), checked)

@@ -8,7 +8,7 @@ from yardbook.keys import GAME, LEAGUE_WEEK, PLAYER_GAME, SCRAPE_ORDER
 from yardbook.operators.joins import join_summary
 from yardbook.operators.merge import merge_on_shared_columns
 from yardbook.plans.results.final_rows import STATISTICS
-from yardbook.runtime import materialize, new_folder
+from yardbook.runtime import keep_and_measure, materialize, new_folder
 from yardbook.sources.keyed_table import KeyedTable
 from yardbook.sources.layouts import FIXED_LABELS
 from yardbook.sources.tables import read_table
@@ -82,9 +82,10 @@ def box_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     shown = {f"shown_{name}": blank_to_dash(F.col(name)) for name in EXPORTED}
     labels = {column: FIXED_LABELS.get(name, name) for column, name in zip(shown, EXPORTED)}
     regular = {"playoffs": F.lit(False)}
-    lines = materialize(scrapes).withColumns(shown | regular)
-    files.write(lines, newest.withColumns(regular), labels, ["pos", "player_name", "row_id"])
-    return files.read(labels.values()).select(
+    kept, counted = keep_and_measure(scrapes, materialize, records=F.count("*"))
+    lines, order = kept.withColumns(shown | regular), ["pos", "player_name", "row_id"]
+    files.write(lines, lines, labels, order, counted["records"])
+    return files.read_in_order(labels.values()).select(
         "league_id",
         "season",
         F.col("saved_week").alias("week_no"),

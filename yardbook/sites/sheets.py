@@ -233,7 +233,7 @@ def _worst_problem() -> Column:
 
 def check_fetches(fetches: DataFrame, *readers: PageReader, **options: int) -> DataFrame:
     """:func:`check_pages` for all successful fetches, current or not, that a reader applies to."""
-    own = _of_sites(successful(fetches), readers).where(_is_wanted(readers))
+    own = of_sites(successful(fetches), readers).where(_is_wanted(readers))
     return check_pages(use_all_cores(own), *readers, **options)
 
 
@@ -251,11 +251,12 @@ def check_current_pages(
             return join_summary(check_current_pages(fetches, *readers), weeks, weeks.columns, "semi")
         fetches = fetches.join(F.broadcast(weeks), weeks.columns, "semi")
     # A page's kind is that of its current fetch, so only the site can be filtered beforehand.
-    pages = current_pages(_of_sites(fetches, readers))
+    pages = current_pages(of_sites(fetches, readers))
     return check_pages(pages.where(_is_wanted(readers)), *readers)
 
 
-def _of_sites(fetches: DataFrame, readers: Sequence[PageReader]) -> DataFrame:
+def of_sites(fetches: DataFrame, readers: Sequence[PageReader]) -> DataFrame:
+    """The fetches of the readers' sites, and of unknown sites too if those are all five."""
     sites = sorted({reader.site.name for reader in readers})
     return fetches.where(F.col("site").isin(sites) | _is_stray(readers))
 

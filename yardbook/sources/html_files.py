@@ -1,15 +1,22 @@
-"""Saved pages that lie in a folder as ``<season>/<week_no>/<league_id>_<page_id>.html``."""
+"""Saved pages that lie in a folder as UTF-8 files, on any storage that Spark can read."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import to_integer
+from yardbook.jvm import Storage, literally
+from yardbook.runtime import materialize
+from yardbook.sources.plain_files import for_each
 
 _PATH = r"/(-?\d+)/(-?\d+)/(-?\d+)_(-?\d+)\.html\z"
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file, byte for byte. The context is null where a path does not give it."""
+    """One row per file ``<season>/<week_no>/<league_id>_<page_id>.html``, byte for byte.
+
+    The context is null where a path does not give it.
+    """
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.html"
     )
@@ -21,5 +28,30 @@ def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
         to_integer(week_no, "int").alias("week_no"),
         "path",
         F.col("length").alias("byte_count"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+        _html(),
     )
+
+
+def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Add to each row the ``html`` of the file at its ``path`` below ``folder``, and ``is_absent``.
+
+    Spark's reader passes over empty files, so the storage is asked about those it did not give.
+    """
+    spark, storage = listing.sparkSession, Storage(listing.sparkSession, folder)
+    files = spark.read.load(literally(storage.root), "binaryFile", recursiveFileLookup=True)
+    files = files.where(~F.col("_metadata.file_name").endswith(".parquet"))
+    files = files.select(F.substr("path", F.lit(len(storage.root) + 2)).alias("path"), _html())
+    unread = materialize(listing.join(files, "path", "anti"))
+
+    def if_empty(path: str) -> str | None:
+        return path if storage.is_empty_file(f"{storage.root}/{path}") else None
+
+    paths = (row.path for row in unread.select("path").dropna().distinct().toLocalIterator())
+    empty = pa.table({"path": pa.array(for_each(if_empty, paths), pa.string()).drop_null()})
+    others = unread.join(spark.createDataFrame(empty).withColumn("html", F.lit("")), "path", "left")
+    read = listing.join(files, "path").withColumn("is_absent", F.lit(False))
+    return read.unionByName(others.withColumn("is_absent", F.isnull("html")))
+
+
+def _html() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("html")

@@ -1,57 +1,53 @@
-"""A Parquet table whose rows can be replaced by key, at the cost of the change alone.
+"""Partitioned Parquet whose rows can be replaced by key.
 
-A commit holds only the rows of the keys it changes. For each key, readers take the rows of the
-newest commit that mentions it.
+Each change is an ordinary Spark write to ``data/batch=<n>``, of the new rows and of what remains of
+the folders that held their keys. ``manifest.txt`` lists the current folders, one per line, and is
+replaced last. So any reader that opens just those folders sees each row once, and a job that stops
+halfway leaves the table as it was. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import count
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from yardbook.keys import SCAN_ORDER
+from yardbook.jvm import Storage, literally
 from yardbook.operators.joins import join_summary
 from yardbook.runtime import materialize
-from yardbook.sources.commits import Commit, CommitLog, committing
-from yardbook.sources.tables import with_values_of
 
-# Every 16 commits are folded into one, every 16 of those again, and so on. That keeps the number
-# of folders to read, and the times a row is rewritten, logarithmic in the number of changes.
-FOLD = 16
+# Partition folders by name, each an SQL expression over the key. A change rewrites whole folders,
+# so leagues come in blocks, which keeps a folder's size apart from the number of leagues.
+BY_SEASON = {"season": "season", "league_block": "league_id DIV 1000"}
+BY_WEEK = {"season": "season", "week_no": "week_no"} | BY_SEASON
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``key`` columns are never null. One key may have any number of rows, or none.
-
-    Files are sorted by those of the ``scan_order`` columns that are in the key.
-    """
+    """``key`` columns are never null. One key may have any number of rows, or none."""
 
     spark: SparkSession
     path: str
     schema: str
     key: list[str]
-    partition_by: Sequence[str] = ()
-    scan_order: Sequence[str] = tuple(SCAN_ORDER)
+    partitions: Mapping[str, str] = field(default_factory=BY_WEEK.copy)
 
     def read(self) -> DataFrame:
-        """The current rows. Later commits do not show through in the DataFrame returned."""
-        return _without_markers(self._settled(self._commits.live()))
+        """The current rows. Later changes do not show through in the DataFrame returned."""
+        return self._conform(self._scan(self.folders()))
 
     def lookup(self, wanted: DataFrame, on: list[str] | None = None) -> DataFrame:
         """The current rows that share the key, or the key columns ``on``, with a wanted row.
 
-        The scan is narrowed to the wanted rows' values in the ``scan_order`` columns.
+        Only the wanted rows' partitions are opened, so ``on`` must decide the partition.
         """
-        commits, on = self._commits.live(), on or self.key
-        log = self._log(commits)
-        if commits:
-            log = log.where(with_values_of(wanted, [c for c in self.scan_order if c in on]))
-            touched = join_summary(log, wanted.select(*on).distinct(), on, "semi")
-            log = self._only(log, self._newest_commits(touched)) if len(commits) > 1 else touched
-        return self._conform(_without_markers(log))
+        on = on or self.key
+        nearby = self._scan(self._in_partitions_of(wanted, self.folders()))
+        return self._conform(join_summary(nearby, wanted.select(*on).distinct(), on, "semi"))
 
     def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of the batch's keys by ``reduce`` of the stored and the new ones.
@@ -60,71 +56,87 @@ class KeyedTable:
         arrive late or twice. Returns the reduced batch.
         """
         batch = materialize(reduce(self._conform(batch)))
-        self.replace(reduce(self.lookup(batch).unionByName(batch)))
+        self.replace(reduce(self.lookup(batch).unionByName(batch)), batch)
         return batch
 
-    def keys(self) -> DataFrame:
-        """Every key that has been committed, including those that have no rows."""
-        return self._log(self._commits.live()).select(*self.key).distinct()
-
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole content of their keys, and empty any other of ``keys``."""
-        change = self._conform(rows).withColumn("_marker", F.lit(False))
-        if keys is not None:
-            markers = keys.select(*self.key, F.lit(True).alias("_marker"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        commit = self._commits.next()
-        self._write(change, commit)
-        if commit.last % FOLD == 0:
-            self._fold(commit.last)
+        """Make ``rows`` the whole content of ``keys``, which must include theirs and default to them.
+
+        ``keys`` is read several times.
+        """
+        rows, folders, outdated = self._conform(rows), self.folders(), []
+        if folders:
+            if keys is None:
+                keys = rows = materialize(rows)
+            keys = keys.select(*self.key).distinct()
+            if outdated := self._holding(keys, self._in_partitions_of(keys, folders)):
+                remaining = join_summary(self._scan(outdated), keys, self.key, "anti")
+                rows = rows.unionByName(self._conform(remaining))
+        current = sorted({*folders, *self._write_batch(rows, folders)}.difference(outdated))
+        with self._storage.drafts() as drafts:
+            listing = "".join(f"data/{folder}\n" for folder in current)
+            self._storage.write_text(self._manifest, listing, drafts)
+
+    def folders(self) -> list[str]:
+        """The current folders below ``data``."""
+        if not self._storage.exists(self._manifest):
+            return []
+        lines = self._storage.read_text(self._manifest).split("\n")
+        return [line.removeprefix("data/") for line in lines if line]
 
     def unused_folders(self) -> list[str]:
-        """Folded and unfinished commits. A retention job may clear them while nothing runs."""
-        live = {commit.folder for commit in self._commits.live()}
-        return sorted(set(self._commits.folders()) - live)
+        """Replaced and unfinished folders. A retention job may clear them while nothing runs."""
+        unused = set(self._written("batch=*")).difference(self.folders())
+        return [f"{self._storage.root}/{folder}" for folder in sorted(unused)]
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, f"{self.path}/data")
 
     @property
-    def _commits(self) -> CommitLog:
-        return CommitLog(self.spark, self.path, FOLD)
+    def _manifest(self) -> str:
+        return f"{self.path}/manifest.txt"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(DataType.fromDDL(self.schema))
 
-    def _fold(self, number: int) -> None:
-        span = FOLD
-        while number % (span * FOLD) == 0:
-            span *= FOLD
-        recent = [commit for commit in self._commits.live() if commit.last > number - span]
-        folded = self._commits.spanning(number - span + 1, number)
-        self._write(self._settled(recent).drop("commit"), folded)
-
-    def _write(self, change: DataFrame, commit: Commit) -> None:
-        if self.partition_by:
-            change = change.hint("rebalance", *self.partition_by)
-        elif order := [name for name in self.scan_order if name in self.key]:
-            # So that Parquet's statistics let a lookup skip other weeks and leagues.
-            folded = commit.first < commit.last
-            change = change.orderBy(*order) if folded else change.sortWithinPartitions(*order)
-        committing(change, *self.partition_by).parquet(commit.folder)
-
-    def _log(self, commits: list[Commit]) -> DataFrame:
-        schema = DataType.fromDDL(f"{self.schema}, _marker boolean, commit string")
-        if not commits:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema, root = DataType.fromDDL(f"{self.schema}, batch int"), self._storage.root
+        if not folders:
             return self.spark.range(0).select().to(schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).to(schema)
-
-    def _settled(self, commits: list[Commit]) -> DataFrame:
-        log = self._log(commits)
-        return self._only(log, self._newest_commits(log)) if len(commits) > 1 else log
-
-    def _newest_commits(self, log: DataFrame) -> DataFrame:
-        return log.groupBy(*self.key).agg(F.max("commit").alias("commit"))
-
-    def _only(self, log: DataFrame, versions: DataFrame) -> DataFrame:
-        return join_summary(log, versions, [*self.key, "commit"], "semi").select(*log.columns)
-
-
-def _without_markers(log: DataFrame) -> DataFrame:
-    """A marker is a row of nulls that lets a commit mention a key for which it has no rows."""
-    return log.where(~F.col("_marker")).drop("_marker", "commit")
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(literally(f"{root}/{folder}") for folder in folders))
+
+    def _partition(self) -> Column:
+        named = (F.concat(F.lit(f"{name}="), F.expr(sql)) for name, sql in self.partitions.items())
+        return F.concat_ws("/", *named)
+
+    def _in_partitions_of(self, rows: DataFrame, folders: list[str]) -> list[str]:
+        wanted = _distinct(rows, self._partition()) if folders else ()
+        return [folder for folder in folders if unquote(folder).partition("/")[2] in wanted]
+
+    def _holding(self, keys: DataFrame, folders: list[str]) -> list[str]:
+        found = join_summary(self._scan(folders), keys, self.key, "semi")
+        folder_name = F.format_string("batch=%d/%s", "batch", self._partition())
+        holders = _distinct(found, folder_name) if folders else ()
+        return [folder for folder in folders if unquote(folder) in holders]
+
+    def _write_batch(self, rows: DataFrame, folders: list[str]) -> list[str]:
+        numbers = [int(folder.partition("/")[0].removeprefix("batch=")) for folder in folders]
+        later = (f"batch={number}" for number in count(max(numbers, default=0) + 1))
+        root = self._storage.root
+        batch = next(name for name in later if not self._storage.exists(f"{root}/{name}"))
+        placed = rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
+        # Rebalancing gathers a small partition into one file and splits a large one.
+        in_files = placed.hint("rebalance", *self.partitions)
+        in_files.write.partitionBy(*self.partitions).parquet(f"{root}/{batch}")
+        return self._written(batch)
+
+    def _written(self, batch: str) -> list[str]:
+        root, pattern = self._storage.root, "".join(f"/{name}=*" for name in self.partitions)
+        return [path.removeprefix(f"{root}/") for path in self._storage.glob(root, batch + pattern)]
+
+
+def _distinct(rows: DataFrame, folder_name: Column) -> set[str]:
+    """One name per folder, so no more than a manifest holds."""
+    return {name for (name,) in rows.select(folder_name).distinct().collect()}

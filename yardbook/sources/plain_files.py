@@ -1,72 +1,79 @@
-"""Files under exact names, which Spark's own readers and writers do not offer.
+"""Files under exact names, on any storage that Spark can write to.
 
-Executors open them through PyArrow, so a folder may be a shared path or any URI that it supports.
+Spark names its files itself. So it writes them as drafts beside the output, with its own handling
+of failed and repeated tasks, and only when the whole job has succeeded does each draft take its
+name, replacing the file that had it. As in Spark's own commit, the driver renames and never sees
+the records. A job that fails changes nothing and leaves no draft.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
+from yardbook.jvm import Storage
 
-def write_files(parts: DataFrame, folder: str, order: list[Column | str]) -> None:
+_REQUESTS_AT_ONCE = 8
+
+
+def write_files(
+    lines: DataFrame,
+    folder: str,
+    order: list[Column | str],
+    covered: DataFrame | None = None,
+    line_end: str = "\n",
+) -> list[str]:
     """Write each ``path`` below ``folder`` as the ``text`` of its rows in ``order``, in UTF-8.
 
-    A file is streamed and takes its name only when it is whole, so a repeated task or run replaces
-    it in one step. Files that no row names are left alone.
+    A file that exists under a ``path`` of ``covered`` but gets no rows keeps only its first line.
+    All other files are left alone. Returns the full addresses of those written.
     """
+    storage = Storage(lines.sparkSession, folder)
+    is_rerun = covered is not None and storage.exists(storage.root)
+    # A fixed number of tasks, since opening a file costs the same however small it is.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_files = lines.repartition(tasks, "path").sortWithinPartitions("path", *order)
+    with storage.drafts() as drafts:
+        by_path(in_files.select("path", "text")).text(drafts, lineSep=line_end)
+        named = {_below(storage, path): draft for path, (draft,) in drafted(storage, drafts).items()}
+        due = (_below(storage, row.path) for row in covered.toLocalIterator()) if is_rerun else ()
+        emptied = [path for path in due if path not in named and storage.exists(path)]
+        commit(storage, drafts, named, emptied)
+    return list(named)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _locate(folder)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, own in groupby(rows, itemgetter(0)):
-            parent = posixpath.dirname(target := _below(root, path))
-            file_system.create_dir(parent)
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as file:
-                for _, text in own:
-                    file.write(text.encode())
-            file_system.move(draft, target)
-        return iter(())
-
-    file_system, root = _locate(folder)
-    file_system.create_dir(root)
-    in_files = parts.repartition("path").sortWithinPartitions("path", *order).select("path", "text")
-    in_files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
-
-
-def file_text(folder: str, path: Column | str) -> Column:
-    """The whole UTF-8 file at ``path`` below ``folder``, or null if there is none.
-
-    Nothing is listed, so there may be any number of files.
-    """
 
-    def read(paths: pa.Array) -> pa.Array:
-        file_system, root = _locate(folder)
+def by_path(rows: DataFrame) -> DataFrameWriter:
+    """A writer of drafts that gives each task one uncompressed file for each ``path``."""
+    return rows.write.partitionBy("path").options(compression="none", maxRecordsPerFile=0)
+
+
+def drafted(storage: Storage, drafts: str) -> dict[str, list[str]]:
+    """The files that :func:`by_path` wrote for each path, in the order of their tasks."""
+    files = defaultdict(list)
+    for file in storage.glob(drafts, "path=*/part-*"):
+        files[unquote(file.split("/")[-2].removeprefix("path="))].append(file)
+    return files
+
 
-        def text_of(name: str) -> str | None:
-            try:
-                with file_system.open_input_file(_below(root, name)) as file:
-                    return file.read().decode(errors="replace")
-            except FileNotFoundError:
-                return None
+def commit(storage: Storage, drafts: str, named: dict[str, str], emptied: Iterable[str]) -> None:
+    """Move the draft of each name into place, and cut the ``emptied`` files to their header."""
 
-        return pa.array([name and text_of(name) for name in paths.to_pylist()], pa.string())
+    def keep_header(path: str) -> None:
+        storage.write_text(path, f"{storage.first_line(path)}\n", drafts)
 
-    return F.arrow_udf(read, "string").asNondeterministic()(path)
+    for_each(lambda path: storage.move(named[path], path), named)
+    for_each(keep_header, emptied)
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), folder)
+def for_each(request: Callable, paths: Iterable[str]) -> list:
+    """Make one request to the storage for each path, several at a time."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, paths))
 
 
-def _below(root: str, path: str) -> str:
+def _below(storage: Storage, path: str) -> str:
     if ".." in path.split("/"):
         raise ValueError(f"The path {path!r} leads out of its folder.")
-    return f"{root}/{path}"
+    return f"{storage.root}/{path}"

@@ -1,26 +1,27 @@
-"""Weekly CSV output: a folder per league week, and a manifest that names the current folders.
+"""Weekly CSV output that any reader can take as it lies: all its files are current.
 
-A write puts the league weeks that it covers under ``csv/run=.../season=2021/playoffs=false/
-saved_week=3/league_id=7`` and then commits them to the manifest, also those for which it has no
-rows. So it takes effect at once or not at all, and no other league week is read or rewritten.
+A league week is the folder ``csv/season=2021/playoffs=false/saved_week=3/league_id=7`` with the
+file ``part-00000.csv``, and further parts only if it is very large. A rerun writes the weeks that
+it covers anew and puts each part in the place of the old one. A part that is no longer needed keeps
+only its header. No other league week is read or rewritten.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+import posixpath
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook import jvm
-from yardbook.functions.csv_text import join_fields
+from yardbook.functions.arrays import evaluate_once
+from yardbook.functions.csv_text import join_fields, split_fields
 from yardbook.functions.seasons import saved_week
-from yardbook.functions.text import DASH
+from yardbook.functions.text import DASH, plain_number
 from yardbook.functions.urls import fill_template
-from yardbook.operators.joins import join_summary
+from yardbook.jvm import Storage, literally
 from yardbook.operators.ordered import in_order
-from yardbook.runtime import collect_small
-from yardbook.sources.keyed_table import KeyedTable
+from yardbook.runtime import max_group_rows
+from yardbook.sources.plain_files import by_path, commit, drafted, for_each
 
 FOLDERS = {"season": "int", "playoffs": "boolean", "saved_week": "int", "league_id": "bigint"}
 
@@ -31,105 +32,123 @@ _WRITE_OPTIONS = _DIALECT | _UNTRIMMED | {"nullValue": DASH}
 _VERBATIM_OPTIONS = _UNTRIMMED | {"lineSep": "\n", "sep": "\t", "quote": "\v", "escape": "\f"}
 # Everything is read back as the text it is: empty text stays empty, and a dash a dash.
 _READ_OPTIONS = _DIALECT | {"nullValue": "\0", "multiLine": True, "enforceSchema": False}
-_MAX_RUNS = 100_000
-_FOLDERS_PER_TASK = 200
-_ROWS_PER_TASK = 500_000
+_GROUPS_PER_TASK = 5
 
 
 class WeeklyCsv:
-    """The weekly files of one site under ``path``. Rows and weeks are given by crawl week."""
+    """The weekly files of one site under ``path``. Rows and weeks are given by crawl week.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._root = spark, f"{path}/csv"
-        schema, key = f"{_schema(FOLDERS)}, run string", list(FOLDERS)
-        self._manifest = KeyedTable(spark, f"{path}/manifest", schema, key, scan_order=key)
-
-    def folders(self) -> DataFrame:
-        """The league weeks that have records, each with its current ``run`` and ``folder``."""
-        return self._manifest.read().withColumn("folder", F.concat(F.lit(self._root), _folder()))
+    A write takes ``about``, an upper estimate of its rows, so that it need not count them.
+    """
 
-    def unused_folders(self) -> list[str]:
-        """The runs that are wholly replaced or never finished. They may be cleared between runs."""
-        current = self._current_runs()
-        runs = jvm.glob(self._spark, self._root, "run=*")
-        return [folder for folder in runs if folder.rpartition("=")[2] not in current]
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._storage = spark, Storage(spark, f"{path}/csv")
 
     def read(self, labels: Iterable[str]) -> DataFrame:
-        """The current records of :meth:`write` as text, with their ``place`` in a league week."""
-        types = dict.fromkeys([*labels, "run"], "string") | FOLDERS
-        reader = self._spark.read.options(basePath=self._root, **_READ_OPTIONS)
-        runs = [f"{self._root}/run={run}" for run in self._current_runs()]
-        records = reader.csv(runs, _schema(types))
+        """All records of :meth:`write` as text, beside the ``FOLDERS`` columns."""
+        return self._read(labels, _READ_OPTIONS)
+
+    def read_in_order(self, labels: Iterable[str]) -> DataFrame:
+        """Like :meth:`read`, with each record's ``place`` in its league week."""
         file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-        records = records.withColumn("_file_order", file_order)
-        current = join_summary(records, self._manifest.read(), [*FOLDERS, "run"], "semi")
-        return in_order(current, list(FOLDERS), ["_file_order"]).rows.drop("run", "_file_order")
+        records = self.read(labels).withColumn("_file_order", file_order)
+        return in_order(records, list(FOLDERS), ["_file_order"]).rows.drop("_file_order")
+
+    def read_fields(self, labels: Iterable[str] | None) -> DataFrame:
+        """All records as arrays of ``fields``. Files with their own columns need no labels."""
+        if labels is None:
+            records = self._read(["record"], _VERBATIM_OPTIONS | {"header": True})
+            return records.select(*FOLDERS, split_fields(F.col("record")).alias("fields"))
+        return self.read(labels).select(*FOLDERS, F.array(*map(_quoted, labels)).alias("fields"))
 
     def write(
-        self, rows: DataFrame, weeks: DataFrame, labels: dict[str, str], order: Sequence[str]
+        self,
+        rows: DataFrame,
+        weeks: DataFrame,
+        labels: dict[str, str],
+        order: Sequence[str],
+        about: int,
     ) -> None:
-        """Replace the league ``weeks`` with ``rows``, which are read more than once.
+        """Replace the league ``weeks`` with ``rows``.
 
-        ``labels`` gives the columns to write and their headings. Read in name order, a folder's
-        files are sorted by the ``order`` columns, nulls last.
+        ``labels`` gives the columns to write and their headings. Numbers have no exponent. Read in
+        name order, a folder's files are sorted by the ``order`` columns, nulls last. Rows that one
+        task could not take are cut into ranges, for which Spark first samples their sort keys.
         """
-        records = _placed(rows).selectExpr(
-            *FOLDERS,
-            *(f"{_quoted(name)} AS {_quoted(label)}" for name, label in labels.items()),
-            *(f"{name} AS _by_{name}" for name in order),
-        )
-        sort_keys = [f"_by_{name}" for name in order]
-        by = [*FOLDERS, *map(F.asc_nulls_last, sort_keys)]
-        with self._run(rows, weeks) as (folder, tasks):
-            in_files = records.repartitionByRange(tasks, *by).sortWithinPartitions(*by)
-            in_files.drop(*sort_keys).write.partitionBy(*FOLDERS).csv(folder, **_WRITE_OPTIONS)
-
-    def write_with_own_columns(self, rows: DataFrame, weeks: DataFrame) -> None:
+        by, placed = ["path", *map(F.asc_nulls_last, order)], _placed(rows, F.lit(""))
+        if about > self._rows_per_task:
+            in_files = placed.repartitionByRange(self._tasks(about), *by)
+        else:
+            in_files = placed.repartition(self._tasks(about), "path")
+        # One array for all numbers, so that the generated code does not grow a formatter for each.
+        numbers = [name for name, kind in rows.dtypes if name in labels and kind == "double"]
+        texts = F.transform(F.array(*map(_quoted, numbers)).cast("array<double>"), plain_number)
+        shown = {name: f"_texts[{at}]" for at, name in enumerate(numbers)}
+        fields = (f"{shown.get(c, _quoted(c))} AS {_quoted(label)}" for c, label in labels.items())
+        records = in_files.sortWithinPartitions(*by).withColumn("_texts", texts)
+        self._replace(records.selectExpr("path", *fields), weeks, _WRITE_OPTIONS)
+
+    def write_with_own_columns(self, rows: DataFrame, weeks: DataFrame, about: int) -> None:
         """Like :meth:`write` for tables that each bring their own columns, one file per page.
 
         ``rows`` has ``page_id``, ``row_no`` from 1 and the arrays ``labels`` and ``cells``, which
         hold clean text.
         """
-        header, table = {"row_no": F.lit(0), "cells": F.col("labels")}, [*FOLDERS, "page_id"]
-        lines = _placed(rows.where(F.col("row_no") == 1).withColumns(header).unionByName(rows))
-        records = lines.select(*table, "row_no", join_fields(F.col("cells")).alias("record"))
-        with self._run(rows, weeks) as (folder, tasks):
-            in_files = records.repartition(tasks, *table).sortWithinPartitions(*table, "row_no")
-            in_files.drop("row_no").write.partitionBy(*table).csv(folder, **_VERBATIM_OPTIONS)
-
-    @contextmanager
-    def _run(self, rows: DataFrame, weeks: DataFrame) -> Iterator[tuple[str, int]]:
-        """Give a new folder and the number of tasks to fill it; commit it if that succeeds."""
-        run, written = uuid.uuid4().hex, _placed(rows).groupBy(*FOLDERS).count()
-        # Opening a file costs as much as writing thousands of records.
-        load = F.sum(F.col("count") / _ROWS_PER_TASK + 1 / _FOLDERS_PER_TASK)
-        tasks = int(written.agg(load).first()[0] or 0)
-        yield f"{self._root}/run={run}", max(tasks, self._spark.sparkContext.defaultParallelism)
-        self._manifest.replace(written.withColumn("run", F.lit(run)), _placed(weeks))
-
-    def _current_runs(self) -> list[str]:
-        runs = collect_small(self._manifest.read().select("run").distinct(), _MAX_RUNS, "runs")
-        return sorted(run for (run,) in runs)
+        own = F.when(F.col("row_no") == 1, F.array("labels", "cells")).otherwise(F.array("cells"))
+        lines = _placed(rows, F.col("page_id")).select("path", "row_no", F.posexplode(own))
+        records = lines.select("path", "row_no", "pos", join_fields(F.col("col")).alias("record"))
+        in_files = records.repartition(self._tasks(about), "path")
+        in_files = in_files.sortWithinPartitions("path", "row_no", "pos")
+        self._replace(in_files.select("path", "record"), weeks, _VERBATIM_OPTIONS)
+
+    @property
+    def _rows_per_task(self) -> int:
+        return _GROUPS_PER_TASK * max_group_rows(self._spark)
+
+    def _tasks(self, rows: int) -> int:
+        return max(rows // self._rows_per_task, self._spark.sparkContext.defaultParallelism)
+
+    def _read(self, labels: Iterable[str], options: dict) -> DataFrame:
+        types, root = dict.fromkeys(labels, "string") | FOLDERS, self._storage.root
+        schema = ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
+        paths = [literally(root)] if self._storage.exists(root) else []
+        return self._spark.read.options(**options).csv(paths, schema)
+
+    def _replace(self, records: DataFrame, weeks: DataFrame, options: dict) -> None:
+        storage, by_folder = self._storage, defaultdict(list)
+        with storage.drafts() as drafts:
+            by_path(records).csv(drafts, **options)
+            for path, files in drafted(storage, drafts).items():
+                by_folder[posixpath.dirname(path)] += files
+            named = {
+                f"{storage.root}/{folder}/part-{number:05d}.csv": draft
+                for folder, files in by_folder.items()
+                for number, draft in enumerate(files)
+            }
+            commit(storage, drafts, named, self._parts_of(weeks) - named.keys())
+
+    def _parts_of(self, weeks: DataFrame) -> set[str]:
+        root = self._storage.root
+        if not self._storage.exists(root):
+            return set()
+        folders = (folder for (folder,) in weeks.select(_folder()).distinct().toLocalIterator())
+        listed = for_each(lambda own: self._storage.glob(f"{root}/{own}", "part-*.csv"), folders)
+        return set().union(*listed)
 
 
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def _schema(types: dict[str, str]) -> str:
-    return ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
+def _folder() -> Column:
+    template = "/".join(f"{name}={{{name}}}" for name in FOLDERS)
+    return fill_template(template, saved_week=saved_week())
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    """Add the folder columns, through a generator so that none of them is a constant.
+def _placed(rows: DataFrame, table: Column) -> DataFrame:
+    """Add the ``path`` of each row's table, through a generator so that it is never a constant.
 
     Spark drops a constant from a sort order, and then sorts a partitioned write anew by its folders
     alone, which loses the order of the records.
     """
-    place = F.struct("season", "playoffs", saved_week().alias("saved_week"), "league_id")
-    others = [_quoted(name) for name in rows.columns if name not in FOLDERS]
-    return rows.select(F.inline(F.array(place)), *others)
-
-
-def _folder() -> Column:
-    return fill_template("".join(f"/{name}={{{name}}}" for name in ["run", *FOLDERS]))
+    return rows.withColumn("path", evaluate_once(F.concat_ws("/", _folder(), table)))

@@ -19,11 +19,12 @@ class FetchHealth(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         fetch = "site string, hour bigint, page_id bigint"
-        self._sizes = self._table("sizes", fetch, "size bigint", scan_order=["hour", "site"])
+        self._sizes = self._table("sizes", fetch, "size bigint", partitions={"day": "hour DIV 24"})
         self.result = self._table(
             "hours",
             "site string, hour_start timestamp",
             "fetch_count bigint, failed_count bigint, html_bytes bigint, largest_bytes bigint",
+            partitions={"hundred_days": f"unix_seconds(hour_start) DIV {2400 * _HOUR_SECONDS}"},
         )
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ class FetchHealth(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         fetches = materialize(batch.distinct())
-        self._sizes.replace(fetches)
+        self._sizes.replace(fetches, fetches)
         hour_start = F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start")
         hours = self._sizes.lookup(fetches, ["site", "hour"]).groupBy("site", hour_start)
         self.result.replace(

@@ -57,7 +57,8 @@ class Consensus(_ForecastJob):
                 F.max("fpt").alias("fpt_max"),
                 F.max("scraped_at").alias("updated_at"),
                 F.collect_list(F.struct("site", *SCRAPE_ORDER, "fpt")).alias("forecasts"),
-            )
+            ),
+            news,
         )
 
 
@@ -84,9 +85,8 @@ class ForecastMoves(_ForecastJob):
     def apply(self, batch: DataFrame) -> None:
         news = materialize(batch)
         seen = materialize(observations(self._seen.lookup(news).unionByName(news)))
-        alerted = self.result.lookup(news).select(*FORECAST).distinct()
         run_together(
             self.spark,
-            partial(self._seen.replace, seen),
-            lambda: self.result.replace(moves(seen), alerted),
+            partial(self._seen.replace, seen, news),
+            lambda: self.result.replace(moves(seen), news),
         )

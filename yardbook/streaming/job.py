@@ -1,7 +1,7 @@
 """What all stream jobs share.
 
 No row may be dropped for being late, so there are no watermarks. Each job keeps what it knows in
-keyed tables and, per batch, reads and rewrites only the keys that the batch touches. Applying a
+keyed tables and, per batch, reads and rewrites only the folders that the batch touches. Applying a
 batch twice changes nothing, so a job that stops at any point can simply be started again.
 """
 
@@ -54,6 +54,6 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result.read()
 
-    def _table(self, name: str, key: str, values: str, **layout: list[str]) -> KeyedTable:
+    def _table(self, name: str, key: str, values: str, **layout: dict) -> KeyedTable:
         path, key_columns = f"{self.out_dir}/{name}", [part.split()[0] for part in key.split(",")]
         return KeyedTable(self.spark, path, f"{key}, {values}", key_columns, **layout)
