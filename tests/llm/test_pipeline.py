@@ -1,6 +1,7 @@
 """The five stages end to end, on a made-up corpus with one planted case for each."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import prose, write_corpus
@@ -32,5 +33,16 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert sorted(row["doc_id"] for row in packed.collect()) == sorted(left)
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+def test_a_failed_run_resumes_and_empty_tables_pass_through(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("stopped")
+
+    def run(stages: list[tuple]):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
+
+    data_dir, working = write_corpus(tmp_path), corpus_pipeline.STAGES
+    failing = [(name, fail) for name, _ in working]
+    with pytest.raises(OSError, match="stopped"):
+        run(working[:3] + failing[3:])
+    assert run(failing[:3] + working[3:]).collect() == []
