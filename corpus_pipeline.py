@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder with
-the ``labels`` and the ``benchmark``. All but the last return the columns that they were given.
+the ``labels`` and the ``benchmark``. All but the last return the columns that they were given,
+whatever those are called. Every stage reads texts of any length whole, and passes on an empty table.
 
     python corpus_pipeline.py /data /out
 """
@@ -11,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.jvm import Storage
 from yardbook.llm.decontamination import decontaminate
 from yardbook.llm.documents import read_corpus_table
 from yardbook.llm.line_dedup import drop_shared_lines
@@ -66,20 +68,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet that the one before it wrote.
 
-    Results lie in ``<out_dir>/<stage>``, by default in the shared folder. No documents give no
-    rows.
+    Results lie in ``<out_dir>/<stage>``, by default in the shared folder. A stage's folder appears
+    only once it is whole, so a run that failed resumes after its last finished stage when it is
+    given the same ``out_dir``. No documents give no rows.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.parquet(f"{out_dir}/{name}")
+        result = Storage(spark, f"{out_dir}/{name}")
+        if not result.exists(result.root):
+            with result.drafts() as drafts:
+                stage(spark, docs, sf_dir).write.parquet(f"{drafts}/{name}")
+                result.move(f"{drafts}/{name}", result.root)
+        docs = spark.read.parquet(result.root)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents, labels and benchmark")
-    parser.add_argument("out", help="new folder for the result of each stage")
+    parser.add_argument("out", help="folder for the result of each stage")
     options = parser.parse_args()
     run(build_session(), options.data, options.out)
