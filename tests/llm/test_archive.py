@@ -33,6 +33,18 @@ def test_copies_and_awkward_payloads_agree_with_sql(spark, tmp_path):
     assert_matches_sql(archived_pages, spark, write_corpus(tmp_path, pages=pages))
 
 
+def test_the_last_page_of_each_payload_is_its_response(spark, tmp_path):
+    payloads = {number: f"<p>é {number * number % 7}".encode() for number in range(30)}
+    responses = {payload: number for number, payload in payloads.items()}
+    expected = [
+        (number, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        + (("response", None) if responses[payload] == number else ("revisit", responses[payload]))
+        for number, payload in payloads.items()
+    ]
+    pages = [(number, "u", payload.decode()) for number, payload in payloads.items()]
+    assert_rows(archived_pages(spark, write_corpus(tmp_path, pages=pages)), expected)
+
+
 def test_pages_are_described_from_their_rebuilt_records(spark, tmp_path, monkeypatch):
     # A made-up fault in rebuilding, which must show in the description.
     faulty = F.concat("header", F.lit(b"other\r\n\r\n"))

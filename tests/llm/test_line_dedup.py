@@ -1,5 +1,9 @@
 """Shared lines, and the levelled runs that remember them."""
 
+import random
+from collections import defaultdict
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_matches_sql, docs_of, prose, with_extras, write_corpus
@@ -31,6 +35,31 @@ def test_edge_cases_agree_with_sql(spark, tmp_path):
     assert_matches_sql(line_dedup_report, spark, data_dir)
 
 
+def test_random_documents_agree_with_a_plain_count(spark, tmp_path):
+    dice, holders, expected = random.Random(5), defaultdict(set), []
+    pool = [prose(number, 2 + number % 5) for number in range(60)]
+    forms = [str, str.upper, " \t{}\r".format]
+    docs = [
+        [dice.choice(forms)(line) for line in dice.choices(pool, k=dice.randint(1, 8))]
+        for _ in range(50)
+    ]
+    for doc_id, lines in enumerate(docs):
+        for line in lines:
+            holders[line.encode().strip().lower()].add(doc_id)
+
+    def stays(line: str, doc_id: int) -> bool:
+        found_in = holders[line.encode().strip().lower()]
+        return len(line.strip()) < 20 or len(found_in) < 3 or doc_id == max(found_in)
+
+    for doc_id, lines in enumerate(docs):
+        kept = [line for line in lines if stays(line, doc_id)]
+        digest = sha256("\n".join(kept).encode()).hexdigest()
+        expected.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    data_dir = write_corpus(tmp_path, documents=enumerate(map("\n".join, docs)))
+    assert any(row[2] for row in expected)
+    assert_rows(line_dedup_report(spark, data_dir), expected)
+
+
 def test_repeated_and_null_ids_count_as_one_document_each(spark):
     other = "a line that three rows of two documents have"
     rows = [(None, f"x\n{NOTICE}"), (1, f"{NOTICE}\n{other}"), (1, f"{NOTICE}\n{other}")]

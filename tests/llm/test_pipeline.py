@@ -4,28 +4,35 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, write_corpus
+from tests.llm.corpus import CLASHING, prose, write_corpus
 
 
 def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     notice, item = prose("notice", 12), prose("item", 20)
     texts = {doc_id: prose(doc_id, 120) for doc_id in range(100)} | {100: None}
+    texts[101], repeated = prose("long", 60_000), 50
     texts |= {doc_id: f"{texts[doc_id]} idiot scum loser" for doc_id in range(10)}
     texts |= {doc_id: f"{notice}\n{texts[doc_id]}" for doc_id in (20, 21, 22)}
     texts |= {31: texts[30], 32: f"{texts[30]} more", 40: f"{texts[40]} {item}"}
+    rows = [(doc_id, text, len(text or "")) for doc_id, text in texts.items()]
     data_dir = write_corpus(
         tmp_path,
-        documents=[(doc_id, text, len(text or "")) for doc_id, text in texts.items()],
+        documents=[*rows, rows[repeated]],
         labels=[(doc_id, 1, int(doc_id < 10)) for doc_id in range(5, 60)],
         benchmark=[(1, item)],
     )
+    documents = pq.read_table(tmp_path / "documents.parquet")
+    for name in CLASHING:
+        documents = documents.append_column(name, documents["doc_id"])
+    pq.write_table(documents, tmp_path / "documents.parquet")
     packed = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 
-    left = set(texts)
-    for (stage, _), gone in zip(corpus_pipeline.STAGES, [range(10), [], [31, 32], [40]]):
-        left -= set(gone)
+    left = [*texts, repeated]
+    for (stage, _), gone in zip(corpus_pipeline.STAGES, [range(10), [], [31, 32, repeated], [40]]):
+        for doc_id in gone:
+            left.remove(doc_id)
         kept = pq.read_table(tmp_path / "out" / stage)
-        assert kept.column_names == ["doc_id", "text", "n_chars"]
+        assert kept.column_names == documents.column_names
         assert sorted(kept["doc_id"].to_pylist()) == sorted(left)
     texts |= {doc_id: prose(doc_id, 120) for doc_id in (20, 21)}
     for row in kept.to_pylist():

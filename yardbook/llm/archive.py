@@ -33,7 +33,7 @@ class Archive:
     def write_pages(self, pages: DataFrame, **settings: int | str) -> None:
         """Store a record per row of ``page_id``, ``url``, ``html``, by :func:`warc.page_headers`.
 
-        Without pages the archive is empty.
+        A payload of any length is stored whole. Without pages the archive is empty.
         """
         self._write(warc.page_headers(pages, **settings), pages.select(warc.page_payload()))
 

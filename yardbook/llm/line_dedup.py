@@ -26,8 +26,8 @@ def dedup_lines(
     :func:`apply_index` and does not depend on the number of batches.
 
     A null or empty text is one empty line and stays as it is. Rows with the same ``doc_id`` count
-    as one document and each gives a row. Null is an id too, below all others. No documents give no
-    rows.
+    as one document and each gives a row. Null is an id too, below all others. A text of any
+    length is read whole, and no documents give no rows.
     """
     spark = docs.sparkSession
     lines = materialize_table(hashed_lines(docs, min_chars))

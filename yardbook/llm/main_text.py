@@ -64,7 +64,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     Null html, or html without an article, gives an empty text. Null urls count as one host. A page
     that is alone on its host has nothing constant and is judged by its markup. Every row gives a
     row, repeated or not, and other columns are ignored. A page of any length is read whole, and of
-    two places with equal claim to the article the one that ends first has it. No pages give no rows.
+    two places with equal claim to the article the one that ends first has it. No pages give no
+    rows.
     """
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
     hosted = pages.select("page_id", "url", whole_text("html"), host)
@@ -259,7 +260,7 @@ def _with_headings(leaves: list[Node], found: dict[Node, list[str]]) -> list[str
 
 
 def _is_topic(node: Node) -> bool:
-    """Whether a section of prose merely has a name that furniture might have, as in related-work."""
+    """Whether a section of prose merely has a name that furniture might, as in related-work."""
     is_section = node.tag == "section" or node.tag == "div" and node.titled
     if not is_section or node.names & (_FURNITURE_NAMES - _TOPIC_NAMES):
         return False

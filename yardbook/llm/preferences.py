@@ -68,12 +68,12 @@ def format_preferences(
 ) -> DataFrame:
     """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by conversation.
 
-    Returns ``conv_id``, ``part``, ``parts``, ``prompt_turns``, ``prompt``, the completions ``chosen``
-    and ``rejected``, and their :meth:`~ChatTemplate.loss_spans` as ``chosen_spans`` and
+    Returns ``conv_id``, ``part``, ``parts``, ``prompt_turns``, ``prompt``, the completions
+    ``chosen`` and ``rejected``, and their :meth:`~ChatTemplate.loss_spans` as ``chosen_spans`` and
     ``rejected_spans``. A conversation is one row, part 0 of 1, however its turns are numbered. Only
-    one of more than ``turns_per_part`` turns is cut into parts of that many, so that no task gathers
-    an endless one; its prompt and completions are those of its parts in order. Both sides must
-    number their turns alike.
+    one of more than ``turns_per_part`` turns is cut into parts of that many, so that no task
+    gathers an endless one; its prompt and completions are those of its parts in order. Both sides
+    must number their turns alike.
 
     Equal sides give two empty completions, and a side that is absent gives an empty prompt and one
     empty completion. A null text is empty, a null role is masked and a null turn comes first in
