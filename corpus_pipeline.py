@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the data folder with
-the ``labels`` and the ``benchmark``. All but the last return the columns that they were given,
-whatever those are called. Every stage reads texts of any length whole, and passes on an empty table.
+A stage takes the session, the documents that the stage before it kept, and the data folder with the
+``labels`` and the ``benchmark``. All but the last return the columns that they were given, whatever
+those are called. Every stage reads texts of any length whole, and passes on an empty table.
 
     python corpus_pipeline.py /data /out
 """

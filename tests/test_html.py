@@ -197,7 +197,8 @@ def test_each_of_400_nested_tables_has_the_text_within_it(spark, make_tables, jo
 def test_fanning_blocks_out_gives_the_same_places(frame, make_tables, job, places):
     dice = random.Random(8)
     named_alike = "<table><tr><th>Unnamed: 1<th><th colspan=2>a<tr><td>1</table>"
-    pages = other_pages("<table><tr></table>", named_alike, *(random_page(dice) for _ in range(200)))
+    untidy = (random_page(dice) for _ in range(200))
+    pages = other_pages("<table><tr></table>", named_alike, *untidy)
     parsed = extraction.parse_tables(frame("other_pages", *pages), Reading.RAW | Reading.FILLED)
     expected = getattr(expected_tables, job.__name__)(make_tables(other_pages=pages))
     assert_rows(places(parsed), expected, columns_of(job))

@@ -11,6 +11,7 @@ from tests.support.compare import assert_rows
 from tests.support.markup import kicker_page, single_page
 from tests.support.page_by_page import SITES, crawl_of, grouped
 from tests.support.shapes import columns_of
+from yardbook.jvm import Storage
 from yardbook.plans.pages import publishing
 from yardbook.plans.pages.named_files import named_weekly_export
 from yardbook.sources.plain_files import write_files
@@ -101,3 +102,11 @@ def test_a_task_that_fails_while_writing_leaves_no_draft(spark, set_conf, tmp_pa
         write_files(lines_of(spark, ("a.csv", "new"), ("../b.csv", "")), f"{tmp_path}/files", [])
     assert [path.name for path in tmp_path.rglob("*")] == ["files", "a.csv"]
     assert (tmp_path / "files/a.csv").read_text() == "old\n"
+
+
+def test_a_name_that_is_taken_can_be_claimed_by_force(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    for name in ("draft", "name"):
+        (tmp_path / name).write_text(name)
+    storage._rename_over(*(storage._path(f"{tmp_path}/{name}") for name in ("draft", "name")))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"name": "draft"}

@@ -48,7 +48,8 @@ def test_merge_equals_nested_loops(spark, set_conf, shapes, limit):
     expected, names = tables[0], list(shapes[0])
     for rows, shape in zip(tables[1:], shapes[1:]):
         shared = [name for name in shape if name in names]
-        left, right = (grouped(side, lambda r: tuple(map(r.get, shared))) for side in (expected, rows))
+        sides = expected, rows
+        left, right = (grouped(side, lambda row: tuple(map(row.get, shared))) for side in sides)
         pairs = (product(left.get(key, [{}]), right.get(key, [{}])) for key in {*left, *right})
         expected = [a | b for of_key in pairs for a, b in of_key]
         names += [name for name in shape if name not in shared]

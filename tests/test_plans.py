@@ -98,7 +98,9 @@ def test_only_current_fetches_reach_the_parser(frame, layouts, request, monkeypa
         for _ in range(200)
     ]
     ids = F.sort_array(F.collect_list("page_id")).alias("ids")
-    monkeypatch.setattr(sheets, "parse_pages", lambda rows, css: parse(rows.observe(parsed, ids), css))
+    monkeypatch.setattr(
+        sheets, "parse_pages", lambda rows, selectors: parse(rows.observe(parsed, ids), selectors)
+    )
     pages = frame("stored_pages", *fetches, *fetches[:40])
     checked = sheets.check_and_keep(pages, bypos.reader(layouts))
     expected = sorted(page["page_id"] for page in current(fetches))

@@ -69,7 +69,9 @@ def children(cell: Column, tag: str) -> Column:
 def child_text(cell: Column, tag: str, css_class: str | None = None) -> Column:
     """The text of the first element in a cell that has this tag and class, or null."""
     found = children(cell, tag)
-    return first_text(F.filter(found, lambda one: has_class(one, css_class)) if css_class else found)
+    if css_class is not None:
+        found = F.filter(found, lambda child: has_class(child, css_class))
+    return first_text(found)
 
 
 def per_cell(row: Column, describe: Callable[[Column, Column], Column]) -> Column:

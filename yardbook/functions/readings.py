@@ -56,7 +56,7 @@ def joined_levels(levels: Column, reach: Column) -> Column:
 
 
 def raw_header(table: Column, reach: Column) -> Column:
-    """With labels such as ``_Player, Passing_Yds, Passing_Yds2``; both fields are null if ragged."""
+    """With labels such as ``_Player, Passing_Yds, Passing_Yds2``; two nulls if it is ragged."""
 
     def labelled(levels: Column) -> Column:
         labels = number_repeats(joined_levels(levels, reach))

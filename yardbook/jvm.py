@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
@@ -37,13 +37,13 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark._sc._gateway
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self._files, located = _locate(spark, folder)
         self.root: str = self._files.makeQualified(located).toString()
         # Otherwise a local disk gets a hidden checksum file beside every file.
-        if is_instance_of(spark._sc._gateway, self._files, "org.apache.hadoop.fs.LocalFileSystem"):
+        if is_instance_of(self._gateway, self._files, "org.apache.hadoop.fs.LocalFileSystem"):
             self._files = self._files.getRaw()
 
     def exists(self, path: str) -> bool:
@@ -54,14 +54,15 @@ class Storage:
         return self._files.isFile(located) and not self._files.getFileStatus(located).getLen()
 
     def glob(self, folder: str, pattern: str) -> list[str]:
-        """The paths below a folder that match a pattern, sorted."""
+        """The paths below a folder that match a pattern, relative to it and sorted."""
         found = self._files.globStatus(self._path(f"{literally(folder)}/{pattern}"))
         if not found:
             return []
         # Joined first, because every item would be a call of its own.
         sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
         joined = sequences.unsafeWrapArray(self._tools.stat2Paths(found)).mkString("\0")
-        return sorted(joined.split("\0"))
+        depth = len(pattern.split("/"))
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:
@@ -85,10 +86,14 @@ class Storage:
         source, target = self._path(draft), self._path(path)
         self._files.mkdirs(target.getParent())
         if not self._files.rename(source, target):
-            modes = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-            options = modes.values()
-            options[0] = modes.OVERWRITE
-            self._tools.rename(self._files, source, target, options)
+            self._rename_over(source, target)
+
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
+        """For file systems such as HDFS, whose plain rename refuses a name that is taken."""
+        modes = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(modes, 1)
+        options[0] = modes.OVERWRITE
+        self._tools.rename(self._files, source, target, options)
 
     @contextmanager
     def drafts(self) -> Iterator[str]:

@@ -17,7 +17,7 @@ def unnest(rows: DataFrame, array: str, number: str, item: str) -> DataFrame:
 
 
 def typed_rows(tables: DataFrame, *keep: str) -> DataFrame:
-    """Unnest tables of ``labels`` and run-length ``rows`` to ``row_no``, ``cells`` and ``types``."""
+    """Unnest ``labels`` and run-length ``rows`` to ``row_no``, ``cells`` and ``types``."""
     width = F.size("labels")
     types = evaluate_once(column_types(F.col("rows"), width))
     typed = tables.select(*keep, "labels", "rows", types.alias("types"))

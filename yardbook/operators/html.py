@@ -47,7 +47,7 @@ _CONDITION = re.compile(r"""([#.])([\w-]+)|\[([\w-]+)(=?)["']?(.*?)["']?\]""")
 
 
 class Reading(IntFlag):
-    """What is wanted of a table beyond its text: its ``rows`` as written, or ``filled`` as shown."""
+    """What is wanted of a table beyond its text: ``rows`` as written, or ``filled`` as shown."""
 
     TEXT = 0
     RAW = 1
@@ -139,7 +139,7 @@ class _Extract:
         for selector in readings:
             for element in selector.select(page):
                 found.setdefault(element.number, []).append(selector)
-        hits = [(number, text) for number in sorted(found) for text in page.elements[number].apart()]
+        hits = [(at, text) for at in sorted(found) for text in page.elements[at].apart()]
         numbers = [number for number, _ in hits]
         for place, (number, (start, end)) in enumerate(hits, 1):
             element, asked = page.elements[number], [Reading(readings[s]) for s in found[number]]
@@ -165,7 +165,8 @@ class _Extract:
         runs, column = [], 0
         for cell in self._page.children(row, "th", "td"):
             tag, child_count = cell.tag, cell.stop - cell.number - 1
-            markup = tag.name, tag.attrs, self._list_children(cell) if child_count else 1, child_count
+            first_child = self._list_children(cell) if child_count else 1
+            markup = tag.name, tag.attrs, first_child, child_count
             if cell.is_run and tag.colspan == 1:
                 cells = cell.end - cell.start
                 runs.append((*markup, column, cells, cells, cell.start + 1, cells))

@@ -3,8 +3,8 @@
 A few bytes of ``colspan`` can stand for millions of places. Here no table is ever held whole: its
 blocks fan out into places over many tasks, and labels and types are worked out per column.
 
-A row of *blocks* has its table's ``keys`` and ``level_count``, a ``text``, and the rectangle that it
-fills: ``row``, ``column``, ``height`` and ``width``, counted from 0 and with the header on top.
+A row of *blocks* has its table's ``keys`` and ``level_count``, a ``text``, and the rectangle that
+it fills: ``row``, ``column``, ``height`` and ``width``, counted from 0 and with the header on top.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,4 +52,5 @@ def _places(blocks: DataFrame, top: Column, bottom: Column) -> DataFrame:
         "row_no": (first - top + F.expr("_offset DIV width") + 1).cast("int"),
         "col_no": (F.col("column") + F.col("_offset") % F.col("width") + 1).cast("int"),
     }
-    return count_off(blocks, height * F.col("width"), "_offset").withColumns(numbers).drop("_offset")
+    counted = count_off(blocks, height * F.col("width"), "_offset")
+    return counted.withColumns(numbers).drop("_offset")

@@ -45,7 +45,7 @@ def candidates_of(tables: DataFrame, positions: list[str]) -> DataFrame:
 
 
 def best_lineups(candidates: DataFrame, cap: int, places: Mapping[str, int]) -> DataFrame:
-    """Per ``page_id``, the ``candidate_count`` and the best ``lineup``, null if none is affordable."""
+    """Per ``page_id``, the ``candidate_count`` and the best ``lineup``, null if there is none."""
 
     def solve(pools: pa.Array) -> pa.Array:
         chosen = [_best_rows(pool, cap, places) for pool in pools.to_pylist()]

@@ -223,7 +223,8 @@ def union_tables_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack player tables of any shape by label, and keep what the offence layout does not know.
 
     Known labels become typed columns wherever they stand. The rest stay as ``other_labels`` and
-    ``other_values``, so that nothing a site adds goes unnoticed; those lists end at ``MAX_COLUMNS``.
+    ``other_values``, so that nothing a site adds goes unnoticed; those lists end at
+    ``MAX_COLUMNS``.
     """
     layout = read_layouts(spark, data_dir).of(BOX.name)[box.OFFENSE]
     page_labels = {column.out_column: column.page_label for column in layout}

@@ -39,11 +39,12 @@ def tables_of(parsed: DataFrame) -> DataFrame:
 def filled_places(parsed: DataFrame) -> DataFrame:
     """The filled reading of each table, with labels and column types."""
     filled = F.col("table.filled")
+    cells = F.transform(filled["blocks"], lambda block: _single_cells(block))
     tables = tables_of(parsed).select(
         *TABLE,
         filled["level_count"].alias("level_count"),
         filled["width"].alias("table_width"),
-        F.flatten(F.transform(filled["blocks"], lambda block: _single_cells(block))).alias("blocks"),
+        F.flatten(cells).alias("blocks"),
     )
     blocks, too_wide = _blocks(tables)
     blocks = blocks.withColumn("text", clean_text(F.col("text")))
@@ -77,9 +78,9 @@ def raw_places(parsed: DataFrame) -> DataFrame:
     is_even = readings.header_width(readings.header_levels(table)).isNotNull()
     head = F.filter(table["rows"], lambda row: (row["group"] == "thead") & F.col("is_even"))
     body = readings.body_rows(table)
-    tables = tables_of(parsed).withColumn("is_even", is_even).withColumn("rows", F.concat(head, body))
+    tables = tables_of(parsed).withColumn("is_even", is_even)
     blocks, too_wide = _blocks(
-        tables.select(
+        tables.withColumn("rows", F.concat(head, body)).select(
             *TABLE,
             F.size(head).alias("level_count"),
             F.array_max(F.transform(rows["runs"], width_of)).alias("table_width"),
@@ -88,7 +89,8 @@ def raw_places(parsed: DataFrame) -> DataFrame:
     )
     labels = places.column_labels(blocks, TABLE, F.col("text"), dotted=False)
     cells = join_summary(places.data_places(blocks), labels.hint("merge"), _COLUMN, "left")
-    cells = cells.select(*TABLE, "row_no", "col_no", "tag", "label", F.col("text").alias("cell_text"))
+    text = F.col("text").alias("cell_text")
+    cells = cells.select(*TABLE, "row_no", "col_no", "tag", "label", text)
     return cells.unionByName(too_wide, allowMissingColumns=True)
 
 

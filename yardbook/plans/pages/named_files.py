@@ -43,7 +43,7 @@ def write_named_files(
 def export_weeks(
     fetches: DataFrame, jobs: Sequence[SiteJob], out_dir: str, file_names: Mapping[str, str]
 ) -> DataFrame:
-    """:func:`write_named_files` and a quarantine. Returns those files as the archive import would."""
+    """:func:`write_named_files` and a quarantine. Returns those files as the archive reads them."""
     spark, checked = fetches.sparkSession, sheets.check_and_keep(fetches, *readers_of(jobs))
     write = partial(write_named_files, checked, jobs, out_dir, file_names)
     written, _ = run_together(spark, write, partial(quarantine, checked, out_dir))

@@ -143,7 +143,7 @@ def week_verdicts(checked: DataFrame) -> DataFrame:
 def check_and_count(
     fetches: DataFrame, jobs: Sequence[SiteJob], weeks: DataFrame | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The checked current pages, kept in the shared folder, and each site's number of sheet rows."""
+    """The checked current pages, kept in the shared folder, and each site's number of rows."""
     readers, listed = readers_of(jobs), F.array_size(F.flatten("sheets.rows"))
     sizes = {job.site.name: F.sum(F.when(job.site.owns_row(), listed)) for job in jobs}
     checked = sheets.check_current_pages(fetches, *readers, weeks=weeks)

@@ -17,4 +17,5 @@ def quarantine_table(spark: SparkSession, out_dir: str, key: list[str] = SITE_WE
 
 def quarantine(checked: DataFrame, out_dir: str, key: list[str] = SITE_WEEK) -> None:
     """Replace the quarantine of the checked weeks, so that a page leaves it once it is mended."""
-    quarantine_table(checked.sparkSession, out_dir, key).replace(checked.where(~is_sound()), checked)
+    table = quarantine_table(checked.sparkSession, out_dir, key)
+    table.replace(checked.where(~is_sound()), checked)

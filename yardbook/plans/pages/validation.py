@@ -70,7 +70,8 @@ def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header that each site has served, with when and how often, to spot redesigns.
 
     All fetches count, not only current ones. A header is ``accepted`` if it passes its site's test.
-    Its key spells out ``MAX_COLUMNS`` labels beyond those of the layout, and counts any further ones.
+    Its key spells out ``MAX_COLUMNS`` labels beyond those of the layout, and counts any further
+    ones.
     """
     fetches = read_table(spark, data_dir, "stored_pages")
     readers = layout_readers(read_layouts(spark, data_dir))

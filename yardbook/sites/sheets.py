@@ -51,9 +51,9 @@ TablePart = Callable[[Column, Column], Column]
 class PageReader:
     """How to read a site's pages: ``sheets`` is an array made from what ``selectors`` find.
 
-    ``parts`` are those that it asks :func:`part_of` for, and ``columns`` tells how many a sound table
-    has. ``only`` narrows the reader down where a site has several kinds of page. The expressions
-    are large and take a while to build, so the functions that make readers are cached.
+    ``parts`` are those that it asks :func:`part_of` for, and ``columns`` tells how many a sound
+    table has. ``only`` narrows the reader down where a site has several kinds of page. The
+    expressions are large and take a while to build, so the functions that make readers are cached.
     """
 
     site: Site
@@ -248,7 +248,8 @@ def check_current_pages(
     """
     if weeks is not None:
         if weeks.count() > MAX_BROADCAST_WEEKS:
-            return join_summary(check_current_pages(fetches, *readers), weeks, weeks.columns, "semi")
+            checked = check_current_pages(fetches, *readers)
+            return join_summary(checked, weeks, weeks.columns, "semi")
         fetches = fetches.join(F.broadcast(weeks), weeks.columns, "semi")
     # A page's kind is that of its current fetch, so only the site can be filtered beforehand.
     pages = current_pages(of_sites(fetches, readers))

@@ -60,9 +60,9 @@ class KeyedTable:
         return batch
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole content of ``keys``, which must include theirs and default to them.
+        """Make ``rows`` the whole content of ``keys``, by default of their own.
 
-        ``keys`` is read several times.
+        ``keys`` must include those of the rows, and is read several times.
         """
         rows, folders, outdated = self._conform(rows), self.folders(), []
         if folders:
@@ -133,8 +133,8 @@ class KeyedTable:
         return self._written(batch)
 
     def _written(self, batch: str) -> list[str]:
-        root, pattern = self._storage.root, "".join(f"/{name}=*" for name in self.partitions)
-        return [path.removeprefix(f"{root}/") for path in self._storage.glob(root, batch + pattern)]
+        below = "".join(f"/{name}=*" for name in self.partitions)
+        return self._storage.glob(self._storage.root, batch + below)
 
 
 def _distinct(rows: DataFrame, folder_name: Column) -> set[str]:

@@ -37,7 +37,8 @@ def write_files(
     in_files = lines.repartition(tasks, "path").sortWithinPartitions("path", *order)
     with storage.drafts() as drafts:
         by_path(in_files.select("path", "text")).text(drafts, lineSep=line_end)
-        named = {_below(storage, path): draft for path, (draft,) in drafted(storage, drafts).items()}
+        written = drafted(storage, drafts)
+        named = {_below(storage, path): draft for path, (draft,) in written.items()}
         due = (_below(storage, row.path) for row in covered.toLocalIterator()) if is_rerun else ()
         emptied = [path for path in due if path not in named and storage.exists(path)]
         commit(storage, drafts, named, emptied)
@@ -53,7 +54,7 @@ def drafted(storage: Storage, drafts: str) -> dict[str, list[str]]:
     """The files that :func:`by_path` wrote for each path, in the order of their tasks."""
     files = defaultdict(list)
     for file in storage.glob(drafts, "path=*/part-*"):
-        files[unquote(file.split("/")[-2].removeprefix("path="))].append(file)
+        files[unquote(file.partition("/")[0].removeprefix("path="))].append(f"{drafts}/{file}")
     return files
 
 

@@ -128,12 +128,14 @@ class WeeklyCsv:
             commit(storage, drafts, named, self._parts_of(weeks) - named.keys())
 
     def _parts_of(self, weeks: DataFrame) -> set[str]:
+        def parts(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self._storage.glob(folder, "part-*.csv")]
+
         root = self._storage.root
         if not self._storage.exists(root):
             return set()
-        folders = (folder for (folder,) in weeks.select(_folder()).distinct().toLocalIterator())
-        listed = for_each(lambda own: self._storage.glob(f"{root}/{own}", "part-*.csv"), folders)
-        return set().union(*listed)
+        folders = weeks.select(_folder()).distinct().toLocalIterator()
+        return set().union(*for_each(parts, (f"{root}/{folder}" for (folder,) in folders)))
 
 
 def _quoted(name: str) -> str:
