@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     texts |= {doc_id: prose(doc_id, 120) for doc_id in (20, 21)}
     for row in kept.to_pylist():
         assert (row["text"], row["n_chars"]) == (texts[row["doc_id"]], len(row["text"] or ""))
-    assert sorted(row["doc_id"] for row in packed.collect()) == sorted(left)
+    assert sorted(row["doc_id"] for row in packed.where("piece = 0").collect()) == sorted(left)
 
 
 def test_a_failed_run_resumes_and_empty_tables_pass_through(spark, tmp_path, monkeypatch):
