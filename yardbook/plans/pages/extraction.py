@@ -6,6 +6,7 @@ take another way, on which their places are spread over many tasks.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,15 @@ def _read_tables(spark: SparkSession, data_dir: str, reading: Reading = Reading.
     return tables_of(parse_tables(read_table(spark, data_dir, "other_pages"), reading))
 
 
-def _filled(tables: DataFrame) -> DataFrame:
+@cache
+def _filled_reading() -> Column:
     table, width = F.col("table"), F.col("table.filled.width")
     labels = readings.filled_header(table, width)["labels"]
-    reading = F.struct(labels.alias("labels"), readings.filled_rows(table, width).alias("rows"))
-    return tables.select(*TABLE, F.inline(F.array(reading)))
+    return F.struct(labels.alias("labels"), readings.filled_rows(table, width).alias("rows"))
+
+
+def _filled(tables: DataFrame) -> DataFrame:
+    return tables.select(*TABLE, F.inline(F.array(_filled_reading())))
 
 
 def _unnest_rows(
