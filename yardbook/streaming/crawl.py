@@ -19,7 +19,8 @@ class FetchHealth(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         fetch = "site string, hour bigint, page_id bigint"
-        self._sizes = self._table("sizes", fetch, "size bigint", partitions={"month": "hour DIV 720"})
+        by_month = {"month": "hour DIV 720"}
+        self._sizes = self._table("sizes", fetch, "size bigint", partitions=by_month)
         self.result = self._table(
             "hours",
             "site string, hour_start timestamp",
