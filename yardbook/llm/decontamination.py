@@ -1,30 +1,40 @@
 """Find and remove the training documents that quote a benchmark.
 
-Each shard of the corpus gets a suffix array in the task that reads it, and every suffix of every
-benchmark item is looked up by binary search. Words are compared exactly, not by hash, and no text
-is shuffled. The benchmark is sent to the shards in blocks of bounded size, one pass per block.
+Each shard of documents gets one suffix array, in which every suffix of the benchmark's items is
+looked up by binary search. Words are compared exactly, not by hash. So that the cost is the sum of
+corpus and benchmark and not their product, an item travels only to the shards that have the hash of
+one of its windows, and a document with no such hash stays where it is. Items reach the shards by a
+join and pass through them in blocks, so neither the driver nor a task ever holds the benchmark.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.documents import filter_texts, map_texts, whole_text
-from yardbook.llm.ragged import as_lists, owners, ranges
-from yardbook.llm.suffix_array import SuffixArray
-from yardbook.llm.words import Words, small_batches
-from yardbook.runtime import materialize_table
+from yardbook.llm.documents import join_findings, map_texts, whole_text
+from yardbook.llm.ragged import as_lists, offsets_of, owners, ranges
+from yardbook.llm.suffix_array import Found, SuffixArray
+from yardbook.llm.window_filter import WindowFilter, item_windows
+from yardbook.llm.words import SLICE_BYTES, Words, small_batches
+from yardbook.operators.joins import join_summary
+from yardbook.runtime import keep_and_measure, materialize_table
 
 WINDOW = 10
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = SLICE_BYTES
 SHARD_BYTES = 2 << 20
-_ITEM_BYTES = 64
+_SHARDS_PER_TASK = 4
+_ROW_BYTES = 64
+_POSITIONS_AT_ONCE = 1 << 19
 _MATCH_FIELDS = ["item_id", "length", "start", "item_start"]
+_PROBED = "n_words bigint, hashes array<bigint>, text string"
 _FINDINGS = """n_words bigint, spans array<struct<start: bigint, stop: bigint>>,
     matches array<struct<item_id: string, length: bigint, start: bigint, item_start: bigint>>"""
 
@@ -40,13 +50,13 @@ def find_contamination(
     verbatim match, with its ``length``, ``start`` and ``item_start`` in words from 0. Of equally
     long matches the first in the document is given.
 
-    A null or empty text has no words, so it neither quotes nor is quoted. A null ``item_id`` reads
-    as the empty string. Rows equal in ``doc_id`` and text give one row; other columns are ignored.
-    No documents give no rows, and an empty benchmark gives no hits.
+    A null or empty text has no words, so it neither quotes nor is quoted. Texts of any length are
+    searched whole, and however repetitive one is, each of its places is visited once per item. A
+    null ``item_id`` reads as the empty string. Rows equal in ``doc_id`` and text give one row;
+    other columns are ignored. No documents give no rows, and an empty benchmark gives no hits.
     """
-    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, block_bytes))
-    passes = [map_texts(docs, partial(_search_shards, one, window), _FINDINGS) for one in blocks]
-    found = reduce(DataFrame.unionByName, passes).groupBy("key", "n_words")
+    everyone, quoting = _find(docs, benchmark, window, block_bytes)
+    found = quoting.unionByName(everyone, allowMissingColumns=True).groupBy("key", "n_words")
     found = found.agg(_all_of("spans"), _all_of("matches"))
     return found.select("key.doc_id", "key", "n_words", _covered("spans").alias("n_hit"), "matches")
 
@@ -63,71 +73,131 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no quote, with all their columns."""
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Storing what is left between the passes keeps one block at a time in a task's memory.
-        docs = materialize_table(docs) if number else docs
-        items = Words.folded(pa.array([text for _, text in block], pa.string()))
-        docs = filter_texts(docs, partial(_quotes_nothing, items, window), SHARD_BYTES)
-    return docs
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The distinct items in at least one block. Only a block of one item can exceed the size."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    block, size = [], 0
-    for item in benchmark.select(item_id, whole_text()).distinct().toLocalIterator():
-        item_bytes = len("".join(item).encode()) + _ITEM_BYTES
-        if block and size + item_bytes > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(tuple(item))
-        size += item_bytes
-    yield block
-
-
-def _search_shards(
-    block: Broadcast, window: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    item_ids = pa.array([item_id for item_id, _ in block.value], pa.string())
-    items = Words.folded(pa.array([text for _, text in block.value], pa.string()))
-    for shard in small_batches(batches, SHARD_BYTES):
-        words = Words.folded(shard["text"])
-        index = SuffixArray(words)
-        hit, matches = _search(index, items, window)
-        findings = {
-            "key": shard["key"],
+    _, quoting = _find(docs, benchmark, window, block_bytes)
+    dropped = materialize_table(quoting.select("key").distinct())
+    return join_findings(docs, dropped, "left_anti").select("document.*")
+
+
+def _find(
+    docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and ``n_words``, and a row per document and block of items it quotes."""
+    context = docs.sparkSession.sparkContext
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items = benchmark.select(item_id, whole_text()).distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    windows = items.mapInArrow(partial(_windows, window), "item bigint, hash bigint, width bigint")
+    windows = materialize_table(windows)
+
+    probed = map_texts(docs, partial(_probe, context.broadcast(WindowFilter.of(windows))), _PROBED)
+    size = F.sum(F.octet_length("text") + _ROW_BYTES)
+    probed, measured = keep_and_measure(probed, materialize_table, size=size)
+    shards = measured["size"] // SHARD_BYTES + 1
+    suspects = probed.where(F.isnotnull("text"))
+    suspects = suspects.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+
+    wanted = suspects.select("shard", F.explode("hashes").alias("hash")).distinct()
+    routes = join_summary(wanted, windows, ["hash"]).select("shard", "item").distinct()
+    visitors = join_summary(routes, items, ["item"]).drop("item")
+    residents = suspects.select("shard", "key", "text").distinct()
+    met = residents.unionByName(visitors, allowMissingColumns=True)
+    met = met.repartition(max(shards // _SHARDS_PER_TASK, context.defaultParallelism), "shard")
+    met = met.sortWithinPartitions("shard", F.asc_nulls_first("item_id"))
+    search = partial(_search_shards, window, block_bytes)
+    quoting = met.mapInArrow(search, f"key {probed.dtypes[0][1]}, {_FINDINGS}")
+    return probed.select("key", "n_words"), quoting
+
+
+def _windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words = Words.folded(batch["text"])
+        row, hashes = item_windows(words, window)
+        widths = np.minimum(words.counts, window)[row]
+        found = pa.table({"item": batch["item"].take(row), "hash": hashes, "width": widths})
+        yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _probe(known: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's windows that pass the filter. It keeps its text only if it has some."""
+    for batch in small_batches(batches):
+        words = Words.folded(batch["text"])
+        row, hashes = known.value.probe(words)
+        counts = np.bincount(row, minlength=len(batch))
+        found = {
+            "key": batch["key"],
             "n_words": words.counts,
-            "spans": _spans(index, hit),
-            "matches": _longest_per_item(index, matches, item_ids),
+            "hashes": as_lists(counts, hashes),
+            "text": pc.if_else(counts > 0, batch["text"], None),
         }
-        yield pa.record_batch(findings)
+        yield pa.record_batch(found)
 
 
-def _quotes_nothing(items: Words, window: int, texts: pa.Array) -> np.ndarray:
-    _, matches = _search(SuffixArray(Words.folded(texts)), items, window)
-    return np.bincount(matches[:, 0], minlength=len(texts)) == 0
+def _search_shards(
+    window: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows come shard by shard: first its documents, then the items to look up in them."""
+    for (_, are_items), parts in groupby(_by_shard_and_kind(batches), itemgetter(0)):
+        rows = map(itemgetter(1), parts)
+        if not are_items:
+            shard = pa.concat_batches(list(rows))
+            words = Words.folded(shard["text"])
+            index = SuffixArray(words)
+            continue
+        for block in small_batches(rows, block_bytes):
+            hit, matches = _search(index, Words.folded(block["text"]), window)
+            findings = {
+                "key": shard["key"],
+                "n_words": words.counts,
+                "spans": _spans(index, hit),
+                "matches": _longest_per_item(index, matches, block["item_id"]),
+            }
+            yield pa.record_batch(findings).take(np.unique(matches[:, 0]))
+
+
+def _by_shard_and_kind(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        labels = 2 * batch["shard"].to_numpy() + np.asarray(batch["item_id"].is_valid())
+        for start, stop in pairwise([*np.flatnonzero(np.diff(labels, prepend=-1)), len(batch)]):
+            yield divmod(int(labels[start]), 2), batch[start:stop]
 
 
 def _search(index: SuffixArray, items: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which positions lie in a quote, and rows of text, item, length, start and item start."""
     item, item_start = owners(items.counts), ranges(0, items.counts)
-    needed = np.minimum(items.counts, window)[item]
-    hit, matches = np.zeros(len(index.tokens), bool), [np.empty((0, 5), np.int64)]
-    for length, suffix, start, stop in index.search(items, window):
-        quoted = np.flatnonzero(needed[suffix] <= length)
-        # An item that repeats itself finds the same stretch of the array many times.
-        stretch = item[suffix[quoted]] * len(index.tokens) + start[quoted]
-        quoted = quoted[np.unique(stretch, return_index=True)[1]]
-        positions = index.positions(start[quoted], stop[quoted])
-        source = np.repeat(suffix[quoted], (stop - start)[quoted])
-        whole_quotes = positions[needed[source] == length]
-        hit[ranges(whole_quotes, np.full_like(whole_quotes, length))] = True
-        text, text_start = index.locate(positions)
-        rows = [text, item[source], np.full_like(text, length), text_start, item_start[source]]
-        matches.append(_longest(np.column_stack(rows)))
+    needed, size = np.minimum(items.counts, window)[item], len(index.tokens)
+
+    def quoted(found: Found) -> Found:
+        """Each item's distinct stretches, in order, as if it had a copy of the array to itself."""
+        found = found.take(needed[found.suffix] <= found.length)
+        shift = item[found.suffix] * size
+        found = found._replace(start=found.start + shift, stop=found.stop + shift)
+        return found.take(np.unique(found.start, return_index=True)[1])
+
+    hit, matches = np.zeros(size, bool), [np.empty((0, 5), np.int64)]
+    nothing = Found(0, *np.empty((3, 0), np.int64))
+    for found, longer in pairwise(chain(map(quoted, index.search(items, window)), [nothing])):
+        if found.length <= window:
+            whole = found.take(needed[found.suffix] == found.length)
+            start, first = np.unique(whole.start % size, return_index=True)
+            positions = index.positions(start, start + whole.sizes[first])
+            hit[positions[:, None] + np.arange(found.length)] = True
+        # A position is listed only at the length where its match with an item ends.
+        ended = found.without(longer.take(needed[longer.suffix] <= found.length))
+        for part in _in_parts(ended):
+            positions = index.positions(part.start % size, part.start % size + part.sizes)
+            source, (text, start) = np.repeat(part.suffix, part.sizes), index.locate(positions)
+            rows = [text, item[source], np.full_like(text, part.length), start, item_start[source]]
+            matches.append(_longest(np.column_stack(rows)))
     return hit, np.concatenate(matches)
 
 
+def _in_parts(found: Found) -> Iterator[Found]:
+    """The same stretches, so many at a time that their positions fit in memory."""
+    part = offsets_of(found.sizes)[:-1] // _POSITIONS_AT_ONCE
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+    return (found.take(slice(start, stop)) for start, stop in pairwise(cuts))
+
+
 def _longest(matches: np.ndarray) -> np.ndarray:
     """The longest match of each text and item, in the order of the texts."""
     text, item, length, start, _ = matches.T

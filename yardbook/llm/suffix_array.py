@@ -21,6 +21,21 @@ class Found(NamedTuple):
     start: np.ndarray
     stop: np.ndarray
 
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.stop - self.start
+
+    def take(self, rows: np.ndarray | slice) -> "Found":
+        """Some of the stretches."""
+        return Found(self.length, self.suffix[rows], self.start[rows], self.stop[rows])
+
+    def without(self, inner: "Found") -> "Found":
+        """What is left of sorted, disjoint stretches when others that lie in them are cut out."""
+        start = np.sort(np.concatenate((self.start, inner.stop)))
+        stop = np.sort(np.concatenate((inner.start, self.stop)))
+        suffix = self.suffix[np.searchsorted(self.start, start, "right") - 1]
+        return Found(self.length, suffix, start, stop).take(start < stop)
+
 
 class SuffixArray:
     """The positions of ``tokens`` in the ``order`` of the suffixes that start there.
