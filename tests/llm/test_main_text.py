@@ -210,6 +210,11 @@ def test_the_template_is_decided_by_all_pages_of_a_host(spark):
         rare = f"<div class=ad>{prose((n, 'advert'), 9)}</div>" * (n % 25 == 0)
         add("rotating", n, f"{rare}<div>{prose(('notice', n % 50), 8)}</div>")
         add("copies", n % 50, f"<footer>visit {n}</footer>")
+        # One huge side box outweighs the articles of its own cohort, but not those of the host.
+        story = [prose((n, "story", part), 30) for part in range(2)]
+        side = [prose((n, "side", part), 4 if n else 2_000) for part in range(2)]
+        boxes = "<div class=one><p>{}<p>{}</div><div class=two><p>{}<p>{}</div>"
+        known.append(("outlier", boxes.format(*story, *side), "\n".join(story)))
     known += [(site, *page(site, n)) for site in SITES for n in range(40)]
     rows = [(n, f"//{host}/{n}", markup) for n, (host, markup, _) in enumerate(known)]
     expected = [(*row[:2], article) for row, (*_, article) in zip(rows, known)]

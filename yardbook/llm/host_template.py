@@ -31,7 +31,9 @@ _LEAF = pa.struct(
         "opening": _DIGEST,
     }
 )
-_SLOT = pa.struct({"several": pa.bool_(), "signed": pa.bool_()})
+_SLOT = pa.struct(
+    {"several": pa.bool_(), "signed": pa.bool_(), "prose": pa.int64(), "nodes": pa.int64()}
+)
 _PAGE = pa.struct({"article": _DIGEST, "leaves": pa.list_(_LEAF)})
 _REPORT = pa.schema(
     {
@@ -48,12 +50,16 @@ REPORT_SCHEMA = from_arrow_schema(_REPORT)
 
 @dataclass(eq=False)
 class HostSlot:
-    """What all pages of a host say about a slot. It answers as a :class:`wrapper.Slot` does."""
+    """What all pages of a host say about a slot. It answers as a :class:`wrapper.Slot` does.
+
+    ``usual_prose`` is its claim to be the article: the mean prose of the nodes in it.
+    """
 
     is_field: bool
     is_thread: bool
     constants: set[int]
     stock_blocks: set[int]
+    usual_prose: float
 
     def varying_blocks(self, node: Node) -> list[str]:
         """A leaf's text without what belongs to the template."""
@@ -62,10 +68,21 @@ class HostSlot:
         return [block for block in node.blocks if _digest(block) not in self.stock_blocks]
 
 
-def cohort_report(host: str, cohort: int, wrapper: Wrapper, articles: dict[Node, str]) -> pa.Table:
-    """One row on a cohort's pages. A slot goes by its ``place`` in the order of the outline."""
+def cohort_report(
+    host: str,
+    cohort: int,
+    wrapper: Wrapper,
+    articles: dict[Node, str],
+    prose: dict[Slot, list[float]],
+) -> pa.Table:
+    """One row on a cohort's pages. A slot goes by its ``place`` in the order of the outline.
+
+    Its ``prose`` is given in whole thousandths, whose sum does not depend on the order of cohorts.
+    """
     place = {slot: number for number, slot in enumerate(wrapper.root.walk())}
     slots = [{"several": False, "signed": True} for _ in place]
+    for slot, amounts in prose.items():
+        slots[place[slot]] |= {"prose": round(1000 * sum(amounts)), "nodes": len(amounts)}
     pages = []
     for page, article in articles.items():
         leaves = []
@@ -115,10 +132,13 @@ def judge_slots(reports: DataFrame) -> DataFrame:
     stock = holders.where((count >= STOCK_MIN_VALUES) & (count >= STOCK_SHARE * F.col("values")))
     stock = stock.groupBy("slot").agg(F.collect_list("block").alias("stock_blocks"))
 
-    threads = places.groupBy("slot").agg((F.max("several") & F.min("signed")).alias("is_thread"))
-    for summary in (threads, totals.select("slot", "is_field"), stock):
+    shapes = places.groupBy("slot").agg(
+        (F.max("several") & F.min("signed")).alias("is_thread"),
+        (F.sum("prose") / F.sum("nodes")).alias("usual_prose"),
+    )
+    for summary in (shapes, totals.select("slot", "is_field"), stock):
         places = join_summary(places, summary, ["slot"], "left")
-    return places.join(seen, ["slot", "cohort"], "left").drop("slot", "several", "signed")
+    return places.join(seen, ["slot", "cohort"], "left").drop("slot", *_SLOT.names)
 
 
 def host_slots(wrapper: Wrapper, judged: pa.Table) -> dict[Node, HostSlot]:
@@ -130,6 +150,7 @@ def host_slots(wrapper: Wrapper, judged: pa.Table) -> dict[Node, HostSlot]:
             row["is_thread"],
             set(row["constants"] or ()),
             set(row["stock_blocks"] or ()),
+            row["usual_prose"] or 0,
         )
         for row in judged.to_pylist()
     }

@@ -7,7 +7,7 @@ what inside it is marked as furniture, consists of links or is a box of the temp
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 from statistics import fmean
 
@@ -57,9 +57,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """``page_id``, ``url`` and the ``text`` of each page's article, a line per block.
 
     A host's pages are dealt by hash into cohorts of about ``cohort_pages``, which are aligned
-    one by one, so a host of any size is spread over the cluster. What belongs to the template is
-    decided from all pages of the host. A host of several cohorts is therefore parsed twice: once
-    to count, and once to read the articles.
+    one by one, so a host of any size is spread over the cluster. What belongs to the template, and
+    which slot holds the article, is decided from all pages of the host. A host of several cohorts
+    is therefore parsed twice: once to count, and once to read the articles.
 
     Null html, or html without an article, gives an empty text. Null urls count as one host. A page
     that is alone on its host has nothing constant and is judged by its markup. Every row gives a
@@ -88,12 +88,19 @@ def main_texts(htmls: list[str], judged: pa.Table | None = None) -> list[str]:
     wrapper, trees, _ = _align(htmls)
     slot_of = host_slots(wrapper, judged) if judged else wrapper.slot_of
     layouts = {html: _Layout(tree, slot_of) for html, tree in trees.items()}
+    if judged:
+        usual = {slot: slot.usual_prose for slot in slot_of.values()}
+    else:
+        usual = {slot: fmean(own) for slot, own in _prose_by_slot(layouts.values()).items()}
+    return [layouts[html].article(lambda node: usual[slot_of[node]]) for html in htmls]
+
+
+def _prose_by_slot(layouts: Iterable["_Layout"]) -> dict[Slot, list[float]]:
     prose = defaultdict(list)
-    for layout in layouts.values():
+    for layout in layouts:
         for node, amount in layout.prose.items():
-            prose[slot_of[node]].append(amount)
-    usual = {slot: fmean(amounts) for slot, amounts in prose.items()}
-    return [layouts[html].article(lambda node: usual[slot_of[node]]) for html in htmls]
+            prose[layout.slot_of[node]].append(amount)
+    return prose
 
 
 def _align(htmls: list[str]) -> tuple[Wrapper, dict[str, Node], dict[Node, str]]:
@@ -116,7 +123,8 @@ def _unaided_text(page: Node) -> str:
 
 def _report_cohort(key: tuple[pa.Scalar, ...], pages: pa.Table) -> pa.Table:
     wrapper, _, articles = _align(pages["html"].to_pylist())
-    return cohort_report(*(part.as_py() for part in key), wrapper, articles)
+    prose = _prose_by_slot(_Layout(tree, wrapper.slot_of) for tree in articles)
+    return cohort_report(*(part.as_py() for part in key), wrapper, articles, prose)
 
 
 def _extract_cohort(pages: pa.Table, judged: pa.Table) -> pa.Table:
