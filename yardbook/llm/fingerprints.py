@@ -5,17 +5,21 @@ probability equal to their generalised Jaccard similarity: the sum of the smalle
 sum of the larger (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.functions.arrays import bind
 from yardbook.llm.documents import whole_text
+from yardbook.llm.ring import of_next
 
 SAMPLES = 64
 _SAMPLE_BYTES = 2
-# A text's least time is exponential, and above 14 times its mean in under one sample of a million.
-_LATEST_DRAW = 14
+# About so many of a text's distinct words beat its deadline. This changes the speed, not the result.
+_EARLY_WORDS = 10
+_X_BITS = 28
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -29,13 +33,14 @@ def fingerprints(
 
     Equal texts have equal fingerprints. All texts without words, null and empty included, share
     one. A null key is a key like any other, rows equal in keys and text give one row, and other
-    columns are ignored. No documents give no rows.
+    columns are ignored. A text of any length is read whole, and a word is skipped only where
+    another is proven to beat it. No documents give no rows.
     """
     least = F.array(*(F.expr(f"min(_score) FILTER (WHERE _sample = {n})") for n in range(samples)))
     # A score depends only on the word and the step drawn for it, so it stands for both.
     digits = F.lit(2 * _SAMPLE_BYTES)
     names = F.transform(least, lambda score: F.right(F.hex(F.xxhash64(score)), digits))
-    texts = _contenders(_weighted_words(docs, keys), samples).groupBy(*keys, "_text")
+    texts = _contenders(_weighted_words(docs, keys, samples), samples).groupBy(*keys, "_text")
     return texts.agg(F.array_join(names, "").alias("fingerprint")).drop("_text")
 
 
@@ -48,8 +53,35 @@ def likeness(left: Column | str, right: Column | str, samples: int = SAMPLES) ->
     return F.size(agreeing) / samples
 
 
-def _weighted_words(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per distinct ``_word`` of a text, or one for none, with ``_weight`` and ``_share``."""
+def compare_edits(ring: DataFrame) -> DataFrame:
+    """How much of each text is left in its ``edited`` version, with the next text as a yardstick.
+
+    Takes the rows of :func:`ring.as_ring` with that column added, where null is empty. Each
+    document gives one row, repeated or not: its length, the edit's digest, both fingerprints, and
+    the :func:`likeness` ``near_edited`` and ``near_next``. Nothing more is shuffled.
+    """
+    digest = F.sha2(whole_text("edited"), 256)
+    rows = ring.withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": digest})
+    described = ["doc_id", "n_chars", "edited_sha256"]
+    keys = ["block", "place", "lent", *described]
+    versions = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    printed = fingerprints(versions, [*keys, "version"]).groupBy(*keys)
+    printed = printed.agg(
+        F.min_by("fingerprint", "version").alias("fingerprint"),
+        F.max_by("fingerprint", "version").alias("edited_fingerprint"),
+    )
+    compared = printed.withColumn("following", of_next("fingerprint")).where(~F.col("lent"))
+    return compared.select(
+        *described,
+        "fingerprint",
+        "edited_fingerprint",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "following").alias("near_next"),
+    )
+
+
+def _weighted_words(docs: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
+    """A row per distinct ``_word`` of a text, or one for none, with ``_weight``, ``_deadlines``."""
     written = F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), "")
     in_order = F.sort_array(F.transform(written, lambda word: F.xxhash64(word)))
     rows = docs.select(*keys, F.xxhash64(whole_text()).alias("_text"), in_order.alias("_words"))
@@ -59,21 +91,40 @@ def _weighted_words(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sequence(F.lit(1), size),
         lambda end: F.coalesce(F.get(words, end - 1) != F.get(words, end), F.lit(True)),
     )
-    runs = rows.withColumn("_ends", run_ends).select(
-        "*", F.posexplode_outer("_ends").alias("_run", "_end")
+    distinct = F.transform("_ends", lambda end: F.coalesce(F.get(words, end - 1), F.lit(0)))
+    rows = rows.withColumn("_ends", run_ends).withColumn("_distinct", distinct)
+    runs = rows.withColumn("_deadlines", _deadlines(F.col("_distinct"), samples)).select(
+        "*", F.posexplode_outer("_distinct").alias("_run", "_word")
     )
-    start = F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
+    weight = F.get("_ends", "_run") - F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
     # Values that cannot be null spare every sample its null checks.
-    word, weight = F.coalesce(F.get(words, start), F.lit(0)), F.col("_end") - start
     return runs.select(
         *keys,
         "_text",
-        word.alias("_word"),
+        "_deadlines",
+        F.coalesce("_word", F.lit(0)).alias("_word"),
         F.coalesce(weight.cast("double"), F.lit(1.0)).alias("_weight"),
-        F.coalesce(weight / size, F.lit(1.0)).alias("_share"),
     )
 
 
+def _deadlines(words: Column, samples: int) -> Column:
+    """Per sample, a time that some word is proven to beat; infinity if none is found to.
+
+    A word's score is never above its uniform x, so one with x < d / (1 + d) comes before time d.
+    The search for such a word ends at the first.
+    """
+    deadline = _EARLY_WORDS / F.size(words)
+
+    def deadlines(low: Column) -> Column:
+        def proven(sample: Column) -> Column:
+            is_beaten = F.exists(words, lambda word: _random_bits(word, sample, 0, _X_BITS) < low)
+            return F.when(is_beaten, deadline).otherwise(math.inf)
+
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(samples - 1)), proven)
+
+    return bind(F.floor(deadline / (1 + deadline) * 2**_X_BITS), deadlines)
+
+
 def _contenders(words: DataFrame, samples: int) -> DataFrame:
     """The ``_score`` of each word in each ``_sample`` that it may win by having the least.
 
@@ -83,20 +134,25 @@ def _contenders(words: DataFrame, samples: int) -> DataFrame:
     The three are made from uniforms x, y and z: c = -ln((1 - x)(1 - y)); the part of c that is due
     to x, p = -ln(1 - x) / c, is uniform and independent of c; r = -ln(p z) and b = -ln(z) / r. Then
     a = -ln(1 - x) (p z)^t. Two bounds settle nearly all words without a logarithm: one shows that
-    the step is 0, so that the score is x, and the other that the time is too late to be the least.
+    the step is 0, so that the score is x, and the other that the time is past the deadline.
     """
     drawn = words.withColumn("_sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    x, y, z = _uniform(0, 28), _uniform(28, 18), _uniform(46, 18)
+    x, y, z = _uniform(0, _X_BITS), _uniform(_X_BITS, 18), _uniform(_X_BITS + 18, 18)
     weight = F.col("_weight")
     shrink = z * F.ln(1 - x) / F.ln((1 - x) * (1 - y))
     step = F.floor(F.ln(z / weight) / F.ln(shrink))
     at_step_zero = (weight == 1) | (x * (weight - 1) < y * (1 - x))
     score = F.when(at_step_zero, x).otherwise(1 - F.pow(1 - x, F.pow(shrink, step)))
     earliest = x * F.when(at_step_zero, weight).otherwise(z)
-    return drawn.where(earliest < _LATEST_DRAW * F.col("_share")).withColumn("_score", score)
+    in_time = earliest < F.get("_deadlines", "_sample") * weight
+    return drawn.where(in_time).withColumn("_score", score)
 
 
 def _uniform(shift: int, bits: int) -> Column:
-    """A number strictly between 0 and 1, from some bits of a hash of word and sample."""
-    hashed = F.xxhash64(F.col("_word").bitwiseXOR(F.col("_sample")))
-    return (F.shiftright(hashed, shift).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits
+    """A number strictly between 0 and 1 for the row's word and sample."""
+    return (_random_bits(F.col("_word"), F.col("_sample"), shift, bits) + 0.5) * 2.0**-bits
+
+
+def _random_bits(word: Column, sample: Column, shift: int, bits: int) -> Column:
+    hashed = F.xxhash64(word.bitwiseXOR(sample))
+    return (F.shiftright(hashed, shift) if shift else hashed).bitwiseAND(2**bits - 1)
