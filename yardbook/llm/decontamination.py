@@ -14,7 +14,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +126,7 @@ def _probe(known: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             "key": batch["key"],
             "n_words": words.counts,
             "hashes": as_lists(counts, hashes),
-            "text": pc.if_else(counts > 0, batch["text"], None),
+            "text": batch["text"].take(pa.array(np.arange(len(batch)), mask=counts == 0)),
         }
         yield pa.record_batch(found)
 
