@@ -13,7 +13,7 @@ from tests.support.compare import assert_rows
 from tests.support.inputs import at
 from tests.support.markup import kicker_page
 from tests.support.page_by_page import current
-from yardbook.operators import bloom
+from yardbook.operators import bloom, latest
 from yardbook.plans.crawl import audit
 from yardbook.plans.forecasts import consensus
 from yardbook.plans.pages import extraction, games, publishing, validation
@@ -108,6 +108,17 @@ def test_only_current_fetches_reach_the_parser(frame, layouts, request, monkeypa
     assert_rows(checked.select("page_id"), zip(expected))
 
 
+def test_one_scan_finds_both_superseded_and_repeated_fetches(frame, large_input, monkeypatch):
+    stored, store = [], latest.materialize_table
+    monkeypatch.setattr(latest, "materialize_table", lambda ids: stored.append(ids) or store(ids))
+    older, newer = (kicker_page("Al", page_id=n, fetched_at=at(n)) for n in (1, 2))
+    repeated = kicker_page("Al", page_id=3, league_id=9)
+    pages = sheets.current_pages(frame("stored_pages", older, newer, repeated, repeated))
+    assert plan_of(stored[0]).count("FileScan") == 1
+    assert_rows(stored[0], [(1, False, 1), (3, True, 2)])
+    assert_rows(pages.select("page_id"), [(2,), (3,)])
+
+
 def test_a_weekly_run_shuffles_no_sound_html(spark, make_tables, large_input, monkeypatch):
     def shuffle_files() -> dict[str, int]:
         store = spark._jsc.sc().env().blockManager().diskBlockManager()

@@ -34,13 +34,18 @@ def latest_in_place(rows: DataFrame, keys: list[str], order: list[str]) -> DataF
     The last of ``order`` is an id that only copies share. The ids that are superseded or repeated
     are worked out from the narrow columns. Only the rows that a filter of those ids flags are
     joined with them and shuffled; all others stay in the task that reads them. ``rows`` is scanned
-    several times, so it should be no more than a filtered table.
+    three times, so it should be no more than a filtered table.
     """
     row_id = order[-1]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order))[row_id].alias(row_id))
-    votes = rows.select(row_id, F.lit(False).alias("_wins"))
-    ids = votes.union(winners.select(row_id, F.lit(True))).groupBy(row_id)
-    ids = ids.agg(F.bool_or("_wins").alias("_wins"), F.count_if(~F.col("_wins")).alias("_copies"))
+    # One scan names both each key's winner and each id's number of copies.
+    both = rows.withColumn("_order", F.struct(*order)).groupingSets([keys, [row_id]], *keys, row_id)
+    both = both.agg(
+        F.max("_order")[row_id].alias("_newest"),
+        (F.grouping(row_id) == 1).alias("_wins"),
+        F.when(F.grouping(row_id) == 0, F.count("*")).alias("_copies"),
+    )
+    ids = both.groupBy(F.col("_newest").alias(row_id))
+    ids = ids.agg(F.bool_or("_wins").alias("_wins"), F.max("_copies").alias("_copies"))
     unsettled, counted = keep_and_measure(
         ids.where(~F.col("_wins") | (F.col("_copies") > 1)), materialize_table, ids=F.count("*")
     )
