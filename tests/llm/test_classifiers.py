@@ -1,22 +1,25 @@
 """The quality and toxicity classifiers, judged on labels that they have not seen."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tests.llm.corpus import docs_of, frame_of, prose, with_clashing_columns, with_extras
-from tests.llm.corpus import write_corpus
+from tests.llm.corpus import words_of, write_corpus
 from tests.support.compare import assert_rows, rows_of
 from yardbook.llm.documents import read_corpus_table
 from yardbook.llm.label_model import fit_label_model
 from yardbook.llm.labelled import SampleBound, training_labels
-from yardbook.llm.quality import Training, fit_quality
+from yardbook.llm.quality import BUCKETS, QualityModel, Training, fit_quality
 from yardbook.llm.queries import quality_scores, toxicity_scores
+from yardbook.llm.ragged import mix
 from yardbook.llm.terms import telling_terms
-from yardbook.llm.toxicity import fit_toxicity
+from yardbook.llm.toxicity import TermClassifier, fit_toxicity
 from yardbook.llm.voters import ENGLISH_VOTERS, Lexicon, cast_votes
 
 ODD_ROWS = [(-1, None), (-2, ""), (None, prose(0, 50)), *[(-3, prose(1, 50))] * 2]
@@ -55,6 +58,52 @@ def test_a_sample_keeps_both_bounds_and_cuts_no_text(spark):
     assert_rows(SampleBound(99, 45).draw(docs, eligible).select("text"), [("x" * 10,)] * 4)
 
 
+def plain_quality(model: QualityModel, text: str | None) -> float:
+    def ngram_hash(ngram: str) -> int:
+        hashed = np.zeros(1, np.uint64)
+        for character in ngram:
+            hashed = mix(hashed ^ np.uint64(ord(character)))
+        return int(hashed[0])
+
+    def vector(word: str) -> np.ndarray:
+        edged = f" {word} "
+        ngrams = [edged[at : at + n] for n in range(1, 5) for at in range(len(edged) - n + 1)]
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()), *map(ngram_hash, ngrams)]
+        return model.embeddings[[hashed % BUCKETS for hashed in hashes]].mean(axis=0)
+
+    words, (end, repeat) = (text or "").split(), model.embeddings[-2:]
+    phrases = list(zip(words, words[1:], words[2:]))
+    vectors = [*map(vector, words), end, *[repeat] * (len(phrases) - len(set(phrases)))]
+    odds = np.exp(model.output @ np.mean(vectors, axis=0))
+    return odds[1] / odds.sum()
+
+
+def test_a_quality_score_is_the_softmax_of_the_plain_mean_vector(spark):
+    random = np.random.default_rng(0)
+    model = QualityModel(random.normal(size=(BUCKETS + 2, 3)), random.normal(size=(2, 3)))
+    rows = [*ODD_ROWS, (1, "Again and again! " * 5), (2, "a\n😀 é")]
+    scored = model.score(docs_of(spark, rows)).select("doc_id", "score").collect()
+    assert dict(scored) == pytest.approx({key: plain_quality(model, text) for key, text in rows})
+
+
+def test_toxic_log_odds_are_those_of_the_worst_passage_counted_plainly():
+    weights = {"ba": 3.0, "fen+": -2.0, "fenba+": 5.0, "lüdo": 4.0}
+
+    def plain(words: list[str]) -> float:
+        stems = [f"{word[:n]}+" for word in words for n in range(3, min(len(word), 8))]
+        counts = Counter(words + stems)
+        return sum(w * (counts[term] / (len(words) + 50)) ** 0.5 for term, w in weights.items())
+
+    def worst(words: list[str]) -> float:
+        passages = [words[at : at + 200] for at in range(0, len(words) - 200, 100)]
+        return max(map(plain, [words, *passages, words[-200:]]))
+
+    texts = [None, "", "BA, ba!", *(prose(size, size) for size in (50, 200, 201, 777, 3_000))]
+    classifier = TermClassifier(list(weights), np.array(list(weights.values())), -1.0)
+    expected = [worst(words_of(text)) - 1 for text in texts]
+    assert classifier.log_odds(pa.array(texts)) == pytest.approx(expected)
+
+
 def test_subwords_carry_quality_over_to_unseen_words(spark):
     def text(doc_id: int) -> str:
         return prose(doc_id, 50).replace(" ", " " if doc_id % 2 else f"{doc_id}### ")

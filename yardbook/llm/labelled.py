@@ -38,7 +38,8 @@ class SampleBound:
     def draw(self, docs: DataFrame, eligible: DataFrame, *preference: Column) -> DataFrame:
         """Rows of ``eligible``, which has one per ``doc_id``, each with its whole ``text``.
 
-        They are taken by ``preference`` and then by a hash of the id, until a bound is reached.
+        They are taken by ``preference`` and then by a hash of the id, until a bound is reached. A
+        text that alone exceeds the bytes is passed over, since no text is ever cut.
         """
         order = [*preference, F.xxhash64("doc_id"), "doc_id"]
         chosen = eligible.join(docs.select("doc_id"), "doc_id", "left_semi")
