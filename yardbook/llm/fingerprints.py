@@ -144,7 +144,8 @@ def _contenders(words: DataFrame, samples: int) -> DataFrame:
     at_step_zero = (weight == 1) | (x * (weight - 1) < y * (1 - x))
     score = F.when(at_step_zero, x).otherwise(1 - F.pow(1 - x, F.pow(shrink, step)))
     earliest = x * F.when(at_step_zero, weight).otherwise(z)
-    in_time = earliest < F.get("_deadlines", "_sample") * weight
+    # From a nullable deadline Spark would infer a filter that splits the text anew for each word.
+    in_time = earliest < F.coalesce(F.get("_deadlines", "_sample"), F.lit(math.inf)) * weight
     return drawn.where(in_time).withColumn("_score", score)
 
 
