@@ -17,7 +17,7 @@ from yardbook.llm.ring import of_next
 
 SAMPLES = 64
 _SAMPLE_BYTES = 2
-# About so many of a text's distinct words beat its deadline. This changes the speed, not the result.
+# About so many of a text's distinct words beat its deadline. This affects only the speed.
 _EARLY_WORDS = 10
 _X_BITS = 28
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
