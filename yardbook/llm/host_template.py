@@ -1,18 +1,19 @@
 """One template for a host whose pages were aligned in several cohorts.
 
 Each cohort reports the outline of its slots and digests of what its articles put there. The
-outlines are aligned like pages, which tells the slots that are the same across cohorts. The rules
-of :class:`wrapper.Slot` are then applied to counts over the whole host.
+outlines are aligned like pages, a few at a time and level by level, which tells the slots that are
+the same across cohorts. The rules of :class:`wrapper.Slot` are then applied to counts over the
+whole host.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -44,7 +45,15 @@ _REPORT = pa.schema(
         "pages": pa.list_(_PAGE),
     }
 )
-_ALIGNED = pa.schema({"host": pa.string(), "outline": pa.string(), "ids": pa.list_(_DIGEST)})
+_MEMBER = pa.struct({"outline": pa.string(), "places": pa.list_(pa.int32())})
+_MERGED = pa.schema(
+    {
+        "host": pa.string(),
+        "is_whole": pa.bool_(),
+        "outline": pa.string(),
+        "members": pa.list_(_MEMBER),
+    }
+)
 REPORT_SCHEMA = from_arrow_schema(_REPORT)
 
 
@@ -94,21 +103,44 @@ def cohort_report(
                 blocks, opening = sorted(set(map(_digest, node.blocks))), field_opening(node)
                 leaves.append((number, _digest(*node.blocks), blocks, opening and _digest(opening)))
         pages.append((_digest(article), leaves))
-    row = host, cohort, json.dumps(_outline(wrapper.root)), slots, pages
-    return pa.table({name: [value] for name, value in zip(_REPORT.names, row)}, schema=_REPORT)
+    outline = json.dumps(_outline(wrapper.root, _usual_start))
+    return _one_row(_REPORT, host, cohort, outline, slots, pages)
 
 
-def judge_slots(reports: DataFrame) -> DataFrame:
+def align_outlines(outlines: DataFrame, at_once: int) -> DataFrame:
+    """Each distinct ``host`` and ``outline``, with the host-wide ``ids`` of its slots.
+
+    A task merges about ``at_once`` outlines, two at least, into one. Where a host needs several
+    tasks, their merged outlines are aligned in turn, so no task gets all those of a large host.
+    """
+    outlines = outlines.select("host", "outline").distinct()
+    sizes = outlines.groupBy("host").agg(F.ceil(F.count("*") / max(at_once, 2)).alias("groups"))
+    group = F.pmod(F.xxhash64("outline"), F.col("groups"))
+    dealt = join_summary(outlines, sizes, ["host"]).withColumn("group", group)
+    merged = materialize_table(
+        dealt.groupBy("host", "group").applyInArrow(_merge_outlines, from_arrow_schema(_MERGED))
+    )
+
+    def members(groups: DataFrame, id_at: Callable[[Column], Column]) -> DataFrame:
+        listed = groups.drop("outline").select("*", F.inline("members"))
+        return listed.select("host", "outline", F.transform("places", id_at).alias("ids"))
+
+    aligned = members(merged.where("is_whole"), lambda place: F.xxhash64("host", place))
+    partial = merged.where("NOT is_whole")
+    if partial.isEmpty():
+        return aligned
+    partial = join_summary(partial, align_outlines(partial, at_once), ["host", "outline"])
+    return materialize_table(aligned.union(members(partial, lambda place: F.get("ids", place))))
+
+
+def judge_slots(reports: DataFrame, outlines_at_once: int) -> DataFrame:
     """Per ``host``, ``cohort`` and ``place``, the fields of the :class:`HostSlot` there.
 
     Copies of an article count once, in whichever cohorts they lie. A cohort is told only those
     constants that it has seen, so no task needs all the constants of a host.
     """
     reports = materialize_table(reports)
-    outlines = reports.select("host", "outline").distinct().repartition("host")
-    outlines = outlines.sortWithinPartitions("host", "outline")
-    aligned = materialize_table(outlines.mapInArrow(_align_outlines, from_arrow_schema(_ALIGNED)))
-    reports = join_summary(reports, aligned, ["host", "outline"])
+    reports = join_summary(reports, align_outlines(reports, outlines_at_once), ["host", "outline"])
 
     slot = F.get("ids", "place").alias("slot")
     places = reports.select("host", "cohort", "ids", F.posexplode("slots").alias("place", "own"))
@@ -169,12 +201,16 @@ def _totals(values: DataFrame) -> DataFrame:
     )
 
 
-def _outline(slot: Slot) -> list:
+def _outline(slot: Slot, start_of: Callable[[Slot], list[str]]) -> list:
     """A slot's tag, names, usual first block if it has one, and the outlines of its children."""
+    children = [_outline(child, start_of) for child in slot.children]
+    return [slot.tag, sorted(slot.names), start_of(slot), children]
+
+
+def _usual_start(slot: Slot) -> list[str]:
     starts = Counter(node.blocks[0] for node in slot.nodes.values() if node.blocks)
-    usual = [start for start, count in starts.items() if count > max(1, len(slot.nodes) / 2)]
-    children = [_outline(child) for child in slot.children]
-    return [slot.tag, sorted(slot.names), [str(_digest(start)) for start in usual], children]
+    most = max(1, len(slot.nodes) / 2)
+    return [str(_digest(start)) for start, count in starts.items() if count > most]
 
 
 def _tree_of(outline: list) -> Node:
@@ -182,19 +218,23 @@ def _tree_of(outline: list) -> Node:
     return Node(tag, frozenset(names), [_tree_of(child) for child in children], blocks)
 
 
-def _align_outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to outlines, which come host by host, the host-wide ``ids`` of their slots."""
-    host = None
-    for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            if row["host"] != host:
-                host, wrapper, numbers = row["host"], Wrapper(), {}
-            tree = _tree_of(json.loads(row["outline"]))
-            wrapper.add(tree, article=None)
-            slots = (wrapper.slot_of.pop(node) for node in tree.walk())
-            row["ids"] = [_digest(host, str(numbers.setdefault(s, len(numbers)))) for s in slots]
-        yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
+def _merge_outlines(group: pa.Table) -> pa.Table:
+    """One outline that covers all of a group, and the ``places`` of each member's slots in it."""
+    wrapper = Wrapper()
+    trees = {own: _tree_of(json.loads(own)) for own in sorted(group["outline"].to_pylist())}
+    for tree in trees.values():
+        wrapper.add(tree, article=None)
+    place = {slot: number for number, slot in enumerate(wrapper.root.walk())}
+    members = [
+        (own, [place[wrapper.slot_of[node]] for node in tree.walk()]) for own, tree in trees.items()
+    ]
+    outline = json.dumps(_outline(wrapper.root, lambda slot: slot.nodes[None].blocks))
+    is_whole = group["groups"][0].as_py() == 1
+    return _one_row(_MERGED, group["host"][0].as_py(), is_whole, outline, members)
+
+
+def _one_row(schema: pa.Schema, *values: object) -> pa.Table:
+    return pa.table({name: [value] for name, value in zip(schema.names, values)}, schema=schema)
 
 
 def _digest(*blocks: str) -> int:

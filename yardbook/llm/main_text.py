@@ -74,8 +74,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     dealt = join_summary(hosted, large, ["host"], "left").withColumn("cohort", cohort)
     split = dealt.where(F.col("cohorts") > 1).select("host", "cohort", "html")
-    judged = judge_slots(split.groupBy(*_COHORT).applyInArrow(_report_cohort, REPORT_SCHEMA))
-    cohorts = dealt.groupBy(*_COHORT).cogroup(materialize_table(judged).groupBy(*_COHORT))
+    reports = split.groupBy(*_COHORT).applyInArrow(_report_cohort, REPORT_SCHEMA)
+    judged = materialize_table(judge_slots(reports, outlines_at_once=cohort_pages))
+    cohorts = dealt.groupBy(*_COHORT).cogroup(judged.groupBy(*_COHORT))
     result = hosted.select("page_id", "url", F.col("url").alias("text")).schema
     return cohorts.applyInArrow(_extract_cohort, result)
 
