@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,33 +11,34 @@ from yardbook.functions.csv_text import join_fields, split_fields
 from yardbook.functions.seasons import saved_week
 from yardbook.functions.text import plain_number, to_integer
 from yardbook.functions.urls import fill_template, url_parameter
-from yardbook.jvm import literally
-from yardbook.operators.joins import join_summary
+from yardbook.jvm import Storage, literally
+from yardbook.operators.key_sets import keep_keys
 from yardbook.plans.archive.legacy_files import current_files, is_value, sum_of_numbers
 from yardbook.plans.pages.publishing import SiteJob, all_jobs, readers_of
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import materialize, new_folder, run_together
+from yardbook.runtime import materialize_table, new_folder, run_together
 from yardbook.sites import sheets
 from yardbook.sites.catalog import SITES, Site
+from yardbook.sources import mounted_files
 from yardbook.sources.plain_files import write_files
 from yardbook.sources.tables import read_table
 
 
 def write_named_files(
     checked: DataFrame, jobs: Sequence[SiteJob], out_dir: str, file_names: Mapping[str, str]
-) -> list[str]:
+) -> DataFrame:
     """Write ``out_dir/files/<league_id>/<file name>`` for the weeks of some kept, checked pages.
 
     ``file_names`` gives a site another template of ``season`` and ``week`` than its usual one. A
     rerun replaces the files of these weeks and no others; one whose week no longer has any rows
-    keeps only its header. Returns the addresses of the files that have rows.
+    keeps only its header. Returns the ``path`` below ``files`` of those that have rows.
     """
-    templates = {site.name: site.file_name for site in SITES} | dict(file_names)
-    writes = [
-        partial(_write_site, checked, job, templates[job.site.name], f"{out_dir}/files")
-        for job in jobs
-    ]
-    return [path for written in run_together(checked.sparkSession, *writes) for path in written]
+
+    def write(job: SiteJob) -> DataFrame:
+        return write_site_files(job.weekly_rows(checked), checked, job, out_dir, file_names)
+
+    written = run_together(checked.sparkSession, *(partial(write, job) for job in jobs))
+    return reduce(DataFrame.union, written)
 
 
 def export_weeks(
@@ -48,7 +49,7 @@ def export_weeks(
     write = partial(write_named_files, checked, jobs, out_dir, file_names)
     written, _ = run_together(spark, write, partial(quarantine, checked, out_dir))
     sites = [replace(site, file_name=file_names.get(site.name, site.file_name)) for site in SITES]
-    return current_files(_as_archive(spark, written), sites)
+    return current_files(_as_archive(written, f"{out_dir}/files"), sites)
 
 
 def named_weekly_export(
@@ -81,26 +82,34 @@ def named_weekly_export(
     )
 
 
-def _write_site(checked: DataFrame, job: SiteJob, file_name: str, folder: str) -> list[str]:
+def write_site_files(
+    rows: DataFrame, checked: DataFrame, job: SiteJob, out_dir: str, file_names: Mapping[str, str]
+) -> DataFrame:
+    """:func:`write_named_files` for one site, given the weekly ``rows`` of its pages."""
+    file_name = file_names.get(job.site.name, job.site.file_name)
     if job.table is None:
         labels, fields, version = F.col("labels"), F.col("cells"), F.struct("playoffs", "page_id")
+        header = labels
     else:
-        labels, version = F.lit(list(job.table.labels.values())), F.struct("playoffs")
+        labels, version = F.lit(None).cast("array<string>"), F.struct("playoffs")
+        header = F.lit(list(job.table.labels.values()))
         fields = F.array(*(_as_text(name, kind) for name, kind in job.table.types.items()))
     order = {f"by_{n}": key for n, key in enumerate(_record_order(job))}
     path = fill_template(f"{{league_id}}/{file_name}", week=saved_week()).alias("path")
-    lines = job.weekly_rows(checked).withColumns(order).select(
+    lines = rows.withColumns(order).select(
         path, version.alias("version"), labels.alias("labels"), _line(fields), *order
     )
-    lines = materialize(lines)
-    files = lines.groupBy("path").agg(F.max(F.struct("version", "labels")).alias("winner"))
-    files = files.select("path", "winner.*")
-    records = join_summary(lines, files, ["path", "version"], "semi").drop("labels")
-    headers = files.select("path", _line(F.col("labels")))
+    lines = materialize_table(lines)
+    # Reduced to a row per version first, which needs no sort of the lines.
+    files = lines.select("path", "version", "labels").distinct().groupBy("path")
+    files = files.agg(F.max(F.struct("version", "labels")).alias("winner"))
+    files = materialize_table(files.select("path", "winner.*"))
+    records = keep_keys(files, ["path", "version"]).join(lines, "semi").drop("labels")
+    headers = files.select("path", _line(header))
     in_order = [F.asc_nulls_first("version"), *map(F.asc_nulls_last, order)]
     covered = checked.where(job.site.owns_row()).select(path).distinct()
     headed = records.unionByName(headers, allowMissingColumns=True)
-    return write_files(headed, folder, in_order, covered)
+    return write_files(headed, f"{out_dir}/files", in_order, covered)
 
 
 def _record_order(job: SiteJob) -> list[Column]:
@@ -123,10 +132,17 @@ def _line(fields: Column) -> Column:
     return join_fields(fields).alias("text")
 
 
-def _as_archive(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _as_archive(written: DataFrame, folder: str) -> DataFrame:
     """The files as rows of export_files."""
+    spark, storage = written.sparkSession, Storage(written.sparkSession, folder)
+    if storage.mount:
+        files = mounted_files.read_files(written, storage.mount)
+        files = files.withColumn("path", F.concat(F.lit(f"{storage.root}/"), "path"))
+    else:
+        paths = [literally(f"{storage.root}/{path}") for (path,) in written.toLocalIterator()]
+        files = spark.read.load(paths, "binaryFile")
     league_id, name = (F.regexp_extract("path", r".*/files/(-?\d+)/(.*)", n) for n in (1, 2))
-    return spark.read.load(list(map(literally, paths)), "binaryFile").select(
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         to_integer(league_id).alias("league_id"),
         name.alias("file_name"),

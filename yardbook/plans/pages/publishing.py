@@ -19,7 +19,7 @@ from yardbook.keys import FETCH_ORDER, LEAGUE_WEEK, SCAN_ORDER, SITE_WEEK
 from yardbook.operators.cells import typed_cells
 from yardbook.operators.joins import join_summary
 from yardbook.plans.pages.quarantine import quarantine
-from yardbook.runtime import keep_and_measure, materialize, new_folder, run_together
+from yardbook.runtime import keep_and_measure, materialize_table, new_folder, run_together
 from yardbook.sites import box, box_scores, bypos, catalog, grid, paged, sheets, single
 from yardbook.sites.wide import WideTable
 from yardbook.sources.clubs import Clubs, read_clubs
@@ -63,14 +63,19 @@ class SiteJob:
 
         Rows that are a plain unnesting of the kept pages are not stored a second time.
         """
-        files, rows = self.files(checked.sparkSession, out_dir), self.weekly_rows(checked)
-        rows = materialize(rows) if self.joins_pages else rows
-        weeks = checked.where(self.site.owns_row())
+        rows = self.weekly_rows(checked)
+        if self.joins_pages:
+            rows = materialize_table(rows)
+        self.write_rows(rows, checked.where(self.site.owns_row()), out_dir, about)
+        return rows
+
+    def write_rows(self, rows: DataFrame, weeks: DataFrame, out_dir: str, about: int) -> None:
+        """Replace the CSV of these ``weeks`` with their weekly ``rows``."""
+        files = self.files(rows.sparkSession, out_dir)
         if self.table is None:
             files.write_with_own_columns(rows, weeks, about)
         else:
             files.write(rows, weeks, self.table.labels, self.order, about)
-        return rows
 
 
 class Publication(NamedTuple):
@@ -166,7 +171,7 @@ def publish(
     passed = checked
     if on_fault is OnFault.HOLD_WEEK:
         held = checked.where(~sheets.is_sound()).select(*SITE_WEEK).distinct()
-        passed = materialize(join_summary(checked, held, SITE_WEEK, "anti"))
+        passed = materialize_table(join_summary(checked, held, SITE_WEEK, "anti"))
     elif on_fault is OnFault.FAIL:
         if page := checked.where(~sheets.is_sound()).select("page_id", "url", "detail").first():
             quarantine(checked, out_dir)
@@ -180,7 +185,7 @@ def run_requests(
     requests: DataFrame, fetches: DataFrame, jobs: Sequence[SiteJob], out_dir: str
 ) -> DataFrame:
     """Publish the requested weeks, each once, and report what became of every request."""
-    requested = materialize(requests.select(*SITE_WEEK).distinct())
+    requested = materialize_table(requests.select(*SITE_WEEK).distinct())
     has_job = F.col("site").isin([job.site.name for job in jobs])
     candidates = fetches.where(has_job & with_values_of(requested, SCAN_ORDER))
     checked, rows = publish(candidates, jobs, out_dir, weeks=requested.where(has_job))

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.seasons import saved_week, weeks_before
-from yardbook.keys import CRAWL_WEEK_SCHEMA, FETCH_ORDER, PAGE, SITE_WEEK
+from yardbook.functions.text import DASH
+from yardbook.keys import CRAWL_WEEK, CRAWL_WEEK_SCHEMA, FETCH_ORDER, PAGE, SITE_WEEK
 from yardbook.operators.joins import join_summary
+from yardbook.operators.key_sets import keep_keys
 from yardbook.operators.latest import latest
 from yardbook.plans.archive.legacy_files import sum_of_numbers
-from yardbook.plans.pages.named_files import write_named_files
+from yardbook.plans.pages.named_files import write_site_files
 from yardbook.plans.pages.publishing import SiteJob, check_and_count, readers_of
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import materialize_table, run_together
@@ -71,8 +73,9 @@ class WeeklyOutput:
 
         found = reduce(DataFrame.union, map(records, self._jobs))
         numbered = found.withColumn("week_no", F.col("saved_week") - weeks_before())
+        number_sum = F.sum(sum_of_numbers(F.array_remove("fields", DASH)))
         return numbered.withColumn("out_week", _out_week()).groupBy(*OUTPUT_WEEK).agg(
-            F.count("*").alias("records"), F.sum(sum_of_numbers("fields")).alias("number_sum")
+            F.count("*").alias("records"), number_sum.alias("number_sum")
         )
 
     def _compare(self, pages: DataFrame) -> DataFrame:
@@ -91,13 +94,20 @@ class WeeklyOutput:
 
     def _redo(self, fetches: DataFrame, due: DataFrame, needed: DataFrame) -> None:
         checked, sizes = check_and_count(fetches, self._jobs, needed)
-        redone, out_dir = join_summary(checked, due, SITE_WEEK, "semi"), self._out_dir
-        run_together(
-            self._spark,
-            *(partial(job.write, redone, out_dir, sizes[job.site.name]) for job in self._jobs),
-            partial(write_named_files, checked, self._jobs, out_dir, self._file_names),
-            partial(quarantine, checked, out_dir),
-        )
+        spark, out_dir = self._spark, self._out_dir
+
+        def write(job: SiteJob) -> None:
+            rows = materialize_table(job.weekly_rows(checked))
+            weeks = due.where(job.site.owns_row())
+            redone = keep_keys(weeks, CRAWL_WEEK).join(rows, "semi")
+            run_together(
+                spark,
+                partial(job.write_rows, redone, weeks, out_dir, sizes[job.site.name]),
+                partial(write_site_files, rows, checked, job, out_dir, self._file_names),
+            )
+
+        writes = (partial(write, job) for job in self._jobs)
+        run_together(spark, *writes, partial(quarantine, checked, out_dir))
 
 
 def _out_week() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from yardbook import jvm
 
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+MAX_PYTHON_BATCH_BYTES = 4 << 20
 MAX_GROUP_ROWS_SETTING = "spark.yardbook.maxGroupRows"
 
 
@@ -63,6 +64,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "100000"))
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, which a worker holds whole and cannot spill."""
+    if not 0 < jvm.python_batch_bytes(spark) <= MAX_PYTHON_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", MAX_PYTHON_BATCH_BYTES)
+
+
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a lookup table, refusing it if it has outgrown ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()

@@ -1,9 +1,10 @@
 """Files under exact names, on any storage that Spark can write to.
 
-Spark names its files itself. So it writes them as drafts beside the output, with its own handling
-of failed and repeated tasks, and only when the whole job has succeeded does each draft take its
-name, replacing the file that had it. As in Spark's own commit, the driver renames and never sees
-the records. A job that fails changes nothing and leaves no draft.
+Files are written as drafts beside the output, with Spark's handling of failed and repeated tasks,
+and only when the whole job has succeeded does each draft take its name, replacing the file that had
+it. A job that fails changes nothing and leaves no draft. On a mounted disk the tasks do all of this
+(see ``mounted_files``). Other storage is out of their Python's reach, so there Spark's writer makes
+the drafts and, as in Spark's own commit, the driver renames them. It never sees the records.
 """
 
 from collections import defaultdict
@@ -11,9 +12,13 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from yardbook.jvm import Storage
+from yardbook.runtime import materialize_table
+from yardbook.sources import mounted_files
 
 _REQUESTS_AT_ONCE = 8
 
@@ -24,17 +29,19 @@ def write_files(
     order: list[Column | str],
     covered: DataFrame | None = None,
     line_end: str = "\n",
-) -> list[str]:
+) -> DataFrame:
     """Write each ``path`` below ``folder`` as the ``text`` of its rows in ``order``, in UTF-8.
 
     A file that exists under a ``path`` of ``covered`` but gets no rows keeps only its first line.
-    All other files are left alone. Returns the full addresses of those written.
+    All other files are left alone. Returns the ``path`` of those written.
     """
     storage = Storage(lines.sparkSession, folder)
     is_rerun = covered is not None and storage.exists(storage.root)
     # A fixed number of tasks, since opening a file costs the same however small it is.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_files = lines.repartition(tasks, "path").sortWithinPartitions("path", *order)
+    if storage.mount:
+        return replace_mounted(storage, in_files, covered if is_rerun else None, line_end=line_end)
     with storage.drafts() as drafts:
         by_path(in_files.select("path", "text")).text(drafts, lineSep=line_end)
         written = drafted(storage, drafts)
@@ -42,7 +49,50 @@ def write_files(
         due = (_below(storage, row.path) for row in covered.toLocalIterator()) if is_rerun else ()
         emptied = [path for path in due if path not in named and storage.exists(path)]
         commit(storage, drafts, named, emptied)
-    return list(named)
+    paths = pa.table({"path": pa.array(list(written), pa.string())})
+    return lines.sparkSession.createDataFrame(paths)
+
+
+def write_whole_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``text``, and nothing after it, as its ``path``. No path may come twice."""
+    storage = Storage(files.sparkSession, folder)
+    if storage.mount:
+        replace_mounted(storage, files, None, line_end="")
+        return
+    # Spark ends every text that it writes, so a file's own last character serves as its line end.
+    text, end = F.left("text", F.length("text") - 1), F.right("text", F.lit(1))
+    files = materialize_table(files.select("path", text.alias("text"), end.alias("end")))
+    for (end,) in files.select("end").where(F.col("end") != "").distinct().collect():
+        write_files(files.where(F.col("end") == end), folder, [], line_end=end)
+    with storage.drafts() as drafts:
+        for (path,) in files.where(F.col("end") == "").select("path").toLocalIterator():
+            storage.write_text(_below(storage, path), "", drafts)
+
+
+def replace_mounted(
+    storage: Storage,
+    lines: DataFrame,
+    covered: DataFrame | None,
+    name: Column | None = None,
+    header: str = "",
+    line_end: str = "\n",
+) -> DataFrame:
+    """:func:`write_files` on a mounted disk, for lines that are in their tasks and order already.
+
+    ``name`` makes a file's final path from its ``path`` and ``task``.
+    """
+    with storage.drafts() as address:
+        drafts = address.removeprefix("file:")
+        named = mounted_files.write_drafts(lines, drafts, header, line_end)
+        named = named if name is None else named.withColumn("path", name)
+        written = named.select("path")
+        paths = written if covered is None else written.union(covered.select("path"))
+        if name is None and (stray := paths.where(F.array_contains(_steps(), "..")).first()):
+            _below(storage, stray.path)
+        mounted_files.move_drafts(named, storage.mount)
+        if covered is not None:
+            mounted_files.keep_headers(covered.join(written, "path", "anti"), storage.mount, drafts)
+    return written
 
 
 def by_path(rows: DataFrame) -> DataFrameWriter:
@@ -74,6 +124,10 @@ def for_each(request: Callable, paths: Iterable[str]) -> list:
         return list(pool.map(request, paths))
 
 
+def _steps() -> Column:
+    return F.split("path", "/")
+
+
 def _below(storage: Storage, path: str) -> str:
     if ".." in path.split("/"):
         raise ValueError(f"The path {path!r} leads out of its folder.")

@@ -8,9 +8,9 @@ only its header. No other league week is read or rewritten.
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.arrays import evaluate_once
@@ -20,8 +20,9 @@ from yardbook.functions.text import DASH, plain_number
 from yardbook.functions.urls import fill_template
 from yardbook.jvm import Storage, literally
 from yardbook.operators.ordered import in_order
-from yardbook.runtime import max_group_rows
-from yardbook.sources.plain_files import by_path, commit, drafted, for_each
+from yardbook.runtime import materialize_table, max_group_rows
+from yardbook.sources import mounted_files
+from yardbook.sources.plain_files import by_path, commit, drafted, for_each, replace_mounted
 
 FOLDERS = {"season": "int", "playoffs": "boolean", "saved_week": "int", "league_id": "bigint"}
 
@@ -33,6 +34,7 @@ _VERBATIM_OPTIONS = _UNTRIMMED | {"lineSep": "\n", "sep": "\t", "quote": "\v", "
 # Everything is read back as the text it is: empty text stays empty, and a dash a dash.
 _READ_OPTIONS = _DIALECT | {"nullValue": "\0", "multiLine": True, "enforceSchema": False}
 _GROUPS_PER_TASK = 5
+_IN_A_WEEK = r"\A" + "".join(f"{name}=[^/]+/" for name in FOLDERS)
 
 
 class WeeklyCsv:
@@ -44,18 +46,23 @@ class WeeklyCsv:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._storage = spark, Storage(spark, f"{path}/csv")
 
-    def read(self, labels: Iterable[str]) -> DataFrame:
+    def read(self, labels: Collection[str]) -> DataFrame:
         """All records of :meth:`write` as text, beside the ``FOLDERS`` columns."""
+        if self._storage.mount:
+            return _under_labels(self._mounted_records(labels), labels)
         return self._read(labels, _READ_OPTIONS)
 
-    def read_in_order(self, labels: Iterable[str]) -> DataFrame:
+    def read_in_order(self, labels: Collection[str]) -> DataFrame:
         """Like :meth:`read`, with each record's ``place`` in its league week."""
         file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
         records = self.read(labels).withColumn("_file_order", file_order)
         return in_order(records, list(FOLDERS), ["_file_order"]).rows.drop("_file_order")
 
-    def read_fields(self, labels: Iterable[str] | None) -> DataFrame:
+    def read_fields(self, labels: Collection[str] | None) -> DataFrame:
         """All records as arrays of ``fields``. Files with their own columns need no labels."""
+        if self._storage.mount:
+            fields = evaluate_once(split_fields(F.col("record")))
+            return self._mounted_records(labels).select(*FOLDERS, fields.alias("fields"))
         if labels is None:
             records = self._read(["record"], _VERBATIM_OPTIONS | {"header": True})
             return records.select(*FOLDERS, split_fields(F.col("record")).alias("fields"))
@@ -108,13 +115,52 @@ class WeeklyCsv:
     def _tasks(self, rows: int) -> int:
         return max(rows // self._rows_per_task, self._spark.sparkContext.defaultParallelism)
 
-    def _read(self, labels: Iterable[str], options: dict) -> DataFrame:
+    def _read(self, labels: Collection[str], options: dict) -> DataFrame:
         types, root = dict.fromkeys(labels, "string") | FOLDERS, self._storage.root
         schema = ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
         paths = [literally(root)] if self._storage.exists(root) else []
         return self._spark.read.options(**options).csv(paths, schema)
 
+    def _mounted_records(self, labels: Collection[str] | None) -> DataFrame:
+        """The unsplit records below the headers, which must be the ``labels`` if any are given."""
+        root, path, record = self._storage.mount, F.col("path"), F.col("record")
+        files = mounted_files.all_files(self._spark, root, path.rlike(rf"{_IN_A_WEEK}[^/]+\z"))
+        is_data = F.col("record_no") > 0
+        if labels is not None:
+            refused = F.raise_error(F.concat(F.lit("The header differs from the labels: "), path))
+            as_expected = split_fields(record) == F.lit(list(labels))
+            is_data = F.when(is_data, True).when(as_expected, False).otherwise(refused)
+        records = mounted_files.read_records(files, root).where(is_data)
+        steps = F.col("_steps")
+        week = (
+            F.substring_index(steps[at], "=", -1).cast(kind).alias(name)
+            for at, (name, kind) in enumerate(FOLDERS.items())
+        )
+        return records.withColumn("_steps", F.split(path, "/")).select(
+            *week, F.element_at(steps, -1).alias("file_name"), "record_no", "record"
+        )
+
+    def _replace_mounted(self, records: DataFrame, weeks: DataFrame, options: dict) -> None:
+        storage, labels = self._storage, records.columns[1:]
+        dialect = {name: str(value) for name, value in options.items()}
+        text = F.to_csv(F.struct(*map(_quoted, labels)), dialect).alias("text")
+        header, parts = "", None
+        if options.get("header"):
+            line = F.to_csv(F.struct(*map(F.lit, labels)), dialect)
+            header = self._spark.sql("VALUES (0)").select(line).first()[0] + "\n"
+        if storage.exists(storage.root):
+            folders = weeks.select(_folder().alias("path")).distinct()
+            found = mounted_files.list_files(folders, storage.mount, levels=0)
+            parts = found.where(F.col("path").rlike(rf"{_IN_A_WEEK}part-[^/]*\.csv\z"))
+        folder = F.substring_index("path", "/", len(FOLDERS))
+        number = F.row_number().over(Window.partitionBy(folder).orderBy("path", "task")) - 1
+        name = F.format_string("%s/part-%05d.csv", folder, number)
+        replace_mounted(storage, records.select("path", text), parts, name, header)
+
     def _replace(self, records: DataFrame, weeks: DataFrame, options: dict) -> None:
+        if self._storage.mount:
+            self._replace_mounted(records, weeks, options)
+            return
         storage, by_folder = self._storage, defaultdict(list)
         with storage.drafts() as drafts:
             by_path(records).csv(drafts, **options)
@@ -142,6 +188,12 @@ def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def _under_labels(records: DataFrame, labels: Collection[str], *others: str) -> DataFrame:
+    split = records.withColumn("_fields", evaluate_once(split_fields(F.col("record"))))
+    fields = (F.get("_fields", at).alias(label) for at, label in enumerate(labels))
+    return split.select(*fields, *FOLDERS, *others)
+
+
 def _folder() -> Column:
     template = "/".join(f"{name}={{{name}}}" for name in FOLDERS)
     return fill_template(template, saved_week=saved_week())
