@@ -26,6 +26,10 @@ _GAME = r"/boxscores/([^/]+)\.htm\z"
 
 def load_saved_crawl(spark: SparkSession, folder: str, roots: Mapping[str, str]) -> DataFrame:
     """The files with the columns of stored_pages and with ``path`` and ``is_absent``."""
+    return read_listed_files(_read_log(spark, folder, roots), folder)
+
+
+def _read_log(spark: SparkSession, folder: str, roots: Mapping[str, str]) -> DataFrame:
     log, url = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/log"), F.col("url")
     sites = [F.when(url.startswith(f"{root}/"), name) for name, root in roots.items()]
     context = {
@@ -33,7 +37,7 @@ def load_saved_crawl(spark: SparkSession, folder: str, roots: Mapping[str, str])
         "pos_code": url_parameter(url, "pos", "position"),
         "game_id": F.nullif(F.regexp_extract(url, _GAME, 1), F.lit("")),
     }
-    return read_listed_files(log, folder).withColumns(context)
+    return log.withColumns(context)
 
 
 def publish_saved_crawl(
@@ -50,8 +54,11 @@ def publish_saved_crawl(
     roots = {site.name: roots.get(site.name, site.root).rstrip("/") for site in SITES}
     loaded, load = load_saved_crawl(spark, folder, roots), f"load={uuid.uuid4().hex}"
     fetches = write_table(as_table(loaded, "stored_pages"), f"{out_dir}/pages/{load}")
-    absent, report = loaded.where("is_absent"), f"{out_dir}/absent_files/{load}"
-    if count := absent.count():
+    failed, report = fetches.where(F.isnull("html")), f"{out_dir}/absent_files/{load}"
+    if count := failed.count():
+        log = _read_log(spark, folder, roots)
+        suspects = log.join(failed, log["page_id"].eqNullSafe(failed["page_id"]), "semi")
+        absent = read_listed_files(suspects, folder).where("is_absent")
         absent.drop("html", "is_absent").write.parquet(report)
         warnings.warn(f"{count} of the logged files cannot be found; see {report}.", stacklevel=2)
     checked, rows = publish(fetches, all_jobs(spark, data_dir, roots[BOX.name]), out_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.text import to_integer
 from yardbook.jvm import Storage, literally
 from yardbook.runtime import materialize
+from yardbook.sources import mounted_files
 from yardbook.sources.plain_files import for_each
 
 _PATH = r"/(-?\d+)/(-?\d+)/(-?\d+)_(-?\d+)\.html\z"
@@ -38,6 +39,9 @@ def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
     Spark's reader passes over empty files, so the storage is asked about those it did not give.
     """
     spark, storage = listing.sparkSession, Storage(listing.sparkSession, folder)
+    if storage.mount:
+        files = mounted_files.read_files(listing, storage.mount)
+        return files.select(*listing.columns, _html(), F.isnull("content").alias("is_absent"))
     files = spark.read.load(literally(storage.root), "binaryFile", recursiveFileLookup=True)
     files = files.where(~F.col("_metadata.file_name").endswith(".parquet"))
     files = files.select(F.substr("path", F.lit(len(storage.root) + 2)).alias("path"), _html())
