@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.seasons import saved_week
 from yardbook.keys import FETCH_ORDER, LEAGUE_WEEK, SCAN_ORDER, SITE_WEEK
 from yardbook.operators.cells import typed_cells
-from yardbook.operators.joins import join_summary
+from yardbook.operators.key_sets import keep_keys
 from yardbook.plans.pages.quarantine import quarantine
 from yardbook.runtime import keep_and_measure, materialize_table, new_folder, run_together
 from yardbook.sites import box, box_scores, bypos, catalog, grid, paged, sheets, single
@@ -170,8 +170,8 @@ def publish(
     checked, sizes = check_and_count(fetches, jobs, weeks)
     passed = checked
     if on_fault is OnFault.HOLD_WEEK:
-        held = checked.where(~sheets.is_sound()).select(*SITE_WEEK).distinct()
-        passed = materialize_table(join_summary(checked, held, SITE_WEEK, "anti"))
+        held = keep_keys(checked.where(~sheets.is_sound()), SITE_WEEK)
+        passed = held.join(checked, "anti")
     elif on_fault is OnFault.FAIL:
         if page := checked.where(~sheets.is_sound()).select("page_id", "url", "detail").first():
             quarantine(checked, out_dir)
