@@ -1,5 +1,7 @@
 """Keep the newest row per key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +56,20 @@ def latest_in_place(rows: DataFrame, keys: list[str], order: list[str]) -> DataF
     flagged, settled = split_by_filter(rows, unsettled, row_id, counted["ids"])
     current = join_summary(flagged, unsettled.where(~F.col("_wins")), [row_id], "anti")
     return settled.unionByName(latest_wide(current, [row_id], order))
+
+
+def reduce_repeats(
+    rows: DataFrame, keys: list[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``reduce`` the rows by key, given that it leaves a key's only row as it is.
+
+    Just a hash of each key is shuffled to find the repeated ones, and all other rows stay in the
+    task that reads them. ``rows`` is scanned three times, so it should be stored.
+    """
+    hashed = rows.withColumn("_repeat", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_repeat").count().where(F.col("count") > 1).select("_repeat")
+    repeated, counted = keep_and_measure(repeated, materialize_table, keys=F.count("*"))
+    if not counted["keys"]:
+        return rows
+    flagged, alone = split_by_filter(hashed, repeated, "_repeat", counted["keys"])
+    return alone.drop("_repeat").unionByName(reduce(flagged.drop("_repeat")))

@@ -57,10 +57,18 @@ class OrderedGroups:
         return F.floor((place - 1) / self.block_rows)
 
 
-def in_order(rows: DataFrame, keys: list[str], order: list[Column | str]) -> OrderedGroups:
-    """Number each group's rows. ``keys`` must not be null and ``order`` must leave no ties."""
+def in_order(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[Column | str],
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> OrderedGroups:
+    """Number each group's rows. ``keys`` must not be null and ``order`` must leave no ties.
+
+    The rows are read more than once, so ``keep`` stores them first.
+    """
     limit = max_group_rows(rows.sparkSession)
-    rows = materialize(rows)
+    rows = keep(rows)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
     large_rows = large.agg(F.sum("_rows")).first()[0]

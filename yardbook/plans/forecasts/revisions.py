@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from yardbook.keys import LEAGUE_WEEK
+from yardbook.operators.bloom import split_by_filter
 from yardbook.operators.joins import join_summary
 from yardbook.operators.ordered import in_order, runs
 from yardbook.plans.forecasts.usable import FORECAST, identify, observations, usable
+from yardbook.runtime import keep_and_measure, materialize_table
 from yardbook.sources.clubs import read_clubs
 from yardbook.sources.keyed_table import BY_WEEK, KeyedTable
 from yardbook.sources.tables import SCHEMAS, read_table
@@ -30,7 +32,10 @@ class WeeklySnapshots:
 
 
 def moves(observed: DataFrame) -> DataFrame:
-    """The observations that differ from the one scraped before them by three points or more."""
+    """The observations that differ from the one scraped before them by three points or more.
+
+    They are read more than once, so they should be a stored table.
+    """
 
     def previous(series: WindowSpec) -> dict[str, Column]:
         return {
@@ -38,7 +43,8 @@ def moves(observed: DataFrame) -> DataFrame:
             "old_fpt": F.lag("fpt").over(series),
         }
 
-    pairs = in_order(observed, FORECAST, ["scraped_at"]).with_nearby(1, previous).rows
+    series = in_order(_far_ranging(observed), FORECAST, ["scraped_at"], keep=materialize_table)
+    pairs = series.with_nearby(1, previous).rows
     change = F.round(F.col("fpt") - F.col("old_fpt"), 2)
     return pairs.where(F.abs(change) >= LARGE_MOVE).select(
         *FORECAST,
@@ -50,6 +56,16 @@ def moves(observed: DataFrame) -> DataFrame:
     )
 
 
+def _far_ranging(observed: DataFrame) -> DataFrame:
+    """All observations of at least those forecasts whose values lie far enough apart for a move."""
+    hashed = observed.withColumn("_forecast", F.xxhash64(*FORECAST))
+    spread = F.round(F.max("fpt") - F.min("fpt"), 2).alias("spread")
+    wide = hashed.groupBy("_forecast").agg(spread).where(F.col("spread") >= LARGE_MOVE)
+    wide, counted = keep_and_measure(wide, materialize_table, forecasts=F.count("*"))
+    flagged, _ = split_by_filter(hashed, wide, "_forecast", counted["forecasts"])
+    return flagged.drop("_forecast")
+
+
 def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn repeated scrapes into the periods in which each forecast stood, withdrawals included.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from yardbook.jvm import Storage, literally
-from yardbook.operators.joins import join_summary
+from yardbook.operators.key_sets import KeySet
 from yardbook.runtime import materialize
 
 # Partition folders by name, each an SQL expression over the key. A change rewrites whole folders,
@@ -40,14 +40,14 @@ class KeyedTable:
         """The current rows. Later changes do not show through in the DataFrame returned."""
         return self._conform(self._scan(self.folders()))
 
-    def lookup(self, wanted: DataFrame, on: list[str] | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame | KeySet, on: list[str] | None = None) -> DataFrame:
         """The current rows that share the key, or the key columns ``on``, with a wanted row.
 
         Only the wanted rows' partitions are opened, so ``on`` must decide the partition.
         """
-        on = on or self.key
-        nearby = self._scan(self._in_partitions_of(wanted, self.folders()))
-        return self._conform(join_summary(nearby, wanted.select(*on).distinct(), on, "semi"))
+        wanted = _key_set(wanted, on or self.key)
+        nearby = self._scan(self._in_partitions_of(wanted.keys, self.folders()))
+        return self._conform(wanted.join(nearby, "semi"))
 
     def upsert(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of the batch's keys by ``reduce`` of the stored and the new ones.
@@ -59,18 +59,19 @@ class KeyedTable:
         self.replace(reduce(self.lookup(batch).unionByName(batch)), batch)
         return batch
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame | KeySet | None = None) -> None:
         """Make ``rows`` the whole content of ``keys``, by default of their own.
 
-        ``keys`` must include those of the rows, and is read several times.
+        ``keys`` must include those of the rows, and is read several times. With those of
+        ``keep_keys``, the stored rows are not shuffled to find the ones that remain.
         """
         rows, folders, outdated = self._conform(rows), self.folders(), []
         if folders:
             if keys is None:
                 keys = rows = materialize(rows)
-            keys = keys.select(*self.key).distinct()
-            if outdated := self._holding(keys, self._in_partitions_of(keys, folders)):
-                remaining = join_summary(self._scan(outdated), keys, self.key, "anti")
+            keys = _key_set(keys, self.key)
+            if outdated := self._holding(keys, self._in_partitions_of(keys.keys, folders)):
+                remaining = keys.join(self._scan(outdated), "anti")
                 rows = rows.unionByName(self._conform(remaining))
         current = sorted({*folders, *self._write_batch(rows, folders)}.difference(outdated))
         with self._storage.drafts() as drafts:
@@ -115,8 +116,8 @@ class KeyedTable:
         wanted = _distinct(rows, self._partition()) if folders else ()
         return [folder for folder in folders if unquote(folder).partition("/")[2] in wanted]
 
-    def _holding(self, keys: DataFrame, folders: list[str]) -> list[str]:
-        found = join_summary(self._scan(folders), keys, self.key, "semi")
+    def _holding(self, keys: KeySet, folders: list[str]) -> list[str]:
+        found = keys.join(self._scan(folders), "semi")
         folder_name = F.format_string("batch=%d/%s", "batch", self._partition())
         holders = _distinct(found, folder_name) if folders else ()
         return [folder for folder in folders if unquote(folder) in holders]
@@ -137,6 +138,10 @@ class KeyedTable:
         return self._storage.glob(self._storage.root, batch + below)
 
 
+def _key_set(wanted: DataFrame | KeySet, on: list[str]) -> KeySet:
+    return wanted if isinstance(wanted, KeySet) else KeySet(wanted.select(*on).distinct())
+
+
 def _distinct(rows: DataFrame, folder_name: Column) -> set[str]:
     """One name per folder, so no more than a manifest holds."""
     return {name for (name,) in rows.select(folder_name).distinct().collect()}

@@ -1,11 +1,17 @@
-"""Following the sites' forecasts as scraped rows stream in."""
+"""Following the sites' forecasts as scraped rows stream in.
+
+Stored rows are merged with a batch a league week at a time. League weeks are few, so the stored
+rows are found where they lie, and move only to be merged and written.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.keys import PLAYER_WEEK, PLAYER_WEEK_SCHEMA, SCRAPE_ORDER
+from yardbook.keys import LEAGUE_WEEK, PLAYER_WEEK, PLAYER_WEEK_SCHEMA, SCRAPE_ORDER
+from yardbook.operators.key_sets import keep_keys
+from yardbook.operators.latest import reduce_repeats
 from yardbook.plans.forecasts.revisions import moves
 from yardbook.plans.forecasts.usable import (
     FORECAST,
@@ -14,8 +20,9 @@ from yardbook.plans.forecasts.usable import (
     observations,
     usable,
 )
-from yardbook.runtime import materialize, run_together
+from yardbook.runtime import materialize_table, run_together
 from yardbook.sources.clubs import Clubs
+from yardbook.sources.keyed_table import KeyedTable
 from yardbook.streaming.job import StreamJob
 
 
@@ -27,6 +34,9 @@ class _ForecastJob(StreamJob):
     def prepare(self, forecast_rows: DataFrame) -> DataFrame:
         return usable(identify(forecast_rows, self._clubs)).select(*FORECAST, *SCRAPE_ORDER, "fpt")
 
+    def _weekly_table(self, name: str, key: str, values: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.out_dir}/{name}", f"{key}, {values}", LEAGUE_WEEK)
+
 
 class Consensus(_ForecastJob):
     """Each player week's latest forecast per site, and the consensus over them.
@@ -72,10 +82,10 @@ class ForecastMoves(_ForecastJob):
     def __init__(self, spark: SparkSession, out_dir: str, clubs: Clubs):
         super().__init__(spark, out_dir, clubs)
         forecast = f"site string, {PLAYER_WEEK_SCHEMA}"
-        self._seen = self._table(
+        self._seen = self._weekly_table(
             "seen", forecast, "scraped_at timestamp, row_id bigint, fpt double"
         )
-        self.result = self._table(
+        self.result = self._weekly_table(
             "alerts",
             forecast,
             """scraped_at timestamp, previous_at timestamp, old_fpt double, new_fpt double,
@@ -83,10 +93,12 @@ class ForecastMoves(_ForecastJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        news = materialize(batch)
-        seen = materialize(observations(self._seen.lookup(news).unionByName(news)))
+        news = materialize_table(batch)
+        weeks = keep_keys(news, LEAGUE_WEEK)
+        both = self._seen.lookup(weeks).unionByName(news)
+        seen = materialize_table(reduce_repeats(both, [*FORECAST, "scraped_at"], observations))
         run_together(
             self.spark,
-            partial(self._seen.replace, seen, news),
-            lambda: self.result.replace(moves(seen), news),
+            partial(self._seen.replace, seen, weeks),
+            lambda: self.result.replace(moves(seen), weeks),
         )
