@@ -54,6 +54,10 @@ class WeeklyCsv:
 
     def read_in_order(self, labels: Collection[str]) -> DataFrame:
         """Like :meth:`read`, with each record's ``place`` in its league week."""
+        if self._storage.mount:
+            records, order = self._mounted_records(labels), ["file_name", "record_no"]
+            placed = in_order(records, list(FOLDERS), order, keep=materialize_table).rows
+            return _under_labels(placed, labels, "place")
         file_order = F.struct("_metadata.file_name", F.monotonically_increasing_id())
         records = self.read(labels).withColumn("_file_order", file_order)
         return in_order(records, list(FOLDERS), ["_file_order"]).rows.drop("_file_order")
