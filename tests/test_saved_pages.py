@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_rows
-from yardbook.sources.html_files import read_listed_files
+from yardbook.sources.html_files import read_html_files, read_listed_files
 from yardbook.sources.plain_files import write_whole_files
 
 # Made-up pages that end in different ways.
@@ -25,3 +25,15 @@ def test_saved_pages_come_back_exactly(spark, tmp_path, remote, is_mounted):
     expected = [(*page, False) for page in PAGES.items()] + [(path, None, True) for path in absent]
     assert_rows(read.select("path", "html", "is_absent"), expected)
     assert not (is_mounted and known_to_the_driver(read))
+
+
+def test_loose_pages_are_found_by_the_tasks_at_any_depth(spark, tmp_path, remote):
+    names = ["2021/3/7_1.html", "a/b/c/d/2021/3/7_2.html", "_drafts/2021/3/7_3.html", "7_4.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("<p>é")
+    (tmp_path / "2021/3/7_5.html").touch()
+    for folder in (remote, str(tmp_path)):
+        read = read_html_files(spark, folder)
+        assert_rows(read.drop("path"), [(n, 7, 2021, 3, 5, "<p>é") for n in (1, 2)])
+    assert not known_to_the_driver(read)

@@ -1,5 +1,7 @@
 """Saved pages that lie in a folder as UTF-8 files, on any storage that Spark can read."""
 
+import os
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,8 @@ def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The context is null where a path does not give it.
     """
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.html"
-    )
     season, week_no, league_id, page_id = (F.regexp_extract("path", _PATH, n) for n in range(1, 5))
-    return reader.load(folder).select(
+    return _html_files(spark, folder).select(
         to_integer(page_id).alias("page_id"),
         to_integer(league_id).alias("league_id"),
         to_integer(season, "int").alias("season"),
@@ -57,5 +56,17 @@ def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
     return read.unionByName(others.withColumn("is_absent", F.isnull("html")))
 
 
+def _html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What Spark's reader of whole files gives, which leaves out the empty ones."""
+    storage = Storage(spark, folder)
+    if not (storage.mount and os.path.isdir(storage.mount)):
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.html"}
+        return spark.read.load(folder, "binaryFile", **options)
+    listing = mounted_files.all_files(spark, storage.mount, F.col("path").endswith(".html"))
+    address, length = F.concat(F.lit(f"{storage.root}/"), "path"), F.length("content").cast("long")
+    files = mounted_files.read_files(listing, storage.mount)
+    return files.withColumns({"path": address, "length": length}).where(F.col("length") > 0)
+
+
 def _html() -> Column:
     return F.make_valid_utf8(F.col("content").cast("string")).alias("html")
