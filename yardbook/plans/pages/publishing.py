@@ -61,10 +61,10 @@ class SiteJob:
     def write(self, checked: DataFrame, out_dir: str, about: int) -> DataFrame:
         """Replace the CSV of this site's weeks among the ``checked`` pages; returns their rows.
 
-        Rows that are a plain unnesting of the kept pages are not stored a second time.
+        Rows that are a plain unnesting of the kept pages are stored only if they are read twice.
         """
-        rows = self.weekly_rows(checked)
-        if self.joins_pages:
+        files, rows = self.files(checked.sparkSession, out_dir), self.weekly_rows(checked)
+        if self.joins_pages or self.table is not None and files.reads_twice(about):
             rows = materialize_table(rows)
         self.write_rows(rows, checked.where(self.site.owns_row()), out_dir, about)
         return rows

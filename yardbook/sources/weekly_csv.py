@@ -87,7 +87,7 @@ class WeeklyCsv:
         task could not take are cut into ranges, for which Spark first samples their sort keys.
         """
         by, placed = ["path", *map(F.asc_nulls_last, order)], _placed(rows, F.lit(""))
-        if about > self._rows_per_task:
+        if self.reads_twice(about):
             in_files = placed.repartitionByRange(self._tasks(about), *by)
         else:
             in_files = placed.repartition(self._tasks(about), "path")
@@ -112,6 +112,10 @@ class WeeklyCsv:
         in_files = in_files.sortWithinPartitions("path", "row_no", "pos")
         self._replace(in_files.select("path", "record"), weeks, _VERBATIM_OPTIONS)
 
+    def reads_twice(self, about: int) -> bool:
+        """Whether :meth:`write` samples so many rows before it writes them."""
+        return about > self._rows_per_task
+
     @property
     def _rows_per_task(self) -> int:
         return _GROUPS_PER_TASK * max_group_rows(self._spark)
