@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from yardbook.keys import LEAGUE_WEEK
 from yardbook.operators.bloom import split_by_filter
 from yardbook.operators.joins import join_summary
+from yardbook.operators.key_sets import keep_keys
+from yardbook.operators.latest import reduce_repeats
 from yardbook.operators.ordered import in_order, runs
 from yardbook.plans.forecasts.usable import FORECAST, identify, observations, usable
 from yardbook.runtime import keep_and_measure, materialize_table
@@ -28,7 +30,9 @@ class WeeklySnapshots:
 
     def store(self, scrapes: DataFrame, run_no: int) -> None:
         """Store forecast rows that hold one scrape per site and league week."""
-        self.rows.replace(scrapes.distinct().withColumn("run_no", F.lit(run_no)))
+        kept = materialize_table(scrapes)
+        rows = reduce_repeats(kept, kept.columns, lambda repeated: repeated.distinct())
+        self.rows.replace(rows.withColumn("run_no", F.lit(run_no)), keep_keys(kept, SNAPSHOT))
 
 
 def moves(observed: DataFrame) -> DataFrame:
