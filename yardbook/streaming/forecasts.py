@@ -46,7 +46,7 @@ class Consensus(_ForecastJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, clubs: Clubs):
         super().__init__(spark, out_dir, clubs)
-        self.result = self._table(
+        self.result = self._weekly_table(
             "consensus",
             PLAYER_WEEK_SCHEMA,
             """
@@ -56,8 +56,9 @@ class Consensus(_ForecastJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        news = materialize(batch)
-        known = self.result.lookup(news).select(*PLAYER_WEEK, F.inline("forecasts"))
+        news = materialize_table(batch)
+        weeks = keep_keys(news, LEAGUE_WEEK)
+        known = self.result.lookup(weeks).select(*PLAYER_WEEK, F.inline("forecasts"))
         players = latest_forecasts(known.unionByName(news)).groupBy(*PLAYER_WEEK)
         self.result.replace(
             players.agg(
@@ -68,7 +69,7 @@ class Consensus(_ForecastJob):
                 F.max("scraped_at").alias("updated_at"),
                 F.collect_list(F.struct("site", *SCRAPE_ORDER, "fpt")).alias("forecasts"),
             ),
-            news,
+            weeks,
         )
 
 
