@@ -3,6 +3,9 @@
 import uuid
 
 from tests.support.inputs import box_row
+from tests.support.markup import kicker_page
+from yardbook.plans.pages.named_files import export_weeks
+from yardbook.plans.pages.publishing import bypos_job
 from yardbook.plans.results.records import box_csv_export
 
 LEAGUES = range(1, 151)
@@ -27,3 +30,11 @@ def test_box_scores_are_read_back_without_a_task_per_league(spark, make_tables):
     rows, tasks = widest_stage(spark, lambda: box_csv_export(spark, data_dir).collect())
     assert sorted((row.league_id, row.line_no) for row in rows) == [(n, 1) for n in LEAGUES]
     assert tasks < len(LEAGUES)
+
+
+def test_named_files_are_read_back_without_a_task_per_file(spark, frame, layouts, tmp_path):
+    fetches = frame("stored_pages", *(kicker_page("Al", league_id=league) for league in LEAGUES))
+    jobs, out_dir = [bypos_job(layouts)], str(tmp_path)
+    files, tasks = widest_stage(spark, lambda: export_weeks(fetches, jobs, out_dir, {}).collect())
+    assert sorted((own.league_id, len(own.records)) for own in files) == [(n, 1) for n in LEAGUES]
+    assert tasks < len(LEAGUES)
