@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_TABLE = "LogicalRelation"
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
 # Stores that show an object only once it is whole, but rename it by copying.
 _OBJECT_STORES = {"s3", "s3a", "gs", "oss"}
@@ -19,6 +20,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that a DataFrame is read from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(own.relation().sizeInBytes() for own in tables if own.nodeName() == _FILE_TABLE)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import name_key
+from yardbook.jvm import scanned_bytes
 from yardbook.keys import PLAYER_WEEK, SCRAPE_ORDER
 from yardbook.operators.latest import latest
 from yardbook.plans.results.final_rows import read_box_rows
@@ -14,6 +15,9 @@ PROJECTION_SITES = ["single", "bypos", "paged", "grid"]
 PROJECTED = ["pass_yd", "pass_td", "pass_int", "rush_yd", "rush_td", "rec", "rec_yd", "rec_td"]
 FORECAST = ["site", *PLAYER_WEEK]
 
+# Stored forecasts grow about twenty-fold when they are sorted, so a task takes only this much.
+_STORED_BYTES_PER_TASK = 4 << 20
+
 
 def identify(forecast_rows: DataFrame, clubs: Clubs) -> DataFrame:
     """Add ``name_key`` and ``club``, which even out how the sites spell names and teams."""
@@ -49,10 +53,21 @@ def points_of(site: str) -> Column:
 def latest_forecasts(usable_rows: DataFrame, *columns: str) -> DataFrame:
     """Each site's newest row per player week, with ``fpt`` and these further ``columns``."""
     rows = usable_rows.select(*FORECAST, *SCRAPE_ORDER, "fpt", *columns)
-    return latest(rows, FORECAST, SCRAPE_ORDER)
+    return latest(_by_player_week(rows), FORECAST, SCRAPE_ORDER)
 
 
 def observations(usable_rows: DataFrame) -> DataFrame:
     """What each scrape said about each player week; of clashing rows the last one counts."""
     rows = usable_rows.select(*FORECAST, *SCRAPE_ORDER, "fpt")
     return latest(rows, [*FORECAST, "scraped_at"], ["row_id"])
+
+
+def _by_player_week(rows: DataFrame) -> DataFrame:
+    """Deal the rows out before they are sorted, over as many tasks as their size calls for.
+
+    A player week has a row per site and scrape. Later steps on it need no shuffle of their own.
+    """
+    tasks = scanned_bytes(rows) // _STORED_BYTES_PER_TASK
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *PLAYER_WEEK)
+    return rows.repartition(*PLAYER_WEEK)
