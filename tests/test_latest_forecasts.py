@@ -5,7 +5,7 @@ from pathlib import Path
 from tests.support.compare import assert_rows
 from tests.support.inputs import forecast
 from tests.test_plans import plan_of
-from yardbook.plans.forecasts import consensus, usable
+from yardbook.plans.forecasts import agreement, consensus, usable
 
 
 def test_the_number_of_tasks_follows_the_size_of_the_forecasts(spark, make_tables, monkeypatch):
@@ -18,3 +18,10 @@ def test_the_number_of_tasks_follows_the_size_of_the_forecasts(spark, make_table
     assert plan.count("Exchange") == 1 and ", 11), REPARTITION_BY_NUM" in plan
     assert "Sort" not in plan.rpartition("Exchange")[2]
     assert_rows(found.select("name_key", "fpt_mean"), [("al", 2.0)])
+
+
+def test_scoring_rules_sort_the_forecasts_only_once_they_are_dealt_out(spark, make_tables):
+    data_dir = make_tables(forecast_rows=[forecast("grid", "Al", n, n) for n in range(3)])
+    found = agreement.site_scoring_rules(spark, data_dir)
+    assert "Sort" not in plan_of(found).rpartition("Exchange")[2]
+    assert_rows(found.select("site", "forecast_count"), [("grid", 1)])
