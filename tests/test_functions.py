@@ -82,6 +82,10 @@ CASES = {
         lambda value: csv_text.split_fields(csv_text.join_fields(F.array(value, value)))[1],
         {value: value for value in ['a,"b"\r\n', " x ", '"', ""]} | {None: "-"},
     ),
+    "first_field": (
+        csv_text.first_field,
+        {"a,b": "a", " a": " a", ",b": "", '"a,""b""",c': 'a,"b"', 'a,"b,c"': "a", None: None},
+    ),
     "professional_clubs": (
         lambda team: Clubs().of(team),
         {"OAK": "Raiders", "WAS": "Football Team", "oak": None, "KC": None, None: None},

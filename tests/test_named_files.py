@@ -11,8 +11,9 @@ from tests.support.compare import assert_rows
 from tests.support.markup import kicker_page, single_page
 from tests.support.page_by_page import SITES, crawl_of, grouped
 from tests.support.shapes import columns_of
+from yardbook.functions.csv_text import join_fields
 from yardbook.jvm import Storage
-from yardbook.plans.pages import publishing
+from yardbook.plans.pages import named_files, publishing
 from yardbook.plans.pages.named_files import named_weekly_export
 from yardbook.sources.plain_files import write_files
 
@@ -80,6 +81,21 @@ def test_a_rerun_replaces_just_its_own_files(spark, make_tables, tmp_path):
     assert_rows(described, [("single", 1, 2021, 1, ["Name", "TD"])])
 
 
+def test_only_text_is_searched_for_what_needs_quotes(frame, layouts, tmp_path, monkeypatch):
+    def join_and_note(values):
+        searched.append(str(values))
+        return join_fields(values)
+
+    searched, jobs = [], [publishing.bypos_job(layouts)]
+    monkeypatch.setattr(named_files, "join_fields", join_and_note)
+    fetches = frame("stored_pages", kicker_page('Al, "A"'))
+    (file,) = named_files.export_weeks(fetches, jobs, str(tmp_path), {}).collect()
+    (record,) = file.records
+    assert record.replace(",-", "") == '"Al, ""A""",KN,@TH,K,7.5,1.0,2.0,3.0'
+    assert record.count(",") == len(file.header)
+    assert "player_name" in "".join(searched) and "fg_att" not in "".join(searched)
+
+
 def lines_of(spark, *rows: tuple[str, str]):
     return spark.createDataFrame(pa.table(list(zip(*rows)), ["path", "text"]))
 

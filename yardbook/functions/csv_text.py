@@ -35,6 +35,12 @@ def split_fields(record: Column) -> Column:
     return F.when(has_quotes, F.transform(written, unquote)).otherwise(F.split(record, ","))
 
 
+def first_field(record: Column) -> Column:
+    """The first of :func:`split_fields`. Only a record with quotes is split to find it."""
+    unquoted = F.substring_index(record, ",", 1)
+    return F.when(record.contains('"'), split_fields(record)[0]).otherwise(unquoted)
+
+
 def join_fields(values: Column) -> Column:
     """One record for an array of values, with a dash for each null."""
 

@@ -74,7 +74,8 @@ def sum_of_numbers(fields: Column | str) -> Column:
 
 def is_value(field: Column) -> Column:
     """Whether a field is neither empty nor the dash that stands for a missing value."""
-    return ~field.isin("", DASH)
+    # Not ``isin``, which inside a lambda is slow on a match, and most fields of a wide file match.
+    return (field != DASH) & (field != "")
 
 
 def legacy_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.functions.csv_text import join_fields, split_fields
+from yardbook.functions.csv_text import first_field, join_fields, split_fields
 from yardbook.functions.seasons import saved_week
-from yardbook.functions.text import plain_number, to_integer
+from yardbook.functions.text import DASH, plain_number, to_integer
 from yardbook.functions.urls import fill_template, url_parameter
 from yardbook.jvm import Storage, literally
 from yardbook.operators.key_sets import keep_keys
@@ -66,9 +67,10 @@ def named_weekly_export(
     """
     fetches, jobs = read_table(spark, data_dir, "stored_pages"), all_jobs(spark, data_dir)
     files = export_weeks(fetches, jobs, out_dir or new_folder(spark, "named"), file_names or {})
-    files = files.withColumn("records", F.transform("records", split_fields))
-    files = files.withColumn("values", F.filter(F.flatten("records"), is_value))
-    return files.select(
+    # Most fields are dashes, so they are dropped record by record and never gathered for a file.
+    values = F.transform("records", lambda record: F.filter(split_fields(record), is_value))
+    firsts = F.transform("records", first_field)
+    return files.withColumn("values", F.flatten(values)).select(
         "site",
         "league_id",
         "season",
@@ -78,7 +80,7 @@ def named_weekly_export(
         F.size("records").cast("long").alias("record_count"),
         F.size("values").cast("long").alias("value_count"),
         sum_of_numbers("values").alias("number_sum"),
-        F.transform("records", lambda own: F.when(is_value(own[0]), own[0])).alias("first_fields"),
+        F.transform(firsts, lambda first: F.when(is_value(first), first)).alias("first_fields"),
     )
 
 
@@ -88,16 +90,15 @@ def write_site_files(
     """:func:`write_named_files` for one site, given the weekly ``rows`` of its pages."""
     file_name = file_names.get(job.site.name, job.site.file_name)
     if job.table is None:
-        labels, fields, version = F.col("labels"), F.col("cells"), F.struct("playoffs", "page_id")
-        header = labels
+        labels, version = F.col("labels"), F.struct("playoffs", "page_id")
+        header, record = labels, join_fields(F.col("cells"))
     else:
         labels, version = F.lit(None).cast("array<string>"), F.struct("playoffs")
-        header = F.lit(list(job.table.labels.values()))
-        fields = F.array(*(_as_text(name, kind) for name, kind in job.table.types.items()))
+        header, record = F.lit(list(job.table.labels.values())), _record(job.table.types)
     order = {f"by_{n}": key for n, key in enumerate(_record_order(job))}
     path = fill_template(f"{{league_id}}/{file_name}", week=saved_week()).alias("path")
     lines = rows.withColumns(order).select(
-        path, version.alias("version"), labels.alias("labels"), _line(fields), *order
+        path, version.alias("version"), labels.alias("labels"), record.alias("text"), *order
     )
     lines = materialize_table(lines)
     # Reduced to a row per version first, which needs no sort of the lines.
@@ -105,7 +106,7 @@ def write_site_files(
     files = files.agg(F.max(F.struct("version", "labels")).alias("winner"))
     files = materialize_table(files.select("path", "winner.*"))
     records = keep_keys(files, ["path", "version"]).join(lines, "semi").drop("labels")
-    headers = files.select("path", _line(header))
+    headers = files.select("path", join_fields(header).alias("text"))
     in_order = [F.asc_nulls_first("version"), *map(F.asc_nulls_last, order)]
     covered = checked.where(job.site.owns_row()).select(path).distinct()
     headed = records.unionByName(headers, allowMissingColumns=True)
@@ -128,8 +129,17 @@ def _as_text(name: str, data_type: str) -> Column:
     return plain_number(F.col(name)) if data_type == "double" else F.col(name).cast("string")
 
 
-def _line(fields: Column) -> Column:
-    return join_fields(fields).alias("text")
+def _record(types: Mapping[str, str]) -> Column:
+    """These columns as one record.
+
+    Numbers never need quotes. They stay out of the lambda that quotes text, since Spark generates
+    no code for a lambda or for its input.
+    """
+    parts = []
+    for is_text, names in groupby(types, lambda name: types[name] == "string"):
+        fields = F.array(*(_as_text(name, types[name]) for name in names))
+        parts.append(join_fields(fields) if is_text else F.array_join(fields, ",", DASH))
+    return F.concat_ws(",", *parts)
 
 
 def _as_archive(written: DataFrame, folder: str) -> DataFrame:
